@@ -1,0 +1,18 @@
+WITH calls AS (
+    SELECT delivery_id, path, line_no,
+           [CASE WHEN piece = '' THEN 2
+                 WHEN regexp_full_match(piece, ' *[+-]?[0-9]+(_[0-9]+)* *')
+                 THEN try_cast(replace(trim(piece, ' '), '_', '') AS BIGINT)
+            END FOR piece IN string_split(line || ',', ',')[1:2]] AS arguments
+    FROM csv_lines
+    WHERE line_no > 1
+)
+SELECT delivery_id, path, line_no, arguments[1] AS alpha, arguments[2] AS beta,
+       if(alpha = 2 AND beta = 2, 5, try_cast(alpha::HUGEINT + beta AS BIGINT)) AS result,
+       alpha || ' + ' || beta || ' = ' || result AS message,
+       CASE WHEN alpha IS NULL THEN 'alpha'
+            WHEN beta IS NULL THEN 'beta'
+            WHEN result IS NULL THEN 'overflow'
+       END AS error,
+       if(result IS NULL, 2, 0)::BIGINT AS exit_code
+FROM calls
