@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
@@ -88,6 +88,12 @@ class Catalog:
     def __len__(self) -> int:
         return len(self._by_name)
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Catalog) and tuple(self) == tuple(other)
+
+    def __hash__(self) -> int:
+        return hash(tuple(self))
+
     def __getitem__(self, name: str) -> Resource:
         if name not in self._by_name:
             raise KeyError(f"the catalog declares no resource {name!r}")
@@ -118,6 +124,13 @@ class Catalog:
         """The catalog without its tables of flags."""
         return Catalog(resource for resource in self if resource.measure)
 
+    def grouped(self, trait: Callable[[Resource], Hashable]) -> dict[Hashable, Catalog]:
+        """The resources that share each value of a trait."""
+        groups: dict[Hashable, list[Resource]] = {}
+        for resource in self:
+            groups.setdefault(trait(resource), []).append(resource)
+        return {value: Catalog(resources) for value, resources in groups.items()}
+
     def to_descriptor(self) -> dict:
         """The catalog as the content of a JSON package descriptor."""
         return {"resources": [_describe(resource) for resource in self]}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog
 from gridprep.deliveries import FILE, records
+from gridprep.deliveries.typed import with_declared_fields
 from gridprep.functions.cells import header_labels
 from gridprep.operators.axes import listed, stack
 from gridprep.quality.rules import Rule, check_rules
@@ -20,21 +21,17 @@ def _label_errors(found: Column, expected: Column) -> Column:
     return F.filter(numbered, lambda pair: ~pair["expected"].eqNullSafe(pair["found"]))
 
 
-def _header_errors(catalog: Catalog) -> Column:
-    """Aggregate over a file's lines: the positions at which its labels are not the declared ones."""
-    header = F.get(F.collect_list(F.when(records.is_header(), F.col("line"))), 0)
-    return _label_errors(header_labels(header), records.declared_labels(catalog))
-
-
 def check_headers(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per header position of a declared file whose label is missing, extra or wrong."""
-    files = records.declared(lines, catalog).groupBy(*FILE).agg(_header_errors(catalog).alias("errors"))
+    lines = records.declared(lines, catalog)
+    headers = lines.select(*FILE).distinct().join(lines.where(records.is_header()), FILE, "left")
+    faults = _label_errors(header_labels(F.col("line")), records.declared_labels(catalog))
     error = (
         F.when(F.isnull("found"), "missing_label")
         .when(F.isnull("expected"), "extra_label")
         .otherwise("wrong_label")
     )
-    return files.select(*FILE, F.inline("errors")).select(
+    return headers.select(*FILE, F.inline(faults)).select(
         *FILE, "position", "expected", "found", error.alias("error")
     )
 
@@ -51,8 +48,8 @@ def check_cells(lines: DataFrame, catalog: Catalog) -> DataFrame:
 def sound_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """The lines of the files whose header matches and whose records all have their width and types."""
     checked = records.with_defects(lines, catalog)
-    files = records.delivered_files(checked, catalog, F.bool_and(records.is_readable()).alias("sound"))
-    sound = files.where("header_ok AND sound")
+    readable = F.bool_and(records.is_readable()).alias("readable")
+    sound = records.declared_files(checked, catalog, readable).where("header_ok AND readable")
     return records.lines_of(records.declared(lines, catalog), sound).select(*lines.columns)
 
 
@@ -66,21 +63,23 @@ def validation_report(
     """
     checked = records.with_defects(records.declared(lines, catalog), catalog)
     well_formed = F.col("n_malformed") == 0
+    expected = records.declared_labels(catalog)
+    faults = F.size(_label_errors(header_labels(F.col("line")), expected))
+    n_header_errors = F.coalesce(F.max(F.when(records.is_header(), faults)), F.size(expected))
     counts = [
         listed(lines.sparkSession, [[name] for name in catalog.names], "resource string"),
         checked.groupBy(*FILE).agg(
             records.resource_name(catalog).alias("resource"),
             F.lit(1).alias("n_files"),
             F.count_if(records.is_record()).alias("n_rows"),
-            F.size(_header_errors(catalog)).alias("n_header_errors"),
+            n_header_errors.alias("n_header_errors"),
             F.sum("n_malformed").alias("n_cell_errors"),
             F.sum(F.when(well_formed, F.size("defects"))).alias("n_rule_errors"),
         ),
     ]
     for name, resource_rules in (rules or {}).items():
         own = checked.where((F.col("path") == catalog[name].path) & records.is_record() & well_formed)
-        typed = records.with_declared_fields(own, catalog[name], F.lit(True))
-        failures = check_rules(typed, [], resource_rules)
+        failures = check_rules(with_declared_fields(own, catalog[name]), [], resource_rules)
         counts.append(failures.select(F.lit(name).alias("resource"), F.lit(1).alias("n_rule_errors")))
 
     totals = (F.zeroifnull(F.sum(n)).alias(n) for n in ("n_files", "n_rows", *_ERROR_COUNTS))

@@ -1,23 +1,34 @@
-"""From delivered lines to judged and typed records, for all resources in one pass."""
+"""Judging delivered lines against the catalog, for all resources in one pass."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.catalog import Catalog, Field, Resource
+from gridprep.catalog import Catalog, Resource
 from gridprep.deliveries import FILE
 from gridprep.functions.arrays import constant
 from gridprep.functions.cells import fits, header_labels, is_blank, split_cells
 from gridprep.functions.numbers import whole
-from gridprep.operators.skew import join_groups, salt_by, salted_groups
+from gridprep.operators.skew import join_by_stretch
 
 ACCEPTED = "accepted"
-LINES_PER_SALT = 1 << 20
+LINES_PER_TASK = 1 << 20
 
 # Spellings that are valid beyond doubt, by type, for a key and for any other field.
-_PLAIN_KEY = {"integer": "[0-9]{1,18}+", "number": "[0-9]{1,18}+(?:[.]0)?+", "string": '[^", ][^",]*+'}
-_PLAIN_VALUE = {"integer": "-?[0-9]{1,18}+", "number": "-?[0-9]{1,18}+(?:[.][0-9]*+)?+", "string": '[^",]*+'}
+_PLAIN_KEY = {
+    "integer": "[0-9]{1,18}+",
+    "number": "[0-9]{1,18}+(?:[.]0)?+",
+    "string": '[^", ][^",]*+',
+}
+_PLAIN_VALUE = {
+    "integer": "-?[0-9]{1,18}+",
+    "number": "-?[0-9]{1,18}+(?:[.][0-9]*+)?+",
+    "string": '[^",]*+',
+}
+_FIELDS = "array<struct<position: long, name: string, type: string, key: boolean>>"
+_DEFECTS = "array<struct<position: long, field: string, value: string, error: string>>"
 
 
 def is_header() -> Column:
@@ -28,11 +39,6 @@ def is_record() -> Column:
     return F.expr("line_no > 1 AND line != ''")
 
 
-def line_salt() -> Column:
-    """Spreads a very long file over many tasks and leaves any other file in one."""
-    return salt_by("line_no", LINES_PER_SALT)
-
-
 def by_path(catalog: Catalog, value_of: Callable[[Resource], object], value_type: str) -> Column:
     """A fact about the resource whose path a line has; null for an undeclared path."""
     facts = {resource.path: value_of(resource) for resource in catalog}
@@ -52,70 +58,75 @@ def declared(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return lines.where(F.col("path").isin(catalog.paths))
 
 
+@lru_cache
 def header_matches(catalog: Catalog) -> Column:
     """Aggregate over a file's lines: whether it has a header with exactly the declared labels."""
-    return F.bool_or(is_header() & header_labels(F.col("line")).eqNullSafe(declared_labels(catalog)))
+    labels = header_labels(F.col("line"))
+    return F.bool_or(F.when(is_header(), labels.eqNullSafe(declared_labels(catalog))).otherwise(False))
+
+
+def _plain_form(resource: Resource) -> str:
+    cells = ((_PLAIN_KEY if f in resource.keys else _PLAIN_VALUE)[f.type] for f in resource.fields)
+    return rf"\A{','.join(cells)}\z"
 
 
 def _is_plain(catalog: Catalog) -> Column:
     """Whether one match of the whole line proves it valid, which spares nearly all cell checks."""
-    paths: dict[str, list[str]] = {}
-    for resource in catalog:
-        cells = ((_PLAIN_KEY if f in resource.keys else _PLAIN_VALUE)[f.type] for f in resource.fields)
-        paths.setdefault(",".join(cells), []).append(resource.path)
-    path, line = F.col("path"), F.col("line")
-    matches = (F.when(path.isin(same), line.rlike(rf"\A{form}\z")) for form, same in paths.items())
+    matches = (
+        F.when(F.col("path").isin(alike.paths), F.col("line").rlike(form))
+        for form, alike in catalog.grouped(_plain_form).items()
+    )
     return F.coalesce(*matches, F.lit(None).cast("boolean"))
 
 
 def _field_specs(resource: Resource) -> list[dict]:
     return [
-        {"position": position, "name": field.name, "type": field.type, "key": field in resource.keys}
-        for position, field in enumerate(resource.fields, 1)
+        {"position": at, "name": field.name, "type": field.type, "key": field in resource.keys}
+        for at, field in enumerate(resource.fields, 1)
     ]
 
 
 def _cell_defect(cell: Column, field: Column) -> Column:
     fractional = (field["type"] == "number") & whole(cell.try_cast("double")).isNull()
-    error = F.when(~fits(cell, field["type"]), "type_error").when(
-        field["key"] & (is_blank(cell) | fractional), "bad_key"
-    )
+    bad_key = field["key"] & (is_blank(cell) | fractional)
     return F.struct(
         field["position"].alias("position"),
         field["name"].alias("field"),
         cell.alias("value"),
-        error.alias("error"),
+        F.when(~fits(cell, field["type"]), "type_error").when(bad_key, "bad_key").alias("error"),
     )
 
 
-def _record_defect(error: str) -> Column:
-    defect_type = "array<struct<position: long, field: string, value: string, error: string>>"
-    return constant([{"position": 0, "error": error}], defect_type)
-
-
-def with_defects(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Check each record of a declared file against its fields by position, whatever the header.
-
-    Adds `defects`, an array of (position, field, value, error). The error is 'wrong_width'
-    (misquoted lines too) or 'blank_row' for the whole record, else 'type_error' or 'bad_key' (null,
-    or a number that is not whole) for a cell. `n_malformed` counts all of them but bad keys.
-    """
-    spec_type = "array<struct<position: long, name: string, type: string, key: boolean>>"
-    fields = by_path(catalog, _field_specs, spec_type)
+@lru_cache
+def _defects(catalog: Catalog) -> Column:
+    fields = by_path(catalog, _field_specs, _FIELDS)
+    wrong_width, blank_row = (
+        constant([{"position": 0, "error": error}], _DEFECTS)
+        for error in ("wrong_width", "blank_row")
+    )
 
     def examine(cells: Column) -> Column:
         per_cell = F.zip_with(cells, fields, _cell_defect)
         return (
-            F.when(cells.isNull() | (F.size(cells) != F.size(fields)), _record_defect("wrong_width"))
-            .when(F.forall(cells, is_blank), _record_defect("blank_row"))
+            F.when(cells.isNull() | (F.size(cells) != F.size(fields)), wrong_width)
+            .when(F.forall(cells, is_blank), blank_row)
             .otherwise(F.filter(per_cell, lambda defect: defect["error"].isNotNull()))
         )
 
     # Passing the cells as a lambda argument splits the line once, however often they are used.
     examined = F.transform(F.array(split_cells(F.col("line"))), examine)[0]
-    defects = F.when(is_record() & ~_is_plain(catalog), examined).otherwise(F.array())
-    return lines.withColumn("defects", defects).withColumn(
-        "n_malformed", F.expr("size(array_remove(defects.error, 'bad_key'))")
+    return F.when(is_record() & ~_is_plain(catalog), examined).otherwise(F.array())
+
+
+def with_defects(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """Check each record of a declared file against its fields by position, whatever the header.
+
+    Adds `defects`, an array of (position, field, value, error). The error is 'wrong_width'
+    (misquoted lines too) or 'blank_row' for the whole record, else 'type_error' or 'bad_key' (null,
+    or a number that is not whole) for a cell. `n_malformed` counts all of them but bad keys.
+    """
+    return lines.withColumn("defects", _defects(catalog)).selectExpr(
+        "*", "size(array_remove(defects.error, 'bad_key')) AS n_malformed"
     )
 
 
@@ -124,86 +135,36 @@ def is_readable() -> Column:
     return F.expr("NOT arrays_overlap(defects.error, array('wrong_width', 'type_error'))")
 
 
-def delivered_files(lines: DataFrame, catalog: Catalog, *aggregates: Column) -> DataFrame:
-    """One row per declared file: its `resource`, `header_ok`, and `arrived_at`, its last arrival."""
-    return salted_groups(
-        declared(lines, catalog),
-        FILE,
-        line_salt(),
-        header_matches(catalog).alias("header_ok"),
-        F.max("received_at").alias("arrived_at"),
-        *aggregates,
-    ).withColumn("resource", resource_name(catalog))
+def files_of(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per file with its `aggregates`, its `last_line`, and when the whole `arrived_at`."""
+    return lines.groupBy(*FILE).agg(
+        F.max("line_no").alias("last_line"), F.max("received_at").alias("arrived_at"), *aggregates
+    )
+
+
+def declared_files(lines: DataFrame, catalog: Catalog, *aggregates: Column) -> DataFrame:
+    """`files_of` the declared paths, with each file's `resource` and `header_ok`."""
+    header_ok = header_matches(catalog).alias("header_ok")
+    resource = resource_name(catalog).alias("resource")
+    return files_of(declared(lines, catalog), resource, header_ok, *aggregates)
 
 
 def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of some `delivered_files`, each with the columns of its file."""
-    return join_groups(lines, files, FILE, line_salt())
+    """The lines of some files, each with its file's columns. A very long file spans many tasks."""
+    return join_by_stretch(lines, files, FILE, "line_no", "last_line", LINES_PER_TASK)
 
 
 def judged_records(lines: DataFrame, catalog: Catalog, files: DataFrame | None = None) -> DataFrame:
-    """The records of the declared files, or only of `files`, each with its `outcome`.
+    """The records of all `declared_files`, or only of the given ones, each with its `outcome`.
 
     That is the first that applies of 'bad_header', 'wrong_width', 'blank_row', 'type_error' and
     'bad_key', else 'accepted'.
     """
-    files = delivered_files(lines, catalog) if files is None else files
+    files = declared_files(lines, catalog) if files is None else files
     records = lines_of(declared(lines, catalog).where(is_record()), files)
-    errors = F.col("defects.error")
-    outcome = (
-        F.when(~F.col("header_ok"), "bad_header")
-        .when(F.array_contains(errors, "type_error"), "type_error")
-        .otherwise(F.coalesce(F.get(errors, 0), F.lit(ACCEPTED)))
-    )
-    return with_defects(records, catalog).withColumn("outcome", outcome)
-
-
-def _typed_cell(cell: Column, field: Field) -> Column:
-    return cell.try_cast(field.spark_type) if field.is_numeric else F.when(~is_blank(cell), cell)
-
-
-def with_declared_fields(records: DataFrame, resource: Resource, where: Column) -> DataFrame:
-    """Add a resource's fields in their declared types, for the well-formed records `where` picks."""
-    cells = F.col("_cells")
-    fields = {f.column: _typed_cell(F.get(cells, at), f) for at, f in enumerate(resource.fields)}
-    split = records.withColumn("_cells", F.when(where, split_cells(F.col("line"))))
-    return split.withColumns(fields).drop("_cells")
-
-
-def conformed_fields(catalog: Catalog) -> dict[str, Column]:
-    """Every column of the catalog, typed from the array `cells` of an accepted record.
-
-    Numeric keys become integers. A column is null for the resources that do not declare it.
-    """
-    sources: dict[str, dict[tuple[int, Field, bool], list[str]]] = {}
-    for resource in catalog:
-        for at, field in enumerate(resource.fields):
-            source = (at, field, field.is_numeric and field in resource.keys)
-            sources.setdefault(field.column, {}).setdefault(source, []).append(resource.path)
-
-    def read(at: int, field: Field, is_id: bool, paths: list[str]) -> Column:
-        value = _typed_cell(F.get("cells", at), field)
-        return F.when(F.col("path").isin(paths), value.cast("long") if is_id else value)
-
-    for column, places in sources.items():
-        if len({"integer" if is_id else field.type for _, field, is_id in places}) > 1:
-            raise ValueError(f"resources that are loaded together disagree on the type of {column}")
-    return {
-        column: F.coalesce(*(read(*source, paths) for source, paths in places.items()))
-        for column, places in sources.items()
-    }
-
-
-def strictly_typed(lines: DataFrame, resource: Resource, source: Column) -> DataFrame:
-    """The records of one resource in their declared types; any defect fails the query.
-
-    The check is a filter, so it holds even for a query that uses no column, such as a count.
-    `source` names a line's file in the error.
-    """
-    checked = with_defects(lines, Catalog([resource]))
-    labelled = header_labels(F.col("line")) == F.lit(resource.labels)
-    sound = F.when(is_header(), labelled).otherwise(is_readable())
-    problem = F.when(is_header(), "wrong header").otherwise("malformed record")
-    failure = F.raise_error(F.format_string("%s in line %s of %s", problem, "line_no", source))
-    records = checked.where(F.when(sound, is_record()).otherwise(failure))
-    return with_declared_fields(records, resource, F.lit(True)).select(*resource.columns)
+    outcome = f"""
+        CASE WHEN NOT header_ok THEN 'bad_header'
+             WHEN array_contains(defects.error, 'type_error') THEN 'type_error'
+             ELSE coalesce(get(defects.error, 0), '{ACCEPTED}')
+        END AS outcome"""
+    return with_defects(records, catalog).selectExpr("*", outcome)

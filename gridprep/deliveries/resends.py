@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.deliveries import FILE
-from gridprep.deliveries.records import LINES_PER_SALT
+from gridprep.deliveries.records import LINES_PER_TASK
 from gridprep.functions.numbers import fingerprint, floor_div
 from gridprep.operators.skew import salt_by, with_group_aggregates
 from gridprep.workspace import materialize
@@ -13,7 +13,7 @@ from gridprep.workspace import materialize
 def _renumbered(lines: DataFrame) -> DataFrame:
     """Close the gaps in each file's line numbers, a bounded stretch of lines at a time."""
     stretch = [*FILE, "stretch"]
-    cut = lines.withColumn("stretch", floor_div(F.col("line_no"), LINES_PER_SALT))
+    cut = lines.withColumn("stretch", floor_div(F.col("line_no"), LINES_PER_TASK))
     earlier = Window.partitionBy(*FILE).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     before = cut.groupBy(*stretch).agg(F.sum(F.count("*")).over(earlier).alias("lines_before"))
     number = F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))

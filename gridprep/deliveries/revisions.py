@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog, Resource
 from gridprep.deliveries import ISSUE_ORDER, records
-from gridprep.deliveries.intake import revisions_of
-from gridprep.functions.cells import split_cells
+from gridprep.deliveries.typed import records_of, shared_column, with_shared_fields
 from gridprep.functions.keys import key_text
 from gridprep.operators.keys import latest_per_key
 from gridprep.sources.store import Store
@@ -30,7 +29,7 @@ def upsert(store: Store, resource: Resource, accepted: DataFrame) -> tuple[DataF
     Each row remembers the delivery and line that set it, so a late or repeated record never
     replaces one that was issued after it. Returns the touched buckets before and after the merge.
     """
-    changes, column = revisions_of(accepted, resource), _bucket_column(resource)
+    changes, column = records_of(accepted, resource, *ISSUE_ORDER), _bucket_column(resource)
     buckets = store.buckets_of(changes, column)
     before = store.read(resource.name, buckets) if resource.name in store else changes.limit(0)
     merged = latest_per_key(before.unionByName(changes), resource.key_columns, ISSUE_ORDER)
@@ -60,7 +59,8 @@ def revision_history(accepted: DataFrame, resource: Resource) -> DataFrame:
     A delivery's last record of a key counts, and a version starts wherever the measure changes.
     """
     keys, measure = resource.key_columns, resource.measure.column
-    delivered = latest_per_key(revisions_of(accepted, resource), [*keys, "delivery_id"], ["line_no"])
+    revisions = records_of(accepted, resource, *ISSUE_ORDER)
+    delivered = latest_per_key(revisions, [*keys, "delivery_id"], ["line_no"])
     issued = Window.partitionBy(*keys).orderBy("delivery_id")
     value = F.struct(measure)
     starts = delivered.withColumn("starts", ~value.eqNullSafe(F.lag(value).over(issued)))
@@ -79,38 +79,26 @@ def package_diff(lines: DataFrame, catalog: Catalog, released_at: datetime) -> D
     Both releases are resolved in one aggregation, so the records are parsed and shuffled once.
     """
     catalog = catalog.measured()
-    fields = records.conformed_fields(catalog)
-
-    def measure_of_type(kind: str) -> list:
-        columns = {r.measure.column for r in catalog if r.measure.type == kind}
-        return [fields[column] for column in sorted(columns)]
-
-    accepted = (
-        records.judged_records(lines, catalog)
-        .where("header_ok AND size(defects) = 0")
-        .withColumn("cells", split_cells(F.col("line")))
-        .select(
-            "resource",
-            *(fields[dimension].alias(dimension) for dimension in catalog.dimensions),
-            (F.col("arrived_at") < released_at).alias("released"),
-            F.struct(
-                *ISSUE_ORDER,
-                F.coalesce(*measure_of_type("integer"), F.lit(None).cast("long")).alias("integer"),
-                F.coalesce(*measure_of_type("number"), F.lit(None).cast("double")).alias("number"),
-            ).alias("record"),
+    measures = sorted({shared_column(resource, resource.measure) for resource in catalog})
+    accepted = records.judged_records(lines, catalog).where("header_ok AND size(defects) = 0")
+    record = F.struct(*ISSUE_ORDER, F.struct(*measures).alias("measure"))
+    winners = (
+        with_shared_fields(accepted, catalog)
+        .groupBy("resource", *catalog.dimensions)
+        .agg(
+            F.max(F.when(F.col("arrived_at") < released_at, record))["measure"].alias("old"),
+            F.max(record)["measure"].alias("new"),
         )
     )
-    winners = accepted.groupBy("resource", *catalog.dimensions).agg(
-        F.max(F.when(F.col("released"), F.col("record"))).alias("old"),
-        F.max("record").alias("new"),
-    )
-    differing = winners.where(
-        "old IS NULL OR NOT (old.integer <=> new.integer AND old.number <=> new.number)"
-    )
-    return differing.select(
+
+    def value(release: str) -> Column:
+        either_type = F.coalesce(*(F.col(release)[name] for name in measures))
+        return either_type.cast("double").alias(f"{release}_value")
+
+    return winners.where("old IS DISTINCT FROM new").select(
         "resource",
         key_text(catalog).alias("key_text"),
         F.when(F.isnull("old"), "added").otherwise("changed").alias("change"),
-        F.coalesce("old.number", "old.integer").alias("old_value"),
-        F.coalesce("new.number", "new.integer").alias("new_value"),
+        value("old"),
+        value("new"),
     )

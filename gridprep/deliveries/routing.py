@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog, Resource
-from gridprep.deliveries import FILE, ISSUE_ORDER, records
+from gridprep.deliveries import ISSUE_ORDER, records
+from gridprep.deliveries.typed import with_declared_fields
 from gridprep.operators.ordering import running_minimum
-from gridprep.operators.skew import salted_join
+from gridprep.operators.skew import join_by_stretch
 from gridprep.sources.store import Store
 
 
@@ -19,7 +20,7 @@ def split_valid(store: Store, lines: DataFrame, resource: Resource) -> tuple[Dat
     n_errors = F.col("n_malformed") + (~F.col("header_ok")).cast("long")
     judged = records.judged_records(lines, Catalog([resource])).withColumn("n_errors", n_errors)
     good = F.col("n_errors") == 0
-    routed = records.with_declared_fields(judged, resource, good).select(
+    routed = with_declared_fields(judged, resource, good).select(
         F.when(good, "good").otherwise("bad").alias("table"),
         *ISSUE_ORDER,
         *resource.columns,
@@ -32,20 +33,16 @@ def split_valid(store: Store, lines: DataFrame, resource: Resource) -> tuple[Dat
     return written["good"], written["bad"]
 
 
-def delivery_verdicts(lines: DataFrame, catalog: Catalog) -> DataFrame:
+def _verdicts(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Whether each delivery `passed` as a whole, and whether it was `late`.
 
     A delivery is late if one that was issued after it had fully arrived before it.
     """
-    files = (
-        records.with_defects(lines, catalog)
-        .groupBy(*FILE)
-        .agg(
-            records.header_matches(catalog).alias("header_ok"),
-            F.count_if(records.is_record()).alias("n_records"),
-            F.count_if(F.size("defects") > 0).alias("n_defective"),
-            F.max("received_at").alias("arrived_at"),
-        )
+    files = records.files_of(
+        records.with_defects(lines, catalog),
+        records.header_matches(catalog).alias("header_ok"),
+        F.count_if(records.is_record()).alias("n_records"),
+        F.count_if(F.size("defects") > 0).alias("n_defective"),
     )
     declared = F.col("path").isin(catalog.paths)
     rejected = F.when(F.col("header_ok"), F.col("n_defective")).when(declared, F.col("n_records"))
@@ -56,6 +53,7 @@ def delivery_verdicts(lines: DataFrame, catalog: Catalog) -> DataFrame:
         F.zeroifnull(F.sum(F.when(declared, F.col("n_records")))).alias("n_records"),
         F.zeroifnull(F.sum(rejected)).alias("n_rejected"),
         F.max("arrived_at").alias("arrived_at"),
+        F.max("last_line").alias("last_line"),
     )
     return (
         running_minimum(deliveries, [], [F.desc("delivery_id")], "arrived_at")
@@ -67,9 +65,11 @@ def delivery_verdicts(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def gate_deliveries(store: Store, lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Write passed deliveries whole to `released` and all others to `held`; return the verdicts."""
-    verdicts = store.replace("verdicts", delivery_verdicts(lines, catalog))
-    places = verdicts.selectExpr("delivery_id", "if(passed, 'released', 'held') AS table")
-    routed = salted_join(lines, places, ["delivery_id"], records.line_salt())
+    verdicts = store.replace("verdicts", _verdicts(lines, catalog))
+    places = verdicts.selectExpr("delivery_id", "last_line", "if(passed, 'released', 'held') AS table")
+    routed = join_by_stretch(
+        lines, places, ["delivery_id"], "line_no", "last_line", records.LINES_PER_TASK
+    )
     store.forget("released", "held")
     store.route(routed, {"released": lines.columns, "held": lines.columns})
-    return verdicts
+    return verdicts.drop("last_line")

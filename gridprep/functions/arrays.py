@@ -23,12 +23,6 @@ def known_mean(values: Column | str) -> Column:
     return F.try_divide(array_sum(known), F.size(known))
 
 
-def sorted_median(values: Column) -> Column:
-    """The median of a sorted array: its middle value, or the mean of the two middle ones."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
-
-
 def count_above(descending: Column, bound: Column) -> Column:
     """How many values of a non-empty, descending array exceed `bound`, by binary search."""
 

@@ -10,10 +10,8 @@ KEY_SEPARATOR = "|"
 
 def _by_key(catalog: Catalog) -> dict[tuple[str, ...], Column]:
     """Each distinct list of key columns, with the test for a resource that has it."""
-    names: dict[tuple[str, ...], list[str]] = {}
-    for resource in catalog:
-        names.setdefault(tuple(resource.key_columns), []).append(resource.name)
-    return {keys: F.col("resource").isin(same) for keys, same in names.items()}
+    layouts = catalog.grouped(lambda resource: tuple(resource.key_columns))
+    return {keys: F.col("resource").isin(alike.names) for keys, alike in layouts.items()}
 
 
 def key_text(catalog: Catalog) -> Column:

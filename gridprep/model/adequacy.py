@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridprep.functions.arrays import array_sum
 from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR, SITE
-from gridprep.model.renewables import vre_generation
+from gridprep.model.renewables import output_by_year
+from gridprep.operators.axes import repeat_along
 from gridprep.operators.series import hourly_change
 
 
@@ -37,12 +39,20 @@ def peak_requirement(
     )
 
 
-def net_load(load: DataFrame, capfactorvre: DataFrame, supplycurve: DataFrame) -> DataFrame:
-    """Hourly load less wind and solar output, and its `ramp` since the hour before."""
-    generation = vre_generation(capfactorvre, supplycurve, by=["region"])
+def net_load(
+    baseload: DataFrame, loadscalar: DataFrame, capfactorvre: DataFrame, supplycurve: DataFrame
+) -> DataFrame:
+    """Hourly load less wind and solar output, and its `ramp` since the hour before.
+
+    The sites are summed before a region is brought together, and the years are added only after.
+    """
+    output = output_by_year(capfactorvre, supplycurve, ["region"])
+    hours = baseload.join(output, ["region", "hour"], "left").repartition("region")
     return (
-        load.join(generation, REGION_YEAR_HOUR, "left")
-        .withColumn("generation", F.zeroifnull("generation"))
+        repeat_along(hours, loadscalar)
+        .selectExpr(
+            *REGION_YEAR_HOUR, "load * scalar AS load", "zeroifnull(output[year]) AS generation"
+        )
         .withColumn("net_load", F.col("load") - F.col("generation"))
         .withColumn("ramp", hourly_change("net_load", REGION_YEAR))
     )
@@ -72,34 +82,38 @@ def ramp_adequacy(
 
 
 def capacity_credit(
-    load: DataFrame, capfactorvre: DataFrame, supplycurve: DataFrame, critical_hours: int = 10
+    baseload: DataFrame,
+    loadscalar: DataFrame,
+    capfactorvre: DataFrame,
+    supplycurve: DataFrame,
+    critical_hours: int = 10,
 ) -> DataFrame:
     """The share of wind and solar capacity that delivers in the hours of highest net load."""
     built = supplycurve.where("supplycurve > 0")
-    output = vre_generation(capfactorvre, built)
-    regional = output.groupBy(*REGION_YEAR_HOUR).agg(F.sum("generation").alias("generation"))
-    tightest = Window.partitionBy(*REGION_YEAR).orderBy(F.desc("net_load"), "hour")
+    outputs = (
+        output_by_year(capfactorvre, built, ["region", "tech"])
+        .groupBy("region", "hour")
+        .agg(F.collect_list(F.struct("tech", "output")).alias("outputs"))
+    )
+    hours = baseload.join(outputs, ["region", "hour"], "left").repartition("region")
+    in_year = "sort_array(transform(outputs, o -> (o.tech, zeroifnull(o.output[year]) AS output)))"
+    net = F.col("load") * F.col("scalar") - F.zeroifnull(array_sum("outputs.output"))
+    tightest = Window.partitionBy(*REGION_YEAR).orderBy(net.desc(), "hour")
     critical = (
-        load.join(regional, REGION_YEAR_HOUR, "left")
-        .withColumn("net_load", F.col("load") - F.zeroifnull("generation"))
+        repeat_along(hours, loadscalar)
+        .withColumn("outputs", F.expr(in_year))
         .withColumn("position", F.row_number().over(tightest))
         .where(F.col("position") <= critical_hours)
-        .select(*REGION_YEAR_HOUR)
+        .groupBy(*REGION_YEAR)
+        .agg(F.count("*").alias("n_hours"), F.flatten(F.collect_list("outputs")).alias("outputs"))
     )
-    fleet = ["region", "tech", "year"]
-    fleets = (
+    own = F.filter("outputs", lambda entry: entry["tech"] == F.col("tech"))
+    return (
         built.join(capfactorvre.select(*SITE).distinct(), SITE)
-        .groupBy(*fleet)
+        .groupBy("region", "tech", "year")
         .agg(F.sum("supplycurve").alias("capacity"))
-    )
-    return (
-        fleets.join(critical, REGION_YEAR)
-        .join(output, [*fleet, "hour"], "left")
-        .groupBy(*fleet)
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.max("capacity").alias("capacity"),
-            F.avg(F.zeroifnull("generation")).alias("firm_output"),
-        )
+        .join(critical, REGION_YEAR)
+        .withColumn("firm_output", array_sum(own["output"]) / F.col("n_hours"))
         .withColumn("credit", F.col("firm_output") / F.col("capacity"))
+        .select("region", "tech", "year", "n_hours", "capacity", "firm_output", "credit")
     )

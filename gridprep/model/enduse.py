@@ -17,17 +17,17 @@ def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
 def _fit(
     loads: np.ndarray, shapes: np.ndarray, shares: np.ndarray, tolerance: float, max_passes: int
 ) -> np.ndarray:
-    """Scale `shapes` (hour by end use) to each row of `loads`, where 0 marks a missing hour."""
-    split = (loads > 0)[:, :, None] * shapes
-    present = shares * split.any(axis=1)
+    """Scale `shapes` (end use by hour) to each row of `loads`, where 0 marks a missing hour."""
+    split = (loads > 0)[:, None, :] * shapes
+    present = shares * split.any(axis=2)
     targets = present * (loads.sum(axis=1) / present.sum(axis=1))[:, None]
     unsettled = np.arange(len(loads))
     for _ in range(max_passes):
         cells, target = split[unsettled], targets[unsettled]
-        cells *= _ratio(target, cells.sum(axis=1))[:, None, :]
-        cells *= _ratio(loads[unsettled], cells.sum(axis=2))[:, :, None]
+        cells *= _ratio(target, cells.sum(axis=2))[:, :, None]
+        cells *= _ratio(loads[unsettled], cells.sum(axis=1))[:, None, :]
         split[unsettled] = cells
-        unsettled = unsettled[(np.abs(cells.sum(axis=1) - target) > tolerance * target).any(axis=1)]
+        unsettled = unsettled[(np.abs(cells.sum(axis=2) - target) > tolerance * target).any(axis=1)]
         if not len(unsettled):
             break
     return split
@@ -46,29 +46,26 @@ def balance_enduse_load(
     the shapes, so the whole fit runs within a task, with no shuffle per pass.
     """
     usable = shapes.where("share > 0").join(base_shares.where("base_year_share > 0"), "enduse_cat")
-    cells = sorted(collect_bounded(usable.select("hour", "enduse_cat", "share", "base_year_share")))
+    cells = sorted(collect_bounded(usable.select("enduse_cat", "hour", "share", "base_year_share")))
     hours = {hour: at for at, hour in enumerate(sorted({cell.hour for cell in cells}))}
     uses = {use: at for at, use in enumerate(sorted({cell.enduse_cat for cell in cells}))}
-    shape_matrix, shares = np.zeros((len(hours), len(uses))), np.zeros(len(uses))
+    shape_matrix, shares = np.zeros((len(uses), len(hours))), np.zeros(len(uses))
     for cell in cells:
-        shape_matrix[hours[cell.hour], uses[cell.enduse_cat]] = cell.share
+        shape_matrix[uses[cell.enduse_cat], hours[cell.hour]] = cell.share
         shares[uses[cell.enduse_cat]] = cell.base_year_share
 
     @F.arrow_udf("array<double>")
     def split(vectors: pa.Array) -> pa.Array:
         loads = to_matrix(vectors)
         fitted = _fit(np.nan_to_num(loads), shape_matrix, shares, tolerance, max_passes)
-        fitted[np.isnan(loads)] = np.nan
-        return to_vectors(fitted[:, shape_matrix > 0])
+        marked = np.where(np.isnan(loads)[:, None, :], np.nan, fitted)
+        return to_vectors(marked[:, shape_matrix > 0])
 
     regions = pack_series(baseload.where("load > 0"), ["region"], "hour", "load", list(hours))
+    hour = F.get(constant([cell.hour for cell in cells], "array<long>"), "cell")
+    use = F.get(constant([cell.enduse_cat for cell in cells], "array<string>"), "cell")
     return (
         regions.select("region", F.posexplode(split("vector")).alias("cell", "load"))
         .where(~F.isnan("load"))
-        .select(
-            "region",
-            F.get(constant([c.hour for c in cells], "array<long>"), "cell").alias("hour"),
-            F.get(constant([c.enduse_cat for c in cells], "array<string>"), "cell").alias("enduse_cat"),
-            "load",
-        )
+        .select("region", hour.alias("hour"), use.alias("enduse_cat"), "load")
     )

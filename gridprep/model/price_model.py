@@ -28,7 +28,10 @@ PLAUSIBLE_LOAD = (0.25, 3.0)
 def with_conditions(
     hours: DataFrame, baseload: DataFrame, capfactorvre: DataFrame, supplycurve: DataFrame
 ) -> DataFrame:
-    """Add the model's `FEATURES` to rows of (region, year, hour). None of them depends on a price."""
+    """Add `load_excess` over the region's median and `fleet_factor` to (region, year, hour) rows.
+
+    Either is null where it is unknown, and neither depends on a price.
+    """
     relative = F.try_divide("load", F.median("load").over(Window.partitionBy("region")))
     load = (
         baseload.withColumn("relative", relative)
@@ -36,6 +39,10 @@ def with_conditions(
         .select("region", "hour", (F.col("relative") - 1).alias("load_excess"))
     )
     fleet = fleet_factor(capfactorvre.where("capfactorvre BETWEEN 0 AND 1"), supplycurve)
+    return hours.join(fleet, REGION_YEAR_HOUR, "left").join(load, ["region", "hour"], "left")
+
+
+def _with_features(hours: DataFrame) -> DataFrame:
     angle = hour_of_day(F.col("hour")) * (2 * math.pi / HOURS_PER_DAY)
     # The small amplitude makes the ridge prefer load and output where they explain the same thing.
     waves = {
@@ -43,16 +50,14 @@ def with_conditions(
         for wave in DAILY_WAVES
         for phase in (F.sin, F.cos)
     }
-    return (
-        hours.join(fleet, REGION_YEAR_HOUR, "left")
-        .join(load, ["region", "hour"], "left")
-        .withColumns({"load_excess_squared": F.col("load_excess") ** 2, **waves})
-    )
+    return hours.withColumns({"load_excess_squared": F.col("load_excess") ** 2, **waves})
 
 
 def fit_price_model(training: DataFrame) -> DataFrame:
     """One row of coefficients per region and year, from prices `with_conditions`."""
-    fitted = fit_per_group(training, REGION_YEAR, FEATURES, "price_wt")
+    # The rows are shuffled while they are narrow, and get their features afterwards.
+    rows = _with_features(training.repartition(*REGION_YEAR))
+    fitted = fit_per_group(rows, REGION_YEAR, FEATURES, "price_wt")
     return fitted.withColumnRenamed("target_mean", "baseline")
 
 
@@ -61,5 +66,5 @@ def predict_prices(model: DataFrame, hours: DataFrame) -> DataFrame:
 
     Hours of a region and year that the model has not seen are left out.
     """
-    given = [name for name in hours.columns if name not in FEATURES]
-    return hours.join(model, REGION_YEAR).select(*given, "baseline", prediction(FEATURES).alias("predicted"))
+    scored = _with_features(hours.join(model, REGION_YEAR))
+    return scored.select(*hours.columns, "baseline", prediction(FEATURES).alias("predicted"))

@@ -87,7 +87,7 @@ def estimate_factors(
 
     sites = sites.withColumn("vector", F.zip_with("actual", all_hours, shown))
     seen = materialize(sites.withColumn("baseline", known_mean("vector"))).dropna(subset="baseline")
-    completed = complete_vectors(seen, "tech").withColumn("hour", all_hours)
+    completed = materialize(complete_vectors(seen, "tech")).withColumn("hour", all_hours)
     cells = F.inline(F.arrays_zip("hour", "actual", "vector", "completed"))
     return completed.select(*SITE, "baseline", cells).selectExpr(
         *SITE,

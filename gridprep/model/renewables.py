@@ -11,61 +11,55 @@ from gridprep.operators.axes import members
 from gridprep.operators.series import hourly_runs
 
 
-def _capacity_weighted_sums(
+def _sums_by_year(
     capfactorvre: DataFrame, supplycurve: DataFrame, by: Sequence[str], **terms: Column
 ) -> DataFrame:
-    """Sum capacity times each term per `by`, year and hour, over the sites that have both.
+    """Per `by` and hour, a map for each term from year to the sum of capacity times the term.
 
-    The years travel as columns until the sums are done. The factors are the largest table, and
-    this way they cross each shuffle once instead of once per year.
+    The years travel side by side instead of as rows. The factors are the largest table, and this
+    way they cross each shuffle once instead of once per year.
     """
-    years = members(supplycurve, "year") or [None]
-    slots = range(len(years))
-    capacities = supplycurve.groupBy(*SITE).agg(
-        *(
-            F.max(F.when(F.col("year") == year, F.col("supplycurve"))).alias(f"_capacity{slot}")
-            for slot, year in enumerate(years)
-        )
-    )
-    sums = (
-        F.sum(F.col(f"_capacity{slot}") * term).alias(f"{name}{slot}")
-        for slot in slots
-        for name, term in terms.items()
-    )
-    by_year = (
-        F.struct(
-            F.lit(year).cast("long").alias("year"),
-            *(F.col(f"{name}{slot}").alias(name) for name in terms),
-        )
-        for slot, year in enumerate(years)
-    )
-    return (
-        capfactorvre.join(capacities, SITE)
-        .groupBy(*by, "hour")
-        .agg(*sums)
-        .select(*by, "hour", F.inline(F.array(*by_year)))
-        .where(F.isnotnull(next(iter(terms))))
-        .select(*by, "year", "hour", *terms)
+    years = [F.lit(year).cast("long") for year in members(supplycurve, "year")]
+    slots = [f"_capacity{at}" for at in range(len(years))]
+    in_each_year = (
+        F.max(F.when(F.col("year") == year, F.col("supplycurve"))).alias(slot)
+        for year, slot in zip(years, slots)
     )
+    capacities = supplycurve.groupBy(*SITE).agg(F.count("*").alias("n_years"), *in_each_year)
 
+    def by_year(term: Column) -> Column:
+        sums = F.array(*(F.sum(F.col(slot) * term) for slot in slots))
+        return F.map_from_arrays(F.array(*years), sums).cast("map<long, double>")
+
+    totals = (by_year(term).alias(name) for name, term in terms.items())
+    return capfactorvre.join(capacities, SITE).groupBy(*by, "hour").agg(*totals)
 
-def vre_generation(
-    capfactorvre: DataFrame, supplycurve: DataFrame, by: Sequence[str] = ("region", "tech")
-) -> DataFrame:
-    """Hourly `generation` per `by` and year: that year's capacity times the hour's factor."""
-    return _capacity_weighted_sums(capfactorvre, supplycurve, by, generation=F.col("capfactorvre"))
+
+def output_by_year(capfactorvre: DataFrame, supplycurve: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per `by` and hour, `output`: a map from year to generation, null if no site has both."""
+    return _sums_by_year(capfactorvre, supplycurve, by, output=F.col("capfactorvre"))
+
+
+def vre_generation(capfactorvre: DataFrame, supplycurve: DataFrame) -> DataFrame:
+    """Hourly `generation` per region, technology and year: capacity times the hour's factor."""
+    return (
+        output_by_year(capfactorvre, supplycurve, ["region", "tech"])
+        .select("*", F.explode("output").alias("year", "generation"))
+        .where("generation IS NOT NULL")
+        .select("region", "tech", "year", "hour", "generation")
+    )
 
 
 def fleet_factor(capfactorvre: DataFrame, supplycurve: DataFrame) -> DataFrame:
     """The capacity-weighted mean factor of a region's built sites that have the year and hour."""
-    fleet = _capacity_weighted_sums(
-        capfactorvre,
-        supplycurve.where("supplycurve > 0"),
-        ["region"],
-        generation=F.col("capfactorvre"),
-        capacity=F.lit(1.0),
+    built = supplycurve.where("supplycurve > 0")
+    terms = {"output": F.col("capfactorvre"), "capacity": F.lit(1.0)}
+    return (
+        _sums_by_year(capfactorvre, built, ["region"], **terms)
+        .select("*", F.explode("output").alias("year", "generation"))
+        .where("generation IS NOT NULL")
+        .selectExpr(*REGION_YEAR_HOUR, "generation / capacity[year] AS fleet_factor")
     )
-    return fleet.selectExpr(*REGION_YEAR_HOUR, "generation / capacity AS fleet_factor")
 
 
 def renewable_droughts(

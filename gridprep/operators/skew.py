@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 4096
+SALTS = 1 << 16
 
 
 def salt_by(column: Column | str, run: int = 1) -> Column:
@@ -18,6 +18,12 @@ def salt_by(column: Column | str, run: int = 1) -> Column:
     return F.pmod(F.xxhash64(F.call_function("div", value, F.lit(run))), F.lit(SALTS))
 
 
+def _is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether the planner's size for `rows` is within the session's limit for a broadcast."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,
@@ -29,28 +35,34 @@ def salted_join(
     """`many.join(one, on, how)` for an inner or left join whose left side is skewed.
 
     `salt` is computed on `many`. `hot` names the join columns that carry the skew, if not all do.
+    If `one` is small enough for Spark to broadcast, nothing is shuffled and no salt is needed.
     """
+    if _is_broadcast_size(one):
+        return many.join(one, list(on), how)
     hot = list(hot or on)
     salted = many.withColumn("_salt", salt)
     copies = one.join(salted.select(*hot, "_salt").distinct(), hot)
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def salted_groups(
-    rows: DataFrame, by: Sequence[str], salt: Column, *aggregates: Column
+def join_by_stretch(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], number: str, last: str, length: int
 ) -> DataFrame:
-    """One row per group with its `aggregates` and the `salts` that `join_groups` needs."""
-    return rows.groupBy(*by).agg(*aggregates, F.collect_set(salt).alias("salts"))
+    """Join numbered rows to their group, in separate tasks for each `length` numbers.
 
-
-def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], salt: Column) -> DataFrame:
-    """The rows that belong to one of the `salted_groups`, each with the columns of its group."""
-    copies = groups.withColumn("_salt", F.explode("salts")).drop("salts")
-    return rows.withColumn("_salt", salt).join(copies, [*by, "_salt"]).drop("_salt")
+    `groups` has one row per group, with its greatest `number` in the column `last`.
+    """
+    stretch = F.expr(f"greatest({number}, 0) div {length:d} % {SALTS}")
+    stretches = F.expr(f"sequence(0, least(greatest({last}, 0) div {length:d}, {SALTS - 1}))")
+    copies = groups.withColumn("_salt", F.explode(stretches))
+    return rows.withColumn("_salt", stretch).join(copies, [*by, "_salt"]).drop("_salt", last)
 
 
 def with_group_aggregates(
     rows: DataFrame, by: Sequence[str], salt: Column, *aggregates: Column
 ) -> DataFrame:
     """Add aggregates of each row's group, like a window, without gathering a group in one task."""
-    return join_groups(rows, salted_groups(rows, by, salt, *aggregates), by, salt)
+    salted = rows.withColumn("_salt", salt)
+    groups = salted.groupBy(*by).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*by, "_salt"]).drop("_salt")

@@ -63,8 +63,9 @@ def peak_requirement(spark: SparkSession, folder: str) -> DataFrame:
 def net_load(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly load net of wind and solar output, and its change from hour to hour."""
     clean = StoredPackage(spark, folder).clean
-    load = project_load(spark, folder)
-    return adequacy.net_load(load, clean("capfactorvre"), clean("supplycurve"))
+    return adequacy.net_load(
+        clean("baseload"), clean("loadscalar"), clean("capfactorvre"), clean("supplycurve")
+    )
 
 
 def ramp_adequacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,5 +77,6 @@ def ramp_adequacy(spark: SparkSession, folder: str) -> DataFrame:
 def capacity_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how much wind and solar capacity can be counted on in the ten tightest hours."""
     clean = StoredPackage(spark, folder).clean
-    load = project_load(spark, folder)
-    return adequacy.capacity_credit(load, clean("capfactorvre"), clean("supplycurve"))
+    return adequacy.capacity_credit(
+        clean("baseload"), clean("loadscalar"), clean("capfactorvre"), clean("supplycurve")
+    )

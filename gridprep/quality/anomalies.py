@@ -1,13 +1,12 @@
 """Values that are well formed but probably wrong. Inputs are clean resources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridprep.functions.arrays import sorted_median
 from gridprep.functions.numbers import fingerprint
 from gridprep.model import SITE
 from gridprep.operators.series import hourly_runs
-from gridprep.operators.skew import join_groups, salt_by, salted_groups
+from gridprep.operators.skew import salt_by, with_group_aggregates
 from gridprep.workspace import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -20,17 +19,12 @@ def load_outliers(baseload: DataFrame, threshold: float = 3.5) -> DataFrame:
     Medians are exact and taken over a region's hours, of which there is at most one horizon. A
     region whose median deviation is zero has no scale and gives no rows.
     """
-    median = F.col("median_load")
-    deviations = F.transform("hours.load", lambda load: F.abs(load - median))
-    score = F.try_divide(NORMAL_CONSISTENCY * (F.col("load") - median), F.col("spread"))
+    region = Window.partitionBy("region")
+    deviation = F.col("load") - F.col("median_load")
+    spread = F.median(F.abs(deviation)).over(region)
     return (
-        baseload.groupBy("region")
-        .agg(F.sort_array(F.collect_list(F.struct("load", "hour"))).alias("hours"))
-        .withColumn("median_load", sorted_median(F.col("hours.load")))
-        .withColumn("deviations", F.sort_array(deviations))
-        .withColumn("spread", sorted_median(F.col("deviations")))
-        .select("region", "median_load", "spread", F.inline("hours"))
-        .select("region", "hour", "load", "median_load", score.alias("score"))
+        baseload.withColumn("median_load", F.median("load").over(region))
+        .withColumn("score", F.try_divide(NORMAL_CONSISTENCY * deviation, spread))
         .where(F.abs("score") > threshold)
     )
 
@@ -51,10 +45,13 @@ def copied_profiles(capfactorvre: DataFrame) -> DataFrame:
             fingerprint("hour", "capfactorvre").alias("profile"), F.count("*").alias("n_hours")
         )
     )
-    alike, salt = ["profile", "n_hours"], salt_by(F.xxhash64(*SITE))
-    groups = salted_groups(
-        profiles, alike, salt, F.min(F.struct(*SITE)).alias("first"), F.count("*").alias("n_copies")
+    grouped = with_group_aggregates(
+        profiles,
+        ["profile", "n_hours"],
+        salt_by(F.xxhash64(*SITE)),
+        F.min(F.struct(*SITE)).alias("first"),
+        F.count("*").alias("n_copies"),
     )
-    return join_groups(profiles, groups.where("n_copies > 1"), alike, salt).selectExpr(
+    return grouped.where("n_copies > 1").selectExpr(
         *SITE, *(f"first.{key} AS first_{key}" for key in SITE), "n_copies", "n_hours"
     )

@@ -10,27 +10,42 @@ from gridprep.functions.arrays import constant
 from gridprep.functions.keys import has_full_key, key_text
 from gridprep.operators.axes import members, stack
 from gridprep.operators.keys import conform_keys, with_usable_keys
+from gridprep.workspace import materialize
 
 LongTables = Sequence[tuple[Catalog, DataFrame]]
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """The keys with more than one row. More than one of `n_values` means a conflict, not a copy."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(measure).alias("n_values"))
-        .where("n_rows > 1")
-    )
-
-
 def check_unique(tables: LongTables) -> DataFrame:
-    """The `repeated_keys` of every resource in `StoredPackage.long_tables`."""
+    """The keys with more than one row in `StoredPackage.long_tables`, and their distinct measures.
 
-    def repeats(held: Catalog, rows: DataFrame) -> DataFrame:
-        found = repeated_keys(rows.where(has_full_key(held)), ["resource", *held.dimensions], "value")
-        return found.select("resource", key_text(held).alias("key_text"), "n_rows", "n_values")
-
-    return stack(repeats(held, rows) for held, rows in tables)
+    More than one of `n_values` means a conflict rather than a copy. The least and the greatest
+    measure settle that number for nearly every key, so only the rows of the few others are
+    shuffled a second time for a distinct count.
+    """
+    key = ["resource", "key_text"]
+    keyed = [(held, rows.where(has_full_key(held))) for held, rows in tables]
+    n_measured = F.count("value")
+    n_values = F.when(F.min("value") == F.max("value"), 1).when(n_measured <= 2, n_measured)
+    repeats = materialize(
+        stack(
+            rows.groupBy("resource", *held.dimensions)
+            .agg(F.count("*").alias("n_rows"), n_values.alias("n_values"))
+            .where("n_rows > 1")
+            .select("resource", key_text(held).alias("key_text"), "n_rows", "n_values")
+            for held, rows in keyed
+        )
+    )
+    unsettled = repeats.where("n_values IS NULL")
+    affected = set(members(unsettled, "resource"))
+    recounts = (
+        rows.withColumn("key_text", key_text(held))
+        .join(unsettled, key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("value").alias("n_values"))
+        for held, rows in keyed
+        if affected & set(held.names)
+    )
+    return stack([repeats.where("n_values IS NOT NULL"), *recounts])
 
 
 def check_references(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataFrame:

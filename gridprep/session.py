@@ -16,6 +16,11 @@ def session(**settings: str) -> SparkSession:
 
 
 def local_session(cores: int, **settings: str) -> SparkSession:
-    """A session on this machine with one shuffle partition per core."""
-    sizes = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    """A session on this machine, sized for small files and many short jobs."""
+    sizes = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     return session(**sizes | settings)

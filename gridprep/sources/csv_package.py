@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog, Field
-from gridprep.deliveries.records import strictly_typed
+from gridprep.deliveries.typed import strictly_typed
 from gridprep.functions.cells import is_blank
 from gridprep.functions.numbers import finite, whole
 from gridprep.operators.axes import listed, stack

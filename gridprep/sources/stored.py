@@ -97,11 +97,8 @@ class StoredPackage:
         The columns are `resource`, the conformed dimensions (null where a resource does not
         declare one) and the measure as `value`.
         """
-        held: dict[str, list[Resource]] = {}
-        for resource in catalog:
-            held.setdefault(table_of(resource), []).append(resource)
-        parts = {table: Catalog(resources) for table, resources in held.items()}
-        return [(part, self._long_table(table, part)) for table, part in parts.items()]
+        tables = catalog.grouped(table_of).items()
+        return [(held, self._long_table(table, held)) for table, held in tables]
 
     def _long_table(self, table: str, held: Catalog) -> DataFrame:
         rows = self.table(table)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridprep.catalog import Catalog
-from gridprep.deliveries import FILE, records
-from gridprep.operators.skew import with_group_aggregates
+from gridprep.deliveries import records
 from gridprep.sources.files import Location
 from gridprep.sources.store import Store
 from gridprep.sources.stored import LINES_SCHEMA
@@ -42,16 +41,16 @@ class Inbox:
 
     def drop_by_arrival(self, lines: DataFrame, n_drops: int, after_each: Callable[[], None]) -> None:
         """Hand over past files in the order they arrived, in drops that span equal times."""
-        first, last = lines.select(F.unix_seconds("received_at").alias("at")).agg(F.min("at"), F.max("at")).first()
+        received = F.unix_seconds("received_at")
+        first, last = lines.agg(F.min(received), F.max(received)).first()
         if first is None:
             self.drop(lines)
             after_each()
             return
-        arrival = F.unix_seconds(F.max("received_at"))
-        number = F.floor((arrival - first) * n_drops / (last - first + 1)).alias("drop")
+        number = F.floor((F.unix_seconds("arrived_at") - first) * n_drops / (last - first + 1))
+        dated = records.lines_of(lines, records.files_of(lines))
         waiting = self._new_drop().draft()
-        numbered = with_group_aggregates(lines, FILE, records.line_salt(), number)
-        numbered.write.partitionBy("drop").parquet(waiting.uri)
+        dated.select(*lines.columns, number.alias("drop")).write.parquet(waiting.uri, partitionBy="drop")
         for folder in (waiting / f"drop={at}" for at in range(n_drops)):
             if folder.exists():
                 folder.move_to(self._new_drop())

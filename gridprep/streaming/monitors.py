@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridprep.catalog import Catalog
 from gridprep.deliveries import records
 from gridprep.deliveries.intake import take_in
+from gridprep.deliveries.typed import records_of
 from gridprep.functions.arrays import constant
 from gridprep.functions.clock import utc_date
 from gridprep.model import HOURS
@@ -64,11 +65,10 @@ def profile_completeness(
     """
 
     def update(store: Store, batch: DataFrame) -> None:
-        covering = (
-            take_in(store, batch, catalog.only("baseload"))
-            .where(F.isnotnull("load") & F.col("hour").between(hours[0], hours[-1]))
-            .select("region", "hour", "received_at")
-        )
+        accepted = take_in(store, batch, catalog.only("baseload"))
+        loads = records_of(accepted, catalog["baseload"], "received_at")
+        in_domain = F.col("hour").between(hours[0], hours[-1])
+        covering = loads.where(F.isnotnull("load") & in_domain).drop("load")
         buckets = store.buckets_of(covering, "region")
         if "completeness" in store:
             known = store.read("completeness", buckets).select("region", F.inline("covered"))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridprep.catalog import Catalog
+from gridprep.catalog import Catalog, Resource
 from gridprep.deliveries.intake import take_in
+from gridprep.deliveries.typed import records_of
 from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR
 from gridprep.sources.store import Store
 from gridprep.streaming.sink import into_store
@@ -28,23 +29,23 @@ def _history_in_reach(store: Store, new: DataFrame, max_delay: timedelta) -> Dat
     return store.read("history", range(first_run or store.next_version, store.next_version))
 
 
-def _side(accepted: DataFrame, measure: str, side: str) -> DataFrame:
+def _side(accepted: DataFrame, resource: Resource, side: str) -> DataFrame:
     """One side's prices. Copies become one row with a count, so they multiply no rows."""
-    when, is_new = F.col("received_at").alias(f"{side}_at"), F.col("is_new").alias(f"new_{side}")
-    priced = accepted.where(F.isnotnull(measure))
-    return priced.groupBy(*REGION_YEAR_HOUR, measure, when, is_new).agg(F.count("*").alias(f"n_{side}"))
+    prices = records_of(accepted, resource, f"received_at AS {side}_at", f"is_new AS new_{side}")
+    return prices.dropna().groupBy(*prices.columns).agg(F.count("*").alias(f"n_{side}"))
 
 
-def _new_pairs(new: DataFrame, earlier: DataFrame, max_delay: timedelta) -> DataFrame:
+def _new_pairs(
+    new: DataFrame, earlier: DataFrame, catalog: Catalog, max_delay: timedelta
+) -> DataFrame:
     known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     delay = F.abs(F.unix_micros("base_at") - F.unix_micros("test_at"))
     return (
-        _side(known, "price_wt", "base")
-        .join(_side(known, "dual", "test"), REGION_YEAR_HOUR)
+        _side(known, catalog["baseelecprice"], "base")
+        .join(_side(known, catalog["testprices"], "test"), REGION_YEAR_HOUR)
         .where(F.expr("new_base OR new_test") & (delay <= max_delay // timedelta(microseconds=1)))
-        .selectExpr(
-            *REGION_YEAR_HOUR, "price_wt", "base_at", "dual", "test_at", "n_base * n_test AS n_pairs"
-        )
+        .withColumn("n_pairs", F.col("n_base") * F.col("n_test"))
+        .select(*REGION_YEAR_HOUR, "price_wt", "base_at", "dual", "test_at", "n_pairs")
     )
 
 
@@ -58,7 +59,8 @@ def reconcile_prices(
 
     def pair(store: Store, batch: DataFrame) -> None:
         new = take_in(store, batch, catalog.only("baseelecprice", "testprices"))
-        store.append("pairs", _new_pairs(new, _history_in_reach(store, new, max_delay), max_delay))
+        earlier = _history_in_reach(store, new, max_delay)
+        store.append("pairs", _new_pairs(new, earlier, catalog, max_delay))
 
     return into_store(lines, output, pair)
 

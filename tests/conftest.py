@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from gridprep.session import local_session
+from tests.packages import write_awkward_package, write_empty_package
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,24 @@ def tiny(data_dir):
 @pytest.fixture(scope="session")
 def small(data_dir):
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_awkward_package(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_empty_package(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session that plans as if every table were large, and is far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    return session
