@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import floor_div
@@ -13,16 +14,31 @@ LINE_ENCODINGS = ("utf-8", "us-ascii", "iso-8859-1")
 LINES_PER_PART = 1 << 22
 
 
+def _empty_files(scan: DataFrame, splits: DataFrame) -> DataFrame:
+    """The files that Spark listed and then skipped, each as one empty line."""
+    listing = pa.table({"file": pa.array(scan.inputFiles(), pa.string())})
+    files = scan.sparkSession.createDataFrame(listing).withColumn("file", _plain_uri("file"))
+    return files.join(splits, "file", "left_anti").selectExpr(
+        "file", "1L AS line_no", "'' AS line", "current_timestamp() AS received_at"
+    )
+
+
+def _plain_uri(column: str) -> Column:
+    return F.regexp_replace(column, "^([a-z0-9]+):///", "$1:/")
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8") -> DataFrame:
     """Every line of the files at or below `paths`: `file`, `line_no`, `line` and `received_at`.
 
-    A large file is read in parallel splits, and the splits' line counts restore the numbering.
+    A large file is read in parallel splits, and the splits' line counts restore the numbering. A
+    file of no bytes gives one empty line, so that its missing header does not go unnoticed.
     """
     if encoding.lower() not in LINE_ENCODINGS:
         raise ValueError(f"the encoding must be one of {LINE_ENCODINGS}, not {encoding!r}")
+    scan = spark.read.text(list(paths), recursiveFileLookup=True)
     text = materialize(
-        spark.read.text(list(paths), recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file"),
+        scan.select(
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.monotonically_increasing_id().alias("row"),
@@ -31,11 +47,13 @@ def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8
     )
     if encoding.lower() == "iso-8859-1":
         text = text.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.zeroifnull(F.sum(F.count("*")).over(earlier))
-    splits = text.groupBy("file", "split").agg((lines_before + 1 - F.min("row")).alias("shift"))
-    return text.join(splits, ["file", "split"]).selectExpr(
-        "file", "row + shift AS line_no", "line", "received_at"
+    earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) + 1 - F.min("row")
+    splits = text.groupBy("uri", "split").agg(_plain_uri("uri").alias("file"), shift.alias("shift"))
+    return (
+        text.join(splits, ["uri", "split"])
+        .selectExpr("file", "row + shift AS line_no", "line", "received_at")
+        .union(_empty_files(scan, splits))
     )
 
 

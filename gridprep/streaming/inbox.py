@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridprep.catalog import Catalog
-from gridprep.deliveries import records
+from gridprep.deliveries import FILE, records
 from gridprep.sources.files import Location
 from gridprep.sources.store import Store
 from gridprep.sources.stored import LINES_SCHEMA
@@ -33,6 +33,15 @@ class Inbox:
         reader = self._spark.readStream.schema(LINES_SCHEMA)
         return reader.parquet(self._root.uri, recursiveFileLookup=True)
 
+    def without_known_files(self, lines: DataFrame) -> DataFrame:
+        """The lines of the files that no earlier drop has brought."""
+        if all(name.startswith(".") for name in self._root.names()):
+            return lines
+        reader = self._spark.read.schema(LINES_SCHEMA)
+        known = reader.parquet(self._root.uri, recursiveFileLookup=True).select(*FILE).distinct()
+        new_files = records.files_of(lines).join(known, FILE, "left_anti")
+        return records.lines_of(lines, new_files).select(*lines.columns)
+
     def drop(self, lines: DataFrame) -> None:
         """Hand whole files to the stream."""
         draft = self._new_drop().draft()
@@ -66,7 +75,7 @@ def replay(
     """Backfill a streaming job from past deliveries and return its store.
 
     The job is stopped after every drop and started again from its saved progress, just as a
-    scheduler would run it.
+    scheduler would run it. Files that an earlier backfill into `output` brought are left out.
     """
     spark = lines.sparkSession
     inbox = Inbox(spark, f"{output}/inbox")
@@ -74,5 +83,6 @@ def replay(
     def catch_up() -> None:
         job(inbox.stream(), catalog, output).trigger(availableNow=True).start().awaitTermination()
 
-    inbox.drop_by_arrival(records.declared(lines, catalog), n_drops, catch_up)
+    new = inbox.without_known_files(records.declared(lines, catalog))
+    inbox.drop_by_arrival(new, n_drops, catch_up)
     return Store(spark, output)

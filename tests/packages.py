@@ -58,7 +58,8 @@ def _sound_rows(resource, draw):
         if resource.measure:
             yield {**key, resource.measure.column: _measure(resource, key, draw)}
         else:
-            yield {**key, **{flag: draw.choice(FLAGS) for flag in resource.columns[1:]}}
+            flags = {flag: draw.choice(FLAGS) for flag in resource.columns[1:]}
+            yield {**key, **flags, **({"t_hydro": "x"} if key["tech"] == 10 else {})}
 
 
 def _spoiled_rows(resource, draw):

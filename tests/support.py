@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,16 @@ def select(folder, sql):
     return run_sql(folder, self_contained(sql)).to_pandas()
 
 
+def altered_package(folder, target, table, replacement):
+    """A package like the one in `folder`, with one column of one table replaced by an expression."""
+    for source in Path(folder).glob("*.parquet"):
+        if source.stem != table:
+            (target / source.name).symlink_to(source)
+    rows = run_sql(folder, f"SELECT * REPLACE ({replacement}) FROM {table}")
+    pq.write_table(rows, target / f"{table}.parquet")
+    return str(target)
+
+
 def _comparable(table):
     def plain(column):
         if pa.types.is_timestamp(column.type):
