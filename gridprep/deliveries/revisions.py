@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog, Resource
 from gridprep.deliveries import ISSUE_ORDER, records
-from gridprep.deliveries.typed import records_of, shared_column, with_shared_fields
+from gridprep.deliveries.typed import records_of, shared_columns, with_shared_fields
 from gridprep.functions.keys import key_text
 from gridprep.operators.keys import latest_per_key
 from gridprep.sources.store import Store
@@ -79,7 +79,7 @@ def package_diff(lines: DataFrame, catalog: Catalog, released_at: datetime) -> D
     Both releases are resolved in one aggregation, so the records are parsed and shuffled once.
     """
     catalog = catalog.measured()
-    measures = sorted({shared_column(resource, resource.measure) for resource in catalog})
+    measures = sorted({shared_columns(resource)[resource.measure] for resource in catalog})
     accepted = records.judged_records(lines, catalog).where("header_ok AND size(defects) = 0")
     record = F.struct(*ISSUE_ORDER, F.struct(*measures).alias("measure"))
     winners = (

@@ -1,71 +1,80 @@
 """From the text of judged records to typed columns."""
 
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.catalog import Catalog, Field, Resource
+from gridprep.catalog import SPARK_TYPES, Catalog, Field, Resource
 from gridprep.deliveries import records
-from gridprep.functions.cells import header_labels, is_blank, split_cells
+from gridprep.functions.cells import header_labels, split_cells
 
 
-def _typed_cell(at: int, field: Field) -> Column:
-    cell = F.get("_cells", at)
-    return cell.try_cast(field.spark_type) if field.is_numeric else F.when(~is_blank(cell), cell)
+def _typed(cell: str, declared_type: str) -> str:
+    """SQL for the value of a cell that is known to be blank or of its declared type."""
+    if declared_type == "string":
+        return f"CASE WHEN trim({cell}) != '' THEN {cell} END"
+    return f"try_cast({cell} AS {SPARK_TYPES[declared_type].simpleString()})"
 
 
-def _with_fields(rows: DataFrame, fields: dict[str, Column], where: Column | None) -> DataFrame:
+def _cells(where: Column | None) -> Column:
     cells = split_cells(F.col("line"))
-    split = rows.withColumn("_cells", cells if where is None else F.when(where, cells))
-    return split.select(*rows.columns, *(value.alias(name) for name, value in fields.items()))
+    return cells if where is None else F.when(where, cells)
+
+
+def _declared_field(cells: str, resource: Resource, field: Field) -> str:
+    cell = f"get({cells}, {resource.fields.index(field)})"
+    return f"{_typed(cell, field.type)} AS `{field.column}`"
 
 
 def with_declared_fields(
     rows: DataFrame, resource: Resource, where: Column | None = None
 ) -> DataFrame:
     """Add a resource's fields in their declared types; `where` picks the well-formed records."""
-    fields = {field.column: _typed_cell(at, field) for at, field in enumerate(resource.fields)}
-    return _with_fields(rows, fields, where)
+    fields = (_declared_field("_cells", resource, field) for field in resource.fields)
+    return rows.withColumn("_cells", _cells(where)).selectExpr(*rows.columns, *fields)
 
 
-def shared_column(resource: Resource, field: Field) -> str:
-    """Where a field lies among the records of many resources: measures share a column per type."""
-    return f"{field.type}_value" if field == resource.measure else field.column
+def shared_columns(resource: Resource) -> dict[Field, str]:
+    """Where a resource's keys and measure lie in a table that holds records of many resources."""
+    measure = {resource.measure: f"{resource.measure.type}_value"} if resource.measure else {}
+    return {key: key.column for key in resource.keys} | measure
 
 
-@lru_cache
-def _shared_fields(catalog: Catalog) -> dict[str, Column]:
-    paths: dict[tuple[str, int, str, bool], list[str]] = {}
-    for resource in catalog:
-        for at, field in enumerate(resource.fields):
-            is_id = field.is_numeric and field in resource.keys
-            place = (shared_column(resource, field), at, field.type, is_id)
-            paths.setdefault(place, []).append(resource.path)
+def with_shared_fields(rows: DataFrame, catalog: Catalog, where: Column | None = None) -> DataFrame:
+    """Add the `shared_columns` of all resources; `where` picks the accepted records.
 
-    sources: dict[str, list[Column]] = {}
-    types: dict[str, str] = {}
-    for (column, at, declared_type, is_id), alike in paths.items():
-        stored_type = "integer" if is_id else declared_type
-        if types.setdefault(column, stored_type) != stored_type:
+    Numeric keys become integers, and a column is null for the resources that have no field in it.
+    The records of a table of flags also keep their cells, in `flags`.
+    """
+    slots = list(dict.fromkeys((c, f.type) for r in catalog for f, c in shared_columns(r).items()))
+    for column, declared_type in slots:
+        if declared_type != "string" and (column, "string") in slots:
             raise ValueError(f"resources that are loaded together disagree on the type of {column}")
-        value = _typed_cell(at, Field(column, declared_type))
-        stored = value.cast("long") if is_id else value
-        sources.setdefault(column, []).append(F.when(F.col("path").isin(alike), stored))
-    return {column: F.coalesce(*values) for column, values in sources.items()}
 
+    def layout(resource: Resource) -> list[int | None]:
+        own = {(c, f.type): resource.fields.index(f) for f, c in shared_columns(resource).items()}
+        return [own.get(slot) for slot in slots]
 
-def with_shared_fields(rows: DataFrame, catalog: Catalog, where: Column | None = None) -> DataFrame:
-    """Add the `shared_column` of every field of a catalog; `where` picks the accepted records.
+    sources: dict[str, list[str]] = {}
+    for slot, (column, declared_type) in enumerate(slots):
+        value = _typed(f"get(_cells, _layout[{slot}])", declared_type)
+        is_id = declared_type == "number" and column in catalog.dimensions
+        sources.setdefault(column, []).append(f"bigint({value})" if is_id else value)
+    fields = [F.expr(f"coalesce({', '.join(values)})").alias(c) for c, values in sources.items()]
+    if flag_files := [resource.path for resource in catalog if not resource.measure]:
+        fields.append(F.when(F.col("path").isin(flag_files), F.col("_cells")).alias("flags"))
 
-    Numeric keys become integers. A column is null for the resources that have no field in it.
-    """
-    return _with_fields(rows, _shared_fields(catalog), where)
+    # One lookup per record finds all its positions, however many resources there are.
+    helpers = {"_cells": _cells(where), "_layout": records.by_path(catalog, layout, "array<int>")}
+    return rows.withColumns(helpers).select(*rows.columns, *fields)
 
 
 def records_of(rows: DataFrame, resource: Resource, *extra: str) -> DataFrame:
     """One resource's rows `with_shared_fields`, under its own column names."""
-    fields = (f"`{shared_column(resource, f)}` AS `{f.column}`" for f in resource.fields)
+    shared = shared_columns(resource)
+    fields = (
+        f"`{shared[f]}` AS `{f.column}`" if f in shared else _declared_field("flags", resource, f)
+        for f in resource.fields
+    )
     return rows.where(F.col("resource") == resource.name).selectExpr(*fields, *extra)
 
 

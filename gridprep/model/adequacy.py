@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridprep.functions.arrays import array_sum
 from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR, SITE
 from gridprep.model.renewables import output_by_year
 from gridprep.operators.axes import repeat_along
@@ -90,30 +89,27 @@ def capacity_credit(
 ) -> DataFrame:
     """The share of wind and solar capacity that delivers in the hours of highest net load."""
     built = supplycurve.where("supplycurve > 0")
-    outputs = (
-        output_by_year(capfactorvre, built, ["region", "tech"])
-        .groupBy("region", "hour")
-        .agg(F.collect_list(F.struct("tech", "output")).alias("outputs"))
-    )
-    hours = baseload.join(outputs, ["region", "hour"], "left").repartition("region")
-    in_year = "sort_array(transform(outputs, o -> (o.tech, zeroifnull(o.output[year]) AS output)))"
-    net = F.col("load") * F.col("scalar") - F.zeroifnull(array_sum("outputs.output"))
-    tightest = Window.partitionBy(*REGION_YEAR).orderBy(net.desc(), "hour")
+    tightest = Window.partitionBy(*REGION_YEAR).orderBy(F.desc("net_load"), "hour")
     critical = (
-        repeat_along(hours, loadscalar)
-        .withColumn("outputs", F.expr(in_year))
-        .withColumn("position", F.row_number().over(tightest))
+        net_load(baseload, loadscalar, capfactorvre, built)
+        .select(*REGION_YEAR_HOUR, F.row_number().over(tightest).alias("position"))
         .where(F.col("position") <= critical_hours)
-        .groupBy(*REGION_YEAR)
-        .agg(F.count("*").alias("n_hours"), F.flatten(F.collect_list("outputs")).alias("outputs"))
     )
-    own = F.filter("outputs", lambda entry: entry["tech"] == F.col("tech"))
-    return (
+    fleet = ["region", "tech", "year"]
+    fleets = (
         built.join(capfactorvre.select(*SITE).distinct(), SITE)
-        .groupBy("region", "tech", "year")
+        .groupBy(*fleet)
         .agg(F.sum("supplycurve").alias("capacity"))
-        .join(critical, REGION_YEAR)
-        .withColumn("firm_output", array_sum(own["output"]) / F.col("n_hours"))
+    )
+    output = output_by_year(capfactorvre, built, ["region", "tech"])
+    return (
+        fleets.join(critical, REGION_YEAR)
+        .join(output, ["region", "tech", "hour"], "left")
+        .groupBy(*fleet)
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.max("capacity").alias("capacity"),
+            F.expr("avg(zeroifnull(output[year]))").alias("firm_output"),
+        )
         .withColumn("credit", F.col("firm_output") / F.col("capacity"))
-        .select("region", "tech", "year", "n_hours", "capacity", "firm_output", "credit")
     )

@@ -1,5 +1,7 @@
 """Splitting hourly load among end uses by iterative proportional fitting (Deming and Stephan, 1940)."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from gridprep.functions.arrays import constant
 from gridprep.operators.axes import collect_bounded
 from gridprep.operators.learning.vectors import pack_series, to_matrix, to_vectors
 
+# Few enough regions for their cells to stay in the processor's cache through all passes.
+REGIONS_AT_ONCE = 32
+
 
 def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
     return np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)
@@ -54,12 +59,14 @@ def balance_enduse_load(
         shape_matrix[uses[cell.enduse_cat], hours[cell.hour]] = cell.share
         shares[uses[cell.enduse_cat]] = cell.base_year_share
 
+    def split_some(loads: np.ndarray) -> np.ndarray:
+        fitted = _fit(np.nan_to_num(loads), shape_matrix, shares, tolerance, max_passes)
+        return np.where(np.isnan(loads)[:, None, :], np.nan, fitted)[:, shape_matrix > 0]
+
     @F.arrow_udf("array<double>")
     def split(vectors: pa.Array) -> pa.Array:
-        loads = to_matrix(vectors)
-        fitted = _fit(np.nan_to_num(loads), shape_matrix, shares, tolerance, max_passes)
-        marked = np.where(np.isnan(loads)[:, None, :], np.nan, fitted)
-        return to_vectors(marked[:, shape_matrix > 0])
+        parts = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / REGIONS_AT_ONCE))
+        return to_vectors(np.vstack([split_some(loads) for loads in parts]))
 
     regions = pack_series(baseload.where("load > 0"), ["region"], "hour", "load", list(hours))
     hour = F.get(constant([cell.hour for cell in cells], "array<long>"), "cell")

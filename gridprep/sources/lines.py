@@ -18,7 +18,8 @@ def _empty_files(scan: DataFrame, splits: DataFrame) -> DataFrame:
     """The files that Spark listed and then skipped, each as one empty line."""
     listing = pa.table({"file": pa.array(scan.inputFiles(), pa.string())})
     files = scan.sparkSession.createDataFrame(listing).withColumn("file", _plain_uri("file"))
-    return files.join(splits, "file", "left_anti").selectExpr(
+    # Settled now: a later check that fails on an empty line would be pushed below a lazy join.
+    return materialize(files.join(splits, "file", "left_anti")).selectExpr(
         "file", "1L AS line_no", "'' AS line", "current_timestamp() AS received_at"
     )
 
