@@ -18,8 +18,8 @@ def array_sum(values: Column | str) -> Column:
 
 
 def known_mean(values: Column | str) -> Column:
-    """The mean of an array's entries that are not NaN; null if there are none."""
-    known = F.filter(values, lambda value: ~F.isnan(value))
+    """The mean of an array's non-null entries; null if there are none."""
+    known = F.array_compact(values)
     return F.try_divide(array_sum(known), F.size(known))
 
 
@@ -31,7 +31,11 @@ def count_above(descending: Column, bound: Column) -> Column:
         return F.when(F.get(descending, further - 1) > bound, further).otherwise(found)
 
     top_bit = F.ceil(F.log2(F.size(descending))).cast("int")
-    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)
+    return (
+        F.when(descending[0] <= bound, 0)
+        .when(F.element_at(descending, -1) > bound, F.size(descending))
+        .otherwise(F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance))
+    )
 
 
 def euclidean(left: Column | str, right: Column | str) -> Column:

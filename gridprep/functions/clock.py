@@ -11,7 +11,7 @@ SECONDS_PER_DAY = 86_400
 
 def day_index(hour: Column) -> Column:
     """The day of a model hour, counting from 0: hours 1 to 24 are day 0."""
-    return floor_div(F.try_subtract(hour, F.lit(1)), HOURS_PER_DAY)
+    return floor_div(hour, HOURS_PER_DAY) - (hour % HOURS_PER_DAY == 0).cast("long")
 
 
 def hour_of_day(hour: Column) -> Column:
@@ -19,6 +19,12 @@ def hour_of_day(hour: Column) -> Column:
     return F.pmod(hour % HOURS_PER_DAY - 1, F.lit(HOURS_PER_DAY))
 
 
+def hour_at(day: Column, place: Column) -> Column:
+    """The model hour with this `day_index` and `hour_of_day`, without overflow at either end."""
+    before_start = (day + 1) * HOURS_PER_DAY + (place + 1 - HOURS_PER_DAY)
+    return F.when(day < 0, before_start).otherwise(day * HOURS_PER_DAY + (place + 1))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), SECONDS_PER_DAY).cast("int"))

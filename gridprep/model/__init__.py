@@ -1,11 +1,13 @@
 """The electricity model's derived inputs.
 
 Functions here take resources as `StoredPackage.clean` returns them: integer keys, one row per key
-and a finite measure under its declared name in lower case.
+and a finite measure under its declared name in lower case. An argument named `..._days` takes an
+hourly resource as `StoredPackage.daily` returns it, packed into one row per day.
 """
 
 SITE = ["region", "tech", "step"]
 REGION_YEAR = ["region", "year"]
+REGION_YEAR_DAY = ["region", "year", "day"]
 REGION_YEAR_HOUR = ["region", "year", "hour"]
 
 HOURS = range(1, 169)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR, SITE
-from gridprep.model.renewables import output_by_year
+from gridprep.functions.clock import day_index, hour_of_day
+from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, REGION_YEAR_HOUR, SITE
+from gridprep.model.renewables import generation_days
 from gridprep.operators.axes import repeat_along
+from gridprep.operators.days import each_hour, unpack_days
 from gridprep.operators.series import hourly_change
 
 
@@ -38,20 +40,14 @@ def peak_requirement(
     )
 
 
-def net_load(
-    baseload: DataFrame, loadscalar: DataFrame, capfactorvre: DataFrame, supplycurve: DataFrame
-) -> DataFrame:
-    """Hourly load less wind and solar output, and its `ramp` since the hour before.
-
-    The sites are summed before a region is brought together, and the years are added only after.
-    """
-    output = output_by_year(capfactorvre, supplycurve, ["region"])
-    hours = baseload.join(output, ["region", "hour"], "left").repartition("region")
+def net_load(load_days: DataFrame, loadscalar: DataFrame, output_days: DataFrame) -> DataFrame:
+    """Hourly load less each region's `generation_days`, and its `ramp` since the hour before."""
+    days = repeat_along(load_days, loadscalar).join(output_days, REGION_YEAR_DAY, "left")
     return (
-        repeat_along(hours, loadscalar)
-        .selectExpr(
-            *REGION_YEAR_HOUR, "load * scalar AS load", "zeroifnull(output[year]) AS generation"
-        )
+        # A series is brought together while it is still packed.
+        unpack_days(days.repartition(*REGION_YEAR), "load", "generation")
+        .where("load IS NOT NULL")
+        .selectExpr(*REGION_YEAR_HOUR, "load * scalar AS load", "zeroifnull(generation) AS generation")
         .withColumn("net_load", F.col("load") - F.col("generation"))
         .withColumn("ramp", hourly_change("net_load", REGION_YEAR))
     )
@@ -81,35 +77,38 @@ def ramp_adequacy(
 
 
 def capacity_credit(
-    baseload: DataFrame,
+    load_days: DataFrame,
     loadscalar: DataFrame,
-    capfactorvre: DataFrame,
+    factor_days: DataFrame,
     supplycurve: DataFrame,
     critical_hours: int = 10,
 ) -> DataFrame:
     """The share of wind and solar capacity that delivers in the hours of highest net load."""
+    fleet = ["region", "tech", "year"]
     built = supplycurve.where("supplycurve > 0")
+    output = generation_days(factor_days, built)
+    all_techs = each_hour("sum(generation[{hour}])").alias("generation")
     tightest = Window.partitionBy(*REGION_YEAR).orderBy(F.desc("net_load"), "hour")
     critical = (
-        net_load(baseload, loadscalar, capfactorvre, built)
+        net_load(load_days, loadscalar, output.groupBy(*REGION_YEAR_DAY).agg(all_techs))
         .select(*REGION_YEAR_HOUR, F.row_number().over(tightest).alias("position"))
         .where(F.col("position") <= critical_hours)
+        .withColumn("day", day_index(F.col("hour")))
     )
-    fleet = ["region", "tech", "year"]
     fleets = (
-        built.join(capfactorvre.select(*SITE).distinct(), SITE)
+        built.join(factor_days.select(*SITE).distinct(), SITE)
         .groupBy(*fleet)
         .agg(F.sum("supplycurve").alias("capacity"))
     )
-    output = output_by_year(capfactorvre, built, ["region", "tech"])
+    delivered = F.get("generation", hour_of_day(F.col("hour")).cast("int"))
     return (
         fleets.join(critical, REGION_YEAR)
-        .join(output, ["region", "tech", "hour"], "left")
+        .join(output, [*fleet, "day"], "left")
         .groupBy(*fleet)
         .agg(
             F.count("*").alias("n_hours"),
             F.max("capacity").alias("capacity"),
-            F.expr("avg(zeroifnull(output[year]))").alias("firm_output"),
+            F.avg(F.zeroifnull(delivered)).alias("firm_output"),
         )
         .withColumn("credit", F.col("firm_output") / F.col("capacity"))
     )

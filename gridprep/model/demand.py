@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.clock import hour_of_day
 from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR, SITE
 from gridprep.operators.axes import repeat_along
+from gridprep.operators.days import known_hours
 from gridprep.operators.skew import salt_by, salted_join
 
 STEPS_PER_SALT = 256
@@ -79,13 +80,14 @@ def coincident_peak(baseload: DataFrame) -> DataFrame:
     )
 
 
-def time_slices(baseload: DataFrame, capfactorvre: DataFrame, slice_hours: int = 4) -> DataFrame:
+def time_slices(load_days: DataFrame, factor_days: DataFrame, slice_hours: int = 4) -> DataFrame:
     """Average each site's factor, and its region's load, over a few slices of the day.
 
     `weighted_factor` weighs the hours by load, which credits output that comes when it is needed.
     """
     salt = salt_by("step", STEPS_PER_SALT)
-    hours = salted_join(capfactorvre, baseload, ["region", "hour"], salt, hot=["region"])
+    days = salted_join(factor_days, load_days, ["region", "day"], salt, hot=["region"])
+    hours = known_hours(days, "capfactorvre", "load")
     day_slice = 1 + F.floor(hour_of_day(F.col("hour")) / slice_hours)
     weighted = F.try_divide(F.sum(F.col("capfactorvre") * F.col("load")), F.sum("load"))
     return hours.groupBy(*SITE, day_slice.alias("slice")).agg(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import constant
 from gridprep.operators.axes import collect_bounded
-from gridprep.operators.learning.vectors import pack_series, to_matrix, to_vectors
+from gridprep.operators.days import hourly_vectors
+from gridprep.operators.learning.vectors import to_matrix, to_vectors
 
 # Few enough regions for their cells to stay in the processor's cache through all passes.
 REGIONS_AT_ONCE = 32
@@ -25,7 +26,7 @@ def _fit(
     """Scale `shapes` (end use by hour) to each row of `loads`, where 0 marks a missing hour."""
     split = (loads > 0)[:, None, :] * shapes
     present = shares * split.any(axis=2)
-    targets = present * (loads.sum(axis=1) / present.sum(axis=1))[:, None]
+    targets = present * _ratio(loads.sum(axis=1), present.sum(axis=1))[:, None]
     unsettled = np.arange(len(loads))
     for _ in range(max_passes):
         cells, target = split[unsettled], targets[unsettled]
@@ -39,7 +40,7 @@ def _fit(
 
 
 def balance_enduse_load(
-    baseload: DataFrame,
+    load_days: DataFrame,
     base_shares: DataFrame,
     shapes: DataFrame,
     tolerance: float = 1e-9,
@@ -60,15 +61,15 @@ def balance_enduse_load(
         shares[uses[cell.enduse_cat]] = cell.base_year_share
 
     def split_some(loads: np.ndarray) -> np.ndarray:
-        fitted = _fit(np.nan_to_num(loads), shape_matrix, shares, tolerance, max_passes)
-        return np.where(np.isnan(loads)[:, None, :], np.nan, fitted)[:, shape_matrix > 0]
+        fitted = _fit(np.where(loads > 0, loads, 0), shape_matrix, shares, tolerance, max_passes)
+        return np.where((loads > 0)[:, None, :], fitted, np.nan)[:, shape_matrix > 0]
 
     @F.arrow_udf("array<double>")
     def split(vectors: pa.Array) -> pa.Array:
         parts = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / REGIONS_AT_ONCE))
         return to_vectors(np.vstack([split_some(loads) for loads in parts]))
 
-    regions = pack_series(baseload.where("load > 0"), ["region"], "hour", "load", list(hours))
+    regions = hourly_vectors(load_days, ["region"], "load", list(hours))
     hour = F.get(constant([cell.hour for cell in cells], "array<long>"), "cell")
     use = F.get(constant([cell.enduse_cat for cell in cells], "array<string>"), "cell")
     return (

@@ -59,7 +59,7 @@ def build_model_inputs(stored: StoredPackage, folder: str) -> CsvPackage:
     clean = stored.clean
     package = CsvPackage(stored.spark, folder, Catalog([*OUTPUTS, DROPPED, MANIFEST]))
     prepare = {
-        "generation": lambda: vre_generation(clean("capfactorvre"), clean("supplycurve")),
+        "generation": lambda: vre_generation(stored.daily("capfactorvre"), clean("supplycurve")),
         "load": lambda: project_load(clean("baseload"), clean("loadscalar")),
         "offers": lambda: clean("supplyprice").join(clean("supplycurve"), [*SITE, "year"], "semi"),
         "builds": lambda: buildable(clean("capcost"), clean("sw_builds")),

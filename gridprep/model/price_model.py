@@ -6,12 +6,13 @@ and solar fleet, and the time of day. The fit plays down price spikes, which no
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.clock import HOURS_PER_DAY, hour_of_day
-from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR
-from gridprep.model.renewables import fleet_factor
+from gridprep.model import REGION_YEAR, REGION_YEAR_DAY
+from gridprep.model.renewables import fleet_factor_days, plausible_factor_days
+from gridprep.operators.days import known_hours, pack_days, unpack_days
 from gridprep.operators.learning.regression import fit_per_group, prediction
 
 DAILY_WAVES = (1, 2, 3)
@@ -26,23 +27,27 @@ PLAUSIBLE_LOAD = (0.25, 3.0)
 
 
 def with_conditions(
-    hours: DataFrame, baseload: DataFrame, capfactorvre: DataFrame, supplycurve: DataFrame
+    days: DataFrame, load_days: DataFrame, factor_days: DataFrame, supplycurve: DataFrame
 ) -> DataFrame:
-    """Add `load_excess` over the region's median and `fleet_factor` to (region, year, hour) rows.
+    """Add the arrays `load_excess` and `fleet_factor` to rows of (region, year, day).
 
-    Either is null where it is unknown, and neither depends on a price.
+    The excess is relative to the region's median load. Either is null where it is unknown, and
+    neither depends on a price.
     """
     relative = F.try_divide("load", F.median("load").over(Window.partitionBy("region")))
     load = (
-        baseload.withColumn("relative", relative)
+        known_hours(load_days.repartition("region"), "load")
+        .withColumn("relative", relative)
         .where(F.col("relative").between(*PLAUSIBLE_LOAD))
-        .select("region", "hour", (F.col("relative") - 1).alias("load_excess"))
+        .withColumn("load_excess", F.col("relative") - 1)
     )
-    fleet = fleet_factor(capfactorvre.where("capfactorvre BETWEEN 0 AND 1"), supplycurve)
-    return hours.join(fleet, REGION_YEAR_HOUR, "left").join(load, ["region", "hour"], "left")
+    excess = pack_days(load, ["region"], "load_excess")
+    fleet = fleet_factor_days(plausible_factor_days(factor_days), supplycurve)
+    return days.join(fleet, REGION_YEAR_DAY, "left").join(excess, ["region", "day"], "left")
 
 
-def _with_features(hours: DataFrame) -> DataFrame:
+def _hours_with_features(days: DataFrame) -> DataFrame:
+    arrays = [name for name, kind in days.dtypes if kind.startswith("array")]
     angle = hour_of_day(F.col("hour")) * (2 * math.pi / HOURS_PER_DAY)
     # The small amplitude makes the ridge prefer load and output where they explain the same thing.
     waves = {
@@ -50,21 +55,29 @@ def _with_features(hours: DataFrame) -> DataFrame:
         for wave in DAILY_WAVES
         for phase in (F.sin, F.cos)
     }
-    return hours.withColumns({"load_excess_squared": F.col("load_excess") ** 2, **waves})
+    derived = {"load_excess_squared": F.col("load_excess") ** 2, **waves}
+    return unpack_days(days, *arrays).withColumns(derived)
 
 
-def fit_price_model(training: DataFrame) -> DataFrame:
-    """One row of coefficients per region and year, from prices `with_conditions`."""
-    # The rows are shuffled while they are narrow, and get their features afterwards.
-    rows = _with_features(training.repartition(*REGION_YEAR))
-    fitted = fit_per_group(rows, REGION_YEAR, FEATURES, "price_wt")
+def fit_price_model(price_days: DataFrame, is_training: Column | None = None) -> DataFrame:
+    """One row of coefficients per region and year, from prices `with_conditions`.
+
+    `is_training` picks the hours to learn from; by default, all that have a price.
+    """
+    # The rows are shuffled while they are packed, and get their features afterwards.
+    hours = _hours_with_features(price_days.repartition(*REGION_YEAR)).dropna(subset="price_wt")
+    training = hours if is_training is None else hours.where(is_training)
+    fitted = fit_per_group(training, REGION_YEAR, FEATURES, "price_wt")
     return fitted.withColumnRenamed("target_mean", "baseline")
 
 
-def predict_prices(model: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add `baseline`, the mean training price, and `predicted` to hours `with_conditions`.
+def predict_prices(model: DataFrame, days: DataFrame) -> DataFrame:
+    """Every hour of days `with_conditions`, with its `predicted` price and a `baseline`.
 
-    Hours of a region and year that the model has not seen are left out.
+    The baseline is the mean training price. A region and year that the model has not seen is left
+    out.
     """
-    scored = _with_features(hours.join(model, REGION_YEAR))
-    return scored.select(*hours.columns, "baseline", prediction(FEATURES).alias("predicted"))
+    hours = _hours_with_features(days.repartition(*REGION_YEAR))
+    given = [name for name in hours.columns if name not in FEATURES]
+    predicted = prediction(FEATURES).alias("predicted")
+    return hours.join(model, REGION_YEAR).select(*given, "baseline", predicted)

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import array_sum
-from gridprep.functions.clock import HOURS_PER_DAY, day_index
-from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR
+from gridprep.functions.clock import HOURS_PER_DAY
+from gridprep.model import REGION_YEAR, REGION_YEAR_DAY
 from gridprep.operators.axes import repeat_along
+from gridprep.operators.days import complete_days, known_hours, unpack_days
 
 
-def weighted_price(prices: DataFrame, load: DataFrame) -> DataFrame:
+def weighted_price(price_days: DataFrame, load_days: DataFrame, loadscalar: DataFrame) -> DataFrame:
     """The load-weighted mean price of each region and year, over the hours that have both."""
-    mean = F.try_divide(F.sum(F.col("price_wt") * F.col("load")), F.sum("load"))
+    days = price_days.join(repeat_along(load_days, loadscalar), REGION_YEAR_DAY)
+    load = F.col("load") * F.col("scalar")
+    mean = F.try_divide(F.sum(F.col("price_wt") * load), F.sum(load))
     return (
-        prices.join(load, REGION_YEAR_HOUR)
+        known_hours(days, "price_wt", "load")
         .groupBy(*REGION_YEAR)
         .agg(mean.alias("price"), F.count("*").alias("n_hours"))
     )
 
 
-def price_residuals(prices: DataFrame, testprices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def price_residuals(
+    price_days: DataFrame, test_days: DataFrame, tolerance: float = 1e-6
+) -> DataFrame:
     """Reconcile base and test prices hour by hour: 'match', 'differs' or on one side only."""
     status = (
         F.when(F.isnull("dual"), "base_only")
@@ -28,17 +33,18 @@ def price_residuals(prices: DataFrame, testprices: DataFrame, tolerance: float =
         .otherwise("differs")
     )
     return (
-        prices.join(testprices, REGION_YEAR_HOUR, "full")
+        unpack_days(price_days.join(test_days, REGION_YEAR_DAY, "full"), "price_wt", "dual")
+        .dropna("all", subset=["price_wt", "dual"])
         .withColumn("residual", F.col("dual") - F.col("price_wt"))
         .withColumn("status", status)
     )
 
 
-def capture_price(generation: DataFrame, prices: DataFrame) -> DataFrame:
+def capture_price(output_days: DataFrame, price_days: DataFrame) -> DataFrame:
     """The mean price that each technology's output earns, and its ratio to the plain mean."""
     energy, revenue = F.sum("generation"), F.sum(F.col("generation") * F.col("price_wt"))
     return (
-        generation.join(prices, REGION_YEAR_HOUR)
+        known_hours(output_days.join(price_days, REGION_YEAR_DAY), "generation", "price_wt")
         .groupBy("region", "tech", "year")
         .agg(
             F.count("*").alias("n_hours"),
@@ -51,7 +57,7 @@ def capture_price(generation: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def storage_spread(
-    prices: DataFrame, batteryefficiency: DataFrame, hourstobuy: DataFrame
+    price_days: DataFrame, batteryefficiency: DataFrame, hourstobuy: DataFrame
 ) -> DataFrame:
     """What storage earns per unit by buying in a day's cheapest hours and selling in its dearest.
 
@@ -62,11 +68,7 @@ def storage_spread(
         .join(hourstobuy.where(f"hourstobuy > 0 AND hourstobuy <= {HOURS_PER_DAY // 2}"), "tech")
         .selectExpr("tech", "batteryefficiency", "int(ceil(hourstobuy)) AS n_hours")
     )
-    days = (
-        prices.groupBy(*REGION_YEAR, day_index(F.col("hour")).alias("day"))
-        .agg(F.sort_array(F.collect_list("price_wt")).alias("prices"))
-        .where(F.size("prices") == HOURS_PER_DAY)
-    )
+    days = complete_days(price_days, "price_wt").withColumn("prices", F.sort_array("price_wt"))
     n_hours = F.col("n_hours")
     cheap = array_sum(F.slice("prices", 1, n_hours)) / n_hours
     dear = array_sum(F.slice("prices", -n_hours, n_hours)) / n_hours

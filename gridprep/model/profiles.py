@@ -1,51 +1,51 @@
 """Patterns in hourly profiles: look-alikes, typical days, quality classes and missing values."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import constant, euclidean, known_mean
-from gridprep.functions.clock import HOURS_PER_DAY, day_index
 from gridprep.model import HOURS, SITE
-from gridprep.model.renewables import mean_factors
+from gridprep.model.renewables import mean_factors, plausible_factor_days
+from gridprep.operators.days import complete_days, each_hour, hourly_vectors
 from gridprep.operators.learning.breaks import classify, natural_breaks
 from gridprep.operators.learning.completion import complete_vectors
 from gridprep.operators.learning.kmeans import kmeans
 from gridprep.operators.learning.neighbours import LEAF_POINTS, nearest_neighbours
-from gridprep.operators.learning.vectors import pack_series
 from gridprep.workspace import materialize
 
 
 def similar_profiles(
-    capfactorvre: DataFrame, k: int = 5, hours: range = HOURS, leaf_points: int = LEAF_POINTS
+    factor_days: DataFrame, k: int = 5, hours: range = HOURS, leaf_points: int = LEAF_POINTS
 ) -> DataFrame:
     """For each site, the `k` sites of its technology with the nearest hourly profile.
 
     A missing hour takes the site's mean. Large fleets are searched approximately, until a sample
     shows that 95 percent of the neighbours are true ones.
     """
-    filled = F.zip_with("vector", F.array_repeat(known_mean("vector"), len(hours)), F.nanvl)
-    sites = pack_series(capfactorvre, SITE, "hour", "capfactorvre", hours).withColumn("vector", filled)
+    means = F.array_repeat(known_mean("vector"), len(hours))
+    sites = (
+        hourly_vectors(factor_days, SITE, "capfactorvre", hours)
+        .where("array_max(vector) IS NOT NULL")
+        .withColumn("vector", F.zip_with("vector", means, F.nvl))
+    )
     found = nearest_neighbours(sites, "tech", ["region", "step"], k, leaf_points=leaf_points)
     return found.select(*SITE, "position", "other_region", "other_step", "distance")
 
 
-def representative_days(baseload: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
+def representative_days(load_days: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
     """Cluster the regions' days by their shape: the 24 loads divided by the day's peak.
 
     Returns the days with their `cluster`, its `weight` and their `distance` from its mean shape,
     and the clusters with their mean `shape`. Days that are incomplete, have a negative load or
     have no load at all take no part.
     """
-    loads = F.sort_array(F.collect_list(F.struct("hour", "load")))["load"]
     days = (
-        baseload.groupBy("region", (day_index(F.col("hour")) + 1).alias("day"))
-        .agg(F.max("load").alias("peak_load"), F.min("load").alias("least"), loads.alias("loads"))
-        .where((F.size("loads") == HOURS_PER_DAY) & (F.col("least") >= 0) & (F.col("peak_load") > 0))
-        .withColumn("vector", F.transform("loads", lambda load: load / F.col("peak_load")))
+        complete_days(load_days, "load")
+        .withColumn("peak_load", F.array_max("load"))
+        .where("array_min(load) >= 0 AND peak_load > 0")
+        .withColumns({"day": F.col("day") + 1, "vector": each_hour("load[{hour}] / peak_load")})
     )
-    assigned, clusters = kmeans(days.drop("least", "loads"), k)
+    assigned, clusters = kmeans(days.drop("load"), k)
     distance = euclidean("vector", "mean").alias("distance")
     mapped = assigned.join(clusters, "cluster").select(
         "region", "day", "peak_load", "cluster", "weight", distance
@@ -67,7 +67,7 @@ def resource_classes(capfactorvre: DataFrame, k: int = 5) -> tuple[DataFrame, Da
 
 
 def estimate_factors(
-    capfactorvre: DataFrame, hide_one_in: int | None = None, hours: range = HOURS
+    factor_days: DataFrame, hide_one_in: int | None = None, hours: range = HOURS
 ) -> DataFrame:
     """Give every hour of every site an `estimate`, learned from its technology's other sites.
 
@@ -75,25 +75,24 @@ def estimate_factors(
     of the site's `visible` ones. To test the estimates, `hide_one_in` hides the hours whose
     region + step + hour it divides; they then influence nothing.
     """
-    plausible = capfactorvre.where("capfactorvre BETWEEN 0 AND 1")
-    sites = pack_series(plausible, SITE, "hour", "capfactorvre", hours).withColumnRenamed("vector", "actual")
+    sites = hourly_vectors(plausible_factor_days(factor_days), SITE, "capfactorvre", hours)
     all_hours = constant(list(hours), "array<long>")
 
     def shown(factor: Column, hour: Column) -> Column:
         if hide_one_in is None:
             return factor
-        remainder = (F.col("region") % hide_one_in + F.col("step") % hide_one_in + hour) % hide_one_in
-        return F.when(remainder == 0, math.nan).otherwise(factor)
+        total = F.col("region") % hide_one_in + F.col("step") % hide_one_in + hour
+        return F.when(total % hide_one_in != 0, factor)
 
-    sites = sites.withColumn("vector", F.zip_with("actual", all_hours, shown))
-    seen = materialize(sites.withColumn("baseline", known_mean("vector"))).dropna(subset="baseline")
+    masked = sites.withColumns({"actual": F.col("vector"), "vector": F.zip_with("vector", all_hours, shown)})
+    seen = materialize(masked.withColumn("baseline", known_mean("vector"))).dropna(subset="baseline")
     completed = materialize(complete_vectors(seen, "tech")).withColumn("hour", all_hours)
     cells = F.inline(F.arrays_zip("hour", "actual", "vector", "completed"))
     return completed.select(*SITE, "baseline", cells).selectExpr(
         *SITE,
         "hour",
-        "nanvl(actual, NULL) AS actual",
-        "NOT isnan(vector) AS visible",
+        "actual",
+        "vector IS NOT NULL AS visible",
         "baseline",
         "least(greatest(completed, 0D), 1D) AS estimate",
     )

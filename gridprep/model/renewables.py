@@ -2,74 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import steady_mean
-from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR, SITE
-from gridprep.operators.axes import members
+from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, SITE
+from gridprep.operators.days import each_hour, known_hours
 from gridprep.operators.series import hourly_runs
 
+_OUTPUT = "sum(supplycurve * capfactorvre[{hour}])"
 
-def _sums_by_year(
-    capfactorvre: DataFrame, supplycurve: DataFrame, by: Sequence[str], **terms: Column
+
+def generation_days(
+    factor_days: DataFrame, supplycurve: DataFrame, by: Sequence[str] = ("region", "tech")
 ) -> DataFrame:
-    """Per `by` and hour, a map for each term from year to the sum of capacity times the term.
+    """The daily table of `generation` per `by` and year: capacity times the hour's factor.
 
-    The years travel side by side instead of as rows. The factors are the largest table, and this
-    way they cross each shuffle once instead of once per year.
+    An hour is null if no site has both.
     """
-    years = [F.lit(year).cast("long") for year in members(supplycurve, "year")]
-    slots = [f"_capacity{at}" for at in range(len(years))]
-    in_each_year = (
-        F.max(F.when(F.col("year") == year, F.col("supplycurve"))).alias(slot)
-        for year, slot in zip(years, slots)
-    )
-    capacities = supplycurve.groupBy(*SITE).agg(F.count("*").alias("n_years"), *in_each_year)
-
-    def by_year(term: Column) -> Column:
-        sums = F.array(*(F.sum(F.col(slot) * term) for slot in slots))
-        return F.map_from_arrays(F.array(*years), sums).cast("map<long, double>")
-
-    totals = (by_year(term).alias(name) for name, term in terms.items())
-    return capfactorvre.join(capacities, SITE).groupBy(*by, "hour").agg(*totals)
-
+    sites = factor_days.join(supplycurve, SITE)
+    return sites.groupBy(*by, "year", "day").agg(each_hour(_OUTPUT).alias("generation"))
 
-def output_by_year(capfactorvre: DataFrame, supplycurve: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per `by` and hour, `output`: a map from year to generation, null if no site has both."""
-    return _sums_by_year(capfactorvre, supplycurve, by, output=F.col("capfactorvre"))
 
+def vre_generation(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
+    """Wind and solar `generation` per region, technology, year and hour."""
+    return known_hours(generation_days(factor_days, supplycurve), "generation")
 
-def vre_generation(capfactorvre: DataFrame, supplycurve: DataFrame) -> DataFrame:
-    """Hourly `generation` per region, technology and year: capacity times the hour's factor."""
-    return (
-        output_by_year(capfactorvre, supplycurve, ["region", "tech"])
-        .select("*", F.explode("output").alias("year", "generation"))
-        .where("generation IS NOT NULL")
-        .select("region", "tech", "year", "hour", "generation")
-    )
 
-
-def fleet_factor(capfactorvre: DataFrame, supplycurve: DataFrame) -> DataFrame:
-    """The capacity-weighted mean factor of a region's built sites that have the year and hour."""
-    built = supplycurve.where("supplycurve > 0")
-    terms = {"output": F.col("capfactorvre"), "capacity": F.lit(1.0)}
-    return (
-        _sums_by_year(capfactorvre, built, ["region"], **terms)
-        .select("*", F.explode("output").alias("year", "generation"))
-        .where("generation IS NOT NULL")
-        .selectExpr(*REGION_YEAR_HOUR, "generation / capacity[year] AS fleet_factor")
-    )
+def fleet_factor_days(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
+    """The daily table of `fleet_factor`: the capacity-weighted mean factor of a region's sites."""
+    factor = each_hour(_OUTPUT + " / sum(supplycurve) FILTER (WHERE capfactorvre[{hour}] IS NOT NULL)")
+    built = factor_days.join(supplycurve.where("supplycurve > 0"), SITE)
+    return built.groupBy(*REGION_YEAR_DAY).agg(factor.alias("fleet_factor"))
 
 
 def renewable_droughts(
-    capfactorvre: DataFrame, supplycurve: DataFrame, threshold: float = 0.1, min_hours: int = 12
+    factor_days: DataFrame, supplycurve: DataFrame, threshold: float = 0.1, min_hours: int = 12
 ) -> DataFrame:
     """Long spells in which a region's fleet yields less than `threshold` of its capacity."""
-    calm = fleet_factor(capfactorvre, supplycurve).where(F.col("fleet_factor") < threshold)
+    hours = known_hours(fleet_factor_days(factor_days, supplycurve), "fleet_factor")
+    calm = hours.where(F.col("fleet_factor") < threshold)
     return hourly_runs(calm, REGION_YEAR, min_hours, F.avg("fleet_factor").alias("mean_factor"))
 
 
 def mean_factors(capfactorvre: DataFrame) -> DataFrame:
     """Each site's `mean_factor` over the hours it has; copies of a profile get the same mean."""
     return capfactorvre.groupBy(*SITE).agg(steady_mean(F.col("capfactorvre")).alias("mean_factor"))
+
+
+def plausible_factor_days(factor_days: DataFrame) -> DataFrame:
+    """The factors with those outside 0 to 1 marked as missing."""
+    plausible = each_hour("if(capfactorvre[{hour}] BETWEEN 0 AND 1, capfactorvre[{hour}], NULL)")
+    return factor_days.withColumn("capfactorvre", plausible)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gridprep.catalog import Resource
 from gridprep.functions.arrays import known_mean
-from gridprep.functions.clock import HOURS_PER_DAY, hour_of_day
+from gridprep.functions.clock import hour_of_day
 from gridprep.model import SITE
 from gridprep.operators.axes import stack
-from gridprep.operators.learning.vectors import pack_series
+from gridprep.operators.days import pack_days
 from gridprep.operators.skew import salt_by, salted_join
 from gridprep.sources.files import Location
 from gridprep.sources.stored import OWN_TABLES, StoredPackage, table_of
@@ -42,11 +42,9 @@ TABLES_WITHOUT_REGIONS = ("model_params", "tech_subsets", "resource_catalog")
 
 def _typical_day(rows: DataFrame, measure: str) -> DataFrame:
     """Each region's median of `measure` at each hour of the day, which spikes do not move."""
-    medians = rows.groupBy("region", hour_of_day(F.col("hour")).alias("hour")).agg(
-        F.median(measure).alias(measure)
-    )
-    days = pack_series(medians, ["region"], "hour", measure, range(HOURS_PER_DAY))
-    return days.withColumnRenamed("vector", measure)
+    same_time = rows.groupBy("region", (hour_of_day(F.col("hour")) + 1).alias("hour"))
+    medians = same_time.agg(F.median(measure).alias(measure))
+    return pack_days(medians, ["region"], measure).drop("day")
 
 
 def _look_up(rows: DataFrame, facts: DataFrame, column: str, spread_by: str) -> DataFrame:

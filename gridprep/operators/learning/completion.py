@@ -55,7 +55,7 @@ def _distribution(flat_moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def complete_vectors(rows: DataFrame, by: str) -> DataFrame:
-    """Add `completed`: the array `vector` with an estimate in place of each NaN.
+    """Add `completed`: the array `vector` with an estimate in place of each null.
 
     `by` is an integer column with few values. Every vector has a known entry. `rows` is scanned
     twice, and only one matrix per task and group is shuffled.

@@ -1,35 +1,7 @@
-"""From long rows to array columns, and from array columns to NumPy and back."""
-
-from collections.abc import Sequence
+"""From array columns to NumPy and back."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from gridprep.functions.arrays import constant
-
-
-def pack_series(
-    rows: DataFrame, by: Sequence[str], along: str, value: str, domain: Sequence[int]
-) -> DataFrame:
-    """One `vector` per series, with an entry per point of an ascending `domain` and NaN for holes.
-
-    `rows` has at most one row per series and point. Points outside the domain are left out.
-    """
-    points = constant(list(domain), "array<long>")
-    is_contiguous = len(domain) > 0 and domain[-1] - domain[0] == len(domain) - 1
-    inside = F.col(along).between(domain[0], domain[-1]) if is_contiguous else F.col(along).isin(*domain)
-    holes = F.transform(
-        F.array_except(points, F.col("known")[along]),
-        lambda point: F.struct(point.alias(along), F.lit(np.nan).alias(value)),
-    )
-    return (
-        rows.where(inside)
-        .groupBy(*by)
-        .agg(F.collect_list(F.struct(along, value)).alias("known"))
-        .select(*by, F.sort_array(F.concat("known", holes))[value].alias("vector"))
-    )
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.model import HOURS, adequacy, demand, enduse
+from gridprep.model.renewables import generation_days
 from gridprep.operators.series import interpolate
 from gridprep.sources.stored import StoredPackage
 
@@ -30,9 +31,9 @@ def project_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Split hourly load among end uses so that hourly totals and yearly shares both hold."""
-    clean = StoredPackage(spark, folder).clean
+    stored = StoredPackage(spark, folder)
     return enduse.balance_enduse_load(
-        clean("baseload"), clean("endusebaseshares"), clean("enduseshapes")
+        stored.daily("baseload"), stored.clean("endusebaseshares"), stored.clean("enduseshapes")
     )
 
 
@@ -49,8 +50,8 @@ def coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce hourly load and capacity factors to six daily slices for a coarser model run."""
-    clean = StoredPackage(spark, folder).clean
-    return demand.time_slices(clean("baseload"), clean("capfactorvre"))
+    daily = StoredPackage(spark, folder).daily
+    return demand.time_slices(daily("baseload"), daily("capfactorvre"))
 
 
 def peak_requirement(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,10 +63,9 @@ def peak_requirement(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_load(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly load net of wind and solar output, and its change from hour to hour."""
-    clean = StoredPackage(spark, folder).clean
-    return adequacy.net_load(
-        clean("baseload"), clean("loadscalar"), clean("capfactorvre"), clean("supplycurve")
-    )
+    stored = StoredPackage(spark, folder)
+    output = generation_days(stored.daily("capfactorvre"), stored.clean("supplycurve"), ["region"])
+    return adequacy.net_load(stored.daily("baseload"), stored.clean("loadscalar"), output)
 
 
 def ramp_adequacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,10 @@ def ramp_adequacy(spark: SparkSession, folder: str) -> DataFrame:
 
 def capacity_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how much wind and solar capacity can be counted on in the ten tightest hours."""
-    clean = StoredPackage(spark, folder).clean
+    stored = StoredPackage(spark, folder)
     return adequacy.capacity_credit(
-        clean("baseload"), clean("loadscalar"), clean("capfactorvre"), clean("supplycurve")
+        stored.daily("baseload"),
+        stored.clean("loadscalar"),
+        stored.daily("capfactorvre"),
+        stored.clean("supplycurve"),
     )

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.model import HORIZON, SITE, costs, prices
-from gridprep.model.renewables import mean_factors
+from gridprep.model.renewables import generation_days, mean_factors
 from gridprep.operators.series import interpolate
-from gridprep.plans.demand.jobs import project_load
-from gridprep.plans.supply.jobs import vre_generation
 from gridprep.quality.profiling import approx_quantiles
 from gridprep.sources.stored import StoredPackage
 
@@ -59,27 +57,30 @@ def levelized_cost_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_price(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the load-weighted mean electricity price of each region and year."""
-    hourly = StoredPackage(spark, folder).clean("baseelecprice")
-    return prices.weighted_price(hourly, project_load(spark, folder))
+    stored = StoredPackage(spark, folder)
+    return prices.weighted_price(
+        stored.daily("baseelecprice"), stored.daily("baseload"), stored.clean("loadscalar")
+    )
 
 
 def price_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile the two hourly price tables key by key."""
-    clean = StoredPackage(spark, folder).clean
-    return prices.price_residuals(clean("baseelecprice"), clean("testprices"))
+    daily = StoredPackage(spark, folder).daily
+    return prices.price_residuals(daily("baseelecprice"), daily("testprices"))
 
 
 def capture_price(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the mean price that wind and solar output earns, relative to the plain mean."""
-    hourly = StoredPackage(spark, folder).clean("baseelecprice")
-    return prices.capture_price(vre_generation(spark, folder), hourly)
+    stored = StoredPackage(spark, folder)
+    output = generation_days(stored.daily("capfactorvre"), stored.clean("supplycurve"))
+    return prices.capture_price(output, stored.daily("baseelecprice"))
 
 
 def storage_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Screen where storage pays: the daily gap between dear and cheap hours, after losses."""
-    clean = StoredPackage(spark, folder).clean
+    stored = StoredPackage(spark, folder)
     return prices.storage_spread(
-        clean("baseelecprice"), clean("batteryefficiency"), clean("hourstobuy")
+        stored.daily("baseelecprice"), stored.clean("batteryefficiency"), stored.clean("hourstobuy")
     )
 
 

@@ -12,14 +12,14 @@ from gridprep.workspace import materialize
 
 def similar_profiles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Find the sites with the most similar hourly profile to each site, as donors or near copies."""
-    return profiles.similar_profiles(StoredPackage(spark, folder).clean("capfactorvre"), k)
+    return profiles.similar_profiles(StoredPackage(spark, folder).daily("capfactorvre"), k)
 
 
 def representative_days(
     spark: SparkSession, folder: str, output: str | None = None, k: int = 8
 ) -> DataFrame:
     """Learn a few typical daily load shapes, write them, and map every region's days to them."""
-    days, shapes = profiles.representative_days(StoredPackage(spark, folder).clean("baseload"), k)
+    days, shapes = profiles.representative_days(StoredPackage(spark, folder).daily("baseload"), k)
     store = open_store(spark, output, "days")
     store.replace("shapes", shapes)
     store.commit()
@@ -41,16 +41,14 @@ def price_model(
     spark: SparkSession, folder: str, output: str | None = None, last_training_hour: int = 120
 ) -> DataFrame:
     """Learn hourly prices from the early hours, save the model, and predict the later ones."""
-    clean = StoredPackage(spark, folder).clean
-    inputs = map(clean, ("baseelecprice", "baseload", "capfactorvre", "supplycurve"))
-    hours = materialize(with_conditions(*inputs))
+    stored, store = StoredPackage(spark, folder), open_store(spark, output, "price-model")
+    hourly = map(stored.daily, ("baseelecprice", "baseload", "capfactorvre"))
+    days = materialize(with_conditions(*hourly, stored.clean("supplycurve")))
     is_training = F.col("hour") <= last_training_hour
-    store = open_store(spark, output, "price-model")
-    model = store.replace("model", fit_price_model(hours.where(is_training)))
+    model = store.replace("model", fit_price_model(days, is_training))
     store.commit()
-    return predict_prices(model, hours.where(~is_training)).selectExpr(
-        *REGION_YEAR_HOUR, "price_wt AS actual", "baseline", "predicted"
-    )
+    held_out = predict_prices(model, days).where(F.isnotnull("price_wt") & ~is_training)
+    return held_out.selectExpr(*REGION_YEAR_HOUR, "price_wt AS actual", "baseline", "predicted")
 
 
 def impute_capacity_factors(
@@ -61,7 +59,7 @@ def impute_capacity_factors(
     Gives every hole and hidden hour with its `estimate`, the site's mean as a `baseline`, and the
     `actual` factor if it was hidden. The written profiles keep the hidden factors as they were.
     """
-    factors = StoredPackage(spark, folder).clean("capfactorvre")
+    factors = StoredPackage(spark, folder).daily("capfactorvre")
     cells = profiles.estimate_factors(factors, hide_one_in)
     store = open_store(spark, output, "profiles")
     store.replace("profiles", profiles.completed_profiles(cells))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridprep.model import network, zones
 from gridprep.operators.axes import stack
+from gridprep.operators.keys import largest_per_key
 from gridprep.plans.demand.jobs import project_load
 from gridprep.plans.outputs import output_folder
 from gridprep.sources.stored import StoredPackage
@@ -19,8 +20,11 @@ def transmission_links(spark: SparkSession, folder: str) -> DataFrame:
 def external_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Give the cost and the deliverable amount of each supply step from outside areas."""
     stored = StoredPackage(spark, folder)
-    names = ("trancostint", "tranlimitcapint", "tranlimitgenint")
-    return network.external_supply(*(stored.clean(name, keep_unmeasured=True) for name in names))
+    inputs = (
+        largest_per_key(stored.raw(r.name), r.key_columns, r.measure.column, keep_unmeasured=True)
+        for r in stored.catalog.only("trancostint", "tranlimitcapint", "tranlimitgenint")
+    )
+    return network.external_supply(*inputs)
 
 
 def grid_islands(spark: SparkSession, folder: str) -> DataFrame:

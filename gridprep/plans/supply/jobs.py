@@ -21,14 +21,14 @@ def tech_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def vre_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly wind and solar output for every region, technology and year."""
-    clean = StoredPackage(spark, folder).clean
-    return renewables.vre_generation(clean("capfactorvre"), clean("supplycurve"))
+    stored = StoredPackage(spark, folder)
+    return renewables.vre_generation(stored.daily("capfactorvre"), stored.clean("supplycurve"))
 
 
 def renewable_droughts(spark: SparkSession, folder: str) -> DataFrame:
     """Find spells of twelve hours or more in which a region's wind and solar fleet nearly idles."""
-    clean = StoredPackage(spark, folder).clean
-    return renewables.renewable_droughts(clean("capfactorvre"), clean("supplycurve"))
+    stored = StoredPackage(spark, folder)
+    return renewables.renewable_droughts(stored.daily("capfactorvre"), stored.clean("supplycurve"))
 
 
 def reserve_limits(

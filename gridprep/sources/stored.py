@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.catalog import MODEL_CATALOG, Catalog, Field, Resource
+from gridprep.functions.numbers import is_finite
 from gridprep.operators.axes import collect_bounded
-from gridprep.operators.keys import conform_keys, largest_per_key
+from gridprep.operators.days import known_hours, pack_days
+from gridprep.operators.keys import conform_keys, largest_per_key, with_usable_keys
 
 LINES_SCHEMA = "delivery_id long, path string, line_no long, line string, received_at timestamp"
 
@@ -85,11 +87,20 @@ class StoredPackage:
         own = rows.where(F.col("resource") == name)
         return own.selectExpr(*resource.key_columns, f"value AS `{resource.measure.column}`")
 
-    def clean(self, name: str, keep_unmeasured: bool = False) -> DataFrame:
+    def clean(self, name: str) -> DataFrame:
         """A resource with integer keys and one row per key, holding its largest finite measure."""
         resource = self.catalog[name]
         keys, measure = resource.key_columns, resource.measure.column
-        return largest_per_key(self.raw(name), keys, measure, keep_unmeasured)
+        if "hour" in keys and name in OWN_TABLES:
+            return known_hours(self.daily(name), measure).select(*resource.columns)
+        return largest_per_key(self.raw(name), keys, measure)
+
+    def daily(self, name: str) -> DataFrame:
+        """The `clean` values of an hourly resource, packed into one row per series and day."""
+        resource = self.catalog[name]
+        keys, measure = resource.key_columns, resource.measure.column
+        usable = with_usable_keys(self.raw(name), keys).where(is_finite(measure))
+        return pack_days(usable, [key for key in keys if key != "hour"], measure)
 
     def long_tables(self, catalog: Catalog) -> list[tuple[Catalog, DataFrame]]:
         """The raw rows of many resources at one scan per table, each with the resources it holds.

@@ -75,7 +75,7 @@ def test_binary_search_counts_like_a_scan(spark):
 
 
 def test_known_mean_skips_holes(spark):
-    check(spark, known_mean, "array<double>", [([1.0, math.nan, 2.0], 1.5), ([math.nan], None)])
+    check(spark, known_mean, "array<double>", [([1.0, None, 2.0], 1.5), ([None], None)])
 
 
 def test_steady_mean_is_the_same_in_any_order(spark):

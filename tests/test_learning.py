@@ -202,11 +202,13 @@ def test_held_out_prices_influence_no_prediction(spark, small, predicted_prices,
 
 def test_saved_price_model_scores_hours_without_prices(spark, small, predicted_prices):
     output, found = predicted_prices
-    hours = spark.createDataFrame(found[["region", "year", "hour"]].head(100))
-    inputs = map(StoredPackage(spark, small).clean, ("baseload", "capfactorvre", "supplycurve"))
-    scored = predict_prices(Store(spark, output).read("model"), with_conditions(hours, *inputs))
-    again = scored.orderBy("region", "year", "hour").toPandas()
-    np.testing.assert_allclose(again["predicted"], found["predicted"].head(100))
+    stored = StoredPackage(spark, small)
+    inputs = stored.daily("baseload"), stored.daily("capfactorvre"), stored.clean("supplycurve")
+    days = with_conditions(frame(spark, "region long, year long, day long", [(1, 2030, 6)]), *inputs)
+    scored = predict_prices(Store(spark, output).read("model"), days).toPandas()
+    both = found.merge(scored, on=["region", "year", "hour"])
+    assert len(scored) == 24 and len(both) > 0
+    np.testing.assert_allclose(both["predicted_x"], both["predicted_y"])
 
 
 @pytest.fixture(scope="module")

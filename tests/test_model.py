@@ -3,6 +3,7 @@
 import pytest
 
 from gridprep.model import adequacy, costs, demand, offers, prices, renewables
+from gridprep.operators.days import pack_days
 from gridprep.quality.integrity import check_coverage
 from tests.support import clean, rows_of
 
@@ -22,7 +23,6 @@ EXAMPLE = {
     "baseelecprice": [(1, 2025, 1, 30), (1, 2025, 2, 60)],
     "ramprate": [(1, 0.5)],
 }
-HOURLY_INPUTS = ("baseload", "loadscalar", "capfactorvre", "supplycurve")
 
 
 @pytest.fixture
@@ -30,6 +30,15 @@ def tables(spark):
     return lambda *names: [clean(spark, name, *EXAMPLE[name]) for name in names]
 
 
+@pytest.fixture
+def daily(tables):
+    def packed(name):
+        (rows,) = tables(name)
+        return pack_days(rows, rows.drop("hour").columns[:-1], rows.columns[-1])
+
+    return packed
+
+
 @pytest.fixture
 def load(tables):
     return demand.project_load(*tables("baseload", "loadscalar"))
@@ -53,20 +62,24 @@ def test_top_of_the_duration_curve_keeps_its_exceedance(tables):
     assert rows_of(curve, "position", "hour", "exceedance") == [(1, 2, 1 / 3), (2, 4, 2 / 3)]
 
 
-def test_generation_needs_both_capacity_and_factor(tables):
-    generation = renewables.vre_generation(*tables("capfactorvre", "supplycurve"))
+def test_generation_needs_both_capacity_and_factor(tables, daily):
+    generation = renewables.vre_generation(daily("capfactorvre"), *tables("supplycurve"))
     assert rows_of(generation) == [(1, 13, 2025, 1, 4), (1, 13, 2025, 2, 2)]
 
 
-def test_there_is_no_ramp_across_a_gap(tables):
-    net = adequacy.net_load(*tables(*HOURLY_INPUTS)).where("year = 2025")
+def test_there_is_no_ramp_across_a_gap(tables, daily):
+    output = renewables.generation_days(daily("capfactorvre"), *tables("supplycurve"), ["region"])
+    net = adequacy.net_load(daily("baseload"), *tables("loadscalar"), output).where("year = 2025")
     assert rows_of(net, "net_load", "ramp") == [(6, None), (18, 12), (20, None)]
     verdict = adequacy.ramp_adequacy(net, *tables("supplycurve", "ramprate"))
     assert rows_of(verdict) == [(1, 2025, 1, 12, 8, 1)]
 
 
-def test_a_critical_hour_without_a_factor_earns_no_credit(tables):
-    credit = adequacy.capacity_credit(*tables(*HOURLY_INPUTS), critical_hours=2)
+def test_a_critical_hour_without_a_factor_earns_no_credit(tables, daily):
+    loadscalar, supplycurve = tables("loadscalar", "supplycurve")
+    credit = adequacy.capacity_credit(
+        daily("baseload"), loadscalar, daily("capfactorvre"), supplycurve, critical_hours=2
+    )
     assert rows_of(credit) == [(1, 13, 2025, 2, 8, 1, 0.125)]
 
 
@@ -82,8 +95,9 @@ def test_two_doublings_cut_the_cost_twice(tables):
     assert costs.learning_cost(*inputs).where("year = 2026").first().cost == pytest.approx(640)
 
 
-def test_prices_are_weighted_over_shared_hours(tables, load):
-    assert rows_of(prices.weighted_price(*tables("baseelecprice"), load)) == [(1, 2025, 50, 2)]
+def test_prices_are_weighted_over_shared_hours(tables, daily):
+    mean = prices.weighted_price(daily("baseelecprice"), daily("baseload"), *tables("loadscalar"))
+    assert rows_of(mean) == [(1, 2025, 50, 2)]
 
 
 def test_coverage_expects_the_hours_seen_anywhere_by_default(spark):

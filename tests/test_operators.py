@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridprep.operators.axes import collect_bounded, repeat_along
+from gridprep.operators.days import complete_days, hourly_vectors, known_hours, pack_days
 from gridprep.operators.keys import conform_keys, largest_per_key, latest_per_key
 from gridprep.operators.ordering import (
     exact_median,
@@ -121,6 +122,16 @@ def test_median_is_exact_for_any_size_and_ties(spark):
     assert rows_of(medians) == list(enumerate(map(statistics.median, groups)))
 
 
+def test_any_hour_survives_packing_into_days(spark):
+    hours = [-(2**63), -24, -1, 0, *range(1, 26), 9999, 2**63 - 1]
+    values = [(1, hour, float(at)) for at, hour in enumerate(hours)]
+    rows = frame(spark, "key long, hour long, value double", [*values, (1, 0, -9.0)])
+    days = pack_days(rows, ["key"], "value")
+    assert rows_of(known_hours(days, "value")) == values
+    assert rows_of(complete_days(days, "value"), "day") == [(0,)]
+    assert rows_of(hourly_vectors(days, ["key"], "value", [0, 25, 26, 70])) == [(1, [3, 28, None, None])]
+
+
 def test_a_missing_hour_ends_a_run(spark):
     rows = frame(spark, "key long, hour long", [(1, hour) for hour in (-1, 0, 1, 3, 4, 6, 7, 8, 9)])
     assert rows_of(hourly_runs(rows, ["key"], 3)) == [(1, -1, 1, 3), (1, 6, 9, 4)]
