@@ -124,6 +124,10 @@ class Catalog:
         """The catalog without its tables of flags."""
         return Catalog(resource for resource in self if resource.measure)
 
+    def keyed_by(self, dimension: str) -> Catalog:
+        """The resources that have a dimension."""
+        return Catalog(resource for resource in self if dimension in resource.key_columns)
+
     def grouped(self, trait: Callable[[Resource], Hashable]) -> dict[Hashable, Catalog]:
         """The resources that share each value of a trait."""
         groups: dict[Hashable, list[Resource]] = {}

@@ -16,7 +16,6 @@ from gridprep.operators.calls import run_pair_sums
 from gridprep.plans.registry import all_jobs
 from gridprep.session import session
 from gridprep.sources.csv_package import CsvPackage
-from gridprep.sources.files import Location
 from gridprep.sources.lines import read_deliveries
 from gridprep.sources.store import Store
 from gridprep.sources.stored import StoredPackage
@@ -31,7 +30,7 @@ def _delivered(spark: SparkSession, source: str) -> tuple[DataFrame, Catalog]:
     """The lines and the catalog of whichever kind of source the folder holds."""
     if CsvPackage.is_at(spark, source):
         package = CsvPackage.open(spark, source)
-    elif Location(spark, StoredPackage(spark, source).path("csv_lines")).exists():
+    elif StoredPackage(spark, source).has("csv_lines"):
         package = StoredPackage.as_declared(spark, source)
     else:
         return read_deliveries(spark, source), MODEL_CATALOG

@@ -168,3 +168,8 @@ def judged_records(lines: DataFrame, catalog: Catalog, files: DataFrame | None =
              ELSE coalesce(get(defects.error, 0), '{ACCEPTED}')
         END AS outcome"""
     return with_defects(records, catalog).selectExpr("*", outcome)
+
+
+def accepted_records(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """The `judged_records` that are accepted."""
+    return judged_records(lines, catalog).where("header_ok AND size(defects) = 0")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog, Resource
@@ -10,6 +10,7 @@ from gridprep.deliveries import ISSUE_ORDER, records
 from gridprep.deliveries.typed import records_of, shared_columns, with_shared_fields
 from gridprep.functions.keys import key_text
 from gridprep.operators.keys import latest_per_key
+from gridprep.operators.ordering import versions
 from gridprep.sources.store import Store
 
 
@@ -61,15 +62,8 @@ def revision_history(accepted: DataFrame, resource: Resource) -> DataFrame:
     keys, measure = resource.key_columns, resource.measure.column
     revisions = records_of(accepted, resource, *ISSUE_ORDER)
     delivered = latest_per_key(revisions, [*keys, "delivery_id"], ["line_no"])
-    issued = Window.partitionBy(*keys).orderBy("delivery_id")
-    value = F.struct(measure)
-    starts = delivered.withColumn("starts", ~value.eqNullSafe(F.lag(value).over(issued)))
-    return starts.where("starts").select(
-        *keys,
-        F.row_number().over(issued).cast("long").alias("version"),
-        measure,
-        F.col("delivery_id").alias("from_delivery"),
-        F.lead("delivery_id").over(issued).alias("to_delivery"),
+    return versions(delivered.drop("line_no"), keys, "delivery_id", measure).selectExpr(
+        *keys, "version", measure, "delivery_id AS from_delivery", "until AS to_delivery"
     )
 
 
@@ -80,10 +74,9 @@ def package_diff(lines: DataFrame, catalog: Catalog, released_at: datetime) -> D
     """
     catalog = catalog.measured()
     measures = sorted({shared_columns(resource)[resource.measure] for resource in catalog})
-    accepted = records.judged_records(lines, catalog).where("header_ok AND size(defects) = 0")
     record = F.struct(*ISSUE_ORDER, F.struct(*measures).alias("measure"))
     winners = (
-        with_shared_fields(accepted, catalog)
+        with_shared_fields(records.accepted_records(lines, catalog), catalog)
         .groupBy("resource", *catalog.dimensions)
         .agg(
             F.max(F.when(F.col("arrived_at") < released_at, record))["measure"].alias("old"),
@@ -102,3 +95,26 @@ def package_diff(lines: DataFrame, catalog: Catalog, released_at: datetime) -> D
         value("old"),
         value("new"),
     )
+
+
+def suspect_revisions(
+    lines: DataFrame, stored: DataFrame, resource: Resource, tolerance: float = 0.05
+) -> DataFrame:
+    """The latest delivered values that look like the clean `stored` ones with a slip.
+
+    `suspicion` is 'scale' if the two differ by a power of ten, and 'sign' if only in sign. The
+    ratio's common logarithm may miss a whole number by `tolerance`, since revisions also move.
+    """
+    keys, measure, catalog = resource.key_columns, resource.measure.column, Catalog([resource])
+    accepted = with_shared_fields(records.accepted_records(lines, catalog), catalog)
+    latest = latest_per_key(records_of(accepted, resource, *ISSUE_ORDER), keys, ISSUE_ORDER)
+    ratio = F.try_divide("delivered", "stored")
+    decades = F.log10(F.abs(ratio))
+    suspicion = F.when(F.rint(decades) != 0, "scale").when(ratio < 0, "sign")
+    return (
+        latest.withColumnRenamed(measure, "delivered")
+        .join(stored.withColumnRenamed(measure, "stored"), keys)
+        .where(F.abs(decades - F.rint(decades)) <= tolerance)
+        .select(*keys, *ISSUE_ORDER, "stored", "delivered", suspicion.alias("suspicion"))
+        .dropna(subset="suspicion")
+    )

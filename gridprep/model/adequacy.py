@@ -53,6 +53,21 @@ def net_load(load_days: DataFrame, loadscalar: DataFrame, output_days: DataFrame
     )
 
 
+def renewable_curtailment(net: DataFrame) -> DataFrame:
+    """The wind and solar output in `net_load` that a region could not use without trade or storage."""
+    excess = F.greatest(F.least(-F.col("net_load"), F.col("generation")), F.lit(0.0))
+    return (
+        net.groupBy(*REGION_YEAR)
+        .agg(
+            F.count_if(excess > 0).alias("n_surplus_hours"),
+            F.sum("generation").alias("generation"),
+            F.sum(excess).alias("curtailed"),
+            F.max(excess).alias("peak_surplus"),
+        )
+        .withColumn("curtailed_share", F.try_divide("curtailed", "generation"))
+    )
+
+
 def ramp_adequacy(
     net: DataFrame, supplycurve: DataFrame, ramprate: DataFrame, tolerance: float = 1e-7
 ) -> DataFrame:

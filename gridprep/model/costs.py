@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridprep.model import SITE
 from gridprep.operators.ordering import running_total
+from gridprep.workspace import materialize
 
 HOURS_PER_YEAR = 8760
 
@@ -35,7 +36,9 @@ def retire_candidates(
 
 
 def _total_capacity(supplycurve: DataFrame) -> DataFrame:
-    return supplycurve.groupBy("tech", "year").agg(F.sum("supplycurve").alias("total_capacity"))
+    """Written out, so that the planner sees how small it is and shuffles nothing by technology."""
+    total = F.sum("supplycurve").alias("total_capacity")
+    return materialize(supplycurve.groupBy("tech", "year").agg(total))
 
 
 def learning_cost(

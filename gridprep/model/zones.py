@@ -5,49 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.catalog import Resource
 from gridprep.functions.arrays import known_mean
 from gridprep.functions.clock import hour_of_day
-from gridprep.model import SITE
-from gridprep.operators.axes import stack
-from gridprep.operators.days import pack_days
+from gridprep.operators.days import known_hours, pack_days
 from gridprep.operators.skew import salt_by, salted_join
-from gridprep.sources.files import Location
-from gridprep.sources.stored import OWN_TABLES, StoredPackage, table_of
-from gridprep.workspace import concurrently, materialize
+from gridprep.workspace import materialize
 
 IDS_PER_SALT = 1 << 12
 
-# Resources whose measures add up within a zone. All others are averaged.
-ADDITIVE = ("baseload", "supplycurve", "tranlimit", "tranlimitcapint")
-# An average is weighted by the mean measure of another resource, matched on some keys.
-WEIGHTED_BY = {
-    "baseelecprice": ("baseload", ("region",)),
-    "testprices": ("baseload", ("region",)),
-    "reservemargin": ("baseload", ("region",)),
-    "hydrocapfactor": ("supplycurve", ("region",)),
-    "capfactorvre": ("supplycurve", tuple(SITE)),
-    "supplyprice": ("supplycurve", tuple(SITE)),
-    "h2price": ("supplycurve", tuple(SITE)),
-    "capcost": ("supplycurve", tuple(SITE)),
-    "capcostinitial": ("supplycurve", tuple(SITE)),
-    "fomcost": ("supplycurve", tuple(SITE)),
-    "trancost": ("tranlimit", ("region", "region1")),
-    "trancostint": ("tranlimitcapint", ("region", "region1")),
-}
-# Resources whose `region1` is a region; elsewhere it is an outside area.
-LINKS = ("tranlimit", "trancost")
-TABLES_WITHOUT_REGIONS = ("model_params", "tech_subsets", "resource_catalog")
-
-
-def _typical_day(rows: DataFrame, measure: str) -> DataFrame:
+
+def _typical_day(days: DataFrame, measure: str) -> DataFrame:
     """Each region's median of `measure` at each hour of the day, which spikes do not move."""
+    rows = known_hours(days.repartition("region"), measure)
     same_time = rows.groupBy("region", (hour_of_day(F.col("hour")) + 1).alias("hour"))
     medians = same_time.agg(F.median(measure).alias(measure))
     return pack_days(medians, ["region"], measure).drop("day")
 
 
-def _look_up(rows: DataFrame, facts: DataFrame, column: str, spread_by: str) -> DataFrame:
+def look_up(rows: DataFrame, facts: DataFrame, column: str, spread_by: str) -> DataFrame:
     """Left-join facts about a `region` to the rows that name it in `column`, however many they are."""
     renamed = facts.withColumnRenamed("region", column)
     return salted_join(rows, renamed, [column], salt_by(spread_by, IDS_PER_SALT), "left")
@@ -55,19 +30,19 @@ def _look_up(rows: DataFrame, facts: DataFrame, column: str, spread_by: str) ->
 
 def _at_both_ends(borders: DataFrame, facts: DataFrame, fact: str) -> DataFrame:
     for end, other in ("ab", "ba"):
-        borders = _look_up(borders, facts.withColumnRenamed(fact, f"{end}_{fact}"), end, other)
+        borders = look_up(borders, facts.withColumnRenamed(fact, f"{end}_{fact}"), end, other)
     return borders
 
 
-def _borders(baseload: DataFrame, prices: DataFrame, tranlimit: DataFrame) -> DataFrame:
+def _borders(load_days: DataFrame, price_days: DataFrame, tranlimit: DataFrame) -> DataFrame:
     """Linked regions (a, b), with the `gap` between their typical days and the link's `strength`.
 
     The gap adds the root mean square differences of load shape and of relative price. The strength
     is the mean limit as a share of the smaller region's load.
     """
     days = (
-        _typical_day(baseload, "load")
-        .join(_typical_day(prices, "price_wt"), "region")
+        _typical_day(load_days, "load")
+        .join(_typical_day(price_days, "price_wt"), "region")
         .withColumn("level", known_mean(F.col("load")))
         .where("level > 0")
         .select("region", F.struct("level", "load", "price_wt").alias("day"))
@@ -108,8 +83,8 @@ def _mutual_best(borders: DataFrame) -> DataFrame:
 
 
 def merged_regions(
-    baseload: DataFrame,
-    prices: DataFrame,
+    load_days: DataFrame,
+    price_days: DataFrame,
     tranlimit: DataFrame,
     passes: int = 3,
     max_gap: float = 0.6,
@@ -120,7 +95,7 @@ def merged_regions(
     Every pass pairs neighbouring zones that are alike and strongly linked, so a zone is connected
     and has at most 2^passes regions. A region without load or prices stays alone.
     """
-    borders = materialize(_borders(baseload, prices, tranlimit).where("gap IS NOT NULL"))
+    borders = materialize(_borders(load_days, price_days, tranlimit).where("gap IS NOT NULL"))
     mergeable = (F.col("gap") <= max_gap) & (F.col("strength") >= min_strength)
     merged = moves = materialize(_mutual_best(borders.where(mergeable)))
     for _ in range(passes - 1):
@@ -136,70 +111,3 @@ def merged_regions(
         followed = merged.join(moves.toDF("zone", "onward"), "zone", "left")
         merged = moves.union(followed.select("region", F.coalesce("onward", "zone")))
     return materialize(merged)
-
-
-def _zonal(rows: DataFrame, resource: Resource, merged: DataFrame) -> DataFrame:
-    """A clean resource with zones for regions, summed or averaged by `weight` where rows meet."""
-    keys, measure = resource.key_columns, F.col(resource.measure.column)
-    if "region" not in keys:
-        return rows
-    ends = {"region": next(key for key in ("step", "region1", "region") if key in keys)}
-    if resource.name in LINKS:
-        ends["region1"] = "region"
-    for end, spread_by in ends.items():
-        rows = _look_up(rows, merged, end, spread_by)
-        rows = rows.withColumn(end, F.coalesce("zone", end)).drop("zone")
-    if resource.name in LINKS:
-        rows = rows.where("region != region1")
-
-    if resource.name in ADDITIVE:
-        value = F.sum(measure)
-    else:
-        weighted = F.try_divide(F.sum(measure * F.col("weight")), F.sum("weight"))
-        value = F.coalesce(F.when(F.count("*") > 1, weighted), F.avg(measure))
-    declared = F.rint(value) if resource.measure.type == "integer" else value
-    return rows.groupBy(*keys).agg(declared.alias(resource.measure.column))
-
-
-def write_zonal_package(stored: StoredPackage, merged: DataFrame, folder: str) -> StoredPackage:
-    """Write `stored` again with zones in place of regions, so that every job runs on it unchanged.
-
-    Load, capacity and limits add up, and links within a zone vanish. Prices, costs and factors are
-    weighted means, or plain ones where no weight is known. Steps keep their ids, so the build and
-    retire switches still apply. The folder appears only once the package is complete.
-    """
-    spark = stored.spark
-    target = Location(spark, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    draft = StoredPackage(spark, target.draft().uri, stored.catalog)
-
-    def zonal(resource: Resource) -> DataFrame:
-        rows = stored.clean(resource.name)
-        if resource.name in WEIGHTED_BY:
-            source, keys = WEIGHTED_BY[resource.name]
-            amount = F.col(stored.catalog[source].measure.column)
-            weights = stored.clean(source).where(amount > 0).groupBy(*keys)
-            rows = rows.join(weights.agg(F.avg(amount).alias("weight")), list(keys), "left")
-        else:
-            rows = rows.withColumn("weight", F.lit(1.0))
-        return _zonal(rows, resource, merged)
-
-    def write(table: str) -> None:
-        rows = original = stored.table(table)
-        if table == "region_params":
-            rows = stack(
-                zonal(resource)
-                .withColumnRenamed(resource.measure.column, "value")
-                .withColumn("resource", F.lit(resource.name))
-                for resource in stored.catalog
-                if table_of(resource) == table
-            )
-        elif table not in TABLES_WITHOUT_REGIONS:
-            rows = zonal(stored.catalog[table])
-        rows.to(original.schema).write.parquet(draft.path(table))
-
-    tables = dict.fromkeys(["region_params", *OWN_TABLES, *TABLES_WITHOUT_REGIONS])
-    concurrently(spark, write, [name for name in tables if Location(spark, stored.path(name)).exists()])
-    Location(spark, draft.folder).move_to(target)
-    return StoredPackage(spark, folder, stored.catalog)

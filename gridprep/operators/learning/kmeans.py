@@ -19,11 +19,12 @@ from gridprep.workspace import materialize
 SUMMARY_POINTS = 8192
 POINTS_PER_CLUSTER = 16
 RESTARTS = 20
-MAX_LOCAL_PASSES = 50
+RESTART_PASSES = 50
+CONDENSING_PASSES = 2
 
 
 def _cluster(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, passes: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Weighted k-means from a k-means++ start: the squared error, the means and their weights."""
     means = points[[random.choice(len(points), p=weights / weights.sum())]]
@@ -33,7 +34,7 @@ def _cluster(
         means = np.vstack([means, chosen])
         gaps = np.minimum(gaps, ((points - chosen) ** 2).sum(axis=1))
 
-    for _ in range(MAX_LOCAL_PASSES):
+    for _ in range(passes):
         distances = squared_distances(points, means)
         nearest = distances.argmin(axis=1)
         shares = (nearest == np.unique(nearest)[:, None]) * weights
@@ -44,11 +45,15 @@ def _cluster(
 
 
 def _condense(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold a task's batches, one at a time, into at most `size` weighted points."""
+    summary, random = [], np.random.default_rng(0)
     for batch in batches:
-        points, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
+        both = pa.Table.from_batches([*summary, batch])
+        points, weights = to_matrix(both["vector"]), both["weight"].to_numpy()
         order = np.lexsort(points.T)
-        _, means, totals = _cluster(points[order], weights[order], size, np.random.default_rng(0))
-        yield pa.record_batch({"vector": to_vectors(means), "weight": totals})
+        _, means, totals = _cluster(points[order], weights[order], size, CONDENSING_PASSES, random)
+        summary = [pa.record_batch([to_vectors(means), totals], schema=batch.schema)]
+    yield from summary
 
 
 def _starting_means(points: DataFrame, k: int, seed: int, summary_points: int) -> np.ndarray | None:
@@ -66,7 +71,7 @@ def _starting_means(points: DataFrame, k: int, seed: int, summary_points: int) -
         return None
     vectors, weights = map(np.array, zip(*sorted(collect_bounded(summary, limit))))
     random = np.random.default_rng(seed)
-    runs = [_cluster(vectors, weights, k, random) for _ in range(RESTARTS)]
+    runs = [_cluster(vectors, weights, k, RESTART_PASSES, random) for _ in range(RESTARTS)]
     return min(runs, key=lambda run: run[0])[1]
 
 

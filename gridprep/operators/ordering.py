@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians over groups of any size.
+"""Ranks, running totals, versions and medians over groups of any size.
 
 A window sorts each group in a single task. Here the ordered rows are cut into blocks of bounded
 size, each block is scanned on its own, and one summary per block carries the result forward.
@@ -67,6 +67,49 @@ def running_minimum(
     return scanned.join(carried, block).select(*rows.columns, least)
 
 
+def versions(
+    rows: DataFrame, by: Sequence[str], along: str, value: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Keep the rows at which a group's `value` changes; null equals only null.
+
+    Adds `version`, counting from 1, and `until`: where along the group the next version starts.
+    """
+    block, current = [*by, "block"], F.struct(value)
+    within = Window.partitionBy(*block).orderBy(along)
+    starts = (
+        into_blocks(rows, [*by, along], block_rows)
+        .withColumn("_changed", ~current.eqNullSafe(F.lag(current).over(within)))
+        .where("_changed")
+    )
+    # A block's first row is no start after all if the block before it ended on the same value.
+    across = Window.partitionBy(*by).orderBy("block")
+    continues = F.min_by(current, along).eqNullSafe(F.lag(F.max_by(current, along)).over(across))
+    numbered = starts.withColumns(
+        {"_number": F.row_number().over(within), "_next": F.lead(along).over(within)}
+    )
+    summaries = numbered.groupBy(*block).agg(
+        continues.cast("int").alias("_false_starts"),
+        F.count("*").alias("_count"),
+        F.when(continues, F.min("_next")).otherwise(F.min(along)).alias("_first"),
+    )
+    earlier = F.sum(F.col("_count") - F.col("_false_starts")).over(_before(by, ["block"]))
+    carried = summaries.select(
+        *block,
+        "_false_starts",
+        F.zeroifnull(earlier).alias("_earlier"),
+        F.min("_first").over(_before(by, [F.desc("block")])).alias("_later"),
+    )
+    return (
+        numbered.join(carried, block)
+        .where("_number > _false_starts")
+        .selectExpr(
+            *rows.columns,
+            "_earlier + _number - _false_starts AS version",
+            "coalesce(_next, _later) AS until",
+        )
+    )
+
+
 def median_bracket(value: Column | str) -> Column:
     """Aggregate: two values from a quantile sketch that enclose the middle of a group."""
     margin = 4 / SKETCH_ACCURACY

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridprep.model import HOURS, adequacy, demand, enduse
 from gridprep.model.renewables import generation_days
 from gridprep.operators.series import interpolate
+from gridprep.quality import anomalies
 from gridprep.sources.stored import StoredPackage
 
 
@@ -15,6 +16,11 @@ def fill_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return interpolate(known, ["region"], "hour", "load", HOURS)
 
 
+def repair_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace negative, outlying, stuck and missing loads by interpolation, and say why."""
+    return anomalies.repair_load(StoredPackage(spark, folder).clean("baseload"), HOURS)
+
+
 def project_load(spark: SparkSession, folder: str) -> DataFrame:
     """Project the base year's hourly load to every model year."""
     clean = StoredPackage(spark, folder).clean
@@ -68,6 +74,11 @@ def net_load(spark: SparkSession, folder: str) -> DataFrame:
     return adequacy.net_load(stored.daily("baseload"), stored.clean("loadscalar"), output)
 
 
+def renewable_curtailment(spark: SparkSession, folder: str) -> DataFrame:
+    """Total the wind and solar output that exceeds a region's own load, per region and year."""
+    return adequacy.renewable_curtailment(net_load(spark, folder))
+
+
 def ramp_adequacy(spark: SparkSession, folder: str) -> DataFrame:
     """Check whether each region's fleet can follow the steepest hourly rises in net load."""
     clean = StoredPackage(spark, folder).clean

@@ -104,3 +104,10 @@ def package_diff(spark: SparkSession, folder: str, cutoff: datetime = FIRST_RELE
     """Show the values that were added or changed by the files that arrived from `cutoff` on."""
     stored = StoredPackage.as_declared(spark, folder)
     return revisions.package_diff(stored.lines(), stored.catalog, cutoff)
+
+
+def suspect_revisions(spark: SparkSession, folder: str, resource: str = "baseload") -> DataFrame:
+    """Find delivered values that differ from the stored ones by a power of ten or only in sign."""
+    stored = StoredPackage.as_declared(spark, folder)
+    lines, current = stored.lines(), stored.clean(resource)
+    return revisions.suspect_revisions(lines, current, stored.catalog[resource])

@@ -1,10 +1,8 @@
 """How regions are connected, and what the connections can carry."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.model import network, zones
-from gridprep.operators.axes import stack
+from gridprep.model import network, zonal_package, zones
 from gridprep.operators.keys import largest_per_key
 from gridprep.plans.demand.jobs import project_load
 from gridprep.plans.outputs import output_folder
@@ -59,18 +57,7 @@ def reduce_to_zones(spark: SparkSession, folder: str, output: str | None = None)
     Gives every region of the package with its `zone` and that zone's `n_regions`.
     """
     stored = StoredPackage.as_declared(spark, folder)
-    clean = stored.clean
-    merged = zones.merged_regions(clean("baseload"), clean("baseelecprice"), clean("tranlimit"))
-    zones.write_zonal_package(stored, merged, output_folder(spark, output, "zones"))
-
-    regional = stored.catalog.only(*stored.catalog.dimensions["region"])
-    named = [rows.select("region") for _, rows in stored.long_tables(regional)]
-    far_ends = [clean(name).selectExpr("region1 AS region") for name in zones.LINKS]
-    return (
-        stack([*named, *far_ends])
-        .dropna()
-        .distinct()
-        .join(merged, "region", "left")
-        .withColumn("zone", F.coalesce("zone", "region"))
-        .withColumn("n_regions", F.count("*").over(Window.partitionBy("zone")))
-    )
+    hourly = stored.daily("baseload"), stored.daily("baseelecprice")
+    merged = zones.merged_regions(*hourly, stored.clean("tranlimit"))
+    zonal_package.write_zonal_package(stored, merged, output_folder(spark, output, "zones"))
+    return zonal_package.zone_members(stored, merged)

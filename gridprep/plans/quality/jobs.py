@@ -23,6 +23,7 @@ FOREIGN_KEYS = (
     ("capfactorvre", "supplycurve", {key: key for key in SITE}),
     ("supplyprice", "supplycurve", {key: key for key in (*SITE, "year")}),
 )
+REQUIRED_PER_REGION = ("baseload", "baseelecprice", "reservemargin", "supplycurve", "supplyprice")
 
 
 def _dimensions_of(rows: DataFrame) -> list[str]:
@@ -90,6 +91,14 @@ def dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.dimension_members(stored.long_tables(stored.catalog), stored.catalog)
 
 
+def region_readiness(
+    spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_PER_REGION
+) -> DataFrame:
+    """Tell which regions have every resource that a model run needs, and what the others lack."""
+    stored = StoredPackage(spark, folder)
+    return integrity.region_readiness(stored.long_tables(stored.catalog.keyed_by("region")), required)
+
+
 def check_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the end uses' base shares, and each end use's hourly shape, sum to one."""
     clean = StoredPackage(spark, folder).clean

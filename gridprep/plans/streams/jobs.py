@@ -32,7 +32,9 @@ def stream_upsert_supplycurve(
 
 def stream_daily_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Monitor, day by day, how much data arrives for each resource and how much is malformed."""
-    return _backfill(monitors.daily_quality, spark, folder, output).read("daily_quality")
+    output = output_folder(spark, output, "daily_quality")
+    _backfill(monitors.daily_quality, monitors.small_state_session(spark), folder, output)
+    return Store(spark, output).read("daily_quality")
 
 
 def stream_profile_completeness(

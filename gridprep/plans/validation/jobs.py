@@ -3,22 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridprep.deliveries import FILE, checks, inference, resends, routing
+from gridprep.deliveries import checks, inference, resends, routing
 from gridprep.operators.axes import stack
-from gridprep.operators.calls import run_pair_sums
 from gridprep.plans.outputs import open_store
 from gridprep.sources.stored import StoredPackage
 
 
-def pair_sum_command(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the pair sum once per line after the header, on its first two comma-separated pieces."""
-    lines = StoredPackage(spark, folder).lines().where("line_no > 1")
-    calls = lines.withColumn("pieces", F.split("line", ",", 3)).selectExpr(
-        *FILE, "line_no", "nullif(get(pieces, 0), '') AS alpha", "nullif(get(pieces, 1), '') AS beta"
-    )
-    return run_pair_sums(calls)
-
-
 def check_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Find the header labels of delivered files that differ from the declared ones."""
     stored = StoredPackage.as_declared(spark, folder)

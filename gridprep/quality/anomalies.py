@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import fingerprint
 from gridprep.model import SITE
-from gridprep.operators.series import hourly_runs
+from gridprep.operators.axes import stack
+from gridprep.operators.series import hourly_runs, interpolate
 from gridprep.operators.skew import salt_by, with_group_aggregates
 from gridprep.workspace import materialize
 
@@ -35,6 +36,36 @@ def stuck_readings(baseload: DataFrame, min_hours: int = 6) -> DataFrame:
     return runs.select("region", "start_hour", "end_hour", "n_hours", "load")
 
 
+def repair_load(baseload: DataFrame, hours: range) -> DataFrame:
+    """Complete load series in which implausible and missing hours are interpolated from the rest.
+
+    `repair` says why an hour was replaced: it was 'missing', 'negative', an 'outlier', or 'stuck'
+    on the reading before it. `reported` is the value that it had. A region without any plausible
+    hour gives no rows.
+    """
+    key = ["region", "hour"]
+    reported = baseload.where(F.col("hour").between(hours[0], hours[-1]))
+    repeats = F.explode(F.sequence(F.col("start_hour") + 1, "end_hour")).alias("hour")
+    findings = stack(
+        [
+            reported,
+            load_outliers(reported).select(*key, "score"),
+            stuck_readings(reported).select("region", repeats, "n_hours"),
+        ]
+    )
+    reason = (
+        F.when(F.max("load") < 0, "negative")
+        .when(F.count("score") > 0, "outlier")
+        .when(F.count("n_hours") > 0, "stuck")
+    )
+    judged = materialize(findings.groupBy(*key).agg(F.max("load").alias("load"), reason.alias("repair")))
+    return (
+        interpolate(judged.where("repair IS NULL"), ["region"], "hour", "load", hours)
+        .join(judged.withColumnRenamed("load", "reported"), key, "left")
+        .selectExpr(*key, "load", "reported", "if(reported IS NULL, 'missing', repair) AS repair")
+    )
+
+
 def copied_profiles(capfactorvre: DataFrame) -> DataFrame:
     """The sites whose hours and factors equal another site's, with the least site of their group.
 

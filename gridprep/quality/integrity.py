@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridprep.catalog import Catalog
 from gridprep.functions.arrays import constant
 from gridprep.functions.keys import has_full_key, key_text
+from gridprep.functions.numbers import is_finite
 from gridprep.operators.axes import members, stack
 from gridprep.operators.keys import conform_keys, with_usable_keys
 from gridprep.workspace import materialize
@@ -61,19 +62,27 @@ def check_references(child: DataFrame, parent: DataFrame, on: Mapping[str, str])
 
 
 def check_coverage(
-    rows: DataFrame, keys: Sequence[str], along: str, domain: Sequence | None = None
+    rows: DataFrame, keys: Sequence[str], along: str, domain: Sequence[int] | None = None
 ) -> DataFrame:
-    """The values of `domain` that each series lacks in the column `along`.
+    """The values of `domain` that each series lacks in the integer dimension `along`.
 
-    Without a domain, the values seen anywhere in the table are expected. A series collects only
-    values of the domain, so it is bounded however many rows it has.
+    Without a domain, the values seen anywhere in the table are expected. A series is reduced to
+    one bit per value before the shuffle, however many rows it has.
     """
-    rows = conform_keys(rows, [along])
-    values = members(rows, along) if domain is None else list(domain)
-    expected = constant(values, f"array<{dict(rows.dtypes)[along]}>")
-    seen = F.collect_set(F.when(F.col(along).isin(values), F.col(along)))
-    series = with_usable_keys(rows, keys).groupBy(*keys).agg(seen.alias("seen"))
-    return series.select(*keys, F.explode(F.array_except(expected, "seen")).alias(along))
+    rows, point = conform_keys(rows, [along]), F.col(along)
+    values = members(rows, along) if domain is None else sorted(set(domain))
+    word, bit = F.shiftright(point, 6), F.expr(f"shiftleft(1L, int(`{along}` & 63))")
+    in_domain = F.when(point.isin(values), word)
+    return (
+        with_usable_keys(rows, keys)
+        .groupBy(*keys, in_domain.alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy(*keys)
+        .agg(F.expr("map_from_entries(collect_list((word, bits)) FILTER (WHERE word IS NOT NULL))").alias("seen"))
+        .withColumn(along, F.explode(constant(values, "array<long>")))
+        .where(F.zeroifnull(F.try_element_at("seen", word)).bitwiseAND(bit) == 0)
+        .drop("seen")
+    )
 
 
 def dimension_members(tables: LongTables, catalog: Catalog) -> DataFrame:
@@ -99,6 +108,31 @@ def dimension_members(tables: LongTables, catalog: Catalog) -> DataFrame:
     )
 
 
+def region_readiness(tables: LongTables, required: Sequence[str]) -> DataFrame:
+    """Every region that any row names, with the `required` resources that it has no usable row of.
+
+    `missing` lists them in alphabetical order, and the region is `ready` if there is none.
+    """
+    uses = stack(
+        rows.select(
+            "region",
+            F.when(has_full_key(held) & is_finite("value"), F.col("resource")).alias("resource"),
+        )
+        for held, rows in tables
+    )
+    lacking = F.array_except(F.lit(sorted(required)), F.collect_list("resource"))
+    return (
+        uses.where("region IS NOT NULL")
+        .distinct()
+        .groupBy("region")
+        .agg(
+            F.count("resource").alias("n_resources"),
+            F.array_join(lacking, ", ").alias("missing"),
+            (F.size(lacking) == 0).alias("ready"),
+        )
+    )
+
+
 def check_shares(
     rows: DataFrame, by: Sequence[str], share: str, tolerance: float = 1e-6
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from gridprep.functions.numbers import is_finite
 from gridprep.operators.axes import collect_bounded
 from gridprep.operators.days import known_hours, pack_days
 from gridprep.operators.keys import conform_keys, largest_per_key, with_usable_keys
+from gridprep.sources.files import Location
 
 LINES_SCHEMA = "delivery_id long, path string, line_no long, line string, received_at timestamp"
 
@@ -69,6 +70,9 @@ class StoredPackage:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return Location(self.spark, self.path(table)).exists()
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         schema = _SCHEMAS.get(name) or self.catalog[name].schema

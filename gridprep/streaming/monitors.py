@@ -1,6 +1,6 @@
 """Tables that show how much has arrived, and in what state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +14,18 @@ from gridprep.model import HOURS
 from gridprep.sources.store import Store
 from gridprep.streaming.sink import into_store
 
+SMALL_STATE_PARTITIONS = 4
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session for a stream whose state does not grow with the data.
+
+    Spark keeps and saves one state store per shuffle partition, which on a cluster is thousands.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session
+
 
 def daily_counts(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Headers, records and malformed records per UTC day and resource, for a table or a stream."""

@@ -15,10 +15,12 @@ from gridprep.catalog import Catalog, Resource
 from gridprep.deliveries.intake import take_in
 from gridprep.deliveries.typed import records_of
 from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR
+from gridprep.operators.skew import salted_join
 from gridprep.sources.store import Store
 from gridprep.streaming.sink import into_store
 
 MAX_DELAY = timedelta(days=14)
+TASKS_PER_HOT_HOUR = 256
 
 
 def _history_in_reach(store: Store, new: DataFrame, max_delay: timedelta) -> DataFrame:
@@ -39,10 +41,12 @@ def _new_pairs(
     new: DataFrame, earlier: DataFrame, catalog: Catalog, max_delay: timedelta
 ) -> DataFrame:
     known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    base = _side(known, catalog["baseelecprice"], "base")
+    test = _side(known, catalog["testprices"], "test")
+    salt = F.pmod(F.xxhash64("price_wt", "base_at"), F.lit(TASKS_PER_HOT_HOUR))
     delay = F.abs(F.unix_micros("base_at") - F.unix_micros("test_at"))
     return (
-        _side(known, catalog["baseelecprice"], "base")
-        .join(_side(known, catalog["testprices"], "test"), REGION_YEAR_HOUR)
+        salted_join(base, test, REGION_YEAR_HOUR, salt)
         .where(F.expr("new_base OR new_test") & (delay <= max_delay // timedelta(microseconds=1)))
         .withColumn("n_pairs", F.col("n_base") * F.col("n_test"))
         .select(*REGION_YEAR_HOUR, "price_wt", "base_at", "dual", "test_at", "n_pairs")

@@ -15,6 +15,7 @@ from gridprep.operators.ordering import (
     median_bracket,
     running_minimum,
     running_total,
+    versions,
 )
 from gridprep.operators.series import hourly_runs, interpolate
 from gridprep.operators.skew import join_by_stretch, salt_by, salted_join, with_group_aggregates
@@ -111,6 +112,18 @@ def test_running_minimum_equals_a_window(skewed):
     assert rows_of(found, "id", "least_before") == rows_of(expected)
 
 
+def test_versions_continue_across_blocks(cluster_like):
+    draw, rows, expected = random.Random(0), [], []
+    for key in range(5):
+        values = [v for _ in range(40) for v in [draw.choice([None, 1.0, 2.0])] * draw.choice([1, 2, 20])]
+        rows += [(key, at, value) for at, value in enumerate(values)]
+        starts = [at for at, value in enumerate(values) if at == 0 or value != values[at - 1]]
+        spans = enumerate(zip(starts, [*starts[1:], None]), 1)
+        expected += [(key, at, values[at], version, until) for version, (at, until) in spans]
+    history = frame(cluster_like, "key long, at long, value double", rows)
+    assert rows_of(versions(history, ["key"], "at", "value", block_rows=7)) == expected
+
+
 def test_median_is_exact_for_any_size_and_ties(spark):
     draw = random.Random(0)
     groups = [[draw.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 1000, 1001, 20_000)]

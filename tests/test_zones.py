@@ -3,6 +3,7 @@ import pytest
 
 from gridprep.catalog import MODEL_CATALOG
 from gridprep.model.zones import merged_regions
+from gridprep.operators.days import pack_days
 from gridprep.plans.demand.jobs import peak_requirement
 from gridprep.plans.network.jobs import reduce_to_zones
 from tests.support import assert_same_rows, clean, rows_of, run_sql, select
@@ -16,8 +17,8 @@ def test_only_alike_and_strongly_linked_regions_merge(spark):
     prices = [(r, 2030, hour, 300 if r == 5 else 30) for r, hour in cells]
     limits = [(1, 2, 50), (3, 2, 50), (3, 4, 50), (1, 5, 50), (1, 6, 0.1)]
     merged = merged_regions(
-        clean(spark, "baseload", *load),
-        clean(spark, "baseelecprice", *prices),
+        pack_days(clean(spark, "baseload", *load), ["region"], "load"),
+        pack_days(clean(spark, "baseelecprice", *prices), ["region", "year"], "price_wt"),
         clean(spark, "tranlimit", *((a, b, 1, 2030, limit) for a, b, limit in limits)),
     )
     assert rows_of(merged) == [(2, 1), (3, 1)]
