@@ -46,7 +46,7 @@ def check_cells(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def sound_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """The lines of the files whose header matches and whose records all have their width and types."""
+    """The lines of the files with a matching header and no record of wrong width or type."""
     checked = records.with_defects(lines, catalog)
     readable = F.bool_and(records.is_readable()).alias("readable")
     sound = records.declared_files(checked, catalog, readable).where("header_ok AND readable")
@@ -78,9 +78,10 @@ def validation_report(
         ),
     ]
     for name, resource_rules in (rules or {}).items():
-        own = checked.where((F.col("path") == catalog[name].path) & records.is_record() & well_formed)
+        is_own = F.col("path") == catalog[name].path
+        own = checked.where(is_own & records.is_record() & well_formed)
         failures = check_rules(with_declared_fields(own, catalog[name]), [], resource_rules)
-        counts.append(failures.select(F.lit(name).alias("resource"), F.lit(1).alias("n_rule_errors")))
+        counts.append(failures.withColumns({"resource": F.lit(name), "n_rule_errors": F.lit(1)}))
 
     totals = (F.zeroifnull(F.sum(n)).alias(n) for n in ("n_files", "n_rows", *_ERROR_COUNTS))
     return (

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog
 from gridprep.deliveries import FILE, records
-from gridprep.functions.cells import header_labels, is_blank, parse_integer, parse_number, split_cells
+from gridprep.functions.cells import (
+    header_labels,
+    is_blank,
+    parse_integer,
+    parse_number,
+    split_cells,
+)
 
 # From the narrowest to the widest: each type holds all values of the one before it.
 TYPES = ["integer", "number", "string"]

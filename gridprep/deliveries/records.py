@@ -61,8 +61,8 @@ def declared(lines: DataFrame, catalog: Catalog) -> DataFrame:
 @lru_cache
 def header_matches(catalog: Catalog) -> Column:
     """Aggregate over a file's lines: whether it has a header with exactly the declared labels."""
-    labels = header_labels(F.col("line"))
-    return F.bool_or(F.when(is_header(), labels.eqNullSafe(declared_labels(catalog))).otherwise(False))
+    as_declared = header_labels(F.col("line")).eqNullSafe(declared_labels(catalog))
+    return F.bool_or(F.when(is_header(), as_declared).otherwise(False))
 
 
 def _plain_form(resource: Resource) -> str:

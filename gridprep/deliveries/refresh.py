@@ -30,5 +30,6 @@ def refresh_capacity(store: Store, supplycurve: Resource, accepted: DataFrame) -
     )
     buckets = store.buckets_of(changed, "region")
     if "capacity" in store:
-        rows = rows.unionByName(store.read("capacity", buckets).join(changed, "region", "left_anti"))
+        unchanged = store.read("capacity", buckets).join(changed, "region", "left_anti")
+        rows = rows.unionByName(unchanged)
     store.replace_buckets("capacity", rows, "region", buckets)

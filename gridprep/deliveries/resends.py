@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridprep.deliveries import FILE
 from gridprep.deliveries.records import LINES_PER_TASK
 from gridprep.functions.numbers import fingerprint, floor_div
+from gridprep.operators.ordering import rows_before
 from gridprep.operators.skew import salt_by, with_group_aggregates
 from gridprep.workspace import materialize
 
@@ -14,7 +15,7 @@ def _renumbered(lines: DataFrame) -> DataFrame:
     """Close the gaps in each file's line numbers, a bounded stretch of lines at a time."""
     stretch = [*FILE, "stretch"]
     cut = lines.withColumn("stretch", floor_div(F.col("line_no"), LINES_PER_TASK))
-    earlier = Window.partitionBy(*FILE).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows_before(FILE, ["stretch"])
     before = cut.groupBy(*stretch).agg(F.sum(F.count("*")).over(earlier).alias("lines_before"))
     number = F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))
     return cut.join(before, stretch).withColumn("line_no", F.zeroifnull("lines_before") + number)
@@ -29,7 +30,7 @@ def _contents(lines: DataFrame) -> DataFrame:
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
-    """The files with exactly the lines of an earlier one, under any name, and the first of their kind.
+    """The files with exactly the lines of an earlier one, each with the first of its kind.
 
     Files are compared by a 128-bit digest that is combined line by line, so no task holds a file.
     """

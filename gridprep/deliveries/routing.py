@@ -66,7 +66,8 @@ def _verdicts(lines: DataFrame, catalog: Catalog) -> DataFrame:
 def gate_deliveries(store: Store, lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Write passed deliveries whole to `released` and all others to `held`; return the verdicts."""
     verdicts = store.replace("verdicts", _verdicts(lines, catalog))
-    places = verdicts.selectExpr("delivery_id", "last_line", "if(passed, 'released', 'held') AS table")
+    table = F.when(F.col("passed"), "released").otherwise("held")
+    places = verdicts.select("delivery_id", "last_line", table.alias("table"))
     routed = join_by_stretch(
         lines, places, ["delivery_id"], "line_no", "last_line", records.LINES_PER_TASK
     )

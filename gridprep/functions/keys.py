@@ -1,4 +1,4 @@
-"""Keys of rows in long form, where `resource` names a row's resource and dimensions are shared."""
+"""Keys, also of rows in long form, where the column `resource` says which key a row has."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from gridprep.catalog import Catalog
 KEY_SEPARATOR = "|"
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null, in a form that Spark pushes down to the scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
+
+
 def _by_key(catalog: Catalog) -> dict[tuple[str, ...], Column]:
     """Each distinct list of key columns, with the test for a resource that has it."""
     layouts = catalog.grouped(lambda resource: tuple(resource.key_columns))
@@ -23,8 +28,4 @@ def key_text(catalog: Catalog) -> Column:
 def has_full_key(catalog: Catalog) -> Column:
     """Whether a row has a value in every key column of its resource."""
     layouts = _by_key(catalog).items()
-    present = (
-        F.when(has, F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)))
-        for keys, has in layouts
-    )
-    return F.coalesce(*present)
+    return F.coalesce(*(F.when(has, all_present(*keys)) for keys, has in layouts))

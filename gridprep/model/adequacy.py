@@ -47,14 +47,16 @@ def net_load(load_days: DataFrame, loadscalar: DataFrame, output_days: DataFrame
         # A series is brought together while it is still packed.
         unpack_days(days.repartition(*REGION_YEAR), "load", "generation")
         .where("load IS NOT NULL")
-        .selectExpr(*REGION_YEAR_HOUR, "load * scalar AS load", "zeroifnull(generation) AS generation")
+        .selectExpr(
+            *REGION_YEAR_HOUR, "load * scalar AS load", "zeroifnull(generation) AS generation"
+        )
         .withColumn("net_load", F.col("load") - F.col("generation"))
         .withColumn("ramp", hourly_change("net_load", REGION_YEAR))
     )
 
 
 def renewable_curtailment(net: DataFrame) -> DataFrame:
-    """The wind and solar output in `net_load` that a region could not use without trade or storage."""
+    """The output in `net_load` that a region could not use without trade or storage."""
     excess = F.greatest(F.least(-F.col("net_load"), F.col("generation")), F.lit(0.0))
     return (
         net.groupBy(*REGION_YEAR)

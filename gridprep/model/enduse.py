@@ -1,4 +1,4 @@
-"""Splitting hourly load among end uses by iterative proportional fitting (Deming and Stephan, 1940)."""
+"""Hourly load by end use, through iterative proportional fitting (Deming and Stephan, 1940)."""
 
 import math
 

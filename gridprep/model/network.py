@@ -88,8 +88,10 @@ def cheapest_border_route(
     )
 
 
-def capacity_balance(load: DataFrame, reservemargin: DataFrame, supplycurve: DataFrame) -> DataFrame:
-    """Each region and year's capacity less its peak load and reserve; anything missing counts as 0."""
+def capacity_balance(
+    load: DataFrame, reservemargin: DataFrame, supplycurve: DataFrame
+) -> DataFrame:
+    """Each region and year's capacity less its peak load and reserve; what is missing counts 0."""
     required = F.zeroifnull("peak") * (1 + F.zeroifnull("reservemargin"))
     return (
         stack([load, supplycurve])
@@ -107,7 +109,9 @@ def shareable_surplus(
     period = ["year", "season"]
     balance = materialize(balance)
     periods = materialize(tranlimit.select(*period).distinct())
-    arcs = tranlimit.selectExpr(*period, "region AS tail", "region1 AS head", "tranlimit AS capacity")
+    arcs = tranlimit.selectExpr(
+        *period, "region AS tail", "region1 AS head", "tranlimit AS capacity"
+    )
     nodes = balance.join(periods, "year").withColumnRenamed("region", "node")
     totals = balance.groupBy("year").agg(
         F.sum(F.when(F.col("balance") > 0, F.col("balance"))).alias("spare"),
@@ -118,5 +122,5 @@ def shareable_surplus(
         .join(maximum_flow(arcs, nodes, period, block_edges), period, "left")
         .fillna(0.0, ["spare", "shortfall", "flow"])
         # The flow is summed in another order than the totals and could pass them in the last digit.
-        .select(*period, "spare", "shortfall", F.least("flow", "spare", "shortfall").alias("covered"))
+        .selectExpr(*period, "spare", "shortfall", "least(flow, spare, shortfall) AS covered")
     )

@@ -84,8 +84,11 @@ def estimate_factors(
         total = F.col("region") % hide_one_in + F.col("step") % hide_one_in + hour
         return F.when(total % hide_one_in != 0, factor)
 
-    masked = sites.withColumns({"actual": F.col("vector"), "vector": F.zip_with("vector", all_hours, shown)})
-    seen = materialize(masked.withColumn("baseline", known_mean("vector"))).dropna(subset="baseline")
+    seen = materialize(
+        sites.withColumnRenamed("vector", "actual")
+        .withColumn("vector", F.zip_with("actual", all_hours, shown))
+        .withColumn("baseline", known_mean("vector"))
+    ).dropna(subset="baseline")
     completed = materialize(complete_vectors(seen, "tech")).withColumn("hour", all_hours)
     cells = F.inline(F.arrays_zip("hour", "actual", "vector", "completed"))
     return completed.select(*SITE, "baseline", cells).selectExpr(
@@ -99,7 +102,7 @@ def estimate_factors(
 
 
 def completed_profiles(estimates: DataFrame) -> DataFrame:
-    """Profiles without holes from `estimate_factors`: known factors stay, the rest are `estimated`."""
+    """Whole profiles from `estimate_factors`: known factors stay, the rest are `estimated`."""
     return estimates.selectExpr(
         *SITE, "hour", "coalesce(actual, estimate) AS capfactorvre", "actual IS NULL AS estimated"
     )

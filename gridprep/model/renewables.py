@@ -31,7 +31,8 @@ def vre_generation(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
 
 def fleet_factor_days(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
     """The daily table of `fleet_factor`: the capacity-weighted mean factor of a region's sites."""
-    factor = each_hour(_OUTPUT + " / sum(supplycurve) FILTER (WHERE capfactorvre[{hour}] IS NOT NULL)")
+    reporting = "sum(supplycurve) FILTER (WHERE capfactorvre[{hour}] IS NOT NULL)"
+    factor = each_hour(f"{_OUTPUT} / {reporting}")
     built = factor_days.join(supplycurve.where("supplycurve > 0"), SITE)
     return built.groupBy(*REGION_YEAR_DAY).agg(factor.alias("fleet_factor"))
 

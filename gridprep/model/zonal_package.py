@@ -93,7 +93,7 @@ def _zonal(
 
 
 def write_zonal_package(stored: StoredPackage, merged: DataFrame, folder: str) -> StoredPackage:
-    """Write `stored` again for the zones of `merged_regions`. The folder appears only when complete."""
+    """Write `stored` for the zones of `merged_regions`. The folder appears only when complete."""
     spark, target = stored.spark, Location(stored.spark, folder)
     if target.exists():
         raise FileExistsError(folder)

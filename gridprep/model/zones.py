@@ -23,7 +23,7 @@ def _typical_day(days: DataFrame, measure: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, facts: DataFrame, column: str, spread_by: str) -> DataFrame:
-    """Left-join facts about a `region` to the rows that name it in `column`, however many they are."""
+    """Left-join facts about a `region` to the rows that name it in `column`, however many."""
     renamed = facts.withColumnRenamed("region", column)
     return salted_join(rows, renamed, [column], salt_by(spread_by, IDS_PER_SALT), "left")
 
@@ -49,7 +49,8 @@ def _borders(load_days: DataFrame, price_days: DataFrame, tranlimit: DataFrame)
     )
     links = (
         tranlimit.where("tranlimit > 0 AND region != region1")
-        .groupBy(F.least("region", "region1").alias("a"), F.greatest("region", "region1").alias("b"))
+        .selectExpr("least(region, region1) AS a", "greatest(region, region1) AS b", "tranlimit")
+        .groupBy("a", "b")
         .agg(F.avg("tranlimit").alias("limit"))
     )
     a, b = F.col("a_day"), F.col("b_day")

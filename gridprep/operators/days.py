@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import constant
 from gridprep.functions.clock import HOURS_PER_DAY, day_index, hour_at, hour_of_day
+from gridprep.functions.keys import all_present
 
 
 def each_hour(template: str) -> Column:
@@ -21,7 +22,7 @@ def each_hour(template: str) -> Column:
 
 
 def pack_days(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """The daily table of rows with an `hour`. An hour that is repeated keeps its largest measure."""
+    """The daily table of rows with an `hour`. A repeated hour keeps its largest measure."""
     hour = F.col("hour")
     placed = rows.select(*by, measure, day_index(hour).alias("day"), hour_of_day(hour).alias("_at"))
     largest = each_hour(f"max(`{measure}`) FILTER (WHERE _at = {{hour}})")
@@ -38,7 +39,7 @@ def unpack_days(days: DataFrame, *arrays: str) -> DataFrame:
 
 def known_hours(days: DataFrame, *arrays: str) -> DataFrame:
     """`unpack_days`, for the hours that have a value in every one of the arrays."""
-    return unpack_days(days, *arrays).where(" AND ".join(f"`{name}` IS NOT NULL" for name in arrays))
+    return unpack_days(days, *arrays).where(all_present(*arrays))
 
 
 def complete_days(days: DataFrame, measure: str) -> DataFrame:

@@ -19,7 +19,7 @@ from gridprep.operators.graph import BLOCK_EDGES, keyed_schema
 from gridprep.operators.skew import salt_by, salted_join
 from gridprep.workspace import materialize
 
-# A row of a forest is a tree's root, a node with the edge to its parent, or an edge closing a cycle.
+# A forest's row is a tree's root, a node with the edge to its parent, or an edge closing a cycle.
 ROOT, BRANCH, CHORD = range(3)
 _FOREST = "block long, visit long, kind int, node long, parent long, root long, edge long, sign int"
 _FLOWS = "edge long, carried long, cycles long"
@@ -54,7 +54,9 @@ def _span_block(edges: pd.DataFrame) -> Iterator[tuple]:
                     queue.append(node)
 
 
-def _span(by: list[str], block_edges: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _span(
+    by: list[str], block_edges: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for graph, edges in batch.groupby(by):
             for start in range(0, len(edges), block_edges):
@@ -180,8 +182,9 @@ def _route(levels: list[_Level], by: list[str]) -> DataFrame:
                 .agg(F.sum("inflow").alias("inflow"), F.bit_xor("cycles").alias("cycles"))
             )
             branches = branches.join(arrivals, place, "left").fillna(0, ["inflow", "cycles"])
+        weight = "if(block = home_block, size, 0) + inflow AS weight"
         flows = (
-            branches.selectExpr(*edge, "if(block = home_block, size, 0) + inflow AS weight", "cycles")
+            branches.selectExpr(*edge, weight, "cycles")
             .union(level.chords.selectExpr(*edge, "0L", "xxhash64(edge)"))
             .groupBy(*by, "block")
             .applyInPandas(_route_block, keyed_schema(by, _FLOWS))
@@ -206,5 +209,7 @@ def bridges(edges: DataFrame, by: Sequence[str], block_edges: int = BLOCK_EDGES)
         .join(edges, [*by, "edge"])
         .join(children, [*by, "edge"])
         .join(_components(levels, by), [*by, "node"])
-        .selectExpr(*by, "a", "b", "pmod(carried, size) AS a_side", "pmod(-carried, size) AS b_side")
+        .selectExpr(
+            *by, "a", "b", "pmod(carried, size) AS a_side", "pmod(-carried, size) AS b_side"
+        )
     )

@@ -9,7 +9,7 @@ blocks that are nearest to a need. The flow is maximal once no supply can reach
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from itertools import count, pairwise
 
 import pandas as pd
@@ -29,10 +29,13 @@ _STATE = (
     " spare double, need double, served double, label int"
 )
 
-Residual = dict[int, dict[int, float]]
+Amounts = dict[int, float]
+Residual = dict[int, Amounts]
 
 
-def _distances(residual: Residual, targets: Iterable[int], skip: Iterable[int] = ()) -> dict[int, int]:
+def _distances(
+    residual: Residual, targets: Iterable[int], skip: Container[int] = ()
+) -> dict[int, int]:
     """The fewest open arcs from each node that can reach one of `targets`, avoiding `skip`."""
     distance = {node: 0 for node in targets if node not in skip}
     queue = list(distance)
@@ -44,7 +47,7 @@ def _distances(residual: Residual, targets: Iterable[int], skip: Iterable[int] =
     return distance
 
 
-def _open_path(source: int, residual: Residual, downhill: dict, room: dict[int, float]) -> list[int]:
+def _open_path(source: int, residual: Residual, downhill: dict, room: Amounts) -> list[int]:
     """A shortest open path to a node with room, or none. Dead ends are struck from `downhill`."""
     path = [source]
     while path and room.get(path[-1], 0) <= 0:
@@ -60,8 +63,8 @@ def _open_path(source: int, residual: Residual, downhill: dict, room: dict[int,
     return path
 
 
-def _push(residual: Residual, spare: dict[int, float], room: dict[int, float]) -> Counter:
-    """Move as much of `spare` as possible into `room` by Dinic's method; give what each node took."""
+def _push(residual: Residual, spare: Amounts, room: Amounts) -> Counter:
+    """Move as much of `spare` as fits into `room` by Dinic's method; give what each node took."""
     taken = Counter()
     while True:
         distance = _distances(residual, (node for node, left in room.items() if left > 0))
@@ -74,7 +77,8 @@ def _push(residual: Residual, spare: dict[int, float], room: dict[int, float]) -
         }
         for source in sources:
             while spare[source] > 0 and (path := _open_path(source, residual, downhill, room)):
-                amount = min(spare[source], room[path[-1]], *(residual[a][b] for a, b in pairwise(path)))
+                capacities = (residual[tail][head] for tail, head in pairwise(path))
+                amount = min(spare[source], room[path[-1]], *capacities)
                 for tail, head in pairwise(path):
                     residual[tail][head] -= amount
                     residual[head][tail] += amount
@@ -108,14 +112,17 @@ def _discharge_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         if capacity > 0
     ]
     # Supply that reached neither a need nor a port never will, and is left behind.
+    labels = dict.fromkeys(need, CUT_OFF) | labels
     node_rows = [
-        (*key, kind, node, node, 0.0, waiting[node], need[node], served[node], labels.get(node, CUT_OFF))
+        (*key, kind, node, node, 0.0, waiting[node], need[node], served[node], labels[node])
         for node, kind in nodes["kind"].items()
     ]
     return pd.DataFrame(arc_rows + node_rows)
 
 
-def _first_state(arcs: DataFrame, balances: DataFrame, by: list[str], block_edges: int) -> DataFrame:
+def _first_state(
+    arcs: DataFrame, balances: DataFrame, by: list[str], block_edges: int
+) -> DataFrame:
     order = [*by, F.greatest("tail", "head"), F.least("tail", "head"), "tail"]
     blocks = into_blocks(arcs.where("capacity > 0 AND tail != head"), order, block_edges)
     appearances = Window.partitionBy(*by, "node")
@@ -147,7 +154,8 @@ def _hand_over(state: DataFrame, by: list[str]) -> DataFrame:
     return (
         state.where(F.col("kind") == PORT)
         .withColumn("least_label", F.min("label").over(port))
-        .withColumns({"spare": F.when(nearest, share).otherwise(0.0), "label": F.col("least_label")})
+        .withColumn("spare", F.when(nearest, share).otherwise(0.0))
+        .withColumn("label", F.col("least_label"))
         .drop("least_label")
     )
 

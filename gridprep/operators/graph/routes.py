@@ -45,7 +45,12 @@ def cheapest_routes(
     blocks = into_blocks(arcs, [*by, F.greatest("tail", "head"), "tail", "head"], block_edges)
     entrances = blocks.select(*block, F.col("tail").alias("node")).distinct()
     best = origins.selectExpr(
-        *node, "0D AS cost", "0L AS n_links", "node AS origin", "true AS improved", "-1L AS found_in"
+        *node,
+        "0D AS cost",
+        "0L AS n_links",
+        "node AS origin",
+        "true AS improved",
+        "-1L AS found_in",
     ).distinct()
 
     while True:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridprep.functions.keys import all_present
 from gridprep.functions.numbers import finite, is_finite, whole
 
 
@@ -33,7 +34,7 @@ def count_bad_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_usable_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are all present and whole, with those keys conformed."""
-    return conform_keys(rows, keys).where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return conform_keys(rows, keys).where(all_present(*keys))
 
 
 def largest_per_key(

@@ -5,7 +5,6 @@ bins (Fisher, 1958). If the bins hide too much of the variance to vouch for that
 beside far outliers, the classes are binned afresh within their own ranges.
 """
 
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -41,7 +40,7 @@ def _best_starts(counts: np.ndarray, means: np.ndarray, k: int) -> tuple[list[in
     return [0, *reversed(starts[1:])], best[-1]
 
 
-def _split_bins(k: int, key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
+def _split_bins(key: tuple, bins: pd.DataFrame, k: int) -> pd.DataFrame:
     bins = bins.sort_values("low")
     starts, between = _best_starts(bins["n"].to_numpy(), bins["mean"].to_numpy(), min(k, len(bins)))
     hidden = bins["error"].sum()
@@ -84,8 +83,8 @@ def natural_breaks(rows: DataFrame, by: str, value: str, k: int) -> DataFrame:
                 (F.var_pop(value) * F.count("*")).alias("error"),
             )
         )
-        split = partial(_split_bins, k)
-        found = collect_bounded(bins.groupBy(by).applyInPandas(lambda key, b: split(key, b), schema))
+        split = bins.groupBy(by).applyInPandas(lambda key, own: _split_bins(key, own, k), schema)
+        found = collect_bounded(split)
         classes = listed(spark, found, schema).drop("error", "hidden")
         if all(
             row.hidden <= HIDDEN_SHARE * row.error

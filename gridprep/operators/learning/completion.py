@@ -26,8 +26,8 @@ PRIOR_CORRELATION = 0.98
 def _bridged(vectors: np.ndarray) -> np.ndarray:
     """The vectors with straight lines across their holes."""
     places = np.arange(vectors.shape[1])
-    known = ~np.isnan(vectors)
-    return np.array([np.interp(places, places[seen], row[seen]) for row, seen in zip(vectors, known)])
+    pairs = zip(vectors, ~np.isnan(vectors))
+    return np.array([np.interp(places, places[known], vector[known]) for vector, known in pairs])
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,8 @@ def complete_vectors(rows: DataFrame, by: str) -> DataFrame:
         .groupBy("group")
         .agg(Summarizer.sum(array_to_vector("moments")))
     )
-    learned = {g: _distribution(total.toArray()) for g, total in collect_bounded(moments, MAX_GROUPS)}
+    totals = collect_bounded(moments, MAX_GROUPS)
+    learned = {group: _distribution(total.toArray()) for group, total in totals}
     distributions = rows.sparkSession.sparkContext.broadcast(learned)
 
     @F.arrow_udf("array<double>")

@@ -21,6 +21,7 @@ POINTS_PER_CLUSTER = 16
 RESTARTS = 20
 RESTART_PASSES = 50
 CONDENSING_PASSES = 2
+_SUMMARY = "vector array<double>, weight double"
 
 
 def _cluster(
@@ -61,8 +62,7 @@ def _starting_means(points: DataFrame, k: int, seed: int, summary_points: int) -
     limit = max(summary_points, 4 * size)
     summary = points.select("vector", F.lit(1.0).alias("weight"))
     while True:
-        condensed = summary.mapInArrow(partial(_condense, size), "vector array<double>, weight double")
-        summary = materialize(condensed)
+        summary = materialize(summary.mapInArrow(partial(_condense, size), _SUMMARY))
         n_points = summary.count()
         if n_points <= limit:
             break
@@ -99,7 +99,7 @@ def kmeans(
     points = materialize(points)
     means = _starting_means(points, k, seed, summary_points)
     if means is None:
-        return points.withColumn("cluster", F.lit(1).cast("long")), listed(spark, [], schema)
+        return points.selectExpr("*", "1L AS cluster").limit(0), listed(spark, [], schema)
 
     mean = F.expr(f"array({', '.join(f'avg(vector[{at}])' for at in range(means.shape[1]))})")
     while True:

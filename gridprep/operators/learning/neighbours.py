@@ -39,8 +39,12 @@ def _closest(points: pa.Table, others: pa.Table, k: int) -> pa.Table:
         squares[everyone, nearest] = np.inf
     rows, columns = np.hstack(pairs)
     distance = np.linalg.norm(left[rows] - right[columns], axis=1)
-    found = points.select(["group", "point"]).take(rows)
-    return found.append_column("other", others["point"].take(columns)).append_column("distance", [distance])
+    return (
+        points.select(["group", "point"])
+        .take(rows)
+        .append_column("other", others["point"].take(columns))
+        .append_column("distance", [distance])
+    )
 
 
 def _pairs_schema(points: DataFrame) -> str:
@@ -90,12 +94,13 @@ def _leaves(points: DataFrame, attempt: int, leaf_points: int) -> list[DataFrame
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy("group", "point").orderBy("distance", "other"))
+    by_distance = Window.partitionBy("group", "point").orderBy("distance", "other")
+    position = F.row_number().over(by_distance)
     return pairs.withColumn("position", position).where(F.col("position") <= k)
 
 
 def _true_radii(points: DataFrame, k: int) -> DataFrame:
-    """The exact distance to the last neighbour of a few random points, at one scan of all points."""
+    """The exact distance to the last neighbour of a few random points, at one scan of all."""
     audited = points.orderBy(F.xxhash64("group", "point")).limit(AUDITED_POINTS).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from gridprep.operators.learning.vectors import to_matrix, to_vectors
 
 REWEIGHTINGS = 8
 GROUPS_AT_ONCE = 256
+_FITTED = "intercept double, centres array<double>, slopes array<double>"
 
 
 def _fit(features: np.ndarray, target: np.ndarray, ridge: float) -> tuple[np.ndarray, ...]:
@@ -38,13 +39,14 @@ def _fit(features: np.ndarray, target: np.ndarray, ridge: float) -> tuple[np.nda
 def fit_per_group(
     rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str, ridge: float = 0.05
 ) -> DataFrame:
-    """Fit `target` on `features` within each group: `intercept`, `centres`, `slopes`, `target_mean`.
+    """Fit `target` on `features` per group: `intercept`, `centres`, `slopes` and `target_mean`.
 
     A group must be short, such as the hours of one series. Features may be null, and then count
     as their mean in the group.
     """
     series = rows.groupBy(*by).agg(
-        F.avg(target).alias("target_mean"), F.collect_list(F.struct(target, *features)).alias("rows")
+        F.avg(target).alias("target_mean"),
+        F.collect_list(F.struct(target, *features)).alias("rows"),
     )
     kept = [*by, "target_mean"]
 
@@ -54,15 +56,21 @@ def fit_per_group(
                 groups = batch.slice(start, GROUPS_AT_ONCE)
                 inputs = np.dstack([to_matrix(groups[name]) for name in features])
                 intercept, centres, slopes = _fit(inputs, to_matrix(groups[target]), ridge)
-                fitted = {"intercept": intercept, "centres": to_vectors(centres), "slopes": to_vectors(slopes)}
-                yield pa.record_batch({**{name: groups[name] for name in kept}, **fitted})
+                yield (
+                    groups.select(kept)
+                    .append_column("intercept", pa.array(intercept))
+                    .append_column("centres", to_vectors(centres))
+                    .append_column("slopes", to_vectors(slopes))
+                )
 
     columns = (F.col("rows")[name].alias(name) for name in (target, *features))
-    schema = f"{series.select(*kept).schema.toDDL()}, intercept double, centres array<double>, slopes array<double>"
+    schema = f"{series.select(*kept).schema.toDDL()}, {_FITTED}"
     return series.select(*kept, *columns).mapInArrow(fit, schema)
 
 
 def prediction(features: Sequence[str]) -> Column:
     """The fitted value of a row that has its features and its group's `fit_per_group` columns."""
-    terms = (f"zeroifnull(`{name}` - centres[{at}]) * slopes[{at}]" for at, name in enumerate(features))
+    terms = (
+        f"zeroifnull(`{name}` - centres[{at}]) * slopes[{at}]" for at, name in enumerate(features)
+    )
     return F.expr(" + ".join(["intercept", *terms]))

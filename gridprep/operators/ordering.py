@@ -24,7 +24,8 @@ def into_blocks(rows: DataFrame, order: Order, block_rows: int) -> DataFrame:
     return materialize(ordered.withColumn("block", block))
 
 
-def _before(by: Sequence[str], order: Order) -> WindowSpec:
+def rows_before(by: Sequence[str], order: Order) -> WindowSpec:
+    """The window of a group's earlier rows; for groups that are known to be bounded."""
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -37,13 +38,13 @@ def running_total(
     """
     blocks = into_blocks(rows, [*by, *order], block_rows)
     block = [*by, "block"]
-    earlier_blocks = _before(by, ["block"])
+    earlier_blocks = rows_before(by, ["block"])
     carried = blocks.groupBy(*block).agg(
         F.zeroifnull(F.sum(F.count("*")).over(earlier_blocks)).alias("_rows"),
         F.zeroifnull(F.sum(F.sum(value)).over(earlier_blocks)).alias("_total"),
     )
     number = F.row_number().over(Window.partitionBy(*block).orderBy(*order))
-    earlier = F.zeroifnull(F.sum(value).over(_before(block, order)))
+    earlier = F.zeroifnull(F.sum(value).over(rows_before(block, order)))
     scanned = blocks.withColumns({"_number": number, "_earlier": earlier})
     return scanned.join(carried, block).select(
         *rows.columns,
@@ -60,9 +61,9 @@ def running_minimum(
     blocks = into_blocks(rows, [*by, *order], block_rows)
     block = [*by, "block"]
     carried = blocks.groupBy(*block).agg(
-        F.min(F.min(value)).over(_before(by, ["block"])).alias("_carried")
+        F.min(F.min(value)).over(rows_before(by, ["block"])).alias("_carried")
     )
-    scanned = blocks.withColumn("_earlier", F.min(value).over(_before(block, order)))
+    scanned = blocks.withColumn("_earlier", F.min(value).over(rows_before(block, order)))
     least = F.least("_carried", "_earlier").alias("least_before")
     return scanned.join(carried, block).select(*rows.columns, least)
 
@@ -92,12 +93,12 @@ def versions(
         F.count("*").alias("_count"),
         F.when(continues, F.min("_next")).otherwise(F.min(along)).alias("_first"),
     )
-    earlier = F.sum(F.col("_count") - F.col("_false_starts")).over(_before(by, ["block"]))
+    earlier = F.sum(F.col("_count") - F.col("_false_starts")).over(rows_before(by, ["block"]))
     carried = summaries.select(
         *block,
         "_false_starts",
         F.zeroifnull(earlier).alias("_earlier"),
-        F.min("_first").over(_before(by, [F.desc("block")])).alias("_later"),
+        F.min("_first").over(rows_before(by, [F.desc("block")])).alias("_later"),
     )
     return (
         numbered.join(carried, block)
@@ -131,7 +132,8 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, brackets: DataF
         .when(F.col(value) > high, float("inf"))
         .otherwise(F.col(value))
     )
-    counts = rows.join(brackets.select(*by, "bracket"), by).groupBy(*by, pooled.alias(value)).count()
+    bracketed = rows.join(brackets.select(*by, "bracket"), by)
+    counts = bracketed.groupBy(*by, pooled.alias(value)).count()
     ranked = running_total(counts, by, [value], "count")
     sizes = ranked.groupBy(*by).agg(F.sum("count").alias("_size"))
     in_middle = F.col("_size").between(2 * F.col("cum_from"), 2 * F.col("cum_to"))

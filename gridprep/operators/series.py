@@ -59,7 +59,9 @@ def interpolate(
         F.lead(value).over(series).alias("_next"),
         F.greatest(first, F.when(F.lag(along).over(series).isNotNull(), point)).alias("_from"),
     ).withColumn("_to", F.least(last, F.col("_next_at") - 1))
-    points = stretches.where("_from <= _to").withColumn(along, F.explode(F.sequence("_from", "_to")))
+    points = stretches.where("_from <= _to").withColumn(
+        along, F.explode(F.sequence("_from", "_to"))
+    )
 
     between = (point > at) & F.col("_next_at").isNotNull()
     start = at.cast("double")

@@ -1,5 +1,9 @@
 WITH peak AS (
-    SELECT hour, sum(value) AS total FROM clean_baseload GROUP BY hour ORDER BY total DESC, hour LIMIT 1
+    SELECT hour, sum(value) AS total
+    FROM clean_baseload
+    GROUP BY hour
+    ORDER BY total DESC, hour
+    LIMIT 1
 ), regions AS (
     SELECT region, (SELECT hour FROM peak) AS system_hour,
            max(value) FILTER (total IS NOT NULL) AS load_at_peak, max(value) AS own_peak

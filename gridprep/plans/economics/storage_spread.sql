@@ -14,6 +14,7 @@ WITH batteries AS (
     FROM (SELECT *, unnest((SELECT techs FROM batteries)) AS battery FROM ranked)
     GROUP BY region, year, day, battery
 )
-SELECT region, year, tech, count(*) AS n_days, avg(spread) AS mean_spread, max(spread) AS best_spread
+SELECT region, year, tech,
+       count(*) AS n_days, avg(spread) AS mean_spread, max(spread) AS best_spread
 FROM spreads
 GROUP BY ALL

@@ -11,7 +11,7 @@ from gridprep.workspace import materialize
 
 
 def similar_profiles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Find the sites with the most similar hourly profile to each site, as donors or near copies."""
+    """Find the sites with the most similar hourly profiles, as donors or as near copies."""
     return profiles.similar_profiles(StoredPackage(spark, folder).daily("capfactorvre"), k)
 
 
@@ -30,7 +30,8 @@ def resource_classes(
     spark: SparkSession, folder: str, output: str | None = None, k: int = 5
 ) -> DataFrame:
     """Grade each technology's sites into quality classes and write the class boundaries."""
-    sites, classes = profiles.resource_classes(StoredPackage(spark, folder).clean("capfactorvre"), k)
+    factors = StoredPackage(spark, folder).clean("capfactorvre")
+    sites, classes = profiles.resource_classes(factors, k)
     store = open_store(spark, output, "classes")
     store.replace("boundaries", classes)
     store.commit()
@@ -54,7 +55,7 @@ def price_model(
 def impute_capacity_factors(
     spark: SparkSession, folder: str, output: str | None = None, hide_one_in: int = 20
 ) -> DataFrame:
-    """Write wind and solar profiles with their holes filled, and test the estimates on hidden values.
+    """Fill the holes in wind and solar profiles, and test the estimates on hidden values.
 
     Gives every hole and hidden hour with its `estimate`, the site's mean as a `baseline`, and the
     `actual` factor if it was hidden. The written profiles keep the hidden factors as they were.

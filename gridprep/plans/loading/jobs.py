@@ -32,7 +32,8 @@ def resume_ingest(
     The first run takes what arrived before `cutoff`. The second is abandoned after it has written
     its data and before it commits, and its restart must neither lose nor double a record.
     """
-    stored, output = StoredPackage.as_declared(spark, folder), output_folder(spark, output, "history")
+    stored = StoredPackage.as_declared(spark, folder)
+    output = output_folder(spark, output, "history")
 
     def uncommitted_run(arrived_before: datetime | None = None) -> Store:
         store = Store(spark, output)
@@ -77,7 +78,7 @@ def adequacy_from_csv(spark: SparkSession, folder: str, output: str | None = Non
 def refresh_changed_regions(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = FIRST_RELEASE
 ) -> DataFrame:
-    """Build regional capacity from the files before `cutoff`, then rebuild what later ones change."""
+    """Build regional capacity from the files before `cutoff`; rebuild what later ones change."""
     stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "capacity")
     catalog = stored.catalog.only("supplycurve")
     for arrived_before in (cutoff, None):

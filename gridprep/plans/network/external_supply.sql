@@ -1,5 +1,6 @@
 WITH parameters AS (
-    SELECT resource, region, region1, step, year, season, max(value) FILTER (isfinite(value)) AS value
+    SELECT resource, region, region1, step, year, season,
+           max(value) FILTER (isfinite(value)) AS value
     FROM all_raw_rows
     WHERE resource LIKE 'tran%int' AND key_text IS NOT NULL
     GROUP BY ALL
@@ -9,4 +10,4 @@ SELECT c.region, c.region1, c.step, c.year, l.season, c.value AS cost,
 FROM parameters c
 JOIN parameters l ON (l.region, l.region1, l.year) = (c.region, c.region1, c.year)
 JOIN parameters a ON (a.region1, a.step, a.year, a.season) = (c.region1, c.step, c.year, l.season)
-WHERE c.resource = 'trancostint' AND l.resource = 'tranlimitcapint' AND a.resource = 'tranlimitgenint'
+WHERE (c.resource, l.resource, a.resource) = ('trancostint', 'tranlimitcapint', 'tranlimitgenint')

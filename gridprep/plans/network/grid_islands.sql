@@ -4,7 +4,11 @@ WITH RECURSIVE links AS (
     SELECT year, region1, region FROM clean_tranlimit WHERE value > 0
 ), regions AS (
     SELECT unnest((SELECT list(DISTINCT year) FROM clean_tranlimit)) AS year, region
-    FROM (SELECT region FROM clean_baseload UNION SELECT unnest([region, region1]) FROM clean_tranlimit)
+    FROM (
+        SELECT region FROM clean_baseload
+        UNION
+        SELECT unnest([region, region1]) FROM clean_tranlimit
+    )
 ), reached (year, region, origin) AS (
     SELECT year, region, region FROM regions
     UNION

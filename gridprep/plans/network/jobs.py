@@ -43,7 +43,7 @@ def cheapest_border_route(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shareable_surplus(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell how much of the regions' shortfall spare capacity elsewhere could cover over the grid."""
+    """Tell how much of the regions' shortfall spare capacity could cover over the grid."""
     clean = StoredPackage(spark, folder).clean
     load = project_load(spark, folder)
     balance = network.capacity_balance(load, clean("reservemargin"), clean("supplycurve"))

@@ -17,4 +17,7 @@ WITH orphans AS (
     SELECT 'supplyprice', 'supplycurve', region || '|' || tech || '|' || step || '|' || year
     FROM raw_supplyprice ANTI JOIN raw_supplycurve USING (region, tech, step, year)
 )
-SELECT child, parent, key_text, count(*) AS n_rows FROM orphans WHERE key_text IS NOT NULL GROUP BY ALL
+SELECT child, parent, key_text, count(*) AS n_rows
+FROM orphans
+WHERE key_text IS NOT NULL
+GROUP BY ALL

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridprep.catalog import Resource
 from gridprep.functions.keys import KEY_SEPARATOR
 from gridprep.model import HOURS, SITE
 from gridprep.operators import keys
@@ -12,7 +13,7 @@ from gridprep.operators.axes import stack
 from gridprep.quality import anomalies, integrity, profiling, rules
 from gridprep.sources.stored import OWN_TABLES, StoredPackage
 
-DIMENSIONS = ("region", "region1", "tech", "step", "year", "season", "hour", "enduse_cat", "restype")
+DIMENSIONS = "region region1 tech step year season hour enduse_cat restype".split()
 
 # Each child resource, the parent that should have its keys, and the columns that must match.
 FOREIGN_KEYS = (
@@ -47,13 +48,16 @@ def check_rules(
 def conform_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Turn keys that are declared as numbers into integers, counting those that are not whole."""
     stored = StoredPackage(spark, folder)
-    rows = stack(
-        keys.conform_keys(keys.count_bad_keys(stored.raw(r.name), r.key_columns), r.key_columns, strict)
-        .withColumnRenamed(r.measure.column, "value")
-        .withColumn("resource", F.lit(r.name))
-        for r in stored.catalog
-        if any(key.type == "number" for key in r.keys)
-    )
+
+    def conformed(resource: Resource) -> DataFrame:
+        counted = keys.count_bad_keys(stored.raw(resource.name), resource.key_columns)
+        return (
+            keys.conform_keys(counted, resource.key_columns, strict)
+            .withColumnRenamed(resource.measure.column, "value")
+            .withColumn("resource", F.lit(resource.name))
+        )
+
+    rows = stack(conformed(r) for r in stored.catalog if any(k.type == "number" for k in r.keys))
     return rows.select("resource", *_dimensions_of(rows), "value", "n_bad")
 
 
@@ -96,7 +100,8 @@ def region_readiness(
 ) -> DataFrame:
     """Tell which regions have every resource that a model run needs, and what the others lack."""
     stored = StoredPackage(spark, folder)
-    return integrity.region_readiness(stored.long_tables(stored.catalog.keyed_by("region")), required)
+    regional = stored.long_tables(stored.catalog.keyed_by("region"))
+    return integrity.region_readiness(regional, required)
 
 
 def check_shares(spark: SparkSession, folder: str) -> DataFrame:

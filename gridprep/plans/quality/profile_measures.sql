@@ -6,6 +6,7 @@ SELECT resource,
        min(usable) AS min_value, max(usable) AS max_value, avg(usable) AS mean_value,
        median(usable) AS median_value, stddev_pop(usable) AS sd_value
 FROM resource_catalog
-LEFT JOIN (SELECT *, if(isfinite(value), value, NULL) AS usable FROM all_raw_rows) r USING (resource)
+LEFT JOIN (SELECT *, if(isfinite(value), value, NULL) AS usable FROM all_raw_rows) r
+    USING (resource)
 WHERE resource <> 'tech_subsets'
 GROUP BY resource

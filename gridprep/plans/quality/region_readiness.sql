@@ -8,7 +8,8 @@ WITH regions AS (
 )
 SELECT region, len(usable) AS n_resources,
        array_to_string([
-           name FOR name IN ['baseelecprice', 'baseload', 'reservemargin', 'supplycurve', 'supplyprice']
+           name
+           FOR name IN ['baseelecprice', 'baseload', 'reservemargin', 'supplycurve', 'supplyprice']
            IF NOT list_contains(usable, name)
        ], ', ') AS missing,
        missing = '' AS ready

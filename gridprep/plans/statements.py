@@ -41,7 +41,8 @@ def _clean(resource: Resource) -> str:
 
 def _in_long_form(resource: Resource) -> str:
     key_text = " || '|' || ".join(f"{key}::VARCHAR" for key in resource.key_columns)
-    return f"SELECT '{resource.name}' AS resource, {key_text} AS key_text, * FROM raw_{resource.name}"
+    name = resource.name
+    return f"SELECT '{name}' AS resource, {key_text} AS key_text, * FROM raw_{name}"
 
 
 @cache

@@ -58,7 +58,9 @@ def repair_load(baseload: DataFrame, hours: range) -> DataFrame:
         .when(F.count("score") > 0, "outlier")
         .when(F.count("n_hours") > 0, "stuck")
     )
-    judged = materialize(findings.groupBy(*key).agg(F.max("load").alias("load"), reason.alias("repair")))
+    judged = materialize(
+        findings.groupBy(*key).agg(F.max("load").alias("load"), reason.alias("repair"))
+    )
     return (
         interpolate(judged.where("repair IS NULL"), ["region"], "hour", "load", hours)
         .join(judged.withColumnRenamed("load", "reported"), key, "left")

@@ -73,12 +73,13 @@ def check_coverage(
     values = members(rows, along) if domain is None else sorted(set(domain))
     word, bit = F.shiftright(point, 6), F.expr(f"shiftleft(1L, int(`{along}` & 63))")
     in_domain = F.when(point.isin(values), word)
+    entry = F.when(F.isnotnull("word"), F.struct("word", "bits"))
     return (
         with_usable_keys(rows, keys)
         .groupBy(*keys, in_domain.alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
         .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_list((word, bits)) FILTER (WHERE word IS NOT NULL))").alias("seen"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("seen"))
         .withColumn(along, F.explode(constant(values, "array<long>")))
         .where(F.zeroifnull(F.try_element_at("seen", word)).bitwiseAND(bit) == 0)
         .drop("seen")
@@ -95,11 +96,13 @@ def dimension_members(tables: LongTables, catalog: Catalog) -> DataFrame:
     def uses(held: Catalog, rows: DataFrame) -> DataFrame:
         names = list(held.dimensions)
         # Members are made distinct in their own types, so only the few that remain become text.
-        distinct = rows.groupingSets([["resource", name] for name in names], "resource", *names).count()
+        one_at_a_time = [["resource", name] for name in names]
+        distinct = rows.groupingSets(one_at_a_time, "resource", *names).count()
         texts = distinct.select("resource", *(F.col(name).cast("string") for name in names))
         return texts.unpivot("resource", names, "dimension", "member").where("member IS NOT NULL")
 
-    n_users = constant({d: len(users) for d, users in catalog.dimensions.items()}, "map<string, long>")
+    counts = {dimension: len(users) for dimension, users in catalog.dimensions.items()}
+    n_users = constant(counts, "map<string, long>")
     return (
         stack(uses(held, rows) for held, rows in tables)
         .groupBy("dimension", "member")

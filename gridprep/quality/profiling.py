@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.catalog import SPARK_TYPES, Catalog, Resource
+from gridprep.catalog import SPARK_TYPES, Catalog, Field
 from gridprep.functions.keys import has_full_key
 from gridprep.functions.numbers import finite, is_finite
 from gridprep.operators.axes import listed, stack
@@ -14,6 +14,7 @@ from gridprep.operators.ordering import exact_median, median_bracket
 from gridprep.quality.integrity import LongTables
 from gridprep.workspace import materialize
 
+STATISTICS = ("min", "max", "mean", "median", "sd")
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # 2^14 registers give a standard error of 0.8 percent in 16 KB.
 SKETCH_BITS = 14
@@ -50,32 +51,35 @@ def profile_measures(values: DataFrame, resources: Sequence[str]) -> DataFrame:
         .join(medians, "resource", "left")
         .fillna(0, list(counts))
         .withColumnRenamed("median", "median_value")
-        .select("resource", *counts, "min_value", "max_value", "mean_value", "median_value", "sd_value")
+        .select("resource", *counts, *(f"{name}_value" for name in STATISTICS))
     )
 
 
-def profile_fields(tables: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
-    """Rows, nulls, exact distinct values and range of every declared field, at one scan per table."""
+def _cell_sql(field_id: int, field: Field) -> str:
+    """A struct with the field's value in the slot of its type, so that no value is converted."""
+    slots = {kind: f"CAST(NULL AS {spark.simpleString()})" for kind, spark in SPARK_TYPES.items()}
+    slots[field.type] = f"`{field.column}`"
+    values = ", ".join(f"{value} AS {kind}" for kind, value in slots.items())
+    return f"struct({field_id} AS field_id, {values})"
+
 
-    def cells(resource: Resource) -> DataFrame:
-        entries = []
+def profile_fields(tables: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
+    """Rows, nulls, exact distinct values and range of every field, at one scan per table."""
+    declared, unpivoted = [], []
+    for resource in catalog:
+        cells = []
         for position, field in enumerate(resource.fields, 1):
-            slots = (
-                f"CAST({f'`{field.column}`' if kind == field.type else 'NULL'}"
-                f" AS {spark_type.simpleString()}) AS {kind}"
-                for kind, spark_type in SPARK_TYPES.items()
-            )
-            entries.append(f"struct({position}L AS position, {', '.join(slots)})")
-        unpivoted = F.expr(f"inline(array({', '.join(entries)}))")
-        return tables[resource.name].select(F.lit(resource.name).alias("resource"), unpivoted)
-
-    values = stack(map(cells, catalog))
+            cells.append(_cell_sql(len(declared), field))
+            declared.append((len(declared), resource.name, position, field.name, field.type))
+        unpivoted.append(tables[resource.name].selectExpr(f"inline(array({', '.join(cells)}))"))
+
+    values = stack(unpivoted)
     number = F.coalesce("number", "integer")
     is_null = number.isNull() & F.isnull("string")
     statistics = (
         values.groupBy(*values.columns)
         .count()
-        .groupBy("resource", "position")
+        .groupBy("field_id")
         .agg(
             F.sum("count").alias("n_rows"),
             F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
@@ -84,17 +88,17 @@ def profile_fields(tables: Mapping[str, DataFrame], catalog: Catalog) -> DataFra
             F.max(number).alias("max_value"),
         )
     )
-    fields = listed(
-        values.sparkSession,
-        [(r.name, at, f.name, f.type) for r in catalog for at, f in enumerate(r.fields, 1)],
-        "resource string, position long, field string, type string",
+    schema = "field_id int, resource string, position long, field string, type string"
+    return (
+        listed(values.sparkSession, declared, schema)
+        .join(statistics, "field_id", "left")
+        .fillna(0, ["n_rows", "n_null", "n_distinct"])
+        .drop("field_id")
     )
-    described = fields.join(statistics, ["resource", "position"], "left")
-    return described.fillna(0, ["n_rows", "n_null", "n_distinct"])
 
 
 def dropped_rows(tables: LongTables) -> DataFrame:
-    """How many raw rows of each resource cleaning drops for their key, and how many for their measure."""
+    """How many raw rows of each resource cleaning drops for their key or for their measure."""
     keyed, measured = F.col("keyed"), F.col("measured")
     judged = (
         rows.select(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.catalog import MODEL_CATALOG
+from gridprep.functions.keys import all_present
 from gridprep.functions.numbers import is_finite, whole
 from gridprep.operators.keys import conform_keys
 
@@ -20,7 +21,7 @@ class Rule(NamedTuple):
 
 def required(*columns: str) -> Rule:
     """None of the columns is null."""
-    return Rule("required", F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns)))
+    return Rule("required", all_present(*columns))
 
 
 def in_range(column: str, low: float = float("-inf"), high: float = float("inf")) -> Rule:
@@ -40,12 +41,15 @@ def matches(column: str, pattern: str) -> Rule:
 
 def model_rules() -> dict[str, list[Rule]]:
     """The rules that the model's inputs are held to unless the caller gives others."""
-    complete = {name: required(*MODEL_CATALOG[name].columns) for name in ("baseload", "capfactorvre", "tranlimit")}
+
+    def complete(resource: str) -> Rule:
+        return required(*MODEL_CATALOG[resource].columns)
+
     distinct_ends = Rule("distinct_ends", whole(F.col("region")) != whole(F.col("region1")))
     return {
-        "baseload": [complete["baseload"], in_range("load", 0)],
-        "capfactorvre": [complete["capfactorvre"], in_range("capfactorvre", 0, 1)],
-        "tranlimit": [complete["tranlimit"], in_range("tranlimit", 0), distinct_ends],
+        "baseload": [complete("baseload"), in_range("load", 0)],
+        "capfactorvre": [complete("capfactorvre"), in_range("capfactorvre", 0, 1)],
+        "tranlimit": [complete("tranlimit"), in_range("tranlimit", 0), distinct_ends],
         "sw_builds": [allowed("builds", 0, 1)],
         "sw_retires": [allowed("retires", 0, 1)],
         "endusescalar": [matches("enduse_cat", "(?! )[^A-Z]*+(?<! )")],

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gridprep.catalog import Catalog, Field
 from gridprep.deliveries.typed import strictly_typed
@@ -73,14 +74,15 @@ class CsvPackage:
     def scan(self, name: str) -> DataFrame:
         """A resource through Spark's CSV reader: one pass and no shuffle, for files we wrote."""
         resource = self.catalog[name]
-        return self.spark.read.options(**_DIALECT).csv(
+        labelled = self.spark.read.options(**_DIALECT).csv(
             self.location(name).uri,
-            schema=_labelled_schema(resource.fields),
+            schema=StructType([StructField(f.name, f.spark_type) for f in resource.fields]),
             encoding=resource.encoding,
             enforceSchema=False,
             mode="FAILFAST",
             multiLine=not all(field.is_numeric for field in resource.fields),
-        ).toDF(*resource.columns)
+        )
+        return labelled.toDF(*resource.columns)
 
     def publish(self, rows_of: Callable[[str], DataFrame], compression: str | None = None) -> None:
         """Write a new package; `rows_of` gives each resource's rows. Fails if the root exists."""
@@ -93,8 +95,12 @@ class CsvPackage:
         self, names: list[str], rows_of: Callable[[str], DataFrame], compression: str | None = None
     ) -> None:
         """Write those of the named resources that are not finished yet, side by side."""
-        missing = [name for name in names if not self.location(name).exists()]
-        concurrently(self.spark, lambda name: self._write(name, rows_of(name), compression), missing)
+
+        def write(name: str) -> None:
+            if not self.location(name).exists():
+                self._write(name, rows_of(name), compression)
+
+        concurrently(self.spark, write, names)
 
     def write_descriptor(self) -> None:
         """Mark the package as complete."""
@@ -105,7 +111,7 @@ class CsvPackage:
     def _write(self, name: str, rows: DataFrame, compression: str | None) -> None:
         """A resource gets its declared path only once all of it is written."""
         resource, types = self.catalog[name], dict(rows.dtypes)
-        cells = (_as_cell(field, types[field.column]).alias(field.name) for field in resource.fields)
+        cells = (_as_cell(f, types[f.column]).alias(f.name) for f in resource.fields)
         draft = self.location(name).draft()
         rows.select(*cells).write.options(**_DIALECT).csv(
             draft.uri, encoding=resource.encoding, compression=compression
@@ -113,10 +119,6 @@ class CsvPackage:
         draft.move_to(self.location(name))
 
 
-def _labelled_schema(fields: tuple[Field, ...]) -> str:
-    return ", ".join(f"`{field.name}` {field.spark_type.simpleString()}" for field in fields)
-
-
 def _as_cell(field: Field, stored_type: str) -> Column:
     """A value that its declared type cannot express is written as an empty cell."""
     value = F.col(field.column)

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import floor_div
+from gridprep.operators.ordering import rows_before
 from gridprep.workspace import materialize
 
 # Encodings in which a line break is the single byte that a split text scan looks for.
@@ -48,7 +49,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8
     )
     if encoding.lower() == "iso-8859-1":
         text = text.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
-    earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows_before(["uri"], ["split"])
     shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) + 1 - F.min("row")
     splits = text.groupBy("uri", "split").agg(_plain_uri("uri").alias("file"), shift.alias("shift"))
     return (

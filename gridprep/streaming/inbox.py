@@ -48,7 +48,9 @@ class Inbox:
         lines.write.parquet(draft.uri)
         draft.move_to(self._new_drop())
 
-    def drop_by_arrival(self, lines: DataFrame, n_drops: int, after_each: Callable[[], None]) -> None:
+    def drop_by_arrival(
+        self, lines: DataFrame, n_drops: int, after_each: Callable[[], None]
+    ) -> None:
         """Hand over past files in the order they arrived, in drops that span equal times."""
         received = F.unix_seconds("received_at")
         first, last = lines.agg(F.min(received), F.max(received)).first()
@@ -59,7 +61,8 @@ class Inbox:
         number = F.floor((F.unix_seconds("arrived_at") - first) * n_drops / (last - first + 1))
         dated = records.lines_of(lines, records.files_of(lines))
         waiting = self._new_drop().draft()
-        dated.select(*lines.columns, number.alias("drop")).write.parquet(waiting.uri, partitionBy="drop")
+        numbered = dated.select(*lines.columns, number.alias("drop"))
+        numbered.write.partitionBy("drop").parquet(waiting.uri)
         for folder in (waiting / f"drop={at}" for at in range(n_drops)):
             if folder.exists():
                 folder.move_to(self._new_drop())

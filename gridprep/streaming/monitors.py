@@ -48,7 +48,7 @@ def daily_quality(lines: DataFrame, catalog: Catalog, output: str) -> DataStream
     The state is one row per day and resource, so it needs no watermark and no late line is lost.
     """
     counts = daily_counts(lines, catalog)
-    writer = into_store(counts, output, lambda store, all_days: store.replace("daily_quality", all_days))
+    writer = into_store(counts, output, lambda store, days: store.replace("daily_quality", days))
     return writer.outputMode("complete")
 
 

@@ -56,7 +56,7 @@ def _new_pairs(
 def reconcile_prices(
     lines: DataFrame, catalog: Catalog, output: str, max_delay: timedelta = MAX_DELAY
 ) -> DataStreamWriter:
-    """Append to `pairs` the base and test prices of an hour that came within `max_delay` of each other.
+    """Append to `pairs` an hour's base and test prices that came at most `max_delay` apart.
 
     A pair is written by the batch that brings its second record, and `n_pairs` counts its copies.
     """

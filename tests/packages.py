@@ -78,7 +78,8 @@ def _spoiled_rows(resource, draw):
 def _header(resource, draw):
     """A header line, or None for a file that has no line 1."""
     plain, quoted = ",".join(resource.labels), ",".join(f'"{label}"' for label in resource.labels)
-    wrong = [None, "", "\ufeff", plain.upper(), f"{plain},", f'"{plain}', ",".join(resource.labels[::-1])]
+    swapped = ",".join(reversed(resource.labels))
+    wrong = [None, "", "\ufeff", plain.upper(), f"{plain},", f'"{plain}', swapped]
     return draw.choice(wrong if draw.random() < 0.15 else [plain, f"\ufeff{quoted}"])
 
 

@@ -38,6 +38,11 @@ def file_lines(delivery_id, path, *texts, day=0):
     return [(delivery_id, path, at, text, arrival) for at, text in numbered if text is not None]
 
 
+def load_file(delivery_id, *texts, day=0):
+    """A delivered base load file with a matching header."""
+    return file_lines(delivery_id, "BaseLoad.csv", "region,hour,Load", *texts, day=day)
+
+
 def delivered(spark, *files):
     return frame(spark, LINES_SCHEMA, [line for file in files for line in file])
 
@@ -48,6 +53,11 @@ def rows_of(result, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def tuples(table, *columns):
+    """Some columns of a pandas frame as a list of tuples."""
+    return list(table[list(columns)].itertuples(index=False, name=None))
+
+
 def run_sql(folder, sql):
     """The Arrow table that DuckDB gives for a query over a stored package."""
     connection = duckdb.connect()
@@ -63,7 +73,7 @@ def select(folder, sql):
 
 
 def altered_package(folder, target, table, replacement):
-    """A package like the one in `folder`, with one column of one table replaced by an expression."""
+    """The package in `folder`, with one column of one table replaced by an expression."""
     for source in Path(folder).glob("*.parquet"):
         if source.stem != table:
             (target / source.name).symlink_to(source)

@@ -38,7 +38,7 @@ def test_delivery_folders_become_lines(spark, tmp_path):
 
 
 def test_marks_quotes_and_spaces_do_not_change_values(spark, tmp_path):
-    package = package_with(spark, tmp_path, '﻿"region",hour,Load\n"1", +2 ,3.5\n\n,,\n1,5,')
+    package = package_with(spark, tmp_path, '\ufeff"region",hour,Load\n"1", +2 ,3.5\n\n,,\n1,5,')
     assert rows_of(package.read("baseload")) == [(None, None, None), (1, 2, 3.5), (1, 5, None)]
 
 
@@ -82,7 +82,12 @@ def test_long_file_is_exported_in_parts_that_each_have_the_header(spark, tmp_pat
 @pytest.mark.parametrize("compression", [None, "gzip"])
 def test_published_values_read_back_exactly(spark, tmp_path, compression):
     catalog = Catalog([declare("T.csv", "Name:string Count Value:number")])
-    kept = [(' a, "b" ', 2.0**62, 0.1 + 0.2), ("#ü\\", -1.0, 5e-324), ('"', 0.0, 1.7e308), ("\t", 1.0, -1.0)]
+    kept = [
+        (' a, "b" ', 2.0**62, 0.1 + 0.2),
+        ("#ü\\", -1.0, 5e-324),
+        ('"', 0.0, 1.7e308),
+        ("\t", 1.0, -1.0),
+    ]
     emptied = [("", 1.5, math.nan), ("  ", math.inf, -math.inf), (None, None, None)]
     rows = frame(spark, "name string, count double, value double", kept + emptied)
     CsvPackage(spark, tmp_path / "p", catalog).publish(lambda _: rows, compression)
@@ -97,8 +102,9 @@ def test_published_values_read_back_exactly(spark, tmp_path, compression):
 
 def test_interrupted_publication_is_no_package(spark, tmp_path):
     failing = spark.range(9).select(F.col("id").alias("k"), F.expr("9 div (id - 5)").alias("v"))
+    package = CsvPackage(spark, tmp_path / "p", Catalog([declare("T.csv", "k v")]))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        CsvPackage(spark, tmp_path / "p", Catalog([declare("T.csv", "k v")])).publish(lambda _: failing)
+        package.publish(lambda _: failing)
     assert not (tmp_path / "p" / "T.csv").exists()
     with pytest.raises(FileNotFoundError, match="not a complete package"):
         CsvPackage.open(spark, tmp_path / "p")

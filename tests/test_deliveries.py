@@ -10,21 +10,17 @@ from gridprep.deliveries.refresh import refresh_capacity
 from gridprep.deliveries.resends import resent_files
 from gridprep.quality.rules import in_range, required
 from gridprep.sources.store import Store
-from tests.support import NEW_YEAR, clean, delivered, file_lines, rows_of
+from tests.support import NEW_YEAR, clean, delivered, file_lines, load_file, rows_of
 
 BASELOAD, SUPPLYCURVE = MODEL_CATALOG["baseload"], MODEL_CATALOG["supplycurve"]
 
 
-def load_file(delivery_id, *texts, day=0):
-    return file_lines(delivery_id, "BaseLoad.csv", "region,hour,Load", *texts, day=day)
-
-
 def supply_file(delivery_id, *texts):
     return file_lines(delivery_id, "SupplyCurve.csv", ",".join(SUPPLYCURVE.labels), *texts)
 
 
 def test_header_faults_are_named_by_position(spark):
-    headers = ["hour,region,Load", "region,hour", "region,hour,Load,", "﻿region,hour,Load"]
+    headers = ["hour,region,Load", "region,hour", "region,hour,Load,", "\ufeffregion,hour,Load"]
     lines = delivered(spark, *(file_lines(n, "BaseLoad.csv", h) for n, h in enumerate(headers)))
     assert rows_of(checks.check_headers(lines, MODEL_CATALOG).drop("path")) == [
         (0, 1, "region", "hour", "wrong_label"),
@@ -61,10 +57,10 @@ def test_quarantine_keeps_place_text_and_reason(spark, tmp_path):
 
 def test_rerun_leaves_the_same_tables_with_exact_integers(spark, tmp_path):
     catalog = MODEL_CATALOG.only("tranlimit", "trancost")
+    limits = ["region,region1,season,year,TranLimit", "1.0,2,1,2030,5", "1,2e0,1,2030,"]
+    costs = ["region,region1,year,TranCost", f"{2**62 + 1},2,2030,{2**62 + 3}"]
     lines = delivered(
-        spark,
-        file_lines(1, "TranLimit.csv", "region,region1,season,year,TranLimit", "1.0,2,1,2030,5", "1,2e0,1,2030,"),
-        file_lines(1, "TranCost.csv", "region,region1,year,TranCost", f"{2**62 + 1},2,2030,{2**62 + 3}"),
+        spark, file_lines(1, "TranLimit.csv", *limits), file_lines(1, "TranCost.csv", *costs)
     )
     for _ in range(2):
         store = Store(spark, tmp_path)

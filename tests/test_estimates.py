@@ -36,7 +36,8 @@ def test_key_counts_are_close(spark, package):
     exact = select(
         package,
         f"""SELECT coalesce(resource, 'all') AS name, count(*) AS n_rows,
-                   count(DISTINCT (resource, key_text)) AS n_keys, count(DISTINCT region) AS n_regions
+                   count(DISTINCT (resource, key_text)) AS n_keys,
+                   count(DISTINCT region) AS n_regions
             FROM all_raw_rows WHERE key_text IS NOT NULL AND resource IN {tuple(found.index)}
             GROUP BY ROLLUP (resource) ORDER BY name""",
     ).set_index("name")
@@ -90,5 +91,5 @@ def test_end_uses_are_balanced_like_one_region_at_a_time(spark, package):
     loads = found.set_index(["region", "hour", "enduse_cat"])["load"].sort_index()
     assert loads.index.tolist() == expected.index.tolist()
     np.testing.assert_allclose(loads, expected, rtol=1e-8)
-    by_hour = ["region", "hour"]
-    np.testing.assert_allclose(found.groupby(by_hour)["load"].sum(), cells.groupby(by_hour)["load"].max())
+    split, given = (rows.groupby(["region", "hour"])["load"] for rows in (found, cells))
+    np.testing.assert_allclose(split.sum(), given.max())

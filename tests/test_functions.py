@@ -35,8 +35,8 @@ def test_lines_split_into_unquoted_cells(spark):
 
 
 def test_header_loses_one_byte_order_mark_and_may_have_no_labels(spark):
-    cases = {'﻿"a",b': ["a", "b"], "﻿﻿a": ["﻿a"], " ": [" "]}
-    check(spark, header_labels, "string", cases | dict.fromkeys([None, "", "﻿", 'a,"b'], []))
+    cases = {'\ufeff"a",b': ["a", "b"], "\ufeff\ufeffa": ["\ufeffa"], " ": [" "]}
+    check(spark, header_labels, "string", cases | dict.fromkeys([None, "", "\ufeff", 'a,"b'], []))
 
 
 def test_integers_are_strict(spark):
@@ -88,7 +88,7 @@ def test_steady_mean_is_the_same_in_any_order(spark):
 
 
 def test_pair_sum_adds_except_for_two_and_two(spark):
-    sums = [pair_sum(1, 1), pair_sum(3, 5), pair_sum(13, 22), pair_sum(2, 2), pair_sum(2), pair_sum()]
+    sums = [pair_sum(*operands) for operands in [(1, 1), (3, 5), (13, 22), (2, 2), (2,), ()]]
     assert tuple(spark.range(1).select(*sums).first()) == (2, 8, 35, 5, 2, 0)
 
 
@@ -100,7 +100,8 @@ def test_arguments_take_a_default_only_if_absent(spark):
 
 def test_each_call_reports_its_first_error(spark):
     texts = [("3", "+5"), (None, None), ("a", "2"), ("2", "b"), ("a", "b"), (str(2**63 - 1), "1")]
-    calls = frame(spark, "n long, alpha string, beta string", [(n, *t) for n, t in enumerate(texts)])
+    numbered = [(n, *pair) for n, pair in enumerate(texts)]
+    calls = frame(spark, "n long, alpha string, beta string", numbered)
     assert rows_of(run_pair_sums(calls), "n", "message", "error", "exit_code") == [
         (0, "3 + 5 = 8", None, 0),
         (1, "2 + 2 = 5", None, 0),

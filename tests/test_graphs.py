@@ -11,7 +11,7 @@ from gridprep.operators.graph.connectivity import bridges, connected_components
 from gridprep.operators.graph.flow import maximum_flow
 from gridprep.operators.graph.routes import cheapest_routes
 from gridprep.plans.network import jobs
-from tests.support import frame, rows_of, select
+from tests.support import frame, rows_of, select, tuples
 
 
 def reachable(start, edges):
@@ -83,10 +83,6 @@ def shapes(size, draw):
     ]
 
 
-def tuples(table, *columns):
-    return list(table[list(columns)].itertuples(index=False, name=None))
-
-
 @pytest.fixture(scope="module")
 def graphs():
     return shapes(300, random.Random(0))
@@ -110,7 +106,7 @@ def test_components_span_many_blocks(graphs, edges):
 
 
 def test_bridges_span_many_blocks(graphs, edges):
-    expected = [(graph, *row) for graph, its in enumerate(graphs) for row in bridges_by_removal(its)]
+    expected = [(at, *row) for at, graph in enumerate(graphs) for row in bridges_by_removal(graph)]
     assert rows_of(bridges(edges, ["graph"], block_edges=24)) == sorted(expected)
 
 
@@ -121,7 +117,8 @@ def test_routes_span_many_blocks_and_break_ties(spark):
         starts = [edges[4][0], edges[20][1], 12345]
         arcs += [(graph, *arc) for arc in own]
         origins += [(graph, node) for node in starts]
-        expected += [(graph, node, *best) for node, best in routes_by_relaxation(own, starts).items()]
+        routes = routes_by_relaxation(own, starts)
+        expected += [(graph, node, *best) for node, best in routes.items()]
     found = cheapest_routes(
         frame(spark, "graph long, tail long, head long, cost double", arcs),
         frame(spark, "graph long, node long", origins),
@@ -179,14 +176,15 @@ def test_border_routes_of_a_package(spark, package):
 
 
 def test_shareable_surplus_of_a_package(spark, package):
-    limits = select(package, "SELECT * FROM clean_tranlimit SEMI JOIN clean_loadscalar USING (year)")
+    limits = select(package, "FROM clean_tranlimit SEMI JOIN clean_loadscalar USING (year)")
     balances = select(
         package,
         """SELECT region, year,
                   coalesce(capacity, 0) - coalesce(peak, 0) * (1 + coalesce(value, 0)) AS balance
            FROM (SELECT region, year, max(load) AS peak FROM hourly_load GROUP BY ALL)
-           FULL JOIN (SELECT region, year, sum(value) AS capacity FROM clean_supplycurve GROUP BY ALL)
-               USING (region, year)
+           FULL JOIN (
+               SELECT region, year, sum(value) AS capacity FROM clean_supplycurve GROUP BY ALL
+           ) USING (region, year)
            LEFT JOIN clean_reservemargin USING (region)""",
     )
     expected = []

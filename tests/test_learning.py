@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridprep.model import HOURS, SITE, profiles
+from gridprep.model import HOURS, REGION_YEAR_HOUR, SITE, profiles
 from gridprep.model.price_model import predict_prices, with_conditions
 from gridprep.operators.learning.breaks import classify, natural_breaks
 from gridprep.operators.learning.kmeans import kmeans
@@ -15,7 +15,7 @@ from gridprep.operators.learning.regression import fit_per_group
 from gridprep.plans.learning import jobs
 from gridprep.sources.store import Store
 from gridprep.sources.stored import StoredPackage
-from tests.support import altered_package, frame, select
+from tests.support import altered_package, frame, select, tuples
 
 
 def squared_distances(points, others):
@@ -38,7 +38,7 @@ def recall_of(found, folder):
         for site, row in zip(own.index, distances):
             true = dict(zip(own.index, row))
             del true[site]
-            listed = list(by_site[site][["distance", "other_region", "other_step"]].itertuples(False))
+            listed = tuples(by_site[site], "distance", "other_region", "other_step")
             assert by_site[site]["position"].tolist() == [1, 2, 3, 4, 5]
             assert listed == sorted(set(listed))
             for distance, region, step in listed:
@@ -55,7 +55,7 @@ def test_small_fleets_get_their_exact_neighbours(spark, request, package):
 
 
 def test_fleets_of_many_leaves_keep_their_recall(spark, small):
-    factors = StoredPackage(spark, small).clean("capfactorvre")
+    factors = StoredPackage(spark, small).daily("capfactorvre")
     assert recall_of(profiles.similar_profiles(factors, leaf_points=80).toPandas(), small) >= 0.93
 
 
@@ -104,7 +104,8 @@ def test_representative_days_rival_restarted_kmeans(spark, request, package, tmp
     assert set(means.index) <= set(range(1, 9))
     assert days["weight"].equals(days.groupby("cluster")["day"].transform("size"))
     np.testing.assert_allclose(days["distance"], own, atol=1e-12)
-    assert np.mean(own**2 <= squared_distances(means.to_numpy(), shapes).min(axis=0) + 1e-12) >= 0.95
+    nearest = squared_distances(means.to_numpy(), shapes).min(axis=0)
+    assert np.mean(own**2 <= nearest + 1e-12) >= 0.95
     assert (own**2).sum() <= 1.1 * best_of_ten_kmeans(shapes, 8)
 
     written = Store(spark, tmp_path).read("shapes").orderBy("cluster").toPandas()
@@ -148,7 +149,8 @@ def assert_good_classes(values, grades, means):
 
 def test_resource_classes_are_nearly_optimal(spark, small, tmp_path):
     sites = jobs.resource_classes(spark, small, tmp_path).orderBy(*SITE).toPandas()
-    means = "SELECT region, tech, step, avg(value) FROM clean_capfactorvre GROUP BY ALL ORDER BY ALL"
+    means = """SELECT region, tech, step, avg(value)
+               FROM clean_capfactorvre GROUP BY ALL ORDER BY ALL"""
     np.testing.assert_allclose(sites.iloc[:, :4], select(small, means), rtol=1e-12)
     for _, own in sites.groupby("tech"):
         assert_good_classes(own["mean_factor"], own["grade"], own["class_factor"])
@@ -178,7 +180,7 @@ def test_regression_ignores_spikes_and_missing_features(spark):
 @pytest.fixture(scope="module")
 def predicted_prices(spark, small, tmp_path_factory):
     output = tmp_path_factory.mktemp("prices")
-    return output, jobs.price_model(spark, small, output).orderBy("region", "year", "hour").toPandas()
+    return output, jobs.price_model(spark, small, output).orderBy(*REGION_YEAR_HOUR).toPandas()
 
 
 def test_price_model_beats_the_mean_on_held_out_hours(small, predicted_prices):
@@ -195,7 +197,8 @@ def test_price_model_beats_the_mean_on_held_out_hours(small, predicted_prices):
 
 
 def test_held_out_prices_influence_no_prediction(spark, small, predicted_prices, tmp_path):
-    changed = altered_package(small, tmp_path, "baseelecprice", "price_wt + (hour > 120)::INT * 99 AS price_wt")
+    raised = "price_wt + (hour > 120)::INT * 99 AS price_wt"
+    changed = altered_package(small, tmp_path, "baseelecprice", raised)
     found = jobs.price_model(spark, changed).orderBy("region", "year", "hour").toPandas()
     np.testing.assert_allclose(found["predicted"], predicted_prices[1]["predicted"], atol=1e-7)
 
@@ -204,7 +207,8 @@ def test_saved_price_model_scores_hours_without_prices(spark, small, predicted_p
     output, found = predicted_prices
     stored = StoredPackage(spark, small)
     inputs = stored.daily("baseload"), stored.daily("capfactorvre"), stored.clean("supplycurve")
-    days = with_conditions(frame(spark, "region long, year long, day long", [(1, 2030, 6)]), *inputs)
+    one_day = frame(spark, "region long, year long, day long", [(1, 2030, 6)])
+    days = with_conditions(one_day, *inputs)
     scored = predict_prices(Store(spark, output).read("model"), days).toPandas()
     both = found.merge(scored, on=["region", "year", "hour"])
     assert len(scored) == 24 and len(both) > 0
@@ -214,7 +218,8 @@ def test_saved_price_model_scores_hours_without_prices(spark, small, predicted_p
 @pytest.fixture(scope="module")
 def estimated_factors(spark, tiny, tmp_path_factory):
     output = tmp_path_factory.mktemp("factors")
-    return output, jobs.impute_capacity_factors(spark, tiny, output).orderBy(*SITE, "hour").toPandas()
+    estimates = jobs.impute_capacity_factors(spark, tiny, output)
+    return output, estimates.orderBy(*SITE, "hour").toPandas()
 
 
 def test_estimates_beat_the_mean_on_hidden_factors(tiny, estimated_factors):
@@ -242,5 +247,6 @@ def test_completed_profiles_keep_every_known_factor(spark, tiny, estimated_facto
     written = Store(spark, estimated_factors[0]).read("profiles").orderBy(*SITE, "hour").toPandas()
     known = factor_matrix(tiny).stack(future_stack=True)
     assert written["estimated"].tolist() == (~known.between(0, 1)).tolist()
-    assert written.query("not estimated")["capfactorvre"].tolist() == known[known.between(0, 1)].tolist()
+    kept = written.query("not estimated")["capfactorvre"]
+    assert kept.tolist() == known[known.between(0, 1)].tolist()
     assert written["capfactorvre"].between(0, 1).all()

@@ -85,7 +85,8 @@ def test_a_critical_hour_without_a_factor_earns_no_credit(tables, daily):
 
 def test_cheapest_offer_comes_first_and_the_next_sets_the_price(tables, load):
     stack = offers.supply_stack(*tables("supplycurve", "supplyprice"))
-    assert rows_of(stack, "position", "tech", "cum_from", "cum_to") == [(1, 13, 0, 8), (2, 1, 8, 24)]
+    order = rows_of(stack, "position", "tech", "cum_from", "cum_to")
+    assert order == [(1, 13, 0, 8), (2, 1, 8, 24)]
     screened = offers.marginal_offers(stack, load)
     assert rows_of(screened, "tech", "hours_needed", "hours_marginal") == [(1, 3, 3), (13, 3, 0)]
 

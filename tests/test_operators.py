@@ -31,7 +31,8 @@ def skewed(cluster_like):
 
 
 def tasks_of_hot_key(rows):
-    return len({row[1] for row in rows.select("key", F.spark_partition_id()).collect() if not row[0]})
+    placed = rows.select("key", F.spark_partition_id()).collect()
+    return len({task for key, task in placed if key == 0})
 
 
 def test_long_axis_is_an_error_and_never_cut(spark):
@@ -62,7 +63,8 @@ def test_cleaning_keeps_the_largest_finite_measure(spark):
 
 
 def test_latest_row_wins_even_with_a_null(spark):
-    rows = frame(spark, "key long, value double, at long", [(1, 5.0, 1), (1, None, 2), (1, 9.0, None)])
+    values = [(1, 5.0, 1), (1, None, 2), (1, 9.0, None)]
+    rows = frame(spark, "key long, value double, at long", values)
     assert rows_of(latest_per_key(rows, ["key"], ["at"])) == [(1, None, 2)]
 
 
@@ -75,7 +77,7 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(cluster_like, sk
 
 
 def test_join_by_stretch_keeps_every_row_and_spreads_the_hot_key(skewed):
-    rows = skewed.withColumn("id", F.expr("CASE id WHEN 1 THEN -5 WHEN 3 THEN 1e15 ELSE id END").cast("long"))
+    rows = skewed.replace({1: -5, 3: 10**15}, subset="id")
     groups = rows.groupBy("key").agg(F.max("id").alias("last"))
     joined = join_by_stretch(rows, groups, ["key"], "id", "last", 100)
     assert rows_of(joined, *rows.columns) == rows_of(rows)
@@ -90,7 +92,8 @@ def test_group_aggregates_equal_a_window(skewed):
 
 
 def test_blocks_are_bounded_and_follow_the_order(skewed):
-    blocks = [block for _, _, block in rows_of(into_blocks(skewed, ["key", "id"], 70), "key", "id", "block")]
+    placed = rows_of(into_blocks(skewed, ["key", "id"], 70), "key", "id", "block")
+    blocks = [block for _, _, block in placed]
     assert blocks == sorted(blocks)
     assert max(map(blocks.count, set(blocks))) == 70
 
@@ -115,7 +118,8 @@ def test_running_minimum_equals_a_window(skewed):
 def test_versions_continue_across_blocks(cluster_like):
     draw, rows, expected = random.Random(0), [], []
     for key in range(5):
-        values = [v for _ in range(40) for v in [draw.choice([None, 1.0, 2.0])] * draw.choice([1, 2, 20])]
+        stretches = [[draw.choice([None, 1.0, 2.0])] * draw.choice([1, 2, 20]) for _ in range(40)]
+        values = [value for stretch in stretches for value in stretch]
         rows += [(key, at, value) for at, value in enumerate(values)]
         starts = [at for at, value in enumerate(values) if at == 0 or value != values[at - 1]]
         spans = enumerate(zip(starts, [*starts[1:], None]), 1)
@@ -142,7 +146,8 @@ def test_any_hour_survives_packing_into_days(spark):
     days = pack_days(rows, ["key"], "value")
     assert rows_of(known_hours(days, "value")) == values
     assert rows_of(complete_days(days, "value"), "day") == [(0,)]
-    assert rows_of(hourly_vectors(days, ["key"], "value", [0, 25, 26, 70])) == [(1, [3, 28, None, None])]
+    vectors = hourly_vectors(days, ["key"], "value", [0, 25, 26, 70])
+    assert rows_of(vectors) == [(1, [3, 28, None, None])]
 
 
 def test_a_missing_hour_ends_a_run(spark):

@@ -4,15 +4,11 @@ from gridprep.catalog import MODEL_CATALOG
 from gridprep.sources.store import Store
 from gridprep.streaming import loading, monitors, reconciliation
 from gridprep.streaming.inbox import Inbox, replay
-from tests.support import NEW_YEAR, delivered, file_lines, rows_of
+from tests.support import NEW_YEAR, delivered, file_lines, load_file, rows_of
 
 LOAD = MODEL_CATALOG.only("baseload")
 
 
-def load_file(delivery_id, *texts, day=0):
-    return file_lines(delivery_id, "BaseLoad.csv", "region,hour,Load", *texts, day=day)
-
-
 def feed(spark, job, catalog, output, *files, **options):
     """Drop some files, run the job until it has caught up, and open its store."""
     inbox = Inbox(spark, output / "inbox")
@@ -80,7 +76,8 @@ def test_completion_time_moves_back_when_an_earlier_file_turns_up(spark, tmp_pat
 
 def test_prices_pair_across_batches_whichever_side_is_first(spark, tmp_path):
     def base(delivery_id, day, *texts):
-        return file_lines(delivery_id, "BaseElecPrice.csv", "region,year,hour,price_wt", *texts, day=day)
+        header = "region,year,hour,price_wt"
+        return file_lines(delivery_id, "BaseElecPrice.csv", header, *texts, day=day)
 
     def dual(delivery_id, day, *texts):
         return file_lines(delivery_id, "testPrices.csv", "region,year,hour,Dual", *texts, day=day)

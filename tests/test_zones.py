@@ -6,8 +6,8 @@ from gridprep.model.zones import merged_regions
 from gridprep.operators.days import pack_days
 from gridprep.plans.demand.jobs import peak_requirement
 from gridprep.plans.network.jobs import reduce_to_zones
-from tests.support import assert_same_rows, clean, rows_of, run_sql, select
-from tests.test_graphs import reachable, tuples
+from tests.support import assert_same_rows, clean, rows_of, run_sql, select, tuples
+from tests.test_graphs import reachable
 
 
 def test_only_alike_and_strongly_linked_regions_merge(spark):
@@ -35,7 +35,7 @@ def reduced(spark, small, tmp_path_factory):
 def test_zones_are_fewer_and_connected(small, reduced):
     _, zone_of = reduced
     assert zone_of.nunique() <= 0.7 * len(zone_of)
-    links = tuples(select(small, "SELECT * FROM clean_tranlimit WHERE value > 0"), "region", "region1")
+    links = tuples(select(small, "FROM clean_tranlimit WHERE value > 0"), "region", "region1")
     inner = [(a, b) for a, b in set(links) if zone_of[a] == zone_of[b]]
     for zone, members in zone_of.groupby(zone_of):
         assert reachable(zone, inner) == set(members.index)
@@ -57,7 +57,7 @@ def test_every_resource_keeps_its_keys_and_means_stay_in_range(small, reduced):
     averaged = {"capfactorvre", "baseelecprice", "testprices", "supplyprice", "capcost", "h2price"}
     for resource in MODEL_CATALOG.only(*averaged, "reservemargin", "tranlimitgenint"):
         keys = resource.key_columns
-        before = select(small, f"SELECT * FROM clean_{resource.name}").replace({"region": zone_of.to_dict()})
+        before = select(small, f"FROM clean_{resource.name}").replace({"region": zone_of.to_dict()})
         after = select(output, f"SELECT * FROM raw_{resource.name}").set_index(keys).sort_index()
         bounds = before.groupby(keys)["value"].agg(["min", "max"])
         assert after.index.equals(bounds.index), resource.name
