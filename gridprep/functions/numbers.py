@@ -31,11 +31,13 @@ def steady_mean(value: Column) -> Column:
     """Aggregate: a mean of fractions that does not depend on the order of the rows.
 
     Each value is split into a coarse and a fine part on fixed binary grids, where addition is
-    exact. Equal series therefore get equal means, and ranks built on them are repeatable.
+    exact; what is left matters only if all values are tiny. Equal series therefore get equal
+    means, and ranks built on them are repeatable.
     """
     coarse = _snap(value, 2.0**-20)
     fine = _snap(value - coarse, 2.0**-60)
-    return F.try_divide(F.sum(coarse) + F.sum(fine), F.count(value))
+    dust = value - coarse - fine
+    return F.try_divide(F.sum(coarse) + F.sum(fine) + F.sum(dust), F.count(value))
 
 
 def _snap(value: Column, step: float) -> Column:

@@ -2,7 +2,8 @@
 
 Functions here take resources as `StoredPackage.clean` returns them: integer keys, one row per key
 and a finite measure under its declared name in lower case. An argument named `..._days` takes an
-hourly resource as `StoredPackage.daily` returns it, packed into one row per day.
+hourly resource as `StoredPackage.daily` returns it, packed into one row per day: `base_days` is the
+base year's load, and `load_days` its projection to the model years by `demand.project_load`.
 """
 
 SITE = ["region", "tech", "step"]

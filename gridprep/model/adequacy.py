@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridprep.functions.clock import day_index, hour_of_day
+from gridprep.functions.clock import day_index, hour_at, hour_of_day
 from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, REGION_YEAR_HOUR, SITE
 from gridprep.model.renewables import generation_days
-from gridprep.operators.axes import repeat_along
+from gridprep.operators.axes import stack
 from gridprep.operators.days import each_hour, unpack_days
 from gridprep.operators.series import hourly_change
 
 
+def peak_loads(load_days: DataFrame) -> DataFrame:
+    """Each region and year's `peak_load` and its `peak_hour`, the earliest on a tie."""
+    days = load_days.withColumn("peak", F.array_max("load"))
+    place = F.array_position(each_hour("load[{hour}] = peak"), True) - 1
+    highest_first = F.struct(-F.col("peak"), "day")
+    return days.groupBy(*REGION_YEAR).agg(
+        F.min_by(hour_at(F.col("day"), place), highest_first).alias("peak_hour"),
+        F.max("peak").alias("peak_load"),
+    )
+
+
 def peak_requirement(
-    load: DataFrame, reservemargin: DataFrame, supplycurve: DataFrame
+    load_days: DataFrame, reservemargin: DataFrame, supplycurve: DataFrame
 ) -> DataFrame:
     """Hold each region and year's capacity against its peak load plus the reserve margin.
 
-    The earliest hour wins a tied peak. Capacity is not derated. Without a margin, `required` and
-    `surplus` are null rather than guessed.
+    Capacity is not derated. Without a margin, `required` and `surplus` are null, not guessed.
     """
-    earliest_highest = F.min_by("hour", F.struct(-F.col("load"), "hour"))
-    peaks = load.groupBy(*REGION_YEAR).agg(
-        earliest_highest.alias("peak_hour"), F.max("load").alias("peak_load")
-    )
     fleets = supplycurve.groupBy(*REGION_YEAR).agg(F.sum("supplycurve").alias("capacity"))
     required = F.col("peak_load") * (1 + F.col("reservemargin"))
     capacity = F.zeroifnull("capacity")
     return (
-        peaks.join(fleets, REGION_YEAR, "left")
+        peak_loads(load_days)
+        .join(fleets, REGION_YEAR, "left")
         .join(reservemargin, "region", "left")
         .select(
             *REGION_YEAR,
@@ -40,16 +47,28 @@ def peak_requirement(
     )
 
 
-def net_load(load_days: DataFrame, loadscalar: DataFrame, output_days: DataFrame) -> DataFrame:
+def capacity_balance(
+    load_days: DataFrame, reservemargin: DataFrame, supplycurve: DataFrame
+) -> DataFrame:
+    """Each region and year's capacity less its peak load and reserve; what is missing counts 0."""
+    required = F.zeroifnull("peak") * (1 + F.zeroifnull("reservemargin"))
+    return (
+        stack([load_days, supplycurve])
+        .groupBy(*REGION_YEAR)
+        .agg(F.max(F.array_max("load")).alias("peak"), F.sum("supplycurve").alias("capacity"))
+        .join(reservemargin, "region", "left")
+        .select(*REGION_YEAR, (F.zeroifnull("capacity") - required).alias("balance"))
+    )
+
+
+def net_load(load_days: DataFrame, output_days: DataFrame) -> DataFrame:
     """Hourly load less each region's `generation_days`, and its `ramp` since the hour before."""
-    days = repeat_along(load_days, loadscalar).join(output_days, REGION_YEAR_DAY, "left")
+    # A series is brought together while it is still packed.
+    days = load_days.join(output_days, REGION_YEAR_DAY, "left").repartition(*REGION_YEAR)
     return (
-        # A series is brought together while it is still packed.
-        unpack_days(days.repartition(*REGION_YEAR), "load", "generation")
+        unpack_days(days, "load", "generation")
         .where("load IS NOT NULL")
-        .selectExpr(
-            *REGION_YEAR_HOUR, "load * scalar AS load", "zeroifnull(generation) AS generation"
-        )
+        .withColumn("generation", F.zeroifnull("generation"))
         .withColumn("net_load", F.col("load") - F.col("generation"))
         .withColumn("ramp", hourly_change("net_load", REGION_YEAR))
     )
@@ -94,11 +113,7 @@ def ramp_adequacy(
 
 
 def capacity_credit(
-    load_days: DataFrame,
-    loadscalar: DataFrame,
-    factor_days: DataFrame,
-    supplycurve: DataFrame,
-    critical_hours: int = 10,
+    load_days: DataFrame, factor_days: DataFrame, supplycurve: DataFrame, critical_hours: int = 10
 ) -> DataFrame:
     """The share of wind and solar capacity that delivers in the hours of highest net load."""
     fleet = ["region", "tech", "year"]
@@ -107,7 +122,7 @@ def capacity_credit(
     all_techs = each_hour("sum(generation[{hour}])").alias("generation")
     tightest = Window.partitionBy(*REGION_YEAR).orderBy(F.desc("net_load"), "hour")
     critical = (
-        net_load(load_days, loadscalar, output.groupBy(*REGION_YEAR_DAY).agg(all_techs))
+        net_load(load_days, output.groupBy(*REGION_YEAR_DAY).agg(all_techs))
         .select(*REGION_YEAR_HOUR, F.row_number().over(tightest).alias("position"))
         .where(F.col("position") <= critical_hours)
         .withColumn("day", day_index(F.col("hour")))

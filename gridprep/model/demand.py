@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.clock import hour_of_day
-from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR, SITE
+from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, REGION_YEAR_HOUR, SITE
 from gridprep.operators.axes import repeat_along
-from gridprep.operators.days import known_hours
+from gridprep.operators.days import each_hour, known_hours
 from gridprep.operators.skew import salt_by, salted_join
 
 STEPS_PER_SALT = 256
 
 
-def project_load(baseload: DataFrame, loadscalar: DataFrame) -> DataFrame:
-    """Scale the base year's hourly load to every year that has a scalar."""
-    scaled = (F.col("load") * F.col("scalar")).alias("load")
-    return repeat_along(baseload, loadscalar).select(*REGION_YEAR_HOUR, scaled)
+def project_load(base_days: DataFrame, loadscalar: DataFrame) -> DataFrame:
+    """The daily table of `load` in every year that has a scalar for the base year's load."""
+    scaled = each_hour("load[{hour}] * scalar").alias("load")
+    return repeat_along(base_days, loadscalar).select(*REGION_YEAR_DAY, scaled)
 
 
 def project_enduse_load(
@@ -80,13 +80,13 @@ def coincident_peak(baseload: DataFrame) -> DataFrame:
     )
 
 
-def time_slices(load_days: DataFrame, factor_days: DataFrame, slice_hours: int = 4) -> DataFrame:
+def time_slices(base_days: DataFrame, factor_days: DataFrame, slice_hours: int = 4) -> DataFrame:
     """Average each site's factor, and its region's load, over a few slices of the day.
 
     `weighted_factor` weighs the hours by load, which credits output that comes when it is needed.
     """
     salt = salt_by("step", STEPS_PER_SALT)
-    days = salted_join(factor_days, load_days, ["region", "day"], salt, hot=["region"])
+    days = salted_join(factor_days, base_days, ["region", "day"], salt, hot=["region"])
     hours = known_hours(days, "capfactorvre", "load")
     day_slice = 1 + F.floor(hour_of_day(F.col("hour")) / slice_hours)
     weighted = F.try_divide(F.sum(F.col("capfactorvre") * F.col("load")), F.sum("load"))

@@ -40,7 +40,7 @@ def _fit(
 
 
 def balance_enduse_load(
-    load_days: DataFrame,
+    base_days: DataFrame,
     base_shares: DataFrame,
     shapes: DataFrame,
     tolerance: float = 1e-9,
@@ -69,7 +69,7 @@ def balance_enduse_load(
         parts = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / REGIONS_AT_ONCE))
         return to_vectors(np.vstack([split_some(loads) for loads in parts]))
 
-    regions = hourly_vectors(load_days, ["region"], "load", list(hours))
+    regions = hourly_vectors(base_days, ["region"], "load", list(hours))
     hour = F.get(constant([cell.hour for cell in cells], "array<long>"), "cell")
     use = F.get(constant([cell.enduse_cat for cell in cells], "array<string>"), "cell")
     return (

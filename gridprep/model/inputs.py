@@ -9,6 +9,7 @@ from gridprep.model.costs import buildable
 from gridprep.model.demand import project_load
 from gridprep.model.renewables import vre_generation
 from gridprep.operators.axes import stack
+from gridprep.operators.days import known_hours
 from gridprep.quality.profiling import dropped_rows
 from gridprep.sources.csv_package import CsvPackage
 from gridprep.sources.stored import StoredPackage
@@ -56,11 +57,11 @@ def build_model_inputs(stored: StoredPackage, folder: str) -> CsvPackage:
 
     Run again on the same folder after a stop, it prepares only what is not finished.
     """
-    clean = stored.clean
+    clean, daily = stored.clean, stored.daily
     package = CsvPackage(stored.spark, folder, Catalog([*OUTPUTS, DROPPED, MANIFEST]))
     prepare = {
-        "generation": lambda: vre_generation(stored.daily("capfactorvre"), clean("supplycurve")),
-        "load": lambda: project_load(clean("baseload"), clean("loadscalar")),
+        "generation": lambda: vre_generation(daily("capfactorvre"), clean("supplycurve")),
+        "load": lambda: known_hours(project_load(daily("baseload"), clean("loadscalar")), "load"),
         "offers": lambda: clean("supplyprice").join(clean("supplycurve"), [*SITE, "year"], "semi"),
         "builds": lambda: buildable(clean("capcost"), clean("sw_builds")),
         "links": lambda: clean("tranlimit"),

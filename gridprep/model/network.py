@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.model import REGION_YEAR
-from gridprep.operators.axes import repeat_along, stack
+from gridprep.operators.axes import repeat_along
 from gridprep.operators.graph import BLOCK_EDGES
 from gridprep.operators.graph.connectivity import bridges, connected_components
 from gridprep.operators.graph.flow import maximum_flow
@@ -88,24 +87,13 @@ def cheapest_border_route(
     )
 
 
-def capacity_balance(
-    load: DataFrame, reservemargin: DataFrame, supplycurve: DataFrame
-) -> DataFrame:
-    """Each region and year's capacity less its peak load and reserve; what is missing counts 0."""
-    required = F.zeroifnull("peak") * (1 + F.zeroifnull("reservemargin"))
-    return (
-        stack([load, supplycurve])
-        .groupBy(*REGION_YEAR)
-        .agg(F.max("load").alias("peak"), F.sum("supplycurve").alias("capacity"))
-        .join(reservemargin, "region", "left")
-        .select(*REGION_YEAR, (F.zeroifnull("capacity") - required).alias("balance"))
-    )
-
-
 def shareable_surplus(
     balance: DataFrame, tranlimit: DataFrame, block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
-    """How much of the regions' `shortfall` their `spare` capacity can cover within the limits."""
+    """How much of the regions' `shortfall` their `spare` capacity can cover within the limits.
+
+    `balance` is their `adequacy.capacity_balance`. Each year and season is a maximum-flow problem.
+    """
     period = ["year", "season"]
     balance = materialize(balance)
     periods = materialize(tranlimit.select(*period).distinct())

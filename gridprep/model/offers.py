@@ -34,15 +34,14 @@ def supply_stack(supplycurve: DataFrame, supplyprice: DataFrame) -> DataFrame:
     return running_total(offers, STACK, ["price", "tech", "step"], "capacity")
 
 
-def marginal_offers(stack: DataFrame, load: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+def marginal_offers(stack: DataFrame, load_days: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """In how many hours each offer of `supply_stack` is needed, and in how many it sets the price.
 
     Hours have no season, so every hour is held against every season's stack. An offer looks its
     bounds up in the sorted loads of its region and year; offers and hours are never paired.
     """
-    curves = load.groupBy(*REGION_YEAR).agg(
-        F.sort_array(F.collect_list("load"), asc=False).alias("loads")
-    )
+    all_hours = F.array_compact(F.flatten(F.collect_list("load")))
+    curves = load_days.groupBy(*REGION_YEAR).agg(F.sort_array(all_hours, asc=False).alias("loads"))
     offers = salted_join(stack, curves, REGION_YEAR, salt_by("step", OFFERS_PER_SALT))
     counted = offers.withColumns(
         {

@@ -27,7 +27,7 @@ PLAUSIBLE_LOAD = (0.25, 3.0)
 
 
 def with_conditions(
-    days: DataFrame, load_days: DataFrame, factor_days: DataFrame, supplycurve: DataFrame
+    days: DataFrame, base_days: DataFrame, factor_days: DataFrame, supplycurve: DataFrame
 ) -> DataFrame:
     """Add the arrays `load_excess` and `fleet_factor` to rows of (region, year, day).
 
@@ -36,7 +36,7 @@ def with_conditions(
     """
     relative = F.try_divide("load", F.median("load").over(Window.partitionBy("region")))
     load = (
-        known_hours(load_days.repartition("region"), "load")
+        known_hours(base_days.repartition("region"), "load")
         .withColumn("relative", relative)
         .where(F.col("relative").between(*PLAUSIBLE_LOAD))
         .withColumn("load_excess", F.col("relative") - 1)

@@ -10,13 +10,11 @@ from gridprep.operators.axes import repeat_along
 from gridprep.operators.days import complete_days, known_hours, unpack_days
 
 
-def weighted_price(price_days: DataFrame, load_days: DataFrame, loadscalar: DataFrame) -> DataFrame:
+def weighted_price(price_days: DataFrame, load_days: DataFrame) -> DataFrame:
     """The load-weighted mean price of each region and year, over the hours that have both."""
-    days = price_days.join(repeat_along(load_days, loadscalar), REGION_YEAR_DAY)
-    load = F.col("load") * F.col("scalar")
-    mean = F.try_divide(F.sum(F.col("price_wt") * load), F.sum(load))
+    mean = F.try_divide(F.sum(F.col("price_wt") * F.col("load")), F.sum("load"))
     return (
-        known_hours(days, "price_wt", "load")
+        known_hours(price_days.join(load_days, REGION_YEAR_DAY), "price_wt", "load")
         .groupBy(*REGION_YEAR)
         .agg(mean.alias("price"), F.count("*").alias("n_hours"))
     )

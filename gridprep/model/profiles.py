@@ -32,7 +32,7 @@ def similar_profiles(
     return found.select(*SITE, "position", "other_region", "other_step", "distance")
 
 
-def representative_days(load_days: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
+def representative_days(base_days: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
     """Cluster the regions' days by their shape: the 24 loads divided by the day's peak.
 
     Returns the days with their `cluster`, its `weight` and their `distance` from its mean shape,
@@ -40,7 +40,7 @@ def representative_days(load_days: DataFrame, k: int = 8) -> tuple[DataFrame, Da
     have no load at all take no part.
     """
     days = (
-        complete_days(load_days, "load")
+        complete_days(base_days, "load")
         .withColumn("peak_load", F.array_max("load"))
         .where("array_min(load) >= 0 AND peak_load > 0")
         .withColumns({"day": F.col("day") + 1, "vector": each_hour("load[{hour}] / peak_load")})

@@ -34,14 +34,14 @@ def _at_both_ends(borders: DataFrame, facts: DataFrame, fact: str) -> DataFrame:
     return borders
 
 
-def _borders(load_days: DataFrame, price_days: DataFrame, tranlimit: DataFrame) -> DataFrame:
+def _borders(base_days: DataFrame, price_days: DataFrame, tranlimit: DataFrame) -> DataFrame:
     """Linked regions (a, b), with the `gap` between their typical days and the link's `strength`.
 
     The gap adds the root mean square differences of load shape and of relative price. The strength
     is the mean limit as a share of the smaller region's load.
     """
     days = (
-        _typical_day(load_days, "load")
+        _typical_day(base_days, "load")
         .join(_typical_day(price_days, "price_wt"), "region")
         .withColumn("level", known_mean(F.col("load")))
         .where("level > 0")
@@ -84,7 +84,7 @@ def _mutual_best(borders: DataFrame) -> DataFrame:
 
 
 def merged_regions(
-    load_days: DataFrame,
+    base_days: DataFrame,
     price_days: DataFrame,
     tranlimit: DataFrame,
     passes: int = 3,
@@ -96,7 +96,7 @@ def merged_regions(
     Every pass pairs neighbouring zones that are alike and strongly linked, so a zone is connected
     and has at most 2^passes regions. A region without load or prices stays alone.
     """
-    borders = materialize(_borders(load_days, price_days, tranlimit).where("gap IS NOT NULL"))
+    borders = materialize(_borders(base_days, price_days, tranlimit).where("gap IS NOT NULL"))
     mergeable = (F.col("gap") <= max_gap) & (F.col("strength") >= min_strength)
     merged = moves = materialize(_mutual_best(borders.where(mergeable)))
     for _ in range(passes - 1):

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.model import HOURS, adequacy, demand, enduse
 from gridprep.model.renewables import generation_days
+from gridprep.operators.days import known_hours
 from gridprep.operators.series import interpolate
+from gridprep.plans.demand.inputs import load_days
 from gridprep.quality import anomalies
 from gridprep.sources.stored import StoredPackage
 
@@ -23,8 +25,7 @@ def repair_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_load(spark: SparkSession, folder: str) -> DataFrame:
     """Project the base year's hourly load to every model year."""
-    clean = StoredPackage(spark, folder).clean
-    return demand.project_load(clean("baseload"), clean("loadscalar"))
+    return known_hours(load_days(StoredPackage(spark, folder)), "load")
 
 
 def project_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,16 +63,17 @@ def time_slices(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_requirement(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each region and year whether capacity covers peak load plus the reserve margin."""
-    clean = StoredPackage(spark, folder).clean
-    load = project_load(spark, folder)
-    return adequacy.peak_requirement(load, clean("reservemargin"), clean("supplycurve"))
+    stored = StoredPackage(spark, folder)
+    return adequacy.peak_requirement(
+        load_days(stored), stored.clean("reservemargin"), stored.clean("supplycurve")
+    )
 
 
 def net_load(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly load net of wind and solar output, and its change from hour to hour."""
     stored = StoredPackage(spark, folder)
     output = generation_days(stored.daily("capfactorvre"), stored.clean("supplycurve"), ["region"])
-    return adequacy.net_load(stored.daily("baseload"), stored.clean("loadscalar"), output)
+    return adequacy.net_load(load_days(stored), output)
 
 
 def renewable_curtailment(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +91,5 @@ def capacity_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how much wind and solar capacity can be counted on in the ten tightest hours."""
     stored = StoredPackage(spark, folder)
     return adequacy.capacity_credit(
-        stored.daily("baseload"),
-        stored.clean("loadscalar"),
-        stored.daily("capfactorvre"),
-        stored.clean("supplycurve"),
+        load_days(stored), stored.daily("capfactorvre"), stored.clean("supplycurve")
     )

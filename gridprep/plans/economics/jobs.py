@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridprep.model import HORIZON, SITE, costs, prices
 from gridprep.model.renewables import generation_days, mean_factors
 from gridprep.operators.series import interpolate
+from gridprep.plans.demand.inputs import load_days
 from gridprep.quality.profiling import approx_quantiles
 from gridprep.sources.stored import StoredPackage
 
@@ -58,9 +59,7 @@ def levelized_cost_curve(spark: SparkSession, folder: str) -> DataFrame:
 def weighted_price(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the load-weighted mean electricity price of each region and year."""
     stored = StoredPackage(spark, folder)
-    return prices.weighted_price(
-        stored.daily("baseelecprice"), stored.daily("baseload"), stored.clean("loadscalar")
-    )
+    return prices.weighted_price(stored.daily("baseelecprice"), load_days(stored))
 
 
 def price_residuals(spark: SparkSession, folder: str) -> DataFrame:

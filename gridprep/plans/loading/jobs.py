@@ -9,6 +9,7 @@ from gridprep.deliveries import intake, revisions
 from gridprep.deliveries.refresh import refresh_capacity
 from gridprep.model.adequacy import peak_requirement
 from gridprep.model.demand import project_load
+from gridprep.operators.days import pack_days
 from gridprep.plans.outputs import open_store, output_folder
 from gridprep.sources.store import Store
 from gridprep.sources.stored import StoredPackage
@@ -69,8 +70,8 @@ def adequacy_from_csv(spark: SparkSession, folder: str, output: str | None = Non
     baseload, loadscalar, reservemargin, supplycurve = (
         intake.current_values(history, resource).dropna() for resource in catalog
     )
-    result = peak_requirement(project_load(baseload, loadscalar), reservemargin, supplycurve)
-    written = store.replace("adequacy", result)
+    load = project_load(pack_days(baseload, ["region"], "load"), loadscalar)
+    written = store.replace("adequacy", peak_requirement(load, reservemargin, supplycurve))
     store.commit()
     return written
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.model import network, zonal_package, zones
+from gridprep.model import adequacy, network, zonal_package, zones
 from gridprep.operators.keys import largest_per_key
-from gridprep.plans.demand.jobs import project_load
+from gridprep.plans.demand.inputs import load_days
 from gridprep.plans.outputs import output_folder
 from gridprep.sources.stored import StoredPackage
 
@@ -44,10 +44,10 @@ def cheapest_border_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def shareable_surplus(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how much of the regions' shortfall spare capacity could cover over the grid."""
-    clean = StoredPackage(spark, folder).clean
-    load = project_load(spark, folder)
-    balance = network.capacity_balance(load, clean("reservemargin"), clean("supplycurve"))
-    limits = clean("tranlimit").join(clean("loadscalar"), "year", "left_semi")
+    stored = StoredPackage(spark, folder)
+    margins, capacity = stored.clean("reservemargin"), stored.clean("supplycurve")
+    balance = adequacy.capacity_balance(load_days(stored), margins, capacity)
+    limits = stored.clean("tranlimit").join(stored.clean("loadscalar"), "year", "left_semi")
     return network.shareable_surplus(balance, limits)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.model import capacity, offers, renewables, technology
-from gridprep.plans.demand.jobs import project_load
+from gridprep.plans.demand.inputs import load_days
 from gridprep.sources.stored import StoredPackage
 
 
@@ -71,4 +71,5 @@ def supply_stack(spark: SparkSession, folder: str) -> DataFrame:
 
 def marginal_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Count the hours in which each offer is needed, and those in which it sets the price."""
-    return offers.marginal_offers(supply_stack(spark, folder), project_load(spark, folder))
+    load = load_days(StoredPackage(spark, folder))
+    return offers.marginal_offers(supply_stack(spark, folder), load)

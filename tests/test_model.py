@@ -40,8 +40,8 @@ def daily(tables):
 
 
 @pytest.fixture
-def load(tables):
-    return demand.project_load(*tables("baseload", "loadscalar"))
+def load(tables, daily):
+    return demand.project_load(daily("baseload"), *tables("loadscalar"))
 
 
 def test_end_use_growth_reshapes_the_day(tables):
@@ -67,19 +67,16 @@ def test_generation_needs_both_capacity_and_factor(tables, daily):
     assert rows_of(generation) == [(1, 13, 2025, 1, 4), (1, 13, 2025, 2, 2)]
 
 
-def test_there_is_no_ramp_across_a_gap(tables, daily):
+def test_there_is_no_ramp_across_a_gap(tables, daily, load):
     output = renewables.generation_days(daily("capfactorvre"), *tables("supplycurve"), ["region"])
-    net = adequacy.net_load(daily("baseload"), *tables("loadscalar"), output).where("year = 2025")
+    net = adequacy.net_load(load, output).where("year = 2025")
     assert rows_of(net, "net_load", "ramp") == [(6, None), (18, 12), (20, None)]
     verdict = adequacy.ramp_adequacy(net, *tables("supplycurve", "ramprate"))
     assert rows_of(verdict) == [(1, 2025, 1, 12, 8, 1)]
 
 
-def test_a_critical_hour_without_a_factor_earns_no_credit(tables, daily):
-    loadscalar, supplycurve = tables("loadscalar", "supplycurve")
-    credit = adequacy.capacity_credit(
-        daily("baseload"), loadscalar, daily("capfactorvre"), supplycurve, critical_hours=2
-    )
+def test_a_critical_hour_without_a_factor_earns_no_credit(tables, daily, load):
+    credit = adequacy.capacity_credit(load, daily("capfactorvre"), *tables("supplycurve"), 2)
     assert rows_of(credit) == [(1, 13, 2025, 2, 8, 1, 0.125)]
 
 
@@ -96,8 +93,8 @@ def test_two_doublings_cut_the_cost_twice(tables):
     assert costs.learning_cost(*inputs).where("year = 2026").first().cost == pytest.approx(640)
 
 
-def test_prices_are_weighted_over_shared_hours(tables, daily):
-    mean = prices.weighted_price(daily("baseelecprice"), daily("baseload"), *tables("loadscalar"))
+def test_prices_are_weighted_over_shared_hours(daily, load):
+    mean = prices.weighted_price(daily("baseelecprice"), load)
     assert rows_of(mean) == [(1, 2025, 50, 2)]
 
 
