@@ -2,7 +2,8 @@
 
 Load, capacity and limits add up, and links within a zone vanish. Prices, costs and factors become
 weighted means, or plain ones where no weight is known. Steps keep their ids, so the build and
-retire switches still apply.
+retire switches still apply. Totals are conserved and nothing is invented: an hour that one member
+lacks leaves a dip in its zone's load, so gaps are best filled first.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -2,8 +2,7 @@
 
 Spark cuts the edges into blocks of bounded size, tasks solve their blocks, and Spark joins the
 results at the nodes that blocks share. A hub with very many edges simply lies in many blocks.
-Blocks follow the order of node ids: ids that keep neighbours close save passes, but any ids give
-the same result. The integer columns `by` tell independent graphs apart, such as one per year.
+The integer columns `by` tell independent graphs apart, such as one per year.
 """
 
 from collections.abc import Sequence

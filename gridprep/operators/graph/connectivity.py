@@ -26,15 +26,15 @@ _FLOWS = "edge long, carried long, cycles long"
 
 
 def _span_block(edges: pd.DataFrame) -> Iterator[tuple]:
-    """Breadth-first trees over one block, as (kind, node, parent, root, edge, sign).
+    """Depth-first trees over one block, as (kind, node, parent, root, edge, sign).
 
     `sign` is 1 if the edge runs from the node to its parent, and -1 if it runs the other way.
     """
     rank, incident = {}, defaultdict(list)
     for row in edges.itertuples():
         rank[row.a], rank[row.b] = row.a_rank, row.b_rank
-        incident[row.a].append((row.b, row.edge, -1))
-        incident[row.b].append((row.a, row.edge, 1))
+        incident[row.a].append((row.a, row.b, row.edge, -1))
+        incident[row.b].append((row.b, row.a, row.edge, 1))
 
     reached, used = set(), set()
     for root in sorted(rank, key=rank.get):
@@ -42,16 +42,16 @@ def _span_block(edges: pd.DataFrame) -> Iterator[tuple]:
             continue
         reached.add(root)
         yield ROOT, root, root, root, -1, 0
-        queue = [root]
-        for parent in queue:
-            for node, edge, sign in incident[parent]:
-                if edge in used:
-                    continue
-                used.add(edge)
-                yield (CHORD if node in reached else BRANCH), node, parent, root, edge, sign
-                if node not in reached:
-                    reached.add(node)
-                    queue.append(node)
+        pending = incident[root]
+        while pending:
+            parent, node, edge, sign = pending.pop()
+            if edge in used:
+                continue
+            used.add(edge)
+            yield (CHORD if node in reached else BRANCH), node, parent, root, edge, sign
+            if node not in reached:
+                reached.add(node)
+                pending += incident[node]
 
 
 def _span(
@@ -146,6 +146,26 @@ def connected_components(
     return _components(_contract(_numbered(edges, by), by, block_edges), by)
 
 
+def node_addresses(
+    edges: DataFrame, by: Sequence[str], block_edges: int = BLOCK_EDGES
+) -> DataFrame:
+    """For each `node`, an `address` that sorts it near its neighbours, whatever their ids.
+
+    The address is the node's place in its tree on every level, from the top one down.
+    """
+    by, above = list(by), None
+    for level in reversed(_contract(_numbered(edges, by), by, block_edges)):
+        nodes = level.homes.select(*by, "block", "visit", "node", "root")
+        prefix = F.array("root")
+        if above is not None:
+            roots = above.withColumnRenamed("node", "root")
+            nodes = salted_join(nodes, roots, [*by, "root"], salt_by("block"), "left")
+            prefix = F.coalesce("address", prefix)
+        address = F.concat(prefix, F.array("block", "visit"))
+        above = nodes.select(*by, "node", address.alias("address"))
+    return above
+
+
 def _route_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Send the nodes' weights and cycle labels to their roots; give what crosses from a to b."""
     weight, cycles, flows = defaultdict(int), defaultdict(int), []

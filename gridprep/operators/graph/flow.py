@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridprep.operators.axes import collect_bounded, listed, stack
 from gridprep.operators.graph import BLOCK_EDGES, keyed_schema
-from gridprep.operators.ordering import into_blocks
+from gridprep.operators.graph.blocks import arcs_in_blocks
 from gridprep.workspace import materialize
 
 CUT_OFF = 2**31 - 1
@@ -123,8 +123,7 @@ def _discharge_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 def _first_state(
     arcs: DataFrame, balances: DataFrame, by: list[str], block_edges: int
 ) -> DataFrame:
-    order = [*by, F.greatest("tail", "head"), F.least("tail", "head"), "tail"]
-    blocks = into_blocks(arcs.where("capacity > 0 AND tail != head"), order, block_edges)
+    blocks = arcs_in_blocks(arcs.where("capacity > 0 AND tail != head"), by, block_edges)
     appearances = Window.partitionBy(*by, "node")
     at_home = F.col("block") == F.min("block").over(appearances)
     balance = F.when(at_home, F.col("balance"))

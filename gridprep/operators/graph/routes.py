@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.operators.graph import BLOCK_EDGES, keyed_schema
-from gridprep.operators.ordering import into_blocks
+from gridprep.operators.graph.blocks import arcs_in_blocks
 from gridprep.workspace import materialize
 
 _ROUTE = ["cost", "n_links", "origin"]
@@ -42,7 +42,7 @@ def cheapest_routes(
     """
     by = list(by)
     block, node = [*by, "block"], [*by, "node"]
-    blocks = into_blocks(arcs, [*by, F.greatest("tail", "head"), "tail", "head"], block_edges)
+    blocks = arcs_in_blocks(arcs, by, block_edges)
     entrances = blocks.select(*block, F.col("tail").alias("node")).distinct()
     best = origins.selectExpr(
         *node,

@@ -50,7 +50,8 @@ class Store:
         """Scan a table, or only the folders of the given parts."""
         table = self._tables[name]
         folders = [folder for part, folder in table["parts"] if parts is None or part in parts]
-        return self._scan(StructType.fromJson(table["schema"]), folders)
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
+        return self._scan(StructType.fromDDL(columns), folders)
 
     def forget(self, *names: str) -> None:
         """Leave tables out of the next version."""
@@ -114,7 +115,12 @@ class Store:
         return folder
 
     def _add(self, name: str, schema: StructType, parts: Mapping[int, str]) -> DataFrame:
-        table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": []})
+        """Record new parts. New columns widen the table and are null in its older parts."""
+        table = self._tables.setdefault(name, {"columns": {}, "parts": []})
+        for field in schema:
+            kind = field.dataType.simpleString()
+            if table["columns"].setdefault(field.name, kind) != kind:
+                raise ValueError(f"column {field.name} of table {name} cannot become {kind}")
         table["parts"].extend(parts.items())
         return self._scan(schema, parts.values())
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from gridprep.operators.graph.blocks import arcs_in_blocks
 from gridprep.operators.graph.connectivity import bridges, connected_components
 from gridprep.operators.graph.flow import maximum_flow
 from gridprep.operators.graph.routes import cheapest_routes
@@ -110,6 +111,15 @@ def test_bridges_span_many_blocks(graphs, edges):
     assert rows_of(bridges(edges, ["graph"], block_edges=24)) == sorted(expected)
 
 
+def test_neighbours_share_a_block_even_with_scattered_ids(graphs, edges):
+    path = edges.where("graph = 0").toDF("graph", "tail", "head")
+    placed = arcs_in_blocks(path, ["graph"], block_edges=50).collect()
+    block_of = {(row.tail, row.head): row.block for row in placed}
+    crossings = sum(block_of[before] != block_of[after] for before, after in pairwise(graphs[0]))
+    assert len(placed) == len(graphs[0])
+    assert crossings <= len(placed) / 10
+
+
 def test_routes_span_many_blocks_and_break_ties(spark):
     draw, arcs, origins, expected = random.Random(1), [], [], []
     for graph, edges in enumerate(shapes(30, draw)):

@@ -24,6 +24,15 @@ def test_writes_show_only_after_their_commit(spark, tmp_path):
     assert Store(spark, tmp_path, version=1).read("a").count() == 2
 
 
+def test_appends_may_add_columns_but_not_change_types(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.append("t", spark.range(1))
+    store.append("t", spark.range(1, 2).selectExpr("array('x') AS tags", "id"))
+    assert rows_of(store.read("t")) == [(0, None), (1, ["x"])]
+    with pytest.raises(ValueError, match="cannot become string"):
+        store.append("t", spark.range(1).selectExpr("string(id) AS id"))
+
+
 def test_second_writer_of_a_version_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()
