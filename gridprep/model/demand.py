@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridprep.functions.arrays import array_sum
 from gridprep.functions.clock import hour_of_day
 from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, REGION_YEAR_HOUR, SITE
 from gridprep.operators.axes import repeat_along
-from gridprep.operators.days import each_hour, known_hours
+from gridprep.operators.days import each_hour, known_hours, pack_days, unpack_days
 from gridprep.operators.skew import salt_by, salted_join
+from gridprep.workspace import materialize
 
 STEPS_PER_SALT = 256
 
@@ -19,7 +21,7 @@ def project_load(base_days: DataFrame, loadscalar: DataFrame) -> DataFrame:
 
 
 def project_enduse_load(
-    baseload: DataFrame, base_shares: DataFrame, growth: DataFrame, shapes: DataFrame
+    base_days: DataFrame, base_shares: DataFrame, growth: DataFrame, shapes: DataFrame
 ) -> DataFrame:
     """Grow each end use at its own pace, so that the shape of the day changes over the years.
 
@@ -33,25 +35,25 @@ def project_enduse_load(
         .groupBy("year", "hour")
         .agg(F.sum(added).alias("growth"))
     )
-    with_total = baseload.withColumn("total", F.sum("load").over(Window.partitionBy("region")))
-    grown = F.col("load") + F.col("total") * F.zeroifnull("growth")
+    growth_days = materialize(pack_days(hourly_growth, ["year"], "growth"))
+    total = F.sum(array_sum(F.array_compact("load"))).over(Window.partitionBy("region"))
+    days = repeat_along(base_days.withColumn("total", total), growth.select("year").distinct())
     return (
-        repeat_along(with_total, growth.select("year").distinct())
-        .join(hourly_growth, ["year", "hour"], "left")
-        .select(*REGION_YEAR_HOUR, grown.alias("load"))
+        unpack_days(days.join(growth_days, ["year", "day"], "left"), "load", "growth")
+        .where("load IS NOT NULL")
+        .selectExpr(*REGION_YEAR_HOUR, "load + total * zeroifnull(growth) AS load")
     )
 
 
-def load_duration(baseload: DataFrame, loadscalar: DataFrame, top: int | None = None) -> DataFrame:
+def load_duration(load_days: DataFrame, top: int | None = None) -> DataFrame:
     """Rank the hours of each region and year from the highest load down, earlier hours first.
 
     `exceedance` is the share of all hours ranked so far; `top` keeps only the highest hours.
     """
-    # Shuffling before the years are added moves each hour once instead of once per year.
-    counted = baseload.withColumn("n_hours", F.count("*").over(Window.partitionBy("region")))
-    load = repeat_along(counted, loadscalar).withColumn("load", F.col("load") * F.col("scalar"))
-    curve = Window.partitionBy(*REGION_YEAR).orderBy(F.desc("load"), "hour")
-    ranked = load.withColumn("position", F.row_number().over(curve))
+    series = Window.partitionBy(*REGION_YEAR)
+    counted = load_days.withColumn("n_hours", F.sum(F.size(F.array_compact("load"))).over(series))
+    position = F.row_number().over(series.orderBy(F.desc("load"), "hour"))
+    ranked = known_hours(counted, "load").withColumn("position", position)
     if top is not None:
         ranked = ranked.where(F.col("position") <= top)
     return ranked.select(

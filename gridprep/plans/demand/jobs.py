@@ -30,10 +30,9 @@ def project_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Project hourly load by the growth of each end use."""
-    clean = StoredPackage(spark, folder).clean
-    return demand.project_enduse_load(
-        clean("baseload"), clean("endusebaseshares"), clean("endusescalar"), clean("enduseshapes")
-    )
+    stored = StoredPackage(spark, folder)
+    end_uses = map(stored.clean, ("endusebaseshares", "endusescalar", "enduseshapes"))
+    return demand.project_enduse_load(stored.daily("baseload"), *end_uses)
 
 
 def balance_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +45,7 @@ def balance_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_duration(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:
     """Build the load-duration curve of every region and year, or only its `top` hours."""
-    clean = StoredPackage(spark, folder).clean
-    return demand.load_duration(clean("baseload"), clean("loadscalar"), top)
+    return demand.load_duration(load_days(StoredPackage(spark, folder)), top)
 
 
 def coincident_peak(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 def session(**settings: str) -> SparkSession:
     """The active session, or a new one. Master and sizes come from `spark-submit` or `settings`."""
@@ -15,10 +17,14 @@ def session(**settings: str) -> SparkSession:
     return SparkSession.builder.appName("gridprep").config(map=defaults | settings).getOrCreate()
 
 
-def local_session(cores: int, **settings: str) -> SparkSession:
+def local_session(
+    cores: int, memory: str = "4g", java_options: str = "", **settings: str
+) -> SparkSession:
     """A session on this machine, sized for small files and many short jobs."""
     sizes = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"{_THROUGHPUT_OPTIONS} {java_options}",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.codegen.cache.maxEntries": "2000",

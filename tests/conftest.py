@@ -9,7 +9,8 @@ from tests.packages import write_awkward_package, write_empty_package
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, **{"spark.driver.memory": "4g"})
+    few_tasks = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2"}
+    session = local_session(os.cpu_count(), **few_tasks)
     session.sparkContext.setLogLevel("OFF")
     return session
 

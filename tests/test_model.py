@@ -44,9 +44,9 @@ def load(tables, daily):
     return demand.project_load(daily("baseload"), *tables("loadscalar"))
 
 
-def test_end_use_growth_reshapes_the_day(tables):
-    inputs = tables("baseload", "endusebaseshares", "endusescalar", "enduseshapes")
-    projected = demand.project_enduse_load(*inputs)
+def test_end_use_growth_reshapes_the_day(tables, daily):
+    end_uses = tables("endusebaseshares", "endusescalar", "enduseshapes")
+    projected = demand.project_enduse_load(daily("baseload"), *end_uses)
     assert rows_of(projected, "hour", "load") == [(1, 14.6875), (2, 21.5625), (4, 20)]
 
 
@@ -57,8 +57,8 @@ def test_earliest_hour_wins_a_tied_peak(tables, load):
     ]
 
 
-def test_top_of_the_duration_curve_keeps_its_exceedance(tables):
-    curve = demand.load_duration(*tables("baseload", "loadscalar"), top=2).where("year = 2025")
+def test_top_of_the_duration_curve_keeps_its_exceedance(load):
+    curve = demand.load_duration(load, top=2).where("year = 2025")
     assert rows_of(curve, "position", "hour", "exceedance") == [(1, 2, 1 / 3), (2, 4, 2 / 3)]
 
 
