@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -135,6 +135,10 @@ class Catalog:
             groups.setdefault(trait(resource), []).append(resource)
         return {value: Catalog(resources) for value, resources in groups.items()}
 
+    def in_utf8(self) -> Catalog:
+        """The same resources, declared as UTF-8 whatever encoding they were delivered in."""
+        return Catalog(replace(resource, encoding="utf-8") for resource in self)
+
     def to_descriptor(self) -> dict:
         """The catalog as the content of a JSON package descriptor."""
         return {"resources": [_describe(resource) for resource in self]}

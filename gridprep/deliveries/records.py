@@ -32,10 +32,12 @@ _DEFECTS = "array<struct<position: long, field: string, value: string, error: st
 
 
 def is_header() -> Column:
+    """Line 1 is a file's header, whatever it holds."""
     return F.expr("line_no = 1")
 
 
 def is_record() -> Column:
+    """Every later line that is not empty is a record."""
     return F.expr("line_no > 1 AND line != ''")
 
 
@@ -46,10 +48,12 @@ def by_path(catalog: Catalog, value_of: Callable[[Resource], object], value_type
 
 
 def resource_name(catalog: Catalog) -> Column:
+    """The name of a line's resource."""
     return by_path(catalog, lambda resource: resource.name, "string")
 
 
 def declared_labels(catalog: Catalog) -> Column:
+    """The labels that the header of a line's file should have."""
     return by_path(catalog, lambda resource: resource.labels, "array<string>")
 
 

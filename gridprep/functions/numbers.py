@@ -45,6 +45,11 @@ def _snap(value: Column, step: float) -> Column:
     return (value + shift) - shift
 
 
+def weighted_mean_sql(value: str, weight: str) -> str:
+    """SQL for an aggregate: the mean of the non-null values, by a positive weight."""
+    return f"sum({value} * {weight}) / sum(nvl2({value}, {weight}, NULL))"
+
+
 def fingerprint(*values: Column | str) -> Column:
     """Aggregate: a 128-bit digest of a set of distinct rows, whatever their order."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), *values)).alias(half) for half in ("high", "low")]

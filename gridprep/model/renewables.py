@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.numbers import steady_mean
+from gridprep.functions.numbers import steady_mean, weighted_mean_sql
 from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, SITE
 from gridprep.operators.days import each_hour, known_hours
 from gridprep.operators.series import hourly_runs
 
-_OUTPUT = "sum(supplycurve * capfactorvre[{hour}])"
-
 
 def generation_days(
     factor_days: DataFrame, supplycurve: DataFrame, by: Sequence[str] = ("region", "tech")
@@ -20,8 +18,8 @@ def generation_days(
 
     An hour is null if no site has both.
     """
-    sites = factor_days.join(supplycurve, SITE)
-    return sites.groupBy(*by, "year", "day").agg(each_hour(_OUTPUT).alias("generation"))
+    generation = each_hour("sum(supplycurve * capfactorvre[{hour}])").alias("generation")
+    return factor_days.join(supplycurve, SITE).groupBy(*by, "year", "day").agg(generation)
 
 
 def vre_generation(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
@@ -31,8 +29,7 @@ def vre_generation(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
 
 def fleet_factor_days(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
     """The daily table of `fleet_factor`: the capacity-weighted mean factor of a region's sites."""
-    reporting = "sum(supplycurve) FILTER (WHERE capfactorvre[{hour}] IS NOT NULL)"
-    factor = each_hour(f"{_OUTPUT} / {reporting}")
+    factor = each_hour(weighted_mean_sql("capfactorvre[{hour}]", "supplycurve"))
     built = factor_days.join(supplycurve.where("supplycurve > 0"), SITE)
     return built.groupBy(*REGION_YEAR_DAY).agg(factor.alias("fleet_factor"))
 

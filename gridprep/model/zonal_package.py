@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Resource
+from gridprep.functions.numbers import weighted_mean_sql
 from gridprep.model import SITE
 from gridprep.model.zones import look_up
 from gridprep.operators.axes import stack
@@ -35,6 +36,8 @@ WEIGHTED_BY = {
     "trancost": ("tranlimit", ("region", "region1")),
     "trancostint": ("tranlimitcapint", ("region", "region1")),
 }
+# So small that it counts only where no member of a zone has a weight.
+UNKNOWN_WEIGHT = 2.0**-100
 # Resources whose `region1` is a region; elsewhere it is an outside area.
 LINKS = ("tranlimit", "trancost")
 TABLES_WITHOUT_REGIONS = ("model_params", "tech_subsets", "resource_catalog")
@@ -69,10 +72,8 @@ def _combined(resource: Resource, value: str) -> str:
     """SQL that makes one measure out of those that meet in a zone."""
     if resource.name in ADDITIVE:
         return f"sum({value})"
-    mean = f"avg({value})"
-    if resource.name in WEIGHTED_BY:
-        weighted = f"sum({value} * weight) / sum(weight) FILTER (WHERE {value} IS NOT NULL)"
-        mean = f"coalesce(if(count({value}) > 1, {weighted}, NULL), {mean})"
+    weight = f"coalesce(weight, {UNKNOWN_WEIGHT})" if resource.name in WEIGHTED_BY else "1"
+    mean = weighted_mean_sql(value, weight)
     return f"rint({mean})" if resource.measure.type == "integer" else mean
 
 

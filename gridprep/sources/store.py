@@ -19,17 +19,24 @@ class Store:
     midway leaves the previous version readable. Nothing is overwritten or deleted, and any earlier
     `version` can be opened again. A store takes one writer at a time.
 
-    The parts of a table are numbered: by the version that appended them, or by hash bucket.
+    The parts of a table are numbered: by the version that appended them, or by hash bucket. A new
+    store gets `n_buckets`, by default one per core of the cluster, and keeps that number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        version: int | None = None,
+        n_buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self._root = Location(spark, folder)
         if version is None:
             names = (self._root / "_manifests").names()
             version = sum(name.endswith(".json") for name in names)
         self.version = version
-        blank = {"n_buckets": spark.sparkContext.defaultParallelism, "tables": {}}
+        blank = {"n_buckets": n_buckets or spark.sparkContext.defaultParallelism, "tables": {}}
         self._manifest = self._manifest_file(version).read_json() if version else blank
         self._tables = self._manifest["tables"]
 

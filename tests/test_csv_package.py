@@ -64,6 +64,9 @@ def test_declared_encoding_is_used(spark, tmp_path):
     package = CsvPackage(spark, tmp_path, Catalog.from_descriptor(descriptor))
     assert rows_of(package.read("endusebaseshares")) == [("kühl", 1.0)]
 
+    CsvPackage(spark, tmp_path / "out", package.catalog.in_utf8()).publish(package.read)
+    assert "kühl" in "".join(part.read_text("utf-8") for part in tmp_path.rglob("part-*"))
+
 
 def test_a_path_cannot_leave_the_package(spark, tmp_path):
     with pytest.raises(ValueError, match="leaves the package"):

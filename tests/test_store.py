@@ -41,12 +41,12 @@ def test_second_writer_of_a_version_is_refused(spark, tmp_path):
 
 
 def test_replacing_buckets_leaves_the_other_files_alone(spark, tmp_path):
-    store = Store(spark, tmp_path)
+    store = Store(spark, tmp_path, n_buckets=5)
     files = set(store.replace_buckets("t", spark.range(100), "id").inputFiles())
     buckets = store.buckets_of(spark.range(1), "id")
     store.replace_buckets("t", store.read("t", buckets).where("id != 0"), "id", buckets)
     assert rows_of(store.read("t")) == rows_of(spark.range(1, 100))
-    assert len(files) > 1 and len(files - set(store.read("t").inputFiles())) == 1
+    assert len(files) == 5 and len(files - set(store.read("t").inputFiles())) == 1
 
 
 def test_route_makes_every_table_even_without_rows(spark, tmp_path):
