@@ -1,8 +1,9 @@
 """DataFrame steps that the operators share."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from gridprep.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SLICE_VALUES = 1 << 15
+_PARTITIONS_PER_SUM = 256
+_SLICES = "start long, values binary"
 
 
 def unused_name() -> str:
@@ -48,3 +52,30 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def sum_over_partitions(
+    rows: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up one vector per partition, slice by slice and in two levels, and fetch only the sum."""
+    schema = arrow_schema(_SLICES)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = vector_of(batches).astype(np.float64).ravel()
+        for start in range(0, size, _SLICE_VALUES):
+            if (values := vector[start : start + _SLICE_VALUES]).any():
+                yield pa.record_batch([[start], [values.tobytes()]], schema=schema)
+
+    def add(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(x.as_buffer()) for batch in batches for x in batch["values"])
+        yield pa.record_batch([[key[0].as_py()], [total.tobytes()]], schema=schema)
+
+    team = F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUM)
+    parts = rows.mapInArrow(cut, _SLICES).withColumn("team", team)
+    subtotals = parts.groupBy("start", "team").applyInArrow(add, _SLICES)
+    total = np.zeros(size)
+    for start, values in subtotals.groupBy("start").applyInArrow(add, _SLICES).collect():
+        total[start : start + _SLICE_VALUES] = np.frombuffer(values)
+    return total

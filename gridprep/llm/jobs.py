@@ -5,37 +5,108 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 report SHA-256 digests, so that two runs can be compared without storing the corpus again.
 """
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridprep.llm import bpe
+from gridprep.llm.decontamination import flag_contamination
 from gridprep.llm.jaccard_join import jaccard_join
+from gridprep.llm.language_id import identify_languages, train_profiles
+from gridprep.llm.lm_scoring import score_documents
 from gridprep.llm.quality import judge_quality
 from gridprep.llm.substring_dedup import remove_repeated_passages
 from gridprep.llm.suffix_dedup import remove_repeated_bytes
 from gridprep.llm.text import words_of
+from gridprep.llm.url_filter import ALLOW, BLOCK, apply_listed_rules, filter_urls, mine_rules
+
+LISTED_URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. If they fit in one input split, they are spread so that all cores get some."""
+    docs = read_table(spark, folder, "documents")
+    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > spark._jconf.filesMaxPartitionBytes():
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the listed rules and then by mined ones.
+
+    The examples for mining are the pages that a listed rule decides, and those whose id is in
+    `labels`, which are unwanted if toxic or of low quality.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    labels = read_table(spark, folder, "labels").selectExpr(
+        "doc_id AS page_id", "toxic = 1 OR quality = 0 AS is_bad"
+    )
+    unwanted = F.coalesce(F.col("verdict") == BLOCK, "is_bad").alias("unwanted")
+    examples = apply_listed_rules(pages, LISTED_URL_RULES).join(labels, "page_id", "left")
+    mined = mine_rules(examples.select("url", unwanted))
+    return filter_urls(pages, LISTED_URL_RULES, mined).drop("url")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which items."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return flag_contamination(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
-    return judge_quality(read_table(spark, folder, "documents")).select(
+    return judge_quality(read_documents(spark, folder)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "class_distance", "word_distance"),
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's languages, learnt from three quarters of the documents."""
+    docs = read_documents(spark, folder).withColumn("held_out", _in_fold(2, 4))
+    found = identify_languages(docs, train_profiles(docs.where("NOT held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "mixture")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and its number of direct links."""
     return jaccard_join(read_table(spark, folder, "documents"))
 
 
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text they decode to."""
+
+    @F.arrow_udf("string")
+    def ids_digest(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    codec = bpe.Codec.from_file(vocabulary)
+    return bpe.decode(bpe.encode(read_documents(spark, folder), codec), codec).select(
+        "doc_id",
+        "n_tokens",
+        ids_digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps without the 50-word passages that an earlier one has."""
     kept = F.sha2(F.concat_ws(" ", words_of("kept_text")), 256).alias("kept_sha256")
@@ -43,6 +114,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", kept)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under models learnt from four fifths of the documents."""
+    return score_documents(read_documents(spark, folder), held_out=_in_fold(1, 5))
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps without the 50-byte strings that an earlier one has."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
