@@ -7,6 +7,7 @@ Everything here is a Spark SQL expression over one row, so judging needs no shuf
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -20,7 +21,8 @@ from gridprep.operators.axes import collect_bounded
 
 REPEAT_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"
-# Letters without upper case, white space, upper case, sentence marks and digits; the rest follows.
+# Spaces are the first class, and all that no class takes is the last. Between them: letters without
+# upper case, other white space, upper case, sentence marks and digits.
 CHARACTER_CLASSES = (
     r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     r"\s+",
@@ -28,6 +30,7 @@ CHARACTER_CLASSES = (
     r"""[.,;:?'"()\-。、，]+""",
     r"\p{N}+",
 )
+N_CLASSES = len(CHARACTER_CLASSES) + 2
 _REFERENCES = "array<struct<lang string, classes array<double>, words array<string>,"
 _REFERENCES += " word_shares array<double>>>"
 
@@ -63,12 +66,12 @@ def _class_counts(text: Column) -> Column:
 
     def strike(left: Column, lengths: list[Column]) -> Column:
         lengths = [*lengths, F.length(left)]
-        if len(lengths) > len(CHARACTER_CLASSES):
+        if len(lengths) == N_CLASSES:
             return F.array(*(more - less for more, less in pairwise([*lengths, F.lit(0)])))
-        shorter = F.regexp_replace(left, CHARACTER_CLASSES[len(lengths) - 1], "")
+        shorter = F.regexp_replace(left, CHARACTER_CLASSES[len(lengths) - 2], "")
         return let(shorter, lambda rest: strike(rest, lengths))
 
-    return strike(text, [])
+    return let(F.replace(text, F.lit(" ")), lambda rest: strike(rest, [F.length(text)]))
 
 
 def _word_counts(common: Column, n_words: Column, words: Column) -> Column:
@@ -93,39 +96,55 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return let(counts, lambda histogram: let(_total(histogram), lambda n: distance(histogram, n)))
 
 
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def repeats(keys: Column, at: Column) -> Column:
+        return (keys[at] == F.get(keys, at + 1)) | (keys[at] == F.get(keys, at - 1))
+
+    def kept(entries: Column) -> Column:
+        keys = F.transform(entries, key)
+        return let(keys, lambda known: F.filter(entries, lambda _, at: repeats(known, at)))
+
+    return let(ordered, kept)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice. Sorting puts equal windows together."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WORDS - 1))
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WORDS)))
+    """How many words lie in a window that the text has twice.
 
-    def covered(ordered: Column) -> Column:
-        def repeats(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    Sorting numbers that hold a window's checksum above its place finds the few suspects, and only
+    their words are compared.
+    """
 
-        found = F.filter(ordered, repeats)["at"]
-        places = F.flatten(F.transform(found, lambda at: F.sequence(at, at + (REPEAT_WORDS - 1))))
-        return F.size(F.array_distinct(places))
+    def window(at: Column) -> Column:
+        spaced = (part for step in range(REPEAT_WORDS) for part in (F.lit(" "), words[at + step]))
+        return F.concat(*spaced)
 
-    def count(texts: Column) -> Column:
-        entries = F.transform(texts, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-        all_differ = F.size(F.array_distinct(texts)) == F.size(texts)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(entries), covered))
+    def numbered(at: Column) -> Column:
+        return F.shiftleft(F.crc32(window(at).cast("binary")), 31) + at
 
-    return F.when(F.size(words) > REPEAT_WORDS, let(windows, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS)
+    numbers = F.sort_array(F.transform(starts, numbered))
+    suspects = _with_equal_neighbour(numbers, lambda number: F.shiftright(number, 31))
+    places = F.transform(suspects, lambda number: (number % 2**31).cast("int"))
+    spelled = F.transform(places, lambda at: F.struct(window(at).alias("words"), at.alias("at")))
+    found = _with_equal_neighbour(F.sort_array(spelled), lambda entry: entry["words"])["at"]
+    covered = F.flatten(F.transform(found, lambda at: F.sequence(at, at + (REPEAT_WORDS - 1))))
+    return F.when(F.size(words) > REPEAT_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def learn_references(docs: DataFrame, n_words: int = 24, max_languages: int = 256) -> list[Reference]:
     """The histograms of each `lang`, null included, over all its documents.
 
-    Only the `max_languages` languages with most text get one. Of equally common words, those
-    first in binary order are chosen.
+    A class's share is its median over the documents, which a minority of junk does not move. Of
+    equally common words, those first in binary order are chosen. Only the `max_languages`
+    languages with most words get a reference.
     """
     text = F.coalesce("text", F.lit(""))
     counted = with_fields(docs.select("lang", "text"), F.struct(_class_counts(text).alias("n")))
-    sums = [F.sum(F.col("n")[at]) for at in range(len(CHARACTER_CLASSES) + 1)]
+    # In whole thousandths, an exact median needs only a short histogram per language.
+    shares = (F.try_divide(F.col("n")[at], F.length(text)) for at in range(N_CLASSES))
+    medians = [F.median(F.round(1000 * share)) for share in shares]
     totals = counted.groupBy("lang").agg(
-        F.array(*sums).alias("classes"), F.sum(F.regexp_count(text, F.lit(WORD))).alias("n")
+        F.array(*medians).alias("classes"), F.sum(F.regexp_count(text, F.lit(WORD))).alias("n")
     )
     languages = totals.where("n > 0").orderBy(F.desc("n"), "lang").take(max_languages)
 
@@ -142,9 +161,9 @@ def learn_references(docs: DataFrame, n_words: int = 24, max_languages: int = 25
     for lang, word, count, _ in sorted(collect_bounded(top_words), key=lambda row: row.position):
         common[lang][word] = count
 
-    def reference(lang: str | None, classes: list[int], total: int) -> Reference:
+    def reference(lang: str | None, classes: list[float], total: int) -> Reference:
         counts = [*common[lang].values(), total - sum(common[lang].values())]
-        class_shares = [count / sum(classes) for count in classes]
+        class_shares = [share / max(sum(classes), 1) for share in classes]
         return Reference(lang, class_shares, list(common[lang]), [n / total for n in counts])
 
     return [reference(*row) for row in languages]
@@ -213,7 +232,7 @@ def judge_quality(
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
     diverges = _too_far(
-        classes, F.length(text), limits.guard_chars, limits.max_class_distance, len(CHARACTER_CLASSES)
+        classes, F.length(text), limits.guard_chars, limits.max_class_distance, N_CLASSES - 1
     ) | _too_far(words, n_words, limits.guard_words, limits.max_word_distance, n_word_bins)
     measured = with_fields(docs, let(words_of(text), measures))
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges})

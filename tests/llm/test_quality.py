@@ -52,20 +52,20 @@ def test_base_measures_match_plain_python(spark):
 
 
 def test_distances_match_the_definition(spark):
-    reference = Reference("xx", [0.7, 0.2, 0.05, 0.05, 0.0, 0.0], ["of", "to"], [0.25, 0.25, 0.5])
+    reference = Reference("xx", [0.2, 0.7, 0.0, 0.05, 0.05, 0.0, 0.0], ["of", "to"], [0.25, 0.25, 0.5])
     text = "Été of 42 of, of +語"
     kinds = Counter(unicodedata.category(char) for char in text)
-    classes = [kinds["Ll"] + kinds["Lo"], kinds["Zs"], kinds["Lu"], kinds["Po"], kinds["Nd"], 1]
+    classes = [kinds["Zs"], kinds["Ll"] + kinds["Lo"], 0, kinds["Lu"], kinds["Po"], kinds["Nd"], 1]
     row = judge_quality(labelled(spark, [("xx", text)]), [reference]).first()
     assert row.class_distance == pytest.approx(distance(classes, reference.classes))
     assert row.word_distance == pytest.approx(distance([2, 0, 4], reference.word_shares))
 
 
 def test_references_count_all_rows_and_break_ties_by_word(spark):
-    rows = [("xx", "b a c"), ("xx", "c B"), ("yy", " "), ("yy", None), (None, "7")]
-    assert learn_references(labelled(spark, rows), n_words=2) == [
-        Reference("xx", [4 / 8, 3 / 8, 1 / 8, 0, 0, 0], ["c", "B"], [2 / 5, 1 / 5, 2 / 5]),
-        Reference(None, [0, 0, 0, 0, 1, 0], ["7"], [1, 0]),
+    rows = [("xx", "b a c"), ("xx", "c B e"), ("xx", "c d e"), ("yy", " "), ("yy", None), (None, "7")]
+    assert learn_references(labelled(spark, rows), n_words=3) == [
+        Reference("xx", [0.4, 0.6, 0, 0, 0, 0, 0], ["c", "e", "B"], [3 / 9, 2 / 9, 1 / 9, 3 / 9]),
+        Reference(None, [0, 0, 0, 0, 0, 1, 0], ["7"], [1, 0]),
     ]
 
 
