@@ -90,12 +90,15 @@ class _Level(NamedTuple):
 
 
 def _forest(edges: DataFrame, by: list[str], depth: int, block_edges: int) -> DataFrame:
+    """Partitions are merged until each fills a block, as smaller blocks only add levels."""
+    n_blocks = edges.count() // block_edges + 1
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(depth), end) for end in "ab"})
     owner = F.when(F.col("a_rank") > F.col("b_rank"), F.col("a")).otherwise(F.col("b"))
     order = [*by, "owner", "edge"]
     return materialize(
         ranked.withColumn("owner", owner)
         .repartitionByRange(*order)
+        .coalesce(n_blocks)
         .sortWithinPartitions(*order)
         .mapInPandas(partial(_span, by, block_edges), keyed_schema(by, _FOREST))
     )
