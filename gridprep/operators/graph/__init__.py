@@ -10,6 +10,6 @@ from collections.abc import Sequence
 BLOCK_EDGES = 8192
 
 
-def keyed_schema(by: Sequence[str], fields: str) -> str:
+def keyed_schema(by: Sequence[str], *fields: str) -> str:
     """A schema that starts with the columns that name a graph."""
-    return ", ".join([*(f"{name} long" for name in by), fields])
+    return ", ".join([*(f"{name} long" for name in by), *fields])

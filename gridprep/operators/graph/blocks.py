@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from gridprep.operators.graph.connectivity import node_addresses
 from gridprep.operators.ordering import into_blocks
@@ -11,16 +12,22 @@ from gridprep.workspace import materialize
 MAX_BLOCKS_PER_NODE = 1.25
 
 
-def _ends(blocks: DataFrame, by: list[str]) -> DataFrame:
+def ends_of(blocks: DataFrame, by: list[str]) -> DataFrame:
+    """Both ends of every arc, as `block` and `node`."""
     return blocks.select(*by, "block", F.explode(F.array("tail", "head")).alias("node"))
 
 
+def beside_blocks(blocks: DataFrame, rows: DataFrame, by: list[str]) -> PandasCogroupedOps:
+    """Each block's arcs with its `rows`. Those may stem from the arcs, so get new ids."""
+    return blocks.groupBy(*by, "block").cogroup(rows.toDF(*rows.columns).groupBy(*by, "block"))
+
+
 def _blocks_per_node(blocks: DataFrame, by: list[str]) -> float:
     appearances, nodes = (
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*by, "node", *extra)))
         for extra in (["block"], [])
     )
-    return _ends(blocks, by).agg(F.try_divide(appearances, nodes)).first()[0] or 0.0
+    return ends_of(blocks, by).agg(F.try_divide(appearances, nodes)).first()[0] or 0.0
 
 
 def arcs_in_blocks(arcs: DataFrame, by: list[str], block_edges: int) -> DataFrame:
@@ -35,7 +42,7 @@ def arcs_in_blocks(arcs: DataFrame, by: list[str], block_edges: int) -> DataFram
         return blocks
 
     edges = blocks.select(*by, by_id[0].alias("a"), by_id[1].alias("b")).distinct()
-    degrees = _ends(blocks, by).groupBy(*by, "node").agg(F.count("*").alias("degree"))
+    degrees = ends_of(blocks, by).groupBy(*by, "node").agg(F.count("*").alias("degree"))
     places = materialize(
         node_addresses(edges, by, block_edges)
         .join(degrees, [*by, "node"])

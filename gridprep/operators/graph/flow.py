@@ -1,27 +1,33 @@
 """Maximum flow from nodes with spare supply to nodes in need.
 
-This is push-relabel between blocks and path augmentation within them (Shekhovtsov and Hlavac,
-2013). A node that several blocks share is a port, and its label is a lower bound on how many
-hand-overs between blocks separate it from a node in need. In each sweep the blocks serve their own
-needs and push what is left to their lowest ports; Spark then hands each port's spare supply to the
-blocks that are nearest to a need. The flow is maximal once no supply can reach one.
+Leaves and chains are folded away exactly, which solves trees, rings and ladders of any length, and
+components that lack supply or need are dropped. The rest is solved by push-relabel between blocks
+and path augmentation within them (Shekhovtsov and Hlavac, 2013). A node that several blocks share
+is a port, and its label is a lower bound on how many hand-overs between blocks separate it from a
+node in need. In each sweep the active blocks serve their own needs and push what is left to their
+lowest ports; Spark then hands each port's spare supply to the blocks that are nearest to a need.
+The flow is maximal once no supply can reach one.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Container, Iterable, Sequence
-from itertools import count, pairwise
+from itertools import pairwise, permutations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridprep.operators.axes import collect_bounded, listed, stack
+from gridprep.operators.axes import collect_bounded, listed, members, stack
 from gridprep.operators.graph import BLOCK_EDGES, keyed_schema
-from gridprep.operators.graph.blocks import arcs_in_blocks
+from gridprep.operators.graph.blocks import arcs_in_blocks, ends_of
+from gridprep.operators.graph.connectivity import connected_components
+from gridprep.operators.graph.folding import fold, least_connected_first
+from gridprep.operators.skew import salt_by, salted_join, with_group_aggregates
 from gridprep.workspace import materialize
 
 CUT_OFF = 2**31 - 1
+NODES_PER_SALT = 1 << 12
 # A block's state has a row per arc that can carry more, and a row per node.
 ARC, INNER, PORT = range(3)
 _STATE = (
@@ -120,15 +126,69 @@ def _discharge_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(arc_rows + node_rows)
 
 
+def _fold_block(rows: pd.DataFrame, ports: set[int]) -> list[tuple]:
+    """Pass the balance of each inner node with up to two neighbours on to them, and bridge it.
+
+    A loop holds a node's `balance`, and supply that folding has already `served`.
+    """
+    residual: Residual = defaultdict(dict)
+    balance, served = Counter(), [rows["served"].sum()]
+
+    def receive(node: int, amount: float) -> None:
+        if (amount > 0) != (balance[node] > 0):
+            served.append(min(abs(amount), abs(balance[node])))
+        balance[node] += amount
+
+    def widen(tail: int, head: int, capacity: float) -> None:
+        residual[tail][head] = residual[tail].get(head, 0.0) + capacity
+        residual[head].setdefault(tail, 0.0)
+
+    for arc in rows.sort_values(["tail", "head"]).itertuples():
+        if arc.tail == arc.head:
+            receive(arc.tail, arc.balance)
+            residual.setdefault(arc.tail, {})
+        else:
+            widen(arc.tail, arc.head, arc.capacity)
+    for node in least_connected_first(residual, ports, max_degree=2):
+        outward, left = residual.pop(node), balance.pop(node, 0.0)
+        inward = {other: residual[other].pop(node) for other in outward}
+        for other in outward:
+            sent = min(max(left, -inward[other]), outward[other])
+            outward[other] -= sent
+            inward[other] += sent
+            left -= sent
+            receive(other, sent)
+        for tail, head in permutations(outward, 2):
+            widen(tail, head, min(inward[tail], outward[head]))
+
+    arcs = [(x, head, n, 0.0, 0.0) for x in residual for head, n in residual[x].items() if n > 0]
+    loops = [(node, node, 0.0, amount, 0.0) for node, amount in balance.items() if amount]
+    anywhere = rows["tail"].min()
+    return [*arcs, *loops, (anywhere, anywhere, 0.0, 0.0, math.fsum(served))]
+
+
+def _where_supply_meets_need(
+    arcs: DataFrame, balances: DataFrame, by: list[str], block_edges: int
+) -> DataFrame:
+    """The arcs of the components that have both."""
+    edges = arcs.selectExpr(*by, "tail AS a", "head AS b")
+    nodes = connected_components(edges, by, block_edges).join(balances, [*by, "node"], "left")
+    has_both = ((F.max("balance") > 0) & (F.min("balance") < 0)).alias("has_both")
+    salt = salt_by("node", NODES_PER_SALT)
+    judged = with_group_aggregates(materialize(nodes), [*by, "least"], salt, has_both)
+    tails = judged.where("has_both").select(*by, F.col("node").alias("tail"))
+    return salted_join(arcs, tails, [*by, "tail"], salt_by("head", NODES_PER_SALT))
+
+
 def _first_state(
     arcs: DataFrame, balances: DataFrame, by: list[str], block_edges: int
 ) -> DataFrame:
-    blocks = arcs_in_blocks(arcs.where("capacity > 0 AND tail != head"), by, block_edges)
+    blocks = arcs_in_blocks(arcs, by, block_edges)
     appearances = Window.partitionBy(*by, "node")
     at_home = F.col("block") == F.min("block").over(appearances)
     balance = F.when(at_home, F.col("balance"))
     nodes = (
-        blocks.select(*by, "block", F.explode(F.array("tail", "head")).alias("node"))
+        ends_of(blocks, by)
         .distinct()
         .join(balances, [*by, "node"], "left")
         .select(
@@ -145,50 +205,93 @@ def _first_state(
     return stack([arc_rows, nodes]).fillna(0)
 
 
-def _hand_over(state: DataFrame, by: list[str]) -> DataFrame:
-    """Give each port its least label, and share its supply among the blocks that offer it."""
+def _hand_over(ports: DataFrame, by: list[str]) -> DataFrame:
+    """Give each port the least label `offered`, and share its supply among the blocks offering it.
+
+    Labels fall by at most one per hand-over, so no port above a missing label reaches a need.
+    """
     port = Window.partitionBy(*by, "node")
-    nearest = F.col("label") == F.col("least_label")
+    nearest = F.col("offered") == F.col("label")
     share = F.sum("spare").over(port) / F.count_if(nearest).over(port)
-    return (
-        state.where(F.col("kind") == PORT)
-        .withColumn("least_label", F.min("label").over(port))
-        .withColumn("spare", F.when(nearest, share).otherwise(0.0))
-        .withColumn("label", F.col("least_label"))
-        .drop("least_label")
+    handed = ports.withColumn("label", F.min("offered").over(port)).withColumn(
+        "spare", F.when(nearest, share).otherwise(0.0)
     )
+    position = F.row_number().over(Window.partitionBy(*by).orderBy("label"))
+    gaps = (
+        handed.select(*by, "label")
+        .distinct()
+        .withColumn("unbroken", F.col("label") == position - 1)
+        .groupBy(*by)
+        .agg(F.count_if("unbroken").alias("gap"))
+    )
+    below_gap = {
+        name: F.when(F.col(name) < F.col("gap") + reach, F.col(name)).otherwise(CUT_OFF)
+        for name, reach in (("label", 0), ("offered", 1))
+    }
+    return handed.join(F.broadcast(gaps), by).withColumns(below_gap).drop("gap")
+
+
+def _sweep_until_maximal(state: DataFrame, by: list[str]) -> Counter:
+    """The flow of each graph. A block is written again only if it gets supply or new labels."""
+    block, schema = [*by, "block"], keyed_schema(by, _STATE)
+    flows, written, idle = Counter(), [], []
+    while True:
+        fresh = materialize(state.groupBy(*block).applyInPandas(_discharge_block, schema))
+        fresh = fresh.withColumn("sweep", F.lit(len(written)))
+        written.append(fresh)
+        told = state.where(F.col("kind") == PORT).selectExpr(*block, "node", "label AS told")
+        offers = fresh.where(F.col("kind") == PORT).selectExpr(
+            *block, "node", "spare", "need", "sweep", "label AS offered"
+        )
+        ports = materialize(_hand_over(stack([offers.join(told, [*block, "node"]), *idle]), by))
+        can_move = (F.col("spare") > 0) & (F.col("label") < CUT_OFF)
+        progress = stack([fresh.select(*by, "served"), ports]).groupBy(F.struct(*by))
+        progress = collect_bounded(progress.agg(F.zeroifnull(F.sum("served")), F.bool_or(can_move)))
+        flows.update({graph: served for graph, served, _ in progress})
+        unfinished = [graph for graph, _, moving in progress if moving]
+        if not unfinished:
+            return flows
+
+        is_active = F.bool_or(can_move | (F.col("label") != F.col("told")))
+        ports = materialize(
+            ports.join(listed(state.sparkSession, unfinished, keyed_schema(by)), by).withColumn(
+                "active", is_active.over(Window.partitionBy(*block))
+            )
+        )
+        active, idle = ports.where("active"), [ports.where("NOT active").drop("label", "active")]
+        latest = active.select(*block, "sweep").distinct()
+        inner = stack(written[sweep] for sweep in members(latest, "sweep")).where(f"kind != {PORT}")
+        inner = inner.join(latest, [*block, "sweep"], "left_semi")
+        state = stack([inner, active.withColumn("kind", F.lit(PORT))])
+        state = state.select(*inner.columns).fillna(0)
 
 
 def maximum_flow(
     arcs: DataFrame, balances: DataFrame, by: Sequence[str], block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
-    """The greatest total `flow` of each graph that has arcs (tail, head, capacity).
+    """The greatest total `flow` of each graph of arcs (tail, head, capacity).
 
     `balances` gives (node, balance): a node can give up to a positive balance, and keep up to the
     size of a negative one. The number of graphs must be small; their size is not limited.
     """
     by = list(by)
-    spark, schema = arcs.sparkSession, keyed_schema(by, _STATE)
-    state = _first_state(arcs, balances, by, block_edges)
-    is_port, label = F.col("kind") == PORT, F.col("label")
-    flows = Counter()
-    while True:
-        state = materialize(state.groupBy(*by, "block").applyInPandas(_discharge_block, schema))
-        state = state.where(~is_port).unionByName(_hand_over(state, by))
-        progress = state.groupBy(F.struct(*by)).agg(
-            F.sum("served"),
-            F.collect_set(F.when(is_port, label)),
-            F.min(F.when(F.col("spare") > 0, label).otherwise(CUT_OFF)),
-        )
-        unfinished = []
-        for graph, served, labels, lowest_supply in collect_bounded(progress):
-            flows[graph] += served
-            gap = next(missing for missing in count() if missing not in labels)
-            if lowest_supply < gap:
-                unfinished.append((*graph, gap))
-        if not unfinished:
-            totals = [(*graph, flow) for graph, flow in flows.items()]
-            return listed(spark, totals, keyed_schema(by, "flow double"))
-        # Labels fall by at most one per hand-over, so no port above a missing label reaches a need.
-        state = state.join(listed(spark, unfinished, keyed_schema(by, "gap int")), by)
-        state = state.withColumn("label", F.when(label < F.col("gap"), label).otherwise(CUT_OFF))
+    links = arcs.where("capacity > 0 AND tail != head").selectExpr(
+        *by, "tail", "head", "capacity", "0D AS balance", "0D AS served"
+    )
+    loops = balances.where("balance != 0").selectExpr(*by, "node", "node", "0D", "balance", "0D")
+    _, core = fold(links.union(loops), by, block_edges, _fold_block)
+    # What is left of a port's balance may lie in several loops, whose supply serves their need.
+    offset = F.least(*(F.sum(F.greatest(sign * F.col("balance"), F.lit(0.0))) for sign in (1, -1)))
+    nodes = (
+        core.where("tail = head")
+        .groupBy(*by, F.col("tail").alias("node"))
+        .agg(F.sum("balance").alias("balance"), (F.sum("served") + offset).alias("served"))
+    )
+    flows = Counter(dict(collect_bounded(nodes.groupBy(F.struct(*by)).sum("served"))))
+
+    links, balances = core.where("tail != head").drop("balance", "served"), nodes.drop("served")
+    if not links.isEmpty():
+        links = _where_supply_meets_need(links, balances, by, block_edges)
+        flows.update(_sweep_until_maximal(_first_state(links, balances, by, block_edges), by))
+    totals = [(*graph, flow) for graph, flow in flows.items()]
+    return listed(arcs.sparkSession, totals, keyed_schema(by, "flow double"))

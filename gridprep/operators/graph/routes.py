@@ -1,4 +1,9 @@
-"""Cheapest routes from many starting nodes."""
+"""Cheapest routes from many starting nodes.
+
+Inner nodes are folded into shortcuts between their neighbours, level by level. What remains is
+searched in passes that exchange routes only at the nodes that blocks share. The routes are then
+handed back down, with one search of each level's blocks.
+"""
 
 import heapq
 from collections import defaultdict
@@ -9,65 +14,115 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.operators.graph import BLOCK_EDGES, keyed_schema
-from gridprep.operators.graph.blocks import arcs_in_blocks
+from gridprep.operators.graph.blocks import arcs_in_blocks, beside_blocks
+from gridprep.operators.graph.folding import fold, least_connected_first, ports_of
 from gridprep.workspace import materialize
 
+# Folding a node with more neighbours pays off in a long strip, but adds arcs in a wide mesh.
+FOLDED_DEGREES = (8, 3, 2)
+# A loop holds a route that has reached its node. On any other arc, `origin` is 0.
 _ROUTE = ["cost", "n_links", "origin"]
 _REACHED = "found_in long, node long, cost double, n_links long, origin long"
 
 
+def _tuples(rows: pd.DataFrame, *columns: str) -> list[tuple]:
+    return list(rows[list(columns)].itertuples(index=False, name=None))
+
+
+def _with_shortcuts(arcs: list[tuple], ports: set[int], max_degree: int) -> list[tuple]:
+    best, neighbours = {}, defaultdict(set)
+
+    def offer(tail: int, head: int, *route: float) -> None:
+        best[tail, head] = min(route, best.get((tail, head), route))
+        neighbours[tail] |= {head} - {tail}
+        neighbours[head] |= {tail} - {head}
+
+    for arc in arcs:
+        offer(*arc)
+    for node in least_connected_first(neighbours, ports, max_degree):
+        others = neighbours.pop(node)
+        entering = [(x, *best.pop((x, node))) for x in (node, *others) if (x, node) in best]
+        leaving = [(x, *best.pop((node, x))) for x in others if (node, x) in best]
+        for other in others:
+            neighbours[other].remove(node)
+        for tail, cost, n_links, origin in entering:
+            for head, step, n_steps, _ in leaving:
+                if tail != head:
+                    start = head if tail == node else tail
+                    offer(start, head, cost + step, n_links + n_steps, origin)
+    return [(*ends, *route) for ends, route in best.items()]
+
+
+def _fold_block(rows: pd.DataFrame, ports: set[int]) -> list[tuple]:
+    arcs = _tuples(rows, "tail", "head", *_ROUTE)
+    attempts = (_with_shortcuts(arcs, ports, degree) for degree in FOLDED_DEGREES)
+    return next((fewer for fewer in attempts if len(fewer) < len(arcs)), arcs)
+
+
 def _search_block(key: tuple, arcs: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's search through one block from the routes that enter it."""
-    leaving = defaultdict(list)
-    for arc in arcs.itertuples():
-        leaving[arc.tail].append((arc.head, arc.cost))
-    frontier = sorted(entries[[*_ROUTE, "node"]].itertuples(index=False, name=None))
+    """Dijkstra's search through one block, from its loops and from the routes that enter it."""
+    leaving, frontier = defaultdict(list), sorted(_tuples(entries, *_ROUTE, "node"))
+    for tail, head, cost, n_links, origin in _tuples(arcs, "tail", "head", *_ROUTE):
+        if tail == head:
+            heapq.heappush(frontier, (cost, n_links, origin, head))
+        else:
+            leaving[tail].append((head, cost, n_links))
     settled = {}
     while frontier:
         cost, n_links, origin, node = heapq.heappop(frontier)
         if node not in settled:
             settled[node] = (*key, node, cost, n_links, origin)
-            for head, step in leaving[node]:
-                heapq.heappush(frontier, (cost + step, n_links + 1, origin, head))
+            for head, step, n_steps in leaving[node]:
+                heapq.heappush(frontier, (cost + step, n_links + n_steps, origin, head))
     return pd.DataFrame(settled.values())
 
 
+def _search(blocks: DataFrame, entries: DataFrame, by: list[str]) -> DataFrame:
+    entered = beside_blocks(blocks, entries, by)
+    return entered.applyInPandas(_search_block, keyed_schema(by, _REACHED))
+
+
+def _best(routes: DataFrame, by: list[str], *extra: str) -> DataFrame:
+    least = routes.groupBy(*by, "node").agg(F.min(F.struct(*_ROUTE, *extra)).alias("best"))
+    return least.select(*by, "node", "best.*")
+
+
+def _port_routes(blocks: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
+    """Search the blocks that a better route has just entered, until there is none."""
+    block, node = [*by, "block"], [*by, "node"]
+    ports = materialize(ports_of(blocks, by))
+    best = starts.selectExpr("*", "false AS improved", "-1L AS found_in")
+    active, entries = blocks, starts.join(ports, node)
+    while True:
+        reached = _search(active, entries, by).withColumn("improved", F.lit(True))
+        at_ports = reached.join(ports, node, "left_semi")
+        known = best.withColumn("improved", F.lit(False))
+        best = materialize(_best(known.unionByName(at_ports), by, "improved", "found_in"))
+        entries = materialize(best.where("improved").join(ports, node).where("block != found_in"))
+        if entries.isEmpty():
+            return best.select(*node, *_ROUTE)
+        active = blocks.join(entries.select(*block).distinct(), block, "left_semi")
+
+
 def cheapest_routes(
     arcs: DataFrame, origins: DataFrame, by: Sequence[str], block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
     """The best route to every `node` that the arcs (tail, head, cost >= 0) reach from `origins`.
 
-    The best has the least `cost`, then the fewest `n_links`, then the least `origin`. Each pass
-    searches only the blocks that a better route has just entered, until there is none.
+    The best has the least `cost`, then the fewest `n_links`, then the least `origin`.
     """
     by = list(by)
-    block, node = [*by, "block"], [*by, "node"]
-    blocks = arcs_in_blocks(arcs, by, block_edges)
-    entrances = blocks.select(*block, F.col("tail").alias("node")).distinct()
-    best = origins.selectExpr(
-        *node,
-        "0D AS cost",
-        "0L AS n_links",
-        "node AS origin",
-        "true AS improved",
-        "-1L AS found_in",
-    ).distinct()
-
-    while True:
-        entering = best.where("improved").join(entrances, node).where("block != found_in")
-        entries = materialize(entering.select(*block, "node", *_ROUTE))
-        if entries.isEmpty():
-            return best.select(*node, *_ROUTE)
-        reached = (
-            blocks.join(entries.select(*block).distinct(), block, "left_semi")
-            .groupBy(*block)
-            .cogroup(entries.groupBy(*block))
-            .applyInPandas(_search_block, keyed_schema(by, _REACHED))
-        )
-        known = best.withColumn("improved", F.lit(False))
-        best = materialize(
-            known.unionByName(reached.withColumn("improved", F.lit(True)))
-            .groupBy(*node)
-            .agg(F.min(F.struct(*_ROUTE, "improved", "found_in")).alias("best"))
-            .select(*node, "best.*")
-        )
+    steps = arcs.where("tail != head").selectExpr(
+        *by, "tail", "head", "cost", "1L n_links", "0L origin"
+    )
+    starts = origins.select(*by, "node").distinct()
+    loops = starts.selectExpr(*by, "node", "node", "0D", "0L", "node")
+    levels, core = fold(steps.union(loops), by, block_edges, _fold_block)
+    routes = _best(core.where("tail = head").withColumnRenamed("head", "node"), by)
+    if not core.where("tail != head").isEmpty():
+        levels.append(arcs_in_blocks(core, by, block_edges))
+        routes = _port_routes(levels[-1], routes, by)
+    for blocks in reversed(levels):
+        entrances = blocks.select(*by, "block", F.col("tail").alias("node")).distinct()
+        routes = _best(_search(blocks, routes.join(entrances, [*by, "node"]), by), by)
+    return routes

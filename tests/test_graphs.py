@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridprep.operators.graph.blocks import arcs_in_blocks
 from gridprep.operators.graph.connectivity import bridges, connected_components
@@ -84,6 +85,11 @@ def shapes(size, draw):
     ]
 
 
+def mesh(size, draw):
+    """A graph so dense that folding leaves most of it."""
+    return [tuple(draw.sample(range(size), 2)) for _ in range(3 * size)]
+
+
 @pytest.fixture(scope="module")
 def graphs():
     return shapes(300, random.Random(0))
@@ -122,7 +128,7 @@ def test_neighbours_share_a_block_even_with_scattered_ids(graphs, edges):
 
 def test_routes_span_many_blocks_and_break_ties(spark):
     draw, arcs, origins, expected = random.Random(1), [], [], []
-    for graph, edges in enumerate(shapes(30, draw)):
+    for graph, edges in enumerate([*shapes(30, draw), mesh(30, draw)]):
         own = [(a, b, float(draw.randint(0, 2))) for edge in edges for a, b in (edge, edge[::-1])]
         starts = [edges[4][0], edges[20][1], 12345]
         arcs += [(graph, *arc) for arc in own]
@@ -140,7 +146,8 @@ def test_routes_span_many_blocks_and_break_ties(spark):
 
 def test_flow_spans_many_blocks(spark):
     draw, arcs, balances, expected = random.Random(2), [], [], {}
-    for graph, edges in enumerate(edges for _ in range(4) for edges in shapes(24, draw)):
+    samples = [edges for _ in range(4) for edges in (*shapes(24, draw), mesh(24, draw))]
+    for graph, edges in enumerate(samples):
         own = [(a, b, draw.uniform(-2, 30)) for edge in edges for a, b in (edge, edge[::-1])]
         nodes = [(node, draw.uniform(-10, 10)) for node in {end for edge in edges for end in edge}]
         arcs += [(graph, *arc) for arc in own]
@@ -155,6 +162,24 @@ def test_flow_spans_many_blocks(spark):
     assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-12)
 
 
+def test_a_far_longer_chain_takes_few_more_steps(spark, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(write(*given)))
+
+    def steps_for(size):
+        writes.clear()
+        links = spark.range(size - 1).selectExpr("0L AS graph", "id AS tail", "id + 1 AS head")
+        arcs = links.union(links.select("graph", "head", "tail"))
+        arcs = arcs.selectExpr("*", "2D AS cost", "if(tail = 77, 3D, 9D) AS capacity")
+        ends = frame(spark, "graph long, node long, balance double", [(0, 0, 8), (0, size - 1, -8)])
+        assert rows_of(maximum_flow(arcs, ends, ["graph"], block_edges=400)) == [(0, 3)]
+        routes = cheapest_routes(arcs, ends.where("node = 0"), ["graph"], block_edges=400)
+        assert rows_of(routes) == [(0, node, 2 * node, node, 0) for node in range(size)]
+        return len(writes)
+
+    assert steps_for(10_000) <= 2 * steps_for(500)
+
+
 @pytest.fixture(params=["small", "awkward"])
 def package(request):
     return request.getfixturevalue(request.param)
