@@ -19,8 +19,8 @@ def similar_profiles(
 ) -> DataFrame:
     """For each site, the `k` sites of its technology with the nearest hourly profile.
 
-    A missing hour takes the site's mean. Large fleets are searched approximately, until a sample
-    shows that 95 percent of the neighbours are true ones.
+    A missing hour takes the site's mean. The search is approximate, and goes on until a sample of
+    each technology shows that 95 percent of its neighbours are true ones.
     """
     means = F.array_repeat(known_mean("vector"), len(hours))
     sites = (

@@ -66,9 +66,12 @@ def natural_breaks(rows: DataFrame, by: str, value: str, k: int) -> DataFrame:
     """
     spark, measure = rows.sparkSession, F.col(value)
     schema = f"{by} long, {_CLASSES}, error double, hidden double"
-    classes = rows.groupBy(by).agg(
+    ranges = rows.groupBy(by).agg(
         F.lit(1).alias("grade"), F.min(value).alias("low"), F.max(value).alias("high")
     )
+    classes = listed(
+        spark, collect_bounded(ranges), f"{by} long, grade int, low double, high double"
+    )
     bins_per_class, errors = BINS, {}
     while True:
         place = F.try_divide(measure - F.col("low"), F.col("high") - F.col("low"))

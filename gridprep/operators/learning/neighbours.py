@@ -1,8 +1,8 @@
 """Nearest neighbours among any number of vectors, with the recall measured rather than assumed.
 
-Crowded cells are split around randomly drawn leaders, each point joining its few nearest, until
-every cell is a leaf of bounded size. Points are compared only within leaves. The split is repeated
-with new leaders until an exact search for a sample of points confirms the required recall.
+Every group is split around randomly drawn leaders, each point joining its few nearest, and crowded
+cells are split again until each is a leaf of bounded size. Points are compared only within leaves.
+A group is split anew until an exact search for a sample of its points confirms the required recall.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,20 +10,24 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import uniform_hash
-from gridprep.operators.axes import stack
+from gridprep.operators.axes import collect_bounded, stack
 from gridprep.operators.learning.vectors import squared_distances, to_matrix
 from gridprep.workspace import materialize
 
 LEAF_POINTS = 4096
+MIN_LEADERS = 8
 MAX_LEADERS = 256
 CELLS_PER_POINT = 3
-AUDITED_POINTS = 512
+AUDITED_POINTS = 128
+MAX_GROUPS = 1000
 # Distances that differ by less than this count as equal.
 TIE = 1e-9
+_POINTS_PER_LEADER = 4
 
 
 def _closest(points: pa.Table, others: pa.Table, k: int) -> pa.Table:
@@ -69,7 +73,8 @@ def _split(crowded: DataFrame, columns: list[str], draw: int, leaf_points: int)
     """Move the points of crowded cells to child cells, a bounded shard of a cell at a time."""
     size = F.col("size")
     n_shards = F.ceil(size / leaf_points)
-    n_leaders = F.least(F.lit(MAX_LEADERS), 4 * CELLS_PER_POINT * size / leaf_points)
+    wanted = F.greatest(F.lit(MIN_LEADERS), 4 * CELLS_PER_POINT * size / leaf_points)
+    n_leaders = F.least(F.lit(MAX_LEADERS), wanted, size / _POINTS_PER_LEADER)
     points = crowded.select(*columns, F.pmod(F.xxhash64("point"), n_shards).alias("shard"))
     drawn = crowded.where(uniform_hash(F.lit(draw), "cell", "point") * size < n_leaders)
     every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
@@ -86,7 +91,7 @@ def _leaves(points: DataFrame, attempt: int, leaf_points: int) -> list[DataFrame
     leaves = []
     for depth in count():
         sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > leaf_points))
+        crowded = materialize(sizes.where(F.col("size") > (leaf_points if depth else 0)))
         if crowded.isEmpty():
             return [*leaves, cells]
         leaves.append(cells.join(crowded, "cell", "left_anti"))
@@ -100,21 +105,26 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _true_radii(points: DataFrame, k: int) -> DataFrame:
-    """The exact distance to the last neighbour of a few random points, at one scan of all."""
-    audited = points.orderBy(F.xxhash64("group", "point")).limit(AUDITED_POINTS).toArrow()
+    """The exact distance to the last neighbour of a few points per group, at one scan of all."""
+    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("point")))
+    audited = points.withColumn("draw", draw).where(F.col("draw") <= AUDITED_POINTS).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(audited, pa.table(batch), k).to_batches()
+            for group in batch["group"].unique():
+                own = (table.filter(pc.equal(table["group"], group)) for table in (audited, batch))
+                yield from _closest(*map(pa.table, own), k).to_batches()
 
     nearest = _top(points.mapInArrow(search, _pairs_schema(points)), k)
     return materialize(nearest.groupBy("group", "point").agg(F.max("distance").alias("radius")))
 
 
-def _is_good_enough(found: DataFrame, radii: DataFrame, n_pairs: int, recall: float) -> bool:
+def _good_groups(found: DataFrame, radii: DataFrame, n_pairs: dict[int, int], recall: float) -> set:
+    """The groups that have all their pairs, and enough true neighbours among the audited ones."""
     hit = (F.col("distance") <= F.col("radius") + TIE).cast("double")
-    measured = found.join(radii, ["group", "point"]).agg(F.avg(hit))
-    return found.count() == n_pairs and measured.first()[0] >= recall
+    audit = found.join(radii, ["group", "point"], "left").groupBy("group")
+    measured = collect_bounded(audit.agg(F.count("*"), F.avg(hit)))
+    return {group for group, n, share in measured if n == n_pairs[group] and share >= recall}
 
 
 def _search(points: DataFrame, k: int, recall: float, leaf_points: int) -> DataFrame:
@@ -125,20 +135,17 @@ def _search(points: DataFrame, k: int, recall: float, leaf_points: int) -> DataF
     def candidates(leaves: list[DataFrame]) -> DataFrame:
         return stack(leaves).groupBy("cell").applyInArrow(search_leaf, _pairs_schema(points))
 
-    leaves = _leaves(points, 0, leaf_points)
-    pairs = candidates(leaves)
-    if len(leaves) == 1:
-        return _top(pairs, k)
-
-    radii = _true_radii(points, k)
-    sizes = points.groupBy("group").agg(F.count("*").alias("n"))
-    n_pairs = sizes.agg(F.sum(F.col("n") * F.least(F.col("n") - 1, F.lit(k)))).first()[0]
-    for attempt in count(1):
-        distinct = pairs.groupBy("group", "point", "other").agg(F.min("distance").alias("distance"))
-        found = materialize(_top(distinct, k))
-        if _is_good_enough(found, radii, n_pairs, recall):
+    sizes = collect_bounded(points.groupBy("group").count(), MAX_GROUPS)
+    n_pairs = {group: n * min(n - 1, k) for group, n in sizes if n > 1}
+    radii, pending, earlier = _true_radii(points, k), set(n_pairs), []
+    for attempt in count():
+        leaves = _leaves(points.where(F.col("group").isin(pending)), attempt, leaf_points)
+        pairs = stack([candidates(leaves), *earlier]).groupBy("group", "point", "other")
+        found = materialize(_top(pairs.agg(F.min("distance").alias("distance")), k))
+        pending -= _good_groups(found, radii, n_pairs, recall)
+        if not pending:
             return found
-        pairs = found.drop("position").union(candidates(_leaves(points, attempt, leaf_points)))
+        earlier = [found.drop("position")]
 
 
 def nearest_neighbours(
@@ -152,7 +159,7 @@ def nearest_neighbours(
     """The `k` nearest other rows of the same integer `by`, by Euclidean distance between `vector`s.
 
     Gives `by`, the `identity` columns, `position` (from 1), the neighbour's identity with the
-    prefix `other_`, and the true `distance`. Groups that fit in one leaf are searched exactly.
+    prefix `other_`, and the true `distance`. There may be up to `MAX_GROUPS` groups of any size.
     """
     if leaf_points < 16 * max(k, CELLS_PER_POINT):
         raise ValueError(f"leaves of {leaf_points} points are too small to find {k} neighbours")

@@ -28,11 +28,11 @@ def factor_matrix(folder):
 
 
 def recall_of(found, folder):
-    """Check the form of similar profiles and give the share that are true neighbours."""
+    """Check the form of similar profiles and give the worst technology's share of true ones."""
     matrix = factor_matrix(folder)
     matrix = matrix.T.fillna(matrix.mean(axis=1)).T
     by_site = dict(iter(found.sort_values("position").groupby(SITE)))
-    hits = []
+    hits = {}
     for tech, own in matrix.groupby("tech"):
         distances = np.sqrt(squared_distances(own.to_numpy(), own.to_numpy()))
         for site, row in zip(own.index, distances):
@@ -43,15 +43,15 @@ def recall_of(found, folder):
             assert listed == sorted(set(listed))
             for distance, region, step in listed:
                 assert distance == pytest.approx(true[region, tech, step], abs=1e-12)
-                hits.append(distance <= sorted(true.values())[4] + 1e-9)
-    assert len(hits) == len(found)
-    return np.mean(hits)
+                hits.setdefault(tech, []).append(distance <= sorted(true.values())[4] + 1e-9)
+    assert sum(map(len, hits.values())) == len(found)
+    return min(map(np.mean, hits.values()))
 
 
 @pytest.mark.parametrize("package", ["small", "awkward"])
-def test_small_fleets_get_their_exact_neighbours(spark, request, package):
+def test_every_technology_keeps_its_recall(spark, request, package):
     folder = request.getfixturevalue(package)
-    assert recall_of(jobs.similar_profiles(spark, folder).toPandas(), folder) == 1
+    assert recall_of(jobs.similar_profiles(spark, folder).toPandas(), folder) >= 0.95
 
 
 def test_fleets_of_many_leaves_keep_their_recall(spark, small):
