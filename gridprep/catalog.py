@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 SPARK_TYPES = {"integer": LongType(), "number": DoubleType(), "string": StringType()}
+# The only kind of resource that can be read. A descriptor may leave these properties out.
+CSV_TABLE = {"type": "table", "scheme": "file", "format": "csv", "mediatype": "text/csv"}
 
 
 @dataclass(frozen=True)
@@ -139,33 +141,37 @@ class Catalog:
         """The same resources, declared as UTF-8 whatever encoding they were delivered in."""
         return Catalog(replace(resource, encoding="utf-8") for resource in self)
 
+    def entries(self) -> dict[str, dict]:
+        """Each resource's entry in a package descriptor, by its name."""
+        return {resource.name: _describe(resource) for resource in self}
+
     def to_descriptor(self) -> dict:
         """The catalog as the content of a JSON package descriptor."""
-        return {"resources": [_describe(resource) for resource in self]}
+        return {"resources": list(self.entries().values())}
 
     @classmethod
     def from_descriptor(cls, descriptor: dict) -> Catalog:
-        """The catalog that a parsed JSON package descriptor declares."""
-        return cls(
-            Resource(
-                entry["name"],
-                entry["path"],
-                tuple(Field(field["name"], field["type"]) for field in entry["schema"]["fields"]),
-                entry.get("encoding", "utf-8"),
+        """The catalog that a parsed JSON package descriptor declares; all must be CSV tables."""
+        return cls(map(_declared, descriptor["resources"]))
+
+
+def _declared(entry: dict) -> Resource:
+    for name, supported in CSV_TABLE.items():
+        if str(entry.get(name, supported)).lower() != supported:
+            raise ValueError(
+                f"resource {entry['name']!r} has the {name} {entry[name]!r};"
+                f" only {supported!r} is supported"
             )
-            for entry in descriptor["resources"]
-        )
+    fields = tuple(Field(field["name"], field["type"]) for field in entry["schema"]["fields"])
+    return Resource(entry["name"], entry["path"], fields, entry.get("encoding", "utf-8"))
 
 
 def _describe(resource: Resource) -> dict:
     fields = [{"name": field.name, "type": field.type} for field in resource.fields]
     return {
         "name": resource.name,
-        "type": "table",
         "path": resource.path,
-        "scheme": "file",
-        "format": "csv",
-        "mediatype": "text/csv",
+        **CSV_TABLE,
         "encoding": resource.encoding,
         "schema": {"fields": fields},
     }

@@ -9,31 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.catalog import MODEL_CATALOG, Catalog
-from gridprep.deliveries import checks, intake
+from gridprep.deliveries import checks, intake, releases
 from gridprep.functions.arguments import ARGUMENT_SYNTAX, DEFAULT_ARGUMENT
 from gridprep.operators.axes import listed
 from gridprep.operators.calls import run_pair_sums
-from gridprep.plans.registry import all_jobs
+from gridprep.plans.registry import all_jobs, run_job
 from gridprep.session import session
 from gridprep.sources.csv_package import CsvPackage
 from gridprep.sources.lines import read_deliveries
 from gridprep.sources.store import Store
 from gridprep.sources.stored import StoredPackage
-from gridprep.sources.views import query_resources
 from gridprep.workspace import materialize
 
 INVALID_PACKAGE = 1
+PACKAGE_HELP = "a CSV package, the output of `ingest` or `sync`, or a stored package"
 SOURCE_HELP = "a CSV package, a stored package, or a folder of <delivery_id>/<file> deliveries"
 
 
-def _delivered(spark: SparkSession, source: str) -> tuple[DataFrame, Catalog]:
+def _delivered(
+    spark: SparkSession, source: str, known: DataFrame | None = None
+) -> tuple[DataFrame, Catalog]:
     """The lines and the catalog of whichever kind of source the folder holds."""
     if CsvPackage.is_at(spark, source):
         package = CsvPackage.open(spark, source)
     elif StoredPackage(spark, source).has("csv_lines"):
         package = StoredPackage.as_declared(spark, source)
     else:
-        return read_deliveries(spark, source), MODEL_CATALOG
+        return read_deliveries(spark, source, known=known), MODEL_CATALOG
     return package.lines(), package.catalog
 
 
@@ -67,22 +69,32 @@ def _validate(options: argparse.Namespace) -> int:
 def _ingest(options: argparse.Namespace) -> int:
     """Load the files that the output has not seen yet into one typed table per resource."""
     spark = session()
-    lines, catalog = _delivered(spark, options.source)
     store = Store(spark, options.output)
-    intake.ingest_package(store, lines, catalog)
+    if CsvPackage.is_at(spark, options.source):
+        package = CsvPackage.open(spark, options.source)
+        catalog = package.catalog
+        releases.ingest_release(store, package)
+    else:
+        known = store.read("files") if "files" in store else None
+        lines, catalog = _delivered(spark, options.source, known)
+        intake.ingest_package(store, lines, catalog)
     store.commit()
     intake.resource_report(store, catalog).orderBy("resource").show(len(catalog), truncate=False)
     return 0
 
 
-def _sql(options: argparse.Namespace) -> int:
-    """Run Spark SQL over the resources of a CSV package or a stored package."""
+def _sync(options: argparse.Namespace) -> int:
+    """Make a store equal to a CSV package: load corrections, and delete what was removed."""
     spark = session()
-    if CsvPackage.is_at(spark, options.package):
-        files = CsvPackage.open(spark, options.package)
-        return _emit(query_resources(spark, files.catalog, files.scan, options.query), options)
-    stored = StoredPackage.as_declared(spark, options.package)
-    return _emit(query_resources(spark, stored.catalog, stored.raw, options.query), options)
+    package = CsvPackage.open(spark, options.package)
+    report = releases.sync(Store(spark, options.output), package)
+    report.orderBy("resource").show(len(package.catalog), truncate=False)
+    return 0
+
+
+def _sql(options: argparse.Namespace) -> int:
+    """Run Spark SQL over the resources of a package."""
+    return _emit(run_job(session(), "query_package", options.package, sql=options.query), options)
 
 
 def _jobs(_: argparse.Namespace) -> int:
@@ -93,12 +105,12 @@ def _jobs(_: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    """Run one job on a stored package."""
+    """Run one job on a package."""
     job = all_jobs()[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:
         options.parser.error(f"{options.job} writes no tables of its own; use --save")
     writes_to = {"output": options.output} if options.output else {}
-    return _emit(job(session(), options.package, **writes_to), options)
+    return _emit(run_job(session(), options.job, options.package, **writes_to), options)
 
 
 def _integer_text(text: str) -> str:
@@ -122,14 +134,18 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("source", help=SOURCE_HELP)
     ingest.add_argument("output", help="the folder of the tables; may hold earlier runs")
 
+    sync = command("sync", _sync)
+    sync.add_argument("package", help="the folder of a descriptor with CSV files")
+    sync.add_argument("output", help="the folder of the tables; may hold earlier syncs")
+
     command("jobs", _jobs)
     run = command("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see `gridprep jobs`")
-    run.add_argument("package", help="the folder of a stored package")
+    run.add_argument("package", help=PACKAGE_HELP)
     run.add_argument("--output", help="where the job keeps the tables that it writes")
 
     sql = command("sql", _sql)
-    sql.add_argument("package", help="the folder of the package")
+    sql.add_argument("package", help=PACKAGE_HELP)
     sql.add_argument("query", help="resources are tables under their declared names")
     for gives_rows in (run, sql):
         gives_rows.add_argument("--save", help="write the whole result to this new Parquet folder")

@@ -1,11 +1,13 @@
-"""A derived capacity table that follows the deliveries at the cost of what changed."""
+"""A derived capacity table that follows the deliveries and writes only what changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Resource
+from gridprep.deliveries import ISSUE_ORDER
 from gridprep.deliveries.revisions import upsert
 from gridprep.sources.store import Store
+from gridprep.workspace import materialize
 
 
 def refresh_capacity(store: Store, supplycurve: Resource, accepted: DataFrame) -> None:
@@ -14,22 +16,23 @@ def refresh_capacity(store: Store, supplycurve: Resource, accepted: DataFrame) -
     A null measure counts as no input, and a value that is merely sent again changes nothing. Each
     row carries `built_in`, the version of the store that computed it. The caller commits.
     """
-    before, after = upsert(store, supplycurve, accepted)
-    previous = before.select(*supplycurve.key_columns, F.col("supplycurve").alias("previous"))
-    differing = after.join(previous, supplycurve.key_columns, "left").where(
-        "supplycurve IS DISTINCT FROM previous"
+    before = store.read(supplycurve.name) if supplycurve.name in store else None
+    sent = upsert(store, supplycurve, accepted)
+    issue = F.struct(*ISSUE_ORDER)
+    previous = (sent.limit(0) if before is None else before).select(
+        *supplycurve.key_columns, F.col("supplycurve").alias("previous"), issue.alias("replaces")
     )
-    changed = store.replace("changed_regions", differing.select("region").distinct())
-
+    differing = (
+        sent.join(previous, supplycurve.key_columns, "left")
+        .where(F.isnull("replaces") | (issue > F.col("replaces")))
+        .where("supplycurve IS DISTINCT FROM previous")
+    )
+    # Spark moves this join below the sums only if it can broadcast the regions.
     rows = (
-        after.where("supplycurve IS NOT NULL")
-        .join(changed, "region", "left_semi")
+        store.read(supplycurve.name)
         .groupBy("region", "year")
-        .agg(F.sum("supplycurve").alias("capacity"), F.count("*").alias("n_steps"))
+        .agg(F.sum("supplycurve").alias("capacity"), F.count("supplycurve").alias("n_steps"))
+        .join(materialize(differing.select("region").distinct()), "region", "left_semi")
         .withColumn("built_in", F.lit(store.next_version))
     )
-    buckets = store.buckets_of(changed, "region")
-    if "capacity" in store:
-        unchanged = store.read("capacity", buckets).join(changed, "region", "left_anti")
-        rows = rows.unionByName(unchanged)
-    store.replace_buckets("capacity", rows, "region", buckets)
+    store.upsert("capacity", rows, ["region", "year"], ["built_in"], live="n_steps > 0")

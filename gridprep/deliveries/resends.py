@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.deliveries import FILE
-from gridprep.deliveries.records import LINES_PER_TASK
+from gridprep.deliveries.records import LINES_PER_TASK, lines_of
 from gridprep.functions.numbers import fingerprint, floor_div
 from gridprep.operators.ordering import rows_before
 from gridprep.operators.skew import salt_by, with_group_aggregates
@@ -25,6 +25,7 @@ def _contents(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*FILE).agg(
         fingerprint("line_no", "line").alias("content"),
         F.count("*").alias("n_lines"),
+        F.max("line_no").alias("last_line"),
         ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("gapless"),
     )
 
@@ -38,7 +39,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     files = as_numbered.where("gapless")
     with_gaps = as_numbered.where("NOT gapless")
     if not with_gaps.isEmpty():
-        closed = _renumbered(lines.join(with_gaps, FILE, "left_semi"))
+        closed = _renumbered(lines_of(lines, with_gaps.select(*FILE, "last_line")))
         files = files.unionByName(materialize(_contents(closed)))
 
     kinds = with_group_aggregates(

@@ -17,37 +17,31 @@ from gridprep.sources.store import Store
 def seed_table(store: Store, resource: Resource, rows: DataFrame) -> DataFrame:
     """Start a resource's table from rows that came with no delivery; any revision replaces them."""
     unissued = rows.withColumns(dict.fromkeys(ISSUE_ORDER, F.lit(None).cast("long")))
-    return store.replace_buckets(resource.name, unissued, _bucket_column(resource))
+    return store.upsert(resource.name, unissued, resource.key_columns, ISSUE_ORDER)
 
 
-def _bucket_column(resource: Resource) -> str:
-    return "region" if "region" in resource.key_columns else resource.key_columns[0]
-
-
-def upsert(store: Store, resource: Resource, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge accepted records into the resource's table, rewriting only the buckets they touch.
+def upsert(store: Store, resource: Resource, accepted: DataFrame) -> DataFrame:
+    """Merge accepted records into the resource's table, writing and returning one row per key sent.
 
     Each row remembers the delivery and line that set it, so a late or repeated record never
-    replaces one that was issued after it. Returns the touched buckets before and after the merge.
+    replaces one that was issued after it.
     """
-    changes, column = records_of(accepted, resource, *ISSUE_ORDER), _bucket_column(resource)
-    buckets = store.buckets_of(changes, column)
-    before = store.read(resource.name, buckets) if resource.name in store else changes.limit(0)
-    merged = latest_per_key(before.unionByName(changes), resource.key_columns, ISSUE_ORDER)
-    return before, store.replace_buckets(resource.name, merged, column, buckets)
+    changes = records_of(accepted, resource, *ISSUE_ORDER)
+    return store.upsert(resource.name, changes, resource.key_columns, ISSUE_ORDER)
 
 
 def merge_actions(before: DataFrame, after: DataFrame, resource: Resource) -> DataFrame:
     """The rows of `after`, each with the `action` that led to it from `before`.
 
-    That is 'kept' if no record touched the key, else 'inserted', 'unchanged' or 'updated'.
+    That is 'kept' if no record was ever delivered for the key, else 'inserted', 'unchanged' or
+    'updated'.
     """
     keys, measure = resource.key_columns, resource.measure.column
     old = F.col("_old")
-    earlier = before.select(*keys, F.struct(measure, *ISSUE_ORDER).alias("_old"))
+    earlier = before.select(*keys, F.struct(measure).alias("_old"))
     action = (
         F.when(old.isNull(), "inserted")
-        .when(old == F.struct(measure, *ISSUE_ORDER), "kept")
+        .when(F.isnull("delivery_id"), "kept")
         .when(old[measure].eqNullSafe(F.col(measure)), "unchanged")
         .otherwise("updated")
     )

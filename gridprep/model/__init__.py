@@ -1,8 +1,8 @@
 """The electricity model's derived inputs.
 
-Functions here take resources as `StoredPackage.clean` returns them: integer keys, one row per key
+Functions here take resources as `Package.clean` returns them: integer keys, one row per key
 and a finite measure under its declared name in lower case. An argument named `..._days` takes an
-hourly resource as `StoredPackage.daily` returns it, packed into one row per day: `base_days` is the
+hourly resource as `Package.daily` returns it, packed into one row per day: `base_days` is the
 base year's load, and `load_days` its projection to the model years by `demand.project_load`.
 """
 
@@ -12,4 +12,5 @@ REGION_YEAR_DAY = ["region", "year", "day"]
 REGION_YEAR_HOUR = ["region", "year", "hour"]
 
 HOURS = range(1, 169)
+SEASON_OF_HOUR = {hour: 1 + (hour - 1) * 4 // len(HOURS) for hour in HOURS}
 HORIZON = range(2025, 2041)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridprep.functions.clock import day_index, hour_at, hour_of_day
-from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, REGION_YEAR_HOUR, SITE
-from gridprep.model.renewables import generation_days
+from gridprep.functions.clock import hour_at
+from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, SITE
 from gridprep.operators.axes import stack
 from gridprep.operators.days import each_hour, unpack_days
 from gridprep.operators.series import hourly_change
@@ -75,13 +74,17 @@ def net_load(load_days: DataFrame, output_days: DataFrame) -> DataFrame:
 
 
 def renewable_curtailment(net: DataFrame) -> DataFrame:
-    """The output in `net_load` that a region could not use without trade or storage."""
-    excess = F.greatest(F.least(-F.col("net_load"), F.col("generation")), F.lit(0.0))
+    """The output in `net_load` that a region could not use without trade or storage.
+
+    Negative loads and outputs count as 0, so `curtailed_share` lies between 0 and 1.
+    """
+    output = F.greatest("generation", F.lit(0.0))
+    excess = F.greatest(F.least(-F.col("net_load"), output), F.lit(0.0))
     return (
         net.groupBy(*REGION_YEAR)
         .agg(
             F.count_if(excess > 0).alias("n_surplus_hours"),
-            F.sum("generation").alias("generation"),
+            F.sum(output).alias("generation"),
             F.sum(excess).alias("curtailed"),
             F.max(excess).alias("peak_surplus"),
         )
@@ -115,32 +118,44 @@ def ramp_adequacy(
 def capacity_credit(
     load_days: DataFrame, factor_days: DataFrame, supplycurve: DataFrame, critical_hours: int = 10
 ) -> DataFrame:
-    """The share of wind and solar capacity that delivers in the hours of highest net load."""
-    fleet = ["region", "tech", "year"]
-    built = supplycurve.where("supplycurve > 0")
-    output = generation_days(factor_days, built)
-    all_techs = each_hour("sum(generation[{hour}])").alias("generation")
-    tightest = Window.partitionBy(*REGION_YEAR).orderBy(F.desc("net_load"), "hour")
-    critical = (
-        net_load(load_days, output.groupBy(*REGION_YEAR_DAY).agg(all_techs))
-        .select(*REGION_YEAR_HOUR, F.row_number().over(tightest).alias("position"))
-        .where(F.col("position") <= critical_hours)
-        .withColumn("day", day_index(F.col("hour")))
-    )
-    fleets = (
-        built.join(factor_days.select(*SITE).distinct(), SITE)
-        .groupBy(*fleet)
-        .agg(F.sum("supplycurve").alias("capacity"))
+    """The share of wind and solar capacity that delivers in the hours of highest net load.
+
+    The factors are read once: a site's capacity is counted on its first day, and a region and
+    year's critical hours are one array beside its fleets' daily output.
+    """
+    first_day = F.row_number().over(Window.partitionBy(*SITE).orderBy("day")) == 1
+    output = (
+        factor_days.withColumn("is_first", first_day)
+        .join(supplycurve.where("supplycurve > 0"), SITE)
+        .groupBy(*REGION_YEAR_DAY, "tech")
+        .agg(
+            each_hour("sum(supplycurve * capfactorvre[{hour}])").alias("generation"),
+            F.sum(F.when(F.col("is_first"), F.col("supplycurve"))).alias("capacity"),
+        )
     )
-    delivered = F.get("generation", hour_of_day(F.col("hour")).cast("int"))
+    ranked_hours = """filter(
+        transform(slack, (slack, at) -> struct(slack, day, at)), hour -> hour.slack IS NOT NULL)"""
+    tightest = F.slice(F.sort_array(F.flatten(F.collect_list("hours"))), 1, critical_hours)
+    delivered = """aggregate(critical, 0D,
+        (total, hour) -> total + if(hour.day = day, zeroifnull(generation[hour.at]), 0))"""
     return (
-        fleets.join(critical, REGION_YEAR)
-        .join(output, [*fleet, "day"], "left")
-        .groupBy(*fleet)
+        stack([output, load_days])
+        .repartition(*REGION_YEAR)
+        .groupBy(*REGION_YEAR_DAY)
+        .agg(
+            each_hour("zeroifnull(sum(generation[{hour}])) - max(load[{hour}])").alias("slack"),
+            F.collect_list(F.struct("tech", "day", "generation", "capacity")).alias("fleets"),
+        )
+        .withColumn("hours", F.expr(ranked_hours))
+        .groupBy(*REGION_YEAR)
+        .agg(tightest.alias("critical"), F.flatten(F.collect_list("fleets")).alias("fleets"))
+        .select(*REGION_YEAR, "critical", F.inline("fleets"))
+        .where("tech IS NOT NULL AND size(critical) > 0")
+        .groupBy("region", "tech", "year")
         .agg(
-            F.count("*").alias("n_hours"),
-            F.max("capacity").alias("capacity"),
-            F.avg(F.zeroifnull(delivered)).alias("firm_output"),
+            F.max(F.size("critical")).cast("long").alias("n_hours"),
+            F.sum("capacity").alias("capacity"),
+            (F.sum(F.expr(delivered)) / F.max(F.size("critical"))).alias("firm_output"),
         )
         .withColumn("credit", F.col("firm_output") / F.col("capacity"))
     )

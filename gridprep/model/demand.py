@@ -88,7 +88,7 @@ def time_slices(base_days: DataFrame, factor_days: DataFrame, slice_hours: int =
     `weighted_factor` weighs the hours by load, which credits output that comes when it is needed.
     """
     salt = salt_by("step", STEPS_PER_SALT)
-    days = salted_join(factor_days, base_days, ["region", "day"], salt, hot=["region"])
+    days = salted_join(materialize(factor_days), base_days, ["region", "day"], salt, hot=["region"])
     hours = known_hours(days, "capfactorvre", "load")
     day_slice = 1 + F.floor(hour_of_day(F.col("hour")) / slice_hours)
     weighted = F.try_divide(F.sum(F.col("capfactorvre") * F.col("load")), F.sum("load"))

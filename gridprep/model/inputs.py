@@ -12,7 +12,7 @@ from gridprep.operators.axes import stack
 from gridprep.operators.days import known_hours
 from gridprep.quality.profiling import dropped_rows
 from gridprep.sources.csv_package import CsvPackage
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.package import Package
 
 SOURCES = (
     "baseload",
@@ -52,7 +52,7 @@ def _manifest(package: CsvPackage) -> DataFrame:
     )
 
 
-def build_model_inputs(stored: StoredPackage, folder: str) -> CsvPackage:
+def build_model_inputs(stored: Package, folder: str) -> CsvPackage:
     """Publish the `OUTPUTS` as a CSV package, with a report of dropped rows and a manifest.
 
     Run again on the same folder after a stop, it prepares only what is not finished.

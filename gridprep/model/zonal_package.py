@@ -1,22 +1,25 @@
-"""A whole package rewritten for zones, so that every job runs on it unchanged.
+"""All resources rewritten for zones, so that the model jobs run on them. Deliveries stay behind.
 
-Load, capacity and limits add up, and links within a zone vanish. Prices, costs and factors become
-weighted means, or plain ones where no weight is known. Steps keep their ids, so the build and
-retire switches still apply. Totals are conserved and nothing is invented: an hour that one member
-lacks leaves a dip in its zone's load, so gaps are best filled first.
+Load, capacity and limits add up, and links within a zone vanish. A zone's hydro factor gives it the
+supply that its members have in each season, summed over the years. Other factors, prices and costs
+become weighted means, or plain ones where no weight is known. Steps keep their ids, so the build
+and retire switches still apply. An hour that one member lacks leaves a dip in its zone's load, and
+takes the other members' wind and solar factors, so gaps are best filled first.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.catalog import Resource
+from gridprep.catalog import Catalog, Resource
 from gridprep.functions.numbers import weighted_mean_sql
 from gridprep.model import SITE
-from gridprep.model.zones import look_up
+from gridprep.model.technology import tech_membership
+from gridprep.model.zones import IDS_PER_SALT, look_up
 from gridprep.operators.axes import stack
 from gridprep.operators.days import each_hour, known_hours
-from gridprep.sources.files import Location
-from gridprep.sources.stored import OWN_TABLES, StoredPackage, table_of
+from gridprep.operators.skew import salt_by, with_group_aggregates
+from gridprep.sources.package import Package
+from gridprep.sources.stored import StoredPackage, save_package
 from gridprep.workspace import concurrently, materialize
 
 # Resources whose measures add up within a zone. All others are averaged.
@@ -26,7 +29,6 @@ WEIGHTED_BY = {
     "baseelecprice": ("baseload", ("region",)),
     "testprices": ("baseload", ("region",)),
     "reservemargin": ("baseload", ("region",)),
-    "hydrocapfactor": ("supplycurve", ("region",)),
     "capfactorvre": ("supplycurve", tuple(SITE)),
     "supplyprice": ("supplycurve", tuple(SITE)),
     "h2price": ("supplycurve", tuple(SITE)),
@@ -40,10 +42,11 @@ WEIGHTED_BY = {
 UNKNOWN_WEIGHT = 2.0**-100
 # Resources whose `region1` is a region; elsewhere it is an outside area.
 LINKS = ("tranlimit", "trancost")
-TABLES_WITHOUT_REGIONS = ("model_params", "tech_subsets", "resource_catalog")
+# Resources that also decide the zones or weigh others, and are best cleaned only once.
+REUSED = ("baseelecprice", "trancost", *ADDITIVE)
 
 
-def _weights(stored: StoredPackage) -> dict[str, DataFrame]:
+def _weights(stored: Package) -> dict[str, DataFrame]:
     """The table of `weight` for each averaged resource; resources with the same one share it."""
 
     def compute(basis: tuple[str, tuple[str, ...]]) -> DataFrame:
@@ -78,12 +81,10 @@ def _combined(resource: Resource, value: str) -> str:
 
 
 def _zonal(
-    stored: StoredPackage, resource: Resource, merged: DataFrame, weights: DataFrame | None
+    stored: Package, resource: Resource, merged: DataFrame, weights: DataFrame | None
 ) -> DataFrame:
-    if "region" not in resource.columns:
-        return stored.clean(resource.name)
     measure, is_hourly = resource.measure.column, "hour" in resource.columns
-    rows = stored.daily(resource.name) if is_hourly else stored.clean(resource.name)
+    rows = stored.compact(resource.name)
     keys = rows.drop(measure).columns
     if weights is not None:
         rows = rows.join(weights, weights.drop("weight").columns, "left")
@@ -94,42 +95,54 @@ def _zonal(
     return zones.agg(F.expr(_combined(resource, measure)).alias(measure))
 
 
-def write_zonal_package(stored: StoredPackage, merged: DataFrame, folder: str) -> StoredPackage:
+def _zonal_hydro_factors(stored: Package, merged: DataFrame) -> DataFrame:
+    """The members' hydro supply over all their hydro capacity; a missing factor supplies none."""
+    hydro = tech_membership(stored.raw("tech_subsets")).where("subset = 'T_hydro'")
+    fleets = stored.clean("supplycurve").join(hydro, "tech", "left_semi").groupBy("region")
+    capacity = materialize(fleets.agg(F.sum("supplycurve").alias("capacity")))
+    resource = stored.catalog["hydrocapfactor"]
+    zones = _with_zones(capacity, resource, merged).groupBy("region").sum("capacity")
+    factors = stored.clean(resource.name).join(capacity, "region", "left")
+    return (
+        _with_zones(factors, resource, merged)
+        .groupBy("region", "season")
+        .agg(F.expr("sum(hydrocapfactor * capacity) supply"), F.expr("avg(hydrocapfactor) plain"))
+        .join(zones.toDF("region", "capacity"), "region", "left")
+        .selectExpr(
+            "region",
+            "season",
+            "coalesce(try_divide(zeroifnull(supply), capacity), plain) AS hydrocapfactor",
+        )
+    )
+
+
+def write_zonal_package(stored: Package, merged: DataFrame, folder: str) -> StoredPackage:
     """Write `stored` for the zones of `merged_regions`. The folder appears only when complete."""
-    spark, target = stored.spark, Location(stored.spark, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    draft = StoredPackage(spark, target.draft().uri, stored.catalog)
-    weights, held = _weights(stored), stored.catalog.grouped(table_of)
-
-    def as_stored(resource: Resource) -> DataFrame:
-        rows = _zonal(stored, resource, merged, weights.get(resource.name))
-        if resource.name in OWN_TABLES:
-            return rows
-        stacked = {"resource": F.lit(resource.name), "value": F.col(resource.measure.column)}
-        return rows.withColumns(stacked).drop(resource.measure.column)
-
-    def write(table: str) -> None:
-        original = stored.table(table)
-        rows = original if table in TABLES_WITHOUT_REGIONS else stack(map(as_stored, held[table]))
-        rows.to(original.schema).write.parquet(draft.path(table))
-
-    tables = [name for name in (*held, "resource_catalog") if stored.has(name)]
-    concurrently(spark, write, tables)
-    Location(spark, draft.folder).move_to(target)
-    return StoredPackage(spark, folder, stored.catalog)
-
-
-def zone_members(stored: StoredPackage, merged: DataFrame) -> DataFrame:
-    """Every region that the package names, with its `zone` and that zone's `n_regions`."""
-    regional = stored.long_tables(stored.catalog.keyed_by("region"))
-    named = [rows.select("region") for _, rows in regional]
+    weights = _weights(stored)
+
+    def rows_of(name: str) -> DataFrame:
+        resource = stored.catalog[name]
+        if name == "hydrocapfactor":
+            return _zonal_hydro_factors(stored, merged)
+        if "region" in resource.columns:
+            return _zonal(stored, resource, merged, weights.get(name))
+        return stored.clean(name) if "region1" in resource.columns else stored.raw(name)
+
+    return save_package(Package(stored.spark, stored.catalog, rows_of), folder)
+
+
+def zone_members(stored: Package, merged: DataFrame) -> DataFrame:
+    """Every region that the package uses, with its `zone` and that zone's `n_regions`."""
+    others = Catalog(r for r in stored.catalog.keyed_by("region") if r.name not in REUSED)
+    tables = [*map(stored.compact, REUSED), *(rows for _, rows in stored.long_tables(others))]
     far_ends = [stored.clean(name).selectExpr("region1 AS region") for name in LINKS]
-    return (
-        stack([*named, *far_ends])
+    regions = materialize(
+        stack([*(rows.select("region") for rows in tables), *far_ends])
         .dropna()
         .distinct()
         .join(merged, "region", "left")
         .withColumn("zone", F.coalesce("zone", "region"))
-        .withColumn("n_regions", F.count("*").over(Window.partitionBy("zone")))
     )
+    size = F.count("*").alias("n_regions")
+    sized = with_group_aggregates(regions, ["zone"], salt_by("region", IDS_PER_SALT), size)
+    return sized.select("region", "zone", "n_regions")

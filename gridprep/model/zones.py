@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from gridprep.functions.arrays import known_mean
 from gridprep.functions.clock import hour_of_day
 from gridprep.operators.days import known_hours, pack_days
+from gridprep.operators.graph.connectivity import connected_components
 from gridprep.operators.skew import salt_by, salted_join
 from gridprep.workspace import materialize
 
 IDS_PER_SALT = 1 << 12
+MAX_GAP = 0.6
+MIN_STRENGTH = 0.1
 
 
 def _typical_day(days: DataFrame, measure: str) -> DataFrame:
@@ -69,37 +72,40 @@ def _borders(base_days: DataFrame, price_days: DataFrame, tranlimit: DataFrame)
     )
 
 
-def _mutual_best(borders: DataFrame) -> DataFrame:
-    """The pairs of zones that are each other's most alike neighbour: `region` joins `zone`."""
-    choice = F.struct("gap", F.xxhash64("a", "b").alias("tie"), "a", "b")
-    return (
-        borders.select(F.explode(F.array("a", "b")).alias("chooser"), choice.alias("choice"))
+def _moves(borders: DataFrame) -> DataFrame:
+    """Join every zone to its most alike neighbour: `region` moves into `zone`, their least."""
+    choice = F.struct("gap", "a", "b").alias("choice")
+    chosen = (
+        borders.select(F.explode(F.array("a", "b")).alias("chooser"), choice)
         .groupBy("chooser")
         .agg(F.min("choice").alias("choice"))
-        .groupBy(F.col("choice.b").alias("region"), F.col("choice.a").alias("zone"))
-        .count()
-        .where("count = 2")
-        .drop("count")
+        .selectExpr("0L AS graph", "choice.a", "choice.b")
     )
+    joined = connected_components(chosen, ["graph"]).where("node != least")
+    return materialize(joined.selectExpr("node AS region", "least AS zone"))
 
 
 def merged_regions(
     base_days: DataFrame,
     price_days: DataFrame,
     tranlimit: DataFrame,
-    passes: int = 3,
-    max_gap: float = 0.6,
-    min_strength: float = 0.1,
+    max_gap: float = MAX_GAP,
+    min_strength: float = MIN_STRENGTH,
 ) -> DataFrame:
     """Each `region` that joins another, with its `zone`: the least region of those merged.
 
-    Every pass pairs neighbouring zones that are alike and strongly linked, so a zone is connected
-    and has at most 2^passes regions. A region without load or prices stays alone.
+    Zones merge until no border between two of them is both alike and strong. A border's gap is the
+    mean of its links' gaps by strength, and its strength is the greatest. Every pass at least
+    halves the zones that can merge, as in Borůvka's method. A region without load or prices stays
+    alone.
     """
     borders = materialize(_borders(base_days, price_days, tranlimit).where("gap IS NOT NULL"))
     mergeable = (F.col("gap") <= max_gap) & (F.col("strength") >= min_strength)
-    merged = moves = materialize(_mutual_best(borders.where(mergeable)))
-    for _ in range(passes - 1):
+    merged = borders.selectExpr("a AS region", "b AS zone").limit(0)
+    while not borders.where(mergeable).isEmpty():
+        moves = _moves(borders.where(mergeable))
+        followed = look_up(merged, moves.toDF("region", "onward"), "zone", "region")
+        merged = materialize(moves.union(followed.select("region", F.coalesce("onward", "zone"))))
         a, b = F.coalesce("a_zone", "a"), F.coalesce("b_zone", "b")
         mean_gap = F.sum(F.col("gap") * F.col("strength")) / F.sum("strength")
         borders = materialize(
@@ -108,7 +114,4 @@ def merged_regions(
             .groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
             .agg(mean_gap.alias("gap"), F.max("strength").alias("strength"))
         )
-        moves = materialize(_mutual_best(borders.where(mergeable)))
-        followed = merged.join(moves.toDF("zone", "onward"), "zone", "left")
-        merged = moves.union(followed.select("region", F.coalesce("onward", "zone")))
-    return materialize(merged)
+    return merged

@@ -48,9 +48,16 @@ def complete_days(days: DataFrame, measure: str) -> DataFrame:
 
 
 def hourly_vectors(
-    days: DataFrame, by: Sequence[str], measure: str, hours: Sequence[int]
+    days: DataFrame,
+    by: Sequence[str],
+    measure: str,
+    hours: Sequence[int],
+    every_series: bool = False,
 ) -> DataFrame:
-    """One `vector` per series, with its value or null at each of `hours`."""
+    """One `vector` per series, with its value or null at each of `hours`.
+
+    A series that has none of their days is left out, unless `every_series` is wanted.
+    """
     places = [divmod(hour - 1, HOURS_PER_DAY) for hour in hours]
     wanted = {day: at for at, day in enumerate(sorted({day for day, _ in places}))}
     offsets = [wanted[day] * HOURS_PER_DAY + hour for day, hour in places]
@@ -61,10 +68,12 @@ def hourly_vectors(
         lambda day: F.coalesce(F.try_element_at("_by_day", day), no_values),
     )
     picked = F.transform(constant(offsets, "array<int>"), lambda at: F.get("_values", at))
+    is_wanted = F.col("day").isin(list(wanted))
+    entries = F.collect_list(F.when(is_wanted, F.struct("day", measure)))
     return (
-        days.where(F.col("day").isin(list(wanted)))
+        (days if every_series else days.where(is_wanted))
         .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", measure))).alias("_by_day"))
+        .agg(F.map_from_entries(entries).alias("_by_day"))
         # Exploding an array of one keeps the optimizer from rebuilding it for every hour.
         .select(*by, F.explode(F.array(F.flatten(in_order))).alias("_values"))
         .select(*by, picked.alias("vector"))

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridprep.operators.axes import stack
+from gridprep.workspace import materialize
+
 SALTS = 1 << 16
 
 
@@ -45,6 +48,21 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_salts: int) -> DataFrame:
+    """An inner join that spreads a key that is hot on both sides over `n_salts` squared tasks."""
+    sides = {
+        salt: rows.withColumn(salt, F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts)))
+        for salt, rows in (("_left", left), ("_right", right))
+    }
+    cells = stack(rows.select(*on, salt) for salt, rows in sides.items()).groupBy(*on)
+    cells = cells.agg(*(F.collect_set(salt).alias(salt) for salt in sides))
+    for salt in sides:
+        cells = cells.withColumn(salt, F.explode(salt))
+    cells = materialize(cells)
+    left, right = (rows.join(cells, [*on, salt]) for salt, rows in sides.items())
+    return left.join(right, [*on, *sides]).drop(*sides)
+
+
 def join_by_stretch(
     rows: DataFrame, groups: DataFrame, by: Sequence[str], number: str, last: str, length: int
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from gridprep.model.demand import project_load
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.package import Package
 
 
-def load_days(stored: StoredPackage) -> DataFrame:
+def load_days(stored: Package) -> DataFrame:
     """A package's load in every model year, one row per region, year and day."""
     return project_load(stored.daily("baseload"), stored.clean("loadscalar"))

@@ -1,43 +1,45 @@
 """Load in the model years, and the capacity that it calls for."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.model import HOURS, adequacy, demand, enduse
+from gridprep.model import HOURS, SEASON_OF_HOUR, adequacy, demand, dispatch, enduse
 from gridprep.model.renewables import generation_days
 from gridprep.operators.days import known_hours
 from gridprep.operators.series import interpolate
 from gridprep.plans.demand.inputs import load_days
 from gridprep.quality import anomalies
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 
 
 def fill_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Give every region a complete hourly load series by interpolating across missing hours."""
-    baseload = StoredPackage(spark, folder).clean("baseload")
+    baseload = open_package(spark, folder).clean("baseload")
     known = baseload.where(baseload["hour"].between(HOURS[0], HOURS[-1]))
     return interpolate(known, ["region"], "hour", "load", HOURS)
 
 
 def repair_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace negative, outlying, stuck and missing loads by interpolation, and say why."""
-    return anomalies.repair_load(StoredPackage(spark, folder).clean("baseload"), HOURS)
+    return anomalies.repair_load(open_package(spark, folder).clean("baseload"), HOURS)
 
 
 def project_load(spark: SparkSession, folder: str) -> DataFrame:
     """Project the base year's hourly load to every model year."""
-    return known_hours(load_days(StoredPackage(spark, folder)), "load")
+    return known_hours(load_days(open_package(spark, folder)), "load")
 
 
 def project_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Project hourly load by the growth of each end use."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     end_uses = map(stored.clean, ("endusebaseshares", "endusescalar", "enduseshapes"))
     return demand.project_enduse_load(stored.daily("baseload"), *end_uses)
 
 
 def balance_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Split hourly load among end uses so that hourly totals and yearly shares both hold."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return enduse.balance_enduse_load(
         stored.daily("baseload"), stored.clean("endusebaseshares"), stored.clean("enduseshapes")
     )
@@ -45,23 +47,23 @@ def balance_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_duration(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:
     """Build the load-duration curve of every region and year, or only its `top` hours."""
-    return demand.load_duration(load_days(StoredPackage(spark, folder)), top)
+    return demand.load_duration(load_days(open_package(spark, folder)), top)
 
 
 def coincident_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Find the system's peak hour and each region's part in it, to share out capacity duties."""
-    return demand.coincident_peak(StoredPackage(spark, folder).clean("baseload"))
+    return demand.coincident_peak(open_package(spark, folder).clean("baseload"))
 
 
 def time_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce hourly load and capacity factors to six daily slices for a coarser model run."""
-    daily = StoredPackage(spark, folder).daily
+    daily = open_package(spark, folder).daily
     return demand.time_slices(daily("baseload"), daily("capfactorvre"))
 
 
 def peak_requirement(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each region and year whether capacity covers peak load plus the reserve margin."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return adequacy.peak_requirement(
         load_days(stored), stored.clean("reservemargin"), stored.clean("supplycurve")
     )
@@ -69,7 +71,7 @@ def peak_requirement(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_load(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly load net of wind and solar output, and its change from hour to hour."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     output = generation_days(stored.daily("capfactorvre"), stored.clean("supplycurve"), ["region"])
     return adequacy.net_load(load_days(stored), output)
 
@@ -81,13 +83,27 @@ def renewable_curtailment(spark: SparkSession, folder: str) -> DataFrame:
 
 def ramp_adequacy(spark: SparkSession, folder: str) -> DataFrame:
     """Check whether each region's fleet can follow the steepest hourly rises in net load."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return adequacy.ramp_adequacy(net_load(spark, folder), clean("supplycurve"), clean("ramprate"))
 
 
 def capacity_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how much wind and solar capacity can be counted on in the ten tightest hours."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return adequacy.capacity_credit(
         load_days(stored), stored.daily("capfactorvre"), stored.clean("supplycurve")
     )
+
+
+def unserved_load(
+    spark: SparkSession, folder: str, season_of: Mapping[int, int] = SEASON_OF_HOUR
+) -> DataFrame:
+    """Serve each hour from its season's offers and import limits, and total what stays unserved."""
+    stored = open_package(spark, folder)
+    return dispatch.unserved_load(
+        stored.daily("baseload"),
+        stored.clean("loadscalar"),
+        stored.daily("capfactorvre"),
+        *map(stored.clean, ("supplycurve", "supplyprice", "tranlimit")),
+        season_of,
+    )

@@ -7,24 +7,24 @@ from gridprep.model.renewables import generation_days, mean_factors
 from gridprep.operators.series import interpolate
 from gridprep.plans.demand.inputs import load_days
 from gridprep.quality.profiling import approx_quantiles
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 
 
 def build_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """List the supply steps that may be built, with their capital and fixed costs."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return costs.build_candidates(clean("capcost"), clean("sw_builds"), clean("fomcost"))
 
 
 def retire_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """List the capacity that may retire and the fixed cost that retiring it would avoid."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return costs.retire_candidates(clean("supplycurve"), clean("sw_retires"), clean("fomcost"))
 
 
 def learning_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Project capital costs along an experience curve as each technology's capacity grows."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return costs.learning_cost(
         clean("capcostinitial"),
         clean("supplycurve"),
@@ -35,7 +35,7 @@ def learning_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_learning_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the learning rate that the capital costs imply and show it beside the declared one."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return costs.fit_learning_rates(
         clean("capcost"), clean("capcostinitial"), clean("supplycurve"), clean("learningrate")
     )
@@ -43,13 +43,13 @@ def fit_learning_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def interpolate_capcost(spark: SparkSession, folder: str) -> DataFrame:
     """Expand capital costs given for a few years into a value for every year of the horizon."""
-    capcost = StoredPackage(spark, folder).clean("capcost")
+    capcost = open_package(spark, folder).clean("capcost")
     return interpolate(capcost, SITE, "year", "capcost", HORIZON)
 
 
 def levelized_cost_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all wind and solar sites of a year by levelized cost into one supply curve."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     factors = mean_factors(clean("capfactorvre"))
     return costs.levelized_cost_curve(
         factors, clean("supplycurve"), clean("capcost"), clean("fomcost")
@@ -58,26 +58,26 @@ def levelized_cost_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_price(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the load-weighted mean electricity price of each region and year."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return prices.weighted_price(stored.daily("baseelecprice"), load_days(stored))
 
 
 def price_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile the two hourly price tables key by key."""
-    daily = StoredPackage(spark, folder).daily
+    daily = open_package(spark, folder).daily
     return prices.price_residuals(daily("baseelecprice"), daily("testprices"))
 
 
 def capture_price(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the mean price that wind and solar output earns, relative to the plain mean."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     output = generation_days(stored.daily("capfactorvre"), stored.clean("supplycurve"))
     return prices.capture_price(output, stored.daily("baseelecprice"))
 
 
 def storage_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Screen where storage pays: the daily gap between dear and cheap hours, after losses."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return prices.storage_spread(
         stored.daily("baseelecprice"), stored.clean("batteryefficiency"), stored.clean("hourstobuy")
     )
@@ -85,7 +85,7 @@ def storage_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each year's distribution of raw hourly prices, to 0.1 percentage points of rank."""
-    hourly = StoredPackage(spark, folder).raw("baseelecprice")
+    hourly = open_package(spark, folder).raw("baseelecprice")
     return approx_quantiles(hourly, ["year"], "price_wt").selectExpr(
         "year", "percentile", "n_values AS n_prices", "value AS price"
     )

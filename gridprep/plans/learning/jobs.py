@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from gridprep.model import REGION_YEAR_HOUR, SITE, profiles
 from gridprep.model.price_model import fit_price_model, predict_prices, with_conditions
 from gridprep.plans.outputs import open_store
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 from gridprep.workspace import materialize
 
 
 def similar_profiles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Find the sites with the most similar hourly profiles, as donors or as near copies."""
-    return profiles.similar_profiles(StoredPackage(spark, folder).daily("capfactorvre"), k)
+    return profiles.similar_profiles(open_package(spark, folder).daily("capfactorvre"), k)
 
 
 def representative_days(
     spark: SparkSession, folder: str, output: str | None = None, k: int = 8
 ) -> DataFrame:
     """Learn a few typical daily load shapes, write them, and map every region's days to them."""
-    days, shapes = profiles.representative_days(StoredPackage(spark, folder).daily("baseload"), k)
+    days, shapes = profiles.representative_days(open_package(spark, folder).daily("baseload"), k)
     store = open_store(spark, output, "days")
     store.replace("shapes", shapes)
     store.commit()
@@ -30,7 +30,7 @@ def resource_classes(
     spark: SparkSession, folder: str, output: str | None = None, k: int = 5
 ) -> DataFrame:
     """Grade each technology's sites into quality classes and write the class boundaries."""
-    factors = StoredPackage(spark, folder).clean("capfactorvre")
+    factors = open_package(spark, folder).clean("capfactorvre")
     sites, classes = profiles.resource_classes(factors, k)
     store = open_store(spark, output, "classes")
     store.replace("boundaries", classes)
@@ -42,7 +42,7 @@ def price_model(
     spark: SparkSession, folder: str, output: str | None = None, last_training_hour: int = 120
 ) -> DataFrame:
     """Learn hourly prices from the early hours, save the model, and predict the later ones."""
-    stored, store = StoredPackage(spark, folder), open_store(spark, output, "price-model")
+    stored, store = open_package(spark, folder), open_store(spark, output, "price-model")
     hourly = map(stored.daily, ("baseelecprice", "baseload", "capfactorvre"))
     days = materialize(with_conditions(*hourly, stored.clean("supplycurve")))
     is_training = F.col("hour") <= last_training_hour
@@ -60,7 +60,7 @@ def impute_capacity_factors(
     Gives every hole and hidden hour with its `estimate`, the site's mean as a `baseline`, and the
     `actual` factor if it was hidden. The written profiles keep the hidden factors as they were.
     """
-    factors = StoredPackage(spark, folder).daily("capfactorvre")
+    factors = open_package(spark, folder).daily("capfactorvre")
     cells = profiles.estimate_factors(factors, hide_one_in)
     store = open_store(spark, output, "profiles")
     store.replace("profiles", profiles.completed_profiles(cells))

@@ -11,15 +11,16 @@ from gridprep.model.adequacy import peak_requirement
 from gridprep.model.demand import project_load
 from gridprep.operators.days import pack_days
 from gridprep.plans.outputs import open_store, output_folder
+from gridprep.sources.opening import open_package
 from gridprep.sources.store import Store
-from gridprep.sources.stored import StoredPackage
 
 FIRST_RELEASE = datetime(2025, 3, 1, tzinfo=UTC)
 
 
 def ingest_package(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load all delivered files into one typed table per resource, quarantining what fails."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "package")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "package")
     intake.ingest_package(store, stored.lines(), stored.catalog)
     store.commit()
     return intake.resource_report(store, stored.catalog)
@@ -33,7 +34,7 @@ def resume_ingest(
     The first run takes what arrived before `cutoff`. The second is abandoned after it has written
     its data and before it commits, and its restart must neither lose nor double a record.
     """
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     output = output_folder(spark, output, "history")
 
     def uncommitted_run(arrived_before: datetime | None = None) -> Store:
@@ -49,12 +50,13 @@ def resume_ingest(
 
 def upsert_baseload(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge delivered corrections and new hours into the stored base load, and say what changed."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "baseload")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "baseload")
     baseload = stored.catalog["baseload"]
+    target = stored.clean(baseload.name)
     if baseload.name not in store:
-        revisions.seed_table(store, baseload, stored.clean(baseload.name))
+        target = revisions.seed_table(store, baseload, target)
         store.commit()
-    target = store.read(baseload.name)
     accepted = intake.take_in(store, stored.lines(), stored.catalog.only(baseload.name))
     revisions.upsert(store, baseload, accepted)
     store.commit()
@@ -63,7 +65,8 @@ def upsert_baseload(spark: SparkSession, folder: str, output: str | None = None)
 
 def adequacy_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """From raw deliveries to whether capacity covers peak load plus the reserve margin."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "adequacy")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "adequacy")
     catalog = stored.catalog.only("baseload", "loadscalar", "reservemargin", "supplycurve")
     intake.take_in(store, stored.lines(), catalog)
     history = store.read("history")
@@ -80,21 +83,23 @@ def refresh_changed_regions(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = FIRST_RELEASE
 ) -> DataFrame:
     """Build regional capacity from the files before `cutoff`; rebuild what later ones change."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "capacity")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "capacity")
     catalog = stored.catalog.only("supplycurve")
     for arrived_before in (cutoff, None):
         accepted = intake.take_in(store, stored.lines(), catalog, arrived_before)
         refresh_capacity(store, catalog["supplycurve"], accepted)
         store.commit()
-    capacity = store.read("capacity")
-    return capacity.withColumn("rebuilt", F.col("built_in") == store.version).drop("built_in")
+    in_last_refresh = (F.col("built_in") == store.version) & (F.col("built_in") > 1)
+    return store.read("capacity").withColumn("rebuilt", in_last_refresh).drop("built_in")
 
 
 def revision_history(
     spark: SparkSession, folder: str, output: str | None = None, resource: str = "supplycurve"
 ) -> DataFrame:
     """Keep every delivered version of a resource's values, so that an old run can be reproduced."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "versions")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "versions")
     intake.take_in(store, stored.lines(), stored.catalog.only(resource))
     versions = revisions.revision_history(store.read("history"), stored.catalog[resource])
     written = store.replace("versions", versions)
@@ -104,12 +109,12 @@ def revision_history(
 
 def package_diff(spark: SparkSession, folder: str, cutoff: datetime = FIRST_RELEASE) -> DataFrame:
     """Show the values that were added or changed by the files that arrived from `cutoff` on."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return revisions.package_diff(stored.lines(), stored.catalog, cutoff)
 
 
 def suspect_revisions(spark: SparkSession, folder: str, resource: str = "baseload") -> DataFrame:
     """Find delivered values that differ from the stored ones by a power of ten or only in sign."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     lines, current = stored.lines(), stored.clean(resource)
     return revisions.suspect_revisions(lines, current, stored.catalog[resource])

@@ -6,18 +6,18 @@ from gridprep.model import adequacy, network, zonal_package, zones
 from gridprep.operators.keys import largest_per_key
 from gridprep.plans.demand.inputs import load_days
 from gridprep.plans.outputs import output_folder
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 
 
 def transmission_links(spark: SparkSession, folder: str) -> DataFrame:
     """Give each transmission limit its cost and the limit of the opposite direction."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return network.transmission_links(clean("tranlimit"), clean("trancost"))
 
 
 def external_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Give the cost and the deliverable amount of each supply step from outside areas."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     inputs = (
         largest_per_key(stored.raw(r.name), r.key_columns, r.measure.column, keep_unmeasured=True)
         for r in stored.catalog.only("trancostint", "tranlimitcapint", "tranlimitgenint")
@@ -27,37 +27,46 @@ def external_supply(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_islands(spark: SparkSession, folder: str) -> DataFrame:
     """Find the groups of regions that transmission connects each year, and those left alone."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return network.grid_islands(clean("tranlimit"), clean("baseload"))
 
 
 def critical_links(spark: SparkSession, folder: str) -> DataFrame:
     """Find the links whose loss would split the grid, and how many regions each would cut off."""
-    return network.critical_links(StoredPackage(spark, folder).clean("tranlimit"))
+    return network.critical_links(open_package(spark, folder).clean("tranlimit"))
 
 
 def cheapest_border_route(spark: SparkSession, folder: str) -> DataFrame:
     """Find each region's cheapest chain of links from a region with access to outside supply."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return network.cheapest_border_route(clean("trancost"), clean("tranlimitcapint"))
 
 
 def shareable_surplus(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how much of the regions' shortfall spare capacity could cover over the grid."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     margins, capacity = stored.clean("reservemargin"), stored.clean("supplycurve")
     balance = adequacy.capacity_balance(load_days(stored), margins, capacity)
     limits = stored.clean("tranlimit").join(stored.clean("loadscalar"), "year", "left_semi")
     return network.shareable_surplus(balance, limits)
 
 
-def reduce_to_zones(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def reduce_to_zones(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    max_gap: float = zones.MAX_GAP,
+    min_strength: float = zones.MIN_STRENGTH,
+) -> DataFrame:
     """Merge alike, well-connected regions into zones and write the whole package for the zones.
 
-    Gives every region of the package with its `zone` and that zone's `n_regions`.
+    Two zones merge if their typical days differ by at most `max_gap`, and a link between them can
+    carry `min_strength` of the smaller end's load. Gives every region of the package with its
+    `zone` and that zone's `n_regions`.
     """
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
+    stored.clean_once(*zonal_package.REUSED)
     hourly = stored.daily("baseload"), stored.daily("baseelecprice")
-    merged = zones.merged_regions(*hourly, stored.clean("tranlimit"))
+    merged = zones.merged_regions(*hourly, stored.clean("tranlimit"), max_gap, min_strength)
     zonal_package.write_zonal_package(stored, merged, output_folder(spark, output, "zones"))
     return zonal_package.zone_members(stored, merged)

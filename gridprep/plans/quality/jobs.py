@@ -11,7 +11,8 @@ from gridprep.model import HOURS, SITE
 from gridprep.operators import keys
 from gridprep.operators.axes import stack
 from gridprep.quality import anomalies, integrity, profiling, rules
-from gridprep.sources.stored import OWN_TABLES, StoredPackage
+from gridprep.sources.opening import open_package
+from gridprep.sources.stored import OWN_TABLES
 
 DIMENSIONS = "region region1 tech step year season hour enduse_cat restype".split()
 
@@ -35,7 +36,7 @@ def check_rules(
     spark: SparkSession, folder: str, rules_of: Mapping[str, Sequence[rules.Rule]] | None = None
 ) -> DataFrame:
     """List every raw row that breaks a value rule; `rules_of` gives the rules by resource."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     failures = stack(
         rules.check_rules(stored.raw(name), stored.catalog[name].key_columns, its_rules).withColumn(
             "resource", F.lit(name)
@@ -47,7 +48,7 @@ def check_rules(
 
 def conform_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Turn keys that are declared as numbers into integers, counting those that are not whole."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
 
     def conformed(resource: Resource) -> DataFrame:
         counted = keys.count_bad_keys(stored.raw(resource.name), resource.key_columns)
@@ -63,13 +64,13 @@ def conform_keys(spark: SparkSession, folder: str, strict: bool = False) -> Data
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Find repeated keys in every resource and tell harmless copies from conflicts."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return integrity.check_unique(stored.long_tables(stored.catalog.measured()))
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
     """Find keys that one resource uses and another, which should have them, lacks."""
-    raw = StoredPackage(spark, folder).raw
+    raw = open_package(spark, folder).raw
     return stack(
         integrity.check_references(raw(child), raw(parent), on).select(
             F.lit(child).alias("child"),
@@ -85,13 +86,13 @@ def check_coverage(
     spark: SparkSession, folder: str, hours: Sequence[int] | None = HOURS
 ) -> DataFrame:
     """List the hours missing from each wind and solar profile."""
-    profiles = StoredPackage(spark, folder).raw("capfactorvre")
+    profiles = open_package(spark, folder).raw("capfactorvre")
     return integrity.check_coverage(profiles, SITE, "hour", hours)
 
 
 def dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Build the master list of each dimension, with how widely each member is used."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return integrity.dimension_members(stored.long_tables(stored.catalog), stored.catalog)
 
 
@@ -99,14 +100,14 @@ def region_readiness(
     spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_PER_REGION
 ) -> DataFrame:
     """Tell which regions have every resource that a model run needs, and what the others lack."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     regional = stored.long_tables(stored.catalog.keyed_by("region"))
     return integrity.region_readiness(regional, required)
 
 
 def check_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the end uses' base shares, and each end use's hourly shape, sum to one."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     base = clean("endusebaseshares").selectExpr(
         "'endusebaseshares' AS resource", "'all' AS category", "base_year_share AS share"
     )
@@ -116,7 +117,7 @@ def check_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize the measure of every resource, to spot unit slips and holes."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     measured = stored.catalog.measured()
     values = stack(rows.select("resource", "value") for _, rows in stored.long_tables(measured))
     return profiling.profile_measures(values, measured.names)
@@ -124,21 +125,21 @@ def profile_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct keys and regions of each large resource, to size a run cheaply."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     large = {name: stored.raw(name) for name in OWN_TABLES if stored.catalog[name].measure}
     return profiling.approx_key_counts(large, stored.catalog)
 
 
 def load_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Flag hourly loads far from their region's usual level, which would set a false peak."""
-    return anomalies.load_outliers(StoredPackage(spark, folder).clean("baseload"))
+    return anomalies.load_outliers(open_package(spark, folder).clean("baseload"))
 
 
 def stuck_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Find runs of at least six hours of identical load."""
-    return anomalies.stuck_readings(StoredPackage(spark, folder).clean("baseload"))
+    return anomalies.stuck_readings(open_package(spark, folder).clean("baseload"))
 
 
 def copied_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Find wind and solar sites whose hourly profile is an exact copy of another site's."""
-    return anomalies.copied_profiles(StoredPackage(spark, folder).clean("capfactorvre"))
+    return anomalies.copied_profiles(open_package(spark, folder).clean("capfactorvre"))

@@ -5,7 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridprep import plans
 
@@ -20,3 +20,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_job(spark: SparkSession, name: str, folder: str, **options: object) -> DataFrame:
+    """Run a job by its name on a CSV package, an ingested store or a stored package."""
+    jobs = all_jobs()
+    if name not in jobs:
+        raise KeyError(f"there is no job {name!r}")
+    return jobs[name](spark, folder, **options)

@@ -39,10 +39,10 @@ def _clean(resource: Resource) -> str:
     )
 
 
-def _in_long_form(resource: Resource) -> str:
+def _in_long_form(state: str, resource: Resource) -> str:
     key_text = " || '|' || ".join(f"{key}::VARCHAR" for key in resource.key_columns)
     name = resource.name
-    return f"SELECT '{name}' AS resource, {key_text} AS key_text, * FROM raw_{name}"
+    return f"SELECT '{name}' AS resource, {key_text} AS key_text, * FROM {state}_{name}"
 
 
 @cache
@@ -51,7 +51,12 @@ def _views() -> dict[str, str]:
     return {
         **{f"raw_{resource.name}": _raw(resource) for resource in resources},
         **{f"clean_{resource.name}": _clean(resource) for resource in resources},
-        "all_raw_rows": "\nUNION ALL BY NAME ".join(map(_in_long_form, resources)),
+        **{
+            f"all_{state}_rows": "\nUNION ALL BY NAME ".join(
+                _in_long_form(state, resource) for resource in resources
+            )
+            for state in ("raw", "clean")
+        },
         **{path.stem: path.read_text(encoding="utf-8") for path in _SHARED.glob("*.sql")},
     }
 

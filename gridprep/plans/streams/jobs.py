@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.deliveries.intake import outcome_report
 from gridprep.plans.outputs import output_folder
+from gridprep.sources.opening import open_package
 from gridprep.sources.store import Store
-from gridprep.sources.stored import StoredPackage
 from gridprep.streaming import loading, monitors, reconciliation
 from gridprep.streaming.inbox import StreamingJob, replay
 
@@ -13,7 +13,7 @@ from gridprep.streaming.inbox import StreamingJob, replay
 def _backfill(
     job: StreamingJob, spark: SparkSession, folder: str, output: str | None, *resources: str
 ) -> Store:
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     catalog = stored.catalog.only(*resources) if resources else stored.catalog
     return replay(job, stored.lines(), catalog, output_folder(spark, output, job.__name__))
 
@@ -42,7 +42,7 @@ def stream_profile_completeness(
 ) -> DataFrame:
     """Track, as load files trickle in, which regions have every hour and since when."""
     store = _backfill(monitors.profile_completeness, spark, folder, output, "baseload")
-    return store.read("completeness").drop("covered")
+    return store.read("completeness").drop("covered", "batch")
 
 
 def stream_price_reconciliation(

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from gridprep.deliveries import FILE
 from gridprep.functions import arguments
 from gridprep.operators import calls
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
     """One call per delivered line after the header: its first two comma-separated pieces."""
-    lines = StoredPackage(spark, folder).lines().where("line_no > 1")
+    lines = open_package(spark, folder).lines().where("line_no > 1")
     return lines.withColumn("pieces", F.split("line", ",", 3)).selectExpr(
         *FILE,
         "line_no",
@@ -27,7 +27,7 @@ def parse_ints(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Add two integer columns row by row, here the supply curve's technology and step."""
-    steps = StoredPackage(spark, folder).raw("supplycurve").drop("supplycurve")
+    steps = open_package(spark, folder).raw("supplycurve").drop("supplycurve")
     return steps.withColumn("result", arguments.pair_sum(F.col("tech"), F.col("step")))
 
 

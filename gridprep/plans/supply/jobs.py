@@ -5,29 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.model import capacity, offers, renewables, technology
+from gridprep.operators.axes import stack
 from gridprep.plans.demand.inputs import load_days
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 
 
 def tech_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the wide table of technology flags into pairs of technology and subset."""
-    return technology.tech_membership(StoredPackage(spark, folder).raw("tech_subsets"))
+    return technology.tech_membership(open_package(spark, folder).raw("tech_subsets"))
 
 
 def tech_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the eight per-technology resources into one wide table."""
-    return technology.tech_attributes(StoredPackage(spark, folder).table("model_params"))
+    stored = open_package(spark, folder)
+    tables = stored.long_tables(stored.catalog.only(*technology.ATTRIBUTES))
+    return technology.tech_attributes(stack(rows for _, rows in tables))
 
 
 def vre_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Compute hourly wind and solar output for every region, technology and year."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return renewables.vre_generation(stored.daily("capfactorvre"), stored.clean("supplycurve"))
 
 
 def renewable_droughts(spark: SparkSession, folder: str) -> DataFrame:
     """Find spells of twelve hours or more in which a region's wind and solar fleet nearly idles."""
-    stored = StoredPackage(spark, folder)
+    stored = open_package(spark, folder)
     return renewables.renewable_droughts(stored.daily("capfactorvre"), stored.clean("supplycurve"))
 
 
@@ -35,41 +38,41 @@ def reserve_limits(
     spark: SparkSession, folder: str, reserve_types: Sequence[str] = capacity.RESERVE_TYPES
 ) -> DataFrame:
     """Give the most capacity that each region can offer per reserve type."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return capacity.reserve_limits(clean("supplycurve"), clean("restechupperbound"), reserve_types)
 
 
 def hydro_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the hydro capacity available in each region, year and season."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     membership = tech_membership(spark, folder)
     return capacity.hydro_availability(clean("supplycurve"), clean("hydrocapfactor"), membership)
 
 
 def capacity_by_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Total the capacity of each technology subset, per region and over all regions."""
-    supplycurve = StoredPackage(spark, folder).clean("supplycurve")
+    supplycurve = open_package(spark, folder).clean("supplycurve")
     return capacity.capacity_by_subset(supplycurve, tech_membership(spark, folder))
 
 
 def capacity_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the additions and retirements that the supply curve implies between model years."""
-    return capacity.capacity_changes(StoredPackage(spark, folder).clean("supplycurve"))
+    return capacity.capacity_changes(open_package(spark, folder).clean("supplycurve"))
 
 
 def supply_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each supply step's capacity with its seasonal offer price and hydrogen price."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return offers.supply_offers(clean("supplycurve"), clean("supplyprice"), clean("h2price"))
 
 
 def supply_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Order each region's offers by price into a merit order with cumulative capacity."""
-    clean = StoredPackage(spark, folder).clean
+    clean = open_package(spark, folder).clean
     return offers.supply_stack(clean("supplycurve"), clean("supplyprice"))
 
 
 def marginal_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Count the hours in which each offer is needed, and those in which it sets the price."""
-    load = load_days(StoredPackage(spark, folder))
+    load = load_days(open_package(spark, folder))
     return offers.marginal_offers(supply_stack(spark, folder), load)

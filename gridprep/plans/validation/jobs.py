@@ -6,43 +6,44 @@ from pyspark.sql import functions as F
 from gridprep.deliveries import checks, inference, resends, routing
 from gridprep.operators.axes import stack
 from gridprep.plans.outputs import open_store
-from gridprep.sources.stored import StoredPackage
+from gridprep.sources.opening import open_package
 
 
 def check_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Find the header labels of delivered files that differ from the declared ones."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return checks.check_headers(stored.lines(), stored.catalog)
 
 
 def check_cells(spark: SparkSession, folder: str) -> DataFrame:
     """List every malformed record and mistyped cell in the delivered files."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return checks.check_cells(stored.lines(), stored.catalog)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the header, cell and key errors of each resource and say whether it is valid."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return checks.validation_report(stored.lines(), stored.catalog)
 
 
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each delivered file's column types and show them beside the declared ones."""
-    stored = StoredPackage.as_declared(spark, folder)
+    stored = open_package(spark, folder, as_declared=True)
     return inference.infer_schema(stored.lines(), stored.catalog)
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Find the files whose content came before, so that they need no second processing."""
-    return resends.resent_files(StoredPackage(spark, folder).lines())
+    return resends.resent_files(open_package(spark, folder).lines())
 
 
 def split_valid(
     spark: SparkSession, folder: str, output: str | None = None, resource: str = "supplycurve"
 ) -> DataFrame:
     """Split a resource's delivered records into typed good rows and raw bad lines, losing none."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "split")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "split")
     routing.split_valid(store, stored.lines(), stored.catalog[resource])
     store.commit()
     sides = stack(store.read(side).withColumn("side", F.lit(side)) for side in ("good", "bad"))
@@ -53,7 +54,8 @@ def split_valid(
 
 def delivery_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Release each delivery only if all of it is valid, and flag those that came out of order."""
-    stored, store = StoredPackage.as_declared(spark, folder), open_store(spark, output, "gate")
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "gate")
     verdicts = routing.gate_deliveries(store, stored.lines(), stored.catalog)
     store.commit()
     return verdicts

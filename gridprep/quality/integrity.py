@@ -13,11 +13,13 @@ from gridprep.operators.axes import members, stack
 from gridprep.operators.keys import conform_keys, with_usable_keys
 from gridprep.workspace import materialize
 
+DOMAIN_LANES = 1024
+
 LongTables = Sequence[tuple[Catalog, DataFrame]]
 
 
 def check_unique(tables: LongTables) -> DataFrame:
-    """The keys with more than one row in `StoredPackage.long_tables`, and their distinct measures.
+    """The keys with more than one row in `Package.long_tables`, and their distinct measures.
 
     More than one of `n_values` means a conflict rather than a copy. The least and the greatest
     measure settle that number for nearly every key, so only the rows of the few others are
@@ -70,24 +72,42 @@ def check_coverage(
     one bit per value before the shuffle, however many rows it has.
     """
     rows, point = conform_keys(rows, [along]), F.col(along)
-    values = members(rows, along) if domain is None else sorted(set(domain))
     word, bit = F.shiftright(point, 6), F.expr(f"shiftleft(1L, int(`{along}` & 63))")
-    in_domain = F.when(point.isin(values), word)
+    bits = F.bit_or(bit).alias("bits")
+    in_domain = word if domain is None else F.when(point.isin(list(domain)), word)
+    seen = with_usable_keys(rows, keys).groupBy(*keys, in_domain.alias("word")).agg(bits)
+    if domain is None:
+        expected = rows.where(point.isNotNull()).groupBy(word.alias("word")).agg(bits)
+        return _lacking_bits(materialize(seen), expected, keys, along)
     entry = F.when(F.isnotnull("word"), F.struct("word", "bits"))
     return (
-        with_usable_keys(rows, keys)
-        .groupBy(*keys, in_domain.alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-        .groupBy(*keys)
+        seen.groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("seen"))
-        .withColumn(along, F.explode(constant(values, "array<long>")))
+        .withColumn(along, F.explode(constant(sorted(set(domain)), "array<long>")))
         .where(F.zeroifnull(F.try_element_at("seen", word)).bitwiseAND(bit) == 0)
         .drop("seen")
     )
 
 
+def _lacking_bits(
+    seen: DataFrame, expected: DataFrame, keys: Sequence[str], along: str
+) -> DataFrame:
+    """Hold every series against a domain that comes from the data, and so may have any size."""
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(DOMAIN_LANES - 1))).alias("lane")
+    series = seen.select(*keys, F.pmod(F.hash(*keys), F.lit(DOMAIN_LANES)).alias("lane")).distinct()
+    return (
+        series.join(expected.select("word", F.col("bits").alias("wanted"), lanes), "lane")
+        .join(seen, [*keys, "word"], "left")
+        .withColumn("lacking", F.expr("wanted & ~zeroifnull(bits)"))
+        .where("lacking != 0")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("bit_get(lacking, place) = 1")
+        .select(*keys, F.expr("shiftleft(word, 6) + place").alias(along))
+    )
+
+
 def dimension_members(tables: LongTables, catalog: Catalog) -> DataFrame:
-    """The master list of every dimension, from `StoredPackage.long_tables`.
+    """The master list of every dimension, from `Package.long_tables`.
 
     `n_tables` counts the resources that have a member, and `in_all` tells whether every resource
     of the catalog with that dimension does.

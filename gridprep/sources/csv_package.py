@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gridprep.catalog import Catalog, Field
+from gridprep.catalog import Catalog, Field, Resource
+from gridprep.deliveries.records import LINES_PER_TASK
 from gridprep.deliveries.typed import strictly_typed
 from gridprep.functions.cells import is_blank
 from gridprep.functions.numbers import finite, whole
 from gridprep.operators.axes import listed, stack
+from gridprep.operators.skew import join_by_stretch
 from gridprep.sources.files import Location
-from gridprep.sources.lines import read_lines
-from gridprep.sources.stored import LINES_SCHEMA
-from gridprep.workspace import concurrently
+from gridprep.sources.lines import empty_files, numbered_by_file, numbered_by_split, scan_text
+from gridprep.workspace import concurrently, materialize
 
 DESCRIPTOR = "datapackage.json"
 
+_TEXT = "file string, split long, received_at timestamp, line string, path string"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -56,20 +58,44 @@ class CsvPackage:
             raise ValueError(f"the path of resource {name!r} leaves the package: {path}")
         return self.root / path
 
-    def lines(self) -> DataFrame:
-        """The lines of all resources that are present, in the form that validation takes."""
-        present = [name for name in self.catalog.names if self.location(name).exists()]
-        nothing = listed(self.spark, [], LINES_SCHEMA)
-        return stack([nothing, *concurrently(self.spark, self._lines_of, present)])
-
-    def _lines_of(self, name: str) -> DataFrame:
-        resource = self.catalog[name]
-        lines = read_lines(self.spark, [self.location(name).uri], resource.encoding)
-        return lines.withColumns({"delivery_id": F.xxhash64("file"), "path": F.lit(resource.path)})
+    def _text(self, names: Sequence[str] | None) -> DataFrame:
+        """`scan_text` of those resources (default: all) that are present, with their `path`."""
+        resources = self.catalog if names is None else self.catalog.only(*names)
+        places = {r: place for r in resources if (place := self.location(r.name)).exists()}
+        if not places:
+            return listed(self.spark, [], _TEXT)
+        scans = [
+            scan_text(self.spark, [place.uri], r.encoding).withColumn("path", F.lit(r.path))
+            for r, place in places.items()
+        ]
+        below = F.concat("file", F.lit("/")).contains
+        owners = (F.when(below(f"{x.absolute_path()}/"), r.path) for r, x in places.items())
+        empty = empty_files(self.spark, [place.uri for place in places.values()])
+        return stack([*scans, empty.withColumn("path", F.coalesce(*owners))])
+
+    def split_lines(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The lines `numbered_by_split`, at one scan. `line_no` is 1 just for headers."""
+        lines = numbered_by_split(self._text(names))
+        return lines.withColumn("line_no", F.expr("row + if(split > 0, 1, 0)"))
+
+    def lines(self, names: Sequence[str] | None = None, after_id: int = 0) -> DataFrame:
+        """The resources as delivered lines. Each one's files get the ids after `after_id`."""
+        lines = numbered_by_file(self._text(names))
+        number = F.row_number().over(Window.partitionBy("path").orderBy("file")).cast("long")
+        files = lines.groupBy("path", "file").agg(
+            F.max("line_no").alias("last"), (number + after_id).alias("delivery_id")
+        )
+        return join_by_stretch(
+            lines, materialize(files), ["path", "file"], "line_no", "last", LINES_PER_TASK
+        )
 
     def read(self, name: str) -> DataFrame:
         """A resource as a typed table. Any wrong header or malformed record fails the query."""
-        return strictly_typed(self._lines_of(name), self.catalog[name], source=F.col("file"))
+        if not self.location(name).exists():
+            raise FileNotFoundError(f"resource {name!r} has no file at {self.location(name).uri}")
+        offset = F.expr("if(split > 0, ' after byte ' || split, '')")
+        where = F.format_string("line %s%s of %s", "row", offset, "file")
+        return strictly_typed(self.split_lines([name]), self.catalog[name], where)
 
     def scan(self, name: str) -> DataFrame:
         """A resource through Spark's CSV reader: one pass and no shuffle, for files we wrote."""
@@ -98,17 +124,24 @@ class CsvPackage:
 
         def write(name: str) -> None:
             if not self.location(name).exists():
-                self._write(name, rows_of(name), compression)
+                self._draft(name, rows_of(name), compression).move_to(self.location(name))
 
         concurrently(self.spark, write, names)
 
+    def revise(self, name: str, rows: DataFrame, archive: Location) -> None:
+        """Give a resource new rows, which may come from its old files. Those move to `archive`."""
+        draft = self._draft(name, rows, None)
+        archive.make_folder()
+        self.location(name).move_to(archive / name)
+        draft.move_to(self.location(name))
+
     def write_descriptor(self) -> None:
         """Mark the package as complete."""
         descriptor = self.root / DESCRIPTOR
         if not descriptor.exists():
             descriptor.write_json(self.catalog.to_descriptor())
 
-    def _write(self, name: str, rows: DataFrame, compression: str | None) -> None:
+    def _draft(self, name: str, rows: DataFrame, compression: str | None) -> Location:
         """A resource gets its declared path only once all of it is written."""
         resource, types = self.catalog[name], dict(rows.dtypes)
         cells = (_as_cell(f, types[f.column]).alias(f.name) for f in resource.fields)
@@ -116,7 +149,14 @@ class CsvPackage:
         rows.select(*cells).write.options(**_DIALECT).csv(
             draft.uri, encoding=resource.encoding, compression=compression
         )
-        draft.move_to(self.location(name))
+        return draft
+
+
+def with_every_cell(rows: DataFrame, resource: Resource) -> DataFrame:
+    """The rows that would be published without an empty cell."""
+    for field in resource.fields:
+        rows = rows.where(_as_cell(field, dict(rows.dtypes)[field.column]).isNotNull())
+    return rows
 
 
 def _as_cell(field: Field, stored_type: str) -> Column:

@@ -35,6 +35,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def absolute_path(self) -> str:
+        """This location as it appears in the URIs of Spark's scans, without scheme and host."""
+        return self._files.makeQualified(self._path).toUri().getRawPath()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

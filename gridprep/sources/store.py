@@ -1,15 +1,19 @@
 """Parquet result tables that change together or not at all."""
 
+import copy
+import re
 import uuid
 from collections.abc import Container, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridprep.operators.axes import members
+from gridprep.operators.keys import latest_per_key
 from gridprep.sources.files import Location
 
+MAX_PARTS = 16
+
 
 class Store:
     """The tables of one job under one folder.
@@ -19,46 +23,50 @@ class Store:
     midway leaves the previous version readable. Nothing is overwritten or deleted, and any earlier
     `version` can be opened again. A store takes one writer at a time.
 
-    The parts of a table are numbered: by the version that appended them, or by hash bucket. A new
-    store gets `n_buckets`, by default one per core of the cluster, and keeps that number.
+    The parts of a table are numbered by the version that appended them. Once there are more than
+    `MAX_PARTS`, a commit merges the newest ones, so the manifest stays short.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        version: int | None = None,
-        n_buckets: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self.spark = spark
         self._root = Location(spark, folder)
         if version is None:
-            names = (self._root / "_manifests").names()
-            version = sum(name.endswith(".json") for name in names)
+            names = (re.fullmatch(r"(\d+)\.json", x) for x in (self._root / "_manifests").names())
+            version = max((int(name[1]) for name in names if name), default=0)
         self.version = version
-        blank = {"n_buckets": n_buckets or spark.sparkContext.defaultParallelism, "tables": {}}
-        self._manifest = self._manifest_file(version).read_json() if version else blank
+        self._published = self._manifest_file(version).read_json() if version else {}
+        self._manifest = {"tables": {}, "notes": {}} | copy.deepcopy(self._published)
         self._tables = self._manifest["tables"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def notes(self) -> dict:
+        """A few facts in JSON that are committed together with the tables."""
+        return self._manifest["notes"]
+
     @property
     def next_version(self) -> int:
         """The version that the next commit will publish."""
         return self.version + 1
 
     def commit(self) -> None:
-        """Publish all writes since the last commit at once."""
+        """Publish all writes since the last commit at once. Without any, the version stays."""
+        if self._manifest == self._published:
+            return
+        for name, table in self._tables.items():
+            if len(table["parts"]) > MAX_PARTS:
+                self._compact(name)
         self._manifest_file(self.next_version).write_json(self._manifest)
+        self._published = copy.deepcopy(self._manifest)
         self.version += 1
 
     def read(self, name: str, parts: Container[int] | None = None) -> DataFrame:
         """Scan a table, or only the folders of the given parts."""
         table = self._tables[name]
         folders = [folder for part, folder in table["parts"] if parts is None or part in parts]
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
-        return self._scan(StructType.fromDDL(columns), folders)
+        return self._resolved(table, folders).where(table.get("live", "true"))
 
     def forget(self, *names: str) -> None:
         """Leave tables out of the next version."""
@@ -67,69 +75,73 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return the scan of the added rows."""
-        return self._add(name, rows.schema, {self.next_version: self._write(name, rows)})
+        return self.route(rows.withColumn("table", F.lit(name)), {name: rows.columns})[name]
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table and return its scan."""
         self.forget(name)
         return self.append(name, rows)
 
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        live: str = "true",
+    ) -> DataFrame:
+        """Add rows to a table that shows each key's last row in `order`, if that row is `live`.
+
+        Only the new rows are written, and their scan is returned. Reading resolves the keys.
+        """
+        added = self.append(name, latest_per_key(rows, keys, order))
+        self._tables[name] |= {"keys": list(keys), "order": list(order), "live": live}
+        return added
+
     def route(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
         """Append each row to the table named in its column `table`, in a single pass.
 
         `columns` lists what each table shows. Returns the scan of the rows added to each.
         """
-        folder = self._write("-".join(columns), rows, "table")
+        folder = f"{'-'.join(columns)}/v{self.next_version}-{uuid.uuid4().hex}"
+        numbered = rows.withColumn("table", F.array_position(F.lit(list(columns)), F.col("table")))
+        numbered.write.partitionBy("table").parquet((self._root / folder).uri)
         written = (self._root / folder).names()
         added = {}
-        for name, shown in columns.items():
-            part = f"table={name}"
-            parts = {self.next_version: f"{folder}/{part}"} if part in written else {}
-            added[name] = self._add(name, StructType([rows.schema[c] for c in shown]), parts)
+        for number, (name, shown) in enumerate(columns.items(), 1):
+            folders = [f"{folder}/{part}" for part in written if part == f"table={number}"]
+            added[name] = self._add(name, StructType([rows.schema[c] for c in shown]), folders)
         return added
 
-    def buckets_of(self, rows: DataFrame, column: str) -> list[int]:
-        """The hash buckets of `column` that hold at least one of the rows."""
-        return members(rows.select(self._bucket(column).alias("bucket")), "bucket")
-
-    def replace_buckets(
-        self, name: str, rows: DataFrame, column: str, buckets: Container[int] | None = None
-    ) -> DataFrame:
-        """Make `rows` the content of some buckets of a table (default: all) and return their scan.
-
-        The folders of the other buckets are neither read nor written.
-        """
-        placed = rows.withColumn("bucket", self._bucket(column)).hint("rebalance", "bucket")
-        folder = self._write(name, placed, "bucket")
-        if buckets is None:
-            self.forget(name)
-        elif name in self:
-            table = self._tables[name]
-            table["parts"] = [part for part in table["parts"] if part[0] not in buckets]
-        written = [entry for entry in (self._root / folder).names() if entry.startswith("bucket=")]
-        parts = {int(entry.removeprefix("bucket=")): f"{folder}/{entry}" for entry in written}
-        return self._add(name, rows.schema, parts)
-
-    def _bucket(self, column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(self._manifest["n_buckets"]))
+    def _compact(self, name: str) -> None:
+        """Merge the newest parts, leaving alone any that outweighs all those after it."""
+        table = self._tables[name]
+        folders = [folder for _, folder in table["parts"]]
+        sizes, first = [(self._root / folder).size() for folder in folders], len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        del table["parts"][first:]
+        self.append(name, self._resolved(table, folders[first:]))
 
     def _manifest_file(self, version: int) -> Location:
         return self._root / f"_manifests/{version:08d}.json"
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{name}/v{self.next_version}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._root.uri}/{folder}")
-        return folder
-
-    def _add(self, name: str, schema: StructType, parts: Mapping[int, str]) -> DataFrame:
+    def _add(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         """Record new parts. New columns widen the table and are null in its older parts."""
         table = self._tables.setdefault(name, {"columns": {}, "parts": []})
         for field in schema:
             kind = field.dataType.simpleString()
             if table["columns"].setdefault(field.name, kind) != kind:
                 raise ValueError(f"column {field.name} of table {name} cannot become {kind}")
-        table["parts"].extend(parts.items())
-        return self._scan(schema, parts.values())
+        table["parts"] += [[self.next_version, folder] for folder in folders]
+        return self._scan(schema, folders)
+
+    def _resolved(self, table: dict, folders: list[str]) -> DataFrame:
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in table["columns"].items())
+        rows = self._scan(StructType.fromDDL(columns), folders)
+        if "keys" in table and len(folders) > 1:
+            return latest_per_key(rows, table["keys"], table["order"])
+        return rows
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._root.uri}/{folder}" for folder in folders]

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridprep.catalog import MODEL_CATALOG, Catalog, Field, Resource
-from gridprep.functions.numbers import is_finite
-from gridprep.operators.axes import collect_bounded
-from gridprep.operators.days import known_hours, pack_days
-from gridprep.operators.keys import conform_keys, largest_per_key, with_usable_keys
+from gridprep.catalog import MODEL_CATALOG, Catalog, Resource
+from gridprep.operators.axes import collect_bounded, listed, stack
 from gridprep.sources.files import Location
+from gridprep.sources.package import Package
+from gridprep.workspace import concurrently
 
 LINES_SCHEMA = "delivery_id long, path string, line_no long, line string, received_at timestamp"
 
@@ -49,23 +50,22 @@ def table_of(resource: Resource) -> str:
     return "region_params" if {"region", "region1"} & set(resource.columns) else "model_params"
 
 
-class StoredPackage:
+class StoredPackage(Package):
     """The resources and delivered lines under one folder, each table at `<name>.parquet`."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = MODEL_CATALOG) -> None:
-        self.spark = spark
+        super().__init__(spark, catalog, self._stored_rows)
         self.folder = str(folder).rstrip("/")
-        self.catalog = catalog
 
     @classmethod
     def as_declared(cls, spark: SparkSession, folder: str) -> StoredPackage:
         """Open a package with the schemas of its own `resource_catalog` table."""
         entries = collect_bounded(cls(spark, folder).table("resource_catalog"))
         resources = (
-            Resource(row.resource, row.path, tuple(Field(*f) for f in row.fields), row.encoding)
+            row.asDict() | {"name": row.resource, "schema": {"fields": row.fields}}
             for row in sorted(entries)
         )
-        return cls(spark, folder, Catalog(resources))
+        return cls(spark, folder, Catalog.from_descriptor({"resources": resources}))
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -82,8 +82,7 @@ class StoredPackage:
         """The delivered files, one row per line."""
         return self.table("csv_lines")
 
-    def raw(self, name: str) -> DataFrame:
-        """A resource's declared columns and all its rows, unchecked."""
+    def _stored_rows(self, name: str) -> DataFrame:
         resource = self.catalog[name]
         rows = self.table(table_of(resource))
         if name in OWN_TABLES:
@@ -91,41 +90,52 @@ class StoredPackage:
         own = rows.where(F.col("resource") == name)
         return own.selectExpr(*resource.key_columns, f"value AS `{resource.measure.column}`")
 
-    def clean(self, name: str) -> DataFrame:
-        """A resource with integer keys and one row per key, holding its largest finite measure."""
-        resource = self.catalog[name]
-        keys, measure = resource.key_columns, resource.measure.column
-        if "hour" in keys and name in OWN_TABLES:
-            return known_hours(self.daily(name), measure).select(*resource.columns)
-        return largest_per_key(self.raw(name), keys, measure)
-
-    def daily(self, name: str) -> DataFrame:
-        """The `clean` values of an hourly resource, packed into one row per series and day."""
-        resource = self.catalog[name]
-        keys, measure = resource.key_columns, resource.measure.column
-        usable = with_usable_keys(self.raw(name), keys).where(is_finite(measure))
-        return pack_days(usable, [key for key in keys if key != "hour"], measure)
-
     def long_tables(self, catalog: Catalog) -> list[tuple[Catalog, DataFrame]]:
-        """The raw rows of many resources at one scan per table, each with the resources it holds.
-
-        The columns are `resource`, the conformed dimensions (null where a resource does not
-        declare one) and the measure as `value`.
-        """
         tables = catalog.grouped(table_of).items()
         return [(held, self._long_table(table, held)) for table, held in tables]
 
     def _long_table(self, table: str, held: Catalog) -> DataFrame:
-        rows = self.table(table)
         if table in OWN_TABLES:
-            keys, measure = held[table].key_columns, held[table].measure
-            value = F.col(measure.column) if measure else F.lit(None)
-            return conform_keys(rows, keys).select(
-                F.lit(table).alias("resource"), *keys, value.cast("double").alias("value")
-            )
+            return self._in_long_form(held[table])
+        rows = self.table(table)
         name = F.col("resource")
         dimensions = (
             F.when(name.isin(users), F.col(dimension)).alias(dimension)
             for dimension, users in held.dimensions.items()
         )
         return rows.where(name.isin(held.names)).select("resource", *dimensions, "value")
+
+
+def _catalog_table(package: Package) -> DataFrame:
+    names = ("name", "path", "scheme", "format", "mediatype", "encoding")
+    entries = package.catalog.entries().values()
+    rows = ([*map(entry.get, names), entry["schema"]["fields"]] for entry in entries)
+    return listed(package.spark, rows, _SCHEMAS["resource_catalog"])
+
+
+def save_package(
+    package: Package, folder: str, more_tables: Mapping[str, DataFrame] | None = None
+) -> StoredPackage:
+    """Write all resources in the stored layout. The new folder appears only when complete."""
+    spark, target = package.spark, Location(package.spark, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    draft, held = StoredPackage(spark, target.draft().uri), package.catalog.grouped(table_of)
+    ready = {"resource_catalog": _catalog_table(package), **(more_tables or {})}
+
+    def stacked(resource: Resource) -> DataFrame:
+        rows = package.raw(resource.name).withColumnRenamed(resource.measure.column, "value")
+        return rows.withColumn("resource", F.lit(resource.name))
+
+    def write(table: str) -> None:
+        if table in ready:
+            rows = ready[table]
+        elif table in OWN_TABLES:
+            rows = package.raw(table).to(package.catalog[table].schema)
+        else:
+            rows = stack([listed(spark, [], _SCHEMAS[table]).limit(0), *map(stacked, held[table])])
+        rows.write.parquet(draft.path(table))
+
+    concurrently(spark, write, [*held, *ready])
+    Location(spark, draft.folder).move_to(target)
+    return StoredPackage(spark, folder, package.catalog)

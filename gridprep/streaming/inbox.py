@@ -33,7 +33,7 @@ class Inbox:
         reader = self._spark.readStream.schema(LINES_SCHEMA)
         return reader.parquet(self._root.uri, recursiveFileLookup=True)
 
-    def without_known_files(self, lines: DataFrame) -> DataFrame:
+    def _without_known_files(self, lines: DataFrame) -> DataFrame:
         """The lines of the files that no earlier drop has brought."""
         if all(name.startswith(".") for name in self._root.names()):
             return lines
@@ -43,15 +43,16 @@ class Inbox:
         return records.lines_of(lines, new_files).select(*lines.columns)
 
     def drop(self, lines: DataFrame) -> None:
-        """Hand whole files to the stream."""
+        """Hand whole files to the stream, except those that it has been handed before."""
         draft = self._new_drop().draft()
-        lines.write.parquet(draft.uri)
+        self._without_known_files(lines).write.parquet(draft.uri)
         draft.move_to(self._new_drop())
 
     def drop_by_arrival(
         self, lines: DataFrame, n_drops: int, after_each: Callable[[], None]
     ) -> None:
-        """Hand over past files in the order they arrived, in drops that span equal times."""
+        """`drop` past files in the order they arrived, in drops that span equal times."""
+        lines = self._without_known_files(lines)
         received = F.unix_seconds("received_at")
         first, last = lines.agg(F.min(received), F.max(received)).first()
         if first is None:
@@ -86,6 +87,5 @@ def replay(
     def catch_up() -> None:
         job(inbox.stream(), catalog, output).trigger(availableNow=True).start().awaitTermination()
 
-    new = inbox.without_known_files(records.declared(lines, catalog))
-    inbox.drop_by_arrival(new, n_drops, catch_up)
+    inbox.drop_by_arrival(records.declared(lines, catalog), n_drops, catch_up)
     return Store(spark, output)

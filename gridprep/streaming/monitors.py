@@ -13,6 +13,7 @@ from gridprep.functions.clock import utc_date
 from gridprep.model import HOURS
 from gridprep.sources.store import Store
 from gridprep.streaming.sink import into_store
+from gridprep.workspace import materialize
 
 SMALL_STATE_PARTITIONS = 4
 
@@ -73,7 +74,7 @@ def profile_completeness(
     """Keep the table `completeness`: how many hours of load each region has, and since when all.
 
     A region's state is `covered`, its hours with the time each first had a load. It is stored with
-    the status, and a batch rewrites only the buckets of the regions that it brings.
+    the status, and a batch writes only the rows of the regions that it brings.
     """
 
     def update(store: Store, batch: DataFrame) -> None:
@@ -81,10 +82,11 @@ def profile_completeness(
         loads = records_of(accepted, catalog["baseload"], "received_at")
         in_domain = F.col("hour").between(hours[0], hours[-1])
         covering = loads.where(F.isnotnull("load") & in_domain).drop("load")
-        buckets = store.buckets_of(covering, "region")
         if "completeness" in store:
-            known = store.read("completeness", buckets).select("region", F.inline("covered"))
-            covering = covering.unionByName(known)
-        store.replace_buckets("completeness", _completeness(covering, hours), "region", buckets)
+            regions = materialize(covering.select("region").distinct())
+            known = store.read("completeness").join(regions, "region", "left_semi")
+            covering = covering.unionByName(known.select("region", F.inline("covered")))
+        status = _completeness(covering, hours).withColumn("batch", F.lit(store.next_version))
+        store.upsert("completeness", status, ["region"], ["batch"])
 
     return into_store(lines, output, update)

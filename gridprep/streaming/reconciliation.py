@@ -14,13 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridprep.catalog import Catalog, Resource
 from gridprep.deliveries.intake import take_in
 from gridprep.deliveries.typed import records_of
+from gridprep.functions.numbers import floor_div
 from gridprep.model import REGION_YEAR, REGION_YEAR_HOUR
-from gridprep.operators.skew import salted_join
+from gridprep.operators.skew import grid_join
 from gridprep.sources.store import Store
 from gridprep.streaming.sink import into_store
 
 MAX_DELAY = timedelta(days=14)
-TASKS_PER_HOT_HOUR = 256
+SALTS_PER_SIDE = 32
 
 
 def _history_in_reach(store: Store, new: DataFrame, max_delay: timedelta) -> DataFrame:
@@ -40,14 +41,23 @@ def _side(accepted: DataFrame, resource: Resource, side: str) -> DataFrame:
 def _new_pairs(
     new: DataFrame, earlier: DataFrame, catalog: Catalog, max_delay: timedelta
 ) -> DataFrame:
+    """New base prices with all test prices, and earlier base prices with new test prices.
+
+    Time is cut into periods of `max_delay`, and only neighbouring periods meet.
+    """
     known = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     base = _side(known, catalog["baseelecprice"], "base")
     test = _side(known, catalog["testprices"], "test")
-    salt = F.pmod(F.xxhash64("price_wt", "base_at"), F.lit(TASKS_PER_HOT_HOUR))
-    delay = F.abs(F.unix_micros("base_at") - F.unix_micros("test_at"))
+    reach = max_delay // timedelta(microseconds=1)
+    base_at, test_at = F.unix_micros("base_at"), F.unix_micros("test_at")
+    period = floor_div(test_at, max(reach, 1))
+    base = base.withColumn("period", floor_div(base_at, max(reach, 1)))
+    test = test.withColumn("period", F.explode(F.sequence(period - 1, period + 1))).withColumn(
+        "new_base", F.explode(F.expr("if(new_test, array(true, false), array(true))"))
+    )
     return (
-        salted_join(base, test, REGION_YEAR_HOUR, salt)
-        .where(F.expr("new_base OR new_test") & (delay <= max_delay // timedelta(microseconds=1)))
+        grid_join(base, test, [*REGION_YEAR_HOUR, "period", "new_base"], SALTS_PER_SIDE)
+        .where(F.abs(base_at - test_at) <= reach)
         .withColumn("n_pairs", F.col("n_base") * F.col("n_test"))
         .select(*REGION_YEAR_HOUR, "price_wt", "base_at", "dual", "test_at", "n_pairs")
     )

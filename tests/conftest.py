@@ -1,10 +1,12 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from gridprep.session import local_session
 from tests.packages import write_awkward_package, write_empty_package
+from tests.support import clean
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +52,9 @@ def cluster_like(spark):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a clean resource from its name and rows."""
+    return partial(clean, spark)

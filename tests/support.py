@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -47,12 +48,28 @@ def delivered(spark, *files):
     return frame(spark, LINES_SCHEMA, [line for file in files for line in file])
 
 
+def write_csv_package(folder, **records):
+    """A descriptor and one CSV file per named resource, each with its header and these records."""
+    catalog = MODEL_CATALOG.only(*records)
+    folder.mkdir(exist_ok=True)
+    (folder / "datapackage.json").write_text(json.dumps(catalog.to_descriptor()))
+    for resource in catalog:
+        lines = [",".join(resource.labels), *records[resource.name]]
+        (folder / resource.path).write_text("\n".join(lines))
+    return folder
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result):
+    """The text of a DataFrame's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(table, *columns):
     """Some columns of a pandas frame as a list of tuples."""
     return list(table[list(columns)].itertuples(index=False, name=None))

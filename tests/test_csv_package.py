@@ -11,7 +11,7 @@ from gridprep.model import inputs
 from gridprep.plans.packages import jobs
 from gridprep.sources.csv_package import CsvPackage
 from gridprep.sources.lines import read_deliveries, read_lines, write_csv_files
-from tests.support import assert_same_rows, delivered, file_lines, frame, rows_of, run_sql
+from tests.support import assert_same_rows, delivered, file_lines, frame, plan_of, rows_of, run_sql
 
 
 def package_with(spark, root, content):
@@ -57,6 +57,25 @@ def test_any_defect_fails_a_strict_read(spark, tmp_path, content, problem):
         package_with(spark, tmp_path, content).read("baseload").count()
 
 
+def test_a_strict_read_of_a_split_file_is_one_scan(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    text = "region,hour,Load\n" + "".join(f"1,{hour},2\n" for hour in range(600))
+    table = package_with(session, tmp_path, text).read("baseload")
+    assert rows_of(table.where("hour > 0"), "hour") == [(hour,) for hour in range(1, 600)]
+    assert (plan_of(table).count("FileScan"), "Exchange" in plan_of(table)) == (1, False)
+    with pytest.raises(Exception, match=r"malformed record in line \d+ after byte 4000"):
+        package_with(session, tmp_path, text + "region,hour,Load").read("baseload").count()
+
+
+@pytest.mark.parametrize("name", ["type", "scheme", "format", "mediatype"])
+def test_another_kind_of_resource_is_refused(name):
+    (entry,) = MODEL_CATALOG.only("baseload").to_descriptor()["resources"]
+    with pytest.raises(ValueError, match=f"'baseload' has the {name} 'xlsx'"):
+        Catalog.from_descriptor({"resources": [entry | {name: "xlsx"}]})
+
+
 def test_declared_encoding_is_used(spark, tmp_path):
     descriptor = MODEL_CATALOG.only("endusebaseshares").to_descriptor()
     descriptor["resources"][0]["encoding"] = "iso-8859-1"

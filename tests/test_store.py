@@ -40,13 +40,43 @@ def test_second_writer_of_a_version_is_refused(spark, tmp_path):
         second.commit()
 
 
-def test_replacing_buckets_leaves_the_other_files_alone(spark, tmp_path):
-    store = Store(spark, tmp_path, n_buckets=5)
-    files = set(store.replace_buckets("t", spark.range(100), "id").inputFiles())
-    buckets = store.buckets_of(spark.range(1), "id")
-    store.replace_buckets("t", store.read("t", buckets).where("id != 0"), "id", buckets)
-    assert rows_of(store.read("t")) == rows_of(spark.range(1, 100))
-    assert len(files) == 5 and len(files - set(store.read("t").inputFiles())) == 1
+def test_the_newest_version_opens_although_older_manifests_are_gone(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for size in (1, 2, 3):
+        store.replace("t", spark.range(size))
+        store.commit()
+    (tmp_path / "_manifests" / "00000001.json").unlink()
+    reopened = Store(spark, tmp_path)
+    assert (reopened.version, reopened.read("t").count()) == (3, 3)
+    reopened.append("t", spark.range(1))
+    reopened.commit()
+    assert Store(spark, tmp_path).version == 4
+
+
+def test_a_commit_without_new_rows_makes_no_version(spark, tmp_path):
+    for size in (2, 0):
+        store = Store(spark, tmp_path)
+        store.append("t", spark.range(size))
+        store.commit()
+    assert Store(spark, tmp_path).version == 1
+
+
+def test_upserts_write_only_their_rows_and_compaction_spares_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridprep.sources.store.MAX_PARTS", 3)
+    store = Store(spark, tmp_path)
+
+    def upsert(rows, issue, value):
+        changes = rows.selectExpr("id", f"{issue} AS issue", f"{value} AS value")
+        written = store.upsert("t", changes, ["id"], ["issue"], live="value >= 0")
+        store.commit()
+        return written
+
+    bulk = set(upsert(spark.range(50_000), 0, 0).inputFiles())
+    for key, issue, value in [(1, 5, 50), (1, 4, 40), (2, 1, -1), (3, 1, 30), (-1, 1, 10)]:
+        assert upsert(spark.range(key, key + 1), issue, value).count() == 1
+    table = Store(spark, tmp_path).read("t")
+    assert rows_of(table.where("id < 4"), "id", "value") == [(-1, 10), (0, 0), (1, 50), (3, 30)]
+    assert bulk < set(table.inputFiles()) and len(table.inputFiles()) <= len(bulk) + 2
 
 
 def test_route_makes_every_table_even_without_rows(spark, tmp_path):

@@ -29,7 +29,7 @@ def test_repeated_batch_doubles_no_record(spark, tmp_path):
     feed(spark, loading.ingest, LOAD, tmp_path, load_file(1, "1,1,1", "1,1"))
     forget_that_batch_finished(tmp_path, 0)
     store = feed(spark, loading.ingest, LOAD, tmp_path)
-    assert store.version == 2
+    assert store.version == 1
     assert (store.read("history").count(), store.read("quarantine").count()) == (1, 1)
 
 
@@ -56,6 +56,12 @@ def test_daily_counts_keep_late_lines_and_count_none_twice(spark, tmp_path):
     ]
 
 
+def test_a_file_that_is_dropped_twice_counts_once(spark, tmp_path):
+    for _ in range(2):
+        store = feed(spark, monitors.daily_quality, LOAD, tmp_path, load_file(1, "1,1,1"))
+    assert rows_of(store.read("daily_quality"), "n_headers", "n_records") == [(1, 1)]
+
+
 def test_second_backfill_into_the_same_output_adds_only_new_files(spark, tmp_path):
     old, new = load_file(1, "1,1,1"), load_file(2, "1,1,1")
     for files in ([old], [old, new]):

@@ -6,6 +6,7 @@ from gridprep.model.zones import merged_regions
 from gridprep.operators.days import pack_days
 from gridprep.plans.demand.jobs import peak_requirement
 from gridprep.plans.network.jobs import reduce_to_zones
+from gridprep.plans.supply.jobs import hydro_availability
 from tests.support import assert_same_rows, clean, rows_of, run_sql, select, tuples
 from tests.test_graphs import reachable
 
@@ -24,6 +25,20 @@ def test_only_alike_and_strongly_linked_regions_merge(spark):
     assert rows_of(merged) == [(2, 1), (3, 1)]
 
 
+def test_a_long_chain_and_a_large_star_of_alike_regions_each_become_one_zone(spark):
+    links = [(at, at + 1) for at in range(1, 32)] + [(100, at) for at in range(101, 140)]
+    cells = [(region, hour) for region in {x for link in links for x in link} for hour in (1, 2)]
+    load = clean(spark, "baseload", *((*cell, 10) for cell in cells))
+    prices = clean(spark, "baseelecprice", *((region, 2030, hour, 30) for region, hour in cells))
+    inputs = (
+        pack_days(load, ["region"], "load"),
+        pack_days(prices, ["region", "year"], "price_wt"),
+        clean(spark, "tranlimit", *((*link, 1, 2030, 5) for link in links)),
+    )
+    assert rows_of(merged_regions(*inputs)) == [(b, 1 if b < 100 else 100) for _, b in links]
+    assert rows_of(merged_regions(*inputs, min_strength=0.6)) == []
+
+
 @pytest.fixture(scope="module")
 def reduced(spark, small, tmp_path_factory):
     output = tmp_path_factory.mktemp("zones") / "package"
@@ -52,6 +67,15 @@ def test_amounts_add_up_within_zones(small, reduced, name):
     np.testing.assert_allclose(after.sort_values(keys), before.groupby(keys).sum().reset_index())
 
 
+def test_each_zone_keeps_its_hydro_supply_in_every_season(spark, small, reduced):
+    output, zone_of = reduced
+    before, after = (hydro_availability(spark, folder).toPandas() for folder in (small, output))
+    before["region"] = before["region"].map(zone_of)
+    totals = (x.groupby(["region", "season"])["available"].sum().to_dict() for x in (before, after))
+    expected, found = ({key: n for key, n in total.items() if n} for total in totals)
+    assert found == pytest.approx(expected)
+
+
 def test_every_resource_keeps_its_keys_and_means_stay_in_range(small, reduced):
     output, zone_of = reduced
     averaged = {"capfactorvre", "baseelecprice", "testprices", "supplyprice", "capcost", "h2price"}
