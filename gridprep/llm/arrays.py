@@ -53,7 +53,7 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def eight_byte_view(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as a number that sorts as they do; zeros follow the end."""
+    """The eight bytes from each place on, as a number that sorts as they do; zeros pad the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
 

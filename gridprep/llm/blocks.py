@@ -29,7 +29,7 @@ def _ordered(block: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class TextBlocks:
-    """`rows` has `block`, `doc_id`, `text`, and the document's other columns in the struct `rest`."""
+    """`rows` has `block`, `doc_id`, `text`, and the other columns in the struct `rest`."""
 
     rows: DataFrame
     n_bytes: int

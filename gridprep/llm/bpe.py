@@ -119,7 +119,9 @@ class Codec:
         added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         def words(part: str) -> list[str]:
-            return [self.added[part]] if part in self.added else [x for x, _ in split(normalise(part))]
+            if part in self.added:
+                return [self.added[part]]
+            return [word for word, _ in split(normalise(part))]
 
         return [[word for part in added.split(chunk) for word in words(part)] for chunk in chunks]
 

@@ -75,7 +75,8 @@ class CountMin:
             totals = pa.array([pack(counters[cells]) for cells in touched], pa.binary())
             return parts.select(["slice", "block"]).append_column("counts", totals)
 
-        return blocks.visit(sketch_block, _PARTS).groupBy("slice").applyInArrow(merge_slice, _MERGED)
+        sketches = blocks.visit(sketch_block, _PARTS)
+        return sketches.groupBy("slice").applyInArrow(merge_slice, _MERGED)
 
     def estimates(self, items: np.ndarray, merged: pa.Table) -> np.ndarray:
         """For all items of one block: their counts in the corpus up to `ceiling`, never too low."""

@@ -107,7 +107,7 @@ class PassageIndex:
                 yield passages, (bands - 1) * self._band
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Banded edit distance of all regions at once; (passage, edits, stop) for those in budget."""
+        """Banded edit distance of all regions at once; (passage, edits, stop) if in budget."""
         width, lengths = 3 * self._band, self._lengths[passages]
         window = codes[diagonals + np.arange(self._chars + width)[:, None]]
         costs = np.zeros((width, len(passages)), np.int16)
@@ -143,12 +143,15 @@ class PassageIndex:
 def _search(
     items: pa.Table, matching: Matching, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index, item_ids = PassageIndex(items["text"].to_pylist(), matching), items["item_id"].to_pylist()
+    index = PassageIndex(items["text"].to_pylist(), matching)
+    item_ids = items["item_id"].to_pylist()
     for batch in batches:
         for part in portions(byte_lengths(batch["text"]), _BATCH_BYTES):
             doc_ids, hashes, texts = batch[part].to_pydict().values()
-            matches = index.search(texts)
-            found = [(doc_ids[at], hashes[at], item_ids[item], *more) for at, item, *more in matches]
+            found = [
+                (doc_ids[at], hashes[at], item_ids[item], *more)
+                for at, item, *more in index.search(texts)
+            ]
             if found:
                 yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
 
@@ -176,7 +179,8 @@ def benchmark_matches(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text)", "string(text) AS text")
 
     def one_pass(number: int) -> DataFrame:
-        search = partial(_search, items.where(turn == number).toArrow(), matching, arrow_schema(fields))
+        indexed = items.where(turn == number).toArrow()
+        search = partial(_search, indexed, matching, arrow_schema(fields))
         return materialize(texts.mapInArrow(search, fields))
 
     return stack(map(one_pass, range(n_passes)))
@@ -207,4 +211,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows that `flag_contamination` finds clean, with just the columns they had."""
     holder = unused_name()
     held = docs.select(F.struct("*").alias(holder), "doc_id", "text")
-    return flag_contamination(held, benchmark, **options).where("NOT contaminated").select(f"{holder}.*")
+    flagged = flag_contamination(held, benchmark, **options)
+    return flagged.where("NOT contaminated").select(f"{holder}.*")

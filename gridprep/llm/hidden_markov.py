@@ -9,7 +9,9 @@ import numpy as np
 from gridprep.llm.arrays import offsets_of, owners_of, ranges
 
 
-def _by_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+def _by_step(
+    symbols: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[slice]]:
     """The sequences from the longest down, their symbols step by step, and each step's slice."""
     order = np.argsort(-lengths, kind="stable")
     n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

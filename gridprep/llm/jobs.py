@@ -1,8 +1,8 @@
 """The text operators as jobs over a corpus folder, with their production settings.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url), `labels`
-(doc_id, quality, toxic) and `benchmark` (item_id, text) as `<name>.parquet`. Jobs that rewrite texts
-report SHA-256 digests, so that two runs can be compared without storing the corpus again.
+(doc_id, quality, toxic) and `benchmark` (item_id, text) as `<name>.parquet`. Jobs that rewrite
+texts report SHA-256 digests, so that two runs can be compared without storing the corpus again.
 """
 
 from hashlib import sha256

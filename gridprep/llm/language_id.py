@@ -48,13 +48,14 @@ def _ngram_slots(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     Spaces stand between the texts, so that no n-gram depends on a neighbour.
     """
     margin = " " * (max(ORDERS) - 1)
-    data, offsets = Texts.of(pc.utf8_replace_slice(pc.utf8_lower(texts.fill_null("")), 0, 0, margin))
+    lowered = pc.utf8_lower(texts.fill_null(""))
+    data, offsets = Texts.of(pc.utf8_replace_slice(lowered, 0, 0, margin))
     data = np.append(data, np.frombuffer(margin.encode(), np.uint8))
     return [top_bits(window_hashes(data, n)[: offsets[-1]], SLOT_BITS) for n in ORDERS], offsets
 
 
 def train_profiles(docs: DataFrame) -> LanguageProfiles:
-    """Count the n-grams of every row with a `text` and a `lang`; at most `MAX_LANGUAGES` may occur."""
+    """Count the n-grams of every row with a `text` and a `lang`, of up to `MAX_LANGUAGES`."""
     rows = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     found = collect_bounded(rows.select("lang").distinct(), MAX_LANGUAGES)
     languages, shape = sorted(lang for (lang,) in found), (len(found), 1 << SLOT_BITS)
@@ -71,7 +72,8 @@ def train_profiles(docs: DataFrame) -> LanguageProfiles:
 
     counts = sum_over_partitions(rows, count, shape[0] * shape[1]).reshape(shape)
     pooled = (counts.sum(0) + 1) / (counts.sum() + shape[1])
-    smoothed = (1 - _POOLED_WEIGHT) * counts / counts.sum(1, keepdims=True) + _POOLED_WEIGHT * pooled
+    own = counts / counts.sum(1, keepdims=True)
+    smoothed = (1 - _POOLED_WEIGHT) * own + _POOLED_WEIGHT * pooled
     return LanguageProfiles(languages, np.log(smoothed).astype(np.float32))
 
 
@@ -80,7 +82,8 @@ def _span_likelihoods(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, n
     slots, offsets = _ngram_slots(texts)
     n_spans = -(-np.diff(offsets) // SPAN_BYTES)
     starts = np.repeat(offsets[:-1], n_spans) + SPAN_BYTES * ranges(0, n_spans)
-    logs = np.array([np.add.reduceat(sum(row.take(x) for x in slots), starts) for row in table], float)
+    per_byte = (sum(row.take(order) for order in slots) for row in table)
+    logs = np.array([np.add.reduceat(row, starts) for row in per_byte], float)
     # Every byte lies in that many n-grams, and should count once.
     logs /= sum(ORDERS)
     return np.exp(np.maximum(logs - logs.max(0), -_MAX_EVIDENCE)), n_spans
@@ -124,7 +127,9 @@ def _describe(shares: np.ndarray, languages: list[str]) -> pa.StructArray:
     order = np.argsort(-shares, 1, kind="stable")
     shares = np.minimum(np.take_along_axis(shares, order, 1), 1.0)
     present = shares > 0
-    parts = pa.StructArray.from_arrays([names.take(order[present]), shares[present]], ["lang", "share"])
+    parts = pa.StructArray.from_arrays(
+        [names.take(order[present]), shares[present]], ["lang", "share"]
+    )
     mixtures = pa.ListArray.from_arrays(offsets_of(present.sum(1)), parts)
     columns = [names.take(order[:, 0]), shares[:, 0], mixtures]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "mixture"])

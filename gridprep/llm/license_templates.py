@@ -1,19 +1,19 @@
-"""Wordings of common licences by SPDX id: one-line statements and the licences' standard notices."""
+"""Wordings of common licences by SPDX id: one-line statements and standard notices."""
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the"
     " {name} as published by the Free Software Foundation, either version {version} of the License,"
-    " or (at your option) any later version. This program is distributed in the hope that it will be"
-    " useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or"
+    " or (at your option) any later version. This program is distributed in the hope that it will"
+    " be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or"
     " FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
 )
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    " provided that the following conditions are met: Redistributions of source code must retain the"
-    " above copyright notice, this list of conditions and the following disclaimer. Redistributions"
-    " in binary form must reproduce the above copyright notice, this list of conditions and the"
-    " following disclaimer in the documentation and/or other materials provided with the"
-    " distribution. {third_clause} This software is provided by the copyright holders and"
+    " provided that the following conditions are met: Redistributions of source code must retain"
+    " the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution. {third_clause} This software is provided by the copyright holders and"
     " contributors as is and any express or implied warranties, including, but not limited to, the"
     " implied warranties of merchantability and fitness for a particular purpose are disclaimed."
 )
@@ -51,8 +51,8 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files (the Software), to deal in the Software"
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
-        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons"
-        " to whom the Software is furnished to do so, subject to the following conditions:",
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",

@@ -66,7 +66,7 @@ def match_templates(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """For each distinct `text` that states a licence: its SHA-256 `digest`, `license`, `similarity`.
+    """The SHA-256 `digest`, `license` and `similarity` of each distinct `text` that states one.
 
     Each segment counts for the template that it is closest to. Of those, any licence goes before
     "all rights reserved", then the higher cosine, then the first id by name.
@@ -77,7 +77,9 @@ def match_templates(
     vectors = [_unit_vector(bag, weights) for bag in bags]
     keys = sorted({term for vector in vectors for term in _key_terms(vector, min_similarity)})
     spark = files.sparkSession
-    entries = ((at, names[at], *entry) for at, vector in enumerate(vectors) for entry in vector.items())
+    entries = (
+        (at, names[at], *entry) for at, vector in enumerate(vectors) for entry in vector.items()
+    )
     index = listed(spark, entries, "template int, license string, term string, theirs double")
     known = listed(spark, weights.items(), "term string, idf double")
 
@@ -118,8 +120,9 @@ def _salt(*columns: str) -> Column:
 
 def _nearest_license_files(folders: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each `folder` under a licence file, the nearest one as `inherited`."""
-    merit = F.struct(F.col("license").isNull(), -F.col("similarity"), "path", "license", "similarity")
-    governing = materialize(license_files.groupBy("folder").agg(F.min(merit)).toDF("above", "found"))
+    merit = F.struct(F.isnull("license"), -F.col("similarity"), "path", "license", "similarity")
+    best = license_files.groupBy("folder").agg(F.min(merit))
+    governing = materialize(best.toDF("above", "found"))
     lineage = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda n: F.slice("folder", 1, n))
     ancestors = folders.select("folder", F.posexplode(lineage).alias("depth", "above"))
     nearest = salted_join(ancestors, governing, ["above"], _salt("folder")).groupBy("folder")
@@ -152,16 +155,18 @@ def scan_licenses(
         return salted_join(rows, stated, ["digest"], _salt("path"), "left")
 
     folders = held.select("folder").dropna().distinct()
-    nearest = _nearest_license_files(folders, with_stated(held.where(F.col("path").rlike(LICENSE_FILE))))
+    license_files = with_stated(held.where(F.col("path").rlike(LICENSE_FILE)))
+    nearest = _nearest_license_files(folders, license_files)
     is_own, inherited = F.col("license").isNotNull(), F.col("inherited")
 
     def effective(name: str) -> Column:
         return F.when(is_own, F.col(name)).otherwise(inherited[name])
 
+    origin = F.when(is_own, "own").when(inherited.isNull(), "none").otherwise("inherited")
     verdict = F.struct(
         effective("license").alias("license"),
         effective("similarity").alias("similarity"),
-        F.when(is_own, "own").when(inherited.isNull(), "none").otherwise("inherited").alias("origin"),
+        origin.alias("origin"),
         effective("path").alias("license_path"),
     )
     holder = unused_name()

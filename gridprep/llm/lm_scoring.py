@@ -96,7 +96,9 @@ def _encode(
             ranks = pc.index_in(tokens, vocabulary.words).fill_null(absent).to_numpy()
             is_other, is_rare = ranks == absent, ranks >= vocabulary.rare
             symbols = np.minimum(ranks, vocabulary.rare).astype(np.uint16)
-            others = pa.ListArray.from_arrays(offsets_of(is_other)[offsets], tokens.filter(is_other))
+            others = pa.ListArray.from_arrays(
+                offsets_of(is_other)[offsets], tokens.filter(is_other)
+            )
             terms = (is_rare.astype(np.int64), logs[ranks], logs[ranks] * is_rare)
             sums = (np.add.reduceat(term, offsets[:-1]) for term in terms)
             packed = Texts(symbols.view(np.uint8), 2 * offsets).to_arrow()

@@ -122,7 +122,9 @@ class MergeAutomaton:
         lengths[list(spellings)] = list(map(len, spellings.values()))
         return cls(transitions, pd.Index(list(steps)), token_at_node, lengths)
 
-    def _spelled(self, symbols: np.ndarray, word_stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _spelled(
+        self, symbols: np.ndarray, word_stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Every token that lies within a word, and the place where it starts."""
         starts, nodes, length, found = np.arange(len(symbols)), np.zeros_like(symbols), 0, []
         while len(starts):
@@ -150,7 +152,8 @@ class MergeAutomaton:
         for low, high in pairwise(offsets_of(np.bincount(depths)).tolist()):
             places, arcs = starts[low:high], tokens[low:high]
             if low:
-                taken = self.transitions.has_arc(self.transitions.target[last_arc[places - 1]], arcs)
+                states = self.transitions.target[last_arc[places - 1]]
+                taken = self.transitions.has_arc(states, arcs)
                 places, arcs = places[taken], arcs[taken]
             last_arc[places + self.token_lengths[arcs] - 1] = arcs
 

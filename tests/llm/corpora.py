@@ -64,5 +64,7 @@ def assert_extra_columns_are_harmless(operator, rows, internal_names):
     result = operator(rows.withColumns(extra | {name: F.lit("stale") for name in added}))
     assert sorted(result.columns) == sorted([*plain.columns, *extra])
     assert set(bag(result, *(f"`{name}`" for name in extra))) == {tuple(extra)}
-    found, expected = (map(repr, table.select(plain.columns).collect()) for table in (result, plain))
+    found, expected = (
+        map(repr, table.select(plain.columns).collect()) for table in (result, plain)
+    )
     assert Counter(found) == Counter(expected)

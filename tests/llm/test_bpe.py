@@ -29,7 +29,8 @@ from tests.support import frame, rows_of
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 PIECES = [
     *(" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b"),
-    *("a", "The", "aaa", "'s", "'LL", "'", "42", "٣", "...", "!", "é", "e\u0301", "\u0301", "İ", "ΟΔΟΣ"),
+    *("a", "The", "aaa", "'s", "'LL", "'", "42", "٣", "...", "!"),
+    *("é", "e\u0301", "\u0301", "İ", "ΟΔΟΣ"),
     *("ß", "語", "한", "😀", "\x00", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -76,7 +77,9 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(both):
     texts += [*ODD_TEXTS, "a" * 3001, "ab" * 1000, prose(1, 50000)]
     batches = [pa.array(texts[at : at + 3000]) for at in range(0, len(texts), 3000)]
     ids = list(codec.encode(iter(batches)))
-    expected = [x.ids for x in library.encode_batch([x or "" for x in texts], add_special_tokens=False)]
+    expected = [
+        x.ids for x in library.encode_batch([x or "" for x in texts], add_special_tokens=False)
+    ]
     assert pa.chunked_array(ids).to_pylist() == expected
     decoded = pa.chunked_array(codec.decode(iter(ids))).to_pylist()
     assert decoded == library.decode_batch(expected, skip_special_tokens=False)
@@ -90,7 +93,9 @@ def test_a_byte_level_vocabulary_round_trips_exactly(spark):
     assert bag(found, "text", "decoded") == Counter((text, text or "") for text in texts)
 
     half_a_character = Tokenizer.from_file(str(FOLDER / "byte_bpe_50k.json")).encode("語").ids[:1]
-    odd_ids = frame(spark, "ids array<int>", [(None,), ([None, -1, 64, 10**6],), (half_a_character,)])
+    odd_ids = frame(
+        spark, "ids array<int>", [(None,), ([None, -1, 64, 10**6],), (half_a_character,)]
+    )
     assert rows_of(bpe.decode(odd_ids, codec), "decoded") == [("",), ("a",), ("\ufffd",)]
     assert bpe.encode(documents(spark, []), codec).collect() == []
     assert_extra_columns_are_harmless(lambda x: bpe.encode(x, codec), docs, ["col"])
@@ -109,5 +114,7 @@ def test_job_reports_the_digests_of_the_librarys_results(spark, tiny):
     for doc_id, text in stored_texts(tiny):
         ids = library.encode(text, add_special_tokens=False).ids
         packed, decoded = np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False)
-        expected[doc_id, len(ids), sha256(packed).hexdigest(), sha256(decoded.encode()).hexdigest()] += 1
+        expected[
+            doc_id, len(ids), sha256(packed).hexdigest(), sha256(decoded.encode()).hexdigest()
+        ] += 1
     assert bag(jobs.token_round_trip(spark, tiny), "*") == expected

@@ -39,7 +39,9 @@ def least_edits(pattern, text):
 
 def mutated(text, chance, n_edits):
     for _ in range(n_edits):
-        at, (n_deleted, n_inserted) = chance.randrange(len(text)), chance.choice([(0, 1), (1, 0), (1, 1)])
+        at, (n_deleted, n_inserted) = chance.randrange(len(text)), chance.choice(
+            [(0, 1), (1, 0), (1, 1)]
+        )
         text = text[:at] + chance.choice("abcé") * n_inserted + text[at + n_deleted :]
     return text
 
@@ -49,7 +51,9 @@ def items(spark, *texts):
 
 
 @pytest.mark.parametrize("max_hits", [1 << 20, 50])
-@pytest.mark.parametrize("matching", [Matching(), Matching(24, 7, 0.2, 4), Matching(12, 5, 0.0, 12)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(24, 7, 0.2, 4), Matching(12, 5, 0.0, 12)]
+)
 def test_search_matches_a_full_alignment(matching, max_hits, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_HITS", max_hits)
     chance = random.Random(0)
@@ -59,7 +63,9 @@ def test_search_matches_a_full_alignment(matching, max_hits, monkeypatch):
 
     wanted = [noise(n) for n in (3, 12, 30, 64, 65, 110)] + ["ab" * 40]
     texts = [
-        noise(chance.choice([0, 30])) + mutated(item, chance, n_edits) + noise(chance.choice([0, 9]))
+        noise(
+            chance.choice([0, 30])
+        ) + mutated(item, chance, n_edits) + noise(chance.choice([0, 9]))
         for item in wanted[1:]
         for n_edits in range(12)
     ]

@@ -69,7 +69,9 @@ def test_skipping_connected_tiles_loses_no_component(cluster_like):
 
 
 def test_job_matches_brute_force(spark, tiny):
-    assert bag(jobs.near_duplicate_groups(spark, tiny), "*") == Counter(brute_force(stored_texts(tiny)))
+    assert bag(
+        jobs.near_duplicate_groups(spark, tiny), "*"
+    ) == Counter(brute_force(stored_texts(tiny)))
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -87,10 +89,14 @@ def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("sides", [(slice(0, 300), slice(0, 300)), (slice(0, 290), slice(290, 300))])
+@pytest.mark.parametrize(
+    "sides", [(slice(0, 300), slice(0, 300)), (slice(0, 290), slice(290, 300))]
+)
 def test_the_traversal_prunes_no_linked_pair(sides):
     chance = random.Random(1)
-    sets = [set(chance.sample(range(at % 50, at % 50 + 14), chance.randint(6, 14))) for at in range(300)]
+    sets = [
+        set(chance.sample(range(at % 50, at % 50 + 14), chance.randint(6, 14))) for at in range(300)
+    ]
     bitmaps = bitmaps_of([np.array(list(tokens)) for tokens in sets])
     found = link_matrix(bitmaps, np.array([len(tokens) for tokens in sets]), *sides, 75)
     expected = np.array([[4 * len(a & b) >= 3 * len(a | b) for b in sets] for a in sets])

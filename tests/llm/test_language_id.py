@@ -8,7 +8,9 @@ from tests.llm.corpora import assert_extra_columns_are_harmless, documents, pros
 from tests.support import frame, rows_of
 
 # Three made-up languages.
-SYLLABLES = {"aa": ["ka", "ta", "ra", "mi"], "bb": ["sch", "ung", "ei", "ta"], "cc": ["ло", "ми", "ра"]}
+SYLLABLES = {
+    "aa": ["ka", "ta", "ra", "mi"], "bb": ["sch", "ung", "ei", "ta"], "cc": ["ло", "ми", "ра"]
+}
 
 
 def spoken(seed, **n_words):

@@ -24,14 +24,17 @@ def files(spark, rows):
 def test_similarities_match_dense_cosines_over_all_texts(cluster_like):
     chance, terms = random.Random(0), list("abcdefghij")
     templates = {"one": ["a b c d d"], "two": ["c d e f g"]}
-    texts = [" ".join(chance.choices(terms, range(10, 0, -1), k=chance.randint(1, 7))) for _ in range(300)]
+    lengths = [chance.randint(1, 7) for _ in range(300)]
+    texts = [" ".join(chance.choices(terms, range(10, 0, -1), k=n)) for n in lengths]
     seen = Counter(x for text in [*texts, *sum(templates.values(), [])] for x in set(text.split()))
     weights = {term: math.log(303 / seen[term]) for term in "abcdefg"}
     weights |= dict.fromkeys("hij", sum(weights.values()) / 7)
 
     def cosine(*pair):
         counts = [[text.count(term) for term in terms] for text in pair]
-        one, other = ([n and (1 + math.log(n)) * weights[x] for x, n in zip(terms, own)] for own in counts)
+        one, other = (
+            [n and (1 + math.log(n)) * weights[x] for x, n in zip(terms, own)] for own in counts
+        )
         return sum(a * b for a, b in zip(one, other)) / math.hypot(*one) / math.hypot(*other)
 
     expected = {}
@@ -48,7 +51,7 @@ def test_notices_are_found_wherever_they_stand(spark):
     expected = {wording: name for name, wordings in TEMPLATES.items() for wording in wordings}
     expected |= {
         f"import os\n{indent(fill(GPL, 40), '# ')}\n{prose(1, 900)}": "GPL-3.0",
-        f"Copyright (c) 2020 Someone. All rights reserved.\n\n{fill(MIT, 30)}\n\n{prose(2, 900)}": "MIT",
+        f"(c) Someone. All rights reserved.\n\n{fill(MIT, 30)}\n\n{prose(2, 900)}": "MIT",
         f"{prose(3, 30000)}\nLICENSED under CC BY-NC 4.0": "CC-BY-NC-4.0",
         "We sat under the tree.\nShe lost her license.\nIt is version 2.0 of the work.": None,
         **dict.fromkeys(ODD_TEXTS),

@@ -60,7 +60,9 @@ def test_base_score_is_exact_and_one_state_reproduces_it(cluster_like, frequent_
         )
         for (doc_id, _), held, own in zip(rows, held_out, tokens, strict=True)
     }
-    docs = documents(cluster_like, rows).withColumns(dict.fromkeys(["row", "score"], F.lit("extra")))
+    docs = documents(cluster_like, rows).withColumns(
+        dict.fromkeys(["row", "score"], F.lit("extra"))
+    )
     found = score_documents(docs, F.col("doc_id") % 3 == 0, 1, 1, frequent_one_in).collect()
     assert len(found) == len(rows)
     assert {row[:5]: row.base_score for row in found} == pytest.approx(expected)

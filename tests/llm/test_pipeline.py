@@ -28,7 +28,9 @@ TEXTS = {
 def corpus(spark, folder, texts):
     rows = [(doc_id, text, "xx", None, text and len(text)) for doc_id, text in texts]
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, "item_id long, text string", [(1, ITEM)]
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -11,7 +11,7 @@ from gridprep.llm import jobs
 from gridprep.llm.quality import Reference, drop_low_quality, judge_quality, learn_references
 from gridprep.llm.text import WORD
 from tests.llm.corpora import assert_extra_columns_are_harmless, bag, corpus_with_repeats, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -35,7 +35,9 @@ def measures(text):
 def distance(counts, shares):
     own, other = np.array(counts) / sum(counts), np.array(shares)
     middle = (own + other) / 2
-    return np.sqrt(sum((x[x > 0] * np.log2(x[x > 0] / middle[x > 0])).sum() for x in (own, other)) / 2)
+    return np.sqrt(
+        sum((x[x > 0] * np.log2(x[x > 0] / middle[x > 0])).sum() for x in (own, other)) / 2
+    )
 
 
 def sentences(seed, n_words, small_word):
@@ -52,7 +54,9 @@ def test_base_measures_match_plain_python(spark):
 
 
 def test_distances_match_the_definition(spark):
-    reference = Reference("xx", [0.2, 0.7, 0.0, 0.05, 0.05, 0.0, 0.0], ["of", "to"], [0.25, 0.25, 0.5])
+    reference = Reference(
+        "xx", [0.2, 0.7, 0.0, 0.05, 0.05, 0.0, 0.0], ["of", "to"], [0.25, 0.25, 0.5]
+    )
     text = "Été of 42 of, of +語"
     kinds = Counter(unicodedata.category(char) for char in text)
     classes = [kinds["Zs"], kinds["Ll"] + kinds["Lo"], 0, kinds["Lu"], kinds["Po"], kinds["Nd"], 1]
@@ -62,7 +66,9 @@ def test_distances_match_the_definition(spark):
 
 
 def test_references_count_all_rows_and_break_ties_by_word(spark):
-    rows = [("xx", "b a c"), ("xx", "c B e"), ("xx", "c d e"), ("yy", " "), ("yy", None), (None, "7")]
+    rows = [
+        ("xx", "b a c"), ("xx", "c B e"), ("xx", "c d e"), ("yy", " "), ("yy", None), (None, "7")
+    ]
     assert learn_references(labelled(spark, rows), n_words=3) == [
         Reference("xx", [0.4, 0.6, 0, 0, 0, 0, 0], ["c", "e", "B"], [3 / 9, 2 / 9, 1 / 9, 3 / 9]),
         Reference(None, [0, 0, 0, 0, 0, 1, 0], ["7"], [1, 0]),
@@ -70,7 +76,8 @@ def test_references_count_all_rows_and_break_ties_by_word(spark):
 
 
 def test_divergent_texts_go_unless_too_short_to_tell(spark):
-    training = [(lang, sentences(at, 300, word)) for lang, word in [("xx", "of"), ("yy", "de")] for at in range(5)]
+    languages = [("xx", "of"), ("yy", "de")]
+    training = [(lang, sentences(at, 300, word)) for lang, word in languages for at in range(5)]
     references = learn_references(labelled(spark, training), n_words=3)
     cases = {
         ("xx", sentences("usual", 200, "of")): True,
@@ -97,8 +104,10 @@ def test_empty_tables_missing_references_and_extra_columns(spark):
 
 def test_job_agrees_with_the_labels_and_runs_no_python(spark, small):
     verdicts = jobs.quality_verdicts(spark, small)
-    judged = verdicts.where("NOT base_failed").join(jobs.read_table(spark, small, "labels"), "doc_id")
+    judged = verdicts.where("NOT base_failed").join(
+        jobs.read_table(spark, small, "labels"), "doc_id"
+    )
     kept = dict(judged.selectExpr("quality", "int(kept) x").groupBy("quality").avg("x").collect())
     assert kept[1] >= 0.99
     assert kept[0] <= 0.15
-    assert not re.search("Python|Arrow|Pandas", verdicts._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Pandas", plan_of(verdicts))

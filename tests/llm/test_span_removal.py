@@ -64,7 +64,9 @@ def test_passages_match_brute_force(cluster_like, options):
 
 
 def test_kept_text_keeps_its_layout(spark):
-    rows = [(1, "a b c"), (2, " x\n\ny a\tb  c\nz "), (3, "a b c d\ne"), (4, "q\na b c\n"), (5, None)]
+    rows = [
+        (1, "a b c"), (2, " x\n\ny a\tb  c\nz "), (3, "a b c d\ne"), (4, "q\na b c\n"), (5, None)
+    ]
     result = remove_repeated_passages(documents(spark, rows), window_words=3)
     assert rows_of(result, "doc_id", "kept_text", "spans") == [
         (1, "a b c", []),
@@ -89,7 +91,9 @@ def test_bytes_match_brute_force(cluster_like, options):
     )
     assert found == Counter(
         (doc_id, text, len(data), len(data) - len(kept), n_spans, bytes(kept))
-        for doc_id, text, data, kept, n_spans in brute_force(rows, bytes, options.get("min_bytes", 50))
+        for doc_id, text, data, kept, n_spans in brute_force(
+            rows, bytes, options.get("min_bytes", 50)
+        )
     )
 
 
@@ -129,7 +133,9 @@ def test_buckets_form_the_suffix_array(depth):
     chance = random.Random(depth)
     pieces = [bytes(chance.choices(b"\x00a\xff", k=chance.randint(1, 60))) for _ in range(6)]
     text = b"".join(chance.choices(pieces, k=150))
-    wanted = np.array([at + depth <= len(text) and chance.random() < 0.8 for at in range(len(text))])
+    wanted = np.array(
+        [at + depth <= len(text) and chance.random() < 0.8 for at in range(len(text))]
+    )
     buckets = list(SuffixSorter(np.frombuffer(text, np.uint8), wanted, depth).buckets(size=300))
     places, first = map(np.concatenate, zip(*buckets, strict=True))
     prefixes = [text[at : at + depth] for at in places]
