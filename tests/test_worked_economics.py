@@ -21,8 +21,9 @@ def test_only_a_switch_of_exactly_one_allows_building_or_retiring(table):
 
 
 def test_costs_that_halve_per_doubling_imply_a_rate_of_one_half(table):
+    capital = [(1, 1, 2025, 1, 8), (1, 1, 2030, 1, 2), (1, 2, 2025, 1, 8), (1, 2, 2030, 1, 0)]
     found = costs.fit_learning_rates(
-        table("capcost", (1, 1, 2025, 1, 8), (1, 1, 2030, 1, 2), (1, 2, 2025, 1, 8), (1, 2, 2030, 1, 0)),
+        table("capcost", *capital),
         table("capcostinitial", (1, 1, 1, 8), (1, 2, 1, 8)),
         table(
             "supplycurve", *((1, x, 1, *size) for x in (1, 2) for size in [(2025, 2), (2030, 8)])

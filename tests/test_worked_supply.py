@@ -16,7 +16,8 @@ def test_tech_membership_takes_any_row_that_does_not_say_no(spark):
 
 
 def test_tech_attributes_keep_the_largest_finite_value(spark):
-    values = [("a", 1, 2), ("a", 1, 3), ("a", 1, float("inf")), ("b", 2, None), ("c", 3, 1), ("a", None, 1)]
+    values = [("a", 1, 2), ("a", 1, 3), ("a", 1, float("inf"))]
+    values += [("b", 2, None), ("c", 3, 1), ("a", None, 1)]
     rows = frame(spark, "resource string, tech long, value double", values)
     assert rows_of(technology.tech_attributes(rows, ["a", "b"])) == [(1, 3, None), (2, None, None)]
 
