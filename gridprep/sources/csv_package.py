@@ -85,9 +85,10 @@ class CsvPackage:
         files = lines.groupBy("path", "file").agg(
             F.max("line_no").alias("last"), (number + after_id).alias("delivery_id")
         )
-        return join_by_stretch(
+        numbered = join_by_stretch(
             lines, materialize(files), ["path", "file"], "line_no", "last", LINES_PER_TASK
         )
+        return numbered.select("delivery_id", "path", "line_no", "line", "received_at")
 
     def read(self, name: str) -> DataFrame:
         """A resource as a typed table. Any wrong header or malformed record fails the query."""

@@ -17,7 +17,7 @@ def open_package(spark: SparkSession, folder: str, as_declared: bool = False) ->
     """
     if CsvPackage.is_at(spark, folder):
         files = CsvPackage.open(spark, folder)
-        return Package(spark, files.catalog, files.read)
+        return Package(spark, files.catalog, files.read, files.lines)
     store = Store(spark, folder)
     if "resources" in store.notes:
         descriptor = {"resources": store.notes["resources"].values()}

@@ -23,16 +23,23 @@ class Package:
     """The resources of a catalog; `rows_of` gives one's declared columns by its name."""
 
     def __init__(
-        self, spark: SparkSession, catalog: Catalog, rows_of: Callable[[str], DataFrame]
+        self,
+        spark: SparkSession,
+        catalog: Catalog,
+        rows_of: Callable[[str], DataFrame],
+        lines_of: Callable[[], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.catalog = catalog
         self._rows_of = rows_of
+        self._lines_of = lines_of
         self._cleaned: dict[str, DataFrame] = {}
 
     def lines(self) -> DataFrame:
         """The delivered files, one row per line."""
-        raise LookupError("this job reads csv_lines, which only a stored package has")
+        if self._lines_of is None:
+            raise LookupError("this job reads the text of CSV files, which this package lacks")
+        return self._lines_of()
 
     def as_typed(self, name: str) -> DataFrame:
         """A resource's declared columns and all its rows, unchecked and typed as they are kept."""

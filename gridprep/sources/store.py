@@ -4,6 +4,7 @@ import copy
 import re
 import uuid
 from collections.abc import Container, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,9 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return the scan of the added rows."""
-        return self.route(rows.withColumn("table", F.lit(name)), {name: rows.columns})[name]
+        folders = [self._write([name], rows)]
+        is_empty = self._scan(rows.schema, folders).isEmpty()
+        return self._add(name, rows.schema, [] if is_empty else folders)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table and return its scan."""
@@ -103,13 +106,11 @@ class Store:
 
         `columns` lists what each table shows. Returns the scan of the rows added to each.
         """
-        folder = f"{'-'.join(columns)}/v{self.next_version}-{uuid.uuid4().hex}"
-        numbered = rows.withColumn("table", F.array_position(F.lit(list(columns)), F.col("table")))
-        numbered.write.partitionBy("table").parquet((self._root / folder).uri)
+        folder = self._write(columns, rows, "table")
         written = (self._root / folder).names()
         added = {}
-        for number, (name, shown) in enumerate(columns.items(), 1):
-            folders = [f"{folder}/{part}" for part in written if part == f"table={number}"]
+        for name, shown in columns.items():
+            folders = [f"{folder}/{part}" for part in written if unquote(part) == f"table={name}"]
             added[name] = self._add(name, StructType([rows.schema[c] for c in shown]), folders)
         return added
 
@@ -126,6 +127,13 @@ class Store:
     def _manifest_file(self, version: int) -> Location:
         return self._root / f"_manifests/{version:08d}.json"
 
+    def _write(self, names: Iterable[str], rows: DataFrame, *partition_by: str) -> str:
+        """Table names may come from a descriptor, so only plain characters name the folder."""
+        label = "-".join(re.sub(r"\W", "_", name) for name in names)
+        folder = f"{label}/v{self.next_version}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet((self._root / folder).uri)
+        return folder
+
     def _add(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         """Record new parts. New columns widen the table and are null in its older parts."""
         table = self._tables.setdefault(name, {"columns": {}, "parts": []})
