@@ -144,12 +144,9 @@ def scan_licenses(
     """
     stated = materialize(match_templates(files, templates, min_similarity))
     folder = F.array_remove(F.split(F.regexp_replace("path", r"[^/]+\z", ""), "/"), "")
-    held = files.select(
-        F.struct("*").alias("file"),
-        F.col("path").alias("path"),
-        folder.alias("folder"),
-        F.sha2("text", 256).alias("digest"),
-    )
+    identity = F.struct(F.col("path").alias("path"), F.sha2("text", 256).alias("digest"))
+    held = materialize(files.select(F.inline(F.array(identity))).distinct())
+    held = held.withColumn("folder", folder)
 
     def with_stated(rows: DataFrame) -> DataFrame:
         return salted_join(rows, stated, ["digest"], _salt("path"), "left")
@@ -169,6 +166,8 @@ def scan_licenses(
         origin.alias("origin"),
         effective("path").alias("license_path"),
     )
-    holder = unused_name()
+    key, holder = unused_name(), unused_name()
     judged = salted_join(with_stated(held), nearest, ["folder"], _salt("path", "digest"), "left")
-    return with_fields(judged.select("file.*", verdict.alias(holder)), F.col(holder)).drop(holder)
+    verdicts = judged.select(F.struct("path", "digest").alias(key), verdict.alias(holder))
+    joined = files.withColumn(key, identity).join(verdicts, key, "left")
+    return with_fields(joined, F.col(holder)).drop(key, holder)
