@@ -170,8 +170,9 @@ def _describe(resource: Resource) -> dict:
     fields = [{"name": field.name, "type": field.type} for field in resource.fields]
     return {
         "name": resource.name,
+        "type": CSV_TABLE["type"],
         "path": resource.path,
-        **CSV_TABLE,
+        **{name: CSV_TABLE[name] for name in ("scheme", "format", "mediatype")},
         "encoding": resource.encoding,
         "schema": {"fields": fields},
     }
