@@ -22,6 +22,8 @@ FEATURES = (
     "fleet_factor",
     *(f"{phase}_{wave}" for wave in DAILY_WAVES for phase in ("sin", "cos")),
 )
+# The features and the ridge were chosen by fitting on hours 1 to 96 and scoring hours 97 to 120.
+RIDGE = 0.005
 # A load outside these multiples of its region's median is taken for a slip and treated as missing.
 PLAUSIBLE_LOAD = (0.25, 3.0)
 
@@ -67,7 +69,7 @@ def fit_price_model(price_days: DataFrame, is_training: Column | None = None) ->
     # The rows are shuffled while they are packed, and get their features afterwards.
     hours = _hours_with_features(price_days.repartition(*REGION_YEAR)).dropna(subset="price_wt")
     training = hours if is_training is None else hours.where(is_training)
-    fitted = fit_per_group(training, REGION_YEAR, FEATURES, "price_wt")
+    fitted = fit_per_group(training, REGION_YEAR, FEATURES, "price_wt", RIDGE)
     return fitted.withColumnRenamed("target_mean", "baseline")
 
 
