@@ -4,7 +4,8 @@ Every suffix long enough to match is sorted. Spark deals the suffixes into shard
 of their first `min_bytes` bytes (Roberts et al., 2004), so those that agree that far always meet.
 Neighbouring suffixes mostly share their minimizer and travel together as one *run* of text, which
 keeps the shuffle near the size of the corpus. A task builds its shard's suffix array bucket by
-bucket, and reads the repeats off the groups of equal neighbours.
+bucket, and reads the repeats off the groups of equal neighbours. The shards are worked off in a few
+*sweeps*, so that only a share of them is on disk at any time.
 """
 
 import math
@@ -33,7 +34,7 @@ from gridprep.llm.arrays import (
     window_minima,
 )
 from gridprep.llm.blocks import BLOCK_BYTES, TextBlocks, share_count
-from gridprep.llm.frames import arrow_schema
+from gridprep.llm.frames import arrow_schema, materialize_and_release
 from gridprep.llm.repeats import (
     FINDINGS,
     SPANS,
@@ -46,9 +47,11 @@ from gridprep.llm.repeats import (
 )
 from gridprep.llm.suffix_sort import PERIOD, SuffixSorter, in_ties
 from gridprep.llm.text import Texts
+from gridprep.operators.axes import stack
 
 MIN_BYTES = 50
 SHARD_SUFFIXES = 1 << 21
+N_SWEEPS = 2
 MAX_SPLIT_SHARDS = 4096
 CENSUS_SHARE = 32
 _CACHED_BYTES = 1 << 15
@@ -72,11 +75,12 @@ class _Runs(NamedTuple):
 
 @dataclass(frozen=True)
 class _Sharding:
-    """How suffixes are dealt. `parts` says over how many tasks each overfull shard is split."""
+    """How suffixes are dealt to the shards `in_sweep`, and into how many `parts` hot ones split."""
 
     depth: int
     n_shards: int
     max_load: int
+    in_sweep: range
     parts: dict[int, int] = field(default_factory=dict)
 
     def _minimizers(self, data: np.ndarray) -> np.ndarray:
@@ -97,15 +101,18 @@ class _Sharding:
         edges = np.flatnonzero(breaks)
         owners = np.searchsorted(offsets, edges[:-1], "right") - 1
         inside = edges[:-1] < ends[owners]
-        places, counts = edges[:-1][inside], np.diff(edges)[inside]
-        doc_ids = block["doc_id"].fill_null(0).to_numpy()[owners[inside]]
+        shards = mix(minimizers[edges[:-1][inside]]) % self.n_shards
+        is_due = (shards >= self.in_sweep.start) & (shards < self.in_sweep.stop)
+        shards = shards[is_due].astype(np.min_scalar_type(self.n_shards))
+        due = np.flatnonzero(inside)[is_due]
+        places, counts = edges[due], edges[due + 1] - edges[due]
+        doc_ids = block["doc_id"].fill_null(0).to_numpy()[owners[due]]
 
         raw, stops = data.tobytes(), places + counts + self.depth - 1
         pieces = map(slice, places.tolist(), stops.tolist())
         texts = pa.array([raw[piece] for piece in pieces], pa.large_binary())
         codes = texts.dictionary_encode().indices.to_numpy()
         later = doc_ids > doc_ids[run_starts(np.maximum.accumulate(codes))][codes]
-        shards = (mix(minimizers[places]) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
         sent = np.flatnonzero(~later)[np.argsort(shards[~later], kind="stable")]
         columns = (column[sent] for column in (shards, places, counts, doc_ids))
         return _Runs(*columns, Texts.of(texts.take(sent)), ranges(places[later], counts[later]))
@@ -164,7 +171,7 @@ class _Sharding:
 
 
 def _sort_load(packets: list[dict], depth: int, whole: bool) -> Iterator[pa.Table]:
-    """Settle the repeats among these suffixes. Unless they are a `whole` shard, others stay open."""
+    """Settle the repeats among these suffixes. Unless the shard is `whole`, others stay open."""
     data = np.frombuffer(b"".join(zstandard.decompress(p["text"]) for p in packets), np.uint8)
     counts = [unpack(packet["counts"]) for packet in packets]
     blocks = np.repeat([packet["block"] for packet in packets], [len(part) for part in counts])
@@ -198,6 +205,23 @@ def _sort_load(packets: list[dict], depth: int, whole: bool) -> Iterator[pa.Tabl
             yield open_findings(blocks[runs], contents[some], doc_ids[runs], some + to_place[runs])
 
 
+def _sweep(blocks: TextBlocks, sharding: _Sharding) -> DataFrame:
+    schema = arrow_schema(_PACKETS)
+
+    def deal(number: int, block: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(sharding.packets(number, block)), schema)
+
+    def sort(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        packets = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for table in sharding.findings(key[0].as_py(), packets):
+            yield from table.to_batches()
+
+    shards = blocks.visit(deal, _PACKETS).groupBy("shard", "part")
+    return materialize_and_release(shards.applyInArrow(sort, FINDINGS))
+
+
 def _cut(block: pa.Table, places: np.ndarray, depth: int) -> list:
     texts = Texts.of(block["text"])
     spans = spans_by_document(places, texts.offsets, depth)
@@ -211,6 +235,7 @@ def remove_repeated_bytes(
     min_bytes: int = MIN_BYTES,
     block_bytes: int = BLOCK_BYTES,
     shard_suffixes: int = SHARD_SUFFIXES,
+    n_sweeps: int = N_SWEEPS,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` bytes that a smaller `doc_id` has too.
 
@@ -226,20 +251,11 @@ def remove_repeated_bytes(
         raise ValueError(f"min_bytes must exceed the period of the difference cover, {PERIOD}")
     blocks = TextBlocks.of(docs, block_bytes)
     n_shards = share_count(docs, blocks.n_bytes, shard_suffixes)
-    sharding = _Sharding(min_bytes, n_shards, 2 * shard_suffixes).with_hot_shards_split(blocks)
-    schema = arrow_schema(_PACKETS)
-
-    def deal(number: int, block: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(sharding.packets(number, block)), schema)
-
-    def sort(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        packets = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for table in sharding.findings(key[0].as_py(), packets):
-            yield from table.to_batches()
-
-    findings = blocks.visit(deal, _PACKETS).groupBy("shard", "part").applyInArrow(sort, FINDINGS)
+    sharding = _Sharding(min_bytes, n_shards, 2 * shard_suffixes, range(n_shards))
+    sharding = sharding.with_hot_shards_split(blocks)
+    bounds = sorted({n_shards * sweep // n_sweeps for sweep in range(n_sweeps + 1)})
+    sweeps = (replace(sharding, in_sweep=range(*shards)) for shards in pairwise(bounds))
+    findings = stack(_sweep(blocks, sweep) for sweep in sweeps)
     return cut_repeats(
         docs, blocks, findings, lambda block, places: _cut(block, places, min_bytes), _RESULT
     )

@@ -1,18 +1,19 @@
 """Blockwise suffix sorting with a difference cover (Kärkkäinen, 2007).
 
 The suffixes that start at a *covered* place, about a third of all, are ranked first. The suffix
-array is then built one bucket at a time, and only that bucket is in memory. A bucket is sorted by
+array is then built one bucket at a time, and only that bucket has sort keys. A bucket is sorted by
 its first `PERIOD` bytes. Any two suffixes reach covered places after the same shift of under
 `PERIOD` bytes, so the ranks there resolve a longer tie without reading it.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from gridprep.llm.arrays import eight_byte_view, run_starts, window_minima
+from gridprep.llm.arrays import eight_byte_view, offsets_of, run_starts, window_minima
 
-# Every remainder modulo PERIOD is the difference of two members of COVER.
+# Every remainder modulo PERIOD, a power of two, is the difference of two members of COVER.
 PERIOD = 16
 COVER = (0, 1, 2, 5, 8)
 BUCKET_SUFFIXES = 1 << 16
@@ -37,19 +38,26 @@ def _radix_sort(eights: np.ndarray, places: np.ndarray, depth: int) -> np.ndarra
     One 64-bit key holds a suffix's group so far, its next bytes and its index, because sorting
     plain numbers is several times faster than sorting indexes by them.
     """
-    first, tied, done = np.arange(len(places)) == 0, np.arange(len(places)), 0
+    tied = indexes = np.arange(len(places))
+    first = starts = indexes == 0
+    members, done = places, 0
     while len(tied) and done < depth:
-        members, groups = places[tied], np.cumsum(first[tied], dtype=np.uint64) - 1
+        groups = np.cumsum(starts).view(np.uint64)
         index_bits = (len(tied) - 1).bit_length()
-        step = min(depth - done, 7, (64 - index_bits - int(groups[-1]).bit_length()) // 8)
-        keys = eights[members + done].astype(np.uint64) >> (64 - 8 * step)
-        keys |= groups << (8 * step)
+        step = min(depth - done, (64 - index_bits - int(groups[-1]).bit_length()) // 8)
+        keys = eights[done:][members].astype(np.uint64)
+        keys >>= 64 - 8 * step
+        groups <<= 8 * step
+        keys |= groups
         keys <<= index_bits
-        keys |= np.arange(len(tied), dtype=np.uint64)
+        keys |= indexes[: len(tied)].view(np.uint64)
         keys.sort()
-        places[tied] = members[keys.view(np.int64) & ((1 << index_bits) - 1)]
-        first[tied] = starts = run_starts(keys >> index_bits)
-        tied, done = tied[in_ties(starts)], done + step
+        places[tied] = members = members.take(keys.view(np.int64) & ((1 << index_bits) - 1))
+        keys >>= index_bits
+        first[tied] = starts = run_starts(keys)
+        still = np.flatnonzero(in_ties(starts))
+        tied, members, starts = tied.take(still), members.take(still), starts.take(still)
+        done += step
     return first
 
 
@@ -73,8 +81,10 @@ class SuffixSorter:
         counts = np.bincount(leads, minlength=1 << 16)
         bucket_of_lead = np.cumsum(run_starts((np.cumsum(counts) - counts) // size)) - 1
         buckets = bucket_of_lead.astype(np.uint16)[leads]
-        for bucket in np.unique(bucket_of_lead[counts > 0]).astype(np.uint16):
-            members = places[np.flatnonzero(buckets == bucket)]
+        places = places.take(np.argsort(buckets, kind="stable"))
+        sizes = np.bincount(bucket_of_lead, counts).astype(np.int64)
+        for start, stop in pairwise(offsets_of(sizes[sizes > 0])):
+            members = places[start:stop]
             first = _radix_sort(self._eights, members, PERIOD)
             self._break_ties(members, first)
             yield members, first
@@ -84,7 +94,7 @@ class SuffixSorter:
 
         The sample ranks reach to within `PERIOD` bytes of the depth, and those are read directly.
         """
-        shift = _SHIFTS[one % PERIOD, other % PERIOD]
+        shift = _SHIFTS.take((one & (PERIOD - 1)) * PERIOD + (other & (PERIOD - 1)))
         side = np.sign(self._ranks[one + shift] - self._ranks[other + shift])
         for offset in range(self._depth - PERIOD, self._depth, 8):
             even = np.flatnonzero(side == 0)
