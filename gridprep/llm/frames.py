@@ -29,11 +29,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     The struct passes through a generator, so that Catalyst does not copy it into later filters.
     """
     holder = unused_name()
-    held = rows.select("*", F.explode(F.array(struct)).alias(holder))
+    held = rows.withColumn(holder, struct).withColumn(holder, F.explode(F.array(holder)))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns`, but Catalyst never copies these expressions into those that use them."""
+    return with_fields(rows, F.struct(*(value.alias(name) for name, value in columns.items())))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

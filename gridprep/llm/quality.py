@@ -3,11 +3,11 @@
 A *reference* holds two histograms of a language: of character classes, and of its most common
 words, with one more bin for all others. Lists, shouting, markup and word salad lie far from both.
 Everything here is a Spark SQL expression over one row, so judging needs no shuffle and no Python.
+Work per word is left to whole-array functions, which Spark compiles, rather than to lambdas.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import array_sum, constant
-from gridprep.llm.frames import let, unused_name, with_fields
+from gridprep.llm.frames import computed_once, let, unused_name, with_fields
 from gridprep.llm.text import WORD, words_of
 from gridprep.operators.axes import collect_bounded
 
@@ -61,22 +61,33 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
-def _class_counts(text: Column) -> Column:
-    """Each class is struck out of what the classes before it left, which is soon very little."""
+def _unusual(text: Column) -> Column:
+    """The text without spaces and a to z, which leaves little for the slower patterns to search."""
+    return F.regexp_replace(text, "[a-z ]+", "")
+
+
+def _class_counts(text: Column, unusual: Column) -> Column:
+    """Each class is struck out of what the classes before it left."""
 
     def strike(left: Column, lengths: list[Column]) -> Column:
-        lengths = [*lengths, F.length(left)]
         if len(lengths) == N_CLASSES:
             return F.array(*(more - less for more, less in pairwise([*lengths, F.lit(0)])))
         shorter = F.regexp_replace(left, CHARACTER_CLASSES[len(lengths) - 2], "")
-        return let(shorter, lambda rest: strike(rest, lengths))
+        return let(shorter, lambda rest: strike(rest, [*lengths, F.length(rest)]))
 
-    return let(F.replace(text, F.lit(" ")), lambda rest: strike(rest, [F.length(text)]))
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(F.array(F.length(text), n_spaces), lambda n: strike(unusual, [n[0], n[0] - n[1]]))
 
 
 def _word_counts(common: Column, n_words: Column, words: Column) -> Column:
-    counts = F.transform(words, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
-    return let(counts, lambda known: F.concat(known, F.array(n_words - _total(known))))
+    """The counts of `words` and of all others. In `common`, each word has its own two spaces."""
+
+    def count(word: Column) -> Column:
+        spaced = F.concat(F.lit(" "), word, F.lit(" "))
+        struck = F.octet_length(common) - F.octet_length(F.replace(common, spaced))
+        return F.call_function("div", struck, F.octet_length(spaced))
+
+    return let(F.transform(words, count), lambda n: F.concat(n, F.array(n_words - _total(n))))
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -96,103 +107,117 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return let(counts, lambda histogram: let(_total(histogram), lambda n: distance(histogram, n)))
 
 
-def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    def repeats(keys: Column, at: Column) -> Column:
-        return (keys[at] == F.get(keys, at + 1)) | (keys[at] == F.get(keys, at - 1))
-
-    def kept(entries: Column) -> Column:
-        keys = F.transform(entries, key)
-        return let(keys, lambda known: F.filter(entries, lambda _, at: repeats(known, at)))
+def _windows(words: Column) -> Column:
+    """Each run of `REPEAT_WORDS` words as one text."""
+    n_windows = F.greatest(F.size(words) - (REPEAT_WORDS - 1), F.lit(0))
+    shifted = (F.slice(words, 1 + step, n_windows) for step in range(REPEAT_WORDS))
+    return F.arrays_zip(*shifted).cast("array<string>")
 
-    return let(ordered, kept)
 
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a window that occurs twice. Sorting puts equal windows together."""
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice.
+    def covered(ordered: Column) -> Column:
+        def with_previous(entry: Column, rank: Column) -> Column:
+            previous = F.get(ordered, rank - 1)
+            spans = (F.sequence(x["at"], x["at"] + (REPEAT_WORDS - 1)) for x in (entry, previous))
+            return F.when(entry["text"] == previous["text"], F.concat(*spans)).otherwise(F.array())
 
-    Sorting numbers that hold a window's checksum above its place finds the few suspects, and only
-    their words are compared.
-    """
-
-    def window(at: Column) -> Column:
-        spaced = (part for step in range(REPEAT_WORDS) for part in (F.lit(" "), words[at + step]))
-        return F.concat(*spaced)
-
-    def numbered(at: Column) -> Column:
-        return F.shiftleft(F.crc32(window(at).cast("binary")), 31) + at
+        return F.size(F.array_distinct(F.flatten(F.transform(ordered, with_previous))))
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS)
-    numbers = F.sort_array(F.transform(starts, numbered))
-    suspects = _with_equal_neighbour(numbers, lambda number: F.shiftright(number, 31))
-    places = F.transform(suspects, lambda number: (number % 2**31).cast("int"))
-    spelled = F.transform(places, lambda at: F.struct(window(at).alias("words"), at.alias("at")))
-    found = _with_equal_neighbour(F.sort_array(spelled), lambda entry: entry["words"])["at"]
-    covered = F.flatten(F.transform(found, lambda at: F.sequence(at, at + (REPEAT_WORDS - 1))))
-    return F.when(F.size(words) > REPEAT_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
+    places = F.sequence(F.lit(1), F.size(windows))
+    ordered = F.sort_array(F.arrays_zip(windows.alias("text"), places.alias("at")))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(let(ordered, covered))
 
 
-def learn_references(docs: DataFrame, n_words: int = 24, max_languages: int = 256) -> list[Reference]:
+def learn_references(
+    docs: DataFrame, n_words: int = 24, max_languages: int = 256
+) -> list[Reference]:
     """The histograms of each `lang`, null included, over all its documents.
 
     A class's share is its median over the documents, which a minority of junk does not move. Of
     equally common words, those first in binary order are chosen. Only the `max_languages`
-    languages with most words get a reference.
+    languages with most text get a reference.
     """
-    text = F.coalesce("text", F.lit(""))
-    counted = with_fields(docs.select("lang", "text"), F.struct(_class_counts(text).alias("n")))
+    text = F.col("text")
+    texts = docs.select("lang", "text").where(text.rlike(WORD))
+    counted = computed_once(texts, n=_class_counts(text, _unusual(text)))
     # In whole thousandths, an exact median needs only a short histogram per language.
     shares = (F.try_divide(F.col("n")[at], F.length(text)) for at in range(N_CLASSES))
     medians = [F.median(F.round(1000 * share)) for share in shares]
-    totals = counted.groupBy("lang").agg(
-        F.array(*medians).alias("classes"), F.sum(F.regexp_count(text, F.lit(WORD))).alias("n")
-    )
-    languages = totals.where("n > 0").orderBy(F.desc("n"), "lang").take(max_languages)
+    totals = counted.groupBy("lang").agg(F.array(*medians), F.sum(F.octet_length(text)).alias("n"))
+    largest = totals.orderBy(F.desc("n"), "lang").take(max_languages)
+    classes = {lang: found for lang, found, _ in largest}
 
+    # The empty word stands for all of a text's words, and so comes first with a language's total.
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    known = texts.where(F.col("lang").isin(list(classes)) | F.col("lang").isNull())
     top_words = (
-        docs.where(F.col("lang").isin([row.lang for row in languages]) | F.col("lang").isNull())
-        .select("lang", F.explode(words_of("text")).alias("word"))
+        computed_once(known, words=F.concat(words_of(text), F.array(F.lit(""))))
+        .select("lang", "words", (F.size("words") - 1).alias("n_words"))
+        .select("lang", "n_words", F.explode_outer("words").alias("word"))
         .groupBy("lang", "word")
-        .count()
+        .agg(F.expr("sum(if(word = '', n_words, 1)) AS count"))
         .withColumn("position", F.row_number().over(by_count))
-        .where(F.col("position") <= n_words)
+        .where(F.col("position") <= 1 + n_words)
     )
     common = defaultdict(dict)
     for lang, word, count, _ in sorted(collect_bounded(top_words), key=lambda row: row.position):
         common[lang][word] = count
 
-    def reference(lang: str | None, classes: list[float], total: int) -> Reference:
+    def reference(lang: str | None) -> Reference:
+        total = common[lang].pop("")
         counts = [*common[lang].values(), total - sum(common[lang].values())]
-        class_shares = [share / max(sum(classes), 1) for share in classes]
+        class_shares = [share / max(sum(classes[lang]), 1) for share in classes[lang]]
         return Reference(lang, class_shares, list(common[lang]), [n / total for n in counts])
 
-    return [reference(*row) for row in languages]
+    return list(map(reference, classes))
 
 
-def _nearest_reference(text: Column, words: Column, references: list[Reference]) -> Column:
+def _nearest_reference(references: list[Reference]) -> Column:
     """The distances to the reference of the row's `lang`, or else to the one nearest in words."""
     known = constant([asdict(reference) for reference in references], _REFERENCES)
     own = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
-    vocabulary = sorted({word for reference in references for word in reference.words})
-    seen = F.struct(
-        _class_counts(text).alias("classes"),
-        F.filter(words, lambda word: word.isin(vocabulary)).alias("common"),
-    )
 
-    def distances(histograms: Column, reference: Column) -> Column:
-        counts = _word_counts(histograms["common"], F.size(words), reference["words"])
+    def distances(reference: Column) -> Column:
+        counts = _word_counts(F.col("common"), F.col("n_words"), reference["words"])
         return F.struct(
             jensen_shannon(counts, reference["word_shares"]).alias("word_distance"),
-            jensen_shannon(histograms["classes"], reference["classes"]).alias("class_distance"),
+            jensen_shannon(F.col("classes"), reference["classes"]).alias("class_distance"),
             reference["lang"].alias("reference_lang"),
         )
 
-    choices = F.when(F.size(own) > 0, own).otherwise(known)
-    return let(seen, lambda found: F.array_min(F.transform(choices, lambda x: distances(found, x))))
+    return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), distances))
+
+
+def _measured(docs: DataFrame, references: list[Reference]) -> DataFrame:
+    text, words, unusual = map(F.col, ("text", "words", "unusual"))
+    vocabulary = sorted({word for reference in references for word in reference.words})
+    common = F.array_join(F.filter(words, lambda word: word.isin(vocabulary)), "  ")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(unusual, F.lit(SYMBOLS)),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeated_words(F.col("windows")),
+    }
+    rows = docs.selectExpr("struct(*) AS given", "lang", "coalesce(text, '') AS text")
+    rows = computed_once(rows, words=words_of(text), unusual=_unusual(text))
+    rows = computed_once(
+        computed_once(rows, windows=_windows(words)),
+        **{name: count.cast("long") for name, count in counts.items()},
+        classes=_class_counts(text, unusual),
+        common=F.concat(F.lit(" "), common, F.lit(" ")),
+    )
+    rows, holder = computed_once(rows, nearest=_nearest_reference(references)), unused_name()
+    held = rows.select("given.*", F.struct(*counts, "nearest.*").alias(holder))
+    return with_fields(held, F.col(holder)).drop(holder)
 
 
 def _too_far(distance: Column, n: Column, guard: int, limit: float, n_bins: int) -> Column:
-    """Even n draws from the reference itself diverge by about bins / (8 n ln 2); twice is allowed."""
+    """Even n draws from the reference diverge by about bins / (8 n ln 2); twice that is allowed."""
     chance = F.try_divide(F.lit(n_bins / (4 * math.log(2))), n)
     return F.coalesce((n >= guard) & (distance * distance > limit**2 + chance), F.lit(False))
 
@@ -212,29 +237,13 @@ def judge_quality(
     """
     references = learn_references(docs) if references is None else references
     n_word_bins = max((len(reference.words) for reference in references), default=0)
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def measures(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        named = [count.cast("long").alias(name) for name, count in counts.items()]
-        fields = ("reference_lang", "class_distance", "word_distance")
-        nearest = _nearest_reference(text, words, references)
-        return let(nearest, lambda x: F.struct(*named, *(x[name].alias(name) for name in fields)))
-
     n_words, classes, words = map(F.col, ("n_words", "class_distance", "word_distance"))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
     diverges = _too_far(
-        classes, F.length(text), limits.guard_chars, limits.max_class_distance, N_CLASSES - 1
+        classes, F.length("text"), limits.guard_chars, limits.max_class_distance, N_CLASSES - 1
     ) | _too_far(words, n_words, limits.guard_words, limits.max_word_distance, n_word_bins)
-    measured = with_fields(docs, let(words_of(text), measures))
+    measured = _measured(docs, references)
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges})
 
 

@@ -16,8 +16,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def words_of(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    """The matches of `WORD`. Plain replacing and splitting is faster than the pattern."""
+    spaced = F.coalesce(text, F.lit(""))
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def ascii_lower(text: Column) -> Column:
