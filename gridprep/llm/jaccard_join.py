@@ -27,7 +27,7 @@ from gridprep.llm.frames import arrow_schema, materialize_and_release, unused_na
 from gridprep.llm.signature_tree import bitmaps_of, link_matrix, reaches
 from gridprep.llm.text import Words
 from gridprep.operators.graph.connectivity import connected_components
-from gridprep.operators.ordering import into_blocks, rows_before
+from gridprep.operators.ordering import running_total
 from gridprep.operators.skew import salt_by, salted_join
 
 SHINGLE_WORDS = 5
@@ -36,7 +36,6 @@ TILE_WEIGHT = 1 << 19
 # A set weighs this much more than its tokens, which bounds the number of sets in a tile.
 _SET_WEIGHT = 256
 _MAX_COUNT = 2**16 - 1
-_ORDERED_ROWS = 1 << 18
 _ROWS_PER_SALT = 1 << 12
 _SETS = "doc_id long, size long, tokens binary, prefix array<long>, anchor long"
 _LINKS = "node long, root long, n_links long"
@@ -95,11 +94,9 @@ def _tiled_classes(sets: DataFrame, tile_weight: int) -> DataFrame:
         .agg(*map(F.expr, ("min(node) node", "count(*) n_rows", "min(doc_id) first_id")))
         .withColumn("weight", F.least(F.col("n_shared") + _SET_WEIGHT, F.lit(tile_weight)))
     )
-    order = ["anchor", "size", "node"]
-    before = F.zeroifnull(F.sum("weight").over(rows_before(["block"], order)))
-    tile = F.col("block") * _ORDERED_ROWS + F.floor(before / tile_weight)
-    ordered = into_blocks(classes, order, _ORDERED_ROWS)
-    return materialize_and_release(ordered.withColumn("tile", tile).drop("block"))
+    ordered = running_total(classes, [], ["anchor", "size", "node"], "weight")
+    tile = F.expr(f"cum_from div {tile_weight:d} AS tile")
+    return materialize_and_release(ordered.select(*classes.columns, tile))
 
 
 def _postings(sets: DataFrame, classes: DataFrame, *by: str) -> DataFrame:
@@ -192,7 +189,9 @@ def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize_and_release(labelled.withColumn("label", F.coalesce("least", "node")))
 
 
-def _per_document(sets: DataFrame, labelled: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _per_document(
+    sets: DataFrame, labelled: DataFrame, links: DataFrame, percent: int
+) -> DataFrame:
     """Hand the classes' results to their rows, which need not be linked with each other."""
     firsts = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     alike = reaches(F.col("n_shared"), F.col("size"), F.col("size"), percent)
@@ -220,7 +219,7 @@ def jaccard_join(
     tile_weight: int = TILE_WEIGHT,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Link documents whose sets of word shingles have a Jaccard similarity of `min_percent` or more.
+    """Link documents whose word shingles have a Jaccard similarity of `min_percent` or more.
 
     Gives only `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and, with
     `count_links`, `n_links`: the number of other rows linked directly. Counting compares all
