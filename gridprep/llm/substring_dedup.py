@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from gridprep.llm.arrays import mix, ranges, run_starts, window_hashes
 from gridprep.llm.blocks import BLOCK_BYTES, TextBlocks
 from gridprep.llm.count_min import CountMin
+from gridprep.llm.frames import materialize_and_release
 from gridprep.llm.repeats import (
     FINDINGS,
     SPANS,
@@ -90,7 +91,7 @@ def remove_repeated_passages(
         return _group(number, doc_ids[suspect], places[suspect], prints[suspect])
 
     merged = sketch.merged(blocks, lambda block: _windows(block, window_words, lanes=1)[2][:, 0])
-    findings = blocks.revisit(merged, group_suspects, FINDINGS)
+    findings = blocks.revisit(materialize_and_release(merged), group_suspects, FINDINGS)
     return cut_repeats(
         docs, blocks, findings, lambda block, places: _cut(block, places, window_words), _RESULT
     )
