@@ -8,7 +8,7 @@ of text, roughly a word with the space before it, only once.
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -136,7 +136,7 @@ class Codec:
         bounds = bounds[offsets_of([len(own) for own in split])]
         return pa.ListArray.from_arrays(bounds, tokens.astype(np.int32))
 
-    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """A list of ids for each text."""
         known, known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
         for texts in in_portions(batches, _BATCH_BYTES):
@@ -149,7 +149,7 @@ class Codec:
             ids, known = known_ids.take(coded.indices[len(known) :]), coded.dictionary
             yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
-    def decode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """For each list of ids, the labels of those arcs as one text."""
         for batch in batches:
             lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
@@ -192,3 +192,21 @@ def decode(rows: DataFrame, codec: Codec) -> DataFrame:
         return codec.decode(batches)
 
     return with_fields(rows, F.struct(text_of("ids").alias("decoded")))
+
+
+def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
+    """`encode` and `decode` in one Python worker, adding `n_tokens`, `packed_ids` and `decoded`.
+
+    The ids are packed as training loaders read them: little-endian unsigned 32-bit integers.
+    """
+
+    @F.arrow_udf("n_tokens long, packed_ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in codec.encode(batches):
+            offsets = ids.offsets.to_numpy().astype(np.int64)
+            packed = Texts(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets)
+            decoded = pa.concat_arrays(codec.decode([ids]))
+            columns = [np.diff(offsets), packed.to_arrow().cast(pa.binary()), decoded]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "packed_ids", "decoded"])
+
+    return with_fields(docs, there_and_back(F.col("text").cast("string")))

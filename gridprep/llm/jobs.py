@@ -5,9 +5,6 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 texts report SHA-256 digests, so that two runs can be compared without storing the corpus again.
 """
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,17 +89,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    codec = bpe.Codec.from_file(vocabulary)
-    return bpe.decode(bpe.encode(read_documents(spark, folder), codec), codec).select(
+    return bpe.round_trip(read_documents(spark, folder), bpe.Codec.from_file(vocabulary)).select(
         "doc_id",
         "n_tokens",
-        ids_digest("ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -91,6 +91,8 @@ def test_a_byte_level_vocabulary_round_trips_exactly(spark):
     docs = documents(spark, [(None, text) for text in texts])
     found = bpe.decode(bpe.encode(docs, codec), codec)
     assert bag(found, "text", "decoded") == Counter((text, text or "") for text in texts)
+    packed = ((x.n_tokens, np.array(x.ids, "<u4").tobytes(), x.decoded) for x in found.collect())
+    assert bag(bpe.round_trip(docs, codec), "n_tokens", "packed_ids", "decoded") == Counter(packed)
 
     half_a_character = Tokenizer.from_file(str(FOLDER / "byte_bpe_50k.json")).encode("語").ids[:1]
     odd_ids = frame(
