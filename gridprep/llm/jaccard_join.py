@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.llm.arrays import mix, offsets_of, owners_of, ranges, window_hashes
@@ -99,13 +99,13 @@ def _tiled_classes(sets: DataFrame, tile_weight: int) -> DataFrame:
     return materialize_and_release(ordered.select(*classes.columns, tile))
 
 
-def _postings(sets: DataFrame, classes: DataFrame, *by: str) -> DataFrame:
+def _postings(sets: DataFrame, classes: DataFrame, *aggregates: Column) -> DataFrame:
     """For each prefix `token`, the `nodes` that have it in each tile."""
     return (
         classes.join(sets.where("digest IS NOT NULL").select("node", "prefix"), "node")
-        .select("node", "tile", *by, F.explode("prefix").alias("token"))
-        .groupBy("token", "tile", *by)
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .withColumn("token", F.explode("prefix"))
+        .groupBy("token", "tile")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), *aggregates)
     )
 
 
@@ -117,16 +117,23 @@ def _visits(sets: DataFrame, classes: DataFrame, reach: int) -> DataFrame:
 
 
 def _visits_between_components(sets: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Postings with each earlier `host` tile in which another component has the token."""
-    postings = _postings(sets, labelled, "label")
-    hosts = postings.groupBy("token", F.col("label").alias("other")).agg(
+    """Postings with each `host` before the nearest, unless one component has the token in both.
+
+    A token's tiles are grouped by that `sole` component, so those within one are never paired.
+    """
+    sole = F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole")
+    nearest = F.lag("tile").over(Window.partitionBy("token").orderBy("tile"))
+    n_tiles = F.count("*").over(Window.partitionBy("token"))
+    postings = _postings(sets, labelled, sole).withColumns({"nearest": nearest, "n_tiles": n_tiles})
+    postings = materialize_and_release(postings.where("n_tiles > 2"))
+    hosts = postings.groupBy("token", F.col("sole").alias("other")).agg(
         F.collect_list("tile").alias("hosts")
     )
+    unvisited = F.filter("hosts", lambda host: host < F.col("nearest"))
     return (
         postings.join(hosts, "token")
-        .where("label != other")
-        .select("tile", "nodes", F.explode("hosts").alias("host"))
-        .where("host < tile")
+        .where("(sole = other) IS NOT TRUE AND array_min(hosts) < nearest")
+        .select("tile", "nodes", F.explode(unvisited).alias("host"))
     )
 
 

@@ -62,9 +62,10 @@ def test_links_and_components_match_brute_force(cluster_like, options):
     assert bag(result, "*") == Counter(brute_force(rows, **options))
 
 
-def test_skipping_connected_tiles_loses_no_component(cluster_like):
+@pytest.mark.parametrize("tile_weight", [300, 700])
+def test_skipping_connected_tiles_loses_no_component(cluster_like, tile_weight):
     rows = crowded_corpus()
-    result = jaccard_join(documents(cluster_like, rows), count_links=False, tile_weight=700)
+    result = jaccard_join(documents(cluster_like, rows), count_links=False, tile_weight=tile_weight)
     assert bag(result, "*") == Counter(row[:3] for row in brute_force(rows))
 
 
