@@ -114,21 +114,37 @@ def _windows(words: Column) -> Column:
     return F.arrays_zip(*shifted).cast("array<string>")
 
 
+def _unique(windows: Column) -> Column:
+    """The windows that occur only once, in their order. Sorting puts equal ones together."""
+
+    def repeated(ordered: Column) -> Column:
+        return F.filter(ordered, lambda window, rank: window == F.get(ordered, rank - 1))
+
+    return F.array_except(windows, let(F.sort_array(windows), repeated))
+
+
 def _repeated_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows together."""
+    """How many words lie in a window that occurs twice.
+
+    In one walk over the windows, each is either the next unique one or a repeat. A repeat adds
+    those of its words that the repeat before it did not reach.
+    """
+
+    def state(n_unique: Column, gap: Column, n_covered: Column) -> Column:
+        return F.struct(n_unique.alias("n_unique"), gap.alias("gap"), n_covered.alias("n_covered"))
 
-    def covered(ordered: Column) -> Column:
-        def with_previous(entry: Column, rank: Column) -> Column:
-            previous = F.get(ordered, rank - 1)
-            spans = (F.sequence(x["at"], x["at"] + (REPEAT_WORDS - 1)) for x in (entry, previous))
-            return F.when(entry["text"] == previous["text"], F.concat(*spans)).otherwise(F.array())
+    def covered(unique: Column) -> Column:
+        def step(before: Column, window: Column) -> Column:
+            n_unique, gap, n_covered = (before[name] for name in ("n_unique", "gap", "n_covered"))
+            passed = state(n_unique + 1, gap + 1, n_covered)
+            counted = state(n_unique, F.lit(1), n_covered + F.least(gap, F.lit(REPEAT_WORDS)))
+            return F.when(window == F.get(unique, n_unique), passed).otherwise(counted)
 
-        return F.size(F.array_distinct(F.flatten(F.transform(ordered, with_previous))))
+        start = state(F.lit(0), F.lit(REPEAT_WORDS), F.lit(0))
+        return F.aggregate(windows, start, step)["n_covered"]
 
-    places = F.sequence(F.lit(1), F.size(windows))
-    ordered = F.sort_array(F.arrays_zip(windows.alias("text"), places.alias("at")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(ordered, covered))
+    return F.when(all_differ, 0).otherwise(let(_unique(windows), covered))
 
 
 def learn_references(
@@ -142,9 +158,9 @@ def learn_references(
     """
     text = F.col("text")
     texts = docs.select("lang", "text").where(text.rlike(WORD))
-    counted = computed_once(texts, n=_class_counts(text, _unusual(text)))
+    counted = computed_once(texts, n=_class_counts(text, _unusual(text)), n_chars=F.length(text))
     # In whole thousandths, an exact median needs only a short histogram per language.
-    shares = (F.try_divide(F.col("n")[at], F.length(text)) for at in range(N_CLASSES))
+    shares = (F.try_divide(F.col("n")[at], "n_chars") for at in range(N_CLASSES))
     medians = [F.median(F.round(1000 * share)) for share in shares]
     totals = counted.groupBy("lang").agg(F.array(*medians), F.sum(F.octet_length(text)).alias("n"))
     largest = totals.orderBy(F.desc("n"), "lang").take(max_languages)

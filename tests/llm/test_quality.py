@@ -1,5 +1,6 @@
 """Quality measures agree with plain Python, and the verdicts with the corpus's labels."""
 
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -53,6 +54,14 @@ def test_base_measures_match_plain_python(spark):
     assert judged.where("base_failed AND kept OR kept IS NULL").isEmpty()
 
 
+def test_repeats_at_any_distance_match_plain_python(spark):
+    chance = random.Random(0)
+    alphabets = ["ab", "abc", "abcd", ["a", "a,", "{a", "null"]]
+    texts = [" ".join(chance.choices(x, k=n)) for x in alphabets for n in range(4, 160, 3)]
+    judged = judge_quality(labelled(spark, [("xx", text) for text in texts]), references=[])
+    assert bag(judged, "text", *MEASURES) == Counter((text, *measures(text)) for text in texts)
+
+
 def test_distances_match_the_definition(spark):
     reference = Reference(
         "xx", [0.2, 0.7, 0.0, 0.05, 0.05, 0.0, 0.0], ["of", "to"], [0.25, 0.25, 0.5]
