@@ -3,7 +3,7 @@
 A *reference* holds two histograms of a language: of character classes, and of its most common
 words, with one more bin for all others. Lists, shouting, markup and word salad lie far from both.
 Everything here is a Spark SQL expression over one row, so judging needs no shuffle and no Python.
-Work per word is left to whole-array functions, which Spark compiles, rather than to lambdas.
+Where it can be, work per word is left to whole-array functions, which Spark compiles.
 """
 
 import math
@@ -80,14 +80,28 @@ def _class_counts(text: Column, unusual: Column) -> Column:
 
 
 def _word_counts(common: Column, n_words: Column, words: Column) -> Column:
-    """The counts of `words` and of all others. In `common`, each word has its own two spaces."""
+    """The counts of `words` and of all others. In `common`, each word has its own two spaces.
 
-    def count(word: Column) -> Column:
+    Each word is struck out in turn. The commonest come first, so later ones have little to search.
+    """
+
+    def state(left: Column, counts: Column) -> Column:
+        return F.struct(left.alias("left"), counts.alias("counts"))
+
+    def strike(before: Column, word: Column) -> Column:
         spaced = F.concat(F.lit(" "), word, F.lit(" "))
-        struck = F.octet_length(common) - F.octet_length(F.replace(common, spaced))
-        return F.call_function("div", struck, F.octet_length(spaced))
 
-    return let(F.transform(words, count), lambda n: F.concat(n, F.array(n_words - _total(n))))
+        def after(left: Column) -> Column:
+            struck = F.octet_length(before["left"]) - F.octet_length(left)
+            count = F.call_function("div", struck, F.octet_length(spaced))
+            return state(left, F.concat(before["counts"], F.array(count)))
+
+        return let(F.replace(before["left"], spaced), after)
+
+    def with_others(last: Column) -> Column:
+        return F.concat(last["counts"], F.array(n_words - _total(last["counts"])))
+
+    return F.aggregate(words, state(common, F.array().cast("array<long>")), strike, with_others)
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -108,10 +122,10 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """Each run of `REPEAT_WORDS` words as one text."""
+    """A 64-bit hash of each run of `REPEAT_WORDS` words."""
     n_windows = F.greatest(F.size(words) - (REPEAT_WORDS - 1), F.lit(0))
     shifted = (F.slice(words, 1 + step, n_windows) for step in range(REPEAT_WORDS))
-    return F.arrays_zip(*shifted).cast("array<string>")
+    return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
 
 
 def _unique(windows: Column) -> Column:
@@ -250,6 +264,9 @@ def judge_quality(
     that is null or has no reference. They are null, and reject nothing, without a text or a
     reference. A document is kept if it passes the base rules and no distance is too great, so a
     null or empty text never is.
+
+    Windows are compared by 64-bit hashes, and only within their own text: with 20,000 words, the
+    chance that two are confused is about one in 10^11.
     """
     references = learn_references(docs) if references is None else references
     n_word_bins = max((len(reference.words) for reference in references), default=0)
