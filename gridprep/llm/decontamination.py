@@ -1,10 +1,10 @@
 """Finding benchmark items in documents, even in part and with some edits.
 
-An item is cut into overlapping *passages*. By the q-gram lemma, a passage of m characters that
-occurs with at most k edits shares at least m + 1 - q(k + 1) q-grams with the text, all on k + 1
-neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals, as in SWIFT
-(Rasmussen, Stoye and Myers, 2006), and only bands that reach the bound are aligned. The filter
-loses no occurrence, and the alignment admits no false one.
+Every stretch of m characters of an item is a *passage*. By the q-gram lemma, a passage that occurs
+with at most k edits shares at least m + 1 - q(k + 1) q-grams with the text, all on k + 1
+neighbouring diagonals. Shared q-grams are counted in a window that slides along overlapping bands
+of diagonals, as in SWIFT (Rasmussen, Stoye and Myers, 2006), and only windows that reach the bound
+are aligned. The filter loses no occurrence, and the alignment admits no false one.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.llm.arrays import offsets_of, owners_of, portions, ranges, top_bits, window_hashes
+from gridprep.llm.arrays import (
+    covered_spans,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    top_bits,
+    window_hashes,
+)
 from gridprep.llm.frames import arrow_schema, unused_name
 from gridprep.llm.text import byte_lengths
 from gridprep.operators.axes import stack
@@ -34,10 +42,9 @@ _MATCH = "coverage double, edits int, excerpt string"
 
 @dataclass(frozen=True)
 class Matching:
-    """Passages start every `stride` characters, and may have `max_error` edits per character."""
+    """Passages start at every character, and may have `max_error` edits per character."""
 
     passage_chars: int = 64
-    stride: int = 16
     max_error: float = 0.08
     q: int = 10
 
@@ -49,10 +56,13 @@ class Matching:
         """The edits allowed in a passage; always few enough to leave one q-gram whole."""
         return min(int(self.max_error * length), length // self.q - 1)
 
-    def passages(self, text: str) -> list[str]:
-        last = max(0, len(text) - self.passage_chars)
-        starts = [*range(0, last, self.stride), last] if len(text) >= self.q else []
-        return list(dict.fromkeys(text[start : start + self.passage_chars] for start in starts))
+    def starts(self, text: str) -> np.ndarray:
+        """Where each distinct passage of the text first starts, in ascending order."""
+        n_starts = max(0, len(text) - self.passage_chars) + 1 if len(text) >= self.q else 0
+        firsts = {}
+        for start in range(n_starts):
+            firsts.setdefault(text[start : start + self.passage_chars], start)
+        return np.fromiter(firsts.values(), np.int64)
 
 
 def normalise(text: str | None) -> str:
@@ -64,63 +74,116 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _chunks(*columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    for start in range(0, len(columns[0]), _MAX_REGIONS):
+        yield tuple(column[start : start + _MAX_REGIONS] for column in columns)
+
+
 class PassageIndex:
-    """The passages of some items, and for each q-gram the passages and offsets that have it."""
+    """Some items laid end to end, and the places of each q-gram. A passage goes by its start."""
 
     def __init__(self, items: list[str | None], matching: Matching) -> None:
-        cut = [matching.passages(normalise(text)) for text in items]
-        passages = [passage for own in cut for passage in own]
+        texts = list(map(normalise, items))
         self._q, self._chars = matching.q, matching.passage_chars
         self._band = max(1, matching.budget(self._chars))
-        self._n_passages = np.array([len(own) for own in cut], np.int64)
-        self._items = owners_of(self._n_passages)
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._budgets = np.array([matching.budget(len(passage)) for passage in passages], np.int64)
-        codes = _code_points("".join(passage.ljust(self._chars) for passage in passages))
-        self._patterns = codes.reshape(-1, self._chars)
-
-        n_grams = self._lengths - self._q + 1
-        owners, offsets = owners_of(n_grams), ranges(0, n_grams)
-        self._bits = len(owners).bit_length() + 2
-        slots = top_bits(window_hashes(codes, self._q), self._bits)[owners * self._chars + offsets]
-        order = np.argsort(slots)
-        self._owners, self._offsets = owners[order], offsets[order]
+        self._codes = _code_points(" ".join(texts) + " " * self._chars)
+        sizes = np.array([len(text) + 1 for text in texts], np.int64)
+        self._items, self._firsts = owners_of(sizes), offsets_of(sizes)[:-1]
+        self._lengths = np.minimum(sizes - 1, self._chars)
+        self._lasts = self._firsts + sizes - 1 - self._lengths
+        self._budgets = np.array(list(map(matching.budget, self._lengths)), np.int64)
+
+        self._is_passage, is_gram = np.zeros((2, len(self._codes)), bool)
+        for text, first, length in zip(texts, self._firsts, self._lengths, strict=True):
+            starts = first + matching.starts(text)
+            self._is_passage[starts] = True
+            for start, stop in zip(*covered_spans(starts, length - self._q + 1), strict=True):
+                is_gram[start:stop] = True
+        self._n_passages = np.bincount(self._items[np.flatnonzero(self._is_passage)])
+
+        grams = np.flatnonzero(is_gram)
+        self._bits = len(grams).bit_length() + 4
+        slots = top_bits(window_hashes(self._codes, self._q), self._bits)[grams]
+        self._grams = grams[np.argsort(slots)]
         self._bounds = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._filled = np.diff(self._bounds) > 0
 
-    def _regions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages, each with the first diagonal of three bands in which it may occur."""
+    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of shared q-grams in the text and in the items, in overlapping portions."""
         slots = top_bits(window_hashes(codes, self._q), self._bits)
         places = np.flatnonzero(self._filled[slots] & (codes[: len(slots)] != ord(_GAP)))
         firsts = self._bounds[slots[places]]
         n_hits = self._bounds[slots[places] + 1] - firsts
-        needed = self._lengths + 1 - self._q * (self._budgets + 1)
         for part in portions(n_hits, _MAX_HITS):
             part = slice(part.start, part.stop + self._chars + self._band)
             hits = ranges(firsts[part], n_hits[part])
-            bands = (np.repeat(places[part], n_hits[part]) - self._offsets[hits]) // self._band
-            keys, counts = np.unique(self._owners[hits] << 32 | bands, return_counts=True)
-            counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-            kept = keys[counts >= needed[keys >> 32]]
-            for start in range(0, len(kept), _MAX_REGIONS):
-                passages, bands = np.divmod(kept[start : start + _MAX_REGIONS], 1 << 32)
-                yield passages, (bands - 1) * self._band
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Banded edit distance of all regions at once; (passage, edits, stop) if in budget."""
-        width, lengths = 3 * self._band, self._lengths[passages]
-        window = codes[diagonals + np.arange(self._chars + width)[:, None]]
-        costs = np.zeros((width, len(passages)), np.int16)
+            yield np.repeat(places[part], n_hits[part]), self._grams[hits]
+
+    def _runs(self, places: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of neighbouring passages that have enough hits in a band and the one above it.
+
+        Gives each run's first passage, its number of passages, and the first diagonal of three
+        bands in which they may occur.
+        """
+        bands = (places - grams) // self._band
+        # A hit counts for its own band, which the lowest bit marks, and for the band below.
+        marked = np.sort(np.append(bands << 33 | grams << 1 | 1, (bands - 1) << 33 | grams << 1))
+        keys, n_own = marked >> 1, offsets_of(marked & 1)
+        items = self._items[keys & 0xFFFFFFFF]
+        ends = np.arange(len(keys)) + (self._lengths - self._q * (self._budgets + 1))[items]
+        lows = keys.take(ends, mode="clip") - (self._lengths - self._q)[items]
+        dense = np.flatnonzero((ends < len(keys)) & (lows <= keys))
+        dense = dense[n_own[ends[dense] + 1] > n_own[dense]]
+
+        origins = keys[dense] >> 32 << 32
+        lows = np.maximum(lows[dense], origins + self._firsts[items[dense]])
+        highs = np.minimum(keys[dense], origins + self._lasts[items[dense]])
+        lows, highs = lows[lows <= highs], highs[lows <= highs]
+        opens = np.ones(len(lows), bool)
+        opens[1:] = lows[1:] > highs[:-1] + 1
+        bands, firsts = np.divmod(lows[opens], 1 << 32)
+        return firsts, highs[np.roll(opens, -1)] - lows[opens] + 1, (bands - 1) * self._band
+
+    def _align(
+        self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Banded edit distances of many stretches of the items, and their stops in the text."""
+        width, n_rows = 3 * self._band, lengths.max()
+        window = codes[starts + diagonals + np.arange(n_rows + width)[:, None]]
+        costs = np.zeros((width, len(starts)), np.int16)
         final = np.empty_like(costs)
-        for row, wanted in enumerate(np.ascontiguousarray(self._patterns[passages].T)):
+        for row, wanted in enumerate(self._codes[starts + np.arange(n_rows)[:, None]]):
             above, costs = costs, costs + (window[row : row + width] != wanted)
             np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
             for step in (1 << bit for bit in range(self._band.bit_length())):
                 np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
             np.copyto(final, costs, where=lengths == row + 1)
-        edits = final.min(0)
-        found = np.stack([passages, edits, diagonals + final.argmin(0) + lengths], 1)
-        return found[edits <= self._budgets[passages]]
+        return final.min(0), starts + diagonals + final.argmin(0) + lengths
+
+    def _regions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passages, each with the first diagonal of three bands in which it may occur.
+
+        Neighbouring passages overlap in a core. If that alone has too many edits, so have they all.
+        """
+        n_together = max(1, self._chars // 2)
+        for hits in self._hits(codes):
+            firsts, sizes, diagonals = self._runs(*hits)
+            n_groups = -(-sizes // n_together)
+            runs, skipped = owners_of(n_groups), n_together * ranges(0, n_groups)
+            counts = np.minimum(sizes[runs] - skipped, n_together)
+            for first, count, diagonal in _chunks(firsts[runs] + skipped, counts, diagonals[runs]):
+                items = self._items[first]
+                core = first + count - 1, self._lengths[items] - count + 1
+                count = count * (self._align(codes, *core, diagonal)[0] <= self._budgets[items])
+                starts = ranges(first, count)
+                distinct = self._is_passage[starts]
+                yield from _chunks(starts[distinct], np.repeat(diagonal, count)[distinct])
+
+    def _verify(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """(passage, edits, stop) of the regions that are within their budget."""
+        items = self._items[passages]
+        edits, stops = self._align(codes, passages, self._lengths[items], diagonals)
+        return np.stack([passages, edits, stops], 1)[edits <= self._budgets[items]]
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int, str]]:
         """(text, item, coverage, edits, excerpt) for each text and item that share a passage."""
@@ -128,15 +191,15 @@ class PassageIndex:
         parts = [gap + normalise(text) for text in texts]
         joined, offsets = "".join(parts) + gap, offsets_of([len(part) for part in parts])
         codes = _code_points(joined)
-        aligned = [self._align(codes, *regions) for regions in self._regions(codes)]
+        aligned = [self._verify(codes, *regions) for regions in self._regions(codes)]
         if not sum(map(len, aligned)):
             return
         found = pd.DataFrame(np.concatenate(aligned), columns=["passage", "edits", "stop"])
         found["text"] = np.searchsorted(offsets, found["stop"] - len(gap) // 2) - 1
         found["item"] = self._items[found["passage"]]
         for (text, item), own in found.sort_values(["edits", "stop"]).groupby(["text", "item"]):
-            passage, edits, stop = own.to_numpy()[0, :3].tolist()
-            excerpt = joined[stop - self._lengths[passage] : stop].strip(_GAP)
+            edits, stop = own.to_numpy()[0, 1:3].tolist()
+            excerpt = joined[stop - self._lengths[item] : stop].strip(_GAP)
             yield text, item, own["passage"].nunique() / self._n_passages[item], edits, excerpt
 
 

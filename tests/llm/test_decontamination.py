@@ -37,6 +37,11 @@ def least_edits(pattern, text):
     return row.min()
 
 
+def all_passages(item, matching):
+    length = min(len(item), matching.passage_chars)
+    return {item[at : at + length] for at in range(len(item) - length + 1) if length >= matching.q}
+
+
 def mutated(text, chance, n_edits):
     for _ in range(n_edits):
         at, (n_deleted, n_inserted) = chance.randrange(len(text)), chance.choice(
@@ -51,9 +56,7 @@ def items(spark, *texts):
 
 
 @pytest.mark.parametrize("max_hits", [1 << 20, 50])
-@pytest.mark.parametrize(
-    "matching", [Matching(), Matching(24, 7, 0.2, 4), Matching(12, 5, 0.0, 12)]
-)
+@pytest.mark.parametrize("matching", [Matching(), Matching(24, 0.2, 4), Matching(12, 0.0, 12)])
 def test_search_matches_a_full_alignment(matching, max_hits, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_HITS", max_hits)
     chance = random.Random(0)
@@ -73,13 +76,25 @@ def test_search_matches_a_full_alignment(matching, max_hits, monkeypatch):
     expected = []
     for at, text in enumerate(texts):
         for number, item in enumerate(wanted):
-            passages = matching.passages(item)
+            passages = all_passages(item, matching)
             edits = [(least_edits(x, normalise(text)), matching.budget(len(x))) for x in passages]
             if close := [n for n, budget in edits if n <= budget]:
                 expected.append((at, number, len(close) / len(passages), min(close)))
     assert [found[:4] for found in PassageIndex(wanted, matching).search(texts)] == expected
 
 
+@pytest.mark.parametrize("n_edits", [0, 5])
+def test_a_quote_is_found_wherever_in_the_item_it_starts(n_edits):
+    # The quotes and their corruptions are made up for the test.
+    item, spoilt = normalise(ITEM), range(9, 64, 10)[:n_edits]
+    quotes = [
+        "".join("#" if at in spoilt else char for at, char in enumerate(passage))
+        for passage in sorted(all_passages(item, Matching()))
+    ]
+    found = PassageIndex([ITEM], Matching()).search([f"<<<{quote}>>>" for quote in quotes])
+    assert [edits for *_, edits, _ in found] == [n_edits] * len(quotes)
+
+
 def test_whole_partial_and_edited_items_are_flagged(cluster_like):
     rows = [
         (1, f"{prose(1, 30000)} {ITEM}"),
