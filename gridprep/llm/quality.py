@@ -47,7 +47,12 @@ class Reference:
 
 @dataclass(frozen=True)
 class Limits:
-    """A distance counts only from `guard_chars` characters or `guard_words` words on."""
+    """A distance counts only from `guard_chars` characters or `guard_words` words on.
+
+    How far a text can fall short of the common words depends on how much of the language they make
+    up. So the word distance is also limited to `max_word_distance_share` of the distance that a
+    text without any of them has in that language.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -55,6 +60,7 @@ class Limits:
     max_word_distance: float = 0.35
     guard_chars: int = 100
     guard_words: int = 50
+    max_word_distance_share: float = 0.6
 
 
 def _total(counts: Column) -> Column:
@@ -221,7 +227,25 @@ def _nearest_reference(references: list[Reference]) -> Column:
     return F.array_min(F.transform(F.when(F.size(own) > 0, own).otherwise(known), distances))
 
 
-def _measured(docs: DataFrame, references: list[Reference]) -> DataFrame:
+def _wrong_language(references: list[Reference], limits: Limits) -> Column:
+    """Whether the words lie beyond their limit, and more than chance nearer to another language.
+
+    Related languages share many common words, so the distance alone tells only long texts apart.
+    """
+    n_words, distance, lang = map(F.col, ("n_words", "word_distance", "reference_lang"))
+    known = constant([asdict(reference) for reference in references], _REFERENCES)
+
+    def is_nearer(other: Column) -> Column:
+        counts = _word_counts(F.col("common"), n_words, other["words"])
+        gain = distance**2 - jensen_shannon(counts, other["word_shares"]) ** 2
+        chance = F.try_divide(F.size(other["words"]) / (8 * math.log(2)), n_words)
+        return F.when(other["lang"] != lang, gain > chance)
+
+    in_doubt = (n_words >= limits.guard_words) & (distance > _word_limit(references, limits))
+    return F.coalesce(F.when(in_doubt, F.exists(known, is_nearer)), F.lit(False))
+
+
+def _measured(docs: DataFrame, references: list[Reference], limits: Limits) -> DataFrame:
     text, words, unusual = map(F.col, ("text", "words", "unusual"))
     vocabulary = sorted({word for reference in references for word in reference.words})
     common = F.array_join(F.filter(words, lambda word: word.isin(vocabulary)), "  ")
@@ -241,12 +265,29 @@ def _measured(docs: DataFrame, references: list[Reference]) -> DataFrame:
         classes=_class_counts(text, unusual),
         common=F.concat(F.lit(" "), common, F.lit(" ")),
     )
-    rows, holder = computed_once(rows, nearest=_nearest_reference(references)), unused_name()
-    held = rows.select("given.*", F.struct(*counts, "nearest.*").alias(holder))
+    rows, holder = with_fields(rows, _nearest_reference(references)), unused_name()
+    nearest = "word_distance", "class_distance", "reference_lang"
+    wrong_language = _wrong_language(references, limits).alias("wrong_language")
+    held = rows.select("given.*", F.struct(*counts, *nearest, wrong_language).alias(holder))
     return with_fields(held, F.col(holder)).drop(holder)
 
 
-def _too_far(distance: Column, n: Column, guard: int, limit: float, n_bins: int) -> Column:
+def _word_limit(references: list[Reference], limits: Limits) -> Column:
+    """The greatest word distance allowed from the reference of the row's `reference_lang`."""
+
+    def limit(reference: Reference) -> float:
+        others = reference.word_shares[-1]
+        overlap = (1 + others) * math.log2(1 + others) - others * math.log2(others or 1)
+        without_common_words = math.sqrt(max(1 - overlap / 2, 0))
+        return min(limits.max_word_distance, limits.max_word_distance_share * without_common_words)
+
+    entries = [{"lang": reference.lang, "distance": limit(reference)} for reference in references]
+    known = constant(entries, "array<struct<lang string, distance double>>")
+    own = F.filter(known, lambda entry: entry["lang"].eqNullSafe(F.col("reference_lang")))
+    return F.get(own, 0)["distance"]
+
+
+def _too_far(distance: Column, n: Column, guard: int, limit: Column | float, n_bins: int) -> Column:
     """Even n draws from the reference diverge by about bins / (8 n ln 2); twice that is allowed."""
     chance = F.try_divide(F.lit(n_bins / (4 * math.log(2))), n)
     return F.coalesce((n >= guard) & (distance * distance > limit**2 + chance), F.lit(False))
@@ -262,8 +303,9 @@ def judge_quality(
     twice) and `base_failed`, for too few or too many repeated words. `class_distance` and
     `word_distance` are measured against `reference_lang`: the row's `lang`, or the nearest one if
     that is null or has no reference. They are null, and reject nothing, without a text or a
-    reference. A document is kept if it passes the base rules and no distance is too great, so a
-    null or empty text never is.
+    reference. `wrong_language` marks a text whose words clearly fit another language better. A
+    document is kept if it passes the base rules, no distance is too great and its language is not
+    wrong, so a null or empty text never is.
 
     Windows are compared by 64-bit hashes, and only within their own text: with 20,000 words, the
     chance that two are confused is about one in 10^11.
@@ -273,11 +315,13 @@ def judge_quality(
     n_words, classes, words = map(F.col, ("n_words", "class_distance", "word_distance"))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
+    word_limit = _word_limit(references, limits)
     diverges = _too_far(
         classes, F.length("text"), limits.guard_chars, limits.max_class_distance, N_CLASSES - 1
-    ) | _too_far(words, n_words, limits.guard_words, limits.max_word_distance, n_word_bins)
-    measured = _measured(docs, references)
-    return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~diverges})
+    ) | _too_far(words, n_words, limits.guard_words, word_limit, n_word_bins)
+    kept = ~base_failed & ~diverges & ~F.col("wrong_language")
+    measured = _measured(docs, references, limits)
+    return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:

@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from gridprep.llm import jobs
-from gridprep.llm.quality import Reference, drop_low_quality, judge_quality, learn_references
+from gridprep.llm.quality import (
+    Limits,
+    Reference,
+    drop_low_quality,
+    judge_quality,
+    learn_references,
+)
 from gridprep.llm.text import WORD
 from tests.llm.corpora import assert_extra_columns_are_harmless, bag, corpus_with_repeats, prose
 from tests.support import frame, plan_of, rows_of
@@ -102,6 +108,29 @@ def test_divergent_texts_go_unless_too_short_to_tell(spark):
     assert {(lang, text): kept for lang, text, kept in judged.collect()} == cases
 
 
+def test_texts_without_the_common_words_of_a_learnt_language_go(spark, small):
+    docs = jobs.read_documents(spark, small)
+    references = [reference for reference in learn_references(docs) if reference.lang]
+    good = docs.join(jobs.read_table(spark, small, "labels").where("quality = 1"), "doc_id")
+    words = {reference.lang: [] for reference in references}
+    for _, lang, text in rows_of(good.dropna(subset=["lang", "text"]), "doc_id", "lang", "text"):
+        words[lang] += re.findall(WORD, text)
+
+    # The texts are made up for the test, from words of the corpus.
+    def drawn(pool):
+        return " ".join(random.Random(0).choices(pool, k=200))
+
+    cases = {}
+    for reference in references:
+        uncommon = [word for word in words[reference.lang] if word not in reference.words]
+        cases[reference.lang, drawn(uncommon)] = False
+        cases |= {(reference.lang, drawn(words[lang])): lang == reference.lang for lang in words}
+    assert len(references) > 1
+    judged = judge_quality(labelled(spark, cases), references).collect()
+    assert all(row.class_distance < Limits().max_class_distance for row in judged)
+    assert {(row.lang, row.text): row.kept for row in judged} == cases
+
+
 def test_empty_tables_missing_references_and_extra_columns(spark):
     assert drop_low_quality(labelled(spark, [])).collect() == []
     docs = labelled(spark, [("xx", prose(1, 80)), ("xx", prose(1, 80)), (None, None)])
