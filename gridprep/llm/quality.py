@@ -167,14 +167,12 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(all_differ, 0).otherwise(let(_unique(windows), covered))
 
 
-def learn_references(
-    docs: DataFrame, n_words: int = 24, max_languages: int = 256
-) -> list[Reference]:
+def learn_references(docs: DataFrame, n_words: int = 24) -> list[Reference]:
     """The histograms of each `lang`, null included, over all its documents.
 
     A class's share is its median over the documents, which a minority of junk does not move. Of
-    equally common words, those first in binary order are chosen. Only the `max_languages`
-    languages with most text get a reference.
+    equally common words, those first in binary order are chosen. Every language with a word gets a
+    reference, those with most text first; more than `collect_bounded` fetches raise an error.
     """
     text = F.col("text")
     texts = docs.select("lang", "text").where(text.rlike(WORD))
@@ -183,14 +181,13 @@ def learn_references(
     shares = (F.try_divide(F.col("n")[at], "n_chars") for at in range(N_CLASSES))
     medians = [F.median(F.round(1000 * share)) for share in shares]
     totals = counted.groupBy("lang").agg(F.array(*medians), F.sum(F.octet_length(text)).alias("n"))
-    largest = totals.orderBy(F.desc("n"), "lang").take(max_languages)
-    classes = {lang: found for lang, found, _ in largest}
+    languages = collect_bounded(totals.orderBy(F.desc("n"), "lang"))
+    classes = {lang: found for lang, found, _ in languages}
 
     # The empty word stands for all of a text's words, and so comes first with a language's total.
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    known = texts.where(F.col("lang").isin(list(classes)) | F.col("lang").isNull())
     top_words = (
-        computed_once(known, words=F.concat(words_of(text), F.array(F.lit(""))))
+        computed_once(texts, words=F.concat(words_of(text), F.array(F.lit(""))))
         .select("lang", "words", (F.size("words") - 1).alias("n_words"))
         .select("lang", "n_words", F.explode_outer("words").alias("word"))
         .groupBy("lang", "word")
@@ -198,8 +195,8 @@ def learn_references(
         .withColumn("position", F.row_number().over(by_count))
         .where(F.col("position") <= 1 + n_words)
     )
-    common = defaultdict(dict)
-    for lang, word, count, _ in sorted(collect_bounded(top_words), key=lambda row: row.position):
+    ranked, common = collect_bounded(top_words, len(classes) * (1 + n_words)), defaultdict(dict)
+    for lang, word, count, _ in sorted(ranked, key=lambda row: row.position):
         common[lang][word] = count
 
     def reference(lang: str | None) -> Reference:

@@ -90,6 +90,14 @@ def test_references_count_all_rows_and_break_ties_by_word(spark):
     ]
 
 
+def test_each_of_many_languages_is_judged_by_its_own_reference(spark):
+    rows = [(f"lang{at}", sentences("usual", 100, "of")) for at in range(300)]
+    rows.append(("smallest", sentences("capitals", 60, "de").upper()))
+    judged = judge_quality(labelled(spark, rows))
+    expected = sorted((lang, lang, True) for lang, _ in rows)
+    assert rows_of(judged, "lang", "reference_lang", "kept") == expected
+
+
 def test_divergent_texts_go_unless_too_short_to_tell(spark):
     languages = [("xx", "of"), ("yy", "de")]
     training = [(lang, sentences(at, 300, word)) for lang, word in languages for at in range(5)]
