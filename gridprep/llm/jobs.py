@@ -1,23 +1,30 @@
 """The text operators as jobs over a corpus folder, with their production settings.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url), `labels`
-(doc_id, quality, toxic) and `benchmark` (item_id, text) as `<name>.parquet`. Jobs that rewrite
-texts report SHA-256 digests, so that two runs can be compared without storing the corpus again.
+(doc_id, quality, toxic), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding) as
+`<name>.parquet`. Jobs that rewrite texts report SHA-256 digests, so that two runs can be compared
+without storing the corpus again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridprep.llm import bpe
+from gridprep.functions.arrays import constant
+from gridprep.llm import bpe, merkle
 from gridprep.llm.decontamination import flag_contamination
 from gridprep.llm.jaccard_join import jaccard_join
 from gridprep.llm.language_id import identify_languages, train_profiles
 from gridprep.llm.lm_scoring import score_documents
+from gridprep.llm.personal_data import find_personal_data
 from gridprep.llm.quality import judge_quality
+from gridprep.llm.recognizers import MANDATORY
 from gridprep.llm.substring_dedup import remove_repeated_passages
 from gridprep.llm.suffix_dedup import remove_repeated_bytes
 from gridprep.llm.text import words_of
 from gridprep.llm.url_filter import ALLOW, BLOCK, apply_listed_rules, filter_urls, mine_rules
+from gridprep.llm.whitening import MAX_DIMENSION, Whitening, is_usable
+from gridprep.operators.axes import collect_bounded
+from gridprep.workspace import materialize
 
 LISTED_URL_RULES = {
     "com/": ALLOW,
@@ -26,6 +33,8 @@ LISTED_URL_RULES = {
     "net/es/": BLOCK,
     "net/fr/": BLOCK,
 }
+# Embeddings are put on an integer grid with so many steps per unit, and this point for zero.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,3 +128,69 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has personal data, with counts and a digest of the mandatory kinds."""
+    kinds = [recognizer.kind for recognizer in MANDATORY]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listing(spans: Column) -> Column:
+        places = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"]))
+        return F.concat_ws(",", places)
+
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listing(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.col("spans.score").alias("scores"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest and the proof that leads from it to the root of the corpus."""
+    return merkle.Manifest.of(read_documents(spark, folder)).proofs()
+
+
+def _exact_deviation(points: DataFrame, n: int) -> Column:
+    """n squared times the squared distance of `x` from the points' mean; null beyond 64 bits."""
+    totals = points.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = [total for _, total in sorted(collect_bounded(totals, MAX_DIMENSION))]
+
+    def add_square(total: Column, gap: Column) -> Column:
+        return F.try_add(total, F.try_multiply(gap, gap))
+
+    scaled = F.transform("x", lambda entry: F.try_multiply(entry, F.lit(n)))
+    gaps = F.zip_with(scaled, constant(sums, "array<long>"), F.try_subtract)
+    return F.aggregate(gaps, F.lit(0).cast("long"), add_square)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened coordinates, one row per component, fitted on distinct grid points.
+
+    Left out are vectors that the whitening cannot use, and those whose grid point is no long.
+    """
+    embedding = F.col("embedding").cast("array<double>")
+    on_grid = F.transform(embedding, lambda entry: F.floor(GRID_STEPS * entry) + GRID_ZERO)
+    usable = read_table(spark, folder, "embeddings").where(is_usable(embedding, 2**62 / GRID_STEPS))
+    rows = usable.select("vec_id", on_grid.alias("x"))
+    points = materialize(rows.select("x").distinct())
+    model = Whitening.fit(points, "x")
+    n, fitted = model.moments.n, points.where(F.size("x") == len(model.moments.mean))
+    return (
+        model.transform(rows.withColumn("deviation", _exact_deviation(fitted, n)), "x")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(constant(model.explained.tolist(), "array<double>"), "at").alias("explained"),
+            F.lit(model.identity_error(points, "x")).alias("identity_error"),
+        )
+    )
