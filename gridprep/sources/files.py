@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +55,16 @@ class Location:
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def short_lived_subfolder(self) -> Iterator[Location]:
+        """Create a new folder in this one, and remove it with its content when the block ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        made.make_temporary_folder()
+        try:
+            yield made
+        finally:
+            self._files.delete(made._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
         if target.exists():

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,14 +42,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for large tables that one step needs; it is removed when the block ends."""
+    with Location(spark, shared_folder(spark)).short_lived_subfolder() as folder:
+        yield folder.uri
+
+
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write `rows` to shared storage once and return the scan of what was written.
 
     This cuts the lineage in a way that survives the loss of executors, fixes values that could
-    differ between evaluations, and tells the planner the true size of the table.
+    differ between evaluations, and tells the planner the true size of the table. The table lasts
+    as long as the application, or as the `short_lived_folder` that it is written `within`.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
