@@ -19,15 +19,18 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed
 
 
-def window_hashes(values: np.ndarray, width: int, family: int = 0) -> np.ndarray:
+def window_hashes(
+    values: np.ndarray, width: int, family: int = 0, dtype: type = np.uint64
+) -> np.ndarray:
     """A polynomial hash of every `width` consecutive values. Its high bits are the best spread."""
     if len(values) < width:
-        return np.zeros(0, np.uint64)
-    base = MULTIPLIERS[family]
-    single = np.multiply(values, np.uint64(base), dtype=np.uint64)
+        return np.zeros(0, dtype)
+    modulus = 256 ** dtype().itemsize
+    base = MULTIPLIERS[family] % modulus
+    single = np.multiply(values, dtype(base), dtype=dtype)
     hashes, length = single, 1
     for bit in f"{width:b}"[1:]:
-        doubled = hashes[:-length] * pow(base, length, 2**64)
+        doubled = hashes[:-length] * pow(base, length, modulus)
         doubled += hashes[length:]
         hashes, length = doubled, 2 * length
         if bit == "1":

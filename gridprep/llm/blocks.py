@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 << 20
+# A task sends packets to so many others at most. More are reached through further levels of tasks.
+FAN_OUT = 512
 
 
 def share_count(rows: DataFrame, total: int, size: int) -> int:
@@ -47,7 +49,9 @@ class TextBlocks:
         )
         return cls(rows, n_bytes, n_blocks)
 
-    def visit(self, task: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def visit(
+        self, task: Callable[[int, pa.Table], pa.Table], schema: str | StructType
+    ) -> DataFrame:
         """The rows that `task` makes of each block's number and documents, in order of id."""
 
         def apply(key, block):

@@ -48,13 +48,13 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
-def materialize_and_release(rows: DataFrame) -> DataFrame:
+def materialize_and_release(rows: DataFrame, within: str | None = None) -> DataFrame:
     """`materialize`, after which Spark drops that query's shuffle files without waiting."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, within)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

@@ -58,6 +58,15 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
 
+    def pieces(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Copies of stretches of `data` that may overlap. Each must be over 12 bytes long."""
+        # Arrow describes such a piece by its length, first four bytes, buffer number and start.
+        views = np.zeros((len(starts), 4), np.int32)
+        views[:, 0], views[:, 3] = lengths, starts
+        views.view(np.uint8)[:, 4:8] = self.data[starts[:, None] + np.arange(4)]
+        buffers = [None, pa.py_buffer(views.ravel()), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary_view(), len(starts), buffers).cast(pa.large_binary())
+
     def is_space(self) -> np.ndarray:
         return (self.data == 0x20) | (self.data - np.uint8(0x09) <= 0x0D - 0x09)
 
