@@ -2,8 +2,12 @@
 
 A sketch of fixed size fills up, and one that grows cannot be broadcast. This one never exists in
 one place. Each block of documents builds its own sketch in sparse form and cuts it into slices of
-counters; a task adds up all blocks' parts of one slice, and sends each block the merged values of
-the counters that it touched. An item adds one entry per block and row, however frequent it is.
+counters; a task adds up all parts of one slice, and answers each part with the merged values of the
+counters that it touched. An item adds one entry per block and row, however frequent it is.
+
+A sketch is cut into `fan_out` parts at most, which keeps them few and large at any width. While a
+slice is too wide for one task, *teams* each add up about a block's worth of its parts and cut the
+sum again. The answers come back through the same teams.
 """
 
 from collections.abc import Callable
@@ -12,9 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridprep.llm.arrays import (
     mix,
+    offsets_of,
     pack,
     pack_ascending,
     run_starts,
@@ -22,12 +29,19 @@ from gridprep.llm.arrays import (
     unpack,
     unpack_ascending,
 )
-from gridprep.llm.blocks import TextBlocks
-from gridprep.llm.frames import arrow_schema
+from gridprep.llm.blocks import FAN_OUT, TextBlocks
 
 MAX_SLICE_BITS = 23
-_PARTS = "slice long, block long, cells binary, counts binary"
-_MERGED = "slice long, block long, counts binary"
+# `block` names a part's sender, which after the first level is a team.
+_PART = pa.schema(
+    {"slice": pa.int64(), "block": pa.int64(), "cells": pa.binary(), "counts": pa.binary()}
+)
+_ANSWER = "slice long, block long, counts binary"
+
+
+def _answers_to(parts: pa.Table, totals: list[np.ndarray]) -> pa.Table:
+    packed = pa.array(map(pack, totals), pa.binary())
+    return parts.select(["slice", "block"]).append_column("counts", packed)
 
 
 @dataclass(frozen=True)
@@ -37,6 +51,8 @@ class CountMin:
     width_bits: int
     ceiling: int
     depth: int = 2
+    fan_out: int = FAN_OUT
+    max_slice_bits: int = MAX_SLICE_BITS
 
     @classmethod
     def for_words(cls, blocks: TextBlocks, ceiling: int) -> "CountMin":
@@ -44,39 +60,74 @@ class CountMin:
         return cls(blocks.n_bytes.bit_length() + 1, ceiling)
 
     @property
-    def _slice_bits(self) -> int:
-        return min(MAX_SLICE_BITS, max(0, self.width_bits - 2))
+    def _slice_bits(self) -> list[int]:
+        """A slice has `2 ** bits` counters: first the whole sketch, then after each cut."""
+        last = min(self.max_slice_bits, max(0, self.width_bits - 2))
+        span = self.width_bits + (self.depth - 1).bit_length() - last
+        n_levels = max(1, -(-span // max(1, self.fan_out.bit_length() - 1)))
+        return [last + span * level // n_levels for level in range(n_levels, -1, -1)]
 
     def _cells(self, items: np.ndarray) -> np.ndarray:
         bits = self.width_bits
         rows = range(self.depth)
         return np.concatenate([top_bits(mix(items, row), bits) + (row << bits) for row in rows])
 
+    def _cut(self, sender: int, cells: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+        """A sparse sketch, with ascending cells, as one part for each slice that it touches."""
+        slices, counts = cells >> bits, np.minimum(counts, self.ceiling)
+        starts = np.flatnonzero(run_starts(slices))
+        parts = list(map(slice, starts, [*starts[1:], None]))
+        packed_cells = [pack_ascending(cells[part] & ((1 << bits) - 1)) for part in parts]
+        packed_counts = [pack(counts[part]) for part in parts]
+        columns = [slices[starts], [sender] * len(parts), packed_cells, packed_counts]
+        return pa.table(columns, schema=_PART)
+
+    def parts_of(self, block: int, items: np.ndarray) -> pa.Table:
+        """What a block with these 64-bit items sends."""
+        cells, counts = np.unique(self._cells(items), return_counts=True)
+        return self._cut(block, cells, counts, self._slice_bits[1])
+
+    def _answers(self, parts: DataFrame, above: int, bits: int, *finer: int) -> DataFrame:
+        """An answer to each part of `bits`, cut from one of `above`; `finer` cuts may follow."""
+
+        def touched(group: pa.Table) -> list[np.ndarray]:
+            return list(map(unpack_ascending, group["cells"].to_pylist()))
+
+        def merge_slice(group):
+            counters, cells = np.zeros(1 << bits, np.min_scalar_type(self.ceiling)), touched(group)
+            for own, counts in zip(cells, group["counts"].to_pylist(), strict=True):
+                counters[own] = np.minimum(counters[own] + unpack(counts), self.ceiling)
+            return _answers_to(group, [counters[own] for own in cells])
+
+        def add_and_cut(key, group):
+            cells, where = np.unique(np.concatenate(touched(group)), return_inverse=True)
+            counts = np.concatenate(list(map(unpack, group["counts"].to_pylist())))
+            cells += key[0].as_py() << bits
+            return self._cut(key[1].as_py(), cells, np.bincount(where, counts), finer[0])
+
+        def hand_back(group, answers):
+            cells, packets = touched(group), answers.sort_by("slice")["counts"].to_pylist()
+            where = np.unique(np.concatenate(cells), return_inverse=True)[1]
+            totals = np.concatenate(list(map(unpack, packets)))[where]
+            return _answers_to(group, np.split(totals, offsets_of(list(map(len, cells)))[1:-1]))
+
+        if not finer:
+            return parts.groupBy("slice").applyInArrow(merge_slice, _ANSWER)
+        teams = parts.withColumn("team", F.expr(f"block div {1 << (above - bits)}"))
+        onward = teams.groupBy("slice", "team").applyInArrow(add_and_cut, from_arrow_schema(_PART))
+        coarse = F.shiftright("slice", bits - finer[0])
+        answers = self._answers(onward, bits, *finer).withColumn("coarse", coarse)
+        together = teams.groupBy("slice", "team").cogroup(answers.groupBy("coarse", "block"))
+        return together.applyInArrow(hand_back, _ANSWER)
+
     def merged(self, blocks: TextBlocks, items_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the 64-bit items of all blocks. Each block's rows are the input of `estimates`."""
-        schema = arrow_schema(_PARTS)
 
         def sketch_block(number: int, block: pa.Table) -> pa.Table:
-            cells, counts = np.unique(self._cells(items_of(block)), return_counts=True)
-            slices, counts = cells >> self._slice_bits, np.minimum(counts, self.ceiling)
-            cells -= slices << self._slice_bits
-            starts = np.flatnonzero(run_starts(slices))
-            parts = list(map(slice, starts, [*starts[1:], None]))
-            packed_cells = [pack_ascending(cells[part]) for part in parts]
-            packed_counts = [pack(counts[part]) for part in parts]
-            columns = [slices[starts], [number] * len(parts), packed_cells, packed_counts]
-            return pa.table(columns, schema=schema)
-
-        def merge_slice(parts):
-            counters = np.zeros(1 << self._slice_bits, np.min_scalar_type(self.ceiling))
-            touched = [unpack_ascending(cells) for cells in parts["cells"].to_pylist()]
-            for cells, counts in zip(touched, parts["counts"].to_pylist(), strict=True):
-                counters[cells] = np.minimum(counters[cells] + unpack(counts), self.ceiling)
-            totals = pa.array([pack(counters[cells]) for cells in touched], pa.binary())
-            return parts.select(["slice", "block"]).append_column("counts", totals)
-
-        sketches = blocks.visit(sketch_block, _PARTS)
-        return sketches.groupBy("slice").applyInArrow(merge_slice, _MERGED)
+            return self.parts_of(number, items_of(block))
+
+        parts = blocks.visit(sketch_block, from_arrow_schema(_PART))
+        return self._answers(parts, *self._slice_bits)
 
     def estimates(self, items: np.ndarray, merged: pa.Table) -> np.ndarray:
         """For all items of one block: their counts in the corpus up to `ceiling`, never too low."""
