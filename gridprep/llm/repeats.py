@@ -1,58 +1,20 @@
-"""The last step of both span removers: from findings about windows back to the documents.
-
-A finding names windows by their place in a block. Either it is *settled*, a packet of places that
-are known to repeat an earlier document, or it is one *open* window with its content, which repeats
-if another open window has the same content and a smaller `doc_id`. Tasks settle what they can, so
-even the most frequent content stays open in only one document per task.
-"""
+"""The last step of both span removers: from the places of repeats back to the documents."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridprep.llm.arrays import covered_spans, pack_ascending, unpack_ascending
+from gridprep.llm.arrays import covered_spans
 from gridprep.llm.blocks import TextBlocks
 from gridprep.llm.frames import arrow_schema, unused_name
 
-FINDING = pa.schema(
-    {
-        "block": pa.int64(),
-        "settled": pa.binary(),
-        "content": pa.binary(),
-        "doc_id": pa.int64(),
-        "place": pa.int64(),
-    }
-)
-FINDINGS = from_arrow_schema(FINDING)
 SPANS = "array<struct<start: long, stop: long>>"
 
 
-def settled_findings(places_by_block: dict[int, np.ndarray]) -> pa.Table:
-    packets = [pack_ascending(places) for places in places_by_block.values()]
-    absent = [None] * len(packets)
-    return pa.table([list(places_by_block), packets, absent, absent, absent], schema=FINDING)
-
-
-def open_findings(
-    blocks: np.ndarray, contents: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
-) -> pa.Table:
-    """One open finding per row of the matrix `contents`."""
-    fixed = pa.binary(contents.shape[1] * contents.itemsize)
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(contents).ravel())]
-    contents = pa.Array.from_buffers(fixed, len(places), buffers)
-    return pa.table([blocks, pa.nulls(len(places)), contents, doc_ids, places], schema=FINDING)
-
-
-def window_counts(block: pa.Table, offsets: np.ndarray, width: int) -> np.ndarray:
-    """How many windows each document has; one without an id has none, and is left alone."""
-    return np.maximum(np.diff(offsets) - width + 1, 0) * block["doc_id"].is_valid().to_numpy()
-
-
 def spans_by_document(places: np.ndarray, offsets: np.ndarray, width: int) -> list[list[tuple]]:
     """For each document, the maximal (start, stop) runs that the windows at `places` cover."""
     bounds = np.searchsorted(places, offsets)
@@ -71,25 +33,15 @@ def without_spans(text: bytes, spans: list[tuple]) -> bytes:
 def cut_repeats(
     docs: DataFrame,
     blocks: TextBlocks,
-    findings: DataFrame,
-    cut: Callable[[pa.Table, np.ndarray], list],
+    repeats: DataFrame,
+    cut: Callable[[pa.Table, pa.Table], list],
     fields: str,
 ) -> DataFrame:
-    """`docs` with the columns `fields`, which `cut` makes of a block and its repeating places."""
-    alike = Window.partitionBy("content", F.when(F.col("content").isNull(), F.col("block")))
-    repeats = (
-        findings.withColumn("first_id", F.min("doc_id").over(alike))
-        .where("content IS NULL OR doc_id > first_id")
-        .select("block", "settled", "place")
-    )
+    """`docs` with the columns `fields`, which `cut` makes of a block and its rows of `repeats`."""
     added = arrow_schema(fields)
 
     def cut_block(_: int, block: pa.Table, found: pa.Table) -> pa.Table:
-        places = [np.zeros(0, np.int64)]
-        if found.num_rows:
-            places += map(unpack_ascending, found["settled"].drop_null().to_pylist())
-            places.append(found["place"].drop_null().to_numpy())
-        result = pa.table(cut(block, np.sort(np.concatenate(places))), schema=added)
+        result = pa.table(cut(block, found), schema=added)
         return result.append_column("text", block["text"]).append_column("rest", block["rest"])
 
     schema = StructType.fromDDL(fields).add("text", "string").add(blocks.rows.schema["rest"])

@@ -3,36 +3,51 @@
 Nearly all windows of a corpus are unique, and grouping them would shuffle many times its size. A
 first pass counts them in a count-min sketch, which can only overestimate. The second pass groups
 just the windows that the sketch counted twice, so that no repeat is lost.
+
+That pass gives *findings*. One is either *settled*, a packet of places that are known to repeat an
+earlier document of their block, or an *open* window with its content, which repeats if another one
+has the same content and a smaller `doc_id`. Even the most frequent content thus stays open in only
+one document per block.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from gridprep.llm.arrays import mix, ranges, run_starts, window_hashes
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from gridprep.llm.arrays import (
+    mix,
+    pack_ascending,
+    ranges,
+    run_starts,
+    unpack_ascending,
+    window_hashes,
+)
 from gridprep.llm.blocks import BLOCK_BYTES, TextBlocks
 from gridprep.llm.count_min import CountMin
 from gridprep.llm.frames import materialize_and_release
-from gridprep.llm.repeats import (
-    FINDINGS,
-    SPANS,
-    cut_repeats,
-    open_findings,
-    settled_findings,
-    spans_by_document,
-    window_counts,
-    without_spans,
-)
+from gridprep.llm.repeats import SPANS, cut_repeats, spans_by_document, without_spans
 from gridprep.llm.text import Words
 
 WINDOW_WORDS = 50
+_FINDING = pa.schema(
+    {
+        "block": pa.int64(),
+        "settled": pa.binary(),
+        "content": pa.binary(),
+        "doc_id": pa.int64(),
+        "place": pa.int64(),
+    }
+)
 _RESULT = f"n_words long, n_removed long, spans {SPANS}, kept_text string"
 
 
 def _windows(block: pa.Table, width: int, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The `doc_id` and place of each window, and a row of `lanes` independent 64-bit hashes."""
     words = Words.of(block["text"])
-    counts = window_counts(block, words.offsets, width)
+    has_id = block["doc_id"].is_valid().to_numpy()
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 0) * has_id
     places, hashes = ranges(words.offsets[:-1], counts), words.hashes()
     prints = [window_hashes(mix(hashes, lane), width, lane)[places] for lane in range(lanes)]
     return np.repeat(block["doc_id"].fill_null(0).to_numpy(), counts), places, np.stack(prints, 1)
@@ -44,12 +59,29 @@ def _group(number: int, doc_ids: np.ndarray, places: np.ndarray, prints: np.ndar
     doc_ids, places, prints = doc_ids[order], places[order], prints[order]
     first = run_starts(prints[:, 0]) | run_starts(prints[:, 1])
     later = doc_ids > doc_ids[first][np.cumsum(first) - 1]
-    home = np.full((~later).sum(), number)
-    still_open = open_findings(home, prints[~later], doc_ids[~later], places[~later])
-    return pa.concat_tables([settled_findings({number: np.sort(places[later])}), still_open])
+    settled = {"block": number, "settled": pack_ascending(np.sort(places[later]))}
+    n_open, buffers = (~later).sum(), [None, pa.py_buffer(prints[~later].ravel())]
+    contents = pa.Array.from_buffers(pa.binary(2 * prints.itemsize), n_open, buffers)
+    columns = [np.full(n_open, number), pa.nulls(n_open), contents, doc_ids[~later], places[~later]]
+    still_open = pa.table(columns, schema=_FINDING)
+    return pa.concat_tables([pa.Table.from_pylist([settled], _FINDING), still_open])
+
+
+def _repeats_among(findings: DataFrame) -> DataFrame:
+    alike = Window.partitionBy("content", F.when(F.col("content").isNull(), F.col("block")))
+    return (
+        findings.withColumn("first_id", F.min("doc_id").over(alike))
+        .where("content IS NULL OR doc_id > first_id")
+        .select("block", "settled", "place")
+    )
 
 
-def _cut(block: pa.Table, places: np.ndarray, width: int) -> list:
+def _cut(block: pa.Table, found: pa.Table, width: int) -> list:
+    parts = [np.zeros(0, np.int64)]
+    if found.num_rows:
+        parts += map(unpack_ascending, found["settled"].drop_null().to_pylist())
+        parts.append(found["place"].drop_null().to_numpy())
+    places = np.sort(np.concatenate(parts))
     words = Words.of(block["text"])
     spans, kept = spans_by_document(places, words.offsets, width), block["text"].to_pylist()
     for at, removed in enumerate(spans):
@@ -91,7 +123,6 @@ def remove_repeated_passages(
         return _group(number, doc_ids[suspect], places[suspect], prints[suspect])
 
     merged = sketch.merged(blocks, lambda block: _windows(block, window_words, lanes=1)[2][:, 0])
-    findings = blocks.revisit(materialize_and_release(merged), group_suspects, FINDINGS)
-    return cut_repeats(
-        docs, blocks, findings, lambda block, places: _cut(block, places, window_words), _RESULT
-    )
+    counters, schema = materialize_and_release(merged), from_arrow_schema(_FINDING)
+    repeats = _repeats_among(blocks.revisit(counters, group_suspects, schema))
+    return cut_repeats(docs, blocks, repeats, lambda *tables: _cut(*tables, window_words), _RESULT)

@@ -1,24 +1,24 @@
 """Removing byte spans that repeat an earlier document, by a sharded suffix array.
 
-Every suffix long enough to match is sorted. Spark deals the suffixes into shards by the minimizer
-of their first `min_bytes` bytes (Roberts et al., 2004), so those that agree that far always meet.
-Neighbouring suffixes mostly share their minimizer and travel together as one *run* of text, which
-keeps the shuffle near the size of the corpus. A task builds its shard's suffix array bucket by
-bucket, and reads the repeats off the groups of equal neighbours. The shards are worked off in a few
-*sweeps*, so that only a share of them is on disk at any time.
+Blocks of documents deal their suffixes into shards by content, so equal suffixes always meet. A
+task builds its shard's suffix array bucket by bucket, and answers which suffixes repeat.
+
+No task deals to more than `fan_out` shards, which keeps its packets few and large at any corpus
+size. A shard that is still too large is dealt again by *teams*, each of which takes a few of its
+packets and sends on one copy of each run. If the shard is large because its minimizer is frequent,
+the next one is longer, up to all the bytes of a match. Every dealer keeps a *receipt*, by which the
+answers find their way back. The first shards are worked off in *sweeps*, so that only a share of
+them is on disk at any time.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
-from itertools import chain, pairwise
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from gridprep.llm.arrays import (
@@ -26,204 +26,206 @@ from gridprep.llm.arrays import (
     offsets_of,
     pack,
     pack_ascending,
-    ranges,
     run_starts,
+    top_bits,
     unpack,
     unpack_ascending,
-    window_hashes,
-    window_minima,
 )
-from gridprep.llm.blocks import BLOCK_BYTES, TextBlocks, share_count
+from gridprep.llm.blocks import BLOCK_BYTES, FAN_OUT, TextBlocks, share_count
 from gridprep.llm.frames import arrow_schema, materialize_and_release
-from gridprep.llm.repeats import (
-    FINDINGS,
-    SPANS,
-    cut_repeats,
-    open_findings,
-    settled_findings,
-    spans_by_document,
-    window_counts,
-    without_spans,
+from gridprep.llm.repeats import SPANS, cut_repeats, spans_by_document, without_spans
+from gridprep.llm.suffix_runs import (
+    LANE_BITS,
+    MASK_BITS,
+    Runs,
+    cut_into_runs,
+    masks_of_copies,
+    masks_with,
+    set_bits,
 )
-from gridprep.llm.suffix_sort import PERIOD, SuffixSorter, in_ties
+from gridprep.llm.suffix_sort import PERIOD
 from gridprep.llm.text import Texts
 from gridprep.operators.axes import stack
+from gridprep.operators.skew import salt_by, salted_join
+from gridprep.workspace import materialize, short_lived_folder
 
 MIN_BYTES = 50
 SHARD_SUFFIXES = 1 << 21
 N_SWEEPS = 2
-MAX_SPLIT_SHARDS = 4096
-CENSUS_SHARE = 32
-_CACHED_BYTES = 1 << 15
-_PACKETS = (
-    "shard long, part long, block long, n_suffixes long,"
-    " places binary, counts binary, doc_ids binary, text binary"
+# `origin` names the shard that was dealt, by the parts that led to it. A block is a team of "".
+_SENDER, _SHARD = ["origin", "team"], ["origin", "part"]
+_DEALT = (
+    "origin string, team long, part long, n_runs long, n_suffixes long,"
+    " runs array<binary>, receipt array<binary>"
 )
+_ANSWERS = "origin string, team long, part long, masks binary"
+_FOUND = "block long, places binary, masks binary"
 _RESULT = f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary"
 
 
-class _Runs(NamedTuple):
-    """A block's runs in order of shard, and the places of those that repeat within the block."""
-
-    shards: np.ndarray
-    places: np.ndarray
-    counts: np.ndarray
-    doc_ids: np.ndarray
-    texts: Texts
-    repeated: np.ndarray
-
-
 @dataclass(frozen=True)
-class _Sharding:
-    """How suffixes are dealt to the shards `in_sweep`, and into how many `parts` hot ones split."""
+class Dealing:
+    """How suffixes are dealt at each level, on their way into about `n_shards` shards."""
 
     depth: int
     n_shards: int
-    max_load: int
-    in_sweep: range
-    parts: dict[int, int] = field(default_factory=dict)
-
-    def _minimizers(self, data: np.ndarray) -> np.ndarray:
-        """More shards need more distinct minimizers, and so longer ones."""
-        length = min(self.depth, max(12, self.n_shards.bit_length() + 3))
-        starts = range(0, len(data) + 1, _CACHED_BYTES)
-        pieces = (data[start : start + _CACHED_BYTES + self.depth - 1] for start in starts)
-        choices = self.depth - length + 1
-        return np.concatenate([window_minima(window_hashes(x, length), choices) for x in pieces])
-
-    def runs(self, block: pa.Table) -> _Runs:
-        data, offsets = Texts.of(block["text"])
-        minimizers = self._minimizers(data)
-        ends = offsets[:-1] + window_counts(block, offsets, self.depth)
-        breaks = np.zeros(len(data) + 1, bool)
-        breaks[: len(minimizers)] = run_starts(minimizers)
-        breaks[offsets] = breaks[ends] = True
-        edges = np.flatnonzero(breaks)
-        owners = np.searchsorted(offsets, edges[:-1], "right") - 1
-        inside = edges[:-1] < ends[owners]
-        shards = mix(minimizers[edges[:-1][inside]]) % self.n_shards
-        is_due = (shards >= self.in_sweep.start) & (shards < self.in_sweep.stop)
-        shards = shards[is_due].astype(np.min_scalar_type(self.n_shards))
-        due = np.flatnonzero(inside)[is_due]
-        places, counts = edges[due], edges[due + 1] - edges[due]
-        doc_ids = block["doc_id"].fill_null(0).to_numpy()[owners[due]]
-
-        raw, stops = data.tobytes(), places + counts + self.depth - 1
-        pieces = map(slice, places.tolist(), stops.tolist())
-        texts = pa.array([raw[piece] for piece in pieces], pa.large_binary())
-        codes = texts.dictionary_encode().indices.to_numpy()
-        later = doc_ids > doc_ids[run_starts(np.maximum.accumulate(codes))][codes]
-        sent = np.flatnonzero(~later)[np.argsort(shards[~later], kind="stable")]
-        columns = (column[sent] for column in (shards, places, counts, doc_ids))
-        return _Runs(*columns, Texts.of(texts.take(sent)), ranges(places[later], counts[later]))
-
-    def packets(self, number: int, block: pa.Table) -> Iterator[dict]:
-        """One packet of runs per shard, and one without a shard for what is settled already."""
-        runs = self.runs(block)
-        yield {"part": number, "block": number, "places": pack_ascending(runs.repeated)}
-        data, offsets = runs.texts
-        for start, stop in pairwise([*np.flatnonzero(run_starts(runs.shards)), len(runs.shards)]):
-            shard = int(runs.shards[start])
-            yield {
-                "shard": shard,
-                "part": number % self.parts.get(shard, 1),
-                "block": number,
-                "n_suffixes": runs.counts[start:stop].sum(),
-                "places": pack_ascending(runs.places[start:stop]),
-                "counts": pack(runs.counts[start:stop]),
-                "doc_ids": pack_ascending(runs.doc_ids[start:stop]),
-                "text": zstandard.compress(data[offsets[start] : offsets[stop]], 1),
+    shard_suffixes: int = SHARD_SUFFIXES
+    fan_out: int = FAN_OUT
+
+    @property
+    def n_first_shards(self) -> int:
+        return min(self.n_shards, self.fan_out)
+
+    def key_bytes(self, level: int) -> int:
+        """The length of the minimizers. More shards need more distinct ones, and so longer ones."""
+        n_planned = max(1, math.ceil(math.log(self.n_shards, self.fan_out)))
+        usual = min(self.depth, 8 + 4 * n_planned)
+        return usual + (self.depth - usual) * min(2, max(0, level + 1 - n_planned)) // 2
+
+    def share(self, level: int) -> int:
+        """The suffixes meant for one task. Longer keys give shorter runs, so fewer of them fit."""
+        first, own = (self.depth - self.key_bytes(at) + 2 for at in (0, level))
+        return max(2, self.shard_suffixes * own // first)
+
+    def deal_block(self, block: pa.Table, sweep: range) -> list[dict]:
+        """A block's receipt, and its packets for the first shards that are in the sweep."""
+        texts = Texts.of(pc.if_else(block["doc_id"].is_valid(), block["text"], None))
+        owners, starts, counts, keys = cut_into_runs(texts, self.depth, self.key_bytes(0))
+        keys, n_parts = mix(keys), self.n_first_shards
+        due = np.flatnonzero((keys % n_parts >= sweep.start) & (keys % n_parts < sweep.stop))
+        owners, starts, counts = owners[due], starts[due], counts[due]
+        places = starts + (Texts.of(block["text"]).offsets - texts.offsets)[owners]
+        doc_ids = block["doc_id"].fill_null(0).to_numpy()[owners]
+        return self._deal(texts, starts, counts, doc_ids, places, keys[due], n_parts)
+
+    def deal_again(self, packets: list[dict], level: int, n_parts: int) -> list[dict]:
+        """A team's receipt, and its packets for the parts of the shard that it got `packets` of."""
+        runs = Runs.unpacked(packet["runs"] for packet in packets)
+        texts = Texts.of(runs.texts)
+        owners, starts, counts, keys = cut_into_runs(texts, self.depth, self.key_bytes(level))
+        places = MASK_BITS * owners + starts - texts.offsets[owners]
+        doc_ids = runs.doc_ids[owners]
+        dealt = self._deal(texts, starts, counts, doc_ids, places, mix(keys, level), n_parts)
+        dealt[0]["receipt"] += (pack([x[name] for x in packets]) for name in ("team", "n_runs"))
+        return dealt
+
+    def _deal(
+        self,
+        texts: Texts,
+        starts: np.ndarray,
+        counts: np.ndarray,
+        doc_ids: np.ndarray,
+        places: np.ndarray,
+        keys: np.ndarray,
+        n_parts: int,
+    ) -> list[dict]:
+        """Send one copy of each run to the part of its key; the receipt knows runs by `places`."""
+        parts = (keys % n_parts).astype(np.min_scalar_type(n_parts))
+        order = np.argsort(parts, kind="stable")
+        pieces = texts.pieces(starts[order], counts[order] + self.depth - 1)
+        runs = Runs(pieces, doc_ids[order], top_bits(keys[order], LANE_BITS))
+        distinct, firsts, sorted_originals = runs.merged()
+        originals, sent = np.empty_like(order), order[firsts]
+        originals[order] = sorted_originals
+        bounds = [*np.flatnonzero(run_starts(parts[sent])), len(sent)]
+        slices = [slice(start, stop) for start, stop in pairwise(bounds)]
+        packets = (
+            {
+                "part": int(parts[sent[part.start]]),
+                "n_runs": len(sent[part]),
+                "n_suffixes": counts[sent[part]].sum(),
+                "runs": packet,
             }
-
-    def with_hot_shards_split(self, blocks: TextBlocks) -> "_Sharding":
-        """Estimate the shards' sizes from some blocks. This steers the load, never the result."""
-        n_counted = math.ceil(blocks.n_blocks / CENSUS_SHARE)
-
-        def count(_: int, block: pa.Table) -> pa.Table:
-            runs = self.runs(block)
-            shards, starts = np.unique(runs.shards.astype(np.int64), return_index=True)
-            return pa.table({"shard": shards, "n": np.add.reduceat(runs.counts, starts)})
-
-        loads = F.ceil(F.sum("n") * (blocks.n_blocks / n_counted / self.max_load))
-        hottest = (
-            replace(blocks, rows=blocks.rows.where(F.col("block") < n_counted))
-            .visit(count, "shard long, n long")
-            .groupBy("shard")
-            .agg(loads.alias("parts"))
-            .where("parts > 1")
-            .orderBy(F.desc("parts"), "shard")
+            for part, packet in zip(slices, distinct.packed(slices), strict=True)
         )
-        return replace(self, parts=dict(hottest.take(MAX_SPLIT_SHARDS)))
-
-    def findings(self, shard: int | None, packets: Iterable[dict]) -> Iterator[pa.Table]:
-        """Sort one shard, or one part of it, in loads of about `max_load` suffixes at most."""
-        if shard is None:
-            yield settled_findings({p["block"]: unpack_ascending(p["places"]) for p in packets})
-            return
-        whole, load, size = shard not in self.parts, [], 0
-        for packet in packets:
-            if size >= self.max_load:
-                yield from _sort_load(load, self.depth, whole=False)
-                whole, load, size = False, [], 0
-            load.append(packet)
-            size += packet["n_suffixes"]
-        yield from _sort_load(load, self.depth, whole)
-
-
-def _sort_load(packets: list[dict], depth: int, whole: bool) -> Iterator[pa.Table]:
-    """Settle the repeats among these suffixes. Unless the shard is `whole`, others stay open."""
-    data = np.frombuffer(b"".join(zstandard.decompress(p["text"]) for p in packets), np.uint8)
-    counts = [unpack(packet["counts"]) for packet in packets]
-    blocks = np.repeat([packet["block"] for packet in packets], [len(part) for part in counts])
-    counts = np.concatenate(counts)
-    places, doc_ids = (
-        np.concatenate([unpack_ascending(packet[name]) for packet in packets])
-        for name in ("places", "doc_ids")
-    )
-    lengths = counts + depth - 1
-    run_at = np.repeat(np.arange(len(counts), dtype=np.int32), lengths)
-    stretches = np.stack([counts, lengths - counts], 1).ravel()
-    wanted = np.repeat(np.tile([True, False], len(counts)), stretches)
-
-    repeated = np.zeros(len(data), bool)
-    for suffixes, first in SuffixSorter(data, wanted, depth).buckets():
-        tied = in_ties(first)
-        suffixes, first = suffixes[tied], first[tied]
-        owners = doc_ids[run_at[suffixes]]
-        earliest = np.minimum.reduceat(owners, np.flatnonzero(first))
-        repeated[suffixes] = owners > earliest[np.cumsum(first) - 1]
-
-    to_place = places - offsets_of(lengths)[:-1]
-    found = np.flatnonzero(repeated)
-    homes, found = blocks[run_at[found]], found + to_place[run_at[found]]
-    bounds = pairwise([*np.flatnonzero(run_starts(homes)), len(homes)])
-    yield settled_findings({int(homes[start]): found[start:stop] for start, stop in bounds})
-    if not whole:
-        others, contents = np.flatnonzero(wanted & ~repeated), sliding_window_view(data, depth)
-        for some in np.array_split(others, len(others) // _CACHED_BYTES + 1):
-            runs = run_at[some]
-            yield open_findings(blocks[runs], contents[some], doc_ids[runs], some + to_place[runs])
-
-
-def _sweep(blocks: TextBlocks, sharding: _Sharding) -> DataFrame:
-    schema = arrow_schema(_PACKETS)
+        return [{"receipt": [pack_ascending(places), pack(counts), pack(originals + 1)]}, *packets]
+
+
+def _redeem(receipt: list[bytes], answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places and masks of those of a dealer's runs that hold a repeat."""
+    packets = answers.sort_by("part")["masks"].to_pylist() if answers.num_rows else []
+    sent = np.concatenate([np.zeros(0, np.int64), *map(unpack, packets)])
+    masks = masks_of_copies(sent, unpack(receipt[2]) - 1, unpack(receipt[1]))
+    return unpack_ascending(receipt[0])[masks != 0], masks[masks != 0]
+
+
+def _repeating_places(places: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    runs, offsets = set_bits(masks)
+    return places[runs] + offsets
+
+
+def _answers_to(
+    origin: str, part: int, teams: np.ndarray, n_runs: np.ndarray, masks: np.ndarray
+) -> pa.Table:
+    """One answer per packet of a shard, from the masks of all their runs."""
+    pieces = [pack(masks[start:stop]) for start, stop in pairwise(offsets_of(n_runs))]
+    names = {"origin": [origin] * len(teams), "team": teams, "part": [part] * len(teams)}
+    return pa.table(names | {"masks": pieces})
+
+
+def _with_receipts(dealt: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
+    receipts = dealt.where("part IS NULL").select(*_SENDER, "receipt").toDF("of", "by", "receipt")
+    return receipts.groupBy("of", "by").cogroup(answers.groupBy(*_SENDER))
+
+
+def _answers(dealt: DataFrame, dealing: Dealing, level: int, folder: str) -> DataFrame:
+    """An answer to every packet dealt at this level, by sorting its shard or dealing it again."""
+    schema = arrow_schema(_DEALT)
+
+    def sort(key, packets):
+        masks = Runs.unpacked(packets["runs"].to_pylist()).sorted_masks(dealing.depth)
+        senders = (packets[name].to_numpy() for name in ("team", "n_runs"))
+        return _answers_to(key[0].as_py(), key[1].as_py(), *senders, masks)
+
+    def deal_again(key, packets):
+        origin, part, team, n_teams = (value.as_py() for value in key)
+        rows = dealing.deal_again(packets.to_pylist(), level + 1, min(n_teams, dealing.fan_out))
+        sender = {"origin": f"{origin}/{part}", "team": team}
+        return pa.Table.from_pylist([sender | row for row in rows], schema)
+
+    def hand_back(key, receipts, answers):
+        (receipt,), (origin, _, part) = receipts["receipt"].to_pylist(), str(key[0]).rpartition("/")
+        teams, n_runs = map(unpack, receipt[3:])
+        masks = masks_with(_repeating_places(*_redeem(receipt, answers)), n_runs.sum())
+        return _answers_to(origin, int(part), teams, n_runs, masks)
+
+    packets, size = dealt.where("part IS NOT NULL").drop("receipt"), F.sum("n_suffixes")
+    n_teams = F.when(size > 2 * dealing.share(level), F.ceil(size / dealing.share(level + 1)))
+    overfull = materialize(packets.groupBy(*_SHARD).agg(n_teams.alias("n_teams")).dropna(), folder)
+    if overfull.isEmpty():
+        return packets.groupBy(*_SHARD).applyInArrow(sort, _ANSWERS)
+    sized = salted_join(packets, overfull, _SHARD, salt_by("team", dealing.fan_out), "left")
+    teams = sized.where("n_teams IS NOT NULL").withColumn("next_team", F.expr("team % n_teams"))
+    onward = teams.groupBy(*_SHARD, "next_team", "n_teams").applyInArrow(deal_again, _DEALT)
+    onward = materialize_and_release(onward, folder)
+    returned = _with_receipts(onward, _answers(onward, dealing, level + 1, folder))
+    settled = sized.where("n_teams IS NULL").groupBy(*_SHARD).applyInArrow(sort, _ANSWERS)
+    return settled.union(returned.applyInArrow(hand_back, _ANSWERS))
+
+
+def _sweep(blocks: TextBlocks, dealing: Dealing, sweep: range) -> DataFrame:
+    """For each block, the runs of this sweep that hold a repeat."""
+    schema = arrow_schema(_DEALT)
 
     def deal(number: int, block: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(sharding.packets(number, block)), schema)
+        rows = dealing.deal_block(block, sweep)
+        return pa.Table.from_pylist([{"origin": "", "team": number} | x for x in rows], schema)
 
-    def sort(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        packets = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for table in sharding.findings(key[0].as_py(), packets):
-            yield from table.to_batches()
+    def redeem(key, receipts, answers):
+        places, masks = _redeem(receipts["receipt"][0].as_py(), answers)
+        found = {"block": key[1].as_py(), "places": pack_ascending(places), "masks": pack(masks)}
+        return pa.Table.from_pylist([found])
 
-    shards = blocks.visit(deal, _PACKETS).groupBy("shard", "part")
-    return materialize_and_release(shards.applyInArrow(sort, FINDINGS))
+    with short_lived_folder(blocks.rows.sparkSession) as folder:
+        dealt = materialize_and_release(blocks.visit(deal, _DEALT), folder)
+        answered = _with_receipts(dealt, _answers(dealt, dealing, 0, folder))
+        return materialize_and_release(answered.applyInArrow(redeem, _FOUND))
 
 
-def _cut(block: pa.Table, places: np.ndarray, depth: int) -> list:
+def _cut(block: pa.Table, found: pa.Table, depth: int) -> list:
     texts = Texts.of(block["text"])
+    sweeps = ((unpack_ascending(x["places"]), unpack(x["masks"])) for x in found.to_pylist())
+    places = np.sort(np.concatenate([_repeating_places(*x) for x in sweeps]), kind="stable")
     spans = spans_by_document(places, texts.offsets, depth)
     kept = list(map(without_spans, texts.to_arrow().to_pylist(), spans))
     n_removed = [sum(stop - start for start, stop in removed) for removed in spans]
@@ -236,6 +238,7 @@ def remove_repeated_bytes(
     block_bytes: int = BLOCK_BYTES,
     shard_suffixes: int = SHARD_SUFFIXES,
     n_sweeps: int = N_SWEEPS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` bytes that a smaller `doc_id` has too.
 
@@ -244,18 +247,16 @@ def remove_repeated_bytes(
     cross documents and are all judged on the input. Repeats within one id, also across repeated
     rows, remove nothing. A row without an id neither loses bytes nor makes others lose any.
 
-    Bytes are compared as they are, never by hash. A shard holds `shard_suffixes` suffixes on
-    average. One with over twice as many is sorted in pieces, whose first occurrences Spark groups.
+    Bytes are compared as they are, never by hash. A task sorts about `shard_suffixes` suffixes,
+    and never over twice as many. The other options, too, change the cost and never the result.
     """
     if min_bytes <= PERIOD:
         raise ValueError(f"min_bytes must exceed the period of the difference cover, {PERIOD}")
+    if fan_out < 2:
+        raise ValueError("a shard must be dealt into two parts at least")
     blocks = TextBlocks.of(docs, block_bytes)
     n_shards = share_count(docs, blocks.n_bytes, shard_suffixes)
-    sharding = _Sharding(min_bytes, n_shards, 2 * shard_suffixes, range(n_shards))
-    sharding = sharding.with_hot_shards_split(blocks)
-    bounds = sorted({n_shards * sweep // n_sweeps for sweep in range(n_sweeps + 1)})
-    sweeps = (replace(sharding, in_sweep=range(*shards)) for shards in pairwise(bounds))
-    findings = stack(_sweep(blocks, sweep) for sweep in sweeps)
-    return cut_repeats(
-        docs, blocks, findings, lambda block, places: _cut(block, places, min_bytes), _RESULT
-    )
+    dealing = Dealing(min_bytes, n_shards, shard_suffixes, fan_out)
+    bounds = sorted({dealing.n_first_shards * sweep // n_sweeps for sweep in range(n_sweeps + 1)})
+    found = stack(_sweep(blocks, dealing, range(*shards)) for shards in pairwise(bounds))
+    return cut_repeats(docs, blocks, found, lambda *tables: _cut(*tables, min_bytes), _RESULT)

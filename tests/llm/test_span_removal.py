@@ -7,11 +7,14 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from gridprep.llm import jobs
-from gridprep.llm.blocks import TextBlocks
+from gridprep.llm import jobs, suffix_dedup
+from gridprep.llm.arrays import window_hashes
+from gridprep.llm.blocks import FAN_OUT, TextBlocks
 from gridprep.llm.count_min import CountMin
+from gridprep.llm.frames import materialize_and_release
 from gridprep.llm.substring_dedup import remove_repeated_passages
 from gridprep.llm.suffix_dedup import remove_repeated_bytes
 from gridprep.llm.suffix_sort import COVER, PERIOD, SuffixSorter
@@ -46,8 +49,13 @@ def brute_force(rows, split, width):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 3000, "window_words": 3}, {"block_bytes": 9000, "sketch": CountMin(4, 2)}],
-    ids=["default", "many blocks", "overfull sketch"],
+    [
+        {},
+        {"block_bytes": 3000, "window_words": 3},
+        {"block_bytes": 9000, "sketch": CountMin(4, 2)},
+        {"block_bytes": 5000, "sketch": CountMin(18, 2, fan_out=4, max_slice_bits=13)},
+    ],
+    ids=["default", "many blocks", "overfull sketch", "three levels"],
 )
 def test_passages_match_brute_force(cluster_like, options):
     rows = corpus_with_repeats()
@@ -79,12 +87,20 @@ def test_kept_text_keeps_its_layout(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 5000, "shard_suffixes": 400}, {"min_bytes": 17, "block_bytes": 20000}],
-    ids=["default", "overfull shards", "shortest match"],
+    [
+        {},
+        {"block_bytes": 5000, "shard_suffixes": 400},
+        {"min_bytes": 17, "block_bytes": 20000},
+        {"min_bytes": 130, "block_bytes": 9000, "shard_suffixes": 4000, "fan_out": 3, "n_sweeps": 1},
+    ],
+    ids=["default", "overfull shards", "shortest match", "several levels"],
 )
 def test_bytes_match_brute_force(cluster_like, options):
-    rows = corpus_with_repeats()
-    result = remove_repeated_bytes(documents(cluster_like, rows), **options).collect()
+    assert_bytes_match(cluster_like, corpus_with_repeats(), **options)
+
+
+def assert_bytes_match(spark, rows, **options):
+    result = remove_repeated_bytes(documents(spark, rows), **options).collect()
     found = Counter(
         (row.doc_id, row.text, row.n_bytes, row.n_removed, len(row.spans), bytes(row.kept_bytes))
         for row in result
@@ -97,6 +113,37 @@ def test_bytes_match_brute_force(cluster_like, options):
     )
 
 
+def test_a_very_common_line_is_split_by_content_and_sends_no_row_per_suffix(spark, monkeypatch):
+    line, written = prose("line", 12), []
+    rows = [(at, f"{prose(at, 4)}\n{line}\n{prose(-at - 0.5, 4)}") for at in range(3000)]
+
+    def counted(table, *folder):
+        table = materialize_and_release(table, *folder)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(suffix_dedup, "materialize_and_release", counted)
+    assert_bytes_match(spark, rows, block_bytes=100_000, shard_suffixes=10_000, n_sweeps=1)
+    assert len(written) > 2
+    assert sum(written) < sum(len(text.encode()) - 49 for _, text in rows) / 20
+
+
+def test_a_block_sends_few_packets_of_the_usual_size_in_a_corpus_of_100_terabytes(data_dir):
+    block = pq.read_table(data_dir / "sf0.1/documents.parquet", columns=["doc_id", "text"])[:1600]
+    items = window_hashes(Words.of(block["text"]).hashes(), 50)
+
+    def sent(n_bytes):
+        dealing = suffix_dedup.Dealing(50, n_bytes // suffix_dedup.SHARD_SUFFIXES)
+        _, *packets = dealing.deal_block(block, range(dealing.n_first_shards))
+        parts = CountMin(n_bytes.bit_length() + 1, 2).parts_of(0, items)
+        assert max(len(packets), len(parts)) <= FAN_OUT
+        return sum(len(piece) for packet in packets for piece in packet["runs"]), parts.nbytes
+
+    (near_runs, _), (far_runs, far_cells) = sent(5 * 10**8), sent(10**14)
+    assert far_runs < 1.3 * near_runs
+    assert far_cells < 8 * len(items)
+
+
 def test_a_match_needs_fifty_bytes_of_one_document(spark):
     text = "".join(random.Random(0).choices("abcdefgh", k=50))
     rows = [(1, text[:25]), (2, text[25:]), (3, text), (4, text[:49] + "!"), (5, f"<{text}{text}>")]
@@ -145,11 +192,14 @@ def test_buckets_form_the_suffix_array(depth):
     assert list(first) == [one != other for one, other in pairwise([None, *prefixes])]
 
 
-@pytest.mark.parametrize(("width_bits", "least_exact"), [(6, 0), (20, 0.99)])
-def test_the_merged_sketch_never_counts_too_low(spark, width_bits, least_exact):
+@pytest.mark.parametrize(
+    ("sketch", "least_exact"),
+    [(CountMin(6, 300), 0), (CountMin(20, 300), 0.99), (CountMin(20, 300, fan_out=2), 0.99)],
+)
+def test_the_merged_sketch_never_counts_too_low(spark, sketch, least_exact):
     rows = [(at, prose(at, 200)) for at in range(30)]
     truth = Counter(word for _, text in rows for word in text.encode().split())
-    blocks, sketch = TextBlocks.of(documents(spark, rows), 4000), CountMin(width_bits, ceiling=300)
+    blocks = TextBlocks.of(documents(spark, rows), 4000)
 
     def report(_, block, counters):
         words = Words.of(block["text"])
