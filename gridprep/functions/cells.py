@@ -10,27 +10,49 @@ from pyspark.sql import functions as F
 from gridprep.functions.numbers import finite
 
 # Quantifiers are possessive, so matching takes linear time and no stack on lines of any length.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{0}]*+)'
+_WELL_QUOTED = rf"\A{_CELL}(?:{{0}}{_CELL})*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def split_cells(line: Column) -> Column:
-    """The unquoted cells of a line, or null if the line is misquoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
-    unquoted = F.transform(quoted, _unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), unquoted)
+def is_well_quoted(line: Column, separator: str = ",") -> Column:
+    """Whether each cell has no quote, or is wholly enclosed in quotes with inner ones doubled."""
+    return line.rlike(_WELL_QUOTED.format(separator))
+
+
+def split_cells(line: Column, separator: str = ",") -> Column:
+    """The unquoted cells between commas, semicolons or tabs, or null if the line is misquoted."""
+    cell = F.lit(f"{separator}({_CELL.format(separator)})")
+    unquoted = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), line), cell), _unquote)
+    plain = F.when(~line.contains('"'), F.split(line, separator))
+    return plain.when(is_well_quoted(line, separator), unquoted)
+
+
+def join_cells(cells: Column) -> Column:
+    """The line, with commas and never empty, that `split_cells` turns into these cells."""
+
+    def quote(cell: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        needs_quotes = cell.contains('"') | cell.contains(",") | (cell == "")
+        return F.when(needs_quotes, enclosed).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quote), ",")
 
 
 def _unquote(cell: Column) -> Column:
     return F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
+def without_mark(line: Column) -> Column:
+    """A file's first line without its byte-order mark."""
+    return F.regexp_replace(line, _BYTE_ORDER_MARK, "")
+
+
 def header_labels(line: Column) -> Column:
     """The labels of a header line; none if the line is null, empty or misquoted."""
-    text = F.regexp_replace(line, _BYTE_ORDER_MARK, "")
+    text = without_mark(line)
     return F.coalesce(F.when(text != "", split_cells(text)), F.array())
 
 

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridprep.catalog import Catalog, Field, Resource
-from gridprep.deliveries.records import LINES_PER_TASK
 from gridprep.deliveries.typed import strictly_typed
 from gridprep.functions.cells import is_blank
 from gridprep.functions.numbers import finite, whole
 from gridprep.operators.axes import listed, stack
-from gridprep.operators.skew import join_by_stretch
 from gridprep.sources.files import Location
-from gridprep.sources.lines import empty_files, numbered_by_file, numbered_by_split, scan_text
-from gridprep.workspace import concurrently, materialize
+from gridprep.sources.lines import numbered_by_file, splits_of
+from gridprep.sources.quoting import scan_records
+from gridprep.sources.splits import TEXT_SCHEMA, scan_text
+from gridprep.workspace import concurrently
 
 DESCRIPTOR = "datapackage.json"
 
-_TEXT = "file string, split long, received_at timestamp, line string, path string"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -58,36 +57,39 @@ class CsvPackage:
             raise ValueError(f"the path of resource {name!r} leaves the package: {path}")
         return self.root / path
 
-    def _text(self, names: Sequence[str] | None) -> DataFrame:
-        """`scan_text` of those resources (default: all) that are present, with their `path`."""
+    def _present(self, names: Sequence[str] | None) -> Catalog:
         resources = self.catalog if names is None else self.catalog.only(*names)
-        places = {r: place for r in resources if (place := self.location(r.name)).exists()}
-        if not places:
-            return listed(self.spark, [], _TEXT)
-        scans = [
-            scan_text(self.spark, [place.uri], r.encoding).withColumn("path", F.lit(r.path))
-            for r, place in places.items()
-        ]
-        below = F.concat("file", F.lit("/")).contains
-        owners = (F.when(below(f"{x.absolute_path()}/"), r.path) for r, x in places.items())
-        empty = empty_files(self.spark, [place.uri for place in places.values()])
-        return stack([*scans, empty.withColumn("path", F.coalesce(*owners))])
+        return Catalog(resource for resource in resources if self.location(resource.name).exists())
 
     def split_lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The lines `numbered_by_split`, at one scan. `line_no` is 1 just for headers."""
-        lines = numbered_by_split(self._text(names))
+        """`scan_text` of those resources (default: all) that are present.
+
+        `line_no` is 1 just for headers. Only text can hold a line break, so only resources with a
+        field of text are searched for records of several lines.
+        """
+        kinds = self._present(names).grouped(lambda r: (r.encoding, _has_text(r)))
+        scans = [
+            (scan_records if has_text else scan_text)(
+                self.spark, [self.location(name).uri for name in alike.names], encoding
+            )
+            for (encoding, has_text), alike in kinds.items()
+        ]
+        lines = stack(scans or [listed(self.spark, [], TEXT_SCHEMA)])
         return lines.withColumn("line_no", F.expr("row + if(split > 0, 1, 0)"))
 
+    def declared_path(self) -> Column:
+        """The path of the resource that a `file` belongs to. It is too costly for every line."""
+        below = F.concat("file", F.lit("/")).contains
+        places = ((self.location(r.name).absolute_path(), r.path) for r in self.catalog)
+        owners = (F.when(below(f"{place}/"), path) for place, path in places)
+        return F.coalesce(*owners, F.lit(None).cast("string"))
+
     def lines(self, names: Sequence[str] | None = None, after_id: int = 0) -> DataFrame:
         """The resources as delivered lines. Each one's files get the ids after `after_id`."""
-        lines = numbered_by_file(self._text(names))
-        number = F.row_number().over(Window.partitionBy("path").orderBy("file")).cast("long")
-        files = lines.groupBy("path", "file").agg(
-            F.max("line_no").alias("last"), (number + after_id).alias("delivery_id")
-        )
-        numbered = join_by_stretch(
-            lines, materialize(files), ["path", "file"], "line_no", "last", LINES_PER_TASK
-        )
+        text = self.split_lines(names)
+        number = F.dense_rank().over(Window.partitionBy("path").orderBy("file")).cast("long")
+        splits = splits_of(text).withColumn("path", self.declared_path())
+        numbered = numbered_by_file(text, splits.withColumn("delivery_id", number + after_id))
         return numbered.select("delivery_id", "path", "line_no", "line", "received_at")
 
     def read(self, name: str) -> DataFrame:
@@ -96,7 +98,8 @@ class CsvPackage:
             raise FileNotFoundError(f"resource {name!r} has no file at {self.location(name).uri}")
         offset = F.expr("if(split > 0, ' after byte ' || split, '')")
         where = F.format_string("line %s%s of %s", "row", offset, "file")
-        return strictly_typed(self.split_lines([name]), self.catalog[name], where)
+        lines = self.split_lines([name]).withColumn("path", F.lit(self.catalog[name].path))
+        return strictly_typed(lines, self.catalog[name], where)
 
     def scan(self, name: str) -> DataFrame:
         """A resource through Spark's CSV reader: one pass and no shuffle, for files we wrote."""
@@ -107,7 +110,7 @@ class CsvPackage:
             encoding=resource.encoding,
             enforceSchema=False,
             mode="FAILFAST",
-            multiLine=not all(field.is_numeric for field in resource.fields),
+            multiLine=_has_text(resource),
         )
         return labelled.toDF(*resource.columns)
 
@@ -160,6 +163,10 @@ def with_every_cell(rows: DataFrame, resource: Resource) -> DataFrame:
     return rows
 
 
+def _has_text(resource: Resource) -> bool:
+    return not all(field.is_numeric for field in resource.fields)
+
+
 def _as_cell(field: Field, stored_type: str) -> Column:
     """A value that its declared type cannot express is written as an empty cell."""
     value = F.col(field.column)

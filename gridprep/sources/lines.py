@@ -1,87 +1,30 @@
 """Between real text files and the table of delivered lines."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.deliveries import FILE
 from gridprep.functions.numbers import floor_div
 from gridprep.operators.ordering import rows_before
+from gridprep.sources.splits import SPLIT, scan_text
 from gridprep.workspace import materialize
 
-# Encodings in which a line break is the single byte that a split text scan looks for.
-LINE_ENCODINGS = ("utf-8", "us-ascii", "iso-8859-1")
 LINES_PER_PART = 1 << 22
 
 
-def scan_text(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8") -> DataFrame:
-    """The `line`s of the files at or below `paths`, with `file`, `received_at` and their `split`.
-
-    A large file is read in parallel splits, each named by the byte at which it starts.
-    """
-    if encoding.lower() not in LINE_ENCODINGS:
-        raise ValueError(f"the encoding must be one of {LINE_ENCODINGS}, not {encoding!r}")
-    line = F.col("value")
-    if encoding.lower() == "iso-8859-1":
-        line = F.decode(line.cast("binary"), encoding)
-    return spark.read.text(list(paths), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        line.alias("line"),
-    )
-
+def splits_of(text: DataFrame) -> DataFrame:
+    """Each split of `scan_text`, with the number of `lines_before` it in its file."""
+    earlier = F.zeroifnull(F.sum(F.count("*")).over(rows_before(["file"], ["split"])))
+    return text.groupBy(*SPLIT).agg(earlier.alias("lines_before"))
 
-def empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One empty line for each file of no bytes, which `scan_text` lists and then skips.
 
-    No content is read, and the listing stays in the JVM.
-    """
-    scan = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    listing = scan._jdf.inputFiles()
-    files = spark.range(0).selectExpr("'' AS file").limit(0)
-    if len(listing) > scan.count():
-        names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
-        strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-        found = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
-        filled = scan.select(_plain_uri("_metadata.file_path"))
-        # Settled now: a later check that fails on an empty line would be pushed below a lazy join.
-        files = materialize(found.select(_plain_uri("value").alias("file")).subtract(filled))
-    return files.selectExpr("file", "0L AS split", "now() AS received_at", "'' AS line")
-
-
-def _plain_uri(column: str) -> Column:
-    return F.regexp_replace(column, "^([a-z0-9]+):///", "$1:/")
-
-
-def numbered_by_split(text: DataFrame) -> DataFrame:
-    """Add `row`, a line's number in its split of `scan_text`, with no shuffle or second scan."""
-
-    # The lines pass through the counter, so that Spark cannot filter on them before it.
-    @F.arrow_udf("row long, line string")
-    def count_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last_split, n_seen = None, 0
-        for splits, lines in batches:
-            splits, places = splits.to_numpy(), np.arange(len(lines))
-            is_first = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
-            rows = 1 + places - np.maximum.accumulate(np.where(is_first, places, -n_seen))
-            last_split, n_seen = splits[-1], rows[-1]
-            yield pa.StructArray.from_arrays([rows, lines], ["row", "line"])
-
-    counted = count_lines.asNondeterministic()(F.xxhash64("file", "split"), "line")
-    return text.withColumn("line", counted).select(*text.drop("line").columns, "line.*")
-
-
-def numbered_by_file(text: DataFrame) -> DataFrame:
-    """Replace `split` by `line_no`. The text is copied once, to be read repeatedly."""
-    copy = materialize(text.withColumn("row", F.monotonically_increasing_id()))
-    earlier = F.zeroifnull(F.sum(F.count("*")).over(rows_before(["file"], ["split"])))
-    splits = copy.groupBy("file", "split").agg((earlier + 1 - F.min("row")).alias("shift"))
-    numbered = copy.join(splits, ["file", "split"]).withColumn("line_no", F.expr("row + shift"))
-    return numbered.drop("split", "row", "shift")
+def numbered_by_file(text: DataFrame, splits: DataFrame | None = None) -> DataFrame:
+    """Replace `split` and `row` by `line_no`, and add any further columns of `splits_of` it."""
+    placed = text.join(materialize(splits_of(text) if splits is None else splits), SPLIT)
+    numbered = placed.withColumn("line_no", F.expr("lines_before + row"))
+    return numbered.drop("split", "row", "lines_before")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8") -> DataFrame:
@@ -89,7 +32,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8
 
     A file of no bytes gives one empty line, so that its missing header does not go unnoticed.
     """
-    return numbered_by_file(scan_text(spark, paths, encoding).union(empty_files(spark, paths)))
+    return numbered_by_file(scan_text(spark, paths, encoding))
 
 
 def read_deliveries(
@@ -97,7 +40,7 @@ def read_deliveries(
 ) -> DataFrame:
     """The delivered lines of files laid out as `<folder>/<delivery_id>/<file name>`.
 
-    The `known` files (delivery_id, path) are left out before their text is copied.
+    The `known` files (delivery_id, path) are left out, and the text of the others is copied once.
     """
     steps = F.split("file", "/")
     misplaced = F.raise_error(F.concat(F.lit("not in a numbered delivery folder: "), "file"))
@@ -105,11 +48,10 @@ def read_deliveries(
         "delivery_id": F.coalesce(F.element_at(steps, -2).try_cast("long"), misplaced),
         "path": F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B"))),
     }
-    text = scan_text(spark, [folder], encoding).union(empty_files(spark, [folder]))
-    text = text.withColumns(identity)
+    text = scan_text(spark, [folder], encoding).withColumns(identity)
     if known is not None:
         text = text.join(known.select(*FILE), FILE, "left_anti")
-    return numbered_by_file(text).select(*FILE, "line_no", "line", "received_at")
+    return numbered_by_file(materialize(text)).select(*FILE, "line_no", "line", "received_at")
 
 
 def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

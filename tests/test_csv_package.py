@@ -1,6 +1,8 @@
 """Real CSV files in and out. The malformed files here are made up for the tests."""
 
+import csv
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from gridprep.model import inputs
 from gridprep.plans.packages import jobs
 from gridprep.sources.csv_package import CsvPackage
 from gridprep.sources.lines import read_deliveries, read_lines, write_csv_files
+from gridprep.sources.quoting import scan_records
 from tests.support import assert_same_rows, delivered, file_lines, frame, plan_of, rows_of, run_sql
 
 
@@ -65,10 +68,54 @@ def test_a_strict_read_of_a_split_file_is_one_scan(spark, tmp_path):
     table = package_with(session, tmp_path, text).read("baseload")
     assert rows_of(table.where("hour > 0"), "hour") == [(hour,) for hour in range(1, 600)]
     assert (plan_of(table).count("FileScan"), "Exchange" in plan_of(table)) == (1, False)
+    assert "Python" not in plan_of(table)
     with pytest.raises(Exception, match=r"malformed record in line \d+ after byte 4000"):
         package_with(session, tmp_path, text + "region,hour,Load").read("baseload").count()
 
 
+def test_every_file_of_a_folder_has_its_own_header_and_small_ones_share_tasks(spark, tmp_path):
+    (folder := tmp_path / "T.csv").mkdir()
+    for at in range(30):
+        (folder / f"{at}.csv").write_text(f"a,b\na,b\n{at},x")
+    package = CsvPackage(spark, tmp_path, Catalog([declare("T.csv", "a:string b:string")]))
+    table = package.read("t")
+    assert rows_of(table) == sorted([("a", "b")] * 30 + [(str(at), "x") for at in range(30)])
+    assert table.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert table.sparkSession is spark
+    (folder / "17.csv").write_text("17,x\na,b")
+    with pytest.raises(Exception, match="wrong header in line 1 of .*17.csv"):
+        package.read("t").where("a = '3'").count()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_cells_survive_wherever_a_split_falls(cluster_like, tmp_path, line_end):
+    session, chance = cluster_like.newSession(), random.Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "397")
+    pieces = ["\n", "\r\n", "\r", '"', ",", "é", "Name,Note,Value", "1,2,3", " "]
+    texts = ["x" + "".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(300)]
+    texts[100:160] = ["plain"] * 59 + ["over,several,9\nsplits,too,8\n" * 50]
+    rows = [(*texts[at : at + 2], at) for at in range(0, 300, 2)]
+    with (tmp_path / "T.csv").open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("Name", "Note", "Value"), *rows])
+    catalog = Catalog([declare("T.csv", "Name:string Note:string Value")])
+    package = CsvPackage(session, tmp_path, catalog)
+    assert rows_of(package.read("t")) == sorted(rows)
+    assert rows_of(validation_report(package.lines(), catalog), "n_rows", "valid") == [(150, True)]
+
+
+def test_stray_quotes_and_endless_records_join_nothing(spark, tmp_path):
+    lines = ['"a', 'b",1', 'stray"', "c,2", 'quote"s', '"too', *["long"] * 9, 'end",3', '"open', "d,4"]
+    (tmp_path / "T.csv").write_text("\n".join(lines))
+    found = scan_records(spark, [str(tmp_path)], max_record_bytes=500)
+    assert rows_of(found, "row", "line") == list(enumerate(['"a\nb",1', "", *lines[2:]], 1))
+
+
+def test_a_quote_that_is_never_closed_fails_a_strict_read(spark, tmp_path):
+    (tmp_path / "T.csv").write_text('a,b\n"x\ny",1\n"z,2\nw,3')
+    with pytest.raises(Exception, match="malformed record in line 4"):
+        CsvPackage(spark, tmp_path, Catalog([declare("T.csv", "a:string b")])).read("t").count()
+
+
 @pytest.mark.parametrize("name", ["type", "scheme", "format", "mediatype"])
 def test_another_kind_of_resource_is_refused(name):
     (entry,) = MODEL_CATALOG.only("baseload").to_descriptor()["resources"]
@@ -109,6 +156,8 @@ def test_published_values_read_back_exactly(spark, tmp_path, compression):
         ("#ü\\", -1.0, 5e-324),
         ('"', 0.0, 1.7e308),
         ("\t", 1.0, -1.0),
+        ("two\nlines", 2.0, 2.0),
+        ('\n\n"\r\n1,2,3\r', 3.0, 3.0),
     ]
     emptied = [("", 1.5, math.nan), ("  ", math.inf, -math.inf), (None, None, None)]
     rows = frame(spark, "name string, count double, value double", kept + emptied)
