@@ -1,19 +1,29 @@
 """Opening a folder as a package, in whichever form it has."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.catalog import Catalog
-from gridprep.sources.csv_package import CsvPackage
+from gridprep.sources.csv_package import DESCRIPTOR, CsvPackage
+from gridprep.sources.files import Location
 from gridprep.sources.package import Package
 from gridprep.sources.store import Store
 from gridprep.sources.stored import StoredPackage
 
 
+def _delivered_rows(store: Store, name: str) -> DataFrame:
+    if name in store.notes.get("lacking", []):
+        raise FileNotFoundError(f"resource {name!r} was never delivered, or was wholly refused")
+    return store.read(name)
+
+
 def open_package(spark: SparkSession, folder: str, as_declared: bool = False) -> Package:
     """A descriptor with CSV files, a store that was ingested or synced, or a stored package.
 
     CSV files are read strictly. A stored package is taken to hold the model's resources, unless it
-    is opened `as_declared` by its own catalog table.
+    is opened `as_declared` by its own catalog table. Reading a resource that the files or the
+    store lack is an error that names it.
     """
     if CsvPackage.is_at(spark, folder):
         files = CsvPackage.open(spark, folder)
@@ -21,5 +31,12 @@ def open_package(spark: SparkSession, folder: str, as_declared: bool = False) ->
     store = Store(spark, folder)
     if "resources" in store.notes:
         descriptor = {"resources": store.notes["resources"].values()}
-        return Package(spark, Catalog.from_descriptor(descriptor), store.read)
+        return Package(spark, Catalog.from_descriptor(descriptor), partial(_delivered_rows, store))
     return StoredPackage.as_declared(spark, folder) if as_declared else StoredPackage(spark, folder)
+
+
+def descriptor_of(spark: SparkSession, folder: str) -> dict:
+    """All that a package declares, with any properties that its catalog has no use for."""
+    if CsvPackage.is_at(spark, folder):
+        return (Location(spark, folder) / DESCRIPTOR).read_json()
+    return open_package(spark, folder, as_declared=True).catalog.to_descriptor()
