@@ -22,8 +22,11 @@ def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
 
 def _fit(
     loads: np.ndarray, shapes: np.ndarray, shares: np.ndarray, tolerance: float, max_passes: int
-) -> np.ndarray:
-    """Scale `shapes` (end use by hour) to each row of `loads`, where 0 marks a missing hour."""
+) -> tuple[np.ndarray, bool]:
+    """Scale `shapes` (end use by hour) to each row of `loads`, where 0 marks a missing hour.
+
+    Also tells whether all rows have settled.
+    """
     split = (loads > 0)[:, None, :] * shapes
     present = shares * split.any(axis=2)
     targets = present * _ratio(loads.sum(axis=1), present.sum(axis=1))[:, None]
@@ -36,7 +39,7 @@ def _fit(
         unsettled = unsettled[(np.abs(cells.sum(axis=2) - target) > tolerance * target).any(axis=1)]
         if not len(unsettled):
             break
-    return split
+    return split, not len(unsettled)
 
 
 def balance_enduse_load(
@@ -45,11 +48,14 @@ def balance_enduse_load(
     shapes: DataFrame,
     tolerance: float = 1e-9,
     max_passes: int = 200,
+    strict: bool = True,
 ) -> DataFrame:
     """Each region's hourly load by end use, true to the hourly totals and to the yearly shares.
 
     Only positive loads and shares take part. A region is one vector of hours and all regions share
-    the shapes, so the whole fit runs within a task, with no shuffle per pass.
+    the shapes, so the whole fit runs within a task, with no shuffle per pass. A region that is
+    not within `tolerance` after `max_passes` fails the query; unless `strict`, it keeps its
+    last pass instead, which is true to the hourly totals only.
     """
     usable = shapes.where("share > 0").join(base_shares.where("base_year_share > 0"), "enduse_cat")
     cells = sorted(collect_bounded(usable.select("enduse_cat", "hour", "share", "base_year_share")))
@@ -61,7 +67,10 @@ def balance_enduse_load(
         shares[uses[cell.enduse_cat]] = cell.base_year_share
 
     def split_some(loads: np.ndarray) -> np.ndarray:
-        fitted = _fit(np.where(loads > 0, loads, 0), shape_matrix, shares, tolerance, max_passes)
+        positive = np.where(loads > 0, loads, 0)
+        fitted, settled = _fit(positive, shape_matrix, shares, tolerance, max_passes)
+        if strict and not settled:
+            raise ArithmeticError(f"a region's end uses are out of balance after {max_passes} passes")
         return np.where((loads > 0)[:, None, :], fitted, np.nan)[:, shape_matrix > 0]
 
     @F.arrow_udf("array<double>")

@@ -37,12 +37,14 @@ def project_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
     return demand.project_enduse_load(stored.daily("baseload"), *end_uses)
 
 
-def balance_enduse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Split hourly load among end uses so that hourly totals and yearly shares both hold."""
+def balance_enduse_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Split hourly load among end uses so that hourly totals and yearly shares both hold.
+
+    A region whose shares are not met after 200 passes keeps the last one, or fails if `strict`.
+    """
     stored = open_package(spark, folder)
-    return enduse.balance_enduse_load(
-        stored.daily("baseload"), stored.clean("endusebaseshares"), stored.clean("enduseshapes")
-    )
+    shares, shapes = stored.clean("endusebaseshares"), stored.clean("enduseshapes")
+    return enduse.balance_enduse_load(stored.daily("baseload"), shares, shapes, strict=strict)
 
 
 def load_duration(spark: SparkSession, folder: str, top: int | None = None) -> DataFrame:

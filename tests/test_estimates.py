@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 from gridprep.operators.sampling import is_sampled
+from gridprep.model import enduse
+from gridprep.operators.days import pack_days
 from gridprep.plans.demand.jobs import balance_enduse_load
 from gridprep.plans.economics.jobs import approx_price_quantiles
 from gridprep.plans.packages.jobs import SAMPLED_TABLES, sample_package
@@ -93,3 +95,13 @@ def test_end_uses_are_balanced_like_one_region_at_a_time(spark, package):
     np.testing.assert_allclose(loads, expected, rtol=1e-8)
     split, given = (rows.groupby(["region", "hour"])["load"] for rows in (found, cells))
     np.testing.assert_allclose(split.sum(), given.max())
+
+
+def test_shares_that_no_split_can_meet_fail_a_strict_balance(table):
+    days = pack_days(table("baseload", (1, 1, 10), (1, 2, 10)), ["region"], "load")
+    shares = table("endusebaseshares", ("heat", 0.9), ("light", 0.1))
+    shapes = table("enduseshapes", (1, "heat", 1), (2, "light", 1))
+    with pytest.raises(Exception, match="out of balance after 200 passes"):
+        enduse.balance_enduse_load(days, shares, shapes).collect()
+    last_pass = enduse.balance_enduse_load(days, shares, shapes, strict=False)
+    assert rows_of(last_pass, "load") == [(pytest.approx(10),)] * 2
