@@ -139,6 +139,12 @@ def is_readable() -> Column:
     return F.expr("NOT arrays_overlap(defects.error, array('wrong_width', 'type_error'))")
 
 
+def first_defect() -> Column:
+    """What is most wrong with a line `with_defects`, or null: a type error outranks a bad key."""
+    errors = F.col("defects.error")
+    return F.when(F.array_contains(errors, "type_error"), "type_error").otherwise(F.get(errors, 0))
+
+
 def files_of(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per file with its `aggregates`, its `last_line`, and when the whole `arrived_at`."""
     return lines.groupBy(*FILE).agg(
@@ -166,12 +172,8 @@ def judged_records(lines: DataFrame, catalog: Catalog, files: DataFrame | None =
     """
     files = declared_files(lines, catalog) if files is None else files
     records = lines_of(declared(lines, catalog).where(is_record()), files)
-    outcome = f"""
-        CASE WHEN NOT header_ok THEN 'bad_header'
-             WHEN array_contains(defects.error, 'type_error') THEN 'type_error'
-             ELSE coalesce(get(defects.error, 0), '{ACCEPTED}')
-        END AS outcome"""
-    return with_defects(records, catalog).selectExpr("*", outcome)
+    outcome = F.coalesce(F.when(~F.col("header_ok"), "bad_header"), first_defect(), F.lit(ACCEPTED))
+    return with_defects(records, catalog).withColumn("outcome", outcome)
 
 
 def accepted_records(lines: DataFrame, catalog: Catalog) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridprep.deliveries import intake, revisions
+from gridprep.deliveries import intake, recovery, revisions
 from gridprep.deliveries.refresh import refresh_capacity
 from gridprep.model.adequacy import peak_requirement
 from gridprep.model.demand import project_load
@@ -48,6 +48,15 @@ def resume_ingest(
     return intake.file_report(Store(spark, output))
 
 
+def recover_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Recover the records of files that ingest refuses for their name, separator or header."""
+    stored = open_package(spark, folder, as_declared=True)
+    store = open_store(spark, output, "recovery")
+    recovery.recover(store, stored.lines(), stored.catalog)
+    store.commit()
+    return recovery.line_report(store, stored.catalog)
+
+
 def upsert_baseload(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge delivered corrections and new hours into the stored base load, and say what changed."""
     stored = open_package(spark, folder, as_declared=True)
