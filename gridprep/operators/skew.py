@@ -21,6 +21,11 @@ def salt_by(column: Column | str, run: int = 1) -> Column:
     return F.pmod(F.xxhash64(F.call_function("div", value, F.lit(run))), F.lit(SALTS))
 
 
+def hash_salt(*columns: Column | str, n_salts: int = 1024) -> Column:
+    """A repeatable salt from columns of any type."""
+    return F.pmod(F.xxhash64(*columns), F.lit(n_salts))
+
+
 def _is_broadcast_size(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within the session's limit for a broadcast."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
