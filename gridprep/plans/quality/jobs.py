@@ -10,8 +10,9 @@ from gridprep.functions.keys import KEY_SEPARATOR
 from gridprep.model import HOURS, SITE
 from gridprep.operators import keys
 from gridprep.operators.axes import stack
-from gridprep.quality import anomalies, integrity, profiling, rules
-from gridprep.sources.opening import open_package
+from gridprep.plans.outputs import output_folder
+from gridprep.quality import anomalies, discovery, integrity, profiling, rules
+from gridprep.sources.opening import descriptor_of, open_package
 from gridprep.sources.stored import OWN_TABLES
 
 DIMENSIONS = "region region1 tech step year season hour enduse_cat restype".split()
@@ -82,6 +83,14 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def discover_references(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Find which resources refer to which, and write a descriptor with their keys and references."""
+    stored = open_package(spark, folder, as_declared=True)
+    measured = discovery.measure_references(stored.long_tables(stored.catalog), stored.catalog)
+    target = output_folder(spark, output, "references")
+    return discovery.publish_references(measured, descriptor_of(spark, folder), target)
+
+
 def check_coverage(
     spark: SparkSession, folder: str, hours: Sequence[int] | None = HOURS
 ) -> DataFrame:
