@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.llm.frames import computed_once, let
-from gridprep.llm.recognizers import RECOGNIZERS, Recognizer
+from gridprep.llm.recognizers import RECOGNIZERS, Recognizer, skeleton
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -101,8 +101,12 @@ def find_personal_data(
     again. A null or empty text has no span, and a long one takes time in proportion to its length.
     """
     text = F.col("text").cast("string")
-    found = (_recognized(text, recognizer, min_score) for recognizer in recognizers)
-    return computed_once(docs, spans=F.concat(F.array().cast(SPANS), *found))
+
+    def search(outline: Column) -> Column:
+        found = (F.when(outline.rlike(x.hint), _recognized(text, x, min_score)) for x in recognizers)
+        return F.flatten(F.array_compact(F.array(F.array().cast(SPANS), *found)))
+
+    return computed_once(docs, spans=let(skeleton(text), search))
 
 
 def redact(found: DataFrame) -> DataFrame:

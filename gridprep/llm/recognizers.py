@@ -19,6 +19,9 @@ class Recognizer:
 
     A confirmed span starts at `score`. Any of the words in `clues` nearby raises it, and any of
     those in `doubts` lowers it. Spans of a `mandatory` kind are reported whatever their score.
+
+    A text is searched only if its `skeleton` has a match of `hint`, which that of every confirmed
+    span must have. The empty hint fits any text.
     """
 
     kind: str
@@ -28,6 +31,12 @@ class Recognizer:
     clues: str = ""
     doubts: str = ""
     mandatory: bool = False
+    hint: str = ""
+
+
+def skeleton(text: Column) -> Column:
+    """The text with `~` for each run of four or more characters other than digits, `@`, `+`, `:`."""
+    return F.regexp_replace(text, "[^0123456789@+:]{4,}", "~")
 
 
 # The countries of the IBAN registry's European part, by the length of their account numbers.
@@ -55,6 +64,8 @@ _PHONE_WORDS = "phone telephone tel mobile call fax telefon handy téléphone po
 _NETWORK_WORDS = "ip ipv4 ipv6 address host client login adresse dirección"
 _STOCK_WORDS = "order invoice serial tracking isbn sku bestellung rechnung commande facture pedido"
 
+_THIRTEEN_DIGITS = "[0-9](?:[ -]?[0-9]){12}"
+
 
 def _alone(pattern: str, neighbours: str = "0-9A-Za-z") -> str:
     return f"(?<![{neighbours}])(?:{pattern})(?![{neighbours}])"
@@ -83,6 +94,7 @@ MANDATORY = (
         0.8,
         clues="email mail contact kontakt courriel correo contacto",
         mandatory=True,
+        hint="@",
     ),
     Recognizer(
         "ip",
@@ -92,6 +104,7 @@ MANDATORY = (
         clues=_NETWORK_WORDS,
         doubts="version release build section versión",
         mandatory=True,
+        hint=r"\.[0-9]++\.[0-9]",
     ),
     Recognizer(
         "card",
@@ -101,6 +114,7 @@ MANDATORY = (
         clues=_CARD_WORDS,
         doubts=_STOCK_WORDS,
         mandatory=True,
+        hint=_THIRTEEN_DIGITS,
     ),
     Recognizer(
         "phone",
@@ -109,6 +123,7 @@ MANDATORY = (
         _has_digits(8, 15),
         clues=_PHONE_WORDS,
         mandatory=True,
+        hint=r"\+[0-9]",
     ),
 )
 
@@ -120,6 +135,7 @@ RECOGNIZERS = (
         0.8,
         checksums.is_iban,
         clues="iban account bank transfer konto überweisung compte virement cuenta banco",
+        hint="[A-Z~][0-9]{2}",
     ),
     Recognizer(
         "short_card",
@@ -128,6 +144,7 @@ RECOGNIZERS = (
         checksums.passes_luhn,
         clues=_CARD_WORDS,
         doubts=_STOCK_WORDS,
+        hint=_THIRTEEN_DIGITS,
     ),
     Recognizer(
         "local_phone",
@@ -139,6 +156,7 @@ RECOGNIZERS = (
         0.3,
         clues=_PHONE_WORDS,
         doubts=_STOCK_WORDS,
+        hint="[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ ./-]?[0-9]){7}",
     ),
     Recognizer(
         "us_ssn",
@@ -147,6 +165,7 @@ RECOGNIZERS = (
         checksums.is_us_social_security,
         clues="ssn social security taxpayer",
         doubts=_STOCK_WORDS,
+        hint="-[0-9]{2}-[0-9]{4}",
     ),
     Recognizer(
         "fr_nir",
@@ -155,6 +174,7 @@ RECOGNIZERS = (
         checksums.is_french_social_security,
         clues="nir insee sécurité sociale vitale",
         doubts=_STOCK_WORDS,
+        hint=_THIRTEEN_DIGITS,
     ),
     Recognizer(
         "es_dni",
@@ -163,6 +183,7 @@ RECOGNIZERS = (
         checksums.is_spanish_identity,
         clues="dni nie nif identidad",
         doubts=_STOCK_WORDS,
+        hint="[0-9]{7}",
     ),
     Recognizer(
         "ipv6",
@@ -170,6 +191,7 @@ RECOGNIZERS = (
         0.6,
         checksums.is_ipv6,
         clues=_NETWORK_WORDS,
+        hint=":[^:]{0,4}:[^:]{0,4}:",
     ),
     Recognizer(
         "credential",
@@ -178,5 +200,6 @@ RECOGNIZERS = (
         lambda span: span.rlike("[0-9][A-Za-z]++[0-9]"),
         clues="token secret password key bearer passwort kennwort contraseña",
         doubts="commit checksum digest hash md5 sha1 sha256 public",
+        hint="[0-9][A-Za-z~]++[0-9]",
     ),
 )

@@ -4,13 +4,14 @@ import random
 import re
 import time
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from gridprep.llm import checksums, jobs
 from gridprep.llm.personal_data import find_personal_data, redact
-from gridprep.llm.recognizers import MANDATORY, Recognizer
+from gridprep.llm.recognizers import MANDATORY, RECOGNIZERS, Recognizer
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_extra_columns_are_harmless,
@@ -102,6 +103,19 @@ def test_further_kinds_need_their_checksum_and_weak_ones_a_clue(spark):
     assert {x: [(s.kind, x[s.start : s.stop]) for s in spans] for x, spans in found} == expected
 
 
+def test_hints_lose_no_span(spark):
+    chance = random.Random(2)
+    pieces = [*" -.:@aZ", "plain words ", "abcd", "0a1b" * 6, "01 99 00 12 34", "219-09-9999", "::"]
+    pieces += ["GB82WEST12345698765432", "378282246310005", "185057800608491", "X1234567L"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(3000)]
+    texts += ["dead:beef::face:feed", f"{'x' * 20}1abcdefg2"]
+    unhinted = [replace(recognizer, hint="") for recognizer in RECOGNIZERS]
+    expected = spans_of(spark, texts, recognizers=unhinted, min_score=0)
+    assert spans_of(spark, texts, min_score=0) == expected
+    further = {recognizer.kind for recognizer in RECOGNIZERS if not recognizer.mandatory}
+    assert {span.kind for spans in expected for span in spans} >= further
+
+
 def test_context_moves_the_score_but_never_removes_a_mandatory_span(spark):
     texts = ["😀 192.0.2.1", "😀 Host 192.0.2.1", "192.0.2.1 is the version", "host version 192.0.2.1"]
     assert [span.score for (span,) in spans_of(spark, texts)] == [0.6, 0.95, 0.25, 0.6]
