@@ -21,7 +21,7 @@ from gridprep.llm.recognizers import MANDATORY
 from gridprep.llm.substring_dedup import remove_repeated_passages
 from gridprep.llm.suffix_dedup import remove_repeated_bytes
 from gridprep.llm.text import words_of
-from gridprep.llm.url_filter import ALLOW, BLOCK, apply_listed_rules, filter_urls, mine_rules
+from gridprep.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_rules
 from gridprep.llm.whitening import MAX_DIMENSION, Whitening, is_usable
 from gridprep.operators.axes import collect_bounded
 from gridprep.workspace import materialize
@@ -57,16 +57,14 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the listed rules and then by mined ones.
 
-    The examples for mining are the pages that a listed rule decides, and those whose id is in
-    `labels`, which are unwanted if toxic or of low quality.
+    The examples for mining are the pages whose id is in `labels`, and they are unwanted if toxic
+    or of low quality.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     labels = read_table(spark, folder, "labels").selectExpr(
-        "doc_id AS page_id", "toxic = 1 OR quality = 0 AS is_bad"
+        "doc_id AS page_id", "toxic = 1 OR quality = 0 AS unwanted"
     )
-    unwanted = F.coalesce(F.col("verdict") == BLOCK, "is_bad").alias("unwanted")
-    examples = apply_listed_rules(pages, LISTED_URL_RULES).join(labels, "page_id", "left")
-    mined = mine_rules(examples.select("url", unwanted))
+    mined = mine_rules(pages.join(labels, "page_id"))
     return filter_urls(pages, LISTED_URL_RULES, mined).drop("url")
 
 
