@@ -7,6 +7,7 @@ import zstandard
 
 # Odd 64-bit multipliers with well spread bits, from the SplitMix64 generator.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_CACHED_ROWS = 1 << 12
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -84,6 +85,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """`np.add.at` for matrices of doubles, by way of its much faster form for flat arrays."""
+    if totals.shape[1] % 2 == 0:
+        # One complex addition is two real ones at the price of one lookup.
+        totals, rows = totals.view(np.complex128), rows.view(np.complex128)
+    width = totals.shape[1]
+    columns = np.tile(np.arange(width), min(len(places), _CACHED_ROWS))
+    for start in range(0, len(places), _CACHED_ROWS):
+        cells = np.repeat(width * places[start : start + _CACHED_ROWS], width)
+        cells += columns[: len(cells)]
+        np.add.at(totals.reshape(-1), cells, rows[start : start + _CACHED_ROWS].ravel())
+
+
 def covered_spans(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and stops of the maximal runs that windows at these ascending places cover."""
     if not len(starts):

@@ -1,22 +1,55 @@
-"""A hidden Markov model over integer symbols (Rabiner, 1989), for many sequences at once."""
+"""A hidden Markov model over integer symbols (Rabiner, 1989), for many sequences at once.
+
+Sequences advance side by side, so one long sequence would leave most steps nearly empty. It is cut
+into *segments* instead. Each segment is first run from every state, which tells exactly how the
+states at its two ends depend on each other. Chaining these gives what all earlier and all later
+symbols say about a segment's ends, so the results are those of the uncut sequence.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from gridprep.llm.arrays import offsets_of, owners_of, ranges
+from gridprep.llm.arrays import add_rows, offsets_of, owners_of, portions, ranges
+
+SEGMENT_SYMBOLS = 8192
+_BATCH_SYMBOLS = 3 << 19
+# So many probabilities of 1e-35 or more can be multiplied without underflow.
+_STEPS_PER_SCALING = 8
+
+
+class _Batch(NamedTuple):
+    """Some segments from the longest down, their symbols step by step, and each step's slice."""
 
+    members: np.ndarray
+    stream: np.ndarray
+    steps: list[slice]
 
-def _by_step(
-    symbols: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-    """The sequences from the longest down, their symbols step by step, and each step's slice."""
+
+def _batches(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[_Batch]:
     order = np.argsort(-lengths, kind="stable")
-    n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    stream = symbols[offsets_of(lengths)[order][ranges(0, n_running)] + owners_of(n_running)]
-    return order, stream, [slice(*bounds) for bounds in pairwise(offsets_of(n_running).tolist())]
+    for part in portions(lengths[order], _BATCH_SYMBOLS):
+        members = order[part]
+        n_running = len(members) - np.cumsum(np.bincount(lengths[members]))[:-1]
+        stream = symbols[starts[members][ranges(0, n_running)] + owners_of(n_running)]
+        bounds = pairwise(offsets_of(n_running).tolist())
+        yield _Batch(members, stream.astype(np.intp, copy=False), [slice(*x) for x in bounds])
+
+
+class _Segments(NamedTuple):
+    """Per segment: its first state given the symbols before it, and the weight of those after it.
+
+    That weight is by the state that follows the segment, and is all ones if nothing does.
+    """
+
+    sequences: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    entries: np.ndarray
+    exits: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -26,60 +59,85 @@ class HiddenMarkov:
     first: np.ndarray
     moves: np.ndarray
     emissions: np.ndarray
+    segment_symbols: int = SEGMENT_SYMBOLS
+
+    def _forward(self, batch: _Batch, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The forward variables, and each segment's log10 probability and following states."""
+        weights, ahead = self.emissions.take(batch.stream, 0), entries[batch.members]
+        ones, logs = np.ones(len(self.first)), np.zeros(len(ahead))
+
+        def rescale(n_running: int) -> None:
+            scales = ahead[:n_running] @ ones
+            ahead[:n_running] /= scales[:, None]
+            logs[:n_running] += np.log10(scales)
+
+        for number, step in enumerate(batch.steps, 1):
+            joint, expected = weights[step], ahead[: step.stop - step.start]
+            joint *= expected
+            joint.dot(self.moves, out=expected)
+            if number % _STEPS_PER_SCALING == 0:
+                rescale(len(joint))
+        rescale(len(ahead))
+        return weights, logs, ahead
+
+    def _run(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entries: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each segment's log10 probability from its entry, and the states that follow it."""
+        logs, following = np.zeros(len(starts)), np.empty_like(entries)
+        for batch in _batches(symbols, starts, lengths):
+            logs[batch.members], following[batch.members] = self._forward(batch, entries)[1:]
+        return logs, following
+
+    def _segments(self, symbols: np.ndarray, lengths: np.ndarray) -> _Segments:
+        n_states, counts = len(self.first), -(-lengths // self.segment_symbols)
+        sequences, skipped = owners_of(counts), self.segment_symbols * ranges(0, counts)
+        starts = offsets_of(lengths)[sequences] + skipped
+        sizes = np.minimum(lengths[sequences] - skipped, self.segment_symbols)
+        entries, exits = np.tile(self.first, (len(sizes), 1)), np.ones((len(sizes), n_states))
 
-    @classmethod
-    def near(cls, unigram: np.ndarray, n_states: int, seed: int = 0) -> "HiddenMarkov":
-        """A starting point: lasting states, whose emissions scatter around `unigram`."""
-        noise = np.random.default_rng(seed).lognormal(size=(len(unigram), n_states))
-        emissions = unigram[:, None] * noise
-        moves = 0.99 * np.eye(n_states) + 0.01 / n_states
-        return cls(np.full(n_states, 1 / n_states), moves, emissions / emissions.sum(0))
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, unigram: np.ndarray) -> "HiddenMarkov":
-        """The maximisation step. Each state is given one more token per symbol, as in `unigram`."""
-        n_states = counts.shape[1]
-        first, moves = counts[0] + 1 / n_states, counts[1 : 1 + n_states] + 1 / n_states
-        emissions = counts[1 + n_states :] + len(unigram) * unigram[:, None]
-        return cls(first / first.sum(), moves / moves.sum(1)[:, None], emissions / emissions.sum(0))
-
-    @property
-    def counts_shape(self) -> tuple[int, int]:
-        return 1 + len(self.moves) + len(self.emissions), len(self.moves)
-
-    def _forward(self, stream: np.ndarray, steps: list[slice]) -> Iterator[tuple]:
-        """Per step: the states' probabilities so far, and that of the symbol, which scales them."""
-        ones, expected = np.ones(len(self.first)), self.first[None]
-        for step in steps:
-            joint = self.emissions.take(stream[step], 0)
-            joint *= expected[: len(joint)]
-            scales = joint @ ones
-            joint /= scales[:, None]
-            expected = joint @ self.moves
-            yield joint, scales
+        cut = np.flatnonzero(counts[sequences] > 1)
+        trials, each_state = np.repeat(cut, n_states), np.tile(np.eye(n_states), (len(cut), 1))
+        logs, following = self._run(symbols, starts[trials], sizes[trials], each_state)
+        logs = logs.reshape(-1, n_states, 1)
+        transfers = following.reshape(-1, n_states, n_states) * 10 ** (logs - logs.max(1)[:, None])
+        later = np.flatnonzero(skipped[cut])
+        for at in later:
+            entry = entries[cut[at] - 1] @ transfers[at - 1]
+            entries[cut[at]] = entry / entry.sum()
+        for at in later[::-1]:
+            weights = transfers[at] @ exits[cut[at]]
+            exits[cut[at] - 1] = weights / weights.sum()
+        return _Segments(sequences, starts, sizes, entries, exits)
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths through the states."""
-        order, stream, steps = _by_step(symbols, lengths)
-        totals = np.zeros(len(lengths))
-        for _, scales in self._forward(stream, steps):
-            totals[: len(scales)] += np.log10(scales)
-        return totals[np.argsort(order)]
+        segments = self._segments(symbols, lengths)
+        logs, _ = self._run(symbols, segments.starts, segments.lengths, segments.entries)
+        return np.bincount(segments.sequences, logs, len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step: counts of first states, moves and emissions, stacked."""
-        _, stream, steps = _by_step(symbols, lengths)
-        forward = list(self._forward(stream, steps))
-        moves, ahead = np.zeros_like(self.moves), np.zeros((0, len(self.first)))
-        occupied = np.empty((len(self.first), len(stream)))
-        for step, (so_far, scales) in zip(reversed(steps), reversed(forward), strict=True):
-            backward = np.ones_like(so_far)
-            np.matmul(ahead, self.moves.T, out=backward[: len(ahead)])
-            moves += so_far[: len(ahead)].T @ ahead
-            occupied[:, step] = (so_far * backward).T
-            ahead = self.emissions.take(stream[step], 0)
-            ahead *= backward
-            ahead /= scales[:, None]
-        stream = stream.astype(np.intp)
-        emissions = np.array([np.bincount(stream, row, len(self.emissions)) for row in occupied])
-        return np.vstack([occupied[:, steps[0]].sum(1), moves * self.moves, emissions.T])
+        segments = self._segments(symbols, lengths)
+        goes_on = np.diff(segments.sequences, append=-1) == 0
+        opens = np.diff(segments.sequences, prepend=-1) != 0
+        first, moves = np.zeros_like(self.first), np.zeros_like(self.moves)
+        emissions, back = np.zeros(self.emissions.shape), self.moves.T.copy()
+        for batch in _batches(symbols, segments.starts, segments.lengths):
+            # Going back, `gain` is the next state's posterior over its forward variable so far.
+            states, _, following = self._forward(batch, segments.entries)
+            posterior, n_inside = following * segments.exits[batch.members], 0
+            posterior /= posterior.sum(1)[:, None]
+            for step in reversed(batch.steps):
+                own = states[step]
+                gain = posterior[: len(own)] / own.dot(self.moves)
+                moves += own[:n_inside].T.dot(gain[:n_inside])
+                if len(own) > n_inside:
+                    continued = goes_on[batch.members[n_inside : len(own)]]
+                    moves += (own[n_inside:].T * continued).dot(gain[n_inside:])
+                    n_inside = len(own)
+                own *= gain.dot(back)
+                posterior[:n_inside] = own
+            first += opens[batch.members] @ posterior
+            add_rows(emissions, batch.stream, states)
+        return np.vstack([first, moves * self.moves, emissions])

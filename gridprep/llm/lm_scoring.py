@@ -1,15 +1,17 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus.
 
-The most frequent words are the model's symbols. All others share the symbol *rare*, and divide its
-probability by their smoothed counts. The model thus stays small enough to send to every task, while
-the vocabulary, which grows with the corpus, stays a table: tasks hold the counts of frequent words,
-and a join finds those of the rest.
+Every word with `MIN_SYMBOL_COUNT` occurrences in training is a symbol with emissions of its own.
+All others share the symbol *rare*, and divide its probability by their smoothed counts.
+
+The model grows with the vocabulary, so it is a table of expected counts and never exists in one
+place. Texts are kept in *blocks*, as numbers into the block's own list of distinct words. In each
+Baum-Welch iteration a block reads the counts of just these words, and adds its own to the next.
 """
 
-import math
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,120 +19,169 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.llm.arrays import offsets_of, portions, ranges
-from gridprep.llm.frames import arrow_schema, materialize_and_release, sum_over_partitions
+from gridprep.llm.arrays import mix, offsets_of, pack, portions, unpack
+from gridprep.llm.frames import arrow_schema, materialize_and_release
 from gridprep.llm.hidden_markov import HiddenMarkov
+from gridprep.llm.key_sums import KeySums
 from gridprep.llm.text import Texts, Words, byte_lengths, in_portions
+from gridprep.workspace import short_lived_folder
 
 N_STATES = 8
 N_ITERATIONS = 6
-MAX_SYMBOLS = 1 << 14
 MIN_SYMBOL_COUNT = 5
-# A word is frequent if it makes up one in so many tokens, so that at most as many words can be.
-FREQUENT_ONE_IN = 1 << 21
-SEGMENT_TOKENS = 256
-_MAX_FREQUENT_BYTES = 32
+BLOCK_BYTES = 24 << 20
 _END = b""
-_TEXT_BYTES = 4 << 20
-_TRAINING_BYTES = 1 << 19
+_TEXT_BYTES = 2 << 20
+_SHARED = "held_out boolean, doc_ids array<long>, lengths binary, n_keys long, keys binary"
+_TOKENIZED = f"{_SHARED}, slots binary"
 _ENCODED = (
-    "doc_id long, held_out boolean, symbols binary, others array<binary>,"
-    " n_tokens long, n_rare long, frequent_log double, rare_log double"
+    f"block long, {_SHARED}, symbols binary, counts binary,"
+    " n_known array<long>, base_score array<double>, rare_score array<double>"
+)
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
+    " base_score double, score double"
 )
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The frequent words from the commonest down; the first `rare` have a symbol of their own."""
-
-    words: pa.Array
-    smoothed_counts: np.ndarray
-    rare: int
-    n_tokens: int
-    mass: float
-
-    @property
-    def unigram(self) -> np.ndarray:
-        own = self.smoothed_counts[: self.rare]
-        return np.append(own, self.mass - own.sum()) / self.mass
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of each text and then `_END`, and where each text's tokens start."""
+    """The words of each text and then `_END`, and how many tokens each text has."""
     words = Words.of(pc.ascii_lower(texts))
     lengths = np.insert(words.stops - words.starts, words.offsets[1:], len(_END))
     tokens = Texts(words.texts.data[~words.texts.is_space()], offsets_of(lengths))
-    return tokens.to_arrow(), words.offsets + np.arange(len(texts) + 1)
-
-
-def _count_words(training: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in in_portions((batch["text"] for batch in batches), _TEXT_BYTES):
-            words, counts = _tokens(texts)[0].value_counts().flatten()
-            yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
-
-    counted = training.select("text").mapInArrow(count, "word binary, count long")
-    return materialize_and_release(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    return tokens.to_arrow(), np.diff(words.offsets) + 1
+
+
+def _tokenized(docs: pa.Table) -> dict:
+    """A block whose `keys` are its distinct words, with each token's *slot* among them."""
+    pieces = map(_tokens, in_portions(docs["text"].chunks, _TEXT_BYTES))
+    tokens, lengths = zip(*pieces, strict=True)
+    encoded = pa.concat_arrays(tokens).dictionary_encode()
+    return {
+        "held_out": docs["held_out"][0].as_py(),
+        "doc_ids": docs["doc_id"].to_pylist(),
+        "lengths": pack(np.concatenate(lengths)),
+        "n_keys": len(encoded.dictionary),
+        "keys": Texts.of(encoded.dictionary).packed(),
+        "slots": pack(encoded.indices.to_numpy()),
+    }
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """Training texts and held-out ones fill separate blocks."""
+    waiting = {False: [], True: []}
+    for batch in batches:
+        for part in portions(byte_lengths(batch["text"]), min(_TEXT_BYTES, block_bytes)):
+            for held_out, own in waiting.items():
+                own.append(batch[part].filter(pc.equal(batch[part]["held_out"], held_out)))
+                if sum(docs.nbytes for docs in own if len(docs)) >= block_bytes:
+                    yield pa.Table.from_batches(own)
+                    own.clear()
+    yield from (pa.Table.from_batches(own) for own in waiting.values() if any(map(len, own)))
 
 
-def _vocabulary(counts: DataFrame, frequent_one_in: int) -> _Vocabulary:
-    n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    is_frequent = F.col("count") >= n_tokens / frequent_one_in
-    frequent = counts.where(is_frequent & (F.length("word") <= _MAX_FREQUENT_BYTES)).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    words, seen = frequent["word"].cast(pa.large_binary()), frequent["count"].to_numpy()
-    n_own = min(MAX_SYMBOLS - 1, int((seen >= MIN_SYMBOL_COUNT).sum()))
-    mass = n_tokens + 0.5 * (n_distinct + 1)
-    return _Vocabulary(words.combine_chunks(), seen + 0.5, n_own, n_tokens, mass)
+@dataclass(frozen=True)
+class Estimator:
+    """What a block needs to know of the whole vocabulary: its `mass` of smoothed counts, and more.
 
+    A block's counts have one row per key. The first `n_states + 3` keys, which hold a space and are
+    thus no words, stand for all emissions, first states, the moves from each state, and rare.
+    """
 
-def _encode(
-    vocabulary: _Vocabulary, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each text's symbols, its tokens that are not frequent, and log counts of those that are."""
-    absent, logs = len(vocabulary.words), np.append(np.log10(vocabulary.smoothed_counts), 0)
-    for batch in batches:
-        for part in portions(byte_lengths(batch["text"]), _TEXT_BYTES):
-            doc_ids, held_out, texts = batch[part].columns
-            tokens, offsets = _tokens(texts)
-            ranks = pc.index_in(tokens, vocabulary.words).fill_null(absent).to_numpy()
-            is_other, is_rare = ranks == absent, ranks >= vocabulary.rare
-            symbols = np.minimum(ranks, vocabulary.rare).astype(np.uint16)
-            others = pa.ListArray.from_arrays(
-                offsets_of(is_other)[offsets], tokens.filter(is_other)
-            )
-            terms = (is_rare.astype(np.int64), logs[ranks], logs[ranks] * is_rare)
-            sums = (np.add.reduceat(term, offsets[:-1]) for term in terms)
-            packed = Texts(symbols.view(np.uint8), 2 * offsets).to_arrow()
-            columns = [doc_ids, held_out, packed, others, np.diff(offsets), *sums]
-            yield pa.record_batch(columns, schema=schema)
-
-
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = Texts.of(packed)
-    return data.view(np.uint16), np.diff(offsets) // 2
-
-
-def _expected_counts(model: HiddenMarkov, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(model.counts_shape)
-    for packed in in_portions((batch["symbols"] for batch in batches), _TRAINING_BYTES):
-        symbols, lengths = _unpacked(packed)
-        n_segments = -(-lengths // SEGMENT_TOKENS)
-        remaining = np.repeat(lengths, n_segments) - SEGMENT_TOKENS * ranges(0, n_segments)
-        counts += model.expected_counts(symbols, np.minimum(remaining, SEGMENT_TOKENS))
-    return counts
-
-
-def baum_welch(
-    sequences: DataFrame, unigram: np.ndarray, n_states: int, n_iterations: int
-) -> HiddenMarkov:
-    """Train on all `symbols` (16-bit, packed), in segments of at most `SEGMENT_TOKENS`."""
-    model = HiddenMarkov.near(unigram, n_states)
-    shape = model.counts_shape
-    for _ in range(n_iterations):
-        counts = sum_over_partitions(sequences, partial(_expected_counts, model), math.prod(shape))
-        model = HiddenMarkov.from_counts(counts.reshape(shape), unigram)
-    return model
+    n_states: int
+    n_tokens: int
+    n_symbols: int
+    mass: float
+    rare_mass: float
+
+    @classmethod
+    def of(cls, word_counts: DataFrame, n_states: int) -> Estimator:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for page in (page for batch in batches for page in batch["payload"]):
+                counts = np.frombuffer(page.as_buffer()).astype(np.int64)
+                seen, own = counts[counts > 0], counts[counts >= MIN_SYMBOL_COUNT]
+                sums = {"tokens": seen.sum(), "words": len(seen), "own": own.sum(), "n": len(own)}
+                yield pa.RecordBatch.from_pylist([sums])
+
+        tallies = word_counts.mapInArrow(tally, "tokens long, words long, own long, n long")
+        n_tokens, n_words, own_tokens, n_own = (x or 0 for x in tallies.groupBy().sum().first())
+        mass = n_tokens + 0.5 * (n_words + 1)
+        return cls(n_states, n_tokens, n_own + 1, mass, mass - own_tokens - 0.5 * n_own)
+
+    def encoded(self, block: dict, counts: np.ndarray) -> dict:
+        """A tokenized block in symbols, rare being 0, and with all that its word counts settle."""
+        slots, is_own = unpack(block["slots"]), counts >= MIN_SYMBOL_COUNT
+        words = Texts.unpacked(block["keys"]).to_arrow().filter(is_own)
+        others = pa.array([b" %d" % at for at in range(self.n_states + 3)], words.type)
+        by_slot = {
+            "n_known": np.sign(counts),
+            "base_score": np.log10((counts + 0.5) / self.mass),
+            "rare_score": np.log10((counts + 0.5) / self.rare_mass) * ~is_own,
+        }
+        starts = offsets_of(unpack(block["lengths"]))[:-1]
+        return block | {
+            "n_keys": len(others) + len(words),
+            "keys": Texts.of(pa.concat_arrays([others, words])).packed(),
+            "symbols": pack((np.cumsum(is_own) * is_own)[slots]),
+            "counts": pack(counts[is_own]),
+            **{name: np.add.reduceat(terms[slots], starts) for name, terms in by_slot.items()},
+        }
+
+    def model(self, block: dict, sums: np.ndarray | None) -> HiddenMarkov:
+        """The maximisation step, for a block's own symbols; without `sums`, the starting point.
+
+        Each state is given one more token per symbol, shared out as the smoothed counts are.
+        """
+        n = self.n_states
+        unigram = np.append(self.rare_mass, unpack(block["counts"]) + 0.5)[:, None] / self.mass
+        if sums is None:
+            return starting_point(Texts.unpacked(block["keys"]).hashes()[n + 2 :], unigram, n)
+        chain = sums[1 : n + 2] + 1 / n
+        chain /= chain.sum(1)[:, None]
+        emissions = (sums[n + 2 :] + self.n_symbols * unigram) / (sums[0] + self.n_symbols)
+        return HiddenMarkov(chain[0], chain[1:], emissions)
+
+    def expected_counts(self, block: dict, sums: np.ndarray | None) -> np.ndarray:
+        sequences = unpack(block["symbols"]), unpack(block["lengths"])
+        counts = self.model(block, sums).expected_counts(*sequences)
+        return np.vstack([counts[: self.n_states + 1].sum(0), counts])
+
+    def scores(self, block: dict, sums: np.ndarray) -> list:
+        lengths, n_docs = unpack(block["lengths"]), len(block["doc_ids"])
+        logs = self.model(block, sums).log10_likelihoods(unpack(block["symbols"]), lengths)
+        columns = [block["doc_ids"], [block["held_out"]] * n_docs, lengths, block["n_known"]]
+        return [*columns, [self.n_tokens] * n_docs, block["base_score"], logs + block["rare_score"]]
+
+
+def starting_point(hashes: np.ndarray, unigram: np.ndarray, n_states: int) -> HiddenMarkov:
+    """Lasting states, whose weights scatter around the column `unigram` by the symbols' hashes."""
+    draws = np.column_stack([mix(hashes, state) / 2.0**64 for state in range(n_states)])
+    moves = 0.99 * np.eye(n_states) + 0.01 / n_states
+    return HiddenMarkov(np.full(n_states, 1 / n_states), moves, unigram * 30 ** (draws - 0.5))
+
+
+def _prepared(
+    rows: DataFrame, n_states: int, block_bytes: int, **routing: int
+) -> tuple[DataFrame, Estimator]:
+    """Count the words of the training rows, and encode all rows by these counts."""
+    tokenized, encoded = arrow_schema(_TOKENIZED), arrow_schema(_ENCODED)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in _in_blocks(batches, block_bytes):
+            yield pa.RecordBatch.from_pylist([_tokenized(docs)], tokenized)
+
+    def encode(block: dict, counts: np.ndarray) -> pa.Table:
+        return pa.Table.from_pylist([estimator.encoded(block, counts[:, 0].astype(int))], encoded)
+
+    number = F.expr("(monotonically_increasing_id() + 1) * if(held_out, -1, 1)")
+    with short_lived_folder(rows.sparkSession) as folder:
+        blocks = rows.mapInArrow(tokenize, _TOKENIZED).withColumn("block", number)
+        blocks = materialize_and_release(blocks, folder)
+        by_word = KeySums.among(blocks, within=folder, **routing)
+        counts = by_word.add_up(blocks, lambda block, _: np.bincount(unpack(block["slots"])), 1)
+        counts = materialize_and_release(counts, folder)
+        estimator = Estimator.of(counts, n_states)
+        return materialize_and_release(by_word.read(blocks, counts, encode, _ENCODED)), estimator
 
 
 def score_documents(
@@ -138,53 +189,36 @@ def score_documents(
     held_out: Column,
     n_states: int = N_STATES,
     n_iterations: int = N_ITERATIONS,
-    frequent_one_in: int = FREQUENT_ONE_IN,
+    block_bytes: int = BLOCK_BYTES,
+    **routing: int,
 ) -> DataFrame:
-    """Score every row with models trained on the rows for which `held_out` is false.
+    """Score every row with models trained on the whole texts for which `held_out` is false.
 
     A text's tokens are its words, A to Z in lower case, and one end; a null text has only the end.
     Gives just `doc_id`, `held_out` (true where it was null), `n_tokens`, `n_known` (those seen in
     training), `train_tokens` and two log10 probabilities of the whole text: `base_score` by unigram
     counts with one half added, and `score` by the hidden Markov model. Both treat all unseen words
     as one outcome. Repeated rows count again in training. Without training rows both scores are 0.
+
+    `block_bytes` and the `routing` options of `KeySums.among` change the cost and not the result.
     """
+    if n_iterations < 1:
+        raise ValueError("the starting point is no model yet; train for one iteration at least")
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("long"), held_out, F.expr("string(text) AS text"))
-    counts = _count_words(rows.where("NOT held_out"))
-    vocabulary = _vocabulary(counts, frequent_one_in)
-    encoded = materialize_and_release(
-        rows.mapInArrow(partial(_encode, vocabulary, arrow_schema(_ENCODED)), _ENCODED).withColumn(
-            "row", F.monotonically_increasing_id()
-        )
-    )
-    sequences = encoded.where("NOT held_out").select("symbols")
-    model = baum_welch(sequences, vocabulary.unigram, n_states, n_iterations)
-
-    @F.arrow_udf("double")
-    def forward(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for packed in in_portions(batches, _TEXT_BYTES):
-            yield pa.array(model.log10_likelihoods(*_unpacked(packed)))
-
-    # Only an unseen word can be hot here, and adaptive execution splits that side of the join.
-    looked_up = (
-        encoded.select("row", F.explode("others").alias("word"))
-        .join(counts, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.col("count").isNull()).alias("n_unseen"),
-            F.sum(F.log10(F.zeroifnull("count") + 0.5)).alias("other_log"),
-        )
-    )
-    other_log, log_mass = F.zeroifnull("other_log"), math.log10(vocabulary.mass)
-    log_rare_mass = log_mass + math.log10(vocabulary.unigram[-1])
-    within_rare = F.col("rare_log") + other_log - F.col("n_rare") * log_rare_mass
-    scored = encoded.withColumn("symbols_log", forward("symbols")).drop("symbols", "others")
-    return scored.join(looked_up, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("n_unseen")).alias("n_known"),
-        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_log") + other_log - F.col("n_tokens") * log_mass).alias("base_score"),
-        (F.col("symbols_log") + within_rare).alias("score"),
-    )
+    blocks, estimator = _prepared(rows, n_states, block_bytes, **routing)
+    by_symbol, schema = KeySums.among(blocks, **routing), arrow_schema(_SCORES)
+    sequences = blocks.select("block", "lengths", "symbols", "counts", "keys")
+
+    def counts_after(iteration: int, within: str | None = None) -> DataFrame:
+        """Each table of counts lasts until the next one is written."""
+        with short_lived_folder(docs.sparkSession) as folder:
+            earlier = counts_after(iteration - 1, folder) if iteration > 1 else None
+            own = sequences if earlier is None else sequences.drop("keys")
+            counts = by_symbol.add_up(own, estimator.expected_counts, n_states, earlier)
+            return materialize_and_release(counts, within)
+
+    def score(block: dict, sums: np.ndarray) -> pa.Table:
+        return pa.table(estimator.scores(block, sums), schema=schema)
+
+    return by_symbol.read(blocks.drop("keys"), counts_after(n_iterations), score, _SCORES)

@@ -7,10 +7,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridprep.llm.arrays import MULTIPLIERS, eight_byte_view, mix, offsets_of, portions, ranges
+from gridprep.llm.arrays import (
+    MULTIPLIERS,
+    eight_byte_view,
+    mix,
+    offsets_of,
+    pack,
+    portions,
+    ranges,
+    unpack,
+)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -54,6 +64,21 @@ class Texts(NamedTuple):
         data = np.frombuffer(data or b"", np.uint8)
         return cls(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def unpacked(cls, packet: bytes) -> "Texts":
+        cut = 4 + int.from_bytes(packet[:4])
+        data = np.frombuffer(zstandard.decompress(packet[cut:]), np.uint8)
+        return cls(data, offsets_of(unpack(packet[4:cut])))
+
+    def packed(self) -> bytes:
+        lengths = pack(np.diff(self.offsets))
+        return len(lengths).to_bytes(4) + lengths + zstandard.compress(self.data, 1)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each text's bytes."""
+        each = np.arange(len(self.offsets))
+        return Words(self, self.offsets[:-1], self.offsets[1:], each).hashes()
+
     def to_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)

@@ -1,21 +1,27 @@
 """The hidden Markov model agrees with summing over all paths, and beats unigrams on new text."""
 
 import math
+import random
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridprep.llm import jobs
-from gridprep.llm.hidden_markov import HiddenMarkov
-from gridprep.llm.lm_scoring import baum_welch, score_documents
+from gridprep.llm.hidden_markov import SEGMENT_SYMBOLS, HiddenMarkov
+from gridprep.llm.lm_scoring import score_documents, starting_point
+from gridprep.llm.text import Texts
 from tests.llm.corpora import corpus_with_repeats, documents
-from tests.support import frame, rows_of
+from tests.support import rows_of
 
-UNIGRAM = np.array([0.4, 0.3, 0.2, 0.1])
-MODEL = HiddenMarkov.from_counts(np.random.default_rng(0).random((8, 3)) * 20, UNIGRAM)
+DRAW = np.random.default_rng(0)
+MODEL = HiddenMarkov(
+    DRAW.dirichlet([1] * 3), DRAW.dirichlet([1] * 3, 3), DRAW.dirichlet([1] * 4, 3).T
+)
 SEQUENCES = [[2], [0, 1, 3, 3, 0], [1, 1], [3, 0, 2, 1, 1], [0, 2, 2]]
 FLAT = np.concatenate(SEQUENCES), np.array([len(sequence) for sequence in SEQUENCES])
 
@@ -26,29 +32,73 @@ def paths(sequence):
         yield states, MODEL.first[states[0]] * moves.prod() * emissions.prod()
 
 
-def test_forward_and_backward_match_the_sum_over_all_paths():
-    totals, counts = [], np.zeros(MODEL.counts_shape)
+@pytest.mark.parametrize("segment_symbols", [1, 2, 4, SEGMENT_SYMBOLS])
+def test_forward_and_backward_match_the_sum_over_all_paths(segment_symbols):
+    model, totals, counts = replace(MODEL, segment_symbols=segment_symbols), [], np.zeros((8, 3))
     for sequence in SEQUENCES:
         totals.append(sum(chance for _, chance in paths(sequence)))
         for states, chance in paths(sequence):
             rows = [0, *(1 + state for state in states[:-1]), *(4 + symbol for symbol in sequence)]
             np.add.at(counts, (rows, states * 2), chance / totals[-1])
-    np.testing.assert_allclose(MODEL.log10_likelihoods(*FLAT), np.log10(totals))
-    np.testing.assert_allclose(MODEL.expected_counts(*FLAT), counts)
-
-
-def test_training_over_partitions_equals_training_in_one_place(spark):
-    packed = [(np.array(sequence, np.uint16).tobytes(),) for sequence in SEQUENCES]
-    found = baum_welch(frame(spark, "symbols binary", packed).repartition(7), UNIGRAM, 3, 2)
-    expected = HiddenMarkov.near(UNIGRAM, 3)
+    np.testing.assert_allclose(model.log10_likelihoods(*FLAT), np.log10(totals))
+    np.testing.assert_allclose(model.expected_counts(*FLAT), counts)
+
+
+def plain_forward(first, moves, emitted):
+    """The scaled forward variables of one uncut sequence, and their scales."""
+    states, scales, expected = np.empty_like(emitted), np.empty(len(emitted)), first
+    for at, row in enumerate(emitted):
+        scales[at] = expected @ row
+        states[at] = expected * row / scales[at]
+        expected = states[at] @ moves
+    return states, scales
+
+
+def plain_iteration(first, moves, emissions, sequences, unigram):
+    starts, steps = np.full_like(first, 1 / len(first)), np.full_like(moves, 1 / len(first))
+    seen = np.outer(len(unigram) * unigram, np.ones_like(first))
+    for sequence in sequences:
+        states, scales = plain_forward(first, moves, emissions[sequence])
+        weighted, backward = emissions[sequence] / scales[:, None], np.ones_like(states)
+        for at in range(len(sequence) - 1, 0, -1):
+            backward[at - 1] = moves @ (weighted[at] * backward[at])
+        starts += states[0] * backward[0]
+        steps += moves * (states[:-1].T @ (weighted * backward)[1:])
+        np.add.at(seen, sequence, states * backward)
+    return starts / starts.sum(), steps / steps.sum(1)[:, None], seen / seen.sum(0)
+
+
+@pytest.mark.parametrize("fan_out", [512, 3], ids=["one level", "several levels"])
+def test_a_large_vocabulary_trains_like_one_plain_model_over_whole_texts(cluster_like, fan_out):
+    words = [f"w{at}" for at in range(17_000)] * 5 + ["long" * 500] * 5 + ["seldom"] * 4
+    random.Random(0).shuffle(words)
+    cuts = [0, 2 * SEGMENT_SYMBOLS, 20_000, 20_000, 20_001, *range(21_000, 86_000, 700)]
+    texts = [words[start:stop] for start, stop in zip(cuts, [*cuts[1:], None], strict=True)]
+    rows = [(-1, "w7 unseen seldom w16999"), *enumerate(map(" ".join, texts))]
+
+    counts = Counter([*words, *[""] * len(texts)])
+    symbols = {word: at for at, word in enumerate((x for x in counts if counts[x] >= 5), 1)}
+    masses = np.array([4.5 + 0.5, *(counts[word] + 0.5 for word in symbols)])
+    hashes = Texts.of(pa.array([" 6", *symbols])).hashes()
+    start = starting_point(hashes, masses[:, None] / masses.sum(), 4)
+    model = start.first, start.moves, start.emissions
+    sequences = [np.array([symbols.get(x, 0) for x in [*text.split(), ""]]) for _, text in rows]
     for _ in range(2):
-        expected = HiddenMarkov.from_counts(expected.expected_counts(*FLAT), UNIGRAM)
-    np.testing.assert_allclose(found.emissions, expected.emissions)
-    np.testing.assert_allclose(found.moves, expected.moves)
+        model = plain_iteration(*model, sequences[1:], masses / masses.sum())
+
+    expected = [
+        np.log10(plain_forward(*model[:2], model[2][sequence])[1]).sum()
+        + sum(math.log10((counts[x] + 0.5) / masses[0]) for x in text.split() if x not in symbols)
+        for (_, text), sequence in zip(rows, sequences, strict=True)
+    ]
+    docs, held_out = documents(cluster_like, rows), F.col("doc_id") < 0
+    scored = score_documents(docs, held_out, 4, 2, 60_000, shard_keys=5000, fan_out=fan_out)
+    found = rows_of(scored, "doc_id", "score")
+    np.testing.assert_allclose([score for _, score in found], expected, rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("frequent_one_in", [1 << 21, 300], ids=["all frequent", "most joined"])
-def test_base_score_is_exact_and_one_state_reproduces_it(cluster_like, frequent_one_in):
+@pytest.mark.parametrize("block_bytes", [1 << 21, 3000], ids=["few blocks", "many blocks"])
+def test_base_score_is_exact_and_one_state_reproduces_it(cluster_like, block_bytes):
     rows = corpus_with_repeats()
     held_out = [doc_id is None or doc_id % 3 == 0 for doc_id, _ in rows]
     tokens = [[*(text or "").encode().lower().split(), None] for _, text in rows]
@@ -63,7 +113,7 @@ def test_base_score_is_exact_and_one_state_reproduces_it(cluster_like, frequent_
     docs = documents(cluster_like, rows).withColumns(
         dict.fromkeys(["row", "score"], F.lit("extra"))
     )
-    found = score_documents(docs, F.col("doc_id") % 3 == 0, 1, 1, frequent_one_in).collect()
+    found = score_documents(docs, F.col("doc_id") % 3 == 0, 1, 1, block_bytes).collect()
     assert len(found) == len(rows)
     assert {row[:5]: row.base_score for row in found} == pytest.approx(expected)
     assert {row[:5]: row.score for row in found} == pytest.approx(expected, rel=0.05)
