@@ -78,16 +78,16 @@ def records_of(rows: DataFrame, resource: Resource, *extra: str) -> DataFrame:
     return rows.where(F.col("resource") == resource.name).selectExpr(*fields, *extra)
 
 
-def strictly_typed(lines: DataFrame, resource: Resource, place: Column) -> DataFrame:
-    """The records of one resource in their declared types; any defect fails the query.
+def strict_records(lines: DataFrame, catalog: Catalog, place: Column) -> DataFrame:
+    """The records among lines of declared files; any wrong header or defect fails the query.
 
     The check is a filter, so it holds even for a query that uses no column, such as a count.
     `place` tells in the error where the line is.
     """
-    labelled = header_labels(F.col("line")) == F.lit(resource.labels)
+    labelled = header_labels(F.col("line")) == records.declared_labels(catalog)
     sound = F.when(records.is_header(), labelled).otherwise(records.is_readable())
     problem = F.when(records.is_header(), "wrong header").otherwise("malformed record")
     failure = F.raise_error(F.format_string("%s in %s", problem, place))
-    checked = records.with_defects(lines, Catalog([resource]))
-    rows = checked.where(F.when(sound, records.is_record()).otherwise(failure))
-    return with_declared_fields(rows.select("line"), resource).select(*resource.columns)
+    checked = records.with_defects(lines, catalog)
+    passed = checked.where(F.when(sound, records.is_record()).otherwise(failure))
+    return passed.select("path", "line")

@@ -1,7 +1,6 @@
 """Short lists that do not grow with the data, such as the model's years, hours or resources."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -41,4 +40,10 @@ def listed(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFr
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables by column name, with null where a table lacks a column."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    layer = list(tables)
+    # Every union is analysed anew, so joining halves is much faster than adding one at a time.
+    while len(layer) > 1:
+        pairs = zip(layer[::2], layer[1::2], strict=False)
+        united = [top.unionByName(bottom, allowMissingColumns=True) for top, bottom in pairs]
+        layer = united + layer[2 * len(united) :]
+    return layer[0]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridprep.catalog import Catalog, Field, Resource
-from gridprep.deliveries.typed import strictly_typed
+from gridprep.deliveries.records import resource_name
+from gridprep.deliveries.typed import strict_records, with_declared_fields, with_shared_fields
 from gridprep.functions.cells import is_blank
 from gridprep.functions.numbers import finite, whole
 from gridprep.operators.axes import listed, stack
@@ -21,6 +22,7 @@ from gridprep.workspace import concurrently
 
 DESCRIPTOR = "datapackage.json"
 
+_PLACE = "'line ' || row || if(split > 0, ' after byte ' || split, '') || ' of ' || file"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -78,7 +80,7 @@ class CsvPackage:
         return lines.withColumn("line_no", F.expr("row + if(split > 0, 1, 0)"))
 
     def declared_path(self) -> Column:
-        """The path of the resource that a `file` belongs to. It is too costly for every line."""
+        """The path of the resource that a `file` belongs to. Ask it per file, not per line."""
         below = F.concat("file", F.lit("/")).contains
         places = ((self.location(r.name).absolute_path(), r.path) for r in self.catalog)
         owners = (F.when(below(f"{place}/"), path) for place, path in places)
@@ -92,14 +94,26 @@ class CsvPackage:
         numbered = numbered_by_file(text, splits.withColumn("delivery_id", number + after_id))
         return numbered.select("delivery_id", "path", "line_no", "line", "received_at")
 
+    def _records(self, catalog: Catalog, path: Column) -> DataFrame:
+        for name in catalog.names:
+            if not (place := self.location(name)).exists():
+                raise FileNotFoundError(f"resource {name!r} has no file at {place.uri}")
+        lines = self.split_lines(catalog.names).withColumn("path", path)
+        return strict_records(lines, catalog, F.expr(_PLACE))
+
     def read(self, name: str) -> DataFrame:
         """A resource as a typed table. Any wrong header or malformed record fails the query."""
-        if not self.location(name).exists():
-            raise FileNotFoundError(f"resource {name!r} has no file at {self.location(name).uri}")
-        offset = F.expr("if(split > 0, ' after byte ' || split, '')")
-        where = F.format_string("line %s%s of %s", "row", offset, "file")
-        lines = self.split_lines([name]).withColumn("path", F.lit(self.catalog[name].path))
-        return strictly_typed(lines, self.catalog[name], where)
+        resource = self.catalog[name]
+        found = self._records(Catalog([resource]), F.lit(resource.path)).select("line")
+        return with_declared_fields(found, resource).select(*resource.columns)
+
+    def read_together(self, names: Sequence[str]) -> DataFrame:
+        """Several small resources at one scan, as strictly: `resource` and the shared fields."""
+        catalog = self.catalog.only(*names)
+        # The path passes through a generator, so that it is not found anew for each of its uses.
+        found = self._records(catalog, F.explode(F.array(self.declared_path())))
+        named = found.withColumn("resource", resource_name(catalog))
+        return with_shared_fields(named, catalog).drop("path", "line")
 
     def scan(self, name: str) -> DataFrame:
         """A resource through Spark's CSV reader: one pass and no shuffle, for files we wrote."""

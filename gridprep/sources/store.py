@@ -14,6 +14,7 @@ from gridprep.operators.keys import latest_per_key
 from gridprep.sources.files import Location
 
 MAX_PARTS = 16
+_MAX_LABEL = 100
 
 
 class Store:
@@ -129,7 +130,7 @@ class Store:
 
     def _write(self, names: Iterable[str], rows: DataFrame, *partition_by: str) -> str:
         """Table names may come from a descriptor, so only plain characters name the folder."""
-        label = "-".join(re.sub(r"\W", "_", name) for name in names)
+        label = "-".join(re.sub(r"\W", "_", name) for name in names)[:_MAX_LABEL]
         folder = f"{label}/v{self.next_version}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet((self._root / folder).uri)
         return folder

@@ -8,6 +8,8 @@ import pytest
 from gridprep.catalog import MODEL_CATALOG
 from gridprep.deliveries import checks, inference, revisions, routing
 from gridprep.plans.loading.jobs import adequacy_from_csv
+from gridprep.plans.packages import jobs as package_jobs
+from gridprep.plans.quality import jobs as quality_jobs
 from gridprep.quality import anomalies, integrity, rules
 from gridprep.sources.package import Package
 from gridprep.sources.store import Store
@@ -173,3 +175,49 @@ def test_adequacy_follows_the_latest_deliveries(spark, tmp_path):
         (1, 2030, 1, 100, 150, 150, 0),
         (2, 2030, 1, 10, None, 0, None),
     ]
+
+
+def test_measures_are_profiled_and_stuck_meters_found(spark, tmp_path):
+    loads = [(1, hour, 4) for hour in (1, 2, 3, 4, 5, 6, 6, 8)] + [(None, 1, -4), (2, 1, -8)]
+    loads += [(1, 7, None), (1, 3, math.inf), (1, 9, math.nan)]
+    rows = {"baseload": loads, "ramprate": [(1, 1), (1, 2)]}
+    given = Package(spark, MODEL_CATALOG.measured(), lambda x: clean(spark, x, *rows.get(x, [])))
+    folder = save_package(given, str(tmp_path / "package")).folder
+    assert rows_of(quality_jobs.stuck_readings(spark, folder)) == [(1, 1, 6, 6, 4)]
+    profiles = {x: rest for x, *rest in quality_jobs.profile_measures(spark, folder).collect()}
+    assert profiles["baseload"] == pytest.approx([13, 1, 2, 2, -8, 4, 2, 4, math.sqrt(16.8)])
+    assert profiles["ramprate"] == [2, 0, 0, 0, 1, 2, 1.5, 1.5, 0.5]
+    assert profiles["fomcost"] == [0, 0, 0, 0, *[None] * 5]
+
+
+def test_runs_and_syncs_of_a_whole_package_are_totalled(spark, tmp_path):
+    given = package(
+        spark,
+        baseload=[(1, 1, 80), (1, 2, 100), (1, 2, 90), (2, 1, 10)],
+        loadscalar=[(2030, 1.5)],
+        reservemargin=[(1, 0.2)],
+        supplycurve=[(1, 14, 1, 2030, 40), (1, 2, 1, 2030, 0)],
+        capfactorvre=[(14, 1, 1, 1, 0.5), (14, 1, 1, 2, 0.25)],
+        tranlimit=[(1, 2, 1, 2030, 7), (1, 2, 2, 2030, 0)],
+        trancost=[],
+        baseelecprice=[(1, 2030, 1, 30), (1, 2030, 2, 40)],
+        testprices=[(1, 2030, 2, 45), (1, 2030, 3, 5)],
+    )
+    folder = save_package(given, str(tmp_path / "package")).folder
+    totals = [
+        ("peak_requirement", 1, 2030, 1, 180),
+        ("peak_requirement", 2, 2030, 1, None),
+        ("transmission_links", 1, 2030, 2, 7),
+        ("vre_generation", 1, 2030, 2, 30),
+    ]
+    expected = [(source, *row) for source in ("ingested", "package") for row in totals]
+    assert rows_of(package_jobs.run_on_package(spark, folder)) == expected
+    synced = package_jobs.sync_package(spark, folder)
+    assert rows_of(synced.where("resource IN ('baseelecprice', 'tranlimit')")) == [
+        (1, "baseelecprice", 2, 0, 0, 2, 70),
+        (1, "tranlimit", 2, 0, 0, 2, 7),
+        (2, "baseelecprice", 1, 1, 0, 3, 80),
+        (2, "tranlimit", 0, 0, 1, 1, 7),
+        (3, "baseelecprice", 0, 0, 0, 3, 80),
+        (3, "tranlimit", 0, 0, 0, 1, 7),
+    ]
