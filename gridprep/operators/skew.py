@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.operators.axes import stack
-from gridprep.workspace import materialize
+from gridprep.workspace import concurrently, materialize
 
 SALTS = 1 << 16
+HOT_ROWS = 1 << 10
 
 
 def salt_by(column: Column | str, run: int = 1) -> Column:
@@ -53,19 +54,27 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_salts: int) -> DataFrame:
-    """An inner join that spreads a key that is hot on both sides over `n_salts` squared tasks."""
-    sides = {
-        salt: rows.withColumn(salt, F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts)))
-        for salt, rows in (("_left", left), ("_right", right))
-    }
-    cells = stack(rows.select(*on, salt) for salt, rows in sides.items()).groupBy(*on)
-    cells = cells.agg(*(F.collect_set(salt).alias(salt) for salt in sides))
-    for salt in sides:
-        cells = cells.withColumn(salt, F.explode(salt))
-    cells = materialize(cells)
-    left, right = (rows.join(cells, [*on, salt]) for salt, rows in sides.items())
-    return left.join(right, [*on, *sides]).drop(*sides)
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], n_salts: int, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """An inner join that spreads each key of over `hot_rows` rows over `n_salts` squared tasks.
+
+    Each side is computed once. If one is small enough for Spark to broadcast, nothing is shuffled.
+    """
+    on, sides = list(on), concurrently(left.sparkSession, materialize, (left, right))
+    if any(map(_is_broadcast_size, sides)):
+        return sides[0].join(sides[1], on)
+    sizes = stack(rows.select(*on) for rows in sides).groupBy(*on).agg(F.count("*").alias("_size"))
+    hot = materialize(sizes.where(F.col("_size") > hot_rows))
+
+    def in_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salt, is_hot = hash_salt(*rows.columns, n_salts=n_salts), F.isnotnull("_size").cast("long")
+        marked = salted_join(rows, hot, on, salt, "left").withColumn(own, is_hot * salt)
+        lanes = F.explode(F.sequence(F.lit(0), is_hot * (n_salts - 1)))
+        return marked.withColumn(other, lanes).drop("_size")
+
+    cell = ["_left", "_right"]
+    return in_grid(sides[0], *cell).join(in_grid(sides[1], *cell[::-1]), on + cell).drop(*cell)
 
 
 def join_by_stretch(

@@ -18,7 +18,13 @@ from gridprep.operators.ordering import (
     versions,
 )
 from gridprep.operators.series import hourly_runs, interpolate
-from gridprep.operators.skew import join_by_stretch, salt_by, salted_join, with_group_aggregates
+from gridprep.operators.skew import (
+    grid_join,
+    join_by_stretch,
+    salt_by,
+    salted_join,
+    with_group_aggregates,
+)
 from tests.support import frame, rows_of
 
 
@@ -76,6 +82,14 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(cluster_like, sk
     assert tasks_of_hot_key(joined) > 1
 
 
+def test_grid_join_equals_a_plain_one_and_spreads_only_the_hot_key(skewed):
+    other = skewed.where("id < 60").selectExpr("key", "id AS other")
+    joined = grid_join(skewed, other, ["key"], n_salts=4)
+    assert rows_of(joined) == rows_of(skewed.join(other, "key"))
+    assert tasks_of_hot_key(joined) > 1
+    assert joined.where("key = 7").select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_join_by_stretch_keeps_every_row_and_spreads_the_hot_key(skewed):
     rows = skewed.replace({1: -5, 3: 10**15}, subset="id")
     groups = rows.groupBy("key").agg(F.max("id").alias("last"))
