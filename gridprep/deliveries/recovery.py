@@ -53,6 +53,21 @@ def _by_labels(labels: Column, folded: Column, separator: str, allowed: Column)
     return F.transform(F.array(fitting), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
+def _allowed_resources(catalog: Catalog) -> Column:
+    """A declared file's `own` resource, or else all of them, with their labels folded."""
+    entries = constant([{"name": r.name, "labels": r.labels} for r in catalog], _RESOURCES)
+    allowed = F.filter(entries, lambda entry: F.isnull("own") | (entry["name"] == F.col("own")))
+    return F.transform(allowed, lambda entry: entry.withField("labels", _folded(entry["labels"])))
+
+
+def _without_header(catalog: Catalog) -> Column:
+    """The reading as declared, if a declared file's first `line` has no `defects` as a record."""
+    width = F.size(records.declared_labels(catalog))
+    facts = "own", F.lit(","), F.lit(False), width, F.sequence(F.lit(1), width), F.array()
+    is_headless = F.expr("own IS NOT NULL AND line != '' AND size(defects) = 0")
+    return F.when(is_headless, F.struct(*facts).cast(_READING))
+
+
 def file_readings(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """How to read each file whose path is undeclared or whose header does not match.
 
@@ -62,27 +77,22 @@ def file_readings(lines: DataFrame, catalog: Catalog) -> DataFrame:
     All of this is null for a file that cannot be read.
     """
     headers = lines.where(records.is_header()).select(*FILE, "line")
-    files = records.files_of(lines).join(headers, FILE, "left")
-    refused = files.where(~header_labels(F.col("line")).eqNullSafe(records.declared_labels(catalog)))
-    own, labels = records.resource_name(catalog), records.declared_labels(catalog)
-    as_record = {"line": without_mark(F.col("line")), "line_no": F.lit(2), "own": own}
-    firsts = records.with_defects(refused.withColumns(as_record), catalog)
-
-    entries = [{"name": resource.name, "labels": resource.labels} for resource in catalog]
-    eligible = F.filter(constant(entries, _RESOURCES), lambda x: x["name"] == F.nvl("own", x["name"]))
-    allowed = F.transform(eligible, lambda x: x.withField("labels", _folded(x["labels"])))
-    splits = F.array(*(split_cells(F.col("line"), separator) for separator in SEPARATORS))
-    split = firsts.withColumns({"allowed": allowed, "splits": splits})
+    matches = header_labels(F.col("line")).eqNullSafe(records.declared_labels(catalog))
+    refused = records.files_of(lines).join(headers, FILE, "left").where(~matches)
+    as_record = {"line": without_mark(F.col("line")), "line_no": F.lit(2)}
+    firsts = (
+        records.with_defects(refused.withColumns(as_record), catalog)
+        .withColumn("own", records.resource_name(catalog))
+        .withColumn("allowed", _allowed_resources(catalog))
+        .withColumn("splits", F.array(*(split_cells(F.col("line"), x) for x in SEPARATORS)))
+        .withColumn("folded", F.transform("splits", _folded))
+    )
     labelled = (
         _by_labels(F.col("splits")[at], F.col("folded")[at], separator, F.col("allowed"))
         for at, separator in enumerate(SEPARATORS)
     )
-    width = F.size(labels)
-    declared = F.struct("own", F.lit(","), F.lit(False), width, F.sequence(F.lit(1), width), F.array())
-    is_headless = F.expr("own IS NOT NULL AND line != '' AND size(defects) = 0")
-    reading = F.coalesce(*labelled, F.when(is_headless, declared.cast(_READING)))
-    folded = split.withColumn("folded", F.transform("splits", _folded))
-    return folded.select(*FILE, "last_line", F.inline(F.array(reading)))
+    reading = F.coalesce(*labelled, _without_header(catalog))
+    return firsts.select(*FILE, "last_line", F.inline(F.array(reading)))
 
 
 def _in_declared_form(lines: DataFrame, readings: DataFrame, catalog: Catalog) -> DataFrame:

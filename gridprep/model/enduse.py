@@ -70,7 +70,7 @@ def balance_enduse_load(
         positive = np.where(loads > 0, loads, 0)
         fitted, settled = _fit(positive, shape_matrix, shares, tolerance, max_passes)
         if strict and not settled:
-            raise ArithmeticError(f"a region's end uses are out of balance after {max_passes} passes")
+            raise ArithmeticError(f"some end uses are out of balance after {max_passes} passes")
         return np.where((loads > 0)[:, None, :], fitted, np.nan)[:, shape_matrix > 0]
 
     @F.arrow_udf("array<double>")

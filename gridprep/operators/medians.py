@@ -24,7 +24,7 @@ def _ranked(rows: DataFrame, by: str) -> DataFrame:
 def pooled_medians(values: DataFrame, pools: DataFrame) -> DataFrame:
     """The size `n` and the `median` of each pool that has values.
 
-    `values` has rows (stock, value) with finite values, and `pools` has distinct rows (pool, stock).
+    `values` has rows (stock, value) with finite values, and `pools` distinct rows (pool, stock).
     """
     stocks = materialize(pools.select("stock").distinct())
     used = salted_join(values, stocks, ["stock"], hash_salt("value"))

@@ -84,7 +84,7 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_references(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Find which resources refer to which, and write a descriptor with their keys and references."""
+    """Find which resources refer to which, and write a descriptor with keys and references."""
     stored = open_package(spark, folder, as_declared=True)
     measured = discovery.measure_references(stored.long_tables(stored.catalog), stored.catalog)
     target = output_folder(spark, output, "references")

@@ -1,7 +1,7 @@
 """Discovering from the data which resources refer to which.
 
 All candidate references are measured at one scan and one shuffle of the keys, however many there
-are. A *view* is a resource cut down to some key fields, each put in the slot of its dimension. Every
+are. A *view* is a resource cut down to some key fields, each in the slot of its dimension. Every
 distinct combination of slots gets one bit for each view that has it. A candidate then only compares
 two bits, over the few patterns of bits that occur.
 """
@@ -101,7 +101,8 @@ def measure_references(tables: LongTables, catalog: Catalog) -> DataFrame:
     """Each candidate whose child has a row with a full key, from `Package.long_tables`.
 
     `n_keys` counts the child's distinct values of `child_fields`, and `n_found` those that are keys
-    of the parent. The `verdict` is 'holds' if all are, 'nearly' from `NEARLY_PERCENT`, else 'fails'.
+    of the parent. The `verdict` is 'holds' if all are, 'nearly' if at least `NEARLY_PERCENT` in a
+    hundred are, and else 'fails'.
     """
     found = list(candidates(catalog))
     views = dict.fromkeys(view for candidate in found for view in candidate.views())
@@ -134,8 +135,9 @@ def measure_references(tables: LongTables, catalog: Catalog) -> DataFrame:
     verdict = f"""CASE WHEN n_found = n_keys THEN 'holds'
                        WHEN 100 * n_found >= {NEARLY_PERCENT} * n_keys THEN 'nearly'
                        ELSE 'fails' END AS verdict"""
+    all_candidates = constant(entries, f"array<struct<{_NAMES}, views array<int>>>")
     return (
-        patterns.select("*", F.inline(constant(entries, f"array<struct<{_NAMES}, views array<int>>>")))
+        patterns.select("*", F.inline(all_candidates))
         .where(f"{in_child} = 1")
         .groupBy("child", "parent", "child_fields")
         .agg(F.expr("sum(count) AS n_keys"), F.expr(f"sum(count * {in_parent}) AS n_found"))
@@ -144,7 +146,8 @@ def measure_references(tables: LongTables, catalog: Catalog) -> DataFrame:
 
 
 def _foreign_key(reference: Row, catalog: Catalog) -> dict:
-    parent = {"resource": reference.parent, "fields": [x.name for x in catalog[reference.parent].keys]}
+    key = [field.name for field in catalog[reference.parent].keys]
+    parent = {"resource": reference.parent, "fields": key}
     return {"fields": reference.child_fields.split(KEY_SEPARATOR), "reference": parent}
 
 
@@ -163,7 +166,8 @@ def publish_references(measured: DataFrame, descriptor: dict, folder: str) -> Da
     for row in sorted(collect_bounded(written.where("verdict != 'fails'"))):
         key = _foreign_key(row, catalog)
         if row.verdict == "nearly":
-            doubtful.append({"resource": row.child, **key, "keys": row.n_keys, "found": row.n_found})
+            counts = {"keys": row.n_keys, "found": row.n_found}
+            doubtful.append({"resource": row.child, **key, **counts})
         elif key not in schemas[row.child].setdefault("foreignKeys", []):
             schemas[row.child]["foreignKeys"].append(key)
     (root / REVIEW).write_json({"references": doubtful})

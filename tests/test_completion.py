@@ -43,7 +43,8 @@ def test_each_gap_takes_the_nearest_scope_that_has_donors(spark, tmp_path):
         ("trancost", "2|1|2030", "neighbours", 1, 3),
         ("trancost", "2|3|2035", "none", 0, None),
     ]
-    assert rows_of(store.read("reservemargin")) == [(1, 0.25, "known", None), (5, 0.25, "system", 1)]
+    margins = rows_of(store.read("reservemargin"))
+    assert margins == [(1, 0.25, "known", None), (5, 0.25, "system", 1)]
     assert rows_of(store.read("unfilled").groupBy("resource").count()) == [
         ("capcostinitial", 4),
         ("fomcost", 1),
@@ -52,7 +53,7 @@ def test_each_gap_takes_the_nearest_scope_that_has_donors(spark, tmp_path):
     ]
 
 
-def test_pools_that_share_a_huge_stock_get_exact_medians_without_copying_it(cluster_like, monkeypatch):
+def test_medians_are_exact_and_a_huge_shared_stock_is_not_copied(cluster_like, monkeypatch):
     chance, n_ranked, rank = random.Random(0), [], medians._ranked
     stocks = {at: [chance.randint(-9, 60) for _ in range(at % 6)] for at in range(1, 60)}
     stocks[0] = [chance.randint(0, 500) / 10 for _ in range(5001)]
@@ -65,9 +66,10 @@ def test_pools_that_share_a_huge_stock_get_exact_medians_without_copying_it(clus
         return ranked
 
     monkeypatch.setattr(medians, "_ranked", counted)
+    stocked, pooled = ([(key, x) for key in table for x in table[key]] for table in (stocks, pools))
     found = medians.pooled_medians(
-        frame(cluster_like, "stock long, value double", [(x, y) for x in stocks for y in stocks[x]]),
-        frame(cluster_like, "pool long, stock long", [(x, y) for x in pools for y in pools[x]]),
+        frame(cluster_like, "stock long, value double", stocked),
+        frame(cluster_like, "pool long, stock long", pooled),
     )
     values = {pool: [x for stock in own for x in stocks[stock]] for pool, own in pools.items()}
     assert rows_of(found) == sorted((pool, len(x), median(x)) for pool, x in values.items() if x)

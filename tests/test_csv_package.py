@@ -104,7 +104,8 @@ def test_line_breaks_in_cells_survive_wherever_a_split_falls(cluster_like, tmp_p
 
 
 def test_stray_quotes_and_endless_records_join_nothing(spark, tmp_path):
-    lines = ['"a', 'b",1', 'stray"', "c,2", 'quote"s', '"too', *["long"] * 9, 'end",3', '"open', "d,4"]
+    lines = ['"a', 'b",1', 'stray"', "c,2", 'quote"s']
+    lines += ['"too', *["long"] * 9, 'end",3', '"open', "d,4"]
     (tmp_path / "T.csv").write_text("\n".join(lines))
     found = scan_records(spark, [str(tmp_path)], max_record_bytes=500)
     assert rows_of(found, "row", "line") == list(enumerate(['"a\nb",1', "", *lines[2:]], 1))

@@ -8,9 +8,10 @@ from gridprep.sources.store import Store
 from tests.support import delivered, file_lines, load_file, rows_of
 
 CATALOG = MODEL_CATALOG.only("baseload", "ramprate", "hourstobuy", "enduseshapes", "tranlimit")
+SHUFFLED = "\ufeff HOUR ;note;load;Region"
 FILES = [
     load_file(1, "1,1,5", "not a record"),
-    file_lines(2, "BaseLoad.csv", "\ufeff HOUR ;note;load;Region", '2;"a;b";1e1;7', "", "2;;x;7", "2;1;7"),
+    file_lines(2, "BaseLoad.csv", SHUFFLED, '2;"a;b";1e1;7', "", "2;;x;7", "2;1;7"),
     file_lines(3, "shapes.txt", "share\tenduse_cat\thour", '\t" a,""b"\t+04', "0.5\t \t4"),
     file_lines(4, "TranLimit.csv", "\ufeff1.0,2e0,3,2030,9", "1.5,2,3,2030,9", "1,2,3,2030,9"),
     file_lines(5, "either.csv", "tech,RampRate,HourstoBuy", "1,0.5,4"),
@@ -62,7 +63,8 @@ def test_each_reading_is_written_down(store):
 def test_records_are_typed_per_resource_and_the_rest_keeps_text_and_reason(store):
     assert rows_of(store.read("baseload")) == [(7, 2, 10.0, 2, "BaseLoad.csv", 2)]
     assert "hourstobuy" not in store
-    assert rows_of(store.read("quarantine").where("delivery_id IN (2, 4, 9)"), "line", "reason") == [
+    held = store.read("quarantine").where("delivery_id IN (2, 4, 9)")
+    assert rows_of(held, "line", "reason") == [
         ("1,0.5", "unreadable_file"),
         ("1.5,2,3,2030,9", "bad_key"),
         ("2;1;7", "wrong_width"),
