@@ -204,7 +204,8 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """Each `source` with its `n_rows` and `subroot`, which changes only if its rows do."""
-        return self._sources.roots().selectExpr(_SOURCE_OF_TREE, "hi AS n_rows", "digest AS subroot")
+        roots = self._sources.roots()
+        return roots.selectExpr(_SOURCE_OF_TREE, "hi AS n_rows", "digest AS subroot")
 
     def nodes(self) -> DataFrame:
         """Every node of the sources' trees: `source`, `level` (0 for leaves), interval, digest."""

@@ -102,8 +102,8 @@ def find_personal_data(
     """
     text = F.col("text").cast("string")
 
-    def search(outline: Column) -> Column:
-        found = (F.when(outline.rlike(x.hint), _recognized(text, x, min_score)) for x in recognizers)
+    def search(bones: Column) -> Column:
+        found = (F.when(bones.rlike(x.hint), _recognized(text, x, min_score)) for x in recognizers)
         return F.flatten(F.array_compact(F.array(F.array().cast(SPANS), *found)))
 
     return computed_once(docs, spans=let(skeleton(text), search))

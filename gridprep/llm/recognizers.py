@@ -35,7 +35,7 @@ class Recognizer:
 
 
 def skeleton(text: Column) -> Column:
-    """The text with `~` for each run of four or more characters other than digits, `@`, `+`, `:`."""
+    """The text with `~` for each run of four or more characters that are no digit, @, + or :."""
     return F.regexp_replace(text, "[^0123456789@+:]{4,}", "~")
 
 

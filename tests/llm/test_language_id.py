@@ -1,8 +1,13 @@
 """Languages and their proportions are recovered on documents that training has not seen."""
 
+import math
+from itertools import combinations
+
+import numpy as np
 import pytest
 
-from gridprep.llm import jobs
+from gridprep.llm import jobs, language_id
+from gridprep.llm.arrays import MULTIPLIERS
 from gridprep.llm.language_id import identify_languages, train_profiles
 from tests.llm.corpora import assert_extra_columns_are_harmless, documents, prose
 from tests.support import frame, rows_of
@@ -41,6 +46,44 @@ def test_mixtures_have_the_right_languages_and_shares(spark, profiles):
         assert (row.lang_pred, row.score) == row.mixture[0] == max(row.mixture, key=lambda x: x[1])
 
 
+def plain_likelihoods(text, table):
+    """Each span's likelihood in each language, from one n-gram at a time."""
+    data = f"    {text.lower()}    ".encode()
+    logs = np.zeros((math.ceil((len(data) - 4) / language_id.SPAN_BYTES), len(table)))
+    for at in range(len(data) - 4):
+        for order in language_id.ORDERS:
+            code = 0
+            for byte in data[at : at + order]:
+                code = (code + byte) * MULTIPLIERS[0] % 2**64
+            logs[at // language_id.SPAN_BYTES] += table[:, code >> (64 - language_id.SLOT_BITS)]
+    evidence = (logs - logs.max(1, keepdims=True)) / sum(language_id.ORDERS)
+    return np.exp(np.maximum(evidence, -8))
+
+
+def best_of_all_language_sets(text, profiles):
+    likelihoods, fits = plain_likelihoods(text, profiles.log_probabilities), []
+    for size in range(1, len(profiles.languages) + 1):
+        for chosen in combinations(profiles.languages, size):
+            own = likelihoods[:, list(map(profiles.languages.index, chosen))]
+            shares = np.full(size, 1 / size)
+            for _ in range(language_id.EM_ITERATIONS):
+                shares = np.mean([shares * span / (shares @ span) for span in own], 0)
+            penalty = size * (language_id.PENALTY + math.log(len(own)) / 2)
+            fits.append((np.log(own @ shares).sum() - penalty, dict(zip(chosen, shares))))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_match_a_plain_fit_of_every_language_set(spark, profiles):
+    sizes = [0, 2, 9, 30, 120]
+    recipes = [{"aa": aa, "bb": bb, "cc": cc} for aa in sizes for bb in sizes for cc in sizes][1:]
+    rows = [(at, spoken(at, **recipe)) for at, recipe in enumerate(recipes)]
+    found = identify_languages(documents(spark, rows), profiles).collect()
+    assert {len(row.mixture) for row in found} == {1, 2, 3}
+    for row in found:
+        expected = best_of_all_language_sets(row.text, profiles)
+        assert dict(row.mixture) == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_penalty_keeps_a_stray_word_out_of_the_set(spark, profiles):
     docs = documents(spark, [(1, f"{spoken(1, aa=200)} {spoken(1, bb=1)} {spoken(2, aa=200)}")])
     assert identify_languages(docs, profiles).first().mixture == [("aa", 1.0)]

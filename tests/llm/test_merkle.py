@@ -64,7 +64,8 @@ def corpus():
         (doc_id, source, chance.choice([None, "", "en"]), chance.choice([None, -7]), text)
         for doc_id, source, text in zip(ids, sources, ODD_TEXTS * 99, strict=False)
     ]
-    odd = [(None, "odd", None, None, x) for x in "ba"] + [(2**63 - 1, "odd", "-", 1, prose(0, 9000))]
+    odd = [(None, "odd", None, None, x) for x in "ba"]
+    odd += [(2**63 - 1, "odd", "-", 1, prose(0, 9000))]
     return [*rows, *odd, *odd, (None,) * 5]
 
 

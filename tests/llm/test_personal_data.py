@@ -117,13 +117,15 @@ def test_hints_lose_no_span(spark):
 
 
 def test_context_moves_the_score_but_never_removes_a_mandatory_span(spark):
-    texts = ["😀 192.0.2.1", "😀 Host 192.0.2.1", "192.0.2.1 is the version", "host version 192.0.2.1"]
+    texts = ["😀 192.0.2.1", "😀 Host 192.0.2.1", "192.0.2.1 is the version"]
+    texts.append("host version 192.0.2.1")
     assert [span.score for (span,) in spans_of(spark, texts)] == [0.6, 0.95, 0.25, 0.6]
 
 
 def test_long_runs_and_many_spans_take_linear_time(spark):
     n = 400_000
-    texts = ["a" * n + "@", "1" * n, "1 " * n, "+1" + " " * n, "a@" + "b." * n, "é x@y.test" * 40_000]
+    texts = ["a" * n + "@", "1" * n, "1 " * n, "+1" + " " * n, "a@" + "b." * n]
+    texts.append("é x@y.test" * 40_000)
     started = time.monotonic()
     found = spans_of(spark, texts)
     assert time.monotonic() - started < 120

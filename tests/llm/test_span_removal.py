@@ -91,7 +91,7 @@ def test_kept_text_keeps_its_layout(spark):
         {},
         {"block_bytes": 5000, "shard_suffixes": 400},
         {"min_bytes": 17, "block_bytes": 20000},
-        {"min_bytes": 130, "block_bytes": 9000, "shard_suffixes": 4000, "fan_out": 3, "n_sweeps": 1},
+        {"min_bytes": 130, "block_bytes": 9000, "shard_suffixes": 4000, "fan_out": 3},
     ],
     ids=["default", "overfull shards", "shortest match", "several levels"],
 )

@@ -53,8 +53,8 @@ def test_inertia_counts_the_eigenvalues_above_any_shift():
 
 def test_the_quadrature_projects_onto_an_interval():
     matrix, basis = with_spectrum(np.array([9.0, 5.2, 4.9, 1.0]))
-    inside = basis[:, 1:3]
-    np.testing.assert_allclose(feast.spectral_projector(matrix, 4, 6), inside @ inside.T, atol=1e-12)
+    inside, projector = basis[:, 1:3], feast.spectral_projector(matrix, 4, 6)
+    np.testing.assert_allclose(projector, inside @ inside.T, atol=1e-12)
 
 
 def test_a_missed_pair_is_an_error(monkeypatch):
@@ -74,7 +74,8 @@ def test_a_far_centre_costs_no_precision_and_odd_vectors_get_null(cluster_like):
     np.testing.assert_allclose(model.explained, expected[:4] / expected.sum(), rtol=1e-10)
     whitened = [vector for _, vector in rows_of(model.transform(rows), "vec_id", "whitened")]
     assert whitened[300:] == [None] * len(odd)
-    np.testing.assert_allclose(np.cov(whitened[:300], rowvar=False, bias=True), np.eye(4), atol=1e-9)
+    covariance = np.cov(whitened[:300], rowvar=False, bias=True)
+    np.testing.assert_allclose(covariance, np.eye(4), atol=1e-9)
     assert model.identity_error(rows) < 1e-9
     stretched = embeddings(cluster_like, (2 * sound).tolist())
     assert model.identity_error(stretched) == pytest.approx(3)
