@@ -5,11 +5,17 @@ with at most k edits shares at least m + 1 - q(k + 1) q-grams with the text, all
 neighbouring diagonals. Shared q-grams are counted in a window that slides along overlapping bands
 of diagonals, as in SWIFT (Rasmussen, Stoye and Myers, 2006), and only windows that reach the bound
 are aligned. The filter loses no occurrence, and the alignment admits no false one.
+
+The index takes about 15 bytes per character of the benchmark. Tasks build it in shards, executors
+share one copy of them, and the documents are read once and never shuffled.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,17 +33,20 @@ from gridprep.llm.arrays import (
     window_hashes,
 )
 from gridprep.llm.frames import arrow_schema, unused_name
+from gridprep.llm.shared_arrays import bundled, mapped, share
 from gridprep.llm.text import byte_lengths
 from gridprep.operators.axes import stack
+from gridprep.operators.skew import hash_salt, salted_join
 from gridprep.workspace import materialize
 
-INDEX_CHARS = 1 << 19
+INDEX_CHARS = 1 << 21
+SHARED_CHARS = 1 << 27
 _BATCH_BYTES = 1 << 18
 _MAX_HITS = 1 << 20
 _MAX_REGIONS = 1 << 13
 # The gap between two texts. No normalised text has a line break, so it matches nothing.
 _GAP = "\n"
-_MATCH = "coverage double, edits int, excerpt string"
+_MATCH = "doc_id long, text_hash long, number long, coverage double, edits int, excerpt string"
 
 
 @dataclass(frozen=True)
@@ -56,6 +65,11 @@ class Matching:
         """The edits allowed in a passage; always few enough to leave one q-gram whole."""
         return min(int(self.max_error * length), length // self.q - 1)
 
+    @property
+    def band(self) -> int:
+        """How many neighbouring diagonals are counted together."""
+        return max(1, self.budget(self.passage_chars))
+
     def starts(self, text: str) -> np.ndarray:
         """Where each distinct passage of the text first starts, in ascending order."""
         n_starts = max(0, len(text) - self.passage_chars) + 1 if len(text) >= self.q else 0
@@ -79,45 +93,92 @@ def _chunks(*columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         yield tuple(column[start : start + _MAX_REGIONS] for column in columns)
 
 
+class Haystack(NamedTuple):
+    """Some texts laid end to end with gaps, prepared once for all shards of the index."""
+
+    joined: str
+    bounds: np.ndarray
+    codes: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None], matching: Matching) -> Haystack:
+        gap = _GAP * (matching.passage_chars + 3 * matching.band)
+        parts = [gap + normalise(text) for text in texts]
+        joined, bounds = "".join(parts) + gap, offsets_of(list(map(len, parts))) + len(gap) // 2
+        codes = _code_points(joined)
+        return cls(joined, bounds, codes, window_hashes(codes, matching.q))
+
+
+def _index_arrays(items: list[str | None], matching: Matching) -> dict[str, np.ndarray]:
+    """The items laid end to end, and the places of their q-grams by the *slots* of their hashes.
+
+    Each of a slot's 16 `marks` tells whether it has a q-gram with these next four bits of the hash,
+    and `tags` has the next eight of each q-gram. So few slots suffice to turn most others away.
+    """
+    texts, chars = list(map(normalise, items)), matching.passage_chars
+    codes = _code_points(" ".join(texts) + " " * chars)
+    sizes = np.array([len(text) + 1 for text in texts], np.int64)
+    owners, firsts, lengths = owners_of(sizes), offsets_of(sizes)[:-1], np.minimum(sizes - 1, chars)
+    is_passage, is_gram = np.zeros((2, len(codes)), np.uint8)
+    for text, first, length in zip(texts, firsts, lengths, strict=True):
+        starts = first + matching.starts(text)
+        is_passage[starts] = 1
+        for start, stop in zip(*covered_spans(starts, length - matching.q + 1), strict=True):
+            is_gram[start:stop] = 1
+
+    grams = np.flatnonzero(is_gram)
+    bits = max(1, len(grams).bit_length() - 1)
+    keys = top_bits(window_hashes(codes, matching.q), bits + 8)[grams]
+    order, marks = np.argsort(keys), np.zeros(1 << bits, np.uint16)
+    np.bitwise_or.at(marks, keys >> 8, (1 << (keys >> 4 & 15)).astype(np.uint16))
+    return {
+        "codes": codes.astype(np.min_scalar_type(codes.max())),
+        "items": owners.astype(np.min_scalar_type(len(items))),
+        "firsts": firsts,
+        "lasts": firsts + sizes - 1 - lengths,
+        "lengths": lengths,
+        "budgets": np.array(list(map(matching.budget, lengths)), np.int64),
+        "is_passage": is_passage,
+        "n_passages": np.bincount(owners[np.flatnonzero(is_passage)]),
+        "grams": grams[order].astype(np.int32),
+        "tags": keys[order].astype(np.uint8),
+        "bounds": offsets_of(np.bincount(keys >> 8, minlength=1 << bits)).astype(np.int32),
+        "marks": marks,
+    }
+
+
 class PassageIndex:
-    """Some items laid end to end, and the places of each q-gram. A passage goes by its start."""
-
-    def __init__(self, items: list[str | None], matching: Matching) -> None:
-        texts = list(map(normalise, items))
-        self._q, self._chars = matching.q, matching.passage_chars
-        self._band = max(1, matching.budget(self._chars))
-        self._codes = _code_points(" ".join(texts) + " " * self._chars)
-        sizes = np.array([len(text) + 1 for text in texts], np.int64)
-        self._items, self._firsts = owners_of(sizes), offsets_of(sizes)[:-1]
-        self._lengths = np.minimum(sizes - 1, self._chars)
-        self._lasts = self._firsts + sizes - 1 - self._lengths
-        self._budgets = np.array(list(map(matching.budget, self._lengths)), np.int64)
-
-        self._is_passage, is_gram = np.zeros((2, len(self._codes)), bool)
-        for text, first, length in zip(texts, self._firsts, self._lengths, strict=True):
-            starts = first + matching.starts(text)
-            self._is_passage[starts] = True
-            for start, stop in zip(*covered_spans(starts, length - self._q + 1), strict=True):
-                is_gram[start:stop] = True
-        self._n_passages = np.bincount(self._items[np.flatnonzero(self._is_passage)])
-
-        grams = np.flatnonzero(is_gram)
-        self._bits = len(grams).bit_length() + 4
-        slots = top_bits(window_hashes(self._codes, self._q), self._bits)[grams]
-        self._grams = grams[np.argsort(slots)]
-        self._bounds = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
-        self._filled = np.diff(self._bounds) > 0
-
-    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Searches for the passages of some items. A passage goes by its start among them all."""
+
+    def __init__(self, arrays: Mapping[str, np.ndarray], matching: Matching) -> None:
+        self._matching = matching
+        self._q, self._chars, self._band = matching.q, matching.passage_chars, matching.band
+        self._codes, self._items = arrays["codes"], arrays["items"]
+        self._firsts, self._lasts = arrays["firsts"], arrays["lasts"]
+        self._lengths, self._budgets = arrays["lengths"], arrays["budgets"]
+        self._is_passage, self._n_passages = arrays["is_passage"].view(bool), arrays["n_passages"]
+        self._grams, self._tags = arrays["grams"], arrays["tags"]
+        self._bounds, self._marks = arrays["bounds"], arrays["marks"]
+
+    @classmethod
+    def of(cls, items: list[str | None], matching: Matching) -> PassageIndex:
+        return cls(_index_arrays(items, matching), matching)
+
+    def _hits(self, haystack: Haystack) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of shared q-grams in the text and in the items, in overlapping portions."""
-        slots = top_bits(window_hashes(codes, self._q), self._bits)
-        places = np.flatnonzero(self._filled[slots] & (codes[: len(slots)] != ord(_GAP)))
-        firsts = self._bounds[slots[places]]
-        n_hits = self._bounds[slots[places] + 1] - firsts
+        keys = top_bits(haystack.hashes, len(self._marks).bit_length() + 7)
+        marked = self._marks.take(keys >> 8) >> (keys.astype(np.uint8) >> 4) & 1
+        places = np.flatnonzero(marked.astype(bool) & (haystack.codes[: len(keys)] != ord(_GAP)))
+        slots, tags = keys[places] >> 8, keys[places].astype(np.uint8)
+        firsts = self._bounds[slots]
+        n_hits = self._bounds[slots + 1] - firsts
         for part in portions(n_hits, _MAX_HITS):
             part = slice(part.start, part.stop + self._chars + self._band)
             hits = ranges(firsts[part], n_hits[part])
-            yield np.repeat(places[part], n_hits[part]), self._grams[hits]
+            same = self._tags[hits] == np.repeat(tags[part], n_hits[part])
+            grams = self._grams[hits[same]].astype(np.int64)
+            yield np.repeat(places[part], n_hits[part])[same], grams
 
     def _runs(self, places: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
         """Runs of neighbouring passages that have enough hits in a band and the one above it.
@@ -160,13 +221,13 @@ class PassageIndex:
             np.copyto(final, costs, where=lengths == row + 1)
         return final.min(0), starts + diagonals + final.argmin(0) + lengths
 
-    def _regions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _regions(self, haystack: Haystack) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Passages, each with the first diagonal of three bands in which it may occur.
 
         Neighbouring passages overlap in a core. If that alone has too many edits, so have they all.
         """
-        n_together = max(1, self._chars // 2)
-        for hits in self._hits(codes):
+        n_together, codes = max(1, self._chars // 2), haystack.codes
+        for hits in self._hits(haystack):
             firsts, sizes, diagonals = self._runs(*hits)
             n_groups = -(-sizes // n_together)
             runs, skipped = owners_of(n_groups), n_together * ranges(0, n_groups)
@@ -187,15 +248,15 @@ class PassageIndex:
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, int, str]]:
         """(text, item, coverage, edits, excerpt) for each text and item that share a passage."""
-        gap = _GAP * (self._chars + 3 * self._band)
-        parts = [gap + normalise(text) for text in texts]
-        joined, offsets = "".join(parts) + gap, offsets_of([len(part) for part in parts])
-        codes = _code_points(joined)
-        aligned = [self._verify(codes, *regions) for regions in self._regions(codes)]
+        return self.search_in(Haystack.of(texts, self._matching))
+
+    def search_in(self, haystack: Haystack) -> Iterator[tuple[int, int, float, int, str]]:
+        joined, bounds, codes, _ = haystack
+        aligned = [self._verify(codes, *regions) for regions in self._regions(haystack)]
         if not sum(map(len, aligned)):
             return
         found = pd.DataFrame(np.concatenate(aligned), columns=["passage", "edits", "stop"])
-        found["text"] = np.searchsorted(offsets, found["stop"] - len(gap) // 2) - 1
+        found["text"] = np.searchsorted(bounds, found["stop"]) - 1
         found["item"] = self._items[found["passage"]]
         for (text, item), own in found.sort_values(["edits", "stop"]).groupby(["text", "item"]):
             edits, stop = own.to_numpy()[0, 1:3].tolist()
@@ -203,17 +264,30 @@ class PassageIndex:
             yield text, item, own["passage"].nunique() / self._n_passages[item], edits, excerpt
 
 
+def _shared_index(items: DataFrame, matching: Matching, n_shards: int) -> list[str]:
+    """Build the shards side by side. Each also lists the `numbers` of its items."""
+
+    def build(shard):
+        arrays = _index_arrays(shard["text"].to_pylist(), matching)
+        return pa.table({"bundle": [bundled(arrays | {"numbers": shard["number"].to_numpy()})]})
+
+    shards = items.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(n_shards)))
+    spread = shards.select("shard", "number", "text").repartition(2 * n_shards, "shard")
+    return share(spread.groupBy("shard").applyInArrow(build, "bundle binary"))
+
+
 def _search(
-    items: pa.Table, matching: Matching, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    names: list[str], matching: Matching, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index = PassageIndex(items["text"].to_pylist(), matching)
-    item_ids = items["item_id"].to_pylist()
+    shards = [(PassageIndex(arrays, matching), arrays["numbers"]) for arrays in map(mapped, names)]
     for batch in batches:
         for part in portions(byte_lengths(batch["text"]), _BATCH_BYTES):
             doc_ids, hashes, texts = batch[part].to_pydict().values()
+            haystack = Haystack.of(texts, matching)
             found = [
-                (doc_ids[at], hashes[at], item_ids[item], *more)
-                for at, item, *more in index.search(texts)
+                (doc_ids[at], hashes[at], numbers[item], *more)
+                for index, numbers in shards
+                for at, item, *more in index.search_in(haystack)
             ]
             if found:
                 yield pa.record_batch(list(map(list, zip(*found, strict=True))), schema=schema)
@@ -224,6 +298,7 @@ def benchmark_matches(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     index_chars: int = INDEX_CHARS,
+    shared_chars: int = SHARED_CHARS,
 ) -> DataFrame:
     """A row for each row of `docs` and item of `benchmark` (item_id, text) that share a passage.
 
@@ -232,21 +307,23 @@ def benchmark_matches(
     not count. An item shorter than a passage must occur whole; a null one, or one shorter than a
     q-gram, is never found. Repeated items count once.
 
-    Tasks get about `index_chars` characters of items at most. A larger benchmark takes several
-    passes over the documents, which are never shuffled.
+    A shard of the index holds about `index_chars` characters of items. Executors keep those for
+    `shared_chars` in memory at most, and only a larger benchmark takes more than one scan.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
-    n_passes = items.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0] // index_chars + 1
-    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes))
-    fields = f"doc_id long, text_hash long, item_id {dict(items.dtypes)['item_id']}, {_MATCH}"
+    items = materialize(items.withColumn("number", F.monotonically_increasing_id()))
+    n_chars = items.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0]
+    names = _shared_index(items, matching, n_chars // index_chars + 1)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text)", "string(text) AS text")
+    n_scans = n_chars // shared_chars + 1
 
-    def one_pass(number: int) -> DataFrame:
-        indexed = items.where(turn == number).toArrow()
-        search = partial(_search, indexed, matching, arrow_schema(fields))
-        return materialize(texts.mapInArrow(search, fields))
+    def scan(turn: int) -> DataFrame:
+        search = partial(_search, names[turn::n_scans], matching, arrow_schema(_MATCH))
+        return materialize(texts.mapInArrow(search, _MATCH))
 
-    return stack(map(one_pass, range(n_passes)))
+    found, salt = stack(map(scan, range(n_scans))), hash_salt("doc_id")
+    named = salted_join(found, items.drop("text"), ["number"], salt)
+    return named.select("doc_id", "text_hash", "item_id", "coverage", "edits", "excerpt")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -256,7 +333,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     own text.
     """
     key, ids, coverage = unused_name(), unused_name(), unused_name()
-    found = (
+    found = materialize(
         benchmark_matches(docs, benchmark, **options)
         .groupBy(F.struct("doc_id", "text_hash").alias(key))
         .agg(F.sort_array(F.collect_set("item_id")).alias(ids), F.max("coverage").alias(coverage))

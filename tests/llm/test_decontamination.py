@@ -80,7 +80,7 @@ def test_search_matches_a_full_alignment(matching, max_hits, monkeypatch):
             edits = [(least_edits(x, normalise(text)), matching.budget(len(x))) for x in passages]
             if close := [n for n, budget in edits if n <= budget]:
                 expected.append((at, number, len(close) / len(passages), min(close)))
-    assert [found[:4] for found in PassageIndex(wanted, matching).search(texts)] == expected
+    assert [found[:4] for found in PassageIndex.of(wanted, matching).search(texts)] == expected
 
 
 @pytest.mark.parametrize("n_edits", [0, 5])
@@ -91,7 +91,7 @@ def test_a_quote_is_found_wherever_in_the_item_it_starts(n_edits):
         "".join("#" if at in spoilt else char for at, char in enumerate(passage))
         for passage in sorted(all_passages(item, Matching()))
     ]
-    found = PassageIndex([ITEM], Matching()).search([f"<<<{quote}>>>" for quote in quotes])
+    found = PassageIndex.of([ITEM], Matching()).search([f"<<<{quote}>>>" for quote in quotes])
     assert [edits for *_, edits, _ in found] == [n_edits] * len(quotes)
 
 
@@ -115,6 +115,28 @@ def test_whole_partial_and_edited_items_are_flagged(cluster_like):
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted([rows[4], *rows[7:]], key=repr)
 
 
+@pytest.mark.parametrize(("shared_chars", "n_scans"), [(10**6, 1), (2500, 2)])
+def test_many_shards_take_one_scan_and_match_a_full_alignment(spark, shared_chars, n_scans):
+    chance, n_read = random.Random(1), spark.sparkContext.accumulator(0)
+    wanted = ["".join(chance.choices("abcé語😀"[: 4 + at % 3], k=66)) for at in range(60)]
+    rows = [(at, mutated(wanted[5 * at], chance, at)) for at in range(12)]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows).mapInArrow(counted, "doc_id long, text string")
+    found = benchmark_matches(docs, items(spark, *wanted), Matching(), 400, shared_chars)
+    distances = (
+        (doc_id, number, min(least_edits(x, text) for x in all_passages(item, Matching())))
+        for doc_id, text in rows
+        for number, item in enumerate(wanted)
+    )
+    assert rows_of(found, "doc_id", "item_id", "edits") == [x for x in distances if x[2] <= 5]
+    assert n_read.value == n_scans * len(rows)
+
+
 def test_a_match_shows_its_closest_passage(spark):
     docs = documents(spark, [(7, "Well: what is the capitol of Peru, then?")])
     matches = benchmark_matches(docs, items(spark, "What is the capital of Peru"))
