@@ -1,7 +1,9 @@
 """Maximum flow from nodes with spare supply to nodes in need.
 
-Leaves and chains are folded away exactly, which solves trees, rings and ladders of any length, and
-components that lack supply or need are dropped. The rest is solved by push-relabel between blocks
+Leaves, chains and local meshes that hang on one node are folded away exactly. That solves trees,
+rings and ladders of any length, and any number of local grids around a hub.
+
+Components that lack supply or need are dropped. The rest is solved by push-relabel between blocks
 and path augmentation within them (Shekhovtsov and Hlavac, 2013). A node that several blocks share
 is a port, and its label is a lower bound on how many hand-overs between blocks separate it from a
 node in need. In each sweep the active blocks serve their own needs and push what is left to their
@@ -11,7 +13,7 @@ The flow is maximal once no supply can reach one.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from itertools import pairwise, permutations
 
 import pandas as pd
@@ -126,10 +128,40 @@ def _discharge_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(arc_rows + node_rows)
 
 
+def _pendants(residual: Residual, ports: set[int]) -> Iterator[tuple[list[int], set[int]]]:
+    """The connected sets of inner nodes that touch one port at most, and that port."""
+    seen = set(ports)
+    for start in list(residual):
+        if start in seen:
+            continue
+        seen.add(start)
+        nodes, touched = [start], set()
+        for node in nodes:
+            touched.update(other for other in residual[node] if other in ports)
+            fresh = [other for other in residual[node] if other not in seen]
+            seen.update(fresh)
+            nodes += fresh
+        if len(touched) <= 1:
+            yield nodes, touched
+
+
+def _solve_pendant(local: Residual, balance: Amounts, touched: set[int]) -> tuple[float, float]:
+    """What such a set serves within itself, and the balance that it then shows to its port.
+
+    Supply that can reach the port could go on to any need that the port reaches, so just one of
+    the two is left.
+    """
+    spare, need = +Counter(balance), -Counter(balance)
+    served = _push(local, spare, need).total()
+    unlimited = Counter(dict.fromkeys(touched, math.inf))
+    return served, _push(local, spare, unlimited).total() - _push(local, unlimited, need).total()
+
+
 def _fold_block(rows: pd.DataFrame, ports: set[int]) -> list[tuple]:
     """Pass the balance of each inner node with up to two neighbours on to them, and bridge it.
 
-    A loop holds a node's `balance`, and supply that folding has already `served`.
+    Then solve what hangs on one port at most. A loop holds a node's `balance`, and supply that
+    folding has already `served`.
     """
     residual: Residual = defaultdict(dict)
     balance, served = Counter(), [rows["served"].sum()]
@@ -160,6 +192,14 @@ def _fold_block(rows: pd.DataFrame, ports: set[int]) -> list[tuple]:
             receive(other, sent)
         for tail, head in permutations(outward, 2):
             widen(tail, head, min(inward[tail], outward[head]))
+    for nodes, touched in _pendants(residual, ports):
+        local = {node: residual.pop(node) for node in nodes}
+        for port in touched:
+            local[port] = {node: residual[port].pop(node) for node in nodes if port in local[node]}
+        inside, shown = _solve_pendant(local, {x: balance.pop(x, 0.0) for x in nodes}, touched)
+        served.append(inside)
+        for port in touched:
+            receive(port, shown)
 
     arcs = [(x, head, n, 0.0, 0.0) for x in residual for head, n in residual[x].items() if n > 0]
     loops = [(node, node, 0.0, amount, 0.0) for node, amount in balance.items() if amount]

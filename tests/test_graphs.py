@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -162,6 +162,22 @@ def test_flow_spans_many_blocks(spark):
     assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-12)
 
 
+def test_local_meshes_around_a_hub_fold_away_without_any_sweep(spark, monkeypatch):
+    draw = random.Random(3)
+    grids = [range(first, first + 6) for first in range(1, 900, 6)]
+    edges = [pair for grid in grids for pair in permutations([0, *grid][draw.randrange(2) :], 2)]
+    arcs = [(a, b, draw.uniform(0, 2)) for a, b in edges]
+    balances = [(node, draw.uniform(-10, 10)) for node in range(901)]
+    monkeypatch.delattr("gridprep.operators.graph.flow._sweep_until_maximal")
+    found = maximum_flow(
+        frame(spark, "tail long, head long, capacity double", arcs).selectExpr("0L AS graph", "*"),
+        frame(spark, "node long, balance double", balances).selectExpr("0L AS graph", "*"),
+        ["graph"],
+        block_edges=1000,
+    )
+    assert rows_of(found) == [(0, pytest.approx(flow_by_augmenting_paths(arcs, balances), 1e-12))]
+
+
 def test_a_far_longer_chain_takes_few_more_steps(spark, monkeypatch):
     writes, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(write(*given)))
