@@ -5,7 +5,9 @@ cells are split again until each is a leaf of bounded size. Points are compared
 A group is split anew until an exact search for a sample of its points confirms the required recall.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.numbers import uniform_hash
 from gridprep.operators.axes import collect_bounded, stack
 from gridprep.operators.learning.vectors import squared_distances, to_matrix
-from gridprep.workspace import materialize
+from gridprep.workspace import concurrently, materialize
 
 LEAF_POINTS = 4096
 MIN_LEADERS = 8
@@ -25,6 +27,7 @@ MAX_LEADERS = 256
 CELLS_PER_POINT = 3
 AUDITED_POINTS = 128
 MAX_GROUPS = 1000
+MAX_ATTEMPTS = 100
 # Distances that differ by less than this count as equal.
 TIE = 1e-9
 _POINTS_PER_LEADER = 4
@@ -132,20 +135,23 @@ def _search(points: DataFrame, k: int, recall: float, leaf_points: int) -> DataF
         ordered = leaf.sort_by("point")
         return _closest(ordered, ordered, k)
 
-    def candidates(leaves: list[DataFrame]) -> DataFrame:
-        return stack(leaves).groupBy("cell").applyInArrow(search_leaf, _pairs_schema(points))
+    def search(attempt: int, groups: set[int], *earlier: DataFrame) -> DataFrame:
+        leaves = stack(_leaves(points.where(F.col("group").isin(groups)), attempt, leaf_points))
+        candidates = leaves.groupBy("cell").applyInArrow(search_leaf, _pairs_schema(points))
+        pairs = stack([candidates, *earlier]).groupBy("group", "point", "other")
+        return materialize(_top(pairs.agg(F.min("distance").alias("distance")), k))
 
     sizes = collect_bounded(points.groupBy("group").count(), MAX_GROUPS)
     n_pairs = {group: n * min(n - 1, k) for group, n in sizes if n > 1}
-    radii, pending, earlier = _true_radii(points, k), set(n_pairs), []
-    for attempt in count():
-        leaves = _leaves(points.where(F.col("group").isin(pending)), attempt, leaf_points)
-        pairs = stack([candidates(leaves), *earlier]).groupBy("group", "point", "other")
-        found = materialize(_top(pairs.agg(F.min("distance").alias("distance")), k))
+    pending = set(n_pairs)
+    first_steps = partial(_true_radii, points, k), partial(search, 0, pending)
+    radii, found = concurrently(points.sparkSession, operator.call, first_steps)
+    for attempt in range(1, MAX_ATTEMPTS + 1):
         pending -= _good_groups(found, radii, n_pairs, recall)
         if not pending:
             return found
-        earlier = [found.drop("position")]
+        found = search(attempt, pending, found.drop("position"))
+    raise ArithmeticError(f"the groups {sorted(pending)} do not reach a recall of {recall}")
 
 
 def nearest_neighbours(
