@@ -16,7 +16,7 @@ import numpy as np
 from gridprep.llm.arrays import add_rows, offsets_of, owners_of, portions, ranges
 
 SEGMENT_SYMBOLS = 8192
-_BATCH_SYMBOLS = 3 << 19
+_BATCH_SYMBOLS = 1 << 20
 # So many probabilities of 1e-35 or more can be multiplied without underflow.
 _STEPS_PER_SCALING = 8
 
@@ -116,28 +116,31 @@ class HiddenMarkov:
         logs, _ = self._run(symbols, segments.starts, segments.lengths, segments.entries)
         return np.bincount(segments.sequences, logs, len(lengths))
 
+    def _count(self, batch: _Batch, segments: _Segments, counts: np.ndarray) -> None:
+        """Add a batch's expected counts. Its forward variables turn into posteriors, last first."""
+        goes_on = (np.diff(segments.sequences, append=-1) == 0)[batch.members]
+        opens = (np.diff(segments.sequences, prepend=-1) != 0)[batch.members]
+        moves, back, n_inside = np.zeros_like(self.moves), self.moves.T.copy(), 0
+        states, _, following = self._forward(batch, segments.entries)
+        posterior = following * segments.exits[batch.members]
+        posterior /= posterior.sum(1)[:, None]
+        for step in reversed(batch.steps):
+            own = states[step]
+            gain = posterior[: len(own)] / own.dot(self.moves)
+            moves += own[:n_inside].T.dot(gain[:n_inside])
+            if len(own) > n_inside:
+                moves += (own[n_inside:].T * goes_on[n_inside : len(own)]).dot(gain[n_inside:])
+                n_inside = len(own)
+            own *= gain.dot(back)
+            posterior[:n_inside] = own
+        counts[0] += opens @ posterior
+        counts[1 : 1 + len(moves)] += moves * self.moves
+        add_rows(counts[1 + len(moves) :], batch.stream, states)
+
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step: counts of first states, moves and emissions, stacked."""
-        segments = self._segments(symbols, lengths)
-        goes_on = np.diff(segments.sequences, append=-1) == 0
-        opens = np.diff(segments.sequences, prepend=-1) != 0
-        first, moves = np.zeros_like(self.first), np.zeros_like(self.moves)
-        emissions, back = np.zeros(self.emissions.shape), self.moves.T.copy()
+        segments, n_states = self._segments(symbols, lengths), len(self.first)
+        counts = np.zeros((1 + n_states + len(self.emissions), n_states))
         for batch in _batches(symbols, segments.starts, segments.lengths):
-            # Going back, `gain` is the next state's posterior over its forward variable so far.
-            states, _, following = self._forward(batch, segments.entries)
-            posterior, n_inside = following * segments.exits[batch.members], 0
-            posterior /= posterior.sum(1)[:, None]
-            for step in reversed(batch.steps):
-                own = states[step]
-                gain = posterior[: len(own)] / own.dot(self.moves)
-                moves += own[:n_inside].T.dot(gain[:n_inside])
-                if len(own) > n_inside:
-                    continued = goes_on[batch.members[n_inside : len(own)]]
-                    moves += (own[n_inside:].T * continued).dot(gain[n_inside:])
-                    n_inside = len(own)
-                own *= gain.dot(back)
-                posterior[:n_inside] = own
-            first += opens[batch.members] @ posterior
-            add_rows(emissions, batch.stream, states)
-        return np.vstack([first, moves * self.moves, emissions])
+            self._count(batch, segments, counts)
+        return counts

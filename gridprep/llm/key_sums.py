@@ -6,7 +6,9 @@ shard exchange one packet of bare numbers, which is many times cheaper than a ro
 
 No task sends more than `fan_out` packets, which keeps them large however many shards there are.
 Further shards are reached through levels of *teams*, which add up what passes through them, so even
-a key that every block has loads no single task. Blocks with a negative number only read sums.
+a key that every block has loads no single task. Many blocks add in *sweeps*, by the remainder of
+their numbers, so that only a share of the packets is on disk at any time. Blocks with a negative
+number only read sums.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.numbers import floor_div
 from gridprep.llm.arrays import add_rows, mix, offsets_of, pack, unpack
 from gridprep.llm.blocks import FAN_OUT, share_count
 from gridprep.llm.frames import arrow_schema, materialize_and_release
 from gridprep.llm.text import Texts
+from gridprep.workspace import short_lived_folder
 
 SHARD_KEYS = 1 << 18
+MAX_SWEEPS = 2
+_MIN_SHARDS_PER_SWEEP = 4
 # A node is a block, a team or a shard. A packet goes from a `sender` to a `shard` of the next
 # level, or back. A node's route has each sender's `places` among its own keys, and their `parts`.
 _NODE = ["shard", "team"]
@@ -53,22 +57,17 @@ def _onward(
     return pa.Table.from_pylist(list(packets))
 
 
-def _returned(parts: np.ndarray, packets: pa.Table) -> np.ndarray:
-    """One row per key of a node, from the packets that the next level has sent back."""
+def _returned(parts: np.ndarray, packets: pa.Table) -> np.ndarray | None:
+    """One row per key of a node, if the next level has sent back any packets."""
     places, sums = _by_part(parts), None
     for part, payload in zip(packets["part"].to_pylist(), packets["payload"], strict=True):
-        rows = np.frombuffer(payload.as_buffer()).reshape(len(places[part]), -1)
-        sums = np.empty((len(parts), rows.shape[1])) if sums is None else sums
-        sums[places[part]] = rows
+        if part is not None:
+            rows = np.frombuffer(payload.as_buffer()).reshape(len(places[part]), -1)
+            sums = np.empty((len(parts), rows.shape[1])) if sums is None else sums
+            sums[places[part]] = rows
     return sums
 
 
-def _outbound(packets: DataFrame, fan: int, is_last: bool) -> DataFrame:
-    """The packets with the node that they go `to`. A team takes those of `fan` senders."""
-    team = F.lit(0).cast("long") if is_last else floor_div(F.col("sender"), fan)
-    return packets.withColumnRenamed("shard", "to_shard").withColumn("to_team", team)
-
-
 def _homebound(packets: DataFrame, fan: int) -> DataFrame:
     """The packets with the node that they go back `to`, and the `part` of it that they answer."""
     node = f"shard div {fan} AS to_shard", "sender AS to_team"
@@ -86,7 +85,10 @@ class KeySums:
     """The `routes` of each level, from the blocks to the shards. A node has `fan` parts."""
 
     routes: list[DataFrame]
+    n_levels: int
     fan: int
+    n_blocks: int
+    n_sweeps: int
 
     @classmethod
     def among(
@@ -97,7 +99,8 @@ class KeySums:
         within: str | None = None,
     ) -> KeySums:
         """Lay the routes for rows with a `block` and `n_keys` (one or more) packed `keys`."""
-        n_keys = blocks.agg(F.zeroifnull(F.sum("n_keys"))).first()[0]
+        n_keys, n_blocks = blocks.agg(F.zeroifnull(F.sum("n_keys")), F.count("*")).first()
+        n_sweeps = min(MAX_SWEEPS, max(1, n_keys // (_MIN_SHARDS_PER_SWEEP * shard_keys)))
         n_shards = share_count(blocks, n_keys, shard_keys)
         n_levels = max(1, math.ceil(math.log(n_shards, fan_out)))
         fan, schema = min(fan_out, math.ceil(n_shards ** (1 / n_levels))), arrow_schema(_ROUTES)
@@ -131,12 +134,20 @@ class KeySums:
 
         nodes = blocks.selectExpr("0L AS shard", "block AS team", "keys")
         routes = [materialize_and_release(nodes.mapInArrow(start, _ROUTES), within)]
+        sums = cls(routes, n_levels, fan, n_blocks, n_sweeps)
         for level in range(1, n_levels + 1):
             sent = routes[-1].select(*_NODE, "parts", "keys").mapInArrow(send, _PACKETS)
-            nodes = _outbound(sent, fan, level == n_levels).withColumn("level", F.lit(level))
+            nodes = sums._outbound(sent, level).withColumn("level", F.lit(level))
             merged = nodes.groupBy("to_shard", "to_team", "level").applyInArrow(merge, _ROUTES)
             routes.append(materialize_and_release(merged, within))
-        return cls(routes, fan)
+        return sums
+
+    def _outbound(self, packets: DataFrame, level: int) -> DataFrame:
+        """The packets with the node that they go `to`. A team has its senders' sign and sweep."""
+        n_teams, n = math.ceil((self.n_blocks + 1) / self.n_sweeps / self.fan**level), self.n_sweeps
+        number = f"pmod(xxhash64(sender), {n_teams}) * {n} + pmod(sender, {n})"
+        team = "0L" if level == self.n_levels else f"if(sender < 0, ~({number}), {number})"
+        return packets.selectExpr("shard AS to_shard", f"{team} AS to_team", "sender", "payload")
 
     def add_up(
         self,
@@ -144,8 +155,9 @@ class KeySums:
         task: Callable[[dict, np.ndarray | None], np.ndarray],
         width: int,
         pages: DataFrame | None = None,
+        within: str | None = None,
     ) -> DataFrame:
-        """The pages that sum what `task` gives: `width` numbers for each key of a block.
+        """Write the pages that sum what `task` gives: `width` numbers for each key of a block.
 
         `task` gets the block's row and its keys' sums on some earlier `pages`, if those are given.
         """
@@ -161,14 +173,27 @@ class KeySums:
             sums = np.zeros((len(parts), width))
             for packet in sorted(packets.to_pylist(), key=lambda packet: packet["sender"]):
                 rows = np.frombuffer(packet["payload"]).reshape(-1, width)
-                add_rows(sums, unpack(places[packet["sender"]]), rows)
+                if packet["sender"] < 0:
+                    sums += rows
+                else:
+                    add_rows(sums, unpack(places[packet["sender"]]), rows)
             return _onward(first, sender, parts, lambda own: sums.take(own, 0).tobytes())
 
-        sent = self._visit(blocks, pages, contribute, _PACKETS, lowest=0)
-        for routes in self.routes[1:]:
-            packets = _outbound(sent, fan, routes is self.routes[-1])
-            sent = _at_nodes(routes.where("team >= 0"), packets, add)
-        return sent
+        def sweep(number: int, earlier: DataFrame | None) -> DataFrame:
+            """A shard also gets its page of the `earlier` sweeps, as from a negative sender."""
+            sent = self._visit(blocks, pages, contribute, _PACKETS, number)
+            for level in range(1, self.n_levels + 1):
+                packets = self._outbound(sent, level)
+                if earlier is not None and level == self.n_levels:
+                    packets = packets.union(_homebound(earlier, fan).withColumn("part", F.lit(-1)))
+                sent = _at_nodes(self._routes_in(number, level), packets, add)
+            return sent
+
+        with short_lived_folder(blocks.sparkSession) as folder:
+            total = None
+            for number in reversed(range(self.n_sweeps)):
+                total = materialize_and_release(sweep(number, total), folder if number else within)
+            return total
 
     def read(
         self,
@@ -178,31 +203,47 @@ class KeySums:
         schema: str,
     ) -> DataFrame:
         """The rows that `task` makes of each block's row and its keys' sums on the `pages`."""
-        return self._visit(blocks, pages, lambda row, _, sums: task(row, sums), schema, -(2**63))
+        return self._visit(blocks, pages, lambda row, _, sums: task(row, sums), schema, None)
+
+    def _is_in(self, sweep: int | None, number: str) -> str:
+        is_due = f"{number} >= 0 AND {number} % {self.n_sweeps} = {sweep}"
+        return "true" if sweep is None else is_due
+
+    def _routes_in(self, sweep: int | None, level: int) -> DataFrame:
+        routes = self.routes[level]
+        return routes if level == self.n_levels else routes.where(self._is_in(sweep, "team"))
 
     def _visit(
-        self, blocks: DataFrame, pages: DataFrame | None, task: Callable, schema: str, lowest: int
+        self,
+        blocks: DataFrame,
+        pages: DataFrame | None,
+        task: Callable[[dict, np.ndarray, np.ndarray | None], pa.Table],
+        schema: str,
+        sweep: int | None,
     ) -> DataFrame:
-        """Run `task` on the blocks from `lowest` up, each with its keys' parts and their sums."""
+        """Run `task` on the blocks of a sweep, or on all, with their keys' parts and sums."""
+        packet_schema, n_sweeps = arrow_schema(_PACKETS), self.n_sweeps
 
         def hand_back(route: dict, packets: pa.Table) -> pa.Table:
             sums = _returned(unpack(route["parts"]), packets)
-            due = [x for x in zip(route["senders"], route["places"], strict=True) if x[0] >= lowest]
-            payloads = [sums.take(unpack(places), 0).tobytes() for _, places in due]
-            columns = [[route["shard"]] * len(due), [sender for sender, _ in due], payloads]
+            due = {
+                sender: sums.take(unpack(places), 0).tobytes()
+                for sender, places in zip(route["senders"], route["places"], strict=True)
+                if sweep is None or (sender >= 0 and sender % n_sweeps == sweep)
+            }
+            columns = [[route["shard"]] * len(due), list(due), list(due.values())]
             return pa.table(columns, schema=packet_schema)
 
         def apply(block, received):
             parts = unpack(received.filter(received["part"].is_null())["payload"][0].as_py())
-            sums = _returned(parts, received.drop_null()) if len(received) > 1 else None
-            return task(block.to_pylist()[0], parts, sums)
+            return task(block.to_pylist()[0], parts, _returned(parts, received))
 
-        packet_schema, is_due = arrow_schema(_PACKETS), F.col("team") >= lowest
-        received = self.routes[0].where(is_due).selectExpr("team AS to_team", "parts AS payload")
-        received = received.withColumn("part", F.lit(None).cast("long"))
+        own_route = "team AS to_team", "bigint(NULL) AS part", "parts AS payload"
+        received = self._routes_in(sweep, 0).selectExpr(*own_route)
         if pages is not None:
-            for routes in reversed(self.routes[1:]):
-                pages = _at_nodes(routes.where(is_due), _homebound(pages, self.fan), hand_back)
-            received = received.unionByName(_homebound(pages, self.fan).drop("to_shard"))
-        own = blocks.where(F.col("block") >= lowest)
+            for level in range(self.n_levels, 0, -1):
+                routes = self._routes_in(sweep, level)
+                pages = _at_nodes(routes, _homebound(pages, self.fan), hand_back)
+            received = received.union(_homebound(pages, self.fan).drop("to_shard"))
+        own = blocks.where(self._is_in(sweep, "block"))
         return own.groupBy("block").cogroup(received.groupBy("to_team")).applyInArrow(apply, schema)

@@ -56,7 +56,7 @@ def _tokenized(docs: pa.Table) -> dict:
     """A block whose `keys` are its distinct words, with each token's *slot* among them."""
     pieces = map(_tokens, in_portions(docs["text"].chunks, _TEXT_BYTES))
     tokens, lengths = zip(*pieces, strict=True)
-    encoded = pa.concat_arrays(tokens).dictionary_encode()
+    encoded = pa.chunked_array(tokens).dictionary_encode().combine_chunks()
     return {
         "held_out": docs["held_out"][0].as_py(),
         "doc_ids": docs["doc_id"].to_pylist(),
@@ -169,17 +169,22 @@ def _prepared(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _in_blocks(batches, block_bytes):
             yield pa.RecordBatch.from_pylist([_tokenized(docs)], tokenized)
+        # The worker goes on to NumPy steps, which cannot use what Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
+
+    def count(block: dict, _: None) -> np.ndarray:
+        return np.bincount(unpack(block["slots"]))
 
     def encode(block: dict, counts: np.ndarray) -> pa.Table:
         return pa.Table.from_pylist([estimator.encoded(block, counts[:, 0].astype(int))], encoded)
 
-    number = F.expr("(monotonically_increasing_id() + 1) * if(held_out, -1, 1)")
+    row = f"monotonically_increasing_id() & {2**33 - 1}"
+    number = F.expr(f"(shiftleft({row}, 31) + spark_partition_id() + 1) * if(held_out, -1, 1)")
     with short_lived_folder(rows.sparkSession) as folder:
         blocks = rows.mapInArrow(tokenize, _TOKENIZED).withColumn("block", number)
         blocks = materialize_and_release(blocks, folder)
         by_word = KeySums.among(blocks, within=folder, **routing)
-        counts = by_word.add_up(blocks, lambda block, _: np.bincount(unpack(block["slots"])), 1)
-        counts = materialize_and_release(counts, folder)
+        counts = by_word.add_up(blocks.select("block", "slots"), count, 1, within=folder)
         estimator = Estimator.of(counts, n_states)
         return materialize_and_release(by_word.read(blocks, counts, encode, _ENCODED)), estimator
 
@@ -215,8 +220,7 @@ def score_documents(
         with short_lived_folder(docs.sparkSession) as folder:
             earlier = counts_after(iteration - 1, folder) if iteration > 1 else None
             own = sequences if earlier is None else sequences.drop("keys")
-            counts = by_symbol.add_up(own, estimator.expected_counts, n_states, earlier)
-            return materialize_and_release(counts, within)
+            return by_symbol.add_up(own, estimator.expected_counts, n_states, earlier, within)
 
     def score(block: dict, sums: np.ndarray) -> pa.Table:
         return pa.table(estimator.scores(block, sums), schema=schema)
