@@ -1,8 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns of `documents`. Null and empty texts go in the first stage, repeated
-rows in the second; every stage also takes them on its own, as its operator describes.
+but the last return the columns of `documents`. Null and empty texts go in the first stage and
+repeated rows in the second, but every stage also takes them on its own. All stages read a text to
+its end however long it is, give no rows for an empty table, and pass on further columns unchanged,
+even those named like an operator's results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +20,28 @@ from gridprep.llm.substring_dedup import remove_repeated_passages
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Repeated rows are judged alike.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Texts without words are copies of nothing. Of rows equal in id and text one stays, and rows
+    without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop documents that lose every word."""
+    """Cut the passages that an earlier document has, and drop documents that lose every word.
+
+    Null and empty texts stay as they are. Rows that share an id, or lack one, cut nothing from
+    each other.
+    """
     held = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given"))
     cut = remove_repeated_passages(held).where("n_removed = 0 OR n_removed < n_words")
     given = F.col("given")
@@ -38,12 +51,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Each row is judged by its own text, whatever its id; null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids` and their number."""
+    """Replace each text by its token `ids` and their number, `n_tokens`.
+
+    Null and empty texts have no token, and repeated rows stay. Columns of these names give way.
+    """
     return bpe.encode(docs, bpe.Codec.from_file()).drop("text")
 
 
