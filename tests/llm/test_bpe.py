@@ -74,7 +74,7 @@ def test_awkward_texts_encode_and_decode_as_in_the_library(both):
     texts = ["".join(chance.choices(PIECES, k=chance.randint(1, 12))) for _ in range(4000)]
     texts += ["".join(chance.choices(vocabulary, k=3)).replace("</w>", "") for _ in range(4000)]
     texts += ["".join(map(chr, range(at, at + 300))) for at in range(0, 0xD000, 1500)]
-    texts += [*ODD_TEXTS, "a" * 3001, "ab" * 1000, prose(1, 50000)]
+    texts += [*ODD_TEXTS, "a" * 3001, "lo" * 50_000, "ab" * 1000, prose(1, 50000)]
     batches = [pa.array(texts[at : at + 3000]) for at in range(0, len(texts), 3000)]
     ids = list(codec.encode(iter(batches)))
     expected = [

@@ -1,5 +1,7 @@
 """Each stage of the pipeline removes what it should from its own input, and nothing else."""
 
+from collections import Counter
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,7 +28,7 @@ TEXTS = {
 
 
 def corpus(spark, folder, texts):
-    rows = [(doc_id, text, "xx", None, text and len(text)) for doc_id, text in texts]
+    rows = [(doc_id, x, "xx", None, None if x is None else len(x)) for doc_id, x in texts]
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
     frame(
         spark, "item_id long, text string", [(1, ITEM)]
@@ -72,3 +74,32 @@ def test_the_tokens_are_those_of_the_text_that_is_left(stages):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path, [])).collect() == []
+
+
+ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (4, TEXTS[11]), (5, ITEM), *[(6, PASSAGE)] * 2]
+ODD_ROWS += [(7, PASSAGE), (None, PASSAGE), (None, None)]
+CLASHING = ["kept", "component_id", "n_removed", "kept_text", "given", "contaminated", "block"]
+KEPT_ALONE = {
+    "quality_rules": [None, 4, 5, 6, 6, 7],
+    "near_duplicates": [None, None, 1, 2, 3, 4, 5, 6],
+    "substring_dedup": [None, None, 1, 2, 3, 4, 5, 6, 6],
+    "decontamination": [None, None, 1, 2, 3, 4, 6, 6, 7],
+    "bpe_encoding": [None, None, 1, 2, 3, 4, 5, 6, 6, 7],
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_empty_tables_on_its_own(spark, tmp_path, name, stage):
+    folder = corpus(spark, tmp_path, ODD_ROWS)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.selectExpr("*", *(f"'mine' AS {column}" for column in CLASHING))
+    result, given = stage(spark, docs, folder).collect(), docs.collect()
+    assert Counter(row.doc_id for row in result) == Counter(KEPT_ALONE[name])
+    if name == "bpe_encoding":
+        library = Tokenizer.from_file(bpe.default_vocabulary())
+        expected = (library.encode(text or "", add_special_tokens=False) for _, text in ODD_ROWS)
+        assert sorted(row.ids for row in result) == sorted(encoded.ids for encoded in expected)
+        assert {row.kept for row in result} == {"mine"}
+    else:
+        assert set(result) <= set(given)
+    assert stage(spark, docs.limit(0), folder).collect() == []
