@@ -90,8 +90,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates, and its number of direct links."""
-    return jaccard_join(read_table(spark, folder, "documents"))
+    """Each document's group of near duplicates, at a cost that is linear in a group's size."""
+    return jaccard_join(read_table(spark, folder, "documents"), count_links=False)
 
 
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridprep.llm import jaccard_join as jaccard
 from gridprep.llm import jobs
 from gridprep.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from gridprep.llm.signature_tree import bitmaps_of, link_matrix
@@ -69,10 +70,24 @@ def test_skipping_connected_tiles_loses_no_component(cluster_like, tile_weight):
     assert bag(result, "*") == Counter(row[:3] for row in brute_force(rows))
 
 
+def test_doubling_a_group_of_near_copies_about_doubles_the_sets_shipped(spark, monkeypatch):
+    join_seated, shipped = jaccard._join_seated, Counter()
+
+    def counted(sets, seats, percent):
+        shipped[sets.count()] += seats.count()
+        return join_seated(sets, seats, percent)
+
+    monkeypatch.setattr(jaccard, "_join_seated", counted)
+    for size in (1000, 2000):
+        docs = documents(spark, [(at, edited(prose("base", 200), at, 2)) for at in range(size)])
+        found = jaccard_join(docs, count_links=False, tile_weight=10_000)
+        assert bag(found, "component_id") == {(0,): size}
+    assert shipped[2000] < 2.3 * shipped[1000]
+
+
 def test_job_matches_brute_force(spark, tiny):
-    assert bag(
-        jobs.near_duplicate_groups(spark, tiny), "*"
-    ) == Counter(brute_force(stored_texts(tiny)))
+    expected = Counter(row[:3] for row in brute_force(stored_texts(tiny)))
+    assert bag(jobs.near_duplicate_groups(spark, tiny), "*") == expected
 
 
 def test_one_document_of_each_group_stays(spark):
