@@ -1,7 +1,7 @@
 """Judging delivered lines against the catalog, for all resources in one pass."""
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,17 @@ def is_record() -> Column:
     return F.expr("line_no > 1 AND line != ''")
 
 
+# Large expressions take longer to build than a small file takes to read, so they are built once.
+@cache
+def line_cells() -> Column:
+    return split_cells(F.col("line"))
+
+
+@cache
+def line_labels() -> Column:
+    return header_labels(F.col("line"))
+
+
 def by_path(catalog: Catalog, value_of: Callable[[Resource], object], value_type: str) -> Column:
     """A fact about the resource whose path a line has; null for an undeclared path."""
     facts = {resource.path: value_of(resource) for resource in catalog}
@@ -65,7 +76,7 @@ def declared(lines: DataFrame, catalog: Catalog) -> DataFrame:
 @lru_cache
 def header_matches(catalog: Catalog) -> Column:
     """Aggregate over a file's lines: whether it has a header with exactly the declared labels."""
-    as_declared = header_labels(F.col("line")).eqNullSafe(declared_labels(catalog))
+    as_declared = line_labels().eqNullSafe(declared_labels(catalog))
     return F.bool_or(F.when(is_header(), as_declared).otherwise(False))
 
 
@@ -101,15 +112,15 @@ def _cell_defect(cell: Column, field: Column) -> Column:
     )
 
 
-@lru_cache
-def _defects(catalog: Catalog) -> Column:
-    fields = by_path(catalog, _field_specs, _FIELDS)
+@cache
+def _defects() -> Column:
+    """Those of a `line` against its `_fields`."""
     wrong_width, blank_row = (
         constant([{"position": 0, "error": error}], _DEFECTS)
         for error in ("wrong_width", "blank_row")
     )
 
-    def examine(cells: Column) -> Column:
+    def examine(cells: Column, fields: Column) -> Column:
         per_cell = F.zip_with(cells, fields, _cell_defect)
         return (
             F.when(cells.isNull() | (F.size(cells) != F.size(fields)), wrong_width)
@@ -117,9 +128,8 @@ def _defects(catalog: Catalog) -> Column:
             .otherwise(F.filter(per_cell, lambda defect: defect["error"].isNotNull()))
         )
 
-    # Passing the cells as a lambda argument splits the line once, however often they are used.
-    examined = F.transform(F.array(split_cells(F.col("line"))), examine)[0]
-    return F.when(is_record() & ~_is_plain(catalog), examined).otherwise(F.array())
+    # As arguments of a lambda, both are computed once, and only for the lines that are examined.
+    return F.zip_with(F.array(line_cells()), F.array("_fields"), examine)[0]
 
 
 def with_defects(lines: DataFrame, catalog: Catalog) -> DataFrame:
@@ -129,8 +139,12 @@ def with_defects(lines: DataFrame, catalog: Catalog) -> DataFrame:
     (misquoted lines too) or 'blank_row' for the whole record, else 'type_error' or 'bad_key' (null,
     or a number that is not whole) for a cell. `n_malformed` counts all of them but bad keys.
     """
-    return lines.withColumn("defects", _defects(catalog)).selectExpr(
-        "*", "size(array_remove(defects.error, 'bad_key')) AS n_malformed"
+    defects = F.when(is_record() & ~_is_plain(catalog), _defects()).otherwise(F.array())
+    return (
+        lines.withColumn("_fields", by_path(catalog, _field_specs, _FIELDS))
+        .withColumn("defects", defects)
+        .drop("_fields")
+        .selectExpr("*", "size(array_remove(defects.error, 'bad_key')) AS n_malformed")
     )
 
 

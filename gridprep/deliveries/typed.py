@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridprep.catalog import SPARK_TYPES, Catalog, Field, Resource
 from gridprep.deliveries import records
-from gridprep.functions.cells import header_labels, split_cells
 
 
 def _typed(cell: str, declared_type: str) -> str:
@@ -16,7 +15,7 @@ def _typed(cell: str, declared_type: str) -> str:
 
 
 def _cells(where: Column | None) -> Column:
-    cells = split_cells(F.col("line"))
+    cells = records.line_cells()
     return cells if where is None else F.when(where, cells)
 
 
@@ -84,7 +83,7 @@ def strict_records(lines: DataFrame, catalog: Catalog, place: Column) -> DataFra
     The check is a filter, so it holds even for a query that uses no column, such as a count.
     `place` tells in the error where the line is.
     """
-    labelled = header_labels(F.col("line")) == records.declared_labels(catalog)
+    labelled = records.line_labels() == records.declared_labels(catalog)
     sound = F.when(records.is_header(), labelled).otherwise(records.is_readable())
     problem = F.when(records.is_header(), "wrong header").otherwise("malformed record")
     failure = F.raise_error(F.format_string("%s in %s", problem, place))

@@ -22,9 +22,7 @@ _ROW = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
 
 
 def _session_like(spark: SparkSession) -> SparkSession:
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     own.conf.unset("spark.sql.files.maxPartitionNum")
     return own
 
