@@ -1,4 +1,18 @@
-"""Wordings of common licences by SPDX id: one-line statements and standard notices."""
+"""Wordings of common licences by SPDX id: one-line statements, notices and full texts."""
+
+from importlib import resources
+from importlib.resources.abc import Traversable
+
+
+class FullText(str):
+    """A wording that is a whole licence. Only a text that is very close to it counts as that."""
+
+
+def full_texts(folder: Traversable) -> dict[str, FullText]:
+    """The texts of the files `<SPDX id>.txt` in a folder on this machine."""
+    files = sorted((x for x in folder.iterdir() if x.name.endswith(".txt")), key=lambda x: x.name)
+    return {x.name.removesuffix(".txt"): FullText(x.read_text(encoding="utf-8")) for x in files}
+
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the"
@@ -44,7 +58,7 @@ def _creative_commons(code: str, name: str) -> list[str]:
 # This notice grants nothing, and often stands above a licence that does.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
-TEMPLATES = {
+NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -73,13 +87,20 @@ TEMPLATES = {
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies."
     ],
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        " License); you may not use this file except in compliance with the License. You may obtain"
+        " a copy of the License at"
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
         " copy of the MPL was not distributed with this file, You can obtain one at"
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
@@ -92,3 +113,5 @@ TEMPLATES = {
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     RESERVED: ["All rights reserved.", "Copyright (c). All rights reserved."],
 }
+FULL_TEXTS = full_texts(resources.files("gridprep.llm.license_texts"))
+TEMPLATES = NOTICES | {name: [text, *NOTICES.get(name, [])] for name, text in FULL_TEXTS.items()}

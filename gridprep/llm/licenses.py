@@ -1,48 +1,86 @@
 """Finding the licence of each file: in its own text, or in a licence file of a folder above it.
 
-A notice may stand anywhere, so each line, paragraph and block of comments, and the whole text, is a
-*segment*. Segments and templates are sparse TF-IDF vectors, and a join on their terms gives the
-cosines. A segment can only reach the threshold if it has one of a template's *key* terms, which
-spares nearly all ordinary text the join.
+A licence may stand anywhere, so the whole text and each of its sections, blocks of comments,
+paragraphs and lines is a *segment*. Segments and templates are sparse TF-IDF vectors, and a join on
+their terms gives the cosines. A segment can only reach the threshold if it has one of a template's
+*key* terms, which spares most ordinary text the join.
+
+Licences of one family differ in few words, which a cosine hardly sees. A segment must therefore
+also have a template's *marks*, its version and kind, and be clearly closer to it than to any other
+licence. Otherwise the licence is reported as unknown, and not guessed.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridprep.functions.arrays import constant
 from gridprep.llm.frames import unused_name, with_fields
-from gridprep.llm.license_templates import RESERVED, TEMPLATES
+from gridprep.llm.license_templates import RESERVED, TEMPLATES, FullText
 from gridprep.operators.axes import collect_bounded, listed
-from gridprep.operators.skew import salted_join
+from gridprep.operators.skew import hash_salt, salted_join
 from gridprep.workspace import materialize
 
 MIN_SIMILARITY = 0.7
+# A short licence is adapted to name its holder, while a long one is copied word for word.
+SHORT_TEXT_SIMILARITY, LONG_TEXT_SIMILARITY, LONG_TEXT_CHARS = 0.85, 0.93, 5000
+# A text this close to some full text is taken to be the terms of a licence, known or not.
+TERMS_SIMILARITY = 0.45
+MARGIN = 0.005
+OPENING_CHARS = 300
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
+_SPDX_TAG = (
+    r"(?m)^[^\p{L}\n]*+SPDX-License-Identifier:[ \t]*+"
+    r"(\(*+\w[\w.+)-]*+(?: ++(?:AND|OR|WITH) ++[\w.+()-]++)*+)"
+)
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
+# The number after `version` or `v`, a number such as 4.0, or the kind of a General Public License.
+_MARK = (
+    r"(?:version\W*|v\.? ?|(?<![0-9.])(?=[0-9]\.[0-9])|\b(?=[a-z]{6,7}\W+general))"
+    r"([0-9]+(?:\.[1-9][0-9]*)?|affero|lesser|library)"
+)
+_SECTION_BREAK = r"(?im)^\W{0,4}(?:[-=_]{4}|[ \t]*+copyright (?:\(c\)|©|[0-9])).*$"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*\n"
 _LINE_OF_CODE = r"(?m)^(?![ \t]*[#/*;%-]).*$"
+_SEGMENT = ["digest", "segment", "is_whole", "is_opening", "marks", "lead"]
+_DEMANDS = "template int, license string, is_full boolean, least double, required array<string>"
+_ENOUGH = 1 - 1e-8
 _SALTS = 256
 
 
-def _terms(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+def _terms(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), r'{_TERM}', 0)"
+
+
+def _is_among(terms: Iterable[str]) -> str:
+    """A function in SQL. Terms are plain letters, digits and dots, and are never empty."""
+    return "term -> term IN ('{}')".format("', '".join(sorted(terms)))
 
 
 def _segments(text: Column) -> Column:
-    pieces = (F.split(text, pattern) for pattern in ("\n", _PARAGRAPH_BREAK, _LINE_OF_CODE))
-    return F.array_distinct(F.concat(F.array(text), *pieces))
+    """Of equal segments the first stays, and those that can hold a whole licence come first."""
+    large = (F.split(text, pattern) for pattern in (_SECTION_BREAK, _LINE_OF_CODE))
+    small = (F.split(text, pattern) for pattern in (_PARAGRAPH_BREAK, "\n"))
+    return F.array_distinct(F.concat(*large, F.array(text), *small))
+
+
+def _required_marks(wording: str) -> list[str]:
+    """A template's marks up to its first version; later ones speak of other licences."""
+    marks = re.findall(_MARK, wording.lower())
+    return marks[: next((at + 1 for at, mark in enumerate(marks) if mark[0].isdigit()), 0)]
 
 
 def _inverse_frequencies(files: DataFrame, bags: list[Counter]) -> tuple[dict[str, float], float]:
     """The IDF of the templates' terms over all files and templates, and their mean for the rest."""
     seen = Counter(term for bag in bags for term in bag)
-    present = F.array_distinct(F.filter(_terms("text"), lambda term: term.isin(list(seen))))
-    seen.update(dict(collect_bounded(files.select(F.explode(present)).groupBy("col").count())))
+    present = f"explode(array_distinct(filter({_terms('text')}, {_is_among(seen)})))"
+    seen.update(dict(collect_bounded(files.selectExpr(present).groupBy("col").count())))
     n_texts = files.count() + len(bags)
     weights = {term: math.log((n_texts + 1) / count) for term, count in seen.items()}
     return weights, sum(weights.values()) / max(len(weights), 1)
@@ -54,68 +92,148 @@ def _unit_vector(bag: Counter, weights: dict[str, float]) -> dict[str, float]:
     return {term: weight / length for term, weight in raw.items()}
 
 
-def _key_terms(vector: dict[str, float], min_similarity: float) -> list[str]:
-    """All terms but the lightest, which together cannot give a cosine of `min_similarity`."""
-    terms = sorted(vector, key=vector.get)
-    reach = accumulate(vector[term] ** 2 for term in terms)
-    return [term for term, x in zip(terms, reach, strict=True) if x > min_similarity**2 - 1e-9]
+class _Template(NamedTuple):
+    """A wording's unit `vector`, the `least` similarity that it asks, and its `required` marks."""
 
+    license: str
+    is_full: bool
+    least: float
+    required: list[str]
+    vector: dict[str, float]
 
-def match_templates(
-    files: DataFrame,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    min_similarity: float = MIN_SIMILARITY,
-) -> DataFrame:
-    """The SHA-256 `digest`, `license` and `similarity` of each distinct `text` that states one.
+    @classmethod
+    def of(cls, name: str, wording: str, vector: dict[str, float], least: float) -> "_Template":
+        if is_full := isinstance(wording, FullText):
+            is_long = len(wording) > LONG_TEXT_CHARS
+            least = max(least, LONG_TEXT_SIMILARITY if is_long else SHORT_TEXT_SIMILARITY)
+        return cls(name, is_full, least, _required_marks(wording), vector)
+
+    def reaches(self) -> dict[str, float]:
+        """Per term, from the lightest up. A segment matches only if its terms reach 1 together."""
+        lightest_first = sorted(self.vector, key=self.vector.get)
+        return {term: (self.vector[term] / self.least) ** 2 for term in lightest_first}
+
+    def key_terms(self) -> list[str]:
+        """All terms but the lightest, which together fall short."""
+        reaches = self.reaches()
+        totals = zip(reaches, accumulate(reaches.values()), strict=True)
+        return [term for term, total in totals if total > _ENOUGH]
 
-    Each segment counts for the template that it is closest to. Of those, any licence goes before
-    "all rights reserved", then the higher cosine, then the first id by name.
+
+def _candidate_segments(files: DataFrame, templates: list[_Template]) -> DataFrame:
+    """The segments of distinct texts that have a key term, each as a `piece` with its marks.
+
+    `lead` is the first mark of the piece, or of the whole text if the piece is in its opening.
     """
-    names = [name for name, wordings in templates.items() for _ in wordings]
-    bags = [Counter(re.findall(_TERM, x.lower())) for texts in templates.values() for x in texts]
-    weights, other_weight = _inverse_frequencies(files, bags)
-    vectors = [_unit_vector(bag, weights) for bag in bags]
-    keys = sorted({term for vector in vectors for term in _key_terms(vector, min_similarity)})
-    spark = files.sparkSession
-    entries = (
-        (at, names[at], *entry) for at, vector in enumerate(vectors) for entry in vector.items()
+    is_key = _is_among({term for template in templates for term in template.key_terms()})
+    marks = sorted({mark for template in templates for mark in template.required})
+    is_opening = f"contains(opening, left(piece, {OPENING_CHARS}))"
+    first_mark = F.regexp_extract(F.expr(f"lower(if({is_opening}, opening, piece))"), _MARK, 1)
+    all_marks = F.regexp_extract_all(F.lower("piece"), F.lit(_MARK))
+    texts = files.where(f"exists({_terms('text')}, {is_key})").select("text").distinct()
+    pieces = texts.select(
+        F.sha2("text", 256).alias("digest"),
+        F.expr(f"left(text, {2 * OPENING_CHARS}) AS opening"),
+        F.octet_length("text").alias("size"),
+        _segments(F.col("text")).alias("pieces"),
+    ).select("digest", "opening", "size", F.posexplode("pieces").alias("segment", "piece"))
+    return pieces.where(f"exists({_terms('piece')}, {is_key})").select(
+        *("digest", "segment", "piece"),
+        F.expr("octet_length(piece) = size AS is_whole"),
+        F.expr(is_opening).alias("is_opening"),
+        first_mark.alias("lead"),
+        F.array_intersect(constant(marks, "array<string>"), all_marks).alias("marks"),
     )
-    index = listed(spark, entries, "template int, license string, term string, theirs double")
-    known = listed(spark, weights.items(), "term string, idf double")
 
-    def has_key_term(text: str) -> Column:
-        return F.exists(_terms(text), lambda term: term.isin(keys))
 
-    segment = ["digest", "segment"]
+def _cosines(
+    segments: DataFrame, templates: list[_Template], weights: dict[str, float], other_weight: float
+) -> DataFrame:
+    """Each segment's `similarity` to each template that shares a term, with what that demands."""
+    spark, reach = segments.sparkSession, Counter()
+    for template in templates:
+        reach |= Counter(template.reaches())
+    entries = ((at, *entry) for at, x in enumerate(templates) for entry in x.vector.items())
+    index = listed(spark, entries, "template int, term string, theirs double")
+    terms = ((term, weight, reach[term]) for term, weight in weights.items())
+    known = listed(spark, terms, "term string, idf double, reach double")
+    demands = listed(spark, ((at, *x[:-1]) for at, x in enumerate(templates)), _DEMANDS)
+
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(other_weight))
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*segment)))
-    similarity = F.round(F.sum(F.col("ours") * F.col("theirs")), 9).alias("similarity")
-    merit = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
+    segment = Window.partitionBy("digest", "segment")
+    ours = (weight / F.sqrt(F.sum(weight * weight).over(segment))).alias("ours")
     return (
-        files.where(has_key_term("text"))
-        .select("text")
-        .distinct()
-        .withColumn("digest", F.sha2("text", 256))
-        .select("digest", F.posexplode(_segments(F.col("text"))).alias("segment", "piece"))
-        .where(has_key_term("piece"))
-        .repartition(*segment)
-        .select(*segment, F.explode(_terms("piece")).alias("term"))
-        .groupBy(*segment, "term")
+        segments.repartition("digest", "segment")
+        .selectExpr(*_SEGMENT, f"explode({_terms('piece')}) AS term")
+        .groupBy(*_SEGMENT, "term")
         .count()
         .join(F.broadcast(known), "term", "left")
-        .select(*segment, "term", (weight / length).alias("ours"))
+        .select(*_SEGMENT, "term", ours, F.sum("reach").over(segment).alias("reach"))
+        .where(F.col("reach") > _ENOUGH)
         .join(F.broadcast(index), "term")
-        .groupBy(*segment, "template", "license")
-        .agg(similarity)
-        .where(F.col("similarity") >= min_similarity)
+        .groupBy(*_SEGMENT, "template")
+        .agg(F.expr("round(sum(ours * theirs), 9) AS similarity"))
+        .join(F.broadcast(demands), "template")
+    )
+
+
+def _decided(cosines: DataFrame) -> DataFrame:
+    """From the cosines and what their templates demand, to one `license` or null for each text."""
+    fit = """if(size(array_except(required, marks)) = 0
+                AND (lead NOT RLIKE '[a-z]' OR array_contains(required, lead)),
+                struct(-similarity AS cost, license, similarity, least), NULL)"""
+    rival = "get(filter(fits, fit -> fit.license != best.license), 0).similarity"
+    is_match = f"best.similarity >= greatest(best.least, {rival} + {MARGIN})"
+    return (
+        cosines.groupBy(*_SEGMENT, "is_full")
+        .agg(
+            F.expr(f"sort_array(collect_list({fit})) AS fits"),
+            F.expr("bool_or(similarity >= least) AS is_close"),
+            F.expr(f"is_whole AND is_full AND max(similarity) >= {TERMS_SIMILARITY} AS is_terms"),
+        )
+        .where("is_close OR is_terms")
+        .withColumn("best", F.expr("get(fits, 0)"))
+        .withColumns({"is_match": F.expr(is_match), "grants": F.col("best.license") != RESERVED})
         .groupBy("digest")
-        .agg(F.min(merit).alias("best"))
-        .select("digest", "best.license", "best.similarity")
+        .agg(
+            F.expr(
+                f"""coalesce(
+                    min_by(best, segment) FILTER (WHERE is_match AND is_full),
+                    if(bool_or(is_terms),
+                       min(best) FILTER (WHERE is_match AND is_opening AND grants),
+                       min_by(best, (NOT grants, best)) FILTER (WHERE is_match))
+                ) AS best"""
+            ),
+            F.expr("bool_or(is_match AND is_full) IS TRUE AS in_full"),
+        )
+        .select("digest", "best.license", "best.similarity", "in_full")
     )
 
 
+def match_templates(
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    min_similarity: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """The SHA-256 `digest`, `license` and `similarity` of each distinct `text` that states one.
+
+    A text has the licence of the first `FullText` that it holds `in_full`. Else the closest notice
+    decides, and any licence goes before "all rights reserved". The terms of a licence may cite
+    others, so in those only a notice at the very start counts. The `license` is null where a text
+    reads like one, but fits no template clearly.
+    """
+    named = [(name, wording) for name, wordings in templates.items() for wording in wordings]
+    bags = [Counter(re.findall(_TERM, wording.lower())) for _, wording in named]
+    weights, other_weight = _inverse_frequencies(files, bags)
+    compiled = [
+        _Template.of(name, wording, _unit_vector(bag, weights), min_similarity)
+        for (name, wording), bag in zip(named, bags, strict=True)
+    ]
+    return _decided(_cosines(_candidate_segments(files, compiled), compiled, weights, other_weight))
+
+
 def _salt(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
+    return hash_salt(*columns, n_salts=_SALTS)
 
 
 def _nearest_license_files(folders: DataFrame, license_files: DataFrame) -> DataFrame:
@@ -136,30 +254,40 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `license`, `similarity`, `origin` and `license_path` to files with a `path` and a `text`.
 
-    `origin` is `own` if `match_templates` finds a licence in the text. Otherwise it is `inherited`
-    if the file's folder or one above has a licence file, and else `none`, with nulls. The nearest
-    folder holds; in it, the best recognised file, then the first by path. A licence file that is
-    not recognised, even a null one, still hides those above it and passes on a null `license`.
+    `origin` is `own` if `match_templates` names a licence of the text, and `unknown` if it cannot.
+    An SPDX tag is the file's own too, is taken as it stands, and goes before all but a full text.
+    Otherwise it is `inherited` if the file's folder or one above has a licence file, and else
+    `none`, with nulls. The nearest folder holds; in it, the best recognised file, then the first by
+    path. A licence file that is not recognised, even a null one, still hides those above it.
     Paths are split at `/`, and empty parts ignored. A file without a path inherits nothing.
     """
     stated = materialize(match_templates(files, templates, min_similarity))
     folder = F.array_remove(F.split(F.regexp_replace("path", r"[^/]+\z", ""), "/"), "")
     identity = F.struct(F.col("path").alias("path"), F.sha2("text", 256).alias("digest"))
-    held = materialize(files.select(F.inline(F.array(identity))).distinct())
+    tag = F.when(F.col("text").contains("SPDX-"), F.regexp_extract("text", _SPDX_TAG, 1))
+    held = materialize(files.select(F.inline(F.array(identity)), tag.alias("tag")).distinct())
     held = held.withColumn("folder", folder)
 
     def with_stated(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, stated, ["digest"], _salt("path"), "left")
+        known = stated.withColumn("states", F.lit(True))
+        is_tagged = "tag != '' AND in_full IS NOT TRUE"
+        return salted_join(rows, known, ["digest"], _salt("path"), "left").selectExpr(
+            *rows.columns,
+            f"if({is_tagged}, tag, license) AS license",
+            f"if({is_tagged}, 1D, similarity) AS similarity",
+            "(tag != '' OR states) IS TRUE AS is_own",
+        )
 
     folders = held.select("folder").dropna().distinct()
     license_files = with_stated(held.where(F.col("path").rlike(LICENSE_FILE)))
     nearest = _nearest_license_files(folders, license_files)
-    is_own, inherited = F.col("license").isNotNull(), F.col("inherited")
+    is_own, inherited = F.col("is_own"), F.col("inherited")
 
     def effective(name: str) -> Column:
         return F.when(is_own, F.col(name)).otherwise(inherited[name])
 
-    origin = F.when(is_own, "own").when(inherited.isNull(), "none").otherwise("inherited")
+    own = F.when(is_own, F.expr("nvl2(license, 'own', 'unknown')"))
+    origin = own.when(inherited.isNull(), "none").otherwise("inherited")
     verdict = F.struct(
         effective("license").alias("license"),
         effective("similarity").alias("similarity"),

@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter
 from hashlib import sha256
+from importlib.metadata import distribution
 from textwrap import fill, indent
 
 import pytest
 
 from gridprep.llm import jobs
-from gridprep.llm.license_templates import RESERVED, TEMPLATES
+from gridprep.llm.license_templates import FULL_TEXTS, RESERVED, TEMPLATES
 from gridprep.llm.licenses import match_templates, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, assert_extra_columns_are_harmless, bag, prose
 from tests.support import frame
@@ -60,6 +61,40 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert bag(found, "text", "license") == Counter(expected.items())
 
 
+def test_the_licence_files_of_installed_packages_get_the_ids_that_they_declare(spark):
+    declared = {"pytest": "MIT", "duckdb": "MIT", "pyarrow": "Apache-2.0", "numpy": "BSD-3-Clause"}
+    declared |= {"pandas": "BSD-3-Clause", "zstandard": "BSD-3-Clause", "pygments": "BSD-2-Clause"}
+
+    def text_of(package):
+        own = (x for x in distribution(package).files if x.parts[0].endswith(".dist-info"))
+        return next(x for x in own if x.name.startswith("LICENSE")).read_text()
+
+    found = scan_licenses(files(spark, [(f"{x}/LICENSE", text_of(x)) for x in declared]))
+    assert {row.path.split("/")[0]: row.license for row in found.collect()} == declared
+
+
+def test_a_licence_without_a_template_is_unknown_and_not_taken_for_a_relative(spark):
+    hidden = ["MPL-1.1", "GPL-1.0", "LGPL-2.0", "GFDL-1.2"]
+    templates = {name: wordings for name, wordings in TEMPLATES.items() if name not in hidden}
+    texts = [*map(FULL_TEXTS.get, hidden), GPL.replace("version 3", "version 1")]
+    texts += ["Licensed under the Apache License, Version 1.1.", "Licensed under CC BY-NC 3.0."]
+    rows = [("LICENSE", MIT), *((f"{at}/COPYING", x) for at, x in enumerate(texts)), ("0/a.c", "")]
+    found = scan_licenses(files(spark, rows), templates)
+    assert bag(found.where("license IS NOT NULL"), "path", "license") == {("LICENSE", "MIT"): 1}
+    assert bag(found.where("length(text) > 9000"), "origin") == {("unknown",): len(hidden)}
+
+
+def test_spdx_tags_are_taken_as_they_stand(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        f"/* SPDX-License-Identifier: GPL-2.0-only */\n{APACHE}": "GPL-2.0-only",
+        "x\n# SPDX-License-Identifier: (Apache-2.0 OR Zlib)\r\n": "(Apache-2.0 OR Zlib)",
+        "Write SPDX-License-Identifier: and then an id.": None,
+    }
+    found = scan_licenses(files(spark, [("a.c", text) for text in expected]))
+    assert bag(found, "text", "license") == Counter(expected.items())
+
+
 def test_the_nearest_licence_file_is_inherited(cluster_like):
     tree = {
         ("LICENSE", MIT): ("MIT", "own", "LICENSE"),
