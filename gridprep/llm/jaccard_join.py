@@ -6,18 +6,20 @@
    *class*. That covers exact copies, however many, and many near copies.
 3. Classes are ordered so that similar ones are neighbours, and cut into *tiles* of bounded weight.
    Similar sets share one of their rarest shingles, their *prefix* (Chaudhuri et al., 2006), so a
-   class visits only those earlier tiles that have one of its prefix shingles.
+   class visits only those earlier tiles that have one of its prefix shingles, and meets only the
+   classes there that have a visitor's.
 4. Tasks join a tile with itself, or with a bounded party of visitors, by signature trees. They
    give each class's number of links and a spanning forest, never the pairs.
 """
 
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.llm.arrays import mix, offsets_of, owners_of, ranges, window_hashes
@@ -37,7 +39,13 @@ TILE_WEIGHT = 1 << 19
 _SET_WEIGHT = 256
 _MAX_COUNT = 2**16 - 1
 _ROWS_PER_SALT = 1 << 12
-_SETS = "doc_id long, size long, tokens binary, prefix array<long>, anchor long"
+_SETS = (
+    "doc_id long, size long, n_shared long, digest binary, anchor long,"
+    " tokens binary, prefix array<long>"
+)
+_POSTING = ["token", "tile"]
+# Stands for the component of a posting whose nodes lie in several; nodes are never negative.
+_MIXED = -1
 _LINKS = "node long, root long, n_links long"
 
 
@@ -55,7 +63,10 @@ def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """Each row's set `size` and, if it may have links, its non-unique `tokens`, rarest first."""
+    """Each row's set `size` and, if it may have links, the `digest` of its non-unique tokens.
+
+    Only a block's first row of each class, which alone can stand for it, keeps the `tokens`.
+    """
     blocks = TextBlocks.of(docs.select("doc_id", "text"), block_bytes)
     sketch, schema = CountMin.for_words(blocks, _MAX_COUNT), arrow_schema(_SETS)
 
@@ -69,21 +80,21 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -
         chosen = (counts > 1) & hopeful[rows]
         tokens = tokens[chosen].view(np.int64)
         tokens = tokens[np.lexsort([tokens, counts[chosen], rows[chosen]])]
-        described = [(None, None, None)] * block.num_rows
+        described, seen = [(None,) * 4] * block.num_rows, set()
         bounds = pairwise(offsets_of(n_shared[hopeful]))
         for row, (start, stop) in zip(np.flatnonzero(hopeful), bounds, strict=True):
             own = tokens[start:stop]
-            described[row] = own.tobytes(), own[: len(own) - needed[row] + 1], own.min()
+            digest, content = sha256(own).digest(), (None, None)
+            if (digest, sizes[row]) not in seen:
+                seen.add((digest, sizes[row]))
+                content = own.tobytes(), own[: len(own) - needed[row] + 1]
+            described[row] = digest, own.min(), *content
         columns = map(list, zip(*described, strict=True))
-        return pa.table([block["doc_id"], sizes, *columns], schema=schema)
+        return pa.table([block["doc_id"], sizes, n_shared, *columns], schema=schema)
 
     merged = sketch.merged(blocks, lambda block: _shingles(block, width)[1])
-    identity = {
-        "node": F.monotonically_increasing_id(),
-        "digest": F.unhex(F.sha2("tokens", 256)),
-        "n_shared": F.expr("octet_length(tokens) div 8"),
-    }
-    return materialize_and_release(blocks.revisit(merged, describe, _SETS).withColumns(identity))
+    described = blocks.revisit(merged, describe, _SETS)
+    return materialize_and_release(described.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _tiled_classes(sets: DataFrame, tile_weight: int) -> DataFrame:
@@ -99,60 +110,71 @@ def _tiled_classes(sets: DataFrame, tile_weight: int) -> DataFrame:
     return materialize_and_release(ordered.select(*classes.columns, tile))
 
 
-def _postings(sets: DataFrame, classes: DataFrame, *aggregates: Column) -> DataFrame:
-    """For each prefix `token`, the `nodes` that have it in each tile."""
-    return (
-        classes.join(sets.where("digest IS NOT NULL").select("node", "prefix"), "node")
+def _postings(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each prefix `token` of several tiles, the `nodes` that have it in each `tile`.
+
+    Adds the token's `n_tiles` and the `nearest` earlier one. Finding these gathers only the numbers
+    of a token's tiles, and none of their nodes.
+    """
+    postings = materialize_and_release(
+        classes.join(sets.where("prefix IS NOT NULL").select("node", "prefix"), "node")
         .withColumn("token", F.explode("prefix"))
-        .groupBy("token", "tile")
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"), *aggregates)
+        .groupBy(*_POSTING)
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
+    nearest = F.lag("tile").over(Window.partitionBy("token").orderBy("tile")).alias("nearest")
+    n_tiles = F.count("*").over(Window.partitionBy("token")).alias("n_tiles")
+    places = postings.select(*_POSTING, nearest, n_tiles).where("n_tiles > 1")
+    return materialize_and_release(postings.join(materialize_and_release(places), _POSTING))
 
 
-def _visits(sets: DataFrame, classes: DataFrame, reach: int) -> DataFrame:
-    """Postings with a `host`: each of the `reach` nearest earlier tiles that have the token."""
-    earlier = Window.partitionBy("token").orderBy("tile").rowsBetween(-reach, -1)
-    hosts = _postings(sets, classes).withColumn("hosts", F.collect_list("tile").over(earlier))
-    return hosts.select("tile", "nodes", F.explode("hosts").alias("host"))
+def _all_visits(postings: DataFrame) -> DataFrame:
+    """Each posting with every earlier tile that has its token as `host`."""
+    hosts = postings.select("token", F.col("tile").alias("host"))
+    return postings.select(*_POSTING).join(hosts, "token").where("host < tile")
 
 
-def _visits_between_components(sets: DataFrame, labelled: DataFrame) -> DataFrame:
+def _visits_between_components(postings: DataFrame, labelled: DataFrame) -> DataFrame:
     """Postings with each `host` before the nearest, unless one component has the token in both.
 
     A token's tiles are grouped by that `sole` component, so those within one are never paired.
     """
-    sole = F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole")
-    nearest = F.lag("tile").over(Window.partitionBy("token").orderBy("tile"))
-    n_tiles = F.count("*").over(Window.partitionBy("token"))
-    postings = _postings(sets, labelled, sole).withColumns({"nearest": nearest, "n_tiles": n_tiles})
-    postings = materialize_and_release(postings.where("n_tiles > 2"))
-    hosts = postings.groupBy("token", F.col("sole").alias("other")).agg(
-        F.collect_list("tile").alias("hosts")
+    members = postings.where("n_tiles > 2").withColumn("node", F.explode("nodes"))
+    places = materialize_and_release(
+        members.join(labelled.select("node", "label"), "node")
+        .groupBy(*_POSTING, "nearest")
+        .agg(F.expr(f"if(min(label) = max(label), min(label), {_MIXED}) AS sole"))
     )
-    unvisited = F.filter("hosts", lambda host: host < F.col("nearest"))
+    hosts = places.selectExpr("token", "sole AS other", "tile AS host")
+    groups = hosts.groupBy("token", "other").agg(F.min("host").alias("first_host"))
     return (
-        postings.join(hosts, "token")
-        .where("(sole = other) IS NOT TRUE AND array_min(hosts) < nearest")
-        .select("tile", "nodes", F.explode(unvisited).alias("host"))
+        places.join(groups, "token")
+        .where(f"(sole != other OR sole = {_MIXED}) AND first_host < nearest")
+        .join(hosts, ["token", "other"])
+        .where("host < nearest")
+        .select(*_POSTING, "host")
     )
 
 
-def _guest_seats(classes: DataFrame, visits: DataFrame, tile_weight: int) -> DataFrame:
-    """Split each host's visitors into parties 1, 2, ..., and seat the host's classes with each."""
-    visitors = materialize_and_release(
-        visits.groupBy("tile", "host")
+def _guest_seats(
+    classes: DataFrame, postings: DataFrame, visits: DataFrame, tile_weight: int
+) -> DataFrame:
+    """Split each host's visitors into parties 1, 2, ..., and seat those they visit with each."""
+    sides = F.expr("inline(array((true AS is_guest, tile), (false AS is_guest, host AS tile)))")
+    involved = materialize_and_release(
+        visits.select("token", "host", sides)
+        .distinct()
+        .join(postings, _POSTING)
+        .groupBy("tile", "host", "is_guest")
         .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
-        .select("host", F.explode("nodes").alias("node"))
+        .select("host", "is_guest", F.explode("nodes").alias("node"))
         .join(classes.select("node", "n_rows", "weight"), "node")
     )
-    parties = visitors.groupBy("host").agg(F.ceil(F.sum("weight") / tile_weight).alias("n"))
-    guests = salted_join(visitors, parties, ["host"], salt_by("node", _ROWS_PER_SALT)).selectExpr(
-        "node", "n_rows", "host", "1 + pmod(xxhash64(node), n) AS party", "true AS is_guest"
-    )
-    residents = classes.join(parties, F.col("tile") == F.col("host")).selectExpr(
-        "node", "n_rows", "host", "explode(sequence(1, n)) AS party", "false AS is_guest"
-    )
-    return guests.unionByName(residents)
+    n_parties = F.ceil(F.sum("weight") / tile_weight).alias("n")
+    parties = involved.where("is_guest").groupBy("host").agg(n_parties)
+    party = "explode(if(is_guest, array(1 + pmod(xxhash64(node), n)), sequence(1, n))) AS party"
+    seated = salted_join(involved, parties, ["host"], salt_by("node", _ROWS_PER_SALT))
+    return seated.selectExpr("node", "n_rows", "host", party, "is_guest")
 
 
 def _spanning_roots(linked: np.ndarray) -> np.ndarray:
@@ -183,8 +205,8 @@ def _join_seated(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
         found = {"node": nodes, "root": nodes[_spanning_roots(linked)], "n_links": n_links}
         return pa.table(found).filter(n_links > 0)
 
-    contents = sets.where("digest IS NOT NULL").select("node", "size", "anchor", "tokens")
-    parties = seats.join(contents, "node").groupBy("host", "party")
+    contents = sets.where("tokens IS NOT NULL").select("node", "size", "anchor", "tokens")
+    parties = materialize_and_release(seats).join(contents, "node").groupBy("host", "party")
     return materialize_and_release(parties.applyInArrow(join_party, _LINKS))
 
 
@@ -242,12 +264,15 @@ def jaccard_join(
     sets = _shingle_sets(docs, shingle_words, min_percent, block_bytes)
     classes = _tiled_classes(sets, tile_weight)
     at_home = classes.selectExpr("node", "n_rows", "tile host", "0L party", "false is_guest")
-    visits = _visits(sets, classes, Window.unboundedFollowing if count_links else 1)
-    seats = at_home.unionByName(_guest_seats(classes, visits, tile_weight))
+    postings = _postings(sets, classes)
+    nearest = postings.selectExpr(*_POSTING, "nearest AS host").dropna()
+    visits = _all_visits(postings) if count_links else nearest
+    seats = at_home.unionByName(_guest_seats(classes, postings, visits, tile_weight))
     links = _join_seated(sets, seats, min_percent)
     labelled = _labelled(classes, links)
     if not count_links:
-        seats = _guest_seats(classes, _visits_between_components(sets, labelled), tile_weight)
+        visits = _visits_between_components(postings, labelled)
+        seats = _guest_seats(classes, postings, visits, tile_weight)
         if not seats.isEmpty():
             links = links.union(_join_seated(sets, seats, min_percent))
             labelled = _labelled(classes, links)
