@@ -6,7 +6,7 @@ neighbouring diagonals. Shared q-grams are counted in a window that slides along
 of diagonals, as in SWIFT (Rasmussen, Stoye and Myers, 2006), and only windows that reach the bound
 are aligned. The filter loses no occurrence, and the alignment admits no false one.
 
-The index takes about 15 bytes per character of the benchmark. Tasks build it in shards, executors
+The index takes about 12 bytes per character of the benchmark. Tasks build it in shards, executors
 share one copy of them, and the documents are read once and never shuffled.
 """
 

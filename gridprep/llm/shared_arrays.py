@@ -1,6 +1,6 @@
 """Arrays that tasks build once, and that all tasks of an executor then read from one copy.
 
-A broadcast would pass through the driver and be unpacked again by every Python worker. Here Spark
+A broadcast would be gathered in one place and unpacked again by every Python worker. Here Spark
 writes each set of arrays as a file and hands the files to the executors, whose workers map them
 into memory. The operating system keeps one copy per machine, and drops it when memory is short.
 """
