@@ -1,11 +1,11 @@
 """DataFrame steps that the operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +48,13 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
+    """Some thousands of rows known in advance. Unlike a literal, they do not swell every plan."""
+    schema = arrow_schema(fields)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def materialize_and_release(rows: DataFrame, within: str | None = None) -> DataFrame:
     """`materialize`, after which Spark drops that query's shuffle files without waiting."""
     settings = rows.sparkSession.conf

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import constant
-from gridprep.llm.frames import unused_name, with_fields
+from gridprep.llm.frames import local_table, unused_name, with_fields
 from gridprep.llm.license_templates import RESERVED, TEMPLATES, FullText
-from gridprep.operators.axes import collect_bounded, listed
+from gridprep.operators.axes import collect_bounded
 from gridprep.operators.skew import hash_salt, salted_join
 from gridprep.workspace import materialize
 
@@ -154,10 +154,10 @@ def _cosines(
     for template in templates:
         reach |= Counter(template.reaches())
     entries = ((at, *entry) for at, x in enumerate(templates) for entry in x.vector.items())
-    index = listed(spark, entries, "template int, term string, theirs double")
+    index = local_table(spark, entries, "template int, term string, theirs double")
     terms = ((term, weight, reach[term]) for term, weight in weights.items())
-    known = listed(spark, terms, "term string, idf double, reach double")
-    demands = listed(spark, ((at, *x[:-1]) for at, x in enumerate(templates)), _DEMANDS)
+    known = local_table(spark, terms, "term string, idf double, reach double")
+    demands = local_table(spark, ((at, *x[:-1]) for at, x in enumerate(templates)), _DEMANDS)
 
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(other_weight))
     segment = Window.partitionBy("digest", "segment")
