@@ -3,10 +3,11 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridprep.session import local_session
 from tests.packages import write_awkward_package, write_empty_package
-from tests.support import clean
+from tests.support import clean, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +59,16 @@ def cluster_like(spark):
 def table(spark):
     """Builds a clean resource from its name and rows."""
     return partial(clean, spark)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each table written to a store, with the columns that split it into folders."""
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def record(writer, *columns):
+        plans.append((plan_of(writer._df), columns))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    return plans
