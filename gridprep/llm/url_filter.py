@@ -6,7 +6,6 @@ label and without. Those that are confident become rules, and an inverted index
 """
 
 import math
-import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -33,9 +32,9 @@ _UNWANTED = -1
 class Mining:
     """A rule must fit `min_support` of the unwanted URLs, and at least `min_count` of them.
 
-    Two bounds keep the FP-trees and the time in check. Of over `max_examples` labelled URLs, about
-    that many are drawn, each whole. While over `max_itemsets` combinations are frequent, the
-    support that a combination needs is doubled, with a warning.
+    Of over `max_examples` labelled URLs, about that many are drawn, each whole. If over
+    `max_itemsets` combinations are frequent, they are not all listed; the same rules are then
+    found by growing only the combinations that can still become one.
     """
 
     min_support: float = 0.005
@@ -106,19 +105,14 @@ def _confidence(support: Column, n_fitting: Column) -> Column:
     return ((support + 1) / (n_fitting + 2)).alias("confidence")
 
 
-def _frequent_itemsets(baskets: DataFrame, least: int, max_itemsets: int) -> DataFrame:
+def _frequent_itemsets(baskets: DataFrame, least: int) -> DataFrame:
     """The `items` that at least `least` baskets share, with their `freq`."""
     n_baskets = baskets.count()
+    if least > n_baskets:
+        return baskets.selectExpr("items", "0L AS freq").limit(0)
     n_tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while least <= n_baskets:
-        miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=n_tasks)
-        itemsets = miner.fit(baskets).freqItemsets
-        # Itemsets are grown only as they are read, so this stops a runaway search early.
-        if itemsets.select().offset(max_itemsets).isEmpty():
-            return itemsets
-        least *= 2
-        warnings.warn(f"too many frequent combinations; these now need {least} URLs", stacklevel=4)
-    return baskets.selectExpr("items", "0L AS freq").limit(0)
+    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=n_tasks)
+    return miner.fit(baskets).freqItemsets
 
 
 def _minimal_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
@@ -140,6 +134,58 @@ def _minimal_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     return minimal
 
 
+def _grown_rules(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The `_minimal_rules`, grown an item at a time without listing all frequent combinations.
+
+    Each item of a minimal rule keeps out a wanted URL that the others let in, or the rule would be
+    as confident without it. The same holds for all its parts, so no other combination is grown.
+    """
+    own = F.sort_array(F.array_remove("items", _UNWANTED)).alias("own")
+    labelled = F.array_contains("items", _UNWANTED)
+    sides = F.count_if(labelled).alias("unwanted"), F.count_if(~labelled).alias("wanted")
+    n_tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = materialize(baskets.groupBy(own).agg(*sides)).repartition(n_tasks, "own")
+    support, n_wanted = F.col("support"), F.col("n_wanted")
+    is_rule = F.col("confidence") >= min_confidence
+
+    def promising(occurrences: DataFrame) -> DataFrame:
+        return (
+            occurrences.groupBy("tokens")
+            .agg(F.sum("unwanted").alias("support"), F.sum("wanted").alias("n_wanted"))
+            .where((support >= least) & (_confidence(support, support) >= min_confidence))
+            .select("*", _confidence(support, support + n_wanted))
+        )
+
+    singles = kinds.withColumn("item", F.explode("own")).withColumn("tokens", F.array("item"))
+    level = materialize(promising(singles))
+    rules = level.where(is_rule)
+    while not (stems := level.where(~is_rule)).isEmpty():
+        index = stems.select("tokens", F.element_at("tokens", -1).alias("key"))
+        later = F.explode(F.filter("own", lambda item: item > F.col("key")))
+        met = _matches(kinds, index).withColumn("item", later)
+        longer = materialize(promising(met.withColumn("tokens", F.expr("tokens || array(item)"))))
+        less_one = F.transform("tokens", lambda item: F.array_remove("tokens", item))
+        parts = longer.withColumn("part", F.explode(less_one))
+        known = stems.selectExpr("tokens AS part", "n_wanted AS let_in")
+        level = materialize(
+            salted_join(parts, known, ["part"], _salt("tokens"))
+            .groupBy(*longer.columns)
+            .agg(F.count_if(F.col("let_in") > n_wanted).alias("n_needed"))
+            .where(F.col("n_needed") == F.size("tokens"))
+            .drop("n_needed")
+        )
+        rules = rules.union(level.where(is_rule))
+    return rules.drop("n_wanted")
+
+
+def _combined_rules(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+    itemsets = _frequent_itemsets(baskets, least)
+    # Itemsets are grown only as they are read, so this notices a runaway search early.
+    if itemsets.select().offset(mining.max_itemsets).isEmpty():
+        return _minimal_rules(itemsets, mining.min_confidence)
+    return _grown_rules(baskets, least, mining.min_confidence)
+
+
 def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
     """One rule for each choice of a token from every item; its `key` is the rarest of them."""
 
@@ -199,8 +245,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .groupBy("url", "unwanted")
         .agg(F.array_compact(F.array_append(F.collect_set("item"), label)).alias("items"))
     )
-    itemsets = _frequent_itemsets(baskets, least, mining.max_itemsets)
-    combined = _spelled_out(_minimal_rules(itemsets, mining.min_confidence), items)
+    combined = _spelled_out(_combined_rules(baskets, least, mining), items)
     return materialize(single.unionByName(combined))
 
 

@@ -2,6 +2,8 @@
 
 import random
 import re
+import warnings
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -143,11 +145,21 @@ def test_a_runaway_search_raises_the_support_and_says_so(spark):
     kinds = [(template, True)] * 6 + [([part], False) for part in template]
     kinds += [(["free", "bets"], True), (["free"], False), (["bets"], False)] * 20
     rows = [(url_with(parts, at), unwanted) for at, (parts, unwanted) in enumerate(kinds)]
-    with pytest.warns(UserWarning, match="need 10 URLs"):
+    with warnings.catch_warnings(action="error", category=UserWarning):
         rules = mine_rules(examples(spark, rows), Mining(max_itemsets=5000))
     assert rows_of(rules, "tokens", "support") == [(["path:bets", "path:free"], 20)]
 
 
+def test_a_runaway_search_loses_no_rule_of_low_support(spark):
+    chance, rows = random.Random(5), []
+    for at in range(200):
+        own = {part for part in "abcdefg" if chance.random() < 0.6}
+        rows.append((url_with(sorted(own), at), own >= set("ab") or own >= set("cdef")))
+    expected = rows_of(mine_rules(examples(spark, rows), MINING))
+    assert {len(tokens) for tokens, *_ in expected} >= {2, 4}
+    assert rows_of(mine_rules(examples(spark, rows), replace(MINING, max_itemsets=10))) == expected
+
+
 def test_a_bounded_draw_of_the_examples_gives_the_same_strong_rules(spark):
     rules = mine_rules(examples(spark, labelled_urls("a", 3000)), Mining(0.1, max_examples=600))
     (together, _), (alone, support) = rows_of(rules, "tokens", "support")
