@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.arrays import constant
+from gridprep.functions.arrays import array_sum, constant
+from gridprep.functions.keys import all_present
 from gridprep.model import SITE
 from gridprep.model.offers import STACK
 from gridprep.operators.axes import repeat_along
-from gridprep.operators.days import hourly_vectors, known_hours
-from gridprep.operators.ordering import into_blocks, rows_before
+from gridprep.operators.days import hourly_vectors
+from gridprep.operators.ordering import into_blocks
 
 OFFERS_PER_BLOCK = 1024
 
@@ -25,15 +26,15 @@ def _look_up(facts: Mapping[int, int], key: str) -> Column:
     return F.try_element_at(F.map_from_arrays(keys, values), key)
 
 
-def _offered(offer: Column) -> Column:
+def _offered(offer: Column, place: Column) -> Column:
     """What an offer can give in the hour at `place` of its season."""
-    factor = _at_least_zero(F.get(offer["factors"], "place"))
+    factor = _at_least_zero(F.get(offer["factors"], place))
     return offer["capacity"] * F.when(offer["factors"].isNull(), 1.0).otherwise(factor)
 
 
-def _cheapest_first(offers: str, wanted: Column) -> Column:
+def _cheapest_first(offers: str, wanted: Column, place: Column) -> Column:
     def take(so_far: Column, offer: Column) -> Column:
-        taken = F.least(so_far["left"], _offered(offer))
+        taken = F.least(so_far["left"], _offered(offer, place))
         cost = so_far["cost"] + taken * offer["price"]
         further = F.struct((so_far["left"] - taken).alias("left"), cost.alias("cost"))
         return F.when(so_far["left"] > 0, further).otherwise(so_far)
@@ -42,6 +43,20 @@ def _cheapest_first(offers: str, wanted: Column) -> Column:
     return F.aggregate(offers, start, take)["cost"]
 
 
+def _less(hourly: Column | str, taken: Column | str) -> Column:
+    return F.zip_with(hourly, taken, lambda whole, part: whole - part)
+
+
+def _running_supply(blocks: str, nothing: Column) -> Column:
+    """The hourly `supply` of all blocks before each one, and last that of all of them."""
+
+    def add(totals: Column, block: Column) -> Column:
+        total = F.zip_with(F.element_at(totals, -1), block["supply"], lambda a, b: a + b)
+        return F.concat(totals, F.array(total))
+
+    return F.coalesce(F.aggregate(blocks, F.array(nothing), add), F.array(nothing))
+
+
 def unserved_load(
     base_days: DataFrame,
     loadscalar: DataFrame,
@@ -59,19 +74,29 @@ def unserved_load(
     into the region alone. Negative inputs other than prices count as 0.
 
     The merit order is cut into blocks. Only a block's hourly totals are carried to the next, so a
-    region with very many offers is served by many tasks.
+    region with very many offers is served by many tasks. A season's hours travel as one array.
     """
     hours = sorted(season_of, key=lambda hour: (season_of[hour], hour))
     firsts = {season_of[hour]: at for at, hour in reversed(list(enumerate(hours)))}
-    places = {hour: at - firsts[season_of[hour]] for at, hour in enumerate(hours)}
     first = _look_up(firsts, "season").cast("int")
     length = _look_up(Counter(season_of.values()), "season").cast("int")
 
-    placed = known_hours(base_days, "load").withColumns(
-        {"season": _look_up(season_of, "hour"), "place": _look_up(places, "hour").cast("int")}
+    def scaled(load: Column) -> Column:
+        return _at_least_zero(load) * _at_least_zero("scalar")
+
+    seasons = (
+        hourly_vectors(base_days, ["region"], "load", hours)
+        # The vector passes through a generator, so that it is not built anew for each season.
+        .select("region", F.explode(F.array("vector")).alias("vector"))
+        .withColumn("season", F.explode(constant(list(firsts), "array<long>")))
+        .select("region", "season", F.slice("vector", first + 1, length).alias("loads"))
+        .where("array_max(loads) IS NOT NULL")
     )
-    demand = repeat_along(placed.dropna(), loadscalar).select(
-        *STACK, "place", (_at_least_zero("load") * _at_least_zero("scalar")).alias("demand")
+    demand = repeat_along(seasons, loadscalar).select(
+        *STACK, F.transform("loads", scaled).alias("demand")
+    )
+    priced = supplyprice.where(length.isNotNull()).join(
+        supplycurve.where("supplycurve > 0"), [*SITE, "year"]
     )
     profiles = hourly_vectors(factor_days, SITE, "capfactorvre", hours, every_series=True)
     offer = F.struct(
@@ -79,45 +104,64 @@ def unserved_load(
         F.col("supplycurve").alias("capacity"),
         F.slice("vector", first + 1, length).alias("factors"),
     )
-    offers = (
-        supplyprice.where(length.isNotNull())
-        .join(supplycurve.where("supplycurve > 0"), [*SITE, "year"])
-        .join(profiles, SITE, "left")
-        .select(*STACK, "tech", "step", offer.alias("offer"))
-    )
+    # A site's years stay side by side, where the shuffle compresses their equal factors to one.
+    lane = ["region", "season", "block"]
     blocks = (
-        into_blocks(offers, [*STACK, "offer.price", "tech", "step"], offers_per_block)
+        into_blocks(priced, [*STACK, "supplyprice", "tech", "step"], offers_per_block)
+        .join(profiles, SITE, "left")
+        .select(*STACK, "block", offer.alias("offer"))
+        .where(all_present(*STACK, "block"))
+        .repartition(*lane)
         .groupBy(*STACK, "block")
         .agg(F.sort_array(F.collect_list("offer")).alias("offers"))
     )
-    total = F.aggregate("offers", F.lit(0.0), lambda so_far, offer: so_far + _offered(offer))
-    supply = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), length - 1))).select(
-        *STACK, "place", "block", total.alias("supply")
+
+    def total(place: Column) -> Column:
+        return F.aggregate("offers", F.lit(0.0), lambda so_far, x: so_far + _offered(x, place))
+
+    hourly = F.transform(F.sequence(F.lit(0), length - 1), total).alias("supply")
+    supply = (
+        blocks.select(*STACK, F.struct("block", hourly).alias("total"))
+        .groupBy(*STACK)
+        .agg(F.sort_array(F.collect_list("total")).alias("blocks"))
     )
-    cheaper = F.zeroifnull(F.sum("supply").over(rows_before([*STACK, "place"], ["block"])))
-    due = demand.join(supply, [*STACK, "place"], "left").withColumn("cheaper", cheaper)
     imports = (
         tranlimit.where("region != region1 AND tranlimit > 0")
         .groupBy(F.col("region1").alias("region"), "year", "season")
         .agg(F.sum("tranlimit").alias("import_limit"))
     )
-    short = F.col("demand") - F.col("served")
-    imported = F.least(short, F.zeroifnull("import_limit"))
-    return (
-        due.join(blocks, [*STACK, "block"], "left")
-        .groupBy(*STACK, "place")
-        .agg(
-            F.max("demand").alias("demand"),
-            F.least(F.max("demand"), F.zeroifnull(F.sum("supply"))).alias("served"),
-            F.sum(_cheapest_first("offers", F.col("demand") - F.col("cheaper"))).alias("cost"),
-        )
+    served = F.zip_with("demand", F.element_at("cheaper", -1), lambda a, b: F.least(a, b))
+    short = _less("demand", "served")
+    imported = F.transform(short, lambda hour: F.least(hour, F.zeroifnull("import_limit")))
+    amounts = {
+        "demand": "demand",
+        "served": "served",
+        "imported": imported,
+        "unserved": _less(short, imported),
+    }
+
+    def asked_of(block: Column, cheaper: Column) -> Column:
+        wanted = F.transform(_less("demand", cheaper), _at_least_zero)
+        return F.struct(block.alias("block"), wanted.alias("wanted"))
+
+    asked = F.zip_with("blocks.block", F.slice("cheaper", 1, F.size("cheaper") - 1), asked_of)
+    due = (
+        demand.join(supply, STACK, "left")
         .join(imports, STACK, "left")
+        .withColumn("cheaper", _running_supply("blocks", F.array_repeat(F.lit(0.0), length)))
+        .withColumn("served", served)
+        .withColumn("asked", asked)
+        .select(*STACK, *(array_sum(x).alias(name) for name, x in amounts.items()), "asked")
+        .select(*STACK, *amounts, F.inline_outer("asked"))
+        .alias("due")
+    )
+    # As a range, the year is no key of the join, so the blocks are not shuffled again.
+    same_lane = " AND ".join(f"due.{key} = own.{key}" for key in lane)
+    same_block = F.expr(f"{same_lane} AND due.year >= own.year AND due.year <= own.year")
+    costs = F.transform("wanted", lambda wanted, place: _cheapest_first("offers", wanted, place))
+    return (
+        due.join(blocks.alias("own"), same_block, "left")
+        .select(*(f"due.{key}" for key in STACK), *amounts, array_sum(costs).alias("cost"))
         .groupBy(*STACK)
-        .agg(
-            F.sum("demand").alias("demand"),
-            F.sum("served").alias("served"),
-            F.sum(imported).alias("imported"),
-            F.sum(short - imported).alias("unserved"),
-            F.zeroifnull(F.sum("cost")).alias("cost"),
-        )
+        .agg(*(F.max(x).alias(x) for x in amounts), F.zeroifnull(F.sum("cost")).alias("cost"))
     )
