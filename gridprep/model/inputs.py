@@ -52,7 +52,7 @@ def _manifest(package: CsvPackage) -> DataFrame:
     )
 
 
-def build_model_inputs(stored: Package, folder: str) -> CsvPackage:
+def build_model_inputs(stored: Package, folder: str, compression: str | None = None) -> CsvPackage:
     """Publish the `OUTPUTS` as a CSV package, with a report of dropped rows and a manifest.
 
     Run again on the same folder after a stop, it prepares only what is not finished.
@@ -67,7 +67,7 @@ def build_model_inputs(stored: Package, folder: str) -> CsvPackage:
         "links": lambda: clean("tranlimit"),
         "dropped": lambda: dropped_rows(stored.long_tables(stored.catalog.only(*SOURCES))),
     }
-    package.write_missing(list(prepare), lambda name: prepare[name]())
+    package.write_missing(list(prepare), lambda name: prepare[name](), compression)
     package.write_missing([MANIFEST.name], lambda _: _manifest(package))
     package.write_descriptor()
     return package

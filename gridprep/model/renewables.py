@@ -2,13 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import steady_mean, weighted_mean_sql
-from gridprep.model import REGION_YEAR, REGION_YEAR_DAY, SITE
+from gridprep.model import REGION_YEAR, SITE
 from gridprep.operators.days import each_hour, known_hours
 from gridprep.operators.series import hourly_runs
+from gridprep.operators.skew import salt_by, salted_join
+from gridprep.workspace import materialize
+
+FEW_SITES = 64
+
+
+def _fleet_totals(
+    factor_days: DataFrame, supplycurve: DataFrame, by: Sequence[str], total: Column
+) -> DataFrame:
+    """Join factors and capacity on the site, and take a `total` per `by`, year and day.
+
+    The join repeats each day for every year, so it is done where its rows add up. A fleet of few
+    sites is totalled in one task, with no shuffle after the join. A large one is spread over many
+    in runs of steps, and only their totals are shuffled.
+    """
+    n_sites = F.count_distinct(*SITE).alias("_n_sites")
+    large = materialize(supplycurve.groupBy(*by).agg(n_sites).where(F.col("_n_sites") > FEW_SITES))
+
+    def part(rows: DataFrame, is_large: bool) -> DataFrame:
+        marked = salted_join(rows, large, by, salt_by("step", FEW_SITES), "left")
+        own = marked.where(F.isnotnull("_n_sites") == is_large).drop("_n_sites")
+        return own.withColumn("_run", F.expr(f"step div {FEW_SITES}"))
+
+    def totals(is_large: bool) -> DataFrame:
+        lane = ["region", "tech", "_run"] if is_large else list(by)
+        days, curve = (part(x, is_large).repartition(*lane) for x in (factor_days, supplycurve))
+        rest = {key: f"_{key}" for key in SITE if key not in lane}
+        # As ranges, the other keys take no part in placing the rows of the join.
+        same_site = " AND ".join(f"{key} >= {own} AND {key} <= {own}" for key, own in rest.items())
+        joined = days.join(curve.withColumnsRenamed(rest), lane).where(same_site or "true")
+        return joined.groupBy(*by, "year", "day").agg(total)
+
+    return totals(False).union(totals(True))
 
 
 def generation_days(
@@ -19,7 +52,7 @@ def generation_days(
     An hour is null if no site has both.
     """
     generation = each_hour("sum(supplycurve * capfactorvre[{hour}])").alias("generation")
-    return factor_days.join(supplycurve, SITE).groupBy(*by, "year", "day").agg(generation)
+    return _fleet_totals(factor_days, supplycurve, by, generation)
 
 
 def vre_generation(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
@@ -30,8 +63,8 @@ def vre_generation(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
 def fleet_factor_days(factor_days: DataFrame, supplycurve: DataFrame) -> DataFrame:
     """The daily table of `fleet_factor`: the capacity-weighted mean factor of a region's sites."""
     factor = each_hour(weighted_mean_sql("capfactorvre[{hour}]", "supplycurve"))
-    built = factor_days.join(supplycurve.where("supplycurve > 0"), SITE)
-    return built.groupBy(*REGION_YEAR_DAY).agg(factor.alias("fleet_factor"))
+    built = supplycurve.where("supplycurve > 0")
+    return _fleet_totals(factor_days, built, ["region"], factor.alias("fleet_factor"))
 
 
 def renewable_droughts(
