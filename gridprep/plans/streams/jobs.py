@@ -11,11 +11,17 @@ from gridprep.streaming.inbox import StreamingJob, replay
 
 
 def _backfill(
-    job: StreamingJob, spark: SparkSession, folder: str, output: str | None, *resources: str
+    job: StreamingJob,
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    *resources: str,
+    stream_session: SparkSession | None = None,
 ) -> Store:
     stored = open_package(spark, folder, as_declared=True)
     catalog = stored.catalog.only(*resources) if resources else stored.catalog
-    return replay(job, stored.lines(), catalog, output_folder(spark, output, job.__name__))
+    output = output_folder(spark, output, job.__name__)
+    return replay(job, stored.lines(), catalog, output, stream_session=stream_session)
 
 
 def stream_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -33,7 +39,8 @@ def stream_upsert_supplycurve(
 def stream_daily_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Monitor, day by day, how much data arrives for each resource and how much is malformed."""
     output = output_folder(spark, output, "daily_quality")
-    _backfill(monitors.daily_quality, monitors.small_state_session(spark), folder, output)
+    session = monitors.small_state_session(spark)
+    _backfill(monitors.daily_quality, spark, folder, output, stream_session=session)
     return Store(spark, output).read("daily_quality")
 
 

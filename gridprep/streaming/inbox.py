@@ -29,8 +29,8 @@ class Inbox:
         self._root = Location(spark, folder)
         self._root.make_folder()
 
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(LINES_SCHEMA)
+    def stream(self, session: SparkSession | None = None) -> DataFrame:
+        reader = (session or self._spark).readStream.schema(LINES_SCHEMA)
         return reader.parquet(self._root.uri, recursiveFileLookup=True)
 
     def _without_known_files(self, lines: DataFrame) -> DataFrame:
@@ -74,18 +74,25 @@ class Inbox:
 
 
 def replay(
-    job: StreamingJob, lines: DataFrame, catalog: Catalog, output: str, n_drops: int = 3
+    job: StreamingJob,
+    lines: DataFrame,
+    catalog: Catalog,
+    output: str,
+    n_drops: int = 3,
+    stream_session: SparkSession | None = None,
 ) -> Store:
     """Backfill a streaming job from past deliveries and return its store.
 
     The job is stopped after every drop and started again from its saved progress, just as a
     scheduler would run it. Files that an earlier backfill into `output` brought are left out.
+    Only the job runs in `stream_session`; the drops are laid out in the session of `lines`.
     """
     spark = lines.sparkSession
     inbox = Inbox(spark, f"{output}/inbox")
 
     def catch_up() -> None:
-        job(inbox.stream(), catalog, output).trigger(availableNow=True).start().awaitTermination()
+        writer = job(inbox.stream(stream_session), catalog, output)
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     inbox.drop_by_arrival(records.declared(lines, catalog), n_drops, catch_up)
     return Store(spark, output)
