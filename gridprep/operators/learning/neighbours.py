@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.numbers import uniform_hash
 from gridprep.operators.axes import collect_bounded, stack
-from gridprep.operators.learning.vectors import squared_distances, to_matrix
+from gridprep.operators.learning.vectors import squared_distances, to_matrix, to_vectors
 from gridprep.workspace import concurrently, materialize
 
 LEAF_POINTS = 4096
 MIN_LEADERS = 8
-MAX_LEADERS = 256
+MAX_LEADERS = 8192
 CELLS_PER_POINT = 3
 AUDITED_POINTS = 128
 MAX_GROUPS = 1000
@@ -31,6 +31,7 @@ MAX_ATTEMPTS = 100
 # Distances that differ by less than this count as equal.
 TIE = 1e-9
 _POINTS_PER_LEADER = 4
+_DISTANCES_AT_ONCE = 1 << 21
 
 
 def _closest(points: pa.Table, others: pa.Table, k: int) -> pa.Table:
@@ -60,32 +61,42 @@ def _pairs_schema(points: DataFrame) -> str:
 
 
 def _follow_leaders(points: pa.Table, leaders: pa.Table) -> pa.Table:
-    """Copy each point to its nearest leaders. Ties fall at random, which spreads equal vectors."""
+    """List each point's nearest `leaders`. Ties fall at random, which spreads equal vectors."""
     points = points.drop_columns("shard").sort_by("number")
-    if not leaders.num_rows:
-        return points.append_column("leader", points["cell"])
+    if not leaders.num_rows or not points.num_rows:
+        return points.append_column("leaders", to_vectors(points["cell"].to_numpy()[:, None]))
     leaders = leaders.sort_by("number")
-    squares = squared_distances(to_matrix(points["vector"]), to_matrix(leaders["vector"]))
-    squares += TIE * np.random.default_rng(points.num_rows).random(squares.shape)
-    chosen = squares.argsort(axis=1)[:, :CELLS_PER_POINT]
-    copies = points.take(np.repeat(np.arange(points.num_rows), chosen.shape[1]))
-    return copies.append_column("leader", leaders["number"].take(chosen.ravel()))
+    own, theirs = to_matrix(points["vector"]), to_matrix(leaders["vector"])
+    chance, n_chosen = np.random.default_rng(len(own)), min(CELLS_PER_POINT, len(theirs))
+    chosen, step = np.empty((len(own), n_chosen), int), max(1, _DISTANCES_AT_ONCE // len(theirs))
+    for start in range(0, len(own), step):
+        squares = squared_distances(own[start : start + step], theirs)
+        squares += TIE * chance.random(squares.shape)
+        for place in range(n_chosen):
+            chosen[start : start + step, place] = nearest = squares.argmin(axis=1)
+            squares[np.arange(len(squares)), nearest] = np.inf
+    return points.append_column("leaders", to_vectors(leaders["number"].to_numpy()[chosen]))
 
 
 def _split(crowded: DataFrame, columns: list[str], draw: int, leaf_points: int) -> DataFrame:
-    """Move the points of crowded cells to child cells, a bounded shard of a cell at a time."""
+    """Move the points of crowded cells to child cells, a bounded shard of a cell at a time.
+
+    Every split multiplies the copies of a point, so a cell gets enough leaders to need few. A point
+    is written once with all its leaders, and copied only as it is read.
+    """
     size = F.col("size")
-    n_shards = F.ceil(size / leaf_points)
     wanted = F.greatest(F.lit(MIN_LEADERS), 4 * CELLS_PER_POINT * size / leaf_points)
     n_leaders = F.least(F.lit(MAX_LEADERS), wanted, size / _POINTS_PER_LEADER)
+    n_shards = F.ceil(size / F.greatest(F.lit(leaf_points), _POINTS_PER_LEADER * n_leaders))
     points = crowded.select(*columns, F.pmod(F.xxhash64("point"), n_shards).alias("shard"))
     drawn = crowded.where(uniform_hash(F.lit(draw), "cell", "point") * size < n_leaders)
     every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
     leaders = materialize(drawn).select("cell", "number", "vector", every_shard)
-    schema = points.drop("shard").withColumn("leader", F.col("number")).schema
+    schema = points.drop("shard").withColumn("leaders", F.lit(None).cast("array<long>")).schema
     moved = points.groupBy("cell", "shard").cogroup(leaders.groupBy("cell", "shard"))
-    children = moved.applyInArrow(_follow_leaders, schema)
-    return materialize(children.withColumn("cell", F.xxhash64("cell", "leader")).drop("leader"))
+    children = materialize(moved.applyInArrow(_follow_leaders, schema))
+    copies = children.withColumn("leader", F.explode(F.array_distinct("leaders")))
+    return copies.withColumn("cell", F.xxhash64("cell", "leader")).select(*columns)
 
 
 def _leaves(points: DataFrame, attempt: int, leaf_points: int) -> list[DataFrame]:
