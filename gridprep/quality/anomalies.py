@@ -12,6 +12,7 @@ from gridprep.workspace import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 NORMAL_CONSISTENCY = 0.6745
+HOURS_PER_TASK = 1 << 19
 
 
 def load_outliers(baseload: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -36,15 +37,23 @@ def stuck_readings(baseload: DataFrame, min_hours: int = 6) -> DataFrame:
     return runs.select("region", "start_hour", "end_hour", "n_hours", "load")
 
 
-def repair_load(baseload: DataFrame, hours: range) -> DataFrame:
+def repair_load(
+    baseload: DataFrame, hours: range, hours_per_task: int = HOURS_PER_TASK
+) -> DataFrame:
     """Complete load series in which implausible and missing hours are interpolated from the rest.
 
     `repair` says why an hour was replaced: it was 'missing', 'negative', an 'outlier', or 'stuck'
     on the reading before it. `reported` is the value that it had. A region without any plausible
     hour gives no rows.
+
+    Hourly rows are far larger in memory than in a shuffle, by which Spark would size the tasks.
+    Their number is therefore set so that each has about `hours_per_task`.
     """
     key = ["region", "hour"]
-    reported = baseload.where(F.col("hour").between(hours[0], hours[-1]))
+    known = materialize(baseload.where(F.col("hour").between(hours[0], hours[-1])))
+    n_hours = known.select("region").distinct().count() * len(hours)
+    n_tasks = max(baseload.sparkSession.sparkContext.defaultParallelism, n_hours // hours_per_task)
+    reported = known.repartition(n_tasks, "region")
     repeats = F.explode(F.sequence(F.col("start_hour") + 1, "end_hour")).alias("hour")
     findings = stack(
         [
@@ -59,11 +68,15 @@ def repair_load(baseload: DataFrame, hours: range) -> DataFrame:
         .when(F.count("n_hours") > 0, "stuck")
     )
     judged = materialize(
-        findings.groupBy(*key).agg(F.max("load").alias("load"), reason.alias("repair"))
+        findings.repartition(n_tasks, "region")
+        .groupBy(*key)
+        .agg(F.max("load").alias("load"), reason.alias("repair"))
     )
+    trusted = judged.where("repair IS NULL").repartition(n_tasks, "region")
     return (
-        interpolate(judged.where("repair IS NULL"), ["region"], "hour", "load", hours)
-        .join(judged.withColumnRenamed("load", "reported"), key, "left")
+        interpolate(trusted, ["region"], "hour", "load", hours)
+        .repartition(n_tasks, *key)
+        .join(judged.withColumnRenamed("load", "reported").repartition(n_tasks, *key), key, "left")
         .selectExpr(*key, "load", "reported", "if(reported IS NULL, 'missing', repair) AS repair")
     )
 
