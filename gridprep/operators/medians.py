@@ -8,30 +8,42 @@ wherever its other values fall, and those are hardly more than there are other v
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.operators.ordering import running_total
+from gridprep.operators.ordering import into_blocks, rows_before
 from gridprep.operators.skew import hash_salt, salted_join, with_group_aggregates
 from gridprep.workspace import materialize
 
+SMALL_POOL = 1 << 10
 _RANKS_PER_ROW = 1 << 16
 
 
 def _ranked(rows: DataFrame, by: str) -> DataFrame:
-    """Add each value's `position` in its group. Equal values spread by `tie`, like any others."""
+    """Add each value's `position` in its group. Equal values spread by `tie`, like any others.
+
+    After the one sort, a row's number in its task and one offset per group and task give its place.
+    """
     tied = materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
-    return running_total(tied, [by], ["value", "tie"], "value").select(*rows.columns, "position")
+    numbered = into_blocks(tied, [by, "value", "tie"], 1).selectExpr("*", "block >> 33 AS task")
+    earlier = F.zeroifnull(F.sum(F.count("*")).over(rows_before([by], ["task"])))
+    offsets = numbered.groupBy(by, "task").agg((earlier + 1 - F.min("block")).alias("offset"))
+    placed = numbered.join(materialize(offsets), [by, "task"])
+    return placed.selectExpr(*rows.columns, "block + offset AS position")
 
 
-def pooled_medians(values: DataFrame, pools: DataFrame) -> DataFrame:
-    """The size `n` and the `median` of each pool that has values.
+def _gathered_medians(values: DataFrame, parts: DataFrame) -> DataFrame:
+    """The medians of pools that are small enough to be sorted as one array each."""
+    stocks = materialize(values.groupBy("stock").agg(F.collect_list("value").alias("own")))
+    return (
+        salted_join(parts, stocks, ["stock"], hash_salt("pool"))
+        .groupBy("pool", "n")
+        .agg(F.sort_array(F.flatten(F.collect_list("own"))).alias("sorted"))
+        .selectExpr("pool", "n", "sorted[int(n - 1) >> 1] AS low", "sorted[int(n) >> 1] AS high")
+        .selectExpr("pool", "n", "if(low = high, low, low / 2 + high / 2) AS median")
+    )
 
-    `values` has rows (stock, value) with finite values, and `pools` distinct rows (pool, stock).
-    """
-    stocks = materialize(pools.select("stock").distinct())
-    used = salted_join(values, stocks, ["stock"], hash_salt("value"))
-    ranked = materialize(_ranked(used, "stock"))
-    sizes = materialize(ranked.groupBy("stock").agg(F.count("*").alias("size")))
-    parts = salted_join(pools, sizes, ["stock"], hash_salt("pool"))
-    totals = F.sum("size").alias("n"), F.max("size").alias("largest")
+
+def _ranked_medians(values: DataFrame, parts: DataFrame) -> DataFrame:
+    """The medians of pools of any size."""
+    ranked = materialize(_ranked(values, "stock"))
 
     # Only a stock with over half of the values has some that are surely below the middle.
     lower, upper = "(n + 1) div 2", "n div 2 + 1"
@@ -39,11 +51,8 @@ def pooled_medians(values: DataFrame, pools: DataFrame) -> DataFrame:
     skipped = f"greatest(0, {lower} - (n - largest) - 1) AS skipped"
     starts = f"explode(sequence({first}, {last}, {_RANKS_PER_ROW})) AS start"
     ranks = f"explode(sequence(start, least(last, start + {_RANKS_PER_ROW - 1}))) AS position"
-    wanted = (
-        with_group_aggregates(parts, ["pool"], hash_salt("stock"), *totals)
-        .selectExpr("pool", "stock", "n", skipped, f"{last} AS last", starts)
-        .selectExpr("pool", "stock", "n", "skipped", ranks)
-    )
+    spans = parts.selectExpr("pool", "stock", "n", skipped, f"{last} AS last", starts)
+    wanted = spans.selectExpr("pool", "stock", "n", "skipped", ranks)
     taken = salted_join(wanted, ranked, ["stock", "position"], hash_salt("pool"))
     return (
         _ranked(taken.select("pool", "n", "skipped", "value"), "pool")
@@ -51,3 +60,27 @@ def pooled_medians(values: DataFrame, pools: DataFrame) -> DataFrame:
         .groupBy("pool", "n")
         .agg(F.expr("if(min(value) = max(value), min(value), sum(value / 2))").alias("median"))
     )
+
+
+def pooled_medians(values: DataFrame, pools: DataFrame, small_pool: int = SMALL_POOL) -> DataFrame:
+    """The size `n` and the `median` of each pool that has values.
+
+    `values` has rows (stock, value) with finite values, and `pools` distinct rows (pool, stock).
+    Only the stocks of pools with over `small_pool` values are ranked row by row.
+    """
+    sizes = materialize(values.groupBy("stock").agg(F.count("*").alias("size")))
+    sized = materialize(salted_join(pools, sizes, ["stock"], hash_salt("pool")))
+    totals = F.sum("size").alias("n"), F.max("size").alias("largest")
+    parts = materialize(with_group_aggregates(sized, ["pool"], hash_salt("stock"), *totals))
+    small, large = parts.where(F.col("n") <= small_pool), parts.where(F.col("n") > small_pool)
+
+    # Without the large stocks, which are few, the others can be joined with no salt.
+    heavy = materialize(sizes.where(F.col("size") > small_pool))
+    light = salted_join(values, heavy, ["stock"], hash_salt("value"), "left").where("size IS NULL")
+    in_small = light.join(small.select("stock").distinct(), "stock", "semi")
+    medians = _gathered_medians(in_small, small)
+    if large.isEmpty():
+        return medians
+    stocks = materialize(large.select("stock").distinct())
+    in_large = salted_join(values, stocks, ["stock"], hash_salt("value"))
+    return medians.unionByName(_ranked_medians(in_large, large))
