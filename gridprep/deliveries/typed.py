@@ -32,6 +32,20 @@ def with_declared_fields(
     return rows.withColumn("_cells", _cells(where)).selectExpr(*rows.columns, *fields)
 
 
+def numeric_fields(rows: DataFrame, resource: Resource) -> DataFrame:
+    """The fields of well-formed records without text, whose cells cannot hold a comma.
+
+    Each cell is cut straight out of the line's bytes, which takes no array and no pattern.
+    """
+
+    def field_sql(number: int, field: Field) -> str:
+        cell = f"substring_index(substring_index(line, ',', {number}), ',', -1)"
+        return f"{_typed(cell, field.type)} AS `{field.column}`"
+
+    unquoted = rows.select(F.replace("line", F.lit('"')).alias("line"))
+    return unquoted.selectExpr(*(field_sql(*entry) for entry in enumerate(resource.fields, 1)))
+
+
 def shared_columns(resource: Resource) -> dict[Field, str]:
     """Where a resource's keys and measure lie in a table that holds records of many resources."""
     measure = {resource.measure: f"{resource.measure.type}_value"} if resource.measure else {}

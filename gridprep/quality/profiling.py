@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.catalog import SPARK_TYPES, Catalog, Field
+from gridprep.catalog import Catalog, Field
 from gridprep.functions.keys import has_full_key
 from gridprep.functions.numbers import finite, is_finite
 from gridprep.operators.axes import listed, stack
@@ -18,6 +18,7 @@ STATISTICS = ("min", "max", "mean", "median", "sd")
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # 2^14 registers give a standard error of 0.8 percent in 16 KB.
 SKETCH_BITS = 14
+_FILLERS = {"integer": "0L", "number": "0D", "string": "''"}
 
 
 def profile_measures(values: DataFrame, resources: Sequence[str]) -> DataFrame:
@@ -55,30 +56,43 @@ def profile_measures(values: DataFrame, resources: Sequence[str]) -> DataFrame:
     )
 
 
-def _cell_sql(field_id: int, field: Field) -> str:
-    """A struct with the field's value in the slot of its type, so that no value is converted."""
-    slots = {kind: f"CAST(NULL AS {spark.simpleString()})" for kind, spark in SPARK_TYPES.items()}
-    slots[field.type] = f"`{field.column}`"
-    values = ", ".join(f"{value} AS {kind}" for kind, value in slots.items())
-    return f"struct({field_id} AS field_id, {values})"
+def _cells(rows: DataFrame, fields: Mapping[int, Field], kinds: Sequence[str]) -> DataFrame:
+    """One row per cell, with its value in the slot of its type, so that no value is converted.
+
+    No slot is null, for Spark's fast hash table takes no key with a null in it. Only the fields'
+    numbers are exploded, so nothing is allocated per row.
+    """
+
+    def by_field(values: Mapping[int, str]) -> str:
+        branches = " ".join(f"WHEN {at} THEN {value}" for at, value in values.items())
+        return f"CASE _field {branches} END" if values else "NULL"
+
+    def slot(kind: str) -> str:
+        own = by_field({at: f"`{x.column}`" for at, x in fields.items() if x.type == kind})
+        return f"coalesce({own}, {_FILLERS[kind]}) AS {kind}"
+
+    is_null = by_field({at: f"`{field.column}` IS NULL" for at, field in fields.items()})
+    numbered = rows.select("*", F.explode(F.lit(list(fields))).alias("_field"))
+    return numbered.selectExpr("_field AS field_id", f"{is_null} AS is_null", *map(slot, kinds))
 
 
 def profile_fields(tables: Mapping[str, DataFrame], catalog: Catalog) -> DataFrame:
     """Rows, nulls, exact distinct values and range of every field, at one scan per table."""
-    declared, unpivoted = [], []
+    declared, unpivoted = [], {}
     for resource in catalog:
-        cells = []
+        fields = dict(enumerate(resource.fields, len(declared)))
         for position, field in enumerate(resource.fields, 1):
-            cells.append(_cell_sql(len(declared), field))
             declared.append((len(declared), resource.name, position, field.name, field.type))
-        unpivoted.append(tables[resource.name].selectExpr(f"inline(array({', '.join(cells)}))"))
-
-    values = stack(unpivoted)
-    number = F.coalesce("number", "integer")
-    is_null = number.isNull() & F.isnull("string")
+        is_numeric = all(field.is_numeric for field in resource.fields)
+        kinds = ("integer", "number") if is_numeric else tuple(_FILLERS)
+        unpivoted.setdefault(kinds, []).append(_cells(tables[resource.name], fields, kinds))
+
+    counts = (values.groupBy(*values.columns).count() for values in map(stack, unpivoted.values()))
+    is_null = F.col("is_null")
+    has_number = ~is_null & F.col("field_id").isin([x[0] for x in declared if x[-1] != "string"])
+    number = F.when(has_number, F.col("number") + F.col("integer"))
     statistics = (
-        values.groupBy(*values.columns)
-        .count()
+        stack(counts)
         .groupBy("field_id")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -90,7 +104,7 @@ def profile_fields(tables: Mapping[str, DataFrame], catalog: Catalog) -> DataFra
     )
     schema = "field_id int, resource string, position long, field string, type string"
     return (
-        listed(values.sparkSession, declared, schema)
+        listed(statistics.sparkSession, declared, schema)
         .join(statistics, "field_id", "left")
         .fillna(0, ["n_rows", "n_null", "n_distinct"])
         .drop("field_id")

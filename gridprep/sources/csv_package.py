@@ -10,7 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from gridprep.catalog import Catalog, Field, Resource
 from gridprep.deliveries.records import resource_name
-from gridprep.deliveries.typed import strict_records, with_declared_fields, with_shared_fields
+from gridprep.deliveries.typed import (
+    numeric_fields,
+    strict_records,
+    with_declared_fields,
+    with_shared_fields,
+)
 from gridprep.functions.cells import is_blank
 from gridprep.functions.numbers import finite, whole
 from gridprep.operators.axes import listed, stack
@@ -107,6 +112,8 @@ class CsvPackage:
         """A resource as a typed table. Any wrong header or malformed record fails the query."""
         resource = self.catalog[name]
         found = self._records(Catalog([resource]), F.lit(resource.path)).select("line")
+        if not _has_text(resource):
+            return numeric_fields(found, resource)
         return with_declared_fields(found, resource).select(*resource.columns)
 
     def read_together(self, names: Sequence[str]) -> DataFrame:
