@@ -1,18 +1,18 @@
 """Side cases: complete packages that differ from the base package by ordered overrides."""
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridprep.catalog import Catalog
 from gridprep.functions.keys import key_text
 from gridprep.operators.axes import listed, members, stack
 from gridprep.sources.package import Package
-from gridprep.sources.stored import StoredPackage, save_package
+from gridprep.sources.stored import OWN_TABLES, StoredPackage, save_package, table_of
 
 BASE = "base"
 _CHANGES = (
@@ -89,14 +89,22 @@ def lineages(scenarios: Mapping[str, Scenario], catalog: Catalog) -> dict[str, d
     return {name: lineage(name) for name in (BASE, *scenarios)}
 
 
-def _overridden(value: Column, resource: str, overrides: Mapping[str, Override]) -> Column:
-    for override in overrides.values():
+class Published(StoredPackage):
+    """A scenario's package. `totals` has the count and sum of each resource that a child read."""
+
+    def __init__(self, saved: StoredPackage) -> None:
+        super().__init__(saved.spark, saved.folder, saved.catalog)
+        self.totals: dict[str, tuple[int, float | None]] = {}
+
+
+def _overridden(value: Column, resource: str, overrides: Iterable[Override]) -> Column:
+    for override in overrides:
         value = override.applied_to(value) if override.resource == resource else value
     return value
 
 
-def _picked_rows(base: Package, overrides: Mapping[str, Override]) -> DataFrame:
-    """The rows that any override picks, with their values before and after all of them."""
+def _changes(base: Package, overrides: Mapping[str, Override]) -> DataFrame:
+    """The rows that the overrides change, with their values before and after all of them."""
     tables = [listed(base.spark, [], _CHANGES)]
     for name in dict.fromkeys(override.resource for override in overrides.values()):
         ((held, rows),) = base.long_tables(base.catalog.only(name))
@@ -105,33 +113,94 @@ def _picked_rows(base: Package, overrides: Mapping[str, Override]) -> DataFrame:
             "resource",
             key_text(held).alias("key_text"),
             F.col("value").alias("base_value"),
-            _overridden(F.col("value"), name, overrides).alias("value"),
+            _overridden(F.col("value"), name, overrides.values()).alias("value"),
             F.array_compact(F.array(*labels)).alias("applied"),
         )
-        tables.append(described.where(F.size("applied") > 0))
+        tables.append(described.where("value != base_value"))
     return stack(tables)
 
 
-def _publish(base: Package, overrides: Mapping[str, Override], folder: str) -> StoredPackage:
-    def rows_of(name: str) -> DataFrame:
-        if all(override.resource != name for override in overrides.values()):
-            return base.raw(name)
-        measure = base.catalog[name].measure.column
-        return base.raw(name).withColumn(measure, _overridden(F.col(measure), name, overrides))
-
-    picked = _picked_rows(base, overrides)
-    declared = listed(base.spark, [(label, 0) for label in overrides], "override string, n long")
-    uses = declared.union(picked.select(F.explode("applied"), F.lit(1)))
-    audit = {
-        "changes": picked.where("value != base_value"),
-        "overrides": uses.groupBy("override").agg(F.sum("n").alias("n_rows")),
+def _audit(
+    base: Package, overrides: Mapping[str, Override], n_picked: Mapping[str, int]
+) -> dict[str, DataFrame]:
+    uses = [(label, n_picked[label]) for label in overrides]
+    return {
+        "changes": _changes(base, overrides),
+        "overrides": listed(base.spark, uses, "override string, n_rows long"),
     }
-    return save_package(Package(base.spark, base.catalog, rows_of), folder, audit)
+
+
+def _publish_base(
+    source: Package, overrides: Mapping[str, Override], folder: str
+) -> tuple[Published, dict[str, int]]:
+    """Write the cleaned `source`, and count on the way how many rows each override picks.
+
+    An override picks by key alone, so that number holds in every scenario that inherits it.
+    """
+    counts = {override.resource: Observation() for override in overrides.values()}
+
+    def rows_of(name: str) -> DataFrame:
+        rows = source.usable(name)
+        picks = [F.count_if(x.picks).alias(at) for at, x in overrides.items() if x.resource == name]
+        return rows.observe(counts[name], *picks) if picks else rows
+
+    cleaned = Package(source.spark, source.catalog, rows_of)
+    base = Published(save_package(cleaned, folder, _audit(source, {}, {})))
+    return base, {label: counts[x.resource].get[label] for label, x in overrides.items()}
+
+
+def _derived(
+    origin: StoredPackage, table: str, held: Catalog, overrides: Sequence[Override]
+) -> tuple[DataFrame, Observation]:
+    """A table with the overrides applied, and its resources' totals as they are in `origin`."""
+    if table in OWN_TABLES:
+        rows, measure = origin.raw(table), held[table].measure.column
+        parts = {table: F.lit(True)}
+    else:
+        rows, measure = origin.table(table), "value"
+        parts = {name: F.col("resource") == name for name in held.names}
+    stored = value = F.col(measure)
+    totals = []
+    for name, is_part in parts.items():
+        own = F.when(is_part, stored)
+        totals.append(F.struct(F.count(own), F.sum(own)).alias(name))
+        if any(override.resource == name for override in overrides):
+            value = F.when(is_part, _overridden(stored, name, overrides)).otherwise(value)
+    seen = Observation()
+    return rows.observe(seen, *totals).withColumn(measure, value), seen
+
+
+def _publish_child(
+    parent: Published,
+    own: Sequence[Override],
+    base: Published,
+    lineage: Mapping[str, Override],
+    n_picked: Mapping[str, int],
+    folder: str,
+) -> Published:
+    """Write a scenario at one scan per table, which also gives the `totals` of what is scanned."""
+    tables, scans = {}, []
+    for table, held in base.catalog.measured().grouped(table_of).items():
+        # A measure that is stored as an integer has lost its fractions in the parent.
+        is_rounded = table in OWN_TABLES and held[table].measure.type == "integer"
+        origin, overrides = (base, list(lineage.values())) if is_rounded else (parent, own)
+        tables[table], seen = _derived(origin, table, held, overrides)
+        scans.append((origin, seen))
+
+    def rows_of(name: str) -> DataFrame:
+        return tables[name] if name in tables else parent.raw(name)
+
+    shared = {table: rows for table, rows in tables.items() if table not in OWN_TABLES}
+    package = Package(base.spark, base.catalog, rows_of)
+    saved = save_package(package, folder, shared | _audit(base, lineage, n_picked))
+    for origin, seen in scans:
+        origin.totals |= seen.get
+    return Published(saved)
 
 
 def publish_scenarios(
     source: Package, scenarios: Mapping[str, Scenario], folder: str
-) -> dict[str, StoredPackage]:
+) -> dict[str, Published]:
     """Write the cleaned `source` as `<folder>/base`, and each scenario as a package beside it.
 
     Each package also has the tables `changes`, with every key whose measure differs from the base
@@ -139,9 +208,18 @@ def publish_scenarios(
     scenarios are checked before anything is written.
     """
     chains = lineages(scenarios, source.catalog)
-    cleaned = Package(source.spark, source.catalog, source.usable)
-    base = _publish(cleaned, chains.pop(BASE), f"{folder}/{BASE}")
-    return {BASE: base} | {x: _publish(base, chain, f"{folder}/{x}") for x, chain in chains.items()}
+    overrides = {label: x for chain in chains.values() for label, x in chain.items()}
+    base, n_picked = _publish_base(source, overrides, f"{folder}/{BASE}")
+    packages = {BASE: base}
+
+    def publish(name: str) -> Published:
+        if name not in packages:
+            parent, own = publish(scenarios[name].parent), scenarios[name].overrides
+            target = f"{folder}/{name}"
+            packages[name] = _publish_child(parent, own, base, chains[name], n_picked, target)
+        return packages[name]
+
+    return {name: publish(name) for name in chains}
 
 
 def idle_overrides(packages: Mapping[str, StoredPackage]) -> list[str]:
@@ -152,13 +230,22 @@ def idle_overrides(packages: Mapping[str, StoredPackage]) -> list[str]:
 
 
 def scenario_report(packages: Mapping[str, StoredPackage]) -> DataFrame:
-    """Each scenario's rows, changed rows and total measure per resource, as they were published."""
+    """Each scenario's rows, changed rows and total measure per resource, as they were published.
+
+    A published table that was added up while a child was written from it is not read again.
+    """
 
     def contents(scenario: str, package: StoredPackage) -> DataFrame:
         measured = package.catalog.measured()
-        names = listed(package.spark, [[name] for name in measured.names], "resource string")
+        known = package.totals if isinstance(package, Published) else {}
+        totals = [(name, *known.get(name, (0, None))) for name in measured.names]
+        names = listed(package.spark, totals, "resource string, n long, value double")
         changes = package.spark.read.schema(_CHANGES).parquet(package.path("changes"))
-        values = (rows.select("resource", "value") for _, rows in package.long_tables(measured))
+        unread = measured.only(*(name for name in measured.names if name not in known))
+        values = (
+            rows.select("resource", "value", F.isnotnull("value").cast("long").alias("n"))
+            for _, rows in package.long_tables(unread)
+        )
         rows = stack([*values, names, changes.select("resource", "base_value")])
         return rows.withColumn("scenario", F.lit(scenario))
 
@@ -166,7 +253,7 @@ def scenario_report(packages: Mapping[str, StoredPackage]) -> DataFrame:
         stack(contents(*entry) for entry in packages.items())
         .groupBy("scenario", "resource")
         .agg(
-            F.count("value").alias("n_rows"),
+            F.sum("n").alias("n_rows"),
             F.count("base_value").alias("n_changed"),
             F.sum("value").alias("total"),
         )

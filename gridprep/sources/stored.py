@@ -116,7 +116,10 @@ def _catalog_table(package: Package) -> DataFrame:
 def save_package(
     package: Package, folder: str, more_tables: Mapping[str, DataFrame] | None = None
 ) -> StoredPackage:
-    """Write all resources in the stored layout. The new folder appears only when complete."""
+    """Write all resources in the stored layout. The new folder appears only when complete.
+
+    `more_tables` are written as they are, each in place of any table of the same name.
+    """
     spark, target = package.spark, Location(package.spark, folder)
     if target.exists():
         raise FileExistsError(folder)
@@ -136,6 +139,6 @@ def save_package(
             rows = stack([listed(spark, [], _SCHEMAS[table]).limit(0), *map(stacked, held[table])])
         rows.write.parquet(draft.path(table))
 
-    concurrently(spark, write, [*held, *ready])
+    concurrently(spark, write, held | ready)
     Location(spark, draft.folder).move_to(target)
     return StoredPackage(spark, folder, package.catalog)
