check_unique: group only the keys near a repeat

Symptom: Tasks held a hash table entry for every key of a table, on both sides of the shuffle, although few keys repeat; on large input such tables spill.
Evidence: On 0.10 GB, 24.9 million groups were built to find 155,897 repeated keys; the largest task held 151 MB and all tasks together 9,989 MB.
Fix: Find the stretches of 16 neighbouring keys that hold a repeat, stream the rows past them in a hash join, and count rows and distinct measures only for those that match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1102 -> 698 s, shuffle 5.71 -> 4.90 GB, spill 2.68 -> 0.00 GB, read 1.99 -> 1.07 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 6007 -> 2917 s, shuffle 59.53 -> 29.54 GB, spill 21.90 -> 0.00 GB, read 11.99 -> 6.42 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 1191 -> 872 MB; with hot keys, at 1 GB of input CPU 1165 -> 787 s, shuffle 5.31 -> 5.13 GB, spill 2.07 -> 0.00 GB, read 2.14 -> 1.19 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 973 -> 503 MB.

@@ -8,47 +8,56 @@ from pyspark.sql import functions as F
 from gridprep.catalog import Catalog
 from gridprep.functions.arrays import constant
 from gridprep.functions.keys import has_full_key, key_text
-from gridprep.functions.numbers import is_finite
-from gridprep.operators.axes import members, stack
-from gridprep.operators.keys import conform_keys, with_usable_keys
+from gridprep.functions.numbers import floor_div, is_finite
+from gridprep.operators.axes import listed, members, stack
+from gridprep.operators.keys import conform_keys, repeated_stretches, stretch_of, with_usable_keys
 from gridprep.workspace import materialize
 
 DOMAIN_LANES = 1024
+KEYS_PER_STRETCH = 16
+REPEATS_SCHEMA = "resource string, key_text string, n_rows long, n_values long"
 
 LongTables = Sequence[tuple[Catalog, DataFrame]]
 
 
+def _in_stretches(held: Catalog, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with the `_stretch` of their key, and the stretches in which some key repeats."""
+    whole_keys = [name for name, kind in rows.dtypes if kind in ("bigint", "int")]
+    along = max(reversed(whole_keys), key=lambda name: len(held.dimensions[name]), default=None)
+    place = F.zeroifnull(along) if along else F.lit(0)
+    placed = rows.withColumns({"_at": place, "_part": floor_div(place, KEYS_PER_STRETCH)})
+    keys = ["resource", *(name for name in held.dimensions if name != along), "_part", "_at"]
+    marked = placed.select(*rows.columns, stretch_of(keys, "_at").alias("_stretch"))
+    return marked, repeated_stretches(placed, keys, "_at")
+
+
 def check_unique(tables: LongTables) -> DataFrame:
     """The keys with more than one row in `Package.long_tables`, and their distinct measures.
 
-    More than one of `n_values` means a conflict rather than a copy. The least and the greatest
-    measure settle that number for nearly every key, so only the rows of the few others are
-    shuffled a second time for a distinct count.
+    More than one of `n_values` means a conflict rather than a copy. Repeats are first looked for
+    by stretches of neighbouring keys, and only the rows of a stretch that has one are grouped by
+    key. A table without repeats is read once, and its rows are never shuffled.
     """
-    key = ["resource", "key_text"]
-    keyed = [(held, rows.where(has_full_key(held))) for held, rows in tables]
-    n_measured = F.count("value")
-    n_values = F.when(F.min("value") == F.max("value"), 1).when(n_measured <= 2, n_measured)
-    repeats = materialize(
-        stack(
-            rows.groupBy("resource", *held.dimensions)
-            .agg(F.count("*").alias("n_rows"), n_values.alias("n_values"))
+    marked, found = zip(
+        *(_in_stretches(held, rows.where(has_full_key(held))) for held, rows in tables), strict=True
+    )
+    repeats = materialize(stack(own.withColumn("table", F.lit(at)) for at, own in enumerate(found)))
+
+    def counted(at: int) -> DataFrame:
+        held, _ = tables[at]
+        # A hash join holds a task's share of the repeats; a merge join would sort all its rows.
+        own = repeats.where(F.col("table") == at).hint("shuffle_hash")
+        return (
+            marked[at]
+            .join(own, "_stretch", "left_semi")
+            .groupBy("resource", *held.dimensions)
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("value").alias("n_values"))
             .where("n_rows > 1")
             .select("resource", key_text(held).alias("key_text"), "n_rows", "n_values")
-            for held, rows in keyed
         )
-    )
-    unsettled = repeats.where("n_values IS NULL")
-    affected = set(members(unsettled, "resource"))
-    recounts = (
-        rows.withColumn("key_text", key_text(held))
-        .join(unsettled, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("value").alias("n_values"))
-        for held, rows in keyed
-        if affected & set(held.names)
-    )
-    return stack([repeats.where("n_values IS NOT NULL"), *recounts])
+
+    no_repeats = listed(repeats.sparkSession, [], REPEATS_SCHEMA)
+    return stack([no_repeats, *map(counted, members(repeats, "table"))])
 
 
 def check_references(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataFrame:
