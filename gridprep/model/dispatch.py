@@ -3,14 +3,14 @@
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridprep.functions.arrays import array_sum, constant
 from gridprep.functions.keys import all_present
 from gridprep.model import SITE
 from gridprep.model.offers import STACK
-from gridprep.operators.axes import repeat_along
+from gridprep.operators.axes import repeat_along, stack
 from gridprep.operators.days import hourly_vectors
 from gridprep.operators.ordering import into_blocks
 
@@ -74,7 +74,9 @@ def unserved_load(
     into the region alone. Negative inputs other than prices count as 0.
 
     The merit order is cut into blocks. Only a block's hourly totals are carried to the next, so a
-    region with very many offers is served by many tasks. A season's hours travel as one array.
+    region with very many offers is served by many tasks. The last block works out what is served
+    and imported, so a merit order of one block carries nothing. A season's hours travel as one
+    array, and its load is scaled to each year only where it meets the offers.
     """
     hours = sorted(season_of, key=lambda hour: (season_of[hour], hour))
     firsts = {season_of[hour]: at for at, hour in reversed(list(enumerate(hours)))}
@@ -92,9 +94,6 @@ def unserved_load(
         .select("region", "season", F.slice("vector", first + 1, length).alias("loads"))
         .where("array_max(loads) IS NOT NULL")
     )
-    demand = repeat_along(seasons, loadscalar).select(
-        *STACK, F.transform("loads", scaled).alias("demand")
-    )
     priced = supplyprice.where(length.isNotNull()).join(
         supplycurve.where("supplycurve > 0"), [*SITE, "year"]
     )
@@ -104,33 +103,67 @@ def unserved_load(
         F.col("supplycurve").alias("capacity"),
         F.slice("vector", first + 1, length).alias("factors"),
     )
+    ranked = into_blocks(priced, [*STACK, "supplyprice", "tech", "step"], offers_per_block).where(
+        all_present(*STACK, "block")
+    )
     # A site's years stay side by side, where the shuffle compresses their equal factors to one.
     lane = ["region", "season", "block"]
-    blocks = (
-        into_blocks(priced, [*STACK, "supplyprice", "tech", "step"], offers_per_block)
-        .join(profiles, SITE, "left")
+    offers = (
+        ranked.join(profiles, SITE, "left")
         .select(*STACK, "block", offer.alias("offer"))
-        .where(all_present(*STACK, "block"))
         .repartition(*lane)
-        .groupBy(*STACK, "block")
-        .agg(F.sort_array(F.collect_list("offer")).alias("offers"))
+        .alias("own")
     )
+    in_order = F.sort_array(F.collect_list("offer")).alias("offers")
+    # As a range, the year is no key of the join, so the offers are not shuffled again.
+    same_lane = " AND ".join(f"due.{key} = own.{key}" for key in lane)
+    same_block = F.expr(f"{same_lane} AND due.year >= own.year AND due.year <= own.year")
 
     def total(place: Column) -> Column:
         return F.aggregate("offers", F.lit(0.0), lambda so_far, x: so_far + _offered(x, place))
 
     hourly = F.transform(F.sequence(F.lit(0), length - 1), total).alias("supply")
-    supply = (
-        blocks.select(*STACK, F.struct("block", hourly).alias("total"))
+    is_last = F.col("block") == F.max("block").over(Window.partitionBy(*STACK))
+    cuts = ranked.select(*STACK, "block").distinct().withColumn("is_last", is_last)
+    # At most one merit order runs on past the end of a block, so the hashed side is that short.
+    carried = (
+        offers.join(cuts.where("NOT is_last").alias("due").hint("shuffle_hash"), same_block)
+        .select("own.*")
+        .groupBy(*STACK, "block")
+        .agg(in_order)
+        .select(*STACK, F.struct("block", hourly).alias("total"))
+    )
+    imports = tranlimit.where("region != region1 AND tranlimit > 0").select(
+        F.col("region1").alias("region"), "year", "season", "tranlimit"
+    )
+    sources = (
+        stack([carried, cuts.where("is_last"), imports])
         .groupBy(*STACK)
-        .agg(F.sort_array(F.collect_list("total")).alias("blocks"))
+        .agg(
+            F.sort_array(F.collect_list("total")).alias("earlier"),
+            F.max("block").alias("last_block"),
+            F.zeroifnull(F.sum("tranlimit")).alias("import_limit"),
+        )
     )
-    imports = (
-        tranlimit.where("region != region1 AND tranlimit > 0")
-        .groupBy(F.col("region1").alias("region"), "year", "season")
-        .agg(F.sum("tranlimit").alias("import_limit"))
+    nothing = F.array_repeat(F.lit(0.0), length)
+    each_block = F.arrays_zip(
+        F.array_append("earlier.block", F.col("last_block")).alias("block"),
+        _running_supply("earlier", nothing).alias("cheaper"),
     )
-    served = F.zip_with("demand", F.element_at("cheaper", -1), lambda a, b: F.least(a, b))
+    same_season = F.expr("due.region <=> base.region AND due.season = base.season")
+    due = (
+        repeat_along(seasons.select("region", "season"), loadscalar)
+        .join(sources, STACK, "left")
+        .select(*STACK, "scalar", "import_limit", "last_block", F.inline_outer(each_block))
+        .withColumn("is_last", F.col("block").eqNullSafe(F.col("last_block")))
+        .alias("due")
+        .join(seasons.alias("base"), same_season)
+        .select("due.*", "loads")
+        .alias("due")
+    )
+    cheaper = F.coalesce("cheaper", nothing)
+    supply = F.zip_with(cheaper, F.transform(hourly, F.zeroifnull), lambda a, b: a + b)
+    served = F.zip_with("demand", supply, lambda a, b: F.least(a, b))
     short = _less("demand", "served")
     imported = F.transform(short, lambda hour: F.least(hour, F.zeroifnull("import_limit")))
     amounts = {
@@ -139,29 +172,14 @@ def unserved_load(
         "imported": imported,
         "unserved": _less(short, imported),
     }
-
-    def asked_of(block: Column, cheaper: Column) -> Column:
-        wanted = F.transform(_less("demand", cheaper), _at_least_zero)
-        return F.struct(block.alias("block"), wanted.alias("wanted"))
-
-    asked = F.zip_with("blocks.block", F.slice("cheaper", 1, F.size("cheaper") - 1), asked_of)
-    due = (
-        demand.join(supply, STACK, "left")
-        .join(imports, STACK, "left")
-        .withColumn("cheaper", _running_supply("blocks", F.array_repeat(F.lit(0.0), length)))
-        .withColumn("served", served)
-        .withColumn("asked", asked)
-        .select(*STACK, *(array_sum(x).alias(name) for name, x in amounts.items()), "asked")
-        .select(*STACK, *amounts, F.inline_outer("asked"))
-        .alias("due")
-    )
-    # As a range, the year is no key of the join, so the blocks are not shuffled again.
-    same_lane = " AND ".join(f"due.{key} = own.{key}" for key in lane)
-    same_block = F.expr(f"{same_lane} AND due.year >= own.year AND due.year <= own.year")
-    costs = F.transform("wanted", lambda wanted, place: _cheapest_first("offers", wanted, place))
+    totals = (F.when(F.col("is_last"), array_sum(x)).alias(name) for name, x in amounts.items())
+    wanted = F.transform(_less("demand", cheaper), _at_least_zero)
+    costs = F.transform(wanted, lambda amount, place: _cheapest_first("offers", amount, place))
     return (
-        due.join(blocks.alias("own"), same_block, "left")
-        .select(*(f"due.{key}" for key in STACK), *amounts, array_sum(costs).alias("cost"))
+        due.join(offers.groupBy(*STACK, "block").agg(in_order).alias("own"), same_block, "left")
+        .select("due.*", "offers", F.transform("loads", scaled).alias("demand"))
+        .withColumn("served", F.when(F.col("is_last"), served))
+        .select(*STACK, *totals, array_sum(costs).alias("cost"))
         .groupBy(*STACK)
         .agg(*(F.max(x).alias(x) for x in amounts), F.zeroifnull(F.sum("cost")).alias("cost"))
     )

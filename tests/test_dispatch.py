@@ -1,9 +1,13 @@
 """Serving load from a merit order that is cut into blocks."""
 
+import re
+
+import pytest
+
 from gridprep.model import dispatch
 from gridprep.operators.days import pack_days
 from gridprep.operators.ordering import into_blocks
-from tests.support import rows_of
+from tests.support import clean, plan_of, rows_of
 
 
 def test_offers_are_ranked_without_their_hourly_factors(table, monkeypatch):
@@ -32,3 +36,47 @@ def test_offers_are_ranked_without_their_hourly_factors(table, monkeypatch):
         (2, 2030, 1, 0, 0, 0, 0, 0),
     ]
     assert ranked and not any("array" in schema for schema in ranked)
+
+
+def odd_regions(spark, offers_per_block):
+    """Region 1 has offers, 2 only imports, 3 neither, 4 no load, and one has no number."""
+    loads = [(region, 1, 25.0) for region in (1, 2, 3, None)] + [(1, 1, 3.0), (1, 3, 5.0)]
+    sites = [(region, tech) for region in (1, 4, None) for tech in (1, 2, 3)]
+    years = (2030, 2035)
+    return dispatch.unserved_load(
+        pack_days(clean(spark, "baseload", *loads), ["region"], "load"),
+        clean(spark, "loadscalar", (2030, 1.0), (2035, 2.0)),
+        pack_days(clean(spark, "capfactorvre", (1, 1, 1, 1, 0.5)), dispatch.SITE, "capfactorvre"),
+        clean(spark, "supplycurve", *((r, t, 1, year, 10.0) for r, t in sites for year in years)),
+        clean(spark, "supplyprice", *((r, 1, t, 1, year, t) for r, t in sites for year in years)),
+        clean(spark, "tranlimit", (1, 2, 1, 2030, 4), (2, 1, 1, 2035, 6), (1, None, 1, 2030, 9)),
+        {1: 1, 2: 1, 3: 1},
+        offers_per_block,
+    )
+
+
+@pytest.mark.parametrize("offers_per_block", [1, 2, 1024])
+def test_the_cut_into_blocks_changes_no_amount(cluster_like, offers_per_block):
+    assert rows_of(odd_regions(cluster_like, offers_per_block)) == [
+        (None, 2030, 1, 25, 0, 0, 25, 0),
+        (None, 2035, 1, 50, 0, 0, 50, 0),
+        (1, 2030, 1, 30, 30, 0, 0, 65),
+        (1, 2035, 1, 60, 35, 6, 19, 75),
+        (2, 2030, 1, 25, 0, 4, 21, 0),
+        (2, 2035, 1, 50, 0, 0, 50, 0),
+        (3, 2030, 1, 25, 0, 0, 25, 0),
+        (3, 2035, 1, 50, 0, 0, 50, 0),
+    ]
+
+
+def test_the_hourly_demand_of_a_year_is_never_shuffled(cluster_like, capsys):
+    odd_regions(cluster_like, 1024).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(demand|wanted)#", names) for names in shuffled)
+
+
+def test_the_offers_are_shuffled_with_their_factors_once(cluster_like):
+    result = odd_regions(cluster_like, 1)
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[[^]]*\boffer#", final_plan)
